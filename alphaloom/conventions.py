@@ -40,6 +40,10 @@ FIVE_FACTORS = ("mkt_rf", "smb", "hml", "rmw", "cma")
 PANEL_KEY = ("date", "barrid")
 BY_SIGNAL = ("signal_name",)
 
+# Stacked panels are worked on across the securities of a date or along the dates of a security.
+CROSS_SECTION = ("signal_name", "date")
+HOLDING = ("signal_name", "barrid")
+
 # The asset panel holds these in percent. Everywhere else they are decimals.
 PERCENT_COLUMNS = ("return", "specific_risk")
 

@@ -15,3 +15,7 @@ class EmptyInputError(InputError):
 
 class SchemaError(InputError):
     """A required column is absent or has the wrong type."""
+
+
+class SettingError(InputError):
+    """A setting is unknown or out of range."""

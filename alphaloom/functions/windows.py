@@ -1,13 +1,18 @@
-"""Windows along time. They count rows, not calendar days, and hold at most one row per date."""
+"""Windows. Those along time count rows, not calendar days, and hold at most one row per date."""
 
 from pyspark.sql import Window, WindowSpec
 
 from alphaloom.conventions import Columns
 
 
+def across(keys: Columns) -> WindowSpec:
+    """A whole group. The last key, which is the most selective, leads so that sorting is quick."""
+    return Window.partitionBy(*reversed(keys))
+
+
 def along_time(by: Columns = ()) -> WindowSpec:
     """One daily series in date order."""
-    return Window.partitionBy(*by).orderBy("date")
+    return across(by).orderBy("date")
 
 
 def history(by: Columns = ()) -> WindowSpec:

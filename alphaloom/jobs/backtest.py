@@ -7,17 +7,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alphaloom.conventions import BY_SIGNAL, GAMMA, NEUTRAL, POSITION_LIMIT, Columns
-from alphaloom.errors import InputError
+from alphaloom.conventions import BY_SIGNAL, CROSS_SECTION, GAMMA, NEUTRAL, POSITION_LIMIT, Columns
+from alphaloom.errors import SettingError
 from alphaloom.operators.configs import OK, check_backtest_configs
 from alphaloom.optimize.factor_risk import RiskModel
 from alphaloom.optimize.mean_variance import configured_weights, optimal_weights
 from alphaloom.optimize.position_limits import limited_weights, unconverged_dates
 from alphaloom.optimize.problem import check_settings, input_columns, optimisable
+from alphaloom.optimize.rebalancing import TRADE_AVERSION, rebalanced_weights
+from alphaloom.plans.groups import drop_copies
 from alphaloom.plans.workspace import concurrently, save
 from alphaloom.sources import weight_store
+from alphaloom.sources.assets import asset_values
 from alphaloom.sources.folders import Folder
-from alphaloom.sources.signal_store import read_signal
+from alphaloom.sources.signal_store import read_signal, scan_signal
 from alphaloom.sources.tables import BACKTEST_CONFIGS
 
 log = logging.getLogger(__name__)
@@ -30,19 +33,48 @@ def run_backtest(
     gamma: float = GAMMA,
     constraints: Columns = (),
     signal_name: str | None = None,
-    risk: RiskModel | None = None,
+    exposures_path: str | None = None,
+    factor_cov_path: str | None = None,
 ) -> DataFrame:
     """Optimise every signal in a table, or the one called `signal_name`, and store the weights.
 
-    The folder is created if needed, and a second run replaces the years that it covers. Stops on
-    unknown constraints, a missing signal or a missing column.
+    Risks are independent unless the two paths of a factor model are given. The folder is created
+    if needed, and a second run replaces the years that it covers. Stops on unknown constraints, a
+    missing signal or a missing column.
     """
     check_settings(gamma, constraints)
+    if (exposures_path is None) != (factor_cov_path is None):
+        raise SettingError("a factor model needs both its exposures and its factor covariances")
     signal = read_signal(spark, signal_path, input_columns(constraints), signal_name)
+    risk = RiskModel.read(spark, exposures_path, factor_cov_path) if exposures_path else None
     weights = optimal_weights(signal, gamma, constraints, risk, BY_SIGNAL)
     return weight_store.write_weights(weights, weights_dir)
 
 
+def run_rebalancing_backtest(
+    spark: SparkSession,
+    signal_path: str,
+    assets_path: str,
+    exposures_path: str,
+    factor_cov_path: str,
+    weights_dir: str,
+    gamma: float = GAMMA,
+    trade_aversion: float = TRADE_AVERSION,
+    constraints: Columns = NEUTRAL,
+) -> DataFrame:
+    """Store weights and trades that carry drifted holdings forward and pay for market impact."""
+    weights = rebalanced_weights(
+        read_signal(spark, signal_path, input_columns(constraints)),
+        asset_values(spark, assets_path, "return"),
+        RiskModel.read(spark, exposures_path, factor_cov_path),
+        gamma,
+        trade_aversion,
+        constraints,
+        BY_SIGNAL,
+    )
+    return weight_store.write_weights(weights, weights_dir)
+
+
 def resume_backtest(
     spark: SparkSession,
     signal_path: str,
@@ -51,36 +83,38 @@ def resume_backtest(
     constraints: Columns = (),
     signal_name: str | None = None,
     last_year: int | None = None,
-) -> list[int]:
-    """`run_backtest` as one job per calendar year, doing only what the folder still lacks.
+) -> DataFrame:
+    """Run a backtest as one job per calendar year, doing only what the folder still lacks.
 
     Finished years are neither computed nor written again, and half-written ones are redone. Rows
-    carry the `attempt` that wrote them. `last_year` ends the run early. Returns the years written.
+    carry the `attempt` that wrote them. `last_year` ends the run early. Returns the folder's
+    `backtest_progress`.
     """
     check_settings(gamma, constraints)
-    signal = read_signal(spark, signal_path, input_columns(constraints), signal_name)
+    signal = scan_signal(spark, signal_path, input_columns(constraints), signal_name)
     folder = Folder(spark, weights_dir)
     runs = folder / weight_store.RUN_LOG
     settings = {"gamma": float(gamma), "constraints": sorted(set(constraints)), "name": signal_name}
     earlier = [runs.read_text(name) for name in runs.names()]
     if others := [text for text in earlier if text and json.loads(text) != settings]:
-        raise InputError(f"the backtest in {weights_dir} was begun with other settings: {others[0]}")
+        raise SettingError(f"{weights_dir} was begun with other settings: {others[0]}")
 
     years = optimisable(signal, constraints).select(F.year("date")).distinct().collect()
     unfinished = sorted({year for (year,) in years} - set(weight_store.finished_years(folder)))
     if not unfinished:
-        return []
+        return backtest_progress(spark, weights_dir)
     attempt = len(earlier) + 1
     runs.write_text(f"attempt-{attempt:04d}.json", json.dumps(settings))
 
-    def finish(year: int) -> int:
+    def finish(year: int) -> None:
         in_year = signal.where(F.col("date").between(date(year, 1, 1), date(year, 12, 31)))
+        in_year = drop_copies(in_year, CROSS_SECTION)
         weights = optimal_weights(in_year, gamma, constraints, by=BY_SIGNAL)
         weight_store.finish_year(weights.withColumn("attempt", F.lit(attempt)), folder, year)
-        return year
 
     due = [year for year in unfinished if last_year is None or year <= last_year]
-    return concurrently(spark, finish, due)
+    concurrently(spark, finish, due)
+    return backtest_progress(spark, weights_dir)
 
 
 def backtest_progress(spark: SparkSession, weights_dir: str) -> DataFrame:
@@ -104,10 +138,11 @@ def run_configured_backtests(
 
     Writes `configs`, which has every config's status, and `weights` by config_id and year.
     """
-    signals = read_signal(spark, signal_path, input_columns(NEUTRAL))
+    signals = scan_signal(spark, signal_path, input_columns(NEUTRAL))
     checked = check_backtest_configs(BACKTEST_CONFIGS.read(spark, configs_path), signals)
     checked = save(checked, f"{out_dir}/configs")
-    weights = configured_weights(signals, checked.where(F.col("status") == OK))
+    valid = checked.where(F.col("status") == OK)
+    weights = configured_weights(drop_copies(signals, CROSS_SECTION), valid)
     stored = weight_store.write_partitions(
         weights.withColumn("year", F.year("date")), f"{out_dir}/weights", ["config_id", "year"]
     )

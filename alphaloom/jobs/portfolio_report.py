@@ -4,10 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from alphaloom.conventions import BY_SIGNAL, SAMPLE_CUTOFF, Columns
+from alphaloom.conventions import BY_SIGNAL, CROSS_SECTION, HOLDING, SAMPLE_CUTOFF, Columns
 from alphaloom.operators import holdings, information, performance, profile, regression
 from alphaloom.operators.panel import sample_split
-from alphaloom.plans.groups import attach, side_by_side
+from alphaloom.plans.groups import attach, drop_copies, side_by_side
 from alphaloom.plans.workspace import concurrently, materialize, save_all
 from alphaloom.sources.assets import asset_values
 from alphaloom.sources.signal_store import scan_signal
@@ -88,8 +88,8 @@ def run_portfolio_report(
     signal = scan_signal(spark, signal_path, REQUIRED_SIGNAL_COLUMNS, signal_name)
     portfolios = materialize(weights.select(*BY_SIGNAL).distinct(), "portfolios")
     tables = portfolio_report(
-        weights.distinct(),
-        attach(signal, portfolios, BY_SIGNAL, "left_semi").distinct(),
+        drop_copies(weights, HOLDING),
+        attach(drop_copies(signal, CROSS_SECTION), portfolios, BY_SIGNAL, "left_semi"),
         FACTORS.read(spark, factors_path) if factors_path else None,
         asset_values(spark, assets_path, "return") if assets_path else None,
         sample,

@@ -1,12 +1,13 @@
-"""Step 2 of the workflow: judge signals by their equal-weight quantile portfolios."""
+"""Step 2 of the workflow: evaluate signals by their equal-weight quantile portfolios."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from alphaloom.conventions import BY_SIGNAL, NUM_BINS, SAMPLE_CUTOFF, Columns
+from alphaloom.conventions import BY_SIGNAL, CROSS_SECTION, NUM_BINS, SAMPLE_CUTOFF, Columns
 from alphaloom.operators import information, profile, quantiles
 from alphaloom.operators.panel import drop_missing, sample_split
+from alphaloom.plans.groups import drop_copies
 from alphaloom.plans.workspace import materialize, save_all
 from alphaloom.sources.signal_store import scan_signal
 from alphaloom.sources.tables import FACTORS, require_rows
@@ -62,9 +63,9 @@ def run_quantile_report(
     sample: str = "full",
     cutoff: date = SAMPLE_CUTOFF,
 ) -> dict[str, DataFrame]:
-    """Write the report of every signal in a table. Stops on a missing column or if no alpha exists."""
+    """Write the report of every signal in a table. Stops on a missing column or without alphas."""
     rows = drop_missing(scan_signal(spark, signal_path, REQUIRED_COLUMNS), "alpha")
-    signal = require_rows(rows, f"the alpha column at {signal_path}").distinct()
+    signal = drop_copies(require_rows(rows, f"the alpha column at {signal_path}"), CROSS_SECTION)
     factors = FACTORS.read(spark, factors_path) if factors_path else None
     return save_all(
         quantile_report(signal, factors, num_bins, sample, cutoff, BY_SIGNAL), report_dir

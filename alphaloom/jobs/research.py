@@ -12,16 +12,18 @@ from alphaloom.conventions import (
     HISTORY_START,
     NEUTRAL,
     NUM_BINS,
+    PANEL_KEY,
     Columns,
 )
+from alphaloom.errors import SettingError
 from alphaloom.jobs.backtest import run_backtest
 from alphaloom.jobs.portfolio_report import run_portfolio_report
-from alphaloom.jobs.quantile_report import run_quantile_report
+from alphaloom.jobs.quantile_report import REQUIRED_COLUMNS, run_quantile_report
 from alphaloom.jobs.signal_creation import run_create_signal
 from alphaloom.operators import profile, quantiles
 from alphaloom.operators.signals import SignalStep, create_signal, momentum
 from alphaloom.plans.groups import side_by_side
-from alphaloom.plans.workspace import save, save_all
+from alphaloom.plans.workspace import materialize, save, save_all
 from alphaloom.sources.assets import load_assets
 from alphaloom.sources.folders import Folder
 from alphaloom.sources.tables import FACTORS
@@ -45,8 +47,9 @@ def run_decile_research(
     end: date = HISTORY_END,
     signal: SignalStep = momentum,
 ) -> dict[str, DataFrame]:
-    """Write a signal's `decile_returns`, gaps included, with statistics, histogram and regression."""
+    """Write a signal's `decile_returns` (gaps included), statistics, histogram and regression."""
     table = create_signal(load_assets(spark, assets_path, start, end), signal)
+    table = materialize(table.select(*PANEL_KEY, *REQUIRED_COLUMNS), "signal")
     deciles = save(quantiles.quantile_portfolios(table, 10), f"{out_dir}/decile_returns")
     factors = FACTORS.read(spark, factors_path)
     side_tables = {
@@ -60,8 +63,8 @@ def run_decile_research(
 def run_workflow(
     spark: SparkSession,
     assets_path: str,
-    factors_path: str | None,
     out_dir: str,
+    factors_path: str | None = None,
     signal: SignalStep = momentum,
     num_bins: int = NUM_BINS,
     gamma: float = GAMMA,
@@ -74,7 +77,7 @@ def run_workflow(
     their own. A step whose input is missing raises; one that produces no rows ends the workflow.
     """
     if unknown := [step for step in steps if step not in STEPS]:
-        raise ValueError(f"unknown steps {unknown}; choose from {', '.join(STEPS)}")
+        raise SettingError(f"unknown steps {unknown}; choose from {', '.join(STEPS)}")
     signal_path, quantile_dir, weights_dir, portfolio_dir = (f"{out_dir}/{step}" for step in STEPS)
 
     if "signal" in steps:

@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from alphaloom.conventions import PANEL_KEY, SAMPLE_CUTOFF
+from alphaloom.errors import SettingError
 from alphaloom.models.forecasters import (
     LinearForecaster,
     TreeForecaster,
     forecast_quality,
     training_examples,
 )
-from alphaloom.models.risk_model import FittedRiskModel, fit_risk_model
+from alphaloom.models.risk_model import fit_risk_model
 from alphaloom.operators.information import signal_trust
 from alphaloom.operators.panel import sample_split
 from alphaloom.operators.scores import composite_signal
@@ -36,7 +37,7 @@ def train_forecaster(
     Writes the `model` and, if asked, its `quality` on both samples.
     """
     if kind not in FORECASTERS:
-        raise ValueError(f"kind must be one of {', '.join(FORECASTERS)}, not {kind!r}")
+        raise SettingError(f"kind must be one of {', '.join(FORECASTERS)}, not {kind!r}")
     examples = training_examples(load_assets(spark, assets_path, columns=["return"]), cutoff)
     model = FORECASTERS[kind].fit(sample_split(examples, "in", cutoff))
     model.save(spark, f"{out_dir}/model")
@@ -58,8 +59,8 @@ def blend_by_trust(
 
 def run_fit_risk_model(
     spark: SparkSession, assets_path: str, exposures_path: str, out_dir: str
-) -> FittedRiskModel:
-    """Write `factor_returns`, `factor_cov` (in the layout the optimiser reads) and `security_risk`."""
-    assets = load_assets(spark, assets_path, columns=["return"])
+) -> dict[str, DataFrame]:
+    """Write `factor_returns`, `security_risk`, and `factor_cov` as the optimiser reads it."""
+    assets = load_assets(spark, assets_path, columns=["return"], cluster_by=())
     model = fit_risk_model(assets, EXPOSURES.read(spark, exposures_path))
-    return FittedRiskModel(**save_all(vars(model), out_dir))
+    return save_all(vars(model), out_dir)

@@ -100,7 +100,7 @@ class TreeForecaster(Forecaster):
 
     A node moves away from its parent's forecast only as far as its number of examples justifies
     (hierarchical shrinkage, Agarwal et al. 2022), which suits a target that is mostly noise.
-    `edges` holds the split points feature by feature, and `leaves` the forecasts in row-major order.
+    `edges` holds the split points feature by feature, `leaves` the forecasts in row-major order.
     """
 
     edges: list[float]

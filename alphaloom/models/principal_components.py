@@ -48,13 +48,11 @@ def statistical_risk_factors(
     A component's loadings have length 1, and the largest of them is positive. Missing returns
     count as the security's mean. There are never more components than the panel's rank.
     """
-    returns = clipped_returns(assets)
-    dates = np.array(distinct_dates(returns), dtype="datetime64[D]")
     # One row per security, with at most one entry per date.
-    histories = returns.groupBy("barrid").agg(
-        F.collect_list(F.struct("date", "return")).alias("history")
-    )
-    histories = materialize(histories, "histories")
+    history = F.collect_list(F.struct("date", "return")).alias("history")
+    histories = materialize(clipped_returns(assets).groupBy("barrid").agg(history), "histories")
+    days = histories.select(F.explode("history.date").alias("date"))
+    dates = np.array(distinct_dates(days), dtype="datetime64[D]")
 
     strengths, directions, total = _leading(histories, dates, n_components, block_cells)
     singular_values = np.sqrt(strengths)

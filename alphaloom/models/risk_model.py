@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.conventions import TRADING_DAYS
+from alphaloom.errors import SettingError
 from alphaloom.functions.calendar import date_array
 from alphaloom.functions.numeric import dot
 from alphaloom.operators.exposures import (
@@ -75,7 +76,7 @@ def fit_risk_model(
     thin factors stable and vanishes in a broad market.
     """
     if not ridge > 0 or min_days < 2:
-        raise ValueError("ridge must be positive and min_days at least 2")
+        raise SettingError("ridge must be positive and min_days at least 2")
     factors, model_dates = factor_names(exposures, "factor"), distinct_dates(exposures)
     vectors = materialize(exposure_vectors(exposures, factors), "exposures")
     returns = clipped_returns(assets)

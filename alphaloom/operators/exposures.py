@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from alphaloom.conventions import Columns
 from alphaloom.errors import InputError
-from alphaloom.functions.calendar import date_array
 from alphaloom.functions.numeric import or_zero
 from alphaloom.operators.panel import drop_missing
 from alphaloom.plans.batches import (
@@ -21,7 +20,6 @@ from alphaloom.plans.batches import (
     schema_with,
     to_vectors,
 )
-from alphaloom.plans.ranking import with_count_up_to
 
 INDUSTRY_PREFIX = "ind_"
 NO_INDUSTRY = "none"
@@ -38,10 +36,18 @@ def distinct_dates(table: DataFrame) -> list[date]:
 
 
 def with_model_date(df: DataFrame, model_dates: list[date]) -> DataFrame:
-    """Add `model_date`, the latest of the sorted dates not after the row's own; null if none is."""
-    ascending = date_array(model_dates)
-    placed = with_count_up_to(df, "model_date", F.col("date"), ascending, len(model_dates))
-    return placed.withColumn("model_date", F.get(ascending, F.col("model_date") - 1))
+    """Add `model_date`, the latest of the sorted dates not after the row's own; null if none is.
+
+    The lookup table has a row per calendar day, which bounds the broadcast.
+    """
+    if not model_dates:
+        return df.withColumn("model_date", F.lit(None).cast("date"))
+    published = np.array(model_dates, dtype="datetime64[D]")
+    days = np.arange(published[0], published[-1] + 1)
+    latest = published[np.searchsorted(published, days, side="right") - 1]
+    calendar = df.sparkSession.createDataFrame(pa.table({"_day": days, "model_date": latest}))
+    same_day = F.least("date", F.lit(model_dates[-1])) == F.col("_day")
+    return df.join(F.broadcast(calendar), same_day, "left").drop("_day")
 
 
 def factor_names(table: DataFrame, *columns: str) -> list[str]:

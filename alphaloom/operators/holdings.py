@@ -101,7 +101,7 @@ def daily_turnover(weights: DataFrame, by: Columns = ()) -> DataFrame:
 
 
 def rolling_turnover(daily: DataFrame, window: int = TRADING_DAYS, by: Columns = ()) -> DataFrame:
-    """Add to `daily_turnover` its mean over the last `window` dates; null until there are enough."""
+    """Add to `daily_turnover` its mean over the last `window` dates, once there are as many."""
     recent = trailing(window, by)
     mean = F.when(F.count("*").over(recent) == window, F.avg("two_sided_turnover").over(recent))
     return daily.withColumn("rolling_turnover", mean)

@@ -13,6 +13,7 @@ from alphaloom.conventions import (
     SAMPLE_CUTOFF,
     Columns,
 )
+from alphaloom.errors import SettingError
 from alphaloom.functions.calendar import SAMPLES
 from alphaloom.functions.numeric import clip, present
 from alphaloom.functions.windows import history
@@ -53,11 +54,11 @@ def price_screen(df: DataFrame, min_price: float = MIN_PRICE, scope: str = "asse
     """Keep rows whose `previous_price` is above the floor, which is known before the day trades.
 
     With scope 'asset' the previous row is the security's own, so its first row never passes. With
-    scope 'table' the panel is one list in security and date order, and a first row is judged on
+    scope 'table' the panel is one list in security and date order, and a first row depends on
     the last price of the security before it; `borrowed` marks those rows.
     """
     if scope not in ("asset", "table"):
-        raise ValueError(f"scope must be 'asset' or 'table', not {scope!r}")
+        raise SettingError(f"scope must be 'asset' or 'table', not {scope!r}")
     df = df.withColumn("previous_price", F.lag("price").over(history()))
     if scope == "table":
         closes = df.groupBy("barrid").agg(F.max_by("price", "date").alias("close"))
@@ -78,7 +79,7 @@ def sample_split(df: DataFrame, mode: str = "full", cutoff: date = SAMPLE_CUTOFF
     A `year` column is filtered too, which lets Spark skip the folders of other years.
     """
     if mode not in SAMPLES:
-        raise ValueError(f"sample must be one of {', '.join(SAMPLES)}, not {mode!r}")
+        raise SettingError(f"sample must be one of {', '.join(SAMPLES)}, not {mode!r}")
     if mode == "full":
         return df
     if "year" in df.columns:

@@ -12,7 +12,7 @@ from alphaloom.functions.calendar import each_sample, month_label, sample_of, ye
 from alphaloom.functions.numeric import or_zero
 from alphaloom.operators.panel import drop_missing
 from alphaloom.plans.groups import attach, side_by_side
-from alphaloom.plans.ranking import exact_quantiles
+from alphaloom.plans.selection import summary_with_quantiles
 
 _QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -51,15 +51,13 @@ def sample_coverage(df: DataFrame, cutoff: date = SAMPLE_CUTOFF, by: Columns = (
 
 def signal_stats(df: DataFrame, column: str = "signal", by: Columns = ()) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of a panel column over all dates."""
-    values = drop_missing(df, column)
-    moments = values.groupBy(*by).agg(
-        F.count("*").alias("n_obs"),
-        precise_mean(column).alias("mean_value"),
-        F.stddev_samp(column).alias("std_value"),
-        F.min(column).alias("min_value"),
-        F.max(column).alias("max_value"),
-    )
-    return side_by_side([moments, exact_quantiles(values, by, column, _QUARTILES)], by).select(
+    moments = {
+        "mean_value": precise_mean(column),
+        "std_value": F.stddev_samp(column),
+        "min_value": F.min(column),
+        "max_value": F.max(column),
+    }
+    return summary_with_quantiles(drop_missing(df, column), by, column, _QUARTILES, moments).select(
         *by, "n_obs", "mean_value", "std_value", "min_value", *_QUARTILES, "max_value"
     )
 

@@ -1,4 +1,4 @@
-"""Data quality checks. They take tables as delivered (`Table.scan`), so that they see the copies."""
+"""Data quality checks. They take tables as delivered (`Table.scan`), copies included."""
 
 from datetime import date
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alphaloom.conventions import FIVE_FACTORS, NUM_BINS, TRADING_DAYS, Columns
+from alphaloom.errors import SettingError
 from alphaloom.functions.aggregates import (
     active_figures,
     annual_mean,
@@ -31,7 +32,7 @@ BIN_CHOICES = range(2, 11)
 def portfolio_names(num_bins: int) -> list[str]:
     """p_1 (the lowest alphas) to p_N."""
     if num_bins not in BIN_CHOICES:
-        raise ValueError(f"num_bins must be from {BIN_CHOICES[0]} to {BIN_CHOICES[-1]}")
+        raise SettingError(f"num_bins must be from {BIN_CHOICES[0]} to {BIN_CHOICES[-1]}")
     return [f"p_{number}" for number in range(1, num_bins + 1)]
 
 

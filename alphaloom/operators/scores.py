@@ -4,21 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.conventions import ASSUMED_IC, BY_SIGNAL, PANEL_KEY, Columns
-from alphaloom.functions.aggregates import differ, precise_mean
-from alphaloom.functions.numeric import as_column, clip
 from alphaloom.operators.exposures import distinct_dates, with_exposures, with_industry
 from alphaloom.operators.panel import drop_missing
 from alphaloom.operators.regression import fitted_value, least_squares
-from alphaloom.plans.groups import attach
+from alphaloom.plans.groups import attach, broadcast_if_few, ready_for_aggregates, with_aggregates
 from alphaloom.plans.workspace import materialize
 
 
 def cross_sectional_zscore(df: DataFrame, col: str = "signal", by: Columns = ()) -> DataFrame:
     """Add `score`, the value less the date's mean over its deviation; null if no values differ."""
-    keys = [*by, "date"]
-    moments = df.groupBy(*keys).agg(*_moments(col, 0))
-    scored = attach(df, moments, keys).withColumn("score", _standardised(col, 0))
-    return scored.drop(*_moment_names(0))
+    moments, score = _standardisation(F.col(col))
+    return with_aggregates(df, [*by, "date"], moments).withColumn("score", score).drop(*moments)
 
 
 def scale_alpha(df: DataFrame, ic: float = ASSUMED_IC, score: str = "score") -> DataFrame:
@@ -29,32 +25,25 @@ def scale_alpha(df: DataFrame, ic: float = ASSUMED_IC, score: str = "score") ->
 def winsorized_scores(
     df: DataFrame, col: str = "signal", limit: float = 3.0, passes: int = 5, by: Columns = ()
 ) -> DataFrame:
-    """Add `raw_score`, and `score`, which is clipped and standardised again `passes` times.
-
-    The rows are never rewritten. Each pass is one aggregate that adds a mean and a deviation to a
-    small per-date table, and the last step applies them all in turn.
-    """
-    keys = [*by, "date"]
-    rows = materialize(drop_missing(df, col), "unscored")
-
-    def replay(moments: DataFrame, done: int) -> DataFrame:
-        scored = attach(rows, moments, keys).withColumn("raw_score", _standardised(col, 0))
-        scored = scored.withColumn("score", F.col("raw_score"))
-        for step in range(1, done + 1):
-            scored = scored.withColumn("score", _standardised(clip("score", limit), step))
-        return scored
-
-    moments = rows.groupBy(*keys).agg(*_moments(col, 0))
-    for done in range(passes):
-        known = [F.first(name).alias(name) for name in moments.columns if name not in keys]
-        added = _moments(clip("score", limit), done + 1)
-        moments = replay(moments, done).groupBy(*keys).agg(*known, *added)
-    return replay(moments, passes).drop(*(name for name in moments.columns if name not in keys))
+    """Add `raw_score`, and `score`, which is clipped and standardised again `passes` times."""
+    moments, raw_score = _standardisation(F.col(col))
+    score, later_moments = raw_score, []
+    for step in range(passes):
+        clipped = F.least(F.greatest(score, F.lit(-limit)), F.lit(limit))
+        mean, std = f"_mean_{step}", f"_std_{step}"
+        later_moments.append({mean: F.avg(clipped), std: F.stddev_samp(clipped)})
+        score = F.try_divide(clipped - F.col(mean), std)
+    return with_aggregates(drop_missing(df, col), [*by, "date"], moments, *later_moments).select(
+        *df.columns,
+        raw_score.alias("raw_score"),
+        F.when(raw_score.isNotNull(), score).alias("score"),
+    )
 
 
 def industry_neutral_scores(df: DataFrame, exposures: DataFrame, by: Columns = ()) -> DataFrame:
     """Add each row's `industry` as known on its date, and its `score` within that industry."""
-    labelled = materialize(with_industry(drop_missing(df, "signal"), exposures), "industries")
+    labelled = with_industry(drop_missing(df, "signal"), exposures)
+    labelled = ready_for_aggregates(labelled, [*by, "date"], "industries")
     return cross_sectional_zscore(labelled, by=[*by, "industry"])
 
 
@@ -64,13 +53,14 @@ def factor_neutral_alpha(
     """Add `neutral_alpha`: what is left of alpha after a daily fit on beta and the styles."""
     keys = [*by, "date"]
     loadings = {f"_style_{i}": F.col("exposures")[i] for i in range(len(styles))}
-    rows = drop_missing(df, "alpha", "predicted_beta")
-    rows = with_exposures(rows, exposures, styles, distinct_dates(exposures))
-    rows = materialize(rows.withColumns(loadings).select(*df.columns, *loadings), "styled")
     features = ["predicted_beta", *loadings]
+    usable = drop_missing(df, "alpha", "predicted_beta")
+    rows = with_exposures(usable, exposures, styles, distinct_dates(exposures))
+    rows = materialize(rows.withColumns(loadings).select(*df.columns, *loadings), "styled")
     fits = least_squares(rows, "alpha", features, keys).select(*keys, "coefficients")
+    fitted = attach(rows, broadcast_if_few(fits, rows, keys, len(features) + 1), keys)
     residual = F.col("alpha") - fitted_value("coefficients", features)
-    return attach(rows, fits, keys).select(*df.columns, residual.alias("neutral_alpha"))
+    return fitted.select(*df.columns, residual.alias("neutral_alpha"))
 
 
 def composite_signal(
@@ -93,15 +83,17 @@ def composite_signal(
     )
 
 
-def _moment_names(step: int) -> tuple[str, str]:
-    return f"_mean_{step}", f"_std_{step}"
-
+def _standardisation(value: Column) -> tuple[dict[str, Column], Column]:
+    """The aggregates that a z-score needs, and the z-score in terms of them.
 
-def _moments(value: Column | str, step: int) -> list[Column]:
-    mean, std = _moment_names(step)
-    return [precise_mean(value).alias(mean), F.when(differ(value), F.stddev(value)).alias(std)]
-
-
-def _standardised(value: Column | str, step: int) -> Column:
-    mean, std = _moment_names(step)
-    return F.try_divide(as_column(value) - F.col(mean), std)
+    Whole parts add up exactly, so a mean taken in two parts keeps its decimals far from zero.
+    """
+    moments = {
+        "_whole": F.avg(F.rint(value)),
+        "_fraction": F.avg(value - F.rint(value)),
+        "_std": F.stddev_samp(value),
+        "_least": F.min(value),
+        "_greatest": F.max(value),
+    }
+    whole, fraction, std, least, greatest = map(F.col, moments)
+    return moments, F.when(greatest > least, F.try_divide(value - whole - fraction, std))

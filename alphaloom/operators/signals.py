@@ -10,13 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.conventions import ASSUMED_IC, MIN_PRICE, MOMENTUM_SKIP, MOMENTUM_WINDOW, Columns
-from alphaloom.errors import SchemaError
+from alphaloom.errors import SchemaError, SettingError
 from alphaloom.functions.numeric import add_up, finite, or_zero, present
 from alphaloom.functions.windows import history, so_far
 from alphaloom.operators.panel import drop_missing, log_returns, percent_to_decimal, price_screen
 from alphaloom.operators.scores import cross_sectional_zscore, scale_alpha
-from alphaloom.plans.groups import side_by_side
-from alphaloom.plans.workspace import materialize
+from alphaloom.plans.groups import ready_for_aggregates, side_by_side
 
 SignalStep = Callable[[DataFrame], DataFrame]
 
@@ -35,7 +34,7 @@ def rolling_sum(
     leave no trace: equal windows give identical sums.
     """
     if window < 1:
-        raise ValueError("window must be at least 1")
+        raise SettingError("window must be at least 1")
     running = so_far([*by, "barrid"])
     rest, totals = F.col(col), {}
     for index, unit in enumerate(_EXACT_UNITS):
@@ -58,7 +57,7 @@ def lag_signal(
 ) -> DataFrame:
     """Replace a column by its value `periods` rows earlier in the security's history."""
     if periods < 0:
-        raise ValueError("a negative lag would look into the future")
+        raise SettingError("a negative lag would look into the future")
     return df.withColumn(col, F.lag(col, periods).over(history(by))) if periods else df
 
 
@@ -115,7 +114,7 @@ def create_signal(
     ic: float = ASSUMED_IC,
 ) -> DataFrame:
     """The signal table of a panel from `load_assets`: its columns plus signal, score and alpha."""
-    raw = materialize(raw_signal(assets, signal, min_price), "raw-signal")
+    raw = ready_for_aggregates(raw_signal(assets, signal, min_price), ["date"], "raw-signal")
     return drop_missing(with_alpha(raw, ic), "alpha")
 
 

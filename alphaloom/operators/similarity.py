@@ -45,9 +45,7 @@ def daily_correlations(signals: DataFrame, min_shared: int = 5) -> DataFrame:
     schema = schema_with(
         alphas, ["date"], signal_a=STRING, signal_b=STRING, n_shared=LONG, **doubles(*_MOMENTS)
     )
-    moments = map_groups(
-        with_block(alphas, wide), ["date", "block"], _co_moments, schema, order=["barrid"]
-    )
+    moments = map_groups(with_block(alphas, wide), ["date"], _co_moments, schema, order=["barrid"])
     if wide is not None:
         moments = _merge_blocks(moments)
 

@@ -1,11 +1,7 @@
 """Cash-neutral, beta-neutral weights with a limit on every position.
 
-Given the prices of the two constraints, each weight is its unlimited optimum clipped to the
-limit. The right prices minimise a convex, piecewise quadratic function of two variables, so a
-damped Newton search finds them exactly. Each step needs only ten sums over the securities.
-
-Dates that fit a task are searched there, many at a time. Wider dates take the same steps with the
-sums computed by Spark, one pass over their rows per step.
+Dates that fit a task run their `price_search` there, many at a time. Wider dates take the same
+steps with the sums computed by Spark, one pass over their rows per step.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.conventions import GAMMA, NEUTRAL, PANEL_KEY, POSITION_LIMIT, Columns
+from alphaloom.errors import SettingError
 from alphaloom.functions.numeric import clip, double_array
+from alphaloom.optimize import price_search
 from alphaloom.optimize.problem import check_settings, optimisable
 from alphaloom.plans.batches import (
     VECTOR,
@@ -31,14 +29,6 @@ from alphaloom.plans.groups import attach, wide_groups
 from alphaloom.plans.workspace import materialize
 from alphaloom.sources.tables import BOOLEAN, DOUBLE
 
-# A search's state: the prices to try, the best prices so far, their value, and the damping.
-_TRIAL, _BEST, _VALUE, _DAMPING = slice(0, 2), slice(2, 4), 4, 5
-_START = (0.0, 0.0, 0.0, 0.0, 1e300, 0.1)
-
-# A search ends when net weight and net beta are below this share of a random book's.
-_TOLERANCE = 1e-10
-_NOISE = 1e-14
-
 
 def limited_weights(
     signal: DataFrame,
@@ -50,7 +40,7 @@ def limited_weights(
     """The optimal `weight` within [-limit, limit], and whether its date's search `converged`."""
     check_settings(gamma)
     if not limit > 0:
-        raise ValueError(f"limit must be positive, not {limit}")
+        raise SettingError(f"limit must be positive, not {limit}")
     keys = [*by, "date"]
     rows = optimisable(signal, NEUTRAL).select(
         *by, *PANEL_KEY, "alpha", "predicted_beta", (F.col("precision") / gamma).alias("appetite")
@@ -73,24 +63,29 @@ def _search_in_tasks(rows: DataFrame, keys: list[str], limit: float, max_steps:
     kept = [*keys, "barrid"]
 
     def search(table: pa.Table, starts: np.ndarray) -> pa.Table:
-        inputs = np.stack([table[name] for name in ("alpha", "predicted_beta", "appetite")])
         group = group_numbers(starts, len(table))
-        state = np.tile(_START, (len(starts), 1))
+        # With cash neutrality, shifting and scaling a date's betas changes only the conditioning.
+        betas = np.asarray(table["predicted_beta"])
+        betas = betas - betas[starts][group]
+        reach = np.maximum.reduceat(np.abs(betas), starts)[group]
+        inputs = np.stack([table["alpha"], betas / np.where(reach, reach, 1), table["appetite"]])
+        state = np.tile(price_search.START, (len(starts), 1))
         converged, weights = np.zeros(len(starts), dtype=bool), np.zeros(len(table))
         for _ in range(max_steps):
             open_groups, open_rows = np.flatnonzero(~converged), np.flatnonzero(~converged[group])
             if not len(open_groups):
                 break
             alpha, beta, appetite = inputs[:, open_rows]
-            level, slope = state[group[open_rows], _TRIAL].T
+            level, slope = state[group[open_rows], :2].T
             edge = alpha - level - slope * beta
             weights[open_rows] = weight = np.clip(appetite * edge, -limit, limit)
             clipped = np.abs(weight) >= limit
             free = np.where(clipped, 0.0, appetite)
             bound = limit / np.where(clipped, np.abs(edge), np.inf)
-            terms = np.stack(_terms(weight, edge, beta, appetite, free, bound))
+            terms = np.stack(price_search.terms(weight, edge, beta, appetite, free, bound))
             sums = np.add.reduceat(terms, np.searchsorted(group[open_rows], open_groups), axis=1)
-            state[open_groups], converged[open_groups] = _step(state[open_groups], sums.T, limit)
+            stepped = price_search.step(state[open_groups], sums.T, limit)
+            state[open_groups], converged[open_groups] = stepped
         return extended(table.select(kept), weight=weights, converged=converged[group])
 
     return map_groups(rows, keys, search, schema_with(rows, kept, weight=DOUBLE, converged=BOOLEAN))
@@ -104,15 +99,16 @@ def _search_in_passes(rows: DataFrame, keys: list[str], limit: float, max_steps:
     clipped = F.abs(weight) >= limit
     free = F.when(clipped, 0.0).otherwise(appetite)
     bound = F.when(clipped, F.try_divide(F.lit(limit), F.abs(edge))).otherwise(0.0)
-    sums = F.array(*map(F.sum, _terms(weight, edge, beta, appetite, free, bound)))
+    sums = F.array(*map(F.sum, price_search.terms(weight, edge, beta, appetite, free, bound)))
 
     def advance(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            moved, done = _step(to_matrix(batch["state"]), to_matrix(batch["sums"]), limit)
+            tried, measured = to_matrix(batch["state"]), to_matrix(batch["sums"])
+            moved, done = price_search.step(tried, measured, limit)
             stepped = extended(batch.select(keys), state=to_vectors(moved), converged=done)
             yield from stepped.to_batches()
 
-    start = {"state": double_array(_START), "converged": F.lit(False)}
+    start = {"state": double_array(price_search.START), "converged": F.lit(False)}
     states = rows.select(*keys).distinct().withColumns(start)
     schema = schema_with(states, keys, state=VECTOR, converged=BOOLEAN)
     for _ in range(max_steps):
@@ -123,37 +119,3 @@ def _search_in_passes(rows: DataFrame, keys: list[str], limit: float, max_steps:
         stepped = attach(searching, measured, keys).mapInArrow(advance, schema)
         states = materialize(states.where("converged").unionByName(stepped), "searches")
     return attach(rows, states, keys).select(*keys, "barrid", weight.alias("weight"), "converged")
-
-
-def _terms(weight, edge, beta, appetite, free, bound) -> list:
-    """What a step adds up over the securities. Works on arrays and on columns alike.
-
-    `free` is the curvature that a position within the limit contributes. One at the limit has
-    none; `bound` is the curvature of a parabola that lies above its part of the function.
-    """
-    value = weight * edge - weight * weight / (2 * appetite)
-    curvatures = [term for part in (free, bound) for term in (part, part * beta, part * beta * beta)]
-    return [value, weight, weight * beta, 1 + beta * beta, *curvatures]
-
-
-def _step(state: np.ndarray, sums: np.ndarray, limit: float) -> tuple[np.ndarray, np.ndarray]:
-    """Advance many searches, given the sums at their trial prices; also say which have ended.
-
-    After an improvement comes a Newton step with less damping. Otherwise the search backs off.
-    """
-    value, net, size = sums[:, 0], sums[:, 1:3], sums[:, 3]
-    converged = np.abs(net).max(axis=1) <= _TOLERANCE * limit * np.sqrt(size)
-    improved = value <= state[:, _VALUE] * (1 + _NOISE * np.sqrt(size))
-
-    damping = np.maximum(state[:, _DAMPING] / 10, _NOISE)
-    ones, mixed, betas = (sums[:, 4:7] + damping[:, None] * sums[:, 7:10]).T
-    ridge = _NOISE * (ones + betas)
-    ones, betas = ones + ridge, betas + ridge
-    adjugate = np.array([[betas, -mixed], [-mixed, ones]])
-    newton = np.einsum("ijg,gj->gi", adjugate, net) / (ones * betas - mixed * mixed)[:, None]
-
-    trial, best = state[:, _TRIAL], state[:, _BEST]
-    forward = np.column_stack([trial + newton, trial, value, damping])
-    backward = np.column_stack([best + (trial - best) / 3, state[:, _BEST.start :]])
-    moved = np.where(improved[:, None], forward, backward)
-    return np.where(converged[:, None], state, moved), converged

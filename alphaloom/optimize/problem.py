@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.conventions import NEUTRAL, ZERO_BETA, Columns
+from alphaloom.errors import SettingError
 from alphaloom.operators.panel import drop_missing
 
 
 def check_settings(gamma: float, constraints: Columns = ()) -> None:
     if not gamma > 0:
-        raise ValueError(f"gamma must be positive, not {gamma}")
+        raise SettingError(f"gamma must be positive, not {gamma}")
     if unknown := [name for name in constraints if name not in NEUTRAL]:
-        raise ValueError(f"unknown constraints {unknown}; choose from {', '.join(NEUTRAL)}")
+        raise SettingError(f"unknown constraints {unknown}; choose from {', '.join(NEUTRAL)}")
 
 
 def input_columns(constraints: Columns = ()) -> list[str]:

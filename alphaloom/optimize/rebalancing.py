@@ -26,12 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.conventions import GAMMA, NEUTRAL, PANEL_KEY, ZERO_BETA, Columns
+from alphaloom.errors import SettingError
 from alphaloom.functions.numeric import or_zero
 from alphaloom.functions.windows import along_time
 from alphaloom.optimize.factor_risk import BASIS, RiskModel, basis_portfolios
 from alphaloom.optimize.problem import check_settings, optimisable
 from alphaloom.plans.batches import (
     VECTOR,
+    add_blocks,
     extended,
     map_groups,
     run_starts,
@@ -39,7 +41,6 @@ from alphaloom.plans.batches import (
     spans,
     to_matrix,
     to_vectors,
-    vector_sum,
 )
 from alphaloom.plans.groups import attach, wide_groups, with_block
 from alphaloom.plans.workspace import materialize
@@ -67,7 +68,7 @@ def rebalanced_weights(
     """
     check_settings(gamma, constraints)
     if trade_aversion < 0:
-        raise ValueError(f"trade_aversion must not be negative, not {trade_aversion}")
+        raise SettingError(f"trade_aversion must not be negative, not {trade_aversion}")
     by = list(by)
     keys = [*by, "date"]
     kept_share = trade_aversion / (gamma + trade_aversion)
@@ -95,7 +96,7 @@ def rebalanced_weights(
 
 
 def _contributions(rows: DataFrame, by: list[str], memory: int) -> DataFrame:
-    """Per date, the (cash, beta, return) of each basis portfolio bought up to `memory` dates ago."""
+    """Per date, the cash, beta and return of each basis portfolio of the last `memory` dates."""
     keys, width = [*by, "date"], len(BASIS) * memory
 
     def measure(block: pa.Table) -> pa.Table:
@@ -121,12 +122,8 @@ def _contributions(rows: DataFrame, by: list[str], memory: int) -> DataFrame:
 
     wide = wide_groups(rows, by)
     schema = schema_with(rows, keys, contributions=VECTOR)
-    partial = map_groups(
-        with_block(rows, wide), [*by, "block"], measure_blocks, schema, order=["barrid", "date"]
-    )
-    if wide is None:
-        return partial
-    return partial.groupBy(*keys).agg(vector_sum("contributions").alias("contributions"))
+    partial = map_groups(with_block(rows, wide), by, measure_blocks, schema, ["barrid", "date"])
+    return partial if wide is None else add_blocks(partial, keys, "contributions")
 
 
 def _mixes(contributions: DataFrame, by: list[str], kept_share: float, aim: float) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.conventions import GAMMA, PANEL_KEY, TRADING_COST, Columns
+from alphaloom.errors import SettingError
 from alphaloom.optimize.problem import check_settings, optimisable
 from alphaloom.plans.batches import extended, map_groups, schema_with
 from alphaloom.sources.tables import doubles
@@ -22,7 +23,7 @@ def banded_weights(
     """Each usable row's `weight`, and the `trade` from the security's previous one (0 at first)."""
     check_settings(gamma)
     if cost < 0:
-        raise ValueError(f"cost must not be negative, not {cost}")
+        raise SettingError(f"cost must not be negative, not {cost}")
     kept, appetite = [*by, *PANEL_KEY], F.col("precision") / gamma
     bands = optimisable(signal).select(
         *kept,

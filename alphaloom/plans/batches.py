@@ -24,15 +24,17 @@ def map_groups(
 ) -> DataFrame:
     """Like applyInArrow, but hands `kernel` a batch of groups, so that tiny groups stay cheap.
 
-    The keys must not be null, and they must bound a group: a block, or one security's history.
+    The keys must not be null, and groups must be bounded: either they are single securities'
+    histories, or `df` comes from `with_block`, and each block then counts as a group.
     """
-    keys = list(keys)
+    keys = [*keys, "block"] if "block" in df.columns else list(keys)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, keys):
             yield from kernel(table, run_starts(table, keys)).to_batches()
 
-    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    gathered = df.repartition(*keys) if keys else df.repartition(1)
+    return gathered.sortWithinPartitions(*reversed(keys), *order).mapInArrow(run, schema)
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -99,6 +101,10 @@ def vector_sum(column: str) -> Column:
     return vector_to_array(Summarizer.sum(array_to_vector(column)))
 
 
+def add_blocks(partial: DataFrame, keys: Columns, column: str) -> DataFrame:
+    return partial.groupBy(*keys).agg(vector_sum(column).alias(column))
+
+
 def gram_matrices(blocks: DataFrame, keys: Columns, vector: str, weight: str) -> DataFrame:
     """Per group, `gram`: the flattened sum of weight * vector * vector' over its rows.
 
@@ -112,6 +118,6 @@ def gram_matrices(blocks: DataFrame, keys: Columns, vector: str, weight: str) ->
         products = np.stack([weighted[span].T @ rows[span] for span in spans(starts, len(rows))])
         return extended(table.select(keys).take(starts), gram=to_vectors(products))
 
-    rows = blocks.select(*keys, "block", vector, weight)
-    partial = map_groups(rows, [*keys, "block"], multiply, schema_with(rows, keys, gram=VECTOR))
-    return partial.groupBy(*keys).agg(vector_sum("gram").alias("gram"))
+    rows = blocks.select(*keys, *({"block"} & set(blocks.columns)), vector, weight)
+    partial = map_groups(rows, keys, multiply, schema_with(rows, keys, gram=VECTOR))
+    return add_blocks(partial, keys, "gram") if "block" in rows.columns else partial

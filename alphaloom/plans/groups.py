@@ -1,9 +1,8 @@
-"""Per-group figures without putting a group in one task.
+"""Per-group work that does not put a large group in one task.
 
-A cross-section (one signal on one date) grows with the number of securities, so operators never
-open a plain window over it. They aggregate it, which Spark does map-side first, and `attach` the
-result to its rows. Work that does need rows side by side measures the groups first and cuts the
-wide ones into blocks.
+A cross-section (one signal on one date) grows with the number of securities, so it is only brought
+together after a measurement has shown that it fits. Otherwise it is aggregated, which Spark does
+map-side first, and the result is attached to its rows; or it is cut into blocks.
 
 A security's history, by contrast, has at most one row per date. Windows along time are bounded by
 the calendar, and so are tables with one row per date.
@@ -11,26 +10,36 @@ the calendar, and so are tables with one row per date.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alphaloom.conventions import PANEL_KEY, Columns
+from alphaloom.conventions import Columns
+from alphaloom.functions.windows import across
+from alphaloom.plans import sizing
 from alphaloom.plans.workspace import materialize
 
-ROWS_PER_TASK_SETTING = "spark.alphaloom.rowsPerTask"
 
-_DEFAULT_ROWS_PER_TASK = 500_000
-_STORED_BYTES_PER_ROW = 16
-_PROBES_PER_TASK = 256
+def drop_copies(rows: DataFrame, cluster_by: Columns = ()) -> DataFrame:
+    """Keep one of each set of equal rows.
+
+    `cluster_by` names the keys of the caller's next window or join. If no group of those keys is
+    hot, a single shuffle serves both purposes. If one is, be it from copies or from sheer width,
+    copies are dropped map-side and the rest is spread over all tasks.
+    """
+    if cluster_by and not _has_hot_group(rows, cluster_by):
+        rows = rows.repartition(*cluster_by)
+    return rows.distinct()
 
 
-def rows_per_task(spark: SparkSession) -> int:
-    """How many rows of one group a single task may be given."""
-    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
+def _has_hot_group(rows: DataFrame, keys: Columns) -> bool:
+    if sizing.fits_one_task(rows):
+        return False
+    widest, limit = sizing.widest_group(*sizing.sample_of_rows(rows), keys)
+    return widest > limit
 
 
 def attach(df: DataFrame, figures: DataFrame, keys: Columns, how: str = "left") -> DataFrame:
-    """Add the columns of `figures`, which has one row per group, to the rows of each group.
+    """Join a table with one or a few rows per group to the rows of each group.
 
     Spark broadcasts the figures if it finds them small, and shuffles otherwise. The null-safe
     condition gives both sides a shuffle of their own, which is what adaptive execution needs to
@@ -46,6 +55,45 @@ def attach(df: DataFrame, figures: DataFrame, keys: Columns, how: str = "left")
     return df.join(figures.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+def broadcast_if_few(
+    figures: DataFrame, rows: DataFrame, keys: Columns, n_values: int
+) -> DataFrame:
+    """Mark `n_values` figures per group of `rows` for broadcast, if a count shows that they fit.
+
+    Spark cannot foresee how small an aggregate is, and would shuffle the rows before it finds out.
+    """
+    return F.broadcast(figures) if keys and _few(rows, keys, n_values) else figures
+
+
+def _few(rows: DataFrame, keys: Columns, n_values: int) -> bool:
+    return list(keys) == ["date"] or sizing.has_few_groups(rows, keys, n_values)
+
+
+def with_aggregates(rows: DataFrame, keys: Columns, *passes: dict[str, Column]) -> DataFrame:
+    """Add aggregates of each row's group as columns. A pass may use those of the passes before.
+
+    Groups that are known to fit a task get a window. All others are aggregated and joined back,
+    which reads the rows once more per pass but never brings a group together.
+    """
+    if sizing.groups_known_to_fit(rows, keys):
+        for aggregates in passes:
+            rows = rows.withColumns({n: a.over(across(keys)) for n, a in aggregates.items()})
+        return rows
+
+    few = _few(rows, keys, sum(map(len, passes)))
+    result, known = rows, {}
+    for aggregates in passes:
+        figures = result.groupBy(*keys).agg(*(a.alias(n) for n, a in (known | aggregates).items()))
+        result = attach(rows, F.broadcast(figures) if few else figures, keys)
+        known |= {name: F.first(name) for name in aggregates}
+    return result
+
+
+def ready_for_aggregates(rows: DataFrame, keys: Columns, label: str) -> DataFrame:
+    """Store rows that are costly to compute, if `with_aggregates` is going to read them twice."""
+    return rows if sizing.groups_known_to_fit(rows, keys) else materialize(rows, label)
+
+
 def side_by_side(summaries: list[DataFrame], keys: Columns) -> DataFrame:
     """Merge summaries with one row per group into one wide row per group, in a single shuffle."""
     stacked = stack(summaries)
@@ -58,37 +106,21 @@ def stack(tables: list[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def fits_one_task(df: DataFrame) -> bool:
-    """Whether Spark's own size estimate shows that even the whole table needs no splitting."""
-    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= rows_per_task(df.sparkSession) * _STORED_BYTES_PER_ROW
-
-
-def probe(panel: DataFrame) -> tuple[DataFrame, Column]:
-    """A thin, repeatable sample of a panel, and the aggregate that estimates a group's rows.
-
-    The sample only decides where work is split; results always come from every row. Spark applies
-    its filter at the scan, so taking it shuffles next to nothing.
-    """
-    stride = max(1, rows_per_task(panel.sparkSession) // _PROBES_PER_TASK)
-    return panel.where(F.pmod(F.xxhash64(*PANEL_KEY), stride) == 0), F.count("*") * stride
-
-
 def wide_groups(panel: DataFrame, keys: Columns) -> DataFrame | None:
     """The groups too large for one task, with the `n_blocks` they need; None if there are none."""
-    if fits_one_task(panel):
+    if sizing.fits_one_task(panel):
         return None
-    sample, n_rows = probe(panel)
-    n_blocks = F.ceil(n_rows / rows_per_task(panel.sparkSession))
+    sample, n_rows = sizing.sample_of_keys(panel)
+    n_blocks = F.ceil(n_rows / sizing.rows_per_task(panel.sparkSession))
     sizes = sample.groupBy(*keys).agg(n_blocks.alias("n_blocks"))
     wide = materialize(sizes.where(F.col("n_blocks") > 1), "wide-groups")
     return None if wide.isEmpty() else wide
 
 
 def with_block(panel: DataFrame, wide: DataFrame | None) -> DataFrame:
-    """Add `block`, which deals the securities of each of the `wide_groups` over its blocks."""
+    """If there are `wide_groups`, add `block`, which deals their securities over their blocks."""
     if wide is None:
-        return panel.withColumn("block", F.lit(0))
+        return panel
     keys = [name for name in wide.columns if name != "n_blocks"]
     block = F.pmod(F.xxhash64("barrid"), F.coalesce("n_blocks", F.lit(1))).cast("int")
     return attach(panel, wide, keys).withColumn("block", block).drop("n_blocks")

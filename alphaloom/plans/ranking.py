@@ -1,4 +1,4 @@
-"""Exact ranks, quantiles and neighbours in groups of any size.
+"""Exact ranks and neighbours in groups of any size.
 
 A group that fits a task is sorted by a window. A wider one is cut at sampled values into slices
 that are sorted independently; a row's rank is its rank in the slice plus the rows in all lower
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from alphaloom.conventions import PANEL_KEY, Columns
 from alphaloom.functions.numeric import double_array, or_zero
-from alphaloom.plans.groups import attach, fits_one_task, probe, rows_per_task
+from alphaloom.functions.windows import across
+from alphaloom.plans import sizing
+from alphaloom.plans.groups import attach
 from alphaloom.plans.workspace import materialize
 
 
@@ -45,27 +47,13 @@ def with_ranks(panel: DataFrame, keys: Columns, columns: Columns) -> DataFrame:
     sliced = ranked = _with_slices(panel, keys, columns, cuts)
     for column in columns:
         slice_keys = [*keys, f"_{column}_slice"]
-        ranked = ranked.withColumns(_local_ranks([*slice_keys, _salt(column)], column))
+        ranked = ranked.withColumns(_local_ranks([_salt(column), *slice_keys], column))
         ranked = attach(ranked, F.broadcast(_slice_sizes(sliced, keys, column)), slice_keys)
         ranked = ranked.withColumns(_global_ranks(column))
         ranked = ranked.drop(f"_{column}_slice", "_below", "_size", "_count")
     return ranked.drop("_parts")
 
 
-def exact_quantiles(
-    panel: DataFrame, keys: Columns, column: str, probabilities: dict[str, float]
-) -> DataFrame:
-    """One row per group, with a linearly interpolated quantile under each of the given names."""
-    value, rank, count = F.col(column), F.col(f"{column}_rank"), F.col(f"{column}_count")
-    quantiles = []
-    for name, probability in probabilities.items():
-        place = 1 + probability * (count - 1)
-        lower = F.max(F.when(rank <= F.floor(place), value))
-        upper = F.max(F.when(rank <= F.ceil(place), value))
-        quantiles.append((lower + F.max(place - F.floor(place)) * (upper - lower)).alias(name))
-    return with_ranks(panel, keys, [column]).groupBy(*keys).agg(*quantiles)
-
-
 def with_previous(df: DataFrame, order: str, column: str, name: str) -> DataFrame:
     """Add, as `name`, the `column` of the row just before in a table with unique `order` values.
 
@@ -86,28 +74,12 @@ def with_previous(df: DataFrame, order: str, column: str, name: str) -> DataFram
     return ranges.join(F.broadcast(handed_over), "_range").select(*df.columns, previous.alias(name))
 
 
-def with_count_up_to(
-    df: DataFrame, name: str, value: Column, ascending: Column, longest: int
-) -> DataFrame:
-    """Add, as `name`, how many entries of a sorted array are at most `value`, by binary search."""
-    df = df.withColumn(name, F.lit(0))
-    for bit in reversed(range(longest.bit_length())):
-        further = F.col(name) + (1 << bit)
-        within_reach = F.try_element_at(ascending, further) <= value
-        df = df.withColumn(name, F.when(within_reach, further).otherwise(F.col(name)))
-    return df
-
-
 def _find_cuts(panel: DataFrame, keys: Columns, columns: Columns) -> _Cuts | None:
     """Cuts for the groups that would overfill a shuffle partition; None if no group would."""
-    if fits_one_task(panel):
+    if sizing.groups_known_to_fit(panel, keys):
         return None
-    spark = panel.sparkSession
-    sample, n_rows = probe(panel)
-    sizes = sample.groupBy(*keys).agg(n_rows.alias("n_rows"))
-    all_rows, widest = sizes.agg(or_zero(F.sum("n_rows")), or_zero(F.max("n_rows"))).first()
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(rows_per_task(spark), all_rows // (2 * partitions))
+    sample, n_rows = sizing.sample_of_keys(panel)
+    widest, slice_rows = sizing.widest_group(sample, n_rows, keys)
     if widest <= slice_rows:
         return None
 
@@ -140,12 +112,15 @@ def _with_slices(panel: DataFrame, keys: Columns, columns: Columns, cuts: _Cuts)
     sliced = attach(panel, F.broadcast(cuts.table), keys)
     for column in columns:
         value, bounds, passed = F.col(column), F.col(f"_{column}_cuts"), F.col("_passed")
+        sliced = sliced.withColumn("_passed", F.lit(0))
+        # A binary search for the number of cuts that are at most the value.
+        for bit in reversed(range(cuts.longest.bit_length())):
+            further = passed + (1 << bit)
+            step = F.when(F.try_element_at(bounds, further) <= value, further).otherwise(passed)
+            sliced = sliced.withColumn("_passed", step)
         on_cut = F.get(bounds, passed - 1).eqNullSafe(value)
-        sliced = (
-            with_count_up_to(sliced, "_passed", value, bounds, cuts.longest)
-            .withColumn(f"_{column}_slice", 2 * passed - on_cut.cast("int"))
-            .drop("_passed", f"_{column}_cuts")
-        )
+        sliced = sliced.withColumn(f"_{column}_slice", 2 * passed - on_cut.cast("int"))
+        sliced = sliced.drop("_passed", f"_{column}_cuts")
     return sliced
 
 
@@ -170,7 +145,7 @@ def _slice_sizes(sliced: DataFrame, keys: Columns, column: str) -> DataFrame:
 
 
 def _local_ranks(partition: list[Column | str] | Columns, column: str) -> dict[str, Column]:
-    ascending = Window.partitionBy(*partition).orderBy(F.asc_nulls_last(column))
+    ascending = across(partition).orderBy(F.asc_nulls_last(column))
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = F.col(column).isNotNull()
     return {

@@ -22,10 +22,9 @@ from alphaloom.optimize.problem import input_columns
 from alphaloom.optimize.rebalancing import rebalanced_weights
 from alphaloom.optimize.trading_costs import banded_weights
 from alphaloom.plans.workspace import scratch_path
+from alphaloom.queries.inputs import panel_values, signals_by_date, signals_by_security
 from alphaloom.sources import weight_store
-from alphaloom.sources.assets import asset_values
 from alphaloom.sources.tables import (
-    ASSETS,
     BACKTEST_CONFIGS,
     EXPOSURES,
     FACTOR_COV,
@@ -71,14 +70,14 @@ def mvo_position_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mvo_trading_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unconstrained weights and trades when trading costs 10 basis points."""
-    return banded_weights(SIGNALS.load(spark, data_dir, *input_columns()), by=BY_SIGNAL)
+    return banded_weights(signals_by_security(spark, data_dir, *input_columns()), by=BY_SIGNAL)
 
 
 def mvo_constrained_with_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drifted holdings, trades and neutral weights under factor risk and market-impact costs."""
     return rebalanced_weights(
-        SIGNALS.load(spark, data_dir, *input_columns(NEUTRAL)),
-        asset_values(spark, ASSETS.path_in(data_dir), "return"),
+        signals_by_date(spark, data_dir, *input_columns(NEUTRAL)),
+        panel_values(spark, data_dir, "return"),
         _vendor_model(spark, data_dir),
         by=BY_SIGNAL,
     )
@@ -86,7 +85,7 @@ def mvo_constrained_with_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_setting_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each signal's backtest for three risk aversions and all four constraint settings."""
-    rows = SIGNALS.load(spark, data_dir, "return", *input_columns(NEUTRAL))
+    rows = signals_by_date(spark, data_dir, "return", *input_columns(NEUTRAL))
     return mean_variance.backtest_setting_sweep(rows, by=BY_SIGNAL)
 
 
@@ -99,11 +98,9 @@ def run_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A backtest that stops before the year of the sample cutoff, and a run that completes it."""
     signal_path, folder = SIGNALS.path_in(data_dir), scratch_path(spark, "weights")
-    for last_year in (SAMPLE_CUTOFF.year - 1, None):
-        backtest.resume_backtest(
-            spark, signal_path, folder, constraints=NEUTRAL, last_year=last_year
-        )
-    return backtest.backtest_progress(spark, folder)
+    stop = SAMPLE_CUTOFF.year - 1
+    backtest.resume_backtest(spark, signal_path, folder, constraints=NEUTRAL, last_year=stop)
+    return backtest.resume_backtest(spark, signal_path, folder, constraints=NEUTRAL)
 
 
 def check_backtest_configs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,11 +150,11 @@ def replace_weight_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _vendor_model(spark: SparkSession, data_dir: str) -> RiskModel:
-    return RiskModel(EXPOSURES.load(spark, data_dir), FACTOR_COV.load(spark, data_dir))
+    return RiskModel.read(spark, EXPOSURES.path_in(data_dir), FACTOR_COV.path_in(data_dir))
 
 
 def _optimise(
     spark: SparkSession, data_dir: str, constraints: Columns, risk: RiskModel | None = None
 ) -> DataFrame:
-    signals = SIGNALS.load(spark, data_dir, *input_columns(constraints))
+    signals = signals_by_date(spark, data_dir, *input_columns(constraints))
     return mean_variance.optimal_weights(signals, constraints=constraints, risk=risk, by=BY_SIGNAL)

@@ -19,7 +19,8 @@ def optimised(alphas: str, cash: bool, beta: bool, gamma: int = 50) -> str:
         FROM (
             SELECT *, 1 / specific_risk ** 2 AS v, {centred("alpha")} AS a,
                 {centred("predicted_beta") if beta else 0} AS b
-            FROM {alphas} WHERE specific_risk > 0 AND (predicted_beta IS NOT NULL OR NOT {beta})))"""
+            FROM {alphas}
+            WHERE specific_risk > 0 AND (predicted_beta IS NOT NULL OR NOT {beta})))"""
 
 
 def _weights(cash: bool, beta: bool) -> str:

@@ -58,7 +58,8 @@ UPSERTS = f"""(
     FROM {WINNING_UPDATES} WHERE kind = 'upsert')"""
 
 MERGED_ASSETS = f"""(
-    SELECT *, NULL::BIGINT AS update_id FROM {ASSETS} ANTI JOIN {WINNING_UPDATES} USING (date, barrid)
+    SELECT *, NULL::BIGINT AS update_id
+    FROM {ASSETS} ANTI JOIN {WINNING_UPDATES} USING (date, barrid)
     UNION ALL SELECT * FROM {UPSERTS})"""
 
 
@@ -68,8 +69,8 @@ def by_sample(rows: str) -> str:
 
 
 def ratio(value: str) -> str:
-    """Aggregate: mean over deviation, null for a constant."""
-    return f"if(max({value}) > min({value}), avg({value}) / stddev_samp({value}), NULL)"
+    """Aggregate: mean over deviation, null for a series that moves only by rounding."""
+    return f"if(max({value}) - min({value}) > 1e-15, avg({value}) / stddev_samp({value}), NULL)"
 
 
 def compounded(value: str) -> str:

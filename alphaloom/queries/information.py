@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from alphaloom.conventions import BY_SIGNAL
 from alphaloom.operators import information
 from alphaloom.plans.groups import stack
+from alphaloom.queries.inputs import panel_values, signals_by_security
 from alphaloom.queries.quantiles import alphas_and_returns
-from alphaloom.sources.assets import asset_values
-from alphaloom.sources.tables import ASSETS, SIGNALS
+from alphaloom.sources.tables import SIGNALS
 
 
 def daily_ics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,8 +17,8 @@ def daily_ics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_alpha_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each security's previous alpha beside the panel's return of the day."""
-    returns = asset_values(spark, ASSETS.path_in(data_dir), "return")
-    alphas = SIGNALS.load(spark, data_dir, "alpha")
+    returns = panel_values(spark, data_dir, "return")
+    alphas = signals_by_security(spark, data_dir, "alpha")
     return information.align_alpha_returns(alphas, returns, lag=1, by=BY_SIGNAL)
 
 
@@ -46,8 +46,8 @@ def signal_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ic_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each signal's IC fades when its alphas are up to a quarter old."""
-    returns = asset_values(spark, ASSETS.path_in(data_dir), "return")
-    return information.ic_decay(SIGNALS.load(spark, data_dir, "alpha"), returns, by=BY_SIGNAL)
+    alphas = signals_by_security(spark, data_dir, "alpha")
+    return information.ic_decay(alphas, panel_values(spark, data_dir, "return"), by=BY_SIGNAL)
 
 
 def ic_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,17 +41,17 @@ def _with_panel_returns(rows: int) -> str:
         WHERE alpha IS NOT NULL AND a."return" IS NOT NULL"""
 
 
-DAILY_ICS = ics_of(SIGNALS)
+ICS_BY_DATE = ics_of(SIGNALS)
 
 ALIGN_ALPHA_RETURNS = f"SELECT * EXCLUDE (lag_rows) FROM ({_with_panel_returns(1)})"
 
-RANK_IC = _cumulative(DAILY_ICS)
+RANK_IC = _cumulative(ICS_BY_DATE)
 
 CUMULATIVE_IC = _cumulative(ics_of(_lagged(1)))
 
 IC_SUMMARY = f"""
     SELECT signal_name, count(ic) AS n_dates, avg(ic) AS mean_ic, {ratio("ic")} AS icir
-    FROM {DAILY_ICS} GROUP BY ALL"""
+    FROM {ICS_BY_DATE} GROUP BY ALL"""
 
 SIGNAL_LEADERBOARD = f"""
     WITH board AS (
@@ -60,7 +60,7 @@ SIGNAL_LEADERBOARD = f"""
             count(late) AS out_days, avg(late) AS out_mean_ic, {ratio("late")} AS out_icir
         FROM (SELECT DISTINCT signal_name FROM signals) LEFT JOIN (
             SELECT *, if({IN_SAMPLE}, ic, NULL) AS early, if({IN_SAMPLE}, NULL, ic) AS late
-            FROM {DAILY_ICS}) USING (signal_name)
+            FROM {ICS_BY_DATE}) USING (signal_name)
         GROUP BY ALL)
     SELECT signal_name,
         if(in_icir IS NULL, NULL,

@@ -8,7 +8,7 @@ from alphaloom.jobs.quantile_report import REQUIRED_COLUMNS
 from alphaloom.operators import panel, profile, quality, similarity
 from alphaloom.plans.groups import stack
 from alphaloom.plans.workspace import scratch_path
-from alphaloom.queries.panel import load_assets
+from alphaloom.queries.inputs import tradable_panel
 from alphaloom.sources import signal_store
 from alphaloom.sources.tables import SIGNAL, SIGNALS, WEIGHTS, require_columns
 
@@ -47,7 +47,7 @@ def sample_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows of the tradable panel in security and date order."""
-    return panel.preview(load_assets(spark, data_dir))
+    return panel.preview(tradable_panel(spark, data_dir))
 
 
 def signal_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,8 @@ def signal_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each pair of signals makes the same bets."""
-    return similarity.signal_correlations(SIGNALS.load(spark, data_dir, "alpha"))
+    alphas = SIGNALS.load(spark, data_dir, "alpha", cluster_by=["date"])
+    return similarity.signal_correlations(alphas)
 
 
 def signal_families(spark: SparkSession, data_dir: str) -> DataFrame:

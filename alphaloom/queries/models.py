@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from alphaloom.jobs import training
 from alphaloom.models import principal_components
+from alphaloom.models.risk_model import FittedRiskModel
 from alphaloom.operators import regression
 from alphaloom.operators.panel import sample_split
 from alphaloom.plans.workspace import scratch_path
-from alphaloom.queries.panel import tradable_panel
-from alphaloom.sources.assets import asset_values
+from alphaloom.queries.inputs import panel_values, tradable_panel
 from alphaloom.sources.tables import ASSETS, EXPOSURES, FACTORS
 
 
@@ -29,7 +29,7 @@ def nonlinear_alpha_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asset_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every security's loadings on the five published factors, and its residual volatility."""
-    returns = asset_values(spark, ASSETS.path_in(data_dir), "return")
+    returns = panel_values(spark, data_dir, "return")
     return regression.asset_factor_loadings(returns, FACTORS.load(spark, data_dir))
 
 
@@ -41,7 +41,7 @@ def statistical_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """An in-house risk model's factor returns, covariances, specific risks and betas, stacked."""
     folder = scratch_path(spark, "risk-model")
-    model = training.run_fit_risk_model(
+    tables = training.run_fit_risk_model(
         spark, ASSETS.path_in(data_dir), EXPOSURES.path_in(data_dir), folder
     )
-    return model.estimates()
+    return FittedRiskModel(**tables).estimates()

@@ -6,15 +6,11 @@ from alphaloom.conventions import PANEL_KEY
 from alphaloom.jobs import maintenance
 from alphaloom.operators import panel, quality
 from alphaloom.plans.workspace import scratch_path
+from alphaloom.queries.inputs import tradable_panel
 from alphaloom.sources import assets
 from alphaloom.sources.tables import ASSET_UPDATES, ASSETS
 
 
-def tradable_panel(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The key and some columns of the rows that `load_assets` gives."""
-    return assets.load_assets(spark, ASSETS.path_in(data_dir), columns=columns)
-
-
 def load_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tradable universe over the default history, in the panel's own units."""
     return assets.load_assets(spark, ASSETS.path_in(data_dir))

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from alphaloom.conventions import BY_SIGNAL, FIVE_FACTORS
+from alphaloom.conventions import BY_SIGNAL, FIVE_FACTORS, PANEL_KEY
 from alphaloom.functions.calendar import each_sample
 from alphaloom.jobs.portfolio_report import run_portfolio_report
 from alphaloom.jobs.research import run_workflow
 from alphaloom.operators import holdings, performance, regression, risk
 from alphaloom.operators.panel import sample_split
 from alphaloom.plans.workspace import scratch_path
-from alphaloom.sources.assets import asset_values
+from alphaloom.queries.inputs import panel_values, weights_by_date, weights_by_security
 from alphaloom.sources.tables import (
     ASSETS,
     EXPOSURES,
@@ -35,7 +35,8 @@ def align_weight_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily returns, also as if trades came one row late, and the holdings without a return."""
-    return holdings.execution_returns(*_weights_and(spark, data_dir, "return"), BY_SIGNAL)
+    returns = panel_values(spark, data_dir, "return")
+    return holdings.execution_returns(weights_by_security(spark, data_dir), returns, BY_SIGNAL)
 
 
 def portfolio_cumulative_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,8 @@ def active_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def net_returns_after_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily returns after 10 basis points on all trading, entries and exits included."""
-    return holdings.net_returns(*_weights_and(spark, data_dir, "return"), by=BY_SIGNAL)
+    returns = panel_values(spark, data_dir, "return")
+    return holdings.net_returns(weights_by_security(spark, data_dir), returns, by=BY_SIGNAL)
 
 
 def top_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +105,7 @@ def leverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_leverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily gross exposure with its long and short sides."""
-    return holdings.leverage(WEIGHTS.load(spark, data_dir), BY_SIGNAL)
+    return holdings.leverage(weights_by_date(spark, data_dir), BY_SIGNAL)
 
 
 def leverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,12 +115,12 @@ def leverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weight_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change in every holding since that security's previous row."""
-    return holdings.weight_changes(WEIGHTS.load(spark, data_dir), BY_SIGNAL)
+    return holdings.weight_changes(weights_by_security(spark, data_dir), BY_SIGNAL)
 
 
 def daily_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily two-sided turnover."""
-    return holdings.daily_turnover(WEIGHTS.load(spark, data_dir), BY_SIGNAL)
+    return holdings.daily_turnover(weights_by_security(spark, data_dir), BY_SIGNAL)
 
 
 def rolling_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +130,7 @@ def rolling_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turnover_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and extremes of daily and rolling turnover in each sample."""
-    daily = holdings.turnover_by_sample(WEIGHTS.load(spark, data_dir), by=BY_SIGNAL)
+    daily = holdings.turnover_by_sample(weights_by_security(spark, data_dir), by=BY_SIGNAL)
     return holdings.turnover_summary(daily, by=_BY_SAMPLE)
 
 
@@ -159,7 +161,7 @@ def attach_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Returns over the risk-free rate regressed on market, size and value (Fama and French 1993)."""
+    """Excess returns regressed on market, size and value (Fama and French 1993)."""
     returns, factors = daily_returns(spark, data_dir), FACTORS.load(spark, data_dir)
     return regression.factor_regression(returns, factors, FIVE_FACTORS[:3], True, BY_SIGNAL)
 
@@ -193,12 +195,13 @@ def portfolio_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def research_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all four steps on momentum, from the raw panel on, and return their headline figures."""
     return run_workflow(
-        spark, ASSETS.path_in(data_dir), FACTORS.path_in(data_dir), scratch_path(spark, "workflow")
+        spark, ASSETS.path_in(data_dir), scratch_path(spark, "workflow"), FACTORS.path_in(data_dir)
     )
 
 
 def _weights_and(spark: SparkSession, data_dir: str, column: str) -> tuple[DataFrame, DataFrame]:
-    return WEIGHTS.load(spark, data_dir), asset_values(spark, ASSETS.path_in(data_dir), column)
+    weights = WEIGHTS.load(spark, data_dir, cluster_by=PANEL_KEY)
+    return weights, panel_values(spark, data_dir, column)
 
 
 def _by_sample(daily: DataFrame) -> DataFrame:

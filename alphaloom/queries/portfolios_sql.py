@@ -239,7 +239,8 @@ ATTACH_FACTORS = f"""
     FROM {DAILY_BOOK} JOIN {FACTORS} USING (date)"""
 
 _OVER_THREE_FACTORS = f"""(
-    SELECT *, "return" - rf AS y FROM ({ATTACH_FACTORS}) WHERE mkt_rf + smb + hml + rf IS NOT NULL)"""
+    SELECT *, "return" - rf AS y FROM ({ATTACH_FACTORS})
+    WHERE mkt_rf + smb + hml + rf IS NOT NULL)"""
 
 _OVER_FIVE_FACTORS = f"""(
     SELECT *, "return" AS y FROM ({ATTACH_FACTORS})

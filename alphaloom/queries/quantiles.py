@@ -1,4 +1,4 @@
-"""Judging signals by equal-weight quantile portfolios."""
+"""Evaluating signals by equal-weight quantile portfolios."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,17 +9,18 @@ from alphaloom.jobs.research import run_decile_research
 from alphaloom.operators import panel, quantiles
 from alphaloom.operators.quantiles import BENCHMARK, SPREAD
 from alphaloom.plans.workspace import scratch_path
+from alphaloom.queries.inputs import signals_by_date
 from alphaloom.sources.tables import ASSETS, FACTORS, INDEX_RETURNS, SIGNALS
 
 
 def alphas_and_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the signals that every evaluation needs."""
-    return SIGNALS.load(spark, data_dir, "alpha", "return")
+    return signals_by_date(spark, data_dir, "alpha", "return")
 
 
 def quantile_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every security's alpha rank and quintile on each date."""
-    buckets = quantiles.quantile_buckets(SIGNALS.load(spark, data_dir, "alpha"), by=BY_SIGNAL)
+    buckets = quantiles.quantile_buckets(signals_by_date(spark, data_dir, "alpha"), by=BY_SIGNAL)
     return buckets.select(*SIGNALS.key, "alpha_rank", "bucket")
 
 
@@ -96,7 +97,7 @@ def quantile_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantile_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often securities move between quintiles from one date to the next."""
-    return quantiles.quantile_transitions(SIGNALS.load(spark, data_dir, "alpha"), by=BY_SIGNAL)
+    return quantiles.quantile_transitions(signals_by_date(spark, data_dir, "alpha"), by=BY_SIGNAL)
 
 
 def approx_quantile_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:

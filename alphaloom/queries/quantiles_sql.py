@@ -17,13 +17,14 @@ from alphaloom.queries.signals_sql import CREATE_SIGNAL
 def _buckets(alphas: str, num_bins: int) -> str:
     return f"""(
         SELECT *, rank() OVER (day ORDER BY alpha) AS alpha_rank,
-            greatest(1, ceil((alpha_rank - 1) * {num_bins} / greatest(count(*) OVER day - 1, 1)))::INT
-                AS bucket
+            greatest(count(*) OVER day - 1, 1) AS steps,
+            greatest(1, ceil((alpha_rank - 1) * {num_bins} / steps))::INT AS bucket
         FROM {alphas} WINDOW day AS (PARTITION BY signal_name, date))"""
 
 
 def _wide(alphas: str, num_bins: int) -> str:
-    means = ", ".join(f'avg("return") FILTER (bucket = {i}) AS p_{i}' for i in range(1, num_bins + 1))
+    numbers = range(1, num_bins + 1)
+    means = ", ".join(f'avg("return") FILTER (bucket = {i}) AS p_{i}' for i in numbers)
     return f"""(
         SELECT signal_name, date, {means}, p_{num_bins} - p_1 AS spread, avg("return") AS bmk_return
         FROM {_buckets(alphas, num_bins)} GROUP BY signal_name, date)"""
@@ -95,7 +96,8 @@ QUANTILE_ACTIVE_RETURNS = f"""
     WHERE starts_with(quantile, 'p_') GROUP BY signal_name, quantile"""
 
 _EXCESS_RETURNS = f"""(
-    SELECT *, "return" - if(quantile = 'spread', 0, rf) AS y FROM {_LONG} JOIN {FACTORS} USING (date)
+    SELECT *, "return" - if(quantile = 'spread', 0, rf) AS y
+    FROM {_LONG} JOIN {FACTORS} USING (date)
     WHERE quantile <> 'bmk_return' AND mkt_rf + smb + hml + rmw + cma + rf IS NOT NULL)"""
 
 QUANTILE_FACTOR_REGRESSION = f"""

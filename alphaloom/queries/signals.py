@@ -8,9 +8,14 @@ from alphaloom.jobs import maintenance, signal_creation, training
 from alphaloom.operators import scores, signals
 from alphaloom.operators.panel import percent_to_decimal
 from alphaloom.plans.workspace import materialize, scratch_path
-from alphaloom.queries.panel import load_assets, log_returns, tradable_panel
-from alphaloom.sources.assets import asset_values
-from alphaloom.sources.assets import load_assets as load_panel
+from alphaloom.queries.inputs import (
+    panel_values,
+    signals_by_date,
+    signals_by_security,
+    tradable_panel,
+)
+from alphaloom.queries.panel import log_returns
+from alphaloom.sources.assets import load_assets
 from alphaloom.sources.tables import ASSET_UPDATES, ASSETS, EXPOSURES, SIGNALS
 
 
@@ -22,7 +27,7 @@ def rolling_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored signal value as it stood 22 of its security's rows earlier."""
-    return signals.lag_signal(SIGNALS.load(spark, data_dir, "signal"), by=BY_SIGNAL)
+    return signals.lag_signal(signals_by_security(spark, data_dir, "signal"), by=BY_SIGNAL)
 
 
 def momentum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,32 +54,28 @@ def custom_signal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored momentum table after the vendor's updates, beside each row's alpha before them."""
-    path = scratch_path(spark, "signal")
-    table = maintenance.MaintainedSignal(spark, path)
-    table.build(load_assets(spark, data_dir))
-    before = table.read().select(*PANEL_KEY, F.col("alpha").alias("old_alpha"))
-    before = materialize(before, "old-alphas")
-    after = maintenance.refresh_signal(
-        spark, ASSETS.path_in(data_dir), ASSET_UPDATES.path_in(data_dir), path
-    )
+    assets_path, path = ASSETS.path_in(data_dir), scratch_path(spark, "signal")
+    before = maintenance.build_signal(spark, assets_path, path)
+    before = materialize(before.select(*PANEL_KEY, F.col("alpha").alias("old_alpha")), "old-alphas")
+    after = maintenance.refresh_signal(spark, assets_path, ASSET_UPDATES.path_in(data_dir), path)
     return after.select(*PANEL_KEY, "signal", "alpha").join(before, list(PANEL_KEY), "left")
 
 
 def signal_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, the securities that survive each step of creating the momentum signal."""
     columns = ["price", "return", "specific_risk", "predicted_beta", "in_universe"]
-    listed = load_panel(spark, ASSETS.path_in(data_dir), in_universe=False, columns=columns)
+    listed = load_assets(spark, ASSETS.path_in(data_dir), in_universe=False, columns=columns)
     return signals.signal_funnel(listed)
 
 
 def cross_sectional_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every signal value with its score among that signal's values of the date."""
-    return scores.cross_sectional_zscore(SIGNALS.load(spark, data_dir, "signal"), by=BY_SIGNAL)
+    return scores.cross_sectional_zscore(signals_by_date(spark, data_dir, "signal"), by=BY_SIGNAL)
 
 
 def scale_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every signal value with its risk, its score and the alpha that follows from them."""
-    rows = SIGNALS.load(spark, data_dir, "signal", "specific_risk")
+    rows = signals_by_date(spark, data_dir, "signal", "specific_risk")
     return scores.scale_alpha(scores.cross_sectional_zscore(rows, by=BY_SIGNAL))
 
 
@@ -86,27 +87,27 @@ def score_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def winsorized_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores before and after five passes of clipping at 3 deviations."""
-    rows = SIGNALS.load(spark, data_dir, "signal")
+    rows = signals_by_date(spark, data_dir, "signal")
     return scores.winsorized_scores(rows, by=BY_SIGNAL).drop("signal")
 
 
 def industry_neutral_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores within each security's industry as known on the day."""
-    rows, exposures = SIGNALS.load(spark, data_dir, "signal"), EXPOSURES.load(spark, data_dir)
+    rows, exposures = signals_by_date(spark, data_dir, "signal"), EXPOSURES.load(spark, data_dir)
     return scores.industry_neutral_scores(rows, exposures, BY_SIGNAL).drop("signal")
 
 
 def factor_neutral_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alphas less what beta, size and value explain on each date."""
-    rows = SIGNALS.load(spark, data_dir, "alpha", "predicted_beta")
+    rows = signals_by_date(spark, data_dir, "alpha", "predicted_beta")
     neutral = scores.factor_neutral_alpha(rows, EXPOSURES.load(spark, data_dir), by=BY_SIGNAL)
     return neutral.select(*SIGNALS.key, "neutral_alpha")
 
 
 def composite_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """All signals blended with equal weights, and scaled to an alpha with the panel's risk."""
-    blend = scores.composite_signal(SIGNALS.load(spark, data_dir, "signal"))
-    risks = asset_values(spark, ASSETS.path_in(data_dir), "specific_risk")
+    blend = scores.composite_signal(signals_by_date(spark, data_dir, "signal"))
+    risks = panel_values(spark, data_dir, "specific_risk")
     with_risk = blend.join(risks, list(PANEL_KEY), "left")
     return scores.scale_alpha(with_risk, score="composite").drop("specific_risk")
 

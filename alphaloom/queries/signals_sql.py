@@ -12,7 +12,7 @@ from alphaloom.queries.common_sql import (
     least_squares,
     standardised,
 )
-from alphaloom.queries.information_sql import DAILY_ICS
+from alphaloom.queries.information_sql import ICS_BY_DATE
 from alphaloom.queries.panel_sql import LOG_RETURNS
 
 
@@ -143,6 +143,6 @@ COMPOSITE_SIGNAL = f"""
 IC_WEIGHTED_COMPOSITE = f"""
     SELECT date, barrid, count(*) AS n_signals, sum(trust * score) / sum(trust) AS composite
     FROM {_SCORES}
-    JOIN (SELECT signal_name, avg(ic) AS trust FROM {DAILY_ICS} WHERE {IN_SAMPLE} GROUP BY ALL)
+    JOIN (SELECT signal_name, avg(ic) AS trust FROM {ICS_BY_DATE} WHERE {IN_SAMPLE} GROUP BY ALL)
         USING (signal_name)
     WHERE trust > 1e-9 AND score IS NOT NULL AND NOT {IN_SAMPLE} GROUP BY ALL"""

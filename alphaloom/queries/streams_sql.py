@@ -2,7 +2,7 @@
 
 from alphaloom.queries.backtests_sql import MVO_NEUTRAL
 from alphaloom.queries.common_sql import SIGNALS, UPDATES, UPSERTS
-from alphaloom.queries.information_sql import DAILY_ICS
+from alphaloom.queries.information_sql import ICS_BY_DATE
 from alphaloom.queries.portfolios_sql import DAILY_BOOK, DAILY_TURNOVER
 from alphaloom.queries.signals_sql import CREATE_SIGNAL
 
@@ -23,7 +23,7 @@ STREAM_REBALANCE = MVO_NEUTRAL
 STREAM_SIGNAL_MONITOR = f"""
     SELECT signal_name, date, count(*) AS n_rows, count(alpha) AS n_alphas,
         avg(alpha) AS mean_alpha, stddev_samp(alpha) AS std_alpha, max(ic) AS ic
-    FROM {SIGNALS} LEFT JOIN {DAILY_ICS} USING (signal_name, date) GROUP BY ALL"""
+    FROM {SIGNALS} LEFT JOIN {ICS_BY_DATE} USING (signal_name, date) GROUP BY ALL"""
 
 STREAM_PORTFOLIO_MONITOR = f"""
     SELECT signal_name, date, r AS "return", leverage, drawdown FROM {DAILY_BOOK}"""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from alphaloom.conventions import HISTORY_END, HISTORY_START, PANEL_KEY, Columns
 from alphaloom.operators.panel import percent_to_decimal
+from alphaloom.plans.groups import drop_copies
+from alphaloom.plans.sizing import fits_one_task
 from alphaloom.sources.tables import ASSETS
 
 MARKET_COLUMNS = ("ticker", "price", "return", "specific_risk", "predicted_beta")
@@ -24,23 +26,28 @@ def load_assets(
     end: date = HISTORY_END,
     in_universe: bool = True,
     columns: Columns | None = None,
+    cluster_by: Columns = ("barrid",),
 ) -> DataFrame:
     """One row per date and security from `start` through `end`, with the key and `columns`.
 
     With `in_universe`, only rows flagged as tradable are kept. Units are as stored, so return and
-    specific_risk are percent. Stops if a requested column is absent or has the wrong type.
+    specific_risk are percent. Stops if a requested column is absent or has the wrong type. By
+    default the rows come laid out for windows along each security's history.
     """
     wanted = ASSETS.schema(MARKET_COLUMNS if columns is None else columns).names
     if in_universe:
         rows = ASSETS.scan(spark, path, [*wanted, "in_universe"]).where(tradable(start, end))
     else:
         rows = ASSETS.scan(spark, path, wanted).where(F.col("date").between(start, end))
-    return rows.select(*wanted).distinct()
+    return drop_copies(rows.select(*wanted), cluster_by)
 
 
 def asset_values(spark: SparkSession, path: str, *columns: str) -> DataFrame:
     """Numeric columns of the whole panel as decimals, for looking up by date and security.
 
-    Copies are dropped by key, so a join on the key reuses that shuffle.
+    Copies are dropped by key, so a join on the key reuses that shuffle. The hint stops Spark from
+    broadcasting a panel just because its files are well compressed.
     """
-    return percent_to_decimal(ASSETS.scan(spark, path, columns).dropDuplicates(PANEL_KEY))
+    rows = ASSETS.scan(spark, path, columns)
+    strategy = "shuffle_hash" if fits_one_task(rows) else "merge"
+    return percent_to_decimal(rows.dropDuplicates(PANEL_KEY)).hint(strategy)

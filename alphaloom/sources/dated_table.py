@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from alphaloom.errors import SettingError
 from alphaloom.sources.folders import Folder, partitioned_writer, read_partitions
 
 PERIOD_SETTING = "spark.alphaloom.storePeriod"
@@ -30,7 +31,7 @@ class DatedTable:
         self._staging = Folder(spark, f"{self._folder.path}_staging")
         self._period = self._stored_period() or spark.conf.get(PERIOD_SETTING, "month")
         if self._period not in PERIODS:
-            raise ValueError(f"{PERIOD_SETTING} must be one of {', '.join(PERIODS)}")
+            raise SettingError(f"{PERIOD_SETTING} must be one of {', '.join(PERIODS)}")
 
     def read(self) -> DataFrame:
         return self._read(self._folder, self._folder.partition_values(self._period))

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from alphaloom.conventions import Columns
+from alphaloom.conventions import CROSS_SECTION, Columns
 from alphaloom.errors import MissingInputError
+from alphaloom.plans.groups import drop_copies
 from alphaloom.plans.workspace import save
 from alphaloom.sources.tables import SIGNAL, SIGNALS, Table, named, require_rows, stored_schema
 
@@ -37,5 +38,5 @@ def scan_signal(
 def read_signal(
     spark: SparkSession, path: str, columns: Columns | None = None, signal_name: str | None = None
 ) -> DataFrame:
-    """`scan_signal` with one row per signal, date and security."""
-    return scan_signal(spark, path, columns, signal_name).distinct()
+    """`scan_signal` with each row once, laid out for work across the securities of a date."""
+    return drop_copies(scan_signal(spark, path, columns, signal_name), CROSS_SECTION)

@@ -26,6 +26,7 @@ from pyspark.sql.types import (
 from alphaloom.conventions import BY_SIGNAL, DEFAULT_SIGNAL_NAME, FIVE_FACTORS, PANEL_KEY, Columns
 from alphaloom.errors import EmptyInputError, MissingInputError, SchemaError
 from alphaloom.functions.numeric import finite
+from alphaloom.plans.groups import drop_copies
 
 BOOLEAN = BooleanType()
 DATE = DateType()
@@ -61,14 +62,22 @@ class Table:
         require_columns(stored_schema(spark, path, self.name), schema, f"{self.name} at {path}")
         return without_non_finite(spark.read.schema(schema).parquet(path))
 
-    def read(self, spark: SparkSession, path: str, columns: Columns | None = None) -> DataFrame:
-        """One row per key."""
+    def read(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Columns | None = None,
+        cluster_by: Columns = (),
+    ) -> DataFrame:
+        """One row per key. `cluster_by` can save the caller a shuffle; see `drop_copies`."""
         rows = self.scan(spark, path, columns)
-        return rows.distinct() if self.has_copies else rows
+        return drop_copies(rows, cluster_by) if self.has_copies else rows
 
-    def load(self, spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    def load(
+        self, spark: SparkSession, folder: str, *columns: str, cluster_by: Columns = ()
+    ) -> DataFrame:
         """`read` from a folder that holds the table under its own name."""
-        return self.read(spark, self.path_in(folder), columns or None)
+        return self.read(spark, self.path_in(folder), columns or None, cluster_by)
 
 
 def stored_schema(spark: SparkSession, path: str, what: str) -> StructType:

@@ -139,7 +139,7 @@ def read_weight_files(spark: SparkSession, root: str) -> tuple[DataFrame, list[s
     paths = [f"{parent.path}/{name}/{file}" for name in folders for file in files[name]]
 
     place = r"/([^/]+)/([0-9]{4})\.parquet(/part-[^/]+)?$"
-    file_path = F.col("_metadata.file_path")
+    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     rows = spark.read.schema(WEIGHTS.schema()).parquet(*paths)
     rows = rows.select(
         F.coalesce("signal_name", F.regexp_extract(file_path, place, 1)).alias("signal_name"),

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from alphaloom.conventions import BY_SIGNAL, Columns
+from alphaloom.conventions import CROSS_SECTION, Columns
+from alphaloom.plans.groups import drop_copies
 from alphaloom.plans.workspace import materialize
 from alphaloom.sources.dated_table import DatedTable
 from alphaloom.sources.folders import Folder
@@ -82,5 +83,5 @@ class CrossSectionStream(LiveTable):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self._arrivals.append(batch)
-        dates = materialize(batch.select(*BY_SIGNAL, "date").distinct(), "dates")
-        self.restate(dates, self._arrivals.matching(dates).distinct())
+        dates = materialize(batch.select(*CROSS_SECTION).distinct(), "dates")
+        self.restate(dates, drop_copies(self._arrivals.matching(dates), CROSS_SECTION))

@@ -9,6 +9,7 @@ from alphaloom.operators.information import daily_signal_health
 from alphaloom.operators.signals import SignalStep, momentum
 from alphaloom.optimize.mean_variance import optimal_weights
 from alphaloom.optimize.problem import check_settings, input_columns
+from alphaloom.plans.groups import drop_copies
 from alphaloom.plans.workspace import materialize
 from alphaloom.sources.assets import MARKET_COLUMNS, tradable
 from alphaloom.sources.tables import ASSETS, SIGNALS, WEIGHTS
@@ -35,8 +36,8 @@ class LiveSignal(LiveTable):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self._arrivals.append(batch)
         securities = materialize(batch.select("barrid").distinct(), "securities")
-        histories = self._arrivals.read().join(securities, "barrid", "left_semi").distinct()
-        self._signal.restate(securities, histories)
+        histories = self._arrivals.read().join(securities, "barrid", "left_semi")
+        self._signal.restate(securities, drop_copies(histories, ["barrid"]))
 
     def read(self) -> DataFrame:
         return self._signal.read()

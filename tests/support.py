@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -97,6 +98,13 @@ def write_table(folder: Path, table: Table, rows: list[tuple]) -> str:
     return table.path_in(folder)
 
 
+def clean_table(folder: str, table: Table) -> pd.DataFrame:
+    """A stored table in pandas, with each row once and NaN for all that is not a number."""
+    rows = pd.read_parquet(table.path_in(folder)).drop_duplicates(list(table.key))
+    numbers = rows.select_dtypes(float)
+    return rows.assign(**numbers.where(np.isfinite(numbers)))
+
+
 def column(df: DataFrame, name: str, *order: str) -> list:
     """One column's values, by date unless another order is given."""
     return [row[name] for row in df.orderBy(*(order or ["date"])).collect()]
