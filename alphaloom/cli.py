@@ -70,6 +70,7 @@ _OPTIONS = {
     "last_year": {"type": int, "help": "stop after this year"},
     "steps": {"nargs": "+", "choices": research.STEPS},
     "kind": {"choices": training.FORECASTERS},
+    "keep_others": {"action": argparse.BooleanOptionalAction},
     "report_quality": {"action": argparse.BooleanOptionalAction},
     "stream": {"choices": STREAMS},
     "files_per_batch": {"type": int},

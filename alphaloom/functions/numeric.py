@@ -39,8 +39,13 @@ def present(*columns: str) -> Column:
 
 
 def dot(left: str, right: str, length: int) -> Column:
-    """Dot product of two array columns, spelled out so that Spark compiles it."""
-    return F.expr(" + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(length)) or "0d")
+    """Dot product of two array columns, spelled out so that Spark compiles it.
+
+    It starts from a higher-order function, which keeps it out of whole-stage code generation.
+    There a long sum would make one method too large for the JVM to compile, and ten times slower.
+    """
+    zero = "aggregate(array(), 0d, (so_far, item) -> so_far)"
+    return F.expr(" + ".join([zero, *(f"{left}[{i}] * {right}[{i}]" for i in range(length))]))
 
 
 def double_array(values: Iterable[float]) -> Column:

@@ -16,7 +16,7 @@ from alphaloom.optimize.position_limits import limited_weights, unconverged_date
 from alphaloom.optimize.problem import check_settings, input_columns, optimisable
 from alphaloom.optimize.rebalancing import TRADE_AVERSION, rebalanced_weights
 from alphaloom.plans.groups import drop_copies
-from alphaloom.plans.workspace import concurrently, save
+from alphaloom.plans.workspace import concurrently, save, temporary_tables
 from alphaloom.sources import weight_store
 from alphaloom.sources.assets import asset_values
 from alphaloom.sources.folders import Folder
@@ -26,6 +26,7 @@ from alphaloom.sources.tables import BACKTEST_CONFIGS
 log = logging.getLogger(__name__)
 
 
+@temporary_tables()
 def run_backtest(
     spark: SparkSession,
     signal_path: str,
@@ -35,12 +36,13 @@ def run_backtest(
     signal_name: str | None = None,
     exposures_path: str | None = None,
     factor_cov_path: str | None = None,
+    keep_others: bool = True,
 ) -> DataFrame:
     """Optimise every signal in a table, or the one called `signal_name`, and store the weights.
 
     Risks are independent unless the two paths of a factor model are given. The folder is created
-    if needed, and a second run replaces the years that it covers. Stops on unknown constraints, a
-    missing signal or a missing column.
+    if needed, and a second run replaces the years that it covers, or without `keep_others` all of
+    them. Stops on unknown constraints, a missing signal or a missing column.
     """
     check_settings(gamma, constraints)
     if (exposures_path is None) != (factor_cov_path is None):
@@ -48,9 +50,10 @@ def run_backtest(
     signal = read_signal(spark, signal_path, input_columns(constraints), signal_name)
     risk = RiskModel.read(spark, exposures_path, factor_cov_path) if exposures_path else None
     weights = optimal_weights(signal, gamma, constraints, risk, BY_SIGNAL)
-    return weight_store.write_weights(weights, weights_dir)
+    return weight_store.write_weights(weights, weights_dir, keep_others)
 
 
+@temporary_tables()
 def run_rebalancing_backtest(
     spark: SparkSession,
     signal_path: str,
@@ -75,6 +78,7 @@ def run_rebalancing_backtest(
     return weight_store.write_weights(weights, weights_dir)
 
 
+@temporary_tables()
 def resume_backtest(
     spark: SparkSession,
     signal_path: str,
@@ -96,6 +100,8 @@ def resume_backtest(
     runs = folder / weight_store.RUN_LOG
     settings = {"gamma": float(gamma), "constraints": sorted(set(constraints)), "name": signal_name}
     earlier = [runs.read_text(name) for name in runs.names()]
+    if not earlier and weight_store.stored_years(folder):
+        raise SettingError(f"{weights_dir} holds the weights of another job; choose another folder")
     if others := [text for text in earlier if text and json.loads(text) != settings]:
         raise SettingError(f"{weights_dir} was begun with other settings: {others[0]}")
 
@@ -131,6 +137,7 @@ def backtest_progress(spark: SparkSession, weights_dir: str) -> DataFrame:
     )
 
 
+@temporary_tables()
 def run_configured_backtests(
     spark: SparkSession, configs_path: str, signal_path: str, out_dir: str
 ) -> dict[str, DataFrame]:
@@ -143,12 +150,12 @@ def run_configured_backtests(
     checked = save(checked, f"{out_dir}/configs")
     valid = checked.where(F.col("status") == OK)
     weights = configured_weights(drop_copies(signals, CROSS_SECTION), valid)
-    stored = weight_store.write_partitions(
-        weights.withColumn("year", F.year("date")), f"{out_dir}/weights", ["config_id", "year"]
-    )
+    weights, layout = weights.withColumn("year", F.year("date")), ["config_id", "year"]
+    stored = weight_store.write_partitions(weights, f"{out_dir}/weights", layout, "static")
     return {"configs": checked, "weights": stored}
 
 
+@temporary_tables()
 def run_limited_backtest(
     spark: SparkSession,
     signal_path: str,

@@ -8,7 +8,13 @@ from alphaloom.conventions import BY_SIGNAL, CROSS_SECTION, HOLDING, SAMPLE_CUTO
 from alphaloom.operators import holdings, information, performance, profile, regression
 from alphaloom.operators.panel import sample_split
 from alphaloom.plans.groups import attach, drop_copies, side_by_side
-from alphaloom.plans.workspace import concurrently, materialize, save_all
+from alphaloom.plans.workspace import (
+    compact,
+    concurrently,
+    materialize,
+    save_all,
+    temporary_tables,
+)
 from alphaloom.sources.assets import asset_values
 from alphaloom.sources.signal_store import scan_signal
 from alphaloom.sources.tables import FACTORS, require_rows
@@ -36,7 +42,7 @@ def portfolio_report(
     returns = signal if returns is None else sample_split(returns, sample, cutoff)
     book, ics = concurrently(
         weights.sparkSession,
-        lambda daily: materialize(daily, "daily-figures"),
+        lambda daily: materialize(compact(daily), "daily-figures"),
         [holdings.daily_book(weights, returns, by), information.rank_ic(signal, by=by)],
     )
     earned = book.select(*by, "date", "return")
@@ -67,6 +73,7 @@ def portfolio_report(
     return tables
 
 
+@temporary_tables()
 def run_portfolio_report(
     spark: SparkSession,
     weights_path: str,

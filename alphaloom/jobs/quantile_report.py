@@ -4,11 +4,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from alphaloom.conventions import BY_SIGNAL, CROSS_SECTION, NUM_BINS, SAMPLE_CUTOFF, Columns
+from alphaloom.conventions import (
+    BY_SIGNAL,
+    CROSS_SECTION,
+    NUM_BINS,
+    PANEL_KEY,
+    SAMPLE_CUTOFF,
+    Columns,
+)
 from alphaloom.operators import information, profile, quantiles
 from alphaloom.operators.panel import drop_missing, sample_split
 from alphaloom.plans.groups import drop_copies
-from alphaloom.plans.workspace import materialize, save_all
+from alphaloom.plans.workspace import compact, materialize, save_all, temporary_tables
 from alphaloom.sources.signal_store import scan_signal
 from alphaloom.sources.tables import FACTORS, require_rows
 
@@ -20,7 +27,7 @@ def evaluation_tables(
 ) -> dict[str, DataFrame]:
     """The tables that follow from ranking alphas once and reducing them to a row per date."""
     series = [*quantiles.portfolio_names(num_bins), quantiles.SPREAD, quantiles.BENCHMARK]
-    daily = materialize(quantiles.daily_evaluation(signal, num_bins, by), "daily-evaluation")
+    daily = materialize(compact(quantiles.daily_evaluation(signal, num_bins, by)), "daily-figures")
     wide = quantiles.complete_dates(daily.select(*by, "date", *series))
     long = quantiles.unpivot_portfolios(wide, by)
     metrics = quantiles.performance_metrics(long, by=by)
@@ -43,6 +50,7 @@ def quantile_report(
 ) -> dict[str, DataFrame]:
     """The report's tables by name. The regression is included if `factors` are given."""
     rows = sample_split(drop_missing(signal, "alpha"), sample, cutoff)
+    rows = materialize(rows.select(*by, *PANEL_KEY, *REQUIRED_COLUMNS), "signal")
     tables = {
         "signal_stats": profile.signal_stats(rows, by=by),
         "histogram": profile.signal_histogram(rows, by=by),
@@ -54,6 +62,7 @@ def quantile_report(
     return tables
 
 
+@temporary_tables()
 def run_quantile_report(
     spark: SparkSession,
     signal_path: str,

@@ -23,11 +23,10 @@ from alphaloom.jobs.signal_creation import run_create_signal
 from alphaloom.operators import profile, quantiles
 from alphaloom.operators.signals import SignalStep, create_signal, momentum
 from alphaloom.plans.groups import side_by_side
-from alphaloom.plans.workspace import materialize, save, save_all
+from alphaloom.plans.workspace import compact, materialize, save, save_all, temporary_tables
 from alphaloom.sources.assets import load_assets
 from alphaloom.sources.folders import Folder
 from alphaloom.sources.tables import FACTORS
-from alphaloom.sources.weight_store import scan_years
 
 STEPS = ("signal", "quantile_report", "backtest", "portfolio_report")
 
@@ -38,6 +37,7 @@ _PORTFOLIO_FIGURES = (
 )
 
 
+@temporary_tables()
 def run_decile_research(
     spark: SparkSession,
     assets_path: str,
@@ -50,7 +50,7 @@ def run_decile_research(
     """Write a signal's `decile_returns` (gaps included), statistics, histogram and regression."""
     table = create_signal(load_assets(spark, assets_path, start, end), signal)
     table = materialize(table.select(*PANEL_KEY, *REQUIRED_COLUMNS), "signal")
-    deciles = save(quantiles.quantile_portfolios(table, 10), f"{out_dir}/decile_returns")
+    deciles = save(compact(quantiles.quantile_portfolios(table, 10)), f"{out_dir}/decile_returns")
     factors = FACTORS.read(spark, factors_path)
     side_tables = {
         "signal_stats": profile.signal_stats(table),
@@ -85,12 +85,13 @@ def run_workflow(
             spark, assets_path, signal_path, signal=signal, signal_name=DEFAULT_SIGNAL_NAME
         )
         if table.isEmpty():
-            return workflow_summary(spark, out_dir)
+            return workflow_summary(spark, out_dir, STEPS[:1])
     if "quantile_report" in steps:
         run_quantile_report(spark, signal_path, quantile_dir, factors_path, num_bins)
     if "backtest" in steps:
-        if run_backtest(spark, signal_path, weights_dir, gamma, constraints).isEmpty():
-            return workflow_summary(spark, out_dir)
+        table = run_backtest(spark, signal_path, weights_dir, gamma, constraints, keep_others=False)
+        if table.isEmpty():
+            return workflow_summary(spark, out_dir, STEPS[:2])
     if "portfolio_report" in steps:
         run_portfolio_report(
             spark, weights_dir, signal_path, portfolio_dir, assets_path, factors_path
@@ -98,20 +99,20 @@ def run_workflow(
     return workflow_summary(spark, out_dir)
 
 
-def workflow_summary(spark: SparkSession, out_dir: str) -> DataFrame:
-    """One row of headline figures from the stored tables; 0 or null where there are none yet."""
-    root = Folder(spark, out_dir)
+def workflow_summary(spark: SparkSession, out_dir: str, steps: Columns = STEPS) -> DataFrame:
+    """One row of headline figures from the tables of `steps`; 0 or null where there are none."""
 
     def stored(name: str, columns: str) -> DataFrame:
-        table = root / name
-        return spark.read.schema(columns).parquet(*([table.path] if table.exists() else []))
+        table = Folder(spark, f"{out_dir}/{name}")
+        counts = name.split("/")[0] in steps and table.exists()
+        return spark.read.schema(columns).parquet(*([table.path] if counts else []))
 
     metrics = stored(
         "quantile_report/metrics", "quantile string, annual_return double, sharpe_ratio double"
     )
     parts = [
         stored("signal", "date date").agg(F.count("*").alias("n_signal_rows")),
-        scan_years(root / "backtest").agg(F.count("*").alias("n_weight_rows")),
+        stored("backtest", "date date").agg(F.count("*").alias("n_weight_rows")),
         quantiles.select_series(metrics, [quantiles.SPREAD]).select(
             F.col("annual_return").alias("spread_annual_return"),
             F.col("sharpe_ratio").alias("spread_sharpe"),

@@ -16,11 +16,12 @@ from alphaloom.operators.signals import (
     with_signal,
 )
 from alphaloom.plans.groups import stack
-from alphaloom.plans.workspace import concurrently, materialize
+from alphaloom.plans.workspace import concurrently, materialize, temporary_tables
 from alphaloom.sources.assets import load_assets
 from alphaloom.sources.signal_store import write_signal
 
 
+@temporary_tables()
 def run_create_signal(
     spark: SparkSession,
     assets_path: str,
@@ -35,6 +36,7 @@ def run_create_signal(
     return write_signal(table if signal_name is None else _named(table, signal_name), signal_path)
 
 
+@temporary_tables()
 def run_create_signals(
     spark: SparkSession,
     assets_path: str,

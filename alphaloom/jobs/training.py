@@ -16,7 +16,7 @@ from alphaloom.models.risk_model import fit_risk_model
 from alphaloom.operators.information import signal_trust
 from alphaloom.operators.panel import sample_split
 from alphaloom.operators.scores import composite_signal
-from alphaloom.plans.workspace import save, save_all
+from alphaloom.plans.workspace import save, save_all, temporary_tables
 from alphaloom.sources.assets import load_assets
 from alphaloom.sources.signal_store import read_signal
 from alphaloom.sources.tables import EXPOSURES
@@ -57,6 +57,7 @@ def blend_by_trust(
     return composite_signal(later, trust)
 
 
+@temporary_tables()
 def run_fit_risk_model(
     spark: SparkSession, assets_path: str, exposures_path: str, out_dir: str
 ) -> dict[str, DataFrame]:

@@ -25,7 +25,7 @@ from alphaloom.operators.exposures import (
     factor_names,
     with_model_date,
 )
-from alphaloom.operators.panel import clipped_returns
+from alphaloom.operators.panel import clipped_returns, drop_missing
 from alphaloom.plans.batches import (
     VECTOR,
     extended,
@@ -51,15 +51,11 @@ class FittedRiskModel:
 
     def estimates(self) -> DataFrame:
         """All tables in one: a `measure` on a date, of a `subject` and perhaps an `other`."""
-        of_one = ["date", "subject", "measure", "value"]
-        parts = [
-            self.factor_returns.unpivot(["date", "factor"], None, *of_one[2:]).toDF(*of_one),
-            self.security_risk.unpivot(["date", "barrid"], None, *of_one[2:]).toDF(*of_one),
-            self.factor_cov.unpivot(["factor_2", "date", "factor_1"], None, *of_one[2:]).toDF(
-                "other", *of_one
-            ),
-        ]
-        return stack(parts).select("measure", "date", "subject", "other", "value")
+        names = dict.fromkeys(["factor", "factor_1", "barrid"], "subject") | {"factor_2": "other"}
+        tables = [self.factor_returns, self.factor_cov, self.security_risk]
+        wide = stack([table.withColumnsRenamed(names) for table in tables])
+        long = wide.unpivot(["date", "subject", "other"], None, "measure", "value")
+        return drop_missing(long, "value").select("measure", "date", "subject", "other", "value")
 
 
 def fit_risk_model(
@@ -89,24 +85,31 @@ def fit_risk_model(
     specific = _specific_variances(rows, daily, informed, len(factors), min_days)
     covered = materialize(vectors.join(specific, ["model_date", "barrid"]), "specific-variances")
 
-    names = F.lit(factors).cast("array<string>")
-    cell, size = F.col("cell"), max(len(factors), 1)
     return FittedRiskModel(
-        factor_returns=daily.select("date", F.posexplode("returns").alias("cell", "value")).select(
-            "date", names[cell].alias("factor"), F.col("value").alias("factor_return")
-        ),
-        factor_cov=matrices.select("model_date", F.posexplode("matrix").alias("cell", "covariance"))
-        .select(
-            F.col("model_date").alias("date"),
-            names[(cell / size).cast("int")].alias("factor_1"),
-            names[cell % size].alias("factor_2"),
-            "covariance",
-        )
-        .where(F.col("factor_1") <= F.col("factor_2")),
+        factor_returns=_by_factor(daily, factors),
+        factor_cov=_by_factor_pair(matrices, factors),
         security_risk=_with_betas(covered, matrices, len(factors)),
     )
 
 
+def _by_factor(daily: DataFrame, factors: list[str]) -> DataFrame:
+    names = F.lit(factors).cast("array<string>")
+    entries = F.explode(F.map_from_arrays(names, "returns"))
+    return daily.select("date", entries.alias("factor", "factor_return"))
+
+
+def _by_factor_pair(matrices: DataFrame, factors: list[str]) -> DataFrame:
+    names, cell = F.lit(factors).cast("array<string>"), F.col("cell")
+    cells = matrices.select("model_date", F.posexplode("matrix").alias("cell", "covariance"))
+    pairs = cells.select(
+        F.col("model_date").alias("date"),
+        names[(cell / len(factors)).cast("int")].alias("factor_1"),
+        names[cell % len(factors)].alias("factor_2"),
+        "covariance",
+    )
+    return pairs.where(F.col("factor_1") <= F.col("factor_2"))
+
+
 def _daily_fits(blocks: DataFrame, factors: list[str], ridge: float) -> DataFrame:
     """Per date: the factor `returns`, and the `inflation` that unbiases its squared residuals.
 
@@ -119,18 +122,9 @@ def _daily_fits(blocks: DataFrame, factors: list[str], ridge: float) -> DataFram
     def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             gram = to_matrix(batch["gram"]).reshape(len(batch), k + 2, k + 2)
-            design, n = gram[:, :k, :k], gram[:, k, k]
-            sizes = gram[:, :k, k] * constrained
-            inverse = np.linalg.inv(design + ridge * np.eye(k))
-            pull = np.einsum("dij,dj->di", inverse, sizes)
-            stiffness = (pull * sizes).sum(axis=1, keepdims=True)
-            share = pull / np.where(stiffness > 0, stiffness, np.inf)
-            inverse -= share[:, :, None] * pull[:, None, :]
-            fit = {
-                "returns": to_vectors(np.einsum("dij,dj->di", inverse, gram[:, :k, k + 1])),
-                "inflation": n / (n - np.einsum("dij,dji->d", inverse, design)),
-            }
-            yield from extended(batch.select(keys), **fit).to_batches()
+            returns, inflation = _constrained_ridge(gram, constrained, ridge)
+            fits = extended(batch.select(keys), returns=to_vectors(returns), inflation=inflation)
+            yield from fits.to_batches()
 
     traits = F.concat("exposures", F.array(F.lit(1.0), "return"))
     described = blocks.withColumns({"traits": traits, "weight": F.lit(1.0)})
@@ -138,6 +132,24 @@ def _daily_fits(blocks: DataFrame, factors: list[str], ridge: float) -> DataFram
     return grams.mapInArrow(solve, schema_with(grams, keys, returns=VECTOR, inflation=DOUBLE))
 
 
+def _constrained_ridge(
+    gram: np.ndarray, constrained: np.ndarray, ridge: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Solve a batch of dates from their sums of products of (exposures, 1, return)."""
+    k = len(constrained)
+    design, with_return, n = gram[:, :k, :k], gram[:, :k, k + 1], gram[:, k, k]
+    inverse = np.linalg.inv(design + ridge * np.eye(k))
+
+    # Take out of the inverse the one direction that would break the constraint, if there is one.
+    sizes = gram[:, :k, k] * constrained
+    pull = np.einsum("dij,dj->di", inverse, sizes)
+    stiffness = (pull * sizes).sum(axis=1, keepdims=True)
+    inverse -= np.einsum("di,dj->dij", pull / np.where(stiffness > 0, stiffness, np.inf), pull)
+
+    degrees_used = np.einsum("dij,dji->d", inverse, design)
+    return np.einsum("dij,dj->di", inverse, with_return), n / (n - degrees_used)
+
+
 def _informed_model_dates(model_dates: list[date], lookback: int) -> Column:
     """Repeats a row of one model period for each later model date that looks back on it."""
     ascending = date_array(model_dates)

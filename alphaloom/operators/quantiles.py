@@ -15,14 +15,13 @@ from alphaloom.functions.aggregates import (
     mean_over_std,
 )
 from alphaloom.functions.numeric import add_up
-from alphaloom.functions.windows import along_time, history
+from alphaloom.functions.windows import across, history
 from alphaloom.operators.information import PAIRED, ic_figures, with_pairs
 from alphaloom.operators.panel import drop_missing
 from alphaloom.operators.performance import cumulative_returns
 from alphaloom.operators.regression import factor_regression
-from alphaloom.plans.groups import attach, side_by_side
+from alphaloom.plans.groups import attach, side_by_side, with_aggregates
 from alphaloom.plans.ranking import with_ranks
-from alphaloom.plans.workspace import materialize
 
 SPREAD = "spread"
 BENCHMARK = "bmk_return"
@@ -176,27 +175,28 @@ def quantile_count_sweep(
 
 def quantile_transitions(df: DataFrame, num_bins: int = NUM_BINS, by: Columns = ()) -> DataFrame:
     """How often securities go from one bucket to another between consecutive dates of a signal."""
-    consecutive_dates = (
-        drop_missing(df, "alpha")
-        .select(*by, "date")
-        .distinct()
-        .withColumn("previous_date", F.lag("date").over(along_time(by)))
-    )
     moves = (
         quantile_buckets(df, num_bins, by=by)
         .select(
             *by,
             "date",
-            F.lag("date").over(history(by)).alias("previous_date"),
+            F.lag("date").over(history(by)).alias("from_date"),
             F.lag("bucket").over(history(by)).alias("from_bucket"),
             F.col("bucket").alias("to_bucket"),
         )
-        .groupBy(*by, "date", "previous_date", "from_bucket", "to_bucket")
+        .groupBy(*by, "date", "from_date", "from_bucket", "to_bucket")
         .count()
     )
-    departures = F.sum("n_moves").over(Window.partitionBy(*by, "from_bucket"))
+    # Only a date's shortest moves can start on the date before; keeping just those first leaves
+    # each signal a few rows per date.
+    shortest = F.max("from_date").over(across([*by, "date"]))
+    earlier = across(by).orderBy(F.unix_date("date")).rangeBetween(Window.unboundedPreceding, -1)
+    departures = F.sum("n_moves").over(across([*by, "from_bucket"]))
     return (
-        moves.join(consecutive_dates, consecutive_dates.columns, "left_semi")
+        moves.withColumn("shortest", F.col("from_date").eqNullSafe(shortest))
+        .where("shortest")
+        .withColumn("consecutive", F.col("from_date") == F.max("date").over(earlier))
+        .where("consecutive")
         .groupBy(*by, "from_bucket", "to_bucket")
         .agg(F.sum("count").alias("n_moves"))
         .withColumn("share", F.col("n_moves") / departures)
@@ -211,22 +211,27 @@ def approx_quantile_portfolios(
     Breakpoints come from a sketch and are off by at most 1 / accuracy of a date's rows. Given the
     breakpoints, the rest is exact.
     """
-    keys, alphas = [*by, "date"], drop_missing(df, "alpha")
-    numbers = range(1, len(portfolio_names(num_bins)) + 1)
+    keys, numbers = [*by, "date"], range(1, len(portfolio_names(num_bins)) + 1)
     sketch = F.percentile_approx("alpha", [number / num_bins for number in numbers[:-1]], accuracy)
-    uppers = alphas.groupBy(*keys).agg(F.array_append(sketch, F.max("alpha")).alias("uppers"))
-    # Sketches depend on row order, so the breakpoints are frozen before any task relies on them.
-    uppers = materialize(uppers, "breakpoints")
-
-    passed = ((F.col("alpha") > F.col("uppers")[i]).cast("int") for i in range(num_bins - 1))
-    filled = (
-        attach(alphas, uppers, keys)
-        .groupBy(*keys, (1 + add_up(passed)).alias("bucket"))
-        .agg(F.count("*").alias("n_securities"), F.avg("return").alias("mean_return"))
+    breakpoints = [F.col("breakpoints")[i] for i in range(num_bins - 1)]
+    passed = ((F.col("alpha") > upper).cast("int") for upper in breakpoints)
+    uppers = [*map(F.first, breakpoints), F.max("alpha")]
+    buckets = (
+        F.struct(
+            F.lit(number).alias("bucket"),
+            upper.alias("upper_alpha"),
+            F.count_if(F.col("bucket") == number).alias("n_securities"),
+            _mean_return_of(number).alias("mean_return"),
+        )
+        for number, upper in zip(numbers, uppers)
+    )
+    return (
+        with_aggregates(drop_missing(df, "alpha"), keys, {"breakpoints": sketch})
+        .withColumn("bucket", 1 + add_up(passed))
+        .groupBy(*keys)
+        .agg(F.array(*buckets).alias("buckets"))
+        .select(*keys, F.inline("buckets"))
     )
-    every = uppers.select(*keys, F.posexplode("uppers").alias("bucket", "upper_alpha"))
-    every = every.withColumn("bucket", F.col("bucket") + 1)
-    return side_by_side([every, filled], [*keys, "bucket"]).fillna(0, ["n_securities"])
 
 
 def _bucket(column: str, num_bins: int) -> Column:

@@ -7,10 +7,11 @@ those co-moments are shuffled and merged.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.functions.numeric import or_zero
+from alphaloom.functions.windows import across
 from alphaloom.operators.panel import drop_missing
 from alphaloom.plans.batches import (
     codes,
@@ -34,33 +35,13 @@ _SECURITIES_PER_PRODUCT = 4096
 _NOISE = 1e-13
 
 
-def daily_correlations(signals: DataFrame, min_shared: int = 5) -> DataFrame:
-    """Per date and pair of signals: `n_shared` securities and their alphas' `correlation`.
+def signal_correlations(signals: DataFrame, min_shared: int = 5) -> DataFrame:
+    """Per pair of signals: its dates, its shared security-days and its mean daily correlation.
 
-    signal_a sorts before signal_b. Dates with fewer than `min_shared` shared securities, or on
-    which either alpha is constant over them, are left out.
+    signal_a sorts before signal_b. A date counts if the two have alphas for at least `min_shared`
+    of the same securities, and neither is constant over those.
     """
-    alphas = drop_missing(signals, "alpha").select("date", "barrid", "signal_name", "alpha")
-    wide = wide_groups(alphas, ["date"])
-    schema = schema_with(
-        alphas, ["date"], signal_a=STRING, signal_b=STRING, n_shared=LONG, **doubles(*_MOMENTS)
-    )
-    moments = map_groups(with_block(alphas, wide), ["date"], _co_moments, schema, order=["barrid"])
-    if wide is not None:
-        moments = _merge_blocks(moments)
-
-    def varies(side: str) -> Column:
-        noise = F.col("n_shared") * F.pow(_NOISE * F.col(f"mean_{side}"), 2)
-        return F.col(f"squares_{side}") > noise
-
-    correlation = F.try_divide("products", F.sqrt("squares_a") * F.sqrt("squares_b"))
-    counted = moments.where((F.col("n_shared") >= min_shared) & varies("a") & varies("b"))
-    return counted.select("date", *_PAIR, "n_shared", correlation.alias("correlation"))
-
-
-def signal_correlations(signals: DataFrame, min_shared: int = 5) -> DataFrame:
-    """Per pair of signals: its dates, its shared security-days and its mean daily correlation."""
-    return _over_dates(daily_correlations(signals, min_shared))
+    return _mean_correlations(_daily_moments(signals), min_shared)
 
 
 def signal_families(
@@ -76,14 +57,17 @@ def signal_families(
     over `min_dates` dates on which they share `min_overlap` of each one's securities. A family is
     everything that a chain of links connects.
     """
-    daily = daily_correlations(signals, min_shared)
-    breadth = drop_missing(signals, "alpha").groupBy("date", "signal_name").count()
-    for side in _PAIR:
-        daily = daily.join(breadth.toDF("date", side, "n_own"), ["date", side])
-        daily = daily.where(F.col("n_shared") >= min_overlap * F.col("n_own")).drop("n_own")
+    # What a signal shares with itself is its breadth, and it shares no more with any other.
+    broader = F.greatest(*(F.max("n_shared").over(across([side, "date"])) for side in _PAIR))
+    overlapping = (
+        _daily_moments(signals)
+        .withColumn("overlaps", F.col("n_shared") >= min_overlap * broader)
+        .where("overlaps")
+    )
+    pairs = _mean_correlations(overlapping, min_shared)
     close = (F.col("n_dates") >= min_dates) & (F.abs("mean_correlation") >= min_correlation)
     both_ways = F.stack(F.lit(2), *_PAIR, *reversed(_PAIR)).alias("node", "neighbour")
-    links = materialize(_over_dates(daily).where(close).select(both_ways), "links")
+    links = materialize(pairs.where(close).select(both_ways), "links")
 
     nodes = signals.select(F.col("signal_name").alias("node")).distinct()
     degrees = links.groupBy("node").agg(F.count("*").alias("n_links"))
@@ -97,18 +81,39 @@ def signal_families(
     )
 
 
-def _over_dates(daily: DataFrame) -> DataFrame:
-    return daily.groupBy(*_PAIR).agg(
-        F.count("*").alias("n_dates"),
-        F.sum("n_shared").alias("n_shared"),
-        F.avg("correlation").alias("mean_correlation"),
+def _daily_moments(signals: DataFrame) -> DataFrame:
+    """Per date and two signals in order, or a signal and itself: `n_shared` and the `_MOMENTS`."""
+    alphas = drop_missing(signals, "alpha").select("date", "barrid", "signal_name", "alpha")
+    wide = wide_groups(alphas, ["date"])
+    schema = schema_with(
+        alphas, ["date"], signal_a=STRING, signal_b=STRING, n_shared=LONG, **doubles(*_MOMENTS)
+    )
+    moments = map_groups(with_block(alphas, wide), ["date"], _co_moments, schema, order=["barrid"])
+    return moments if wide is None else _merge_blocks(moments)
+
+
+def _mean_correlations(moments: DataFrame, min_shared: int) -> DataFrame:
+    def varies(side: str) -> Column:
+        noise = F.col("n_shared") * F.pow(_NOISE * F.col(f"mean_{side}"), 2)
+        return F.col(f"squares_{side}") > noise
+
+    correlation = F.try_divide("products", F.sqrt("squares_a") * F.sqrt("squares_b"))
+    return (
+        moments.where((F.col("signal_a") != F.col("signal_b")) & (F.col("n_shared") >= min_shared))
+        .where(varies("a") & varies("b"))
+        .groupBy(*_PAIR)
+        .agg(
+            F.count("*").alias("n_dates"),
+            F.sum("n_shared").alias("n_shared"),
+            F.avg(correlation).alias("mean_correlation"),
+        )
     )
 
 
 def _merge_blocks(moments: DataFrame) -> DataFrame:
     """Combine the blocks of each date: moments within blocks plus moments between their means."""
     keys, n = ["date", *_PAIR], F.col("n_shared")
-    blocks = Window.partitionBy(*keys)
+    blocks = across(keys)
     overall = {
         f"overall_{side}": F.sum(n * F.col(f"mean_{side}")).over(blocks) / F.sum(n).over(blocks)
         for side in "ab"
@@ -156,7 +161,7 @@ def _block_moments(block: pa.Table) -> pa.Table:
     means = sums / np.maximum(shared, 1)
     centred = squares - sums * means
     centred[centred <= _NOISE * squares] = 0.0
-    a, b = np.nonzero(np.triu(shared, 1))
+    a, b = np.nonzero(np.triu(shared))
     return extended(
         block.select(["date"]).take(np.zeros(len(a), dtype=int)),
         signal_a=names.take(a),

@@ -97,28 +97,11 @@ def rebalanced_weights(
 
 def _contributions(rows: DataFrame, by: list[str], memory: int) -> DataFrame:
     """Per date, the cash, beta and return of each basis portfolio of the last `memory` dates."""
-    keys, width = [*by, "date"], len(BASIS) * memory
-
-    def measure(block: pa.Table) -> pa.Table:
-        basis = np.column_stack([block[name] for name in BASIS])
-        traits = np.column_stack([np.ones(len(block)), block["beta"], block["return"]])
-        drift = np.roll(_continues(block, run_starts(block, ["barrid"])) * (1 + traits[:, 2]), 1)
-        dates = np.asarray(block["date"])
-        by_date = np.argsort(dates, kind="stable")
-        date_starts = np.unique(dates[by_date], return_index=True)[1]
-
-        measured = np.empty((len(date_starts), 3, width))
-        before, purchases = np.zeros(1, dtype=int), np.zeros((1, width))
-        for day, today in enumerate(np.split(by_date, date_starts[1:])):
-            previous_row = np.minimum(np.searchsorted(before, today - 1), len(before) - 1)
-            aged = purchases[previous_row, : -len(BASIS)] * drift[today, None]
-            before, purchases = today, np.hstack([basis[today], aged])
-            measured[day] = traits[today].T @ purchases
-        days = block.select(keys).take(by_date[date_starts])
-        return extended(days, contributions=to_vectors(measured))
+    keys = [*by, "date"]
 
     def measure_blocks(table: pa.Table, starts: np.ndarray) -> pa.Table:
-        return pa.concat_tables(measure(table[span]) for span in spans(starts, len(table)))
+        blocks = (table[span] for span in spans(starts, len(table)))
+        return pa.concat_tables(_block_contributions(block, keys, memory) for block in blocks)
 
     wide = wide_groups(rows, by)
     schema = schema_with(rows, keys, contributions=VECTOR)
@@ -126,6 +109,31 @@ def _contributions(rows: DataFrame, by: list[str], memory: int) -> DataFrame:
     return partial if wide is None else add_blocks(partial, keys, "contributions")
 
 
+def _block_contributions(block: pa.Table, keys: list[str], memory: int) -> pa.Table:
+    """`_contributions` of one block, whose rows are in security and date order."""
+    basis = np.column_stack([block[name] for name in BASIS])
+    traits = np.column_stack([np.ones(len(block)), block["beta"], block["return"]])
+    # How a position has grown since the row before; 0 if it was not held on the date before.
+    continues = _continues(block, run_starts(block, ["barrid"]))
+    growth = np.roll(continues * (1 + np.asarray(block["return"])), 1)
+
+    dates = np.asarray(block["date"])
+    by_date = np.argsort(dates, kind="stable")
+    date_starts = np.unique(dates[by_date], return_index=True)[1]
+
+    # For each of a date's securities: what its purchases of each age, newest first, have become.
+    width = len(BASIS) * memory
+    yesterday, purchases = np.zeros(1, dtype=int), np.zeros((1, width))
+    measured = np.empty((len(date_starts), traits.shape[1], width))
+    for day, today in enumerate(np.split(by_date, date_starts[1:])):
+        own_row = np.minimum(np.searchsorted(yesterday, today - 1), len(yesterday) - 1)
+        aged = purchases[own_row, : -len(BASIS)] * growth[today, None]
+        yesterday, purchases = today, np.hstack([basis[today], aged])
+        measured[day] = traits[today].T @ purchases
+    days = block.select(keys).take(by_date[date_starts])
+    return extended(days, contributions=to_vectors(measured))
+
+
 def _mixes(contributions: DataFrame, by: list[str], kept_share: float, aim: float) -> DataFrame:
     """Per date: the `mix` of basis portfolios that is bought, and the book's `growth` that day."""
     keys = [*by, "date"]
@@ -135,10 +143,11 @@ def _mixes(contributions: DataFrame, by: list[str], kept_share: float, aim: floa
         measured = to_matrix(series["contributions"]).reshape(len(series), 3, -1)
         mixes, growth = np.empty((len(series), len(BASIS))), np.empty(len(series))
         owned = np.zeros(measured.shape[2])
-        for day, contribution in enumerate(measured):
+        for day, (cash, beta, earned) in enumerate(measured):
+            # Buy today's aim on top of the older purchases, then hedge what is left over.
             owned = np.concatenate([[aim, 0.0, 0.0], owned[: -len(BASIS)]])
-            owned[1:3] = -contribution[:2] @ owned
-            mixes[day], growth[day] = owned[:3], 1 + contribution[2] @ owned
+            owned[1:3] = -cash @ owned, -beta @ owned
+            mixes[day], growth[day] = owned[: len(BASIS)], 1 + earned @ owned
             owned *= kept_share / growth[day] if growth[day] > 0 else 0.0
         return extended(series.select(keys), mix=to_vectors(mixes), growth=growth)
 

@@ -58,7 +58,7 @@ def attach(df: DataFrame, figures: DataFrame, keys: Columns, how: str = "left")
 def broadcast_if_few(
     figures: DataFrame, rows: DataFrame, keys: Columns, n_values: int
 ) -> DataFrame:
-    """Mark `n_values` figures per group of `rows` for broadcast, if a count shows that they fit.
+    """Mark `n_values` figures per group of `rows` for broadcast, if they are proven to fit.
 
     Spark cannot foresee how small an aggregate is, and would shuffle the rows before it finds out.
     """
@@ -66,7 +66,8 @@ def broadcast_if_few(
 
 
 def _few(rows: DataFrame, keys: Columns, n_values: int) -> bool:
-    return list(keys) == ["date"] or sizing.has_few_groups(rows, keys, n_values)
+    bounded = list(keys) == ["date"] or sizing.fits_one_task(rows)
+    return bounded or sizing.has_few_groups(rows, keys, n_values)
 
 
 def with_aggregates(rows: DataFrame, keys: Columns, *passes: dict[str, Column]) -> DataFrame:
@@ -84,7 +85,9 @@ def with_aggregates(rows: DataFrame, keys: Columns, *passes: dict[str, Column])
     result, known = rows, {}
     for aggregates in passes:
         figures = result.groupBy(*keys).agg(*(a.alias(n) for n, a in (known | aggregates).items()))
-        result = attach(rows, F.broadcast(figures) if few else figures, keys)
+        # Either way, a task that is run again sees the same figures as all others.
+        figures = F.broadcast(figures) if few else materialize(figures, "aggregates")
+        result = attach(rows, figures, keys)
         known |= {name: F.first(name) for name in aggregates}
     return result
 

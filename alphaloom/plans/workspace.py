@@ -2,15 +2,21 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from alphaloom.sources.folders import Folder
+
 _CONCURRENT_JOBS = 8
 
+_made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path under `spark.checkpoint.dir`, which every executor can reach."""
@@ -29,7 +35,30 @@ def _single_machine_root() -> str:
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute `df` once into the shared folder, where it survives the loss of any executor."""
-    return save(df, scratch_path(df.sparkSession, label))
+    folder = Folder(df.sparkSession, scratch_path(df.sparkSession, label))
+    _made_in_scope.get([]).append(folder)
+    return save(df, folder.path)
+
+
+def compact(df: DataFrame) -> DataFrame:
+    """Gather the small result of a large stage, so that it is not written as a file per task."""
+    return df.hint("rebalance")
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Delete, at the end of a block or decorated function, the tables it has `materialize`d.
+
+    For work whose results are all stored elsewhere by then.
+    """
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.file_system.delete(folder.hadoop_path, True)
 
 
 def save(df: DataFrame, path: str) -> DataFrame:
@@ -48,5 +77,8 @@ def save_all(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
 def concurrently(spark: SparkSession, job: Callable, items: Iterable) -> list:
     """Run one Spark job per item at the same time, so that small jobs do not idle the cluster."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in running]

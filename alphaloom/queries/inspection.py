@@ -112,4 +112,4 @@ def signal_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signals grouped with their near copies, direct or through a chain."""
-    return similarity.signal_families(SIGNALS.load(spark, data_dir, "alpha"))
+    return similarity.signal_families(SIGNALS.load(spark, data_dir, "alpha", cluster_by=["date"]))

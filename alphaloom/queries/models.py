@@ -6,9 +6,9 @@ from alphaloom.jobs import training
 from alphaloom.models import principal_components
 from alphaloom.models.risk_model import FittedRiskModel
 from alphaloom.operators import regression
-from alphaloom.operators.panel import sample_split
+from alphaloom.operators.panel import percent_to_decimal, sample_split
 from alphaloom.plans.workspace import scratch_path
-from alphaloom.queries.inputs import panel_values, tradable_panel
+from alphaloom.queries.inputs import tradable_panel
 from alphaloom.sources.tables import ASSETS, EXPOSURES, FACTORS
 
 
@@ -29,7 +29,7 @@ def nonlinear_alpha_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asset_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every security's loadings on the five published factors, and its residual volatility."""
-    returns = panel_values(spark, data_dir, "return")
+    returns = percent_to_decimal(ASSETS.load(spark, data_dir, "return", cluster_by=["barrid"]))
     return regression.asset_factor_loadings(returns, FACTORS.load(spark, data_dir))
 
 

@@ -7,7 +7,6 @@ from alphaloom.functions.calendar import each_sample
 from alphaloom.jobs.portfolio_report import run_portfolio_report
 from alphaloom.jobs.research import run_workflow
 from alphaloom.operators import holdings, performance, regression, risk
-from alphaloom.operators.panel import sample_split
 from alphaloom.plans.workspace import scratch_path
 from alphaloom.queries.inputs import panel_values, weights_by_date, weights_by_security
 from alphaloom.sources.tables import (
@@ -50,9 +49,8 @@ def portfolio_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The drawdown of an investor who came in after the sample cutoff."""
-    later = sample_split(daily_returns(spark, data_dir), "out")
-    return performance.drawdown(later, BY_SIGNAL).select(*BY_SIGNAL, "date", "drawdown")
+    """Daily return, cumulative log return and drawdown, with each sample starting afresh."""
+    return performance.drawdown(_by_sample(daily_returns(spark, data_dir)), _BY_SAMPLE)
 
 
 def returns_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +60,7 @@ def returns_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drawdown_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The depth and length of drawdowns, with each sample starting afresh."""
-    drawdowns = performance.drawdown(_by_sample(daily_returns(spark, data_dir)), _BY_SAMPLE)
-    return performance.drawdown_summary(drawdowns, _BY_SAMPLE)
+    return performance.drawdown_summary(drawdown(spark, data_dir), _BY_SAMPLE)
 
 
 def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from alphaloom.queries.common_sql import (
     FACTOR_COV,
     FACTORS,
     FIVE_FACTORS,
-    IN_SAMPLE,
     INDEX_RETURNS,
     SIGNALS,
     WEIGHTS,
@@ -89,8 +88,8 @@ PORTFOLIO_DRAWDOWN = f"""
     SELECT signal_name, date, 100 * ln(worth) AS cum_return, drawdown FROM {DAILY_BOOK}"""
 
 DRAWDOWN = f"""
-    SELECT signal_name, date, drawdown
-    FROM {_book(f"(SELECT * FROM {WEIGHTS} WHERE NOT {IN_SAMPLE})")}"""
+    SELECT signal_name, date, r AS "return", sample, 100 * ln(worth) AS cum_return, drawdown
+    FROM {_SAMPLE_BOOK}"""
 
 RETURNS_SUMMARY = f"SELECT signal_name, sample, {_RETURN_FIGURES} FROM {_SAMPLE_BOOK} GROUP BY ALL"
 

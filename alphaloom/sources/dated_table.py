@@ -1,6 +1,7 @@
 """A Parquet table, split by calendar period, whose rows are restated as corrections arrive."""
 
 import json
+from bisect import bisect_right
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -33,8 +34,12 @@ class DatedTable:
         if self._period not in PERIODS:
             raise SettingError(f"{PERIOD_SETTING} must be one of {', '.join(PERIODS)}")
 
-    def read(self) -> DataFrame:
-        return self._read(self._folder, self._folder.partition_values(self._period))
+    def read(self, since: date = date.min) -> DataFrame:
+        """The rows from a date on; all by default."""
+        periods = self._folder.partition_values(self._period)
+        first = max(bisect_right(periods, since.isoformat()) - 1, 0)
+        rows = self._read(self._folder, periods[first:])
+        return rows if since == date.min else rows.where(F.col("date") >= since)
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows that agree with a row of `keys`, whose columns include `date`."""

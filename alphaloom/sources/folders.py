@@ -15,18 +15,18 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
-        return self._fs.exists(self._path)
+        return self.file_system.exists(self.hadoop_path)
 
     def as_pattern(self) -> str:
         """The path in a form that a stream can watch, which a single file's plain path is not."""
-        if not self._fs.isFile(self._path):
+        if not self.file_system.isFile(self.hadoop_path):
             return self.path
         return f"{self.path[:-1]}[{self.path[-1]}]"
 
@@ -34,7 +34,8 @@ class Folder:
         """The sorted names of the entries; none if the folder does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        entries = self.file_system.listStatus(self.hadoop_path)
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def partition_values(self, column: str) -> list[str]:
         """The values of the `column=value` subfolders."""
@@ -42,11 +43,11 @@ class Folder:
         return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
 
     def rename(self, old: str, new: str) -> None:
-        if not self._fs.rename((self / old)._path, (self / new)._path):
+        if not self.file_system.rename((self / old).hadoop_path, (self / new).hadoop_path):
             raise OSError(f"could not rename {old} to {new} in {self.path}")
 
     def write_text(self, name: str, text: str = "") -> None:
-        stream = self._fs.create((self / name)._path, True)
+        stream = self.file_system.create((self / name).hadoop_path, True)
         try:
             stream.write(text.encode())
         finally:
@@ -57,7 +58,7 @@ class Folder:
         file = self / name
         if not file.exists():
             return ""
-        stream = self._fs.open(file._path)
+        stream = self.file_system.open(file.hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:

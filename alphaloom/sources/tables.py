@@ -34,6 +34,8 @@ DOUBLE = DoubleType()
 LONG = LongType()
 STRING = StringType()
 
+# A time that was stored as an instant is read as its UTC clock time.
+_ALSO_READABLE = {"timestamp_ntz": "timestamp"}
 _NO_TABLE_ERRORS = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
@@ -97,7 +99,7 @@ def require_columns(actual: StructType, required: StructType, what: str) -> None
         wanted = field.dataType.simpleString()
         if field.name not in types:
             problems.append(f"column {field.name} is missing")
-        elif types[field.name] != wanted:
+        elif types[field.name] not in (wanted, _ALSO_READABLE.get(wanted)):
             problems.append(f"column {field.name} is {types[field.name]}, not {wanted}")
     if problems:
         raise SchemaError(f"{what}: {'; '.join(problems)}")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alphaloom.conventions import PANEL_KEY, Columns
-from alphaloom.errors import MissingInputError
+from alphaloom.errors import MissingInputError, SettingError
 from alphaloom.functions.calendar import year_label
 from alphaloom.sources.folders import Folder, folder_name, partitioned_writer, read_partitions
 from alphaloom.sources.tables import WEIGHTS, Table, named, stored_schema, without_non_finite
@@ -26,20 +26,23 @@ _PORTABLE_FILE_NAME = r"^[A-Za-z0-9][A-Za-z0-9 ._()-]{0,99}\z"
 _UNNAMED_WEIGHTS = Table("weights", PANEL_KEY, WEIGHTS.types)
 
 
-def write_partitions(df: DataFrame, folder: str, columns: Columns) -> DataFrame:
-    """Replace exactly the partitions that `df` has rows for; return the folder as read back."""
-    partitioned_writer(df, columns, "dynamic").parquet(folder)
+def write_partitions(df: DataFrame, folder: str, columns: Columns, overwrite: str) -> DataFrame:
+    """Write with `partitioned_writer`, and return the folder as read back."""
+    partitioned_writer(df, columns, overwrite).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def write_weights(weights: DataFrame, folder: str) -> DataFrame:
+def write_weights(weights: DataFrame, folder: str, keep_others: bool = True) -> DataFrame:
     """Store weights by year and portfolio, and return everything that the folder then holds.
 
-    Each year of each portfolio in `weights` replaces the stored one whole; all others stay.
+    Each year of each portfolio in `weights` replaces the stored one whole. With `keep_others`,
+    the files of all other years and portfolios stay untouched.
     """
+    if (Folder(weights.sparkSession, folder) / RUN_LOG).exists():
+        raise SettingError(f"{folder} belongs to a resumable backtest; choose another folder")
     layout = {"year": F.year("date"), "portfolio": folder_name("signal_name")}
-    placed = named(weights).withColumns(layout)
-    return write_partitions(placed, folder, list(layout)).drop("portfolio")
+    placed, overwrite = named(weights).withColumns(layout), "dynamic" if keep_others else "static"
+    return write_partitions(placed, folder, list(layout), overwrite).drop("portfolio")
 
 
 def finish_year(weights: DataFrame, folder: Folder, year: int) -> None:

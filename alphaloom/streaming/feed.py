@@ -50,7 +50,7 @@ class LiveFeedHealth(LiveTable):
     """`feed_health` hour by hour.
 
     Spark's state store holds the hourly counts and the ids seen so far, and each batch passes on
-    the hours that changed. For a long feed, configure the RocksDB state store.
+    the hours that changed. A long feed needs the RocksDB state store, which `build_session` sets.
     """
 
     source = ASSET_UPDATES

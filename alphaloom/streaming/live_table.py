@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from alphaloom.conventions import CROSS_SECTION, Columns
 from alphaloom.plans.groups import drop_copies
-from alphaloom.plans.workspace import materialize
+from alphaloom.plans.workspace import materialize, temporary_tables
 from alphaloom.sources.dated_table import DatedTable
 from alphaloom.sources.folders import Folder
 from alphaloom.sources.tables import Table, without_non_finite
@@ -50,7 +50,7 @@ class LiveTable(ABC):
         rows = without_non_finite(reader.parquet(Folder(self.spark, source_path).as_pattern()))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(rows).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.foreachBatch(self.update).trigger(**trigger).start()
+        return writer.foreachBatch(temporary_tables()(self.update)).trigger(**trigger).start()
 
     def catch_up(self, source_path: str, files_per_batch: int | None = None) -> DataFrame:
         """Process the files that have arrived since the last run, and return the result."""

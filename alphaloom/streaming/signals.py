@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from alphaloom.conventions import BY_SIGNAL, GAMMA, NEUTRAL, Columns
-from alphaloom.jobs.maintenance import MaintainedSignal
+from alphaloom.jobs.maintenance import MaintainedSignal, changed_securities
 from alphaloom.operators.information import daily_signal_health
 from alphaloom.operators.signals import SignalStep, momentum
 from alphaloom.optimize.mean_variance import optimal_weights
 from alphaloom.optimize.problem import check_settings, input_columns
 from alphaloom.plans.groups import drop_copies
-from alphaloom.plans.workspace import materialize
 from alphaloom.sources.assets import MARKET_COLUMNS, tradable
 from alphaloom.sources.tables import ASSETS, SIGNALS, WEIGHTS
 from alphaloom.streaming.live_table import CrossSectionStream, LiveTable
@@ -35,7 +34,7 @@ class LiveSignal(LiveTable):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self._arrivals.append(batch)
-        securities = materialize(batch.select("barrid").distinct(), "securities")
+        securities = changed_securities(batch)
         histories = self._arrivals.read().join(securities, "barrid", "left_semi")
         self._signal.restate(securities, drop_copies(histories, ["barrid"]))
 
