@@ -93,6 +93,7 @@ def run_portfolio_report(
     weights = scan_weights(spark, weights_path, signal_name)
     require_rows(weights, f"the weight table at {weights_path}")
     signal = scan_signal(spark, signal_path, REQUIRED_SIGNAL_COLUMNS, signal_name)
+    require_rows(signal, f"the signal table at {signal_path}")
     portfolios = materialize(weights.select(*BY_SIGNAL).distinct(), "portfolios")
     tables = portfolio_report(
         drop_copies(weights, HOLDING),

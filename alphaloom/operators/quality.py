@@ -56,7 +56,7 @@ def validate_signals(signals: DataFrame, by: Columns = BY_SIGNAL) -> DataFrame:
         checks["n_optimisable"] = (F.col("specific_risk") > 0) & present("alpha", "predicted_beta")
     has_alpha = F.col("n_null_alpha") < F.col("n_keys")
     return (
-        _per_key(signals, [*by, *PANEL_KEY], checks)
+        _per_key(require_rows(signals, "the signal table"), [*by, *PANEL_KEY], checks)
         .groupBy(*by)
         .agg(
             F.sum("n_copies").alias("n_rows"),

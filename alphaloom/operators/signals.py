@@ -23,33 +23,45 @@ SignalStep = Callable[[DataFrame], DataFrame]
 # in a double without any loss.
 _EXACT_UNITS = (2.0**20, 2.0**-20, 2.0**-60)
 
+# Squared deviations up to this size, or this share of the squared values, are rounding errors.
+_NOISE = 1e-15
 
-def rolling_sum(
-    df: DataFrame, col: str, window: int = MOMENTUM_WINDOW, name: str = "signal", by: Columns = ()
+
+def with_trailing_sums(
+    df: DataFrame, values: dict[str, Column], window: int, skip: int = 0, by: Columns = ()
 ) -> DataFrame:
-    """Add the sum of each security's last `window` values; null unless all of them are present.
+    """Add each value's sum over `window` rows of a security, ending `skip` rows before this one.
+
+    The sums are null unless all values are present on all those rows.
 
     Spark would add up a sliding frame anew for every row. A difference of running totals costs
     the same for any window, and keeping those totals exact means that values outside the window
     leave no trace: equal windows give identical sums.
     """
-    if window < 1:
-        raise SettingError("window must be at least 1")
+    if window < 1 or skip < 0:
+        raise SettingError("window must be positive, and skip must not look into the future")
     running = so_far([*by, "barrid"])
-    rest, totals = F.col(col), {}
-    for index, unit in enumerate(_EXACT_UNITS):
-        part = F.rint(rest * (1 / unit)) * unit
-        totals[f"_total_{index}"] = F.sum(part).over(running)
-        rest = rest - part
+    totals = {"_count": F.count(add_up(values.values())).over(running)}
+    parts = {name: [f"_{name}_{i}" for i in range(len(_EXACT_UNITS))] for name in values}
+    for name, rest in values.items():
+        for total, unit in zip(parts[name], _EXACT_UNITS):
+            part = F.rint(rest * (1 / unit)) * unit
+            totals[total], rest = F.sum(part).over(running), rest - part
 
     def in_window(total: str) -> Column:
-        return F.col(total) - or_zero(F.lag(total, window).over(history(by)))
+        at_end, before = (F.lag(total, rows).over(history(by)) for rows in (skip, skip + window))
+        return at_end - or_zero(before)
 
-    return (
-        df.withColumns({"_count": F.count(col).over(running), **totals})
-        .withColumn(name, F.when(in_window("_count") == window, add_up(map(in_window, totals))))
-        .drop("_count", *totals)
-    )
+    full = in_window("_count") == window
+    sums = {name: F.when(full, add_up(map(in_window, parts[name]))) for name in values}
+    return df.withColumns(totals).withColumns(sums).drop(*totals)
+
+
+def rolling_sum(
+    df: DataFrame, col: str, window: int = MOMENTUM_WINDOW, name: str = "signal", by: Columns = ()
+) -> DataFrame:
+    """Add the sum of each security's last `window` values; null unless all of them are present."""
+    return with_trailing_sums(df, {name: F.col(col)}, window, by=by)
 
 
 def lag_signal(
@@ -63,8 +75,8 @@ def lag_signal(
 
 def momentum(df: DataFrame, window: int = MOMENTUM_WINDOW, skip: int = MOMENTUM_SKIP) -> DataFrame:
     """The log return of the past year less its last month (Jegadeesh and Titman 1993)."""
-    summed = rolling_sum(log_returns(df), "log_return", window).drop("log_return")
-    return lag_signal(summed, periods=skip)
+    summed = with_trailing_sums(log_returns(df), {"signal": F.col("log_return")}, window, skip)
+    return summed.drop("log_return")
 
 
 def reversal(df: DataFrame, window: int = 21) -> DataFrame:
@@ -74,10 +86,12 @@ def reversal(df: DataFrame, window: int = 21) -> DataFrame:
 
 def low_volatility(df: DataFrame, window: int = 63) -> DataFrame:
     """Minus the deviation of the past quarter's returns: calm securities earn more per risk."""
-    past = history().rowsBetween(-window, -1)
     sound = F.when(F.col("return") > -1, F.col("return"))
-    complete = F.count(sound).over(past) == window
-    return df.withColumn("signal", F.when(complete, -F.stddev_samp(sound).over(past)))
+    summed = with_trailing_sums(df, {"_sum": sound, "_squares": sound * sound}, window, skip=1)
+    total, squares = F.col("_sum"), F.col("_squares")
+    spread = squares - total * total / window
+    variance = F.when(spread <= _NOISE * (1 + squares), 0.0).otherwise(spread / (window - 1))
+    return summed.withColumn("signal", -F.sqrt(variance)).drop("_sum", "_squares")
 
 
 def screened_panel(assets: DataFrame, min_price: float = MIN_PRICE) -> DataFrame:

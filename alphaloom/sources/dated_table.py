@@ -1,7 +1,7 @@
 """A Parquet table, split by calendar period, whose rows are restated as corrections arrive."""
 
 import json
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -34,12 +34,20 @@ class DatedTable:
         if self._period not in PERIODS:
             raise SettingError(f"{PERIOD_SETTING} must be one of {', '.join(PERIODS)}")
 
-    def read(self, since: date = date.min) -> DataFrame:
-        """The rows from a date on; all by default."""
+    def read(self, since: date | None = None, before: date | None = None) -> DataFrame:
+        """The rows from one date on and before another; all by default."""
+        periods, wanted = self._folder.partition_values(self._period), F.lit(True)
+        if since:
+            periods = periods[max(bisect_right(periods, since.isoformat()) - 1, 0) :]
+            wanted &= F.col("date") >= since
+        if before:
+            periods = periods[: bisect_left(periods, before.isoformat())]
+            wanted &= F.col("date") < before
+        return self._read(self._folder, periods).where(wanted)
+
+    def first_period(self) -> date | None:
         periods = self._folder.partition_values(self._period)
-        first = max(bisect_right(periods, since.isoformat()) - 1, 0)
-        rows = self._read(self._folder, periods[first:])
-        return rows if since == date.min else rows.where(F.col("date") >= since)
+        return date.fromisoformat(periods[0]) if periods else None
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows that agree with a row of `keys`, whose columns include `date`."""

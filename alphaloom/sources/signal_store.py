@@ -21,7 +21,7 @@ def scan_signal(
 ) -> DataFrame:
     """The rows of a signal table, copies included, always with a signal_name (see `named`).
 
-    Stops if the table is missing or empty, or if one of `columns` is absent or has the wrong type.
+    Stops if the table or the named signal is missing, or one of `columns` is absent or mistyped.
     """
     try:
         stored = stored_schema(spark, path, "signal").names
@@ -31,8 +31,7 @@ def scan_signal(
         columns = [name for name in stored if name in SIGNAL.types]
     table = _NAMED_SIGNAL if "signal_name" in stored else SIGNAL
     rows = named(table.scan(spark, path, columns), signal_name)
-    what = "the signal table" if signal_name is None else f"signal {signal_name!r}"
-    return require_rows(rows, f"{what} at {path}")
+    return rows if signal_name is None else require_rows(rows, f"signal {signal_name!r} at {path}")
 
 
 def read_signal(

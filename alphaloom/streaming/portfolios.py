@@ -3,19 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alphaloom.conventions import BY_SIGNAL
+from alphaloom.conventions import BY_SIGNAL, CROSS_SECTION, HOLDING
 from alphaloom.functions.windows import history, so_far
 from alphaloom.operators.holdings import daily_book, turnover_of, weight_changes
 from alphaloom.operators.performance import drawdown
+from alphaloom.operators.updates import earliest_changes
 from alphaloom.plans.groups import stack
 from alphaloom.plans.workspace import materialize
 from alphaloom.sources.assets import asset_values
 from alphaloom.sources.tables import WEIGHTS
+from alphaloom.streaming.histories import recent_histories
 from alphaloom.streaming.live_table import CrossSectionStream, LiveTable
 
-_DAY = [*BY_SIGNAL, "date"]
-_HOLDING = [*BY_SIGNAL, "barrid"]
-
 
 class LivePortfolioMonitor(CrossSectionStream):
     """Each portfolio's daily return, leverage and drawdown, priced with a stored asset panel.
@@ -39,15 +38,15 @@ class LivePortfolioMonitor(CrossSectionStream):
         first, last = dates.agg(F.min("date"), F.max("date")).first()
         returns = asset_values(self.spark, self._assets_path, "return")
         book = daily_book(rows, returns.where(F.col("date").between(first, last)), BY_SIGNAL)
-        fresh = book.select(*_DAY, "return", "leverage", F.lit(True).alias("fresh"))
-        settled = self._daily.read().drop("drawdown").join(dates, _DAY, "left_anti")
+        fresh = book.select(*CROSS_SECTION, "return", "leverage", F.lit(True).alias("fresh"))
+        settled = self._daily.read().drop("drawdown").join(dates, dates.columns, "left_anti")
         affected = (
             drawdown(stack([fresh, settled]), BY_SIGNAL)
             .withColumn("affected", F.bool_or("fresh").over(so_far(BY_SIGNAL)))
             .where("affected")
         )
         affected = materialize(affected, "daily-figures")
-        self._daily.replace(affected.select(*_DAY), affected)
+        self._daily.replace(affected.select(*CROSS_SECTION), affected)
 
     def read(self) -> DataFrame:
         return self._daily.read()
@@ -71,10 +70,9 @@ class LiveTurnover(LiveTable):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self._changes.recover()
-        holdings = materialize(batch.select(*_HOLDING).distinct(), "holdings")
-        known = self._changes.read().drop("diff").join(holdings, _HOLDING, "left_semi")
+        known = recent_histories(self._changes, earliest_changes(batch, HOLDING), lead_in=1)
         rows = (
-            stack([known, batch.withColumn("arrived", F.lit(True))])
+            stack([known.drop("diff"), batch.withColumn("arrived", F.lit(True))])
             .groupBy(*WEIGHTS.types)
             .agg(F.bool_or("arrived").alias("arrived"))
         )
@@ -83,7 +81,7 @@ class LiveTurnover(LiveTable):
         changes = materialize(changes.select(*self._changes.schema.names), "changes")
         self._changes.replace(changes.select(*WEIGHTS.key), changes)
 
-        dates = materialize(changes.select(*_DAY).distinct(), "dates")
+        dates = materialize(changes.select(*CROSS_SECTION).distinct(), "dates")
         self._daily.replace(dates, turnover_of(self._changes.matching(dates), BY_SIGNAL))
 
     def read(self) -> DataFrame:

@@ -1,17 +1,28 @@
 """Streams that create, watch and trade signals."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from alphaloom.conventions import BY_SIGNAL, GAMMA, NEUTRAL, Columns
-from alphaloom.jobs.maintenance import MaintainedSignal, changed_securities
+from alphaloom.conventions import (
+    BY_SIGNAL,
+    GAMMA,
+    MIN_PRICE,
+    MOMENTUM_SKIP,
+    MOMENTUM_WINDOW,
+    NEUTRAL,
+    Columns,
+)
+from alphaloom.jobs.maintenance import MaintainedSignal
 from alphaloom.operators.information import daily_signal_health
 from alphaloom.operators.signals import SignalStep, momentum
+from alphaloom.operators.updates import earliest_changes
 from alphaloom.optimize.mean_variance import optimal_weights
 from alphaloom.optimize.problem import check_settings, input_columns
 from alphaloom.plans.groups import drop_copies
 from alphaloom.sources.assets import MARKET_COLUMNS, tradable
 from alphaloom.sources.tables import ASSETS, SIGNALS, WEIGHTS
+from alphaloom.streaming.histories import recent_histories
 from alphaloom.streaming.live_table import CrossSectionStream, LiveTable
 
 
@@ -19,13 +30,24 @@ class LiveSignal(LiveTable):
     """The signal table of an arriving asset panel, stored in the subfolder `signal`.
 
     A late row shifts its security's later signals and with them the scores of whole dates. Each
-    batch restates the securities it mentions and the dates on which they changed.
+    batch restates the securities it mentions and the dates on which they changed. `lookback` is
+    the number of earlier rows that the signal step needs; without it, whole histories are used.
     """
 
     source = ASSETS
 
-    def __init__(self, spark: SparkSession, folder: str, signal: SignalStep = momentum):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        signal: SignalStep = momentum,
+        lookback: int | None = None,
+    ):
         super().__init__(spark, folder)
+        if lookback is None and signal is momentum:
+            lookback = MOMENTUM_WINDOW + MOMENTUM_SKIP - 1
+        # A price above the floor lets the next row through the screen, so one more is needed.
+        self._lead_in = None if lookback is None else lookback + 1
         self._arrivals = self.table("arrivals", ASSETS.schema(MARKET_COLUMNS))
         self._signal = MaintainedSignal(spark, f"{folder}/signal", signal)
 
@@ -34,8 +56,9 @@ class LiveSignal(LiveTable):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self._arrivals.append(batch)
-        securities = changed_securities(batch)
-        histories = self._arrivals.read().join(securities, "barrid", "left_semi")
+        securities = earliest_changes(batch, ["barrid"])
+        above_floor = F.col("price") > MIN_PRICE
+        histories = recent_histories(self._arrivals, securities, self._lead_in, above_floor)
         self._signal.restate(securities, drop_copies(histories, ["barrid"]))
 
     def read(self) -> DataFrame:

@@ -160,6 +160,8 @@ def test_a_second_backtest_replaces_only_its_own_weights(spark, awkward_dir, sig
     expected = f"SELECT * REPLACE ({halved}) FROM ({backtests_sql.MVO_UNCONSTRAINED})"
     assert_same_rows(stored.drop("year"), run_sql(expected, awkward_dir))
     assert sorted(path.name for path in Path(out).glob("year=*")) == ["year=2017", "year=2018"]
+    with pytest.raises(SettingError, match="another job"):
+        backtest.resume_backtest(spark, signals_path, out)
 
 
 def test_resuming_keeps_finished_years_and_redoes_broken_ones(spark, awkward_dir, out):
@@ -184,6 +186,8 @@ def test_resuming_keeps_finished_years_and_redoes_broken_ones(spark, awkward_dir
     assert data_files(out) == complete
     with pytest.raises(SettingError, match="other settings"):
         run(signal_name="Case")
+    with pytest.raises(SettingError, match="resumable"):
+        backtest.run_backtest(spark, SIGNALS.path_in(awkward_dir), out)
 
 
 def test_refused_configs_are_recorded_and_the_others_run(spark, awkward_dir, signals_path, out):

@@ -1,5 +1,9 @@
 """The plan shapes give exact results on hot groups, and the plans have the shapes they claim."""
 
+from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -140,6 +144,18 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in table.inputFiles())
 
 
+def test_temporary_tables_are_deleted_and_no_others(spark):
+    def folder(table: DataFrame) -> Path:
+        return Path(urlparse(table.inputFiles()[0]).path).parent
+
+    kept = folder(workspace.materialize(spark.range(3), "kept"))
+    with workspace.temporary_tables():
+        make = partial(workspace.materialize, spark.range(3))
+        made = [folder(table) for table in workspace.concurrently(spark, make, ["a", "b"])]
+        assert all(path.exists() for path in made)
+    assert kept.exists() and not any(path.exists() for path in made)
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         plan = executed_plan(panel.log_returns(spark, data_dir))

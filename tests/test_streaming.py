@@ -4,14 +4,19 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from alphaloom.operators.signals import create_signal, reversal
 from alphaloom.queries import streams_sql
+from alphaloom.sources.assets import load_assets
 from alphaloom.sources.dated_table import PERIOD_SETTING, DatedTable
 from alphaloom.sources.tables import ASSETS
 from alphaloom.streaming.feed import LiveAssets, LiveFeedHealth
+from alphaloom.streaming.histories import recent_histories
 from alphaloom.streaming.portfolios import LivePortfolioMonitor, LiveTurnover
 from alphaloom.streaming.signals import LiveSignal, LiveSignalHealth, LiveWeights
 from tests.support import assert_same_rows, column, day, frame, run_sql, settings
@@ -82,6 +87,32 @@ def test_invalid_updates_are_quarantined_once(restarted, awkward_dir):
     assert_same_rows(quarantined, run_sql(expected, awkward_dir))
 
 
+def test_a_short_lookback_gives_the_same_signal_as_whole_histories(spark, awkward_dir, tmp_path):
+    rows = pq.read_table(ASSETS.path_in(awkward_dir))
+    security, when = pc.field("barrid"), pc.field("date")
+    # One security halts for months just before the last delivery, and one gets a very late row.
+    rows = rows.filter(~((security == "D") & (when > day(-200)) & (when < day(35))))
+    last = (when >= day(30)) | ((security == "E") & (when == day(-250)))
+    source = tmp_path / "source"
+    source.mkdir()
+    live = LiveSignal(spark, str(tmp_path / "out"), reversal, lookback=21)
+    for number, part in enumerate([~last, last]):
+        pq.write_table(rows.filter(part), source / f"{number}.parquet")
+        result = live.catch_up(str(source))
+    assert_same_rows(result, create_signal(load_assets(spark, str(source)), reversal))
+
+
+def test_only_series_without_a_recent_lead_in_come_whole(spark, tmp_path):
+    days = {"steady": range(-400, 0), "halted": [-400, -399, -1, -1], "untouched": [-1]}
+    stored = [(day(n), name) for name, numbers in days.items() for n in numbers]
+    stored = frame(spark, "date date, barrid string", stored)
+    table = DatedTable(spark, str(tmp_path / "table"), stored.schema)
+    table.append(stored)
+    changes = frame(spark, "barrid string, since date", [("steady", day(0)), ("halted", day(0))])
+    starts = recent_histories(table, changes, lead_in=2).groupBy("barrid").agg(F.min("date"))
+    assert dict(starts.collect()) == {"steady": day(-17), "halted": day(-400)}
+
+
 def dated(spark, values: dict[int, int]):
     return frame(spark, "date date, value long", [(day(n), value) for n, value in values.items()])
 
