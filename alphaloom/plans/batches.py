@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType
 
 from alphaloom.conventions import Columns
+from alphaloom.plans.groups import BLOCK
 
 VECTOR = ArrayType(DoubleType())
 
@@ -27,7 +28,7 @@ def map_groups(
     The keys must not be null, and groups must be bounded: either they are single securities'
     histories, or `df` comes from `with_block`, and each block then counts as a group.
     """
-    keys = [*keys, "block"] if "block" in df.columns else list(keys)
+    keys = _with_block_key(df, keys)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, keys):
@@ -37,6 +38,10 @@ def map_groups(
     return gathered.sortWithinPartitions(*reversed(keys), *order).mapInArrow(run, schema)
 
 
+def _with_block_key(df: DataFrame, keys: Columns) -> list[str]:
+    return [*keys, BLOCK] if BLOCK in df.columns else list(keys)
+
+
 def _whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Recut sorted batches so that no group straddles two of them."""
     waiting = []
@@ -61,6 +66,7 @@ def run_starts(table: pa.Table | pa.RecordBatch, keys: Columns) -> np.ndarray:
 
 
 def spans(starts: np.ndarray, n_rows: int) -> list[slice]:
+    """The rows of each group."""
     return [slice(start, end) for start, end in pairwise([*starts, n_rows])]
 
 
@@ -87,6 +93,7 @@ def codes(column: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
 
 
 def extended(table: pa.Table, **columns: np.ndarray | pa.Array) -> pa.Table:
+    """The table with more columns."""
     return pa.table({**dict(zip(table.column_names, table.columns)), **columns})
 
 
@@ -102,13 +109,14 @@ def vector_sum(column: str) -> Column:
 
 
 def add_blocks(partial: DataFrame, keys: Columns, column: str) -> DataFrame:
+    """Add up the arrays that the blocks of each group have produced."""
     return partial.groupBy(*keys).agg(vector_sum(column).alias(column))
 
 
 def gram_matrices(blocks: DataFrame, keys: Columns, vector: str, weight: str) -> DataFrame:
     """Per group, `gram`: the flattened sum of weight * vector * vector' over its rows.
 
-    Each `block` of a group is one matrix product in one task; the products are then added up.
+    Each block of a group is one matrix product in one task; the products are then added up.
     """
     keys = list(keys)
 
@@ -118,6 +126,6 @@ def gram_matrices(blocks: DataFrame, keys: Columns, vector: str, weight: str) ->
         products = np.stack([weighted[span].T @ rows[span] for span in spans(starts, len(rows))])
         return extended(table.select(keys).take(starts), gram=to_vectors(products))
 
-    rows = blocks.select(*keys, *({"block"} & set(blocks.columns)), vector, weight)
+    rows = blocks.select(*_with_block_key(blocks, keys), vector, weight)
     partial = map_groups(rows, keys, multiply, schema_with(rows, keys, gram=VECTOR))
-    return add_blocks(partial, keys, "gram") if "block" in rows.columns else partial
+    return add_blocks(partial, keys, "gram") if BLOCK in rows.columns else partial

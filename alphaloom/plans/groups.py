@@ -18,6 +18,8 @@ from alphaloom.functions.windows import across
 from alphaloom.plans import sizing
 from alphaloom.plans.workspace import materialize
 
+BLOCK = "_block"
+
 
 def drop_copies(rows: DataFrame, cluster_by: Columns = ()) -> DataFrame:
     """Keep one of each set of equal rows.
@@ -121,9 +123,9 @@ def wide_groups(panel: DataFrame, keys: Columns) -> DataFrame | None:
 
 
 def with_block(panel: DataFrame, wide: DataFrame | None) -> DataFrame:
-    """If there are `wide_groups`, add `block`, which deals their securities over their blocks."""
+    """If there are `wide_groups`, add the column that deals their securities over blocks."""
     if wide is None:
         return panel
     keys = [name for name in wide.columns if name != "n_blocks"]
     block = F.pmod(F.xxhash64("barrid"), F.coalesce("n_blocks", F.lit(1))).cast("int")
-    return attach(panel, wide, keys).withColumn("block", block).drop("n_blocks")
+    return attach(panel, wide, keys).withColumn(BLOCK, block).drop("n_blocks")

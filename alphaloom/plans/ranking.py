@@ -13,19 +13,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alphaloom.conventions import PANEL_KEY, Columns
-from alphaloom.functions.numeric import double_array, or_zero
+from alphaloom.functions.numeric import or_zero
 from alphaloom.functions.windows import across
 from alphaloom.plans import sizing
 from alphaloom.plans.groups import attach
 from alphaloom.plans.workspace import materialize
 
+# A group as large as a task should take is cut this often, because random slices are uneven.
+_CUTS_PER_LIMIT = 4
+
 
 @dataclass(frozen=True)
 class _Cuts:
     """One row per wide group, with `_parts` and at most `longest` ascending cuts per column.
 
-    All groups together have a few cuts per shuffle partition, however large the data is. That
-    bounds this table and the table of slices, so both are broadcast.
+    However large the data is, all groups together have at most a few times `sizing.MAX_SHARES`
+    cuts. That bounds this table and the table of slices, so both are broadcast.
     """
 
     table: DataFrame
@@ -78,33 +81,14 @@ def _find_cuts(panel: DataFrame, keys: Columns, columns: Columns) -> _Cuts | Non
     """Cuts for the groups that would overfill a shuffle partition; None if no group would."""
     if sizing.groups_known_to_fit(panel, keys):
         return None
-    sample, n_rows = sizing.sample_of_keys(panel)
-    widest, slice_rows = sizing.widest_group(sample, n_rows, keys)
-    if widest <= slice_rows:
+    widest, limit = sizing.widest_group(*sizing.sample_of_keys(panel), keys)
+    if widest <= limit:
         return None
-
-    steps = 4 * (widest // slice_rows + 1)
-    grid = double_array(step / steps for step in range(1, steps))
-    wide = (
-        sample.groupBy(*keys)
-        .agg(
-            F.ceil(n_rows / slice_rows).cast("int").alias("_parts"),
-            *(F.percentile_approx(name, grid, 10 * steps).alias(name) for name in columns),
-        )
-        .where(F.col("_parts") > 1)
-    )
-
-    def evenly_spaced(name: str) -> Column:
-        parts = F.col("_parts")
-        picked = F.transform(
-            F.sequence(F.lit(1), parts - 1),
-            lambda cut: F.element_at(name, (cut / parts * steps).cast("int")),
-        )
-        return F.array_distinct(picked).alias(f"_{name}_cuts")
-
-    # Sketches depend on row order, so the cuts are frozen before any task relies on them.
-    table = materialize(wide.select(*keys, "_parts", *map(evenly_spaced, columns)), "cuts")
-    return _Cuts(table, longest=widest // slice_rows)
+    drawn, _ = sizing.sample_of_keys(panel, stride=max(1, limit // _CUTS_PER_LIMIT))
+    cuts = (F.sort_array(F.collect_set(name)).alias(f"_{name}_cuts") for name in columns)
+    groups = drawn.groupBy(*keys).agg(F.count("*").alias("_parts"), *cuts)
+    table = materialize(groups.where(F.col("_parts") > _CUTS_PER_LIMIT), "cuts")
+    return _Cuts(table, longest=table.agg(or_zero(F.max("_parts"))).first()[0])
 
 
 def _with_slices(panel: DataFrame, keys: Columns, columns: Columns, cuts: _Cuts) -> DataFrame:
@@ -119,8 +103,10 @@ def _with_slices(panel: DataFrame, keys: Columns, columns: Columns, cuts: _Cuts)
             step = F.when(F.try_element_at(bounds, further) <= value, further).otherwise(passed)
             sliced = sliced.withColumn("_passed", step)
         on_cut = F.get(bounds, passed - 1).eqNullSafe(value)
-        sliced = sliced.withColumn(f"_{column}_slice", 2 * passed - on_cut.cast("int"))
-        sliced = sliced.drop("_passed", f"_{column}_cuts")
+        # Exploding one value hides the search from the optimiser, which would otherwise inline its
+        # steps into each other when it traces the join key, at exponential cost.
+        number = F.explode(F.array(2 * passed - on_cut.cast("int")))
+        sliced = sliced.withColumn(f"_{column}_slice", number).drop("_passed", f"_{column}_cuts")
     return sliced
 
 

@@ -11,6 +11,9 @@ from alphaloom.functions.numeric import or_zero
 ROWS_PER_TASK_SETTING = "spark.alphaloom.rowsPerTask"
 BROADCAST_VALUES_SETTING = "spark.alphaloom.maxBroadcastValues"
 
+# A group is never too wide for a sort if it holds less than one of this many shares of all rows.
+MAX_SHARES = 50_000
+
 _DEFAULTS = {ROWS_PER_TASK_SETTING: 500_000, BROADCAST_VALUES_SETTING: 4_000_000}
 _STORED_BYTES_PER_ROW = 16
 _SAMPLED_ROWS_PER_TASK = 256
@@ -48,12 +51,13 @@ def has_few_groups(df: DataFrame, keys: Columns, values_per_group: int) -> bool:
     return df.select(*keys).distinct().count() <= allowed
 
 
-def sample_of_keys(panel: DataFrame) -> tuple[DataFrame, Column]:
-    """A thin sample of a panel without copies, and the aggregate that estimates a group's rows.
+def sample_of_keys(panel: DataFrame, stride: int | None = None) -> tuple[DataFrame, Column]:
+    """One in `stride` rows of a panel without copies, and an estimate of a group's rows from them.
 
-    Spark applies its filter at the scan, so taking it shuffles next to nothing.
+    The sample only shows where to split work; results always come from all rows. Spark applies
+    its filter at the scan, so taking it shuffles next to nothing.
     """
-    stride = _stride(panel.sparkSession)
+    stride = stride or _stride(panel.sparkSession)
     return panel.where(F.pmod(F.xxhash64(*PANEL_KEY), stride) == 0), F.count("*") * stride
 
 
@@ -68,8 +72,8 @@ def widest_group(sample: DataFrame, n_rows: Column, keys: Columns) -> tuple[int,
     spark = sample.sparkSession
     sizes = sample.groupBy(*keys).agg(n_rows.alias("n_rows"))
     widest, all_rows = sizes.agg(or_zero(F.max("n_rows")), or_zero(F.sum("n_rows"))).first()
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return widest, max(rows_per_task(spark), all_rows // (2 * partitions))
+    shares = min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SHARES)
+    return widest, max(rows_per_task(spark), all_rows // shares)
 
 
 def _stride(spark: SparkSession) -> int:

@@ -71,7 +71,7 @@ def folder_name(text: Column | str) -> Column:
     Signal names may be empty, very long, non-ASCII, hold slashes or differ only in case.
     """
     readable = F.substring(F.regexp_replace(text, "[^A-Za-z0-9]+", "-"), 1, 40)
-    return F.concat(readable, F.lit("-x"), F.substring(F.md5(text), 1, 16))
+    return F.concat(readable, F.lit("-x"), F.lower(F.hex(F.xxhash64(text))))
 
 
 def partitioned_writer(

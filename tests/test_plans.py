@@ -1,5 +1,6 @@
 """The plan shapes give exact results on hot groups, and the plans have the shapes they claim."""
 
+import time
 from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
@@ -69,6 +70,14 @@ def test_sliced_ranks_are_exact_and_balanced(spark, hot, keys):
         assert largest_share(ranked) < 0.15
 
 
+def test_thousands_of_cuts_are_planned_quickly(spark, hot):
+    with settings(spark, {ROWS_PER_TASK_SETTING: 1, "spark.sql.shuffle.partitions": 2000}):
+        ranked = ranking.with_ranks(hot, [], ["y"])
+    started = time.monotonic()
+    assert ranked.select("y_rank").distinct().count() == N_ROWS
+    assert time.monotonic() - started < 60
+
+
 def test_aggregates_reach_a_hot_group_without_gathering_it(spark, hot):
     expected = hot.withColumn("mean", F.avg("x").over(Window.partitionBy("date")))
     with settings(spark, MANY_TASKS):
