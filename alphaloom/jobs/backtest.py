@@ -163,7 +163,10 @@ def run_limited_backtest(
     gamma: float = GAMMA,
     limit: float = POSITION_LIMIT,
 ) -> dict[str, DataFrame]:
-    """Write neutral `weights` within a position limit, and the dates left `unconverged`."""
+    """Run a neutral backtest with a limit on every position.
+
+    Writes the `weights`, and the dates on which their search was left `unconverged`.
+    """
     signal = read_signal(spark, signal_path, input_columns(NEUTRAL))
     weights = limited_weights(signal, gamma, limit, by=BY_SIGNAL)
     weights = save(weights, f"{out_dir}/weights.parquet")

@@ -85,10 +85,11 @@ def run_portfolio_report(
     cutoff: date = SAMPLE_CUTOFF,
     signal_name: str | None = None,
 ) -> dict[str, DataFrame]:
-    """Write the report of every stored portfolio, or of the one called `signal_name`.
+    """Report returns, drawdown, leverage, turnover and skill of stored portfolios.
 
-    A portfolio is matched with the signal of the same name. Returns come from the asset panel if
-    its path is given. Stops on empty weights, an empty signal table or a missing column.
+    Covers all of them, or the one called `signal_name`. A portfolio is matched with the signal of
+    the same name. Returns come from the asset panel if its path is given. Stops on empty weights,
+    an empty signal table or a missing column.
     """
     weights = scan_weights(spark, weights_path, signal_name)
     require_rows(weights, f"the weight table at {weights_path}")

@@ -72,7 +72,10 @@ def run_quantile_report(
     sample: str = "full",
     cutoff: date = SAMPLE_CUTOFF,
 ) -> dict[str, DataFrame]:
-    """Write the report of every signal in a table. Stops on a missing column or without alphas."""
+    """Evaluate every signal in a table by its quantile portfolios, and store the report's tables.
+
+    Stops on a missing column, or if there is no alpha at all.
+    """
     rows = drop_missing(scan_signal(spark, signal_path, REQUIRED_COLUMNS), "alpha")
     signal = drop_copies(require_rows(rows, f"the alpha column at {signal_path}"), CROSS_SECTION)
     factors = FACTORS.read(spark, factors_path) if factors_path else None

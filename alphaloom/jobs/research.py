@@ -47,7 +47,11 @@ def run_decile_research(
     end: date = HISTORY_END,
     signal: SignalStep = momentum,
 ) -> dict[str, DataFrame]:
-    """Write a signal's `decile_returns` (gaps included), statistics, histogram and regression."""
+    """Study a new signal, from the raw panel to the returns of its deciles.
+
+    Writes `decile_returns`, in which dates with gaps stay, `signal_stats`, `histogram` and
+    `regression`.
+    """
     table = create_signal(load_assets(spark, assets_path, start, end), signal)
     table = materialize(table.select(*PANEL_KEY, *REQUIRED_COLUMNS), "signal")
     deciles = save(compact(quantiles.quantile_portfolios(table, 10)), f"{out_dir}/decile_returns")
@@ -71,10 +75,11 @@ def run_workflow(
     constraints: Columns = NEUTRAL,
     steps: Columns = STEPS,
 ) -> DataFrame:
-    """Run the chosen `steps`, each into the subfolder of its name, and return `workflow_summary`.
+    """Run the steps from raw panel to portfolio report, and return their headline figures.
 
-    The steps hand over through those folders only, so after a stop the later ones can be run on
-    their own. A step whose input is missing raises; one that produces no rows ends the workflow.
+    Each step writes the subfolder of its name and reads only those of others, so after a stop the
+    later `steps` can be run on their own. A step whose input is missing raises; one that produces
+    no rows ends the workflow.
     """
     if unknown := [step for step in steps if step not in STEPS]:
         raise SettingError(f"unknown steps {unknown}; choose from {', '.join(STEPS)}")

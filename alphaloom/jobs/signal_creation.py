@@ -19,6 +19,7 @@ from alphaloom.plans.groups import stack
 from alphaloom.plans.workspace import concurrently, materialize, temporary_tables
 from alphaloom.sources.assets import load_assets
 from alphaloom.sources.signal_store import write_signal
+from alphaloom.sources.tables import named
 
 
 @temporary_tables()
@@ -31,9 +32,12 @@ def run_create_signal(
     signal: SignalStep = momentum,
     signal_name: str | None = None,
 ) -> DataFrame:
-    """Write the signal table in place of the old one, with a signal_name column if one is given."""
+    """Turn the asset panel into a stored table of signals, scores and alphas.
+
+    It replaces the old table, and has a signal_name column if a name is given.
+    """
     table = create_signal(load_assets(spark, assets_path, start, end), signal)
-    return write_signal(table if signal_name is None else _named(table, signal_name), signal_path)
+    return write_signal(table if signal_name is None else named(table, signal_name), signal_path)
 
 
 @temporary_tables()
@@ -47,7 +51,7 @@ def run_create_signals(
 ) -> DataFrame:
     """Write `<name>.parquet` for each signal step; the panel is loaded and screened only once."""
     panel = screened_panel(load_assets(spark, assets_path, start, end))
-    stepped = [_named(with_signal(panel, step), name) for name, step in signals.items()]
+    stepped = [named(with_signal(panel, step), name) for name, step in signals.items()]
     raw = materialize(stack(stepped), "raw-signals")
 
     def write(name: str) -> DataFrame:
@@ -55,7 +59,3 @@ def run_create_signals(
         return write_signal(drop_missing(scored, "alpha"), f"{folder}/{name}.parquet")
 
     return stack(concurrently(spark, write, signals))
-
-
-def _named(table: DataFrame, name: str) -> DataFrame:
-    return table.select(F.lit(name).alias("signal_name"), "*")

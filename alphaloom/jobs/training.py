@@ -32,7 +32,7 @@ def train_forecaster(
     cutoff: date = SAMPLE_CUTOFF,
     report_quality: bool = True,
 ) -> DataFrame:
-    """Fit one of the `FORECASTERS` up to the cutoff, and return every example with its forecast.
+    """Fit a return forecaster up to the cutoff, and return every example with its forecast.
 
     Writes the `model` and, if asked, its `quality` on both samples.
     """
@@ -61,7 +61,10 @@ def blend_by_trust(
 def run_fit_risk_model(
     spark: SparkSession, assets_path: str, exposures_path: str, out_dir: str
 ) -> dict[str, DataFrame]:
-    """Write `factor_returns`, `security_risk`, and `factor_cov` as the optimiser reads it."""
+    """Estimate a factor risk model from returns and exposures.
+
+    Writes `factor_returns`, `security_risk`, and `factor_cov` as the optimiser reads it.
+    """
     assets = load_assets(spark, assets_path, columns=["return"], cluster_by=())
     model = fit_risk_model(assets, EXPOSURES.read(spark, exposures_path))
     return save_all(vars(model), out_dir)

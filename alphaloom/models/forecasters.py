@@ -6,6 +6,7 @@ examples. A fitted model is a column expression, and scoring shuffles nothing.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import date
 from statistics import NormalDist
@@ -61,20 +62,21 @@ def training_examples(assets: DataFrame, cutoff: date = SAMPLE_CUTOFF) -> DataFr
     )
 
 
-class Forecaster:
+class Forecaster(ABC):
     """A model whose fields are lists of numbers. They are empty if it could not be fitted."""
 
+    @abstractmethod
     def forecast(self) -> Column:
         """The forecast for a row with the `FEATURES`; null if the model could not be fitted."""
-        raise NotImplementedError
 
     def save(self, spark: SparkSession, path: str) -> None:
         fields = (double_array(values).alias(name) for name, values in vars(self).items())
-        save(spark.range(0, 1, 1, numPartitions=1).select(*fields), path)
+        one_row = spark.range(0, 1, 1, numPartitions=1)
+        save(one_row.select(F.lit(list(FEATURES)).alias("features"), *fields), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Forecaster:
-        return cls(**spark.read.parquet(path).first().asDict())
+        return cls(**spark.read.parquet(path).drop("features").first().asDict())
 
 
 @dataclass(frozen=True)

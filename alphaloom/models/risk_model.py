@@ -75,7 +75,7 @@ def fit_risk_model(
         raise SettingError("ridge must be positive and min_days at least 2")
     factors, model_dates = factor_names(exposures, "factor"), distinct_dates(exposures)
     vectors = materialize(exposure_vectors(exposures, factors), "exposures")
-    returns = clipped_returns(assets)
+    returns = materialize(clipped_returns(assets), "returns")
     rows = with_model_date(returns, model_dates).join(vectors, ["model_date", "barrid"])
 
     daily = _daily_fits(with_block(rows, wide_groups(returns, ["date"])), factors, ridge)

@@ -18,6 +18,7 @@ from alphaloom.functions.calendar import SAMPLES
 from alphaloom.functions.numeric import clip, present
 from alphaloom.functions.windows import history
 from alphaloom.plans.ranking import with_previous
+from alphaloom.plans.sizing import has_hot_group
 
 
 def select_columns(
@@ -98,9 +99,16 @@ def preview(
 ) -> DataFrame:
     """The first `n` rows of each series in the order of `keys`, numbered from 1 in `row_no`.
 
-    Spark keeps only `n` rows per series in every task before it shuffles them.
+    Copies count once, so `df` may be a plain scan. Every task picks its own first rows, and only
+    those are shuffled.
     """
-    if not by:
-        df = sort_rows(df, keys).limit(n)
-    row_no = F.row_number().over(Window.partitionBy(*by).orderBy(*keys))
-    return df.withColumn("row_no", row_no).where(F.col("row_no") <= n)
+
+    def first_rows(rows: DataFrame, groups: Columns) -> DataFrame:
+        place = F.dense_rank().over(Window.partitionBy(*groups).orderBy(*keys))
+        return rows.withColumn("row_no", place).where(F.col("row_no") <= n)
+
+    if has_hot_group(df, [*by, *keys]):
+        df = df.distinct()
+    per_task = first_rows(df.withColumn("_task", F.spark_partition_id()), [*by, "_task"])
+    candidates = per_task.select(*df.columns).distinct()
+    return first_rows(candidates if by else sort_rows(candidates, keys).limit(n), by)

@@ -28,18 +28,11 @@ def drop_copies(rows: DataFrame, cluster_by: Columns = ()) -> DataFrame:
     hot, a single shuffle serves both purposes. If one is, be it from copies or from sheer width,
     copies are dropped map-side and the rest is spread over all tasks.
     """
-    if cluster_by and not _has_hot_group(rows, cluster_by):
+    if cluster_by and not sizing.has_hot_group(rows, cluster_by):
         rows = rows.repartition(*cluster_by)
     return rows.distinct()
 
 
-def _has_hot_group(rows: DataFrame, keys: Columns) -> bool:
-    if sizing.fits_one_task(rows):
-        return False
-    widest, limit = sizing.widest_group(*sizing.sample_of_rows(rows), keys)
-    return widest > limit
-
-
 def attach(df: DataFrame, figures: DataFrame, keys: Columns, how: str = "left") -> DataFrame:
     """Join a table with one or a few rows per group to the rows of each group.
 

@@ -27,7 +27,7 @@ def summary_with_quantiles(
     the few distinct values that are left. Sketch and brackets both grow only with the square root
     of the table. The column must have no nulls.
     """
-    accuracy = math.isqrt(sizing.estimated_bytes(rows))
+    accuracy = math.isqrt(sizing.estimated_rows(rows))
     accuracy = min(max(accuracy, _LEAST_ACCURACY), _GREATEST_ACCURACY)
     ascending = sorted(probabilities.values())
     edges = [min(max(p + side * 2 / accuracy, 0.0), 1.0) for p in ascending for side in (-1, 1)]

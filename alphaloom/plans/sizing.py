@@ -24,14 +24,15 @@ def rows_per_task(spark: SparkSession) -> int:
     return _setting(spark, ROWS_PER_TASK_SETTING)
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Spark's own estimate, from the sizes of the files. It costs no job."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def estimated_rows(df: DataFrame) -> int:
+    """A rough number of rows from Spark's own estimate of the size. It costs no job."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) // _STORED_BYTES_PER_ROW
 
 
 def fits_one_task(df: DataFrame) -> bool:
     """Whether even the whole table needs no splitting."""
-    return estimated_bytes(df) <= rows_per_task(df.sparkSession) * _STORED_BYTES_PER_ROW
+    return estimated_rows(df) <= rows_per_task(df.sparkSession)
 
 
 def groups_known_to_fit(df: DataFrame, keys: Columns) -> bool:
@@ -61,10 +62,13 @@ def sample_of_keys(panel: DataFrame, stride: int | None = None) -> tuple[DataFra
     return panel.where(F.pmod(F.xxhash64(*PANEL_KEY), stride) == 0), F.count("*") * stride
 
 
-def sample_of_rows(rows: DataFrame) -> tuple[DataFrame, Column]:
-    """The same for a plain scan, in which every copy of a row has its own chance to be drawn."""
+def has_hot_group(rows: DataFrame, keys: Columns) -> bool:
+    """Whether a group would unbalance a shuffle of a plain scan, in which every copy counts."""
+    if fits_one_task(rows):
+        return False
     stride = _stride(rows.sparkSession)
-    return rows.sample(1 / stride, seed=0), F.count("*") * stride
+    widest, limit = widest_group(rows.sample(1 / stride, seed=0), F.count("*") * stride, keys)
+    return widest > limit
 
 
 def widest_group(sample: DataFrame, n_rows: Column, keys: Columns) -> tuple[int, int]:

@@ -8,9 +8,8 @@ from alphaloom.jobs.quantile_report import REQUIRED_COLUMNS
 from alphaloom.operators import panel, profile, quality, similarity
 from alphaloom.plans.groups import stack
 from alphaloom.plans.workspace import scratch_path
-from alphaloom.queries.inputs import tradable_panel
 from alphaloom.sources import signal_store
-from alphaloom.sources.tables import SIGNAL, SIGNALS, WEIGHTS, require_columns
+from alphaloom.sources.tables import ASSETS, SIGNAL, SIGNALS, WEIGHTS, require_columns
 
 
 def alpha_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -46,13 +45,14 @@ def sample_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five rows of the tradable panel in security and date order."""
-    return panel.preview(tradable_panel(spark, data_dir))
+    """The first five rows of the asset panel in security and date order."""
+    return panel.preview(ASSETS.scan(spark, ASSETS.path_in(data_dir)))
 
 
 def signal_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 500 rows of each signal in security and date order."""
-    first = panel.preview(alpha_rows(spark, data_dir, "signal", "return"), 500, by=BY_SIGNAL)
+    delivered = SIGNALS.scan(spark, SIGNALS.path_in(data_dir), REQUIRED_COLUMNS)
+    first = panel.preview(panel.drop_missing(delivered, "alpha"), 500, by=BY_SIGNAL)
     return first.select("signal_name", "row_no", "barrid", "date", "signal", "alpha", "return")
 
 

@@ -1,6 +1,6 @@
 """The results of the inspection queries in DuckDB SQL."""
 
-from alphaloom.queries.common_sql import ALPHAS, IN_SAMPLE, SIGNALS, TRADABLE, WEIGHTS, by_sample
+from alphaloom.queries.common_sql import ALPHAS, ASSETS, IN_SAMPLE, SIGNALS, WEIGHTS, by_sample
 
 READ_SIGNAL = f"SELECT * FROM {SIGNALS}"
 
@@ -15,7 +15,7 @@ SAMPLE_SPLIT = f"SELECT signal_name, date, barrid, alpha FROM {ALPHAS} WHERE NOT
 
 PREVIEW = f"""
     SELECT *, (row_number() OVER (ORDER BY barrid, date))::INT AS row_no
-    FROM {TRADABLE} QUALIFY row_no <= 5"""
+    FROM {ASSETS} QUALIFY row_no <= 5"""
 
 SIGNAL_PREVIEW = f"""
     SELECT signal_name,

@@ -8,6 +8,9 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Reports run many small queries. One class loader and a larger cache save compiling them anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The ids that the feed monitor has seen must not have to fit in the executors' memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

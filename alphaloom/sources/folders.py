@@ -37,6 +37,10 @@ class Folder:
         entries = self.file_system.listStatus(self.hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def data_names(self) -> list[str]:
+        """The names less those that Spark takes for markers and work in progress."""
+        return [name for name in self.names() if not name.startswith(("_", "."))]
+
     def partition_values(self, column: str) -> list[str]:
         """The values of the `column=value` subfolders."""
         prefix = f"{column}="

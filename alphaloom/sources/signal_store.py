@@ -24,13 +24,13 @@ def scan_signal(
     Stops if the table or the named signal is missing, or one of `columns` is absent or mistyped.
     """
     try:
-        stored = stored_schema(spark, path, "signal").names
+        stored = stored_schema(spark, path, "signal")
     except MissingInputError as error:
         raise MissingInputError(f"{error}; create the signal first") from None
     if columns is None:
-        columns = [name for name in stored if name in SIGNAL.types]
-    table = _NAMED_SIGNAL if "signal_name" in stored else SIGNAL
-    rows = named(table.scan(spark, path, columns), signal_name)
+        columns = [name for name in stored.names if name in SIGNAL.types]
+    table = _NAMED_SIGNAL if "signal_name" in stored.names else SIGNAL
+    rows = named(table.scan(spark, path, columns, stored), signal_name)
     return rows if signal_name is None else require_rows(rows, f"signal {signal_name!r} at {path}")
 
 

@@ -58,10 +58,17 @@ class Table:
             raise SchemaError(f"{self.name} has no column {', '.join(unknown)}")
         return StructType([StructField(name, self.types[name]) for name in names])
 
-    def scan(self, spark: SparkSession, path: str, columns: Columns | None = None) -> DataFrame:
-        """The rows as delivered, copies included, after a check of the stored schema."""
+    def scan(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Columns | None = None,
+        stored: StructType | None = None,
+    ) -> DataFrame:
+        """The rows as delivered, copies included, after a check of the `stored_schema`."""
         schema = self.schema(columns)
-        require_columns(stored_schema(spark, path, self.name), schema, f"{self.name} at {path}")
+        stored = stored or stored_schema(spark, path, self.name)
+        require_columns(stored, schema, f"{self.name} at {path}")
         return without_non_finite(spark.read.schema(schema).parquet(path))
 
     def read(
@@ -83,6 +90,7 @@ class Table:
 
 
 def stored_schema(spark: SparkSession, path: str, what: str) -> StructType:
+    """The schema in the files at `path`. Stops with a clear error if there are none."""
     try:
         return spark.read.parquet(path).schema
     except AnalysisException as error:

@@ -66,9 +66,9 @@ def scan_weights(spark: SparkSession, path: str, signal_name: str | None = None)
         path = f"{folder.path}/{{{','.join(files)}}}"
     elif not folder.path.endswith(".parquet"):
         raise MissingInputError(f"no finished year of weights at {path}; run the backtest first")
-    has_names = "signal_name" in stored_schema(spark, path, "weights").names
-    table = WEIGHTS if has_names else _UNNAMED_WEIGHTS
-    return named(table.scan(spark, path, ["weight"]), signal_name)
+    stored = stored_schema(spark, path, "weights")
+    table = WEIGHTS if "signal_name" in stored.names else _UNNAMED_WEIGHTS
+    return named(table.scan(spark, path, ["weight"], stored), signal_name)
 
 
 def read_weights(spark: SparkSession, path: str, signal_name: str | None = None) -> DataFrame:
@@ -137,7 +137,7 @@ def read_weight_files(spark: SparkSession, root: str) -> tuple[DataFrame, list[s
     parent = Folder(spark, root)
     if not parent.exists():
         raise MissingInputError(f"no weight folders found at {root}")
-    folders = [name for name in parent.names() if not name.startswith(("_", "."))]
+    folders = parent.data_names()
     files = {name: year_files(parent / name) for name in folders}
     paths = [f"{parent.path}/{name}/{file}" for name in folders for file in files[name]]
 

@@ -11,7 +11,7 @@ from alphaloom.plans.groups import drop_copies
 from alphaloom.plans.workspace import materialize, temporary_tables
 from alphaloom.sources.dated_table import DatedTable
 from alphaloom.sources.folders import Folder
-from alphaloom.sources.tables import Table, without_non_finite
+from alphaloom.sources.tables import Table, require_columns, stored_schema, without_non_finite
 
 # Spark skips files that are this much older than the newest one; its default is a week.
 _ANY_FILE_AGE = "36500d"
@@ -42,12 +42,18 @@ class LiveTable(ABC):
     def start(
         self, source_path: str, files_per_batch: int | None = None, interval: str | None = None
     ) -> StreamingQuery:
-        """Follow the source every `interval`, such as '1 minute', or until it is used up."""
-        reader = self.spark.readStream.schema(self.source.schema(self.columns))
-        reader = reader.option("maxFileAge", _ANY_FILE_AGE)
+        """Follow the source every `interval`, such as '1 minute', or until it is used up.
+
+        The source folder may still be empty. Files that are there must have the declared columns.
+        """
+        schema, source = self.source.schema(self.columns), Folder(self.spark, source_path)
+        if not source.exists() or source.data_names():
+            stored = stored_schema(self.spark, source_path, self.source.name)
+            require_columns(stored, schema, f"{self.source.name} at {source_path}")
+        reader = self.spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        rows = without_non_finite(reader.parquet(Folder(self.spark, source_path).as_pattern()))
+        rows = without_non_finite(reader.parquet(source.as_pattern()))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(rows).option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.foreachBatch(temporary_tables()(self.update)).trigger(**trigger).start()

@@ -18,8 +18,6 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.driver.memory": "6g",
             # Tests run thousands of tiny stages, on which the JVM's top compiler never pays off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.log.level": "ERROR",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },

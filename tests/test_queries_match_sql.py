@@ -28,6 +28,7 @@ SIZE_DEPENDENT = (
     "winsorized_scores",
     "industry_neutral_scores",
     "factor_neutral_alpha",
+    "signal_preview",
     "signal_stats",
     "signal_correlations",
     "quantile_buckets",

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from alphaloom.errors import MissingInputError, SchemaError
 from alphaloom.operators.signals import create_signal, reversal
 from alphaloom.queries import streams_sql
 from alphaloom.sources.assets import load_assets
@@ -87,6 +88,16 @@ def test_invalid_updates_are_quarantined_once(restarted, awkward_dir):
     assert_same_rows(quarantined, run_sql(expected, awkward_dir))
 
 
+def test_a_stream_waits_for_its_first_file_but_not_for_wrong_ones(spark, awkward_dir, tmp_path):
+    source, live = tmp_path / "source", LiveTurnover(spark, str(tmp_path / "out"))
+    with pytest.raises(MissingInputError):
+        live.catch_up(str(source))
+    source.mkdir()
+    assert live.catch_up(str(source)).isEmpty()
+    with pytest.raises(SchemaError, match="weight is missing"):
+        live.catch_up(ASSETS.path_in(awkward_dir))
+
+
 def test_a_short_lookback_gives_the_same_signal_as_whole_histories(spark, awkward_dir, tmp_path):
     rows = pq.read_table(ASSETS.path_in(awkward_dir))
     security, when = pc.field("barrid"), pc.field("date")
