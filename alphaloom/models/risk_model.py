@@ -2,7 +2,7 @@
 
 Each day's returns are regressed across securities on the exposures known that day. On every model
 date, the factor returns of the periods before it give the factor covariances and the residuals
-give each security's specific risk, so no estimate looks ahead.
+give each security's specific risk and refine its beta, so no estimate looks ahead.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from alphaloom.conventions import TRADING_DAYS
 from alphaloom.errors import SettingError
 from alphaloom.functions.calendar import date_array
-from alphaloom.functions.numeric import dot
+from alphaloom.functions.numeric import dot, or_zero
 from alphaloom.operators.exposures import (
     INDUSTRY_PREFIX,
     distinct_dates,
@@ -40,6 +40,9 @@ from alphaloom.sources.tables import DOUBLE
 
 MARKET_FACTOR = "market"
 
+# How far betas are expected to lie from what a security's exposures imply.
+_BETA_SPREAD = 0.3
+
 
 @dataclass(frozen=True)
 class FittedRiskModel:
@@ -82,8 +85,8 @@ def fit_risk_model(
     daily = materialize(daily, "factor-returns")
     informed = _informed_model_dates(model_dates, lookback)
     matrices = materialize(_covariances(daily, informed, min_days), "covariances")
-    specific = _specific_variances(rows, daily, informed, len(factors), min_days)
-    covered = materialize(vectors.join(specific, ["model_date", "barrid"]), "specific-variances")
+    residuals = _residual_risks(rows, daily, informed, len(factors), min_days)
+    covered = materialize(vectors.join(residuals, ["model_date", "barrid"]), "residual-risks")
 
     return FittedRiskModel(
         factor_returns=_by_factor(daily, factors),
@@ -111,7 +114,7 @@ def _by_factor_pair(matrices: DataFrame, factors: list[str]) -> DataFrame:
 
 
 def _daily_fits(blocks: DataFrame, factors: list[str], ridge: float) -> DataFrame:
-    """Per date: the factor `returns`, and the `inflation` that unbiases its squared residuals.
+    """Per date: factor `returns`, `market_return`, and the `inflation` that unbiases residuals.
 
     Industries add up to the market, so their returns are held to a size-weighted mean of 0.
     """
@@ -123,13 +126,18 @@ def _daily_fits(blocks: DataFrame, factors: list[str], ridge: float) -> DataFram
         for batch in batches:
             gram = to_matrix(batch["gram"]).reshape(len(batch), k + 2, k + 2)
             returns, inflation = _constrained_ridge(gram, constrained, ridge)
-            fits = extended(batch.select(keys), returns=to_vectors(returns), inflation=inflation)
-            yield from fits.to_batches()
+            yield from extended(
+                batch.select(keys),
+                returns=to_vectors(returns),
+                inflation=inflation,
+                market_return=gram[:, k, k + 1] / gram[:, k, k],
+            ).to_batches()
 
     traits = F.concat("exposures", F.array(F.lit(1.0), "return"))
     described = blocks.withColumns({"traits": traits, "weight": F.lit(1.0)})
     grams = gram_matrices(described, keys, "traits", "weight")
-    return grams.mapInArrow(solve, schema_with(grams, keys, returns=VECTOR, inflation=DOUBLE))
+    schema = schema_with(grams, keys, returns=VECTOR, inflation=DOUBLE, market_return=DOUBLE)
+    return grams.mapInArrow(solve, schema)
 
 
 def _constrained_ridge(
@@ -171,22 +179,34 @@ def _covariances(daily: DataFrame, informed: Column, min_days: int) -> DataFrame
     return windows.applyInArrow(covary, schema_with(daily, ["model_date"], matrix=VECTOR))
 
 
-def _specific_variances(
+def _residual_risks(
     rows: DataFrame, daily: DataFrame, informed: Column, k: int, min_days: int
 ) -> DataFrame:
-    residual = F.col("return") - dot("exposures", "returns", k)
-    n_days = F.sum("n_days")
+    """Per model_date and security: its residuals' yearly `variance` and `residual_beta`.
+
+    That beta is the market sensitivity which the exposures miss. It is shrunk towards 0 the more,
+    the noisier it is (Vasicek 1973).
+    """
+    residual, market = F.col("residual"), F.col("market_return")
+    terms = {
+        "n_days": F.lit(1),
+        "squares": F.col("inflation") * residual * residual,
+        "with_market": residual * market,
+        "market_squares": market * market,
+    }
+    n_days, squares, with_market, market_squares = map(F.sum, terms)
+    beta = F.try_divide(with_market, market_squares + squares / n_days / _BETA_SPREAD**2)
     return (
         attach(rows, daily.drop("model_date"), ["date"])
-        .withColumn("residual", residual)
+        .withColumn("residual", F.col("return") - dot("exposures", "returns", k))
         .groupBy("model_date", "barrid")
-        .agg(
-            F.sum(F.col("inflation") * F.col("residual") * F.col("residual")).alias("squares"),
-            F.count("*").alias("n_days"),
-        )
+        .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
         .withColumn("model_date", informed)
         .groupBy("model_date", "barrid")
-        .agg(F.when(n_days >= min_days, TRADING_DAYS * F.sum("squares") / n_days).alias("variance"))
+        .agg(
+            F.when(n_days >= min_days, TRADING_DAYS * squares / n_days).alias("variance"),
+            or_zero(beta).alias("residual_beta"),
+        )
         .dropna(subset="variance")
     )
 
@@ -204,6 +224,7 @@ def _with_betas(covered: DataFrame, matrices: DataFrame, k: int) -> DataFrame:
         .agg(
             mean_exposures.alias("market"),
             F.avg("variance").alias("mean_variance"),
+            F.avg("residual_beta").alias("mean_residual_beta"),
             F.count("*").alias("n"),
         )
         .join(matrices, "model_date")
@@ -212,9 +233,10 @@ def _with_betas(covered: DataFrame, matrices: DataFrame, k: int) -> DataFrame:
     )
     covariance = dot("exposures", "with_market", k) + F.col("variance") / F.col("n")
     market_variance = dot("market", "with_market", k) + F.col("mean_variance") / F.col("n")
+    unexplained = F.col("residual_beta") - F.col("mean_residual_beta")
     return attach(covered, markets, ["model_date"], "inner").select(
         F.col("model_date").alias("date"),
         "barrid",
         F.sqrt("variance").alias("specific_risk"),
-        F.try_divide(covariance, market_variance).alias("predicted_beta"),
+        (F.try_divide(covariance, market_variance) + unexplained).alias("predicted_beta"),
     )

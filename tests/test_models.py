@@ -126,7 +126,9 @@ def test_the_risk_model_recovers_a_simulated_market(spark):
     moves = rng.normal(0, [0.004, 0.004, 0.01, 0.005], (days, 4))
     moves[:, 1] = -moves[:, 0]
     risks = rng.uniform(0.005, 0.02, n)
-    returns = moves @ loadings.T + rng.normal(0, risks, (days, n))
+    # The published market exposure is 1 for all, but the true one varies.
+    true_loadings = loadings + np.outer(rng.normal(0, 0.2, n), [0, 0, 1, 0])
+    returns = moves @ true_loadings.T + rng.normal(0, risks, (days, n))
     ids = [f"S{i:03d}" for i in range(n)]
     assets = [(day(t), ids[i], 100 * returns[t, i]) for t in range(days) for i in range(n)]
     exposures = [
@@ -149,9 +151,16 @@ def test_the_risk_model_recovers_a_simulated_market(spark):
 
     securities = model.security_risk.where(F.col("date") == day(120)).orderBy("barrid")
     forecast = securities.toPandas()
-    assert (forecast.specific_risk / (risks * 252**0.5)).mean() == approx(1, abs=0.02)
-    with_market = (loadings @ before @ loadings.T + np.diag(forecast.specific_risk**2)).mean(axis=1)
-    assert forecast.predicted_beta.to_numpy() == approx(with_market / with_market.mean())
+    unexplained = (returns - moves @ loadings.T)[:120].std(axis=0) * 252**0.5
+    assert (forecast.specific_risk / unexplained).mean() == approx(1, abs=0.02)
+
+    market, residuals = returns[:120].mean(axis=1), (returns - fitted @ loadings.T)[:120]
+    implied = (loadings @ before @ loadings.T + np.diag(forecast.specific_risk**2)).mean(axis=1)
+    missed = market @ residuals / (market @ market + forecast.specific_risk**2 / 252 / 0.3**2)
+    expected = implied / implied.mean() + missed - missed.mean()
+    assert forecast.predicted_beta.to_numpy() == approx(expected.to_numpy())
+    true_betas = (true_loadings @ np.cov(moves.T) @ true_loadings.T).mean(axis=1)
+    assert np.corrcoef(forecast.predicted_beta, true_betas)[0, 1] > 0.85
 
     signal = securities.withColumn("alpha", F.sin(F.hash("barrid")) / 100)
     weights = optimal_weights(signal, 50, NEUTRAL, RiskModel(exposures, model.factor_cov))
