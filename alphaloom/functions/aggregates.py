@@ -35,6 +35,7 @@ def varies(value: Column | str) -> Column:
 
 
 def apart(lowest: Column, highest: Column) -> Column:
+    """Whether two computed figures differ by more than summation noise."""
     return highest - lowest > _SUMMATION_NOISE * F.greatest(F.abs(highest), F.lit(1.0))
 
 

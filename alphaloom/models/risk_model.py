@@ -5,7 +5,6 @@ date, the factor returns of the periods before it give the factor covariances an
 give each security's specific risk and refine its beta, so no estimate looks ahead.
 """
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 
@@ -30,6 +29,7 @@ from alphaloom.plans.batches import (
     VECTOR,
     extended,
     gram_matrices,
+    map_rows,
     schema_with,
     to_matrix,
     to_vectors,
@@ -122,22 +122,16 @@ def _daily_fits(blocks: DataFrame, factors: list[str], ridge: float) -> DataFram
     industries = np.array([name.startswith(INDUSTRY_PREFIX) for name in factors], dtype=bool)
     constrained = industries & (MARKET_FACTOR in factors)
 
-    def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            gram = to_matrix(batch["gram"]).reshape(len(batch), k + 2, k + 2)
-            returns, inflation = _constrained_ridge(gram, constrained, ridge)
-            yield from extended(
-                batch.select(keys),
-                returns=to_vectors(returns),
-                inflation=inflation,
-                market_return=gram[:, k, k + 1] / gram[:, k, k],
-            ).to_batches()
+    def solve(batch: pa.RecordBatch) -> dict:
+        gram = to_matrix(batch["gram"]).reshape(len(batch), k + 2, k + 2)
+        returns, inflation = _constrained_ridge(gram, constrained, ridge)
+        market = gram[:, k, k + 1] / gram[:, k, k]
+        return {"returns": to_vectors(returns), "inflation": inflation, "market_return": market}
 
     traits = F.concat("exposures", F.array(F.lit(1.0), "return"))
     described = blocks.withColumns({"traits": traits, "weight": F.lit(1.0)})
     grams = gram_matrices(described, keys, "traits", "weight")
-    schema = schema_with(grams, keys, returns=VECTOR, inflation=DOUBLE, market_return=DOUBLE)
-    return grams.mapInArrow(solve, schema)
+    return map_rows(grams, keys, solve, returns=VECTOR, inflation=DOUBLE, market_return=DOUBLE)
 
 
 def _constrained_ridge(

@@ -71,6 +71,7 @@ def leverage(weights: DataFrame, by: Columns = ()) -> DataFrame:
 
 
 def leverage_summary(daily: DataFrame, by: Columns = ()) -> DataFrame:
+    """Days, mean, deviation and extremes of daily `leverage`."""
     return daily.groupBy(*by).agg(
         F.count("*").alias("n_days"),
         F.avg("leverage").alias("mean_leverage"),

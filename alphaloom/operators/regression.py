@@ -4,7 +4,6 @@ Spark reduces each group to its means and covariances in one aggregate, whatever
 those few numbers reach NumPy, which solves a whole batch of groups at a time.
 """
 
-from collections.abc import Iterable, Iterator
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -15,13 +14,15 @@ from pyspark.sql import functions as F
 from alphaloom.conventions import FIVE_FACTORS, TRADING_DAYS, Columns
 from alphaloom.functions.numeric import add_up, as_column, finite
 from alphaloom.operators.panel import drop_missing
-from alphaloom.plans.batches import VECTOR, extended, schema_with, to_matrix, to_vectors
+from alphaloom.plans.batches import VECTOR, map_rows, to_matrix, to_vectors
 from alphaloom.sources.tables import BOOLEAN, DOUBLE
 
 INTERCEPT = "intercept"
 
 # Shares of variance or of magnitude below this are floating-point noise.
 _NOISE = 1e-13
+# A mix of standardised features with less variance than this shows that they are collinear.
+_COLLINEAR = 1e-12
 
 
 def least_squares(df: DataFrame, target: str, features: Columns, by: Columns = ()) -> DataFrame:
@@ -38,30 +39,23 @@ def least_squares(df: DataFrame, target: str, features: Columns, by: Columns = (
         F.array(*map(F.avg, variables)).alias("means"),
         F.array(*(F.covar_pop(left, right) for left, right in pairs)).alias("covariances"),
     )
-    kept = [*by, "n_obs"]
-
-    def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            means, covariances = to_matrix(batch["means"]), to_matrix(batch["covariances"])
-            fit = _solve(np.asarray(batch["n_obs"]), means, covariances)
-            yield from extended(batch.select(kept), **fit).to_batches()
-
-    schema = schema_with(
-        moments,
-        kept,
+    fits = map_rows(
+        moments.where(F.col("n_obs") > 0),
+        [*by, "n_obs"],
+        _solve,
         unique=BOOLEAN,
         coefficients=VECTOR,
         std_errors=VECTOR,
         residual_variance=DOUBLE,
         r_squared=DOUBLE,
     )
-    fits = moments.where(F.col("n_obs") > 0).mapInArrow(solve, schema)
     return fits.withColumns({name: finite(name) for name in ("residual_variance", "r_squared")})
 
 
-def _solve(n: np.ndarray, means: np.ndarray, triangles: np.ndarray) -> dict:
+def _solve(moments: pa.RecordBatch) -> dict:
     """Solve the normal equations of many groups. The target is the last variable."""
-    size = means.shape[1]
+    means, triangles = to_matrix(moments["means"]), to_matrix(moments["covariances"])
+    n, size = np.asarray(moments["n_obs"]), means.shape[1]
     rows, columns = np.triu_indices(size)
     covariance = np.zeros((len(n), size, size))
     covariance[:, rows, columns] = covariance[:, columns, rows] = triangles
@@ -72,7 +66,7 @@ def _solve(n: np.ndarray, means: np.ndarray, triangles: np.ndarray) -> dict:
     deviation = np.where(deviation > _NOISE * np.abs(means), deviation, np.inf)
     scale = 1 / (deviation[:, :-1, None] * deviation[:, None, :-1])
     strengths, directions = np.linalg.eigh(covariance[:, :-1, :-1] * scale)
-    sound = strengths > _NOISE
+    sound = strengths > _COLLINEAR
     weighted = directions / np.where(sound, strengths, np.inf)[:, None, :]
     inverse = weighted @ directions.transpose(0, 2, 1) * scale
 

@@ -27,6 +27,7 @@ def winsorized_scores(
 ) -> DataFrame:
     """Add `raw_score`, and `score`, which is clipped and standardised again `passes` times."""
     moments, raw_score = _standardisation(F.col(col))
+    # Each pass wraps the expression of the one before, so the rows are never rewritten.
     score, later_moments = raw_score, []
     for step in range(passes):
         clipped = F.least(F.greatest(score, F.lit(-limit)), F.lit(limit))

@@ -4,8 +4,6 @@ Dates that fit a task run their `price_search` there, many at a time. Wider date
 steps with the sums computed by Spark, one pass over their rows per step.
 """
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +19,7 @@ from alphaloom.plans.batches import (
     extended,
     group_numbers,
     map_groups,
+    map_rows,
     schema_with,
     to_matrix,
     to_vectors,
@@ -101,21 +100,18 @@ def _search_in_passes(rows: DataFrame, keys: list[str], limit: float, max_steps:
     bound = F.when(clipped, F.try_divide(F.lit(limit), F.abs(edge))).otherwise(0.0)
     sums = F.array(*map(F.sum, price_search.terms(weight, edge, beta, appetite, free, bound)))
 
-    def advance(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tried, measured = to_matrix(batch["state"]), to_matrix(batch["sums"])
-            moved, done = price_search.step(tried, measured, limit)
-            stepped = extended(batch.select(keys), state=to_vectors(moved), converged=done)
-            yield from stepped.to_batches()
+    def advance(batch: pa.RecordBatch) -> dict:
+        moved, done = price_search.step(to_matrix(batch["state"]), to_matrix(batch["sums"]), limit)
+        return {"state": to_vectors(moved), "converged": done}
 
     start = {"state": double_array(price_search.START), "converged": F.lit(False)}
     states = rows.select(*keys).distinct().withColumns(start)
-    schema = schema_with(states, keys, state=VECTOR, converged=BOOLEAN)
     for _ in range(max_steps):
         searching = states.where(~F.col("converged"))
         if searching.isEmpty():
             break
         measured = attach(rows, searching, keys, "inner").groupBy(*keys).agg(sums.alias("sums"))
-        stepped = attach(searching, measured, keys).mapInArrow(advance, schema)
+        measured = attach(searching, measured, keys)
+        stepped = map_rows(measured, keys, advance, state=VECTOR, converged=BOOLEAN)
         states = materialize(states.where("converged").unionByName(stepped), "searches")
     return attach(rows, states, keys).select(*keys, "barrid", weight.alias("weight"), "converged")

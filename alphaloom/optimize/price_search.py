@@ -10,15 +10,15 @@ Every array has one row per search.
 
 import numpy as np
 
-# A state holds the prices to try, the origin and direction of the line they lie on, their place
-# on it, and the (place, value, slope) of the origin and of the points around the line's minimum.
-_FIELD_ENDS = (2, 4, 6, 7, 10, 13)
-START = (0.0,) * 16
-
-# A search ends when net weight and net beta are below this share of a random book's.
-_TOLERANCE = 1e-10
-# A line is left once its slope has fallen to this share of the slope at its origin.
-_FLAT = 0.5
+# A state holds the prices to try; the origin and direction of the line they lie on and their place
+# on it; the (place, value, slope) of the origin and of the points around the line's minimum; and
+# the number of lines so far.
+_FIELD_ENDS = (2, 4, 6, 7, 10, 13, 16)
+START = (0.0,) * 17
+
+# A search ends when net weight and net beta are below the first of these shares of a random
+# book's. Where tiny risks magnify the rounding of the prices, up to the second is accepted.
+_TOLERANCES = (1e-10, 1e-6)
 _DAMPING = 1e-8
 _NOISE = 1e-14
 
@@ -38,26 +38,36 @@ def terms(weight, edge, beta, appetite, free, bound) -> list:
 
 def step(state: np.ndarray, sums: np.ndarray, limit: float) -> tuple[np.ndarray, np.ndarray]:
     """The next states, given the sums at the prices just tried, and which searches have ended."""
-    prices, origin, direction, place, first, before, beyond = np.hsplit(state, _FIELD_ENDS)
+    prices, origin, direction, place, first, before, beyond, lines = np.hsplit(state, _FIELD_ENDS)
     value, net, size, curvature = np.hsplit(sums, (1, 3, 4))
-    converged = np.abs(net).max(axis=1, keepdims=True) <= _TOLERANCE * limit * np.sqrt(size)
 
-    newton = _newton_step(curvature, net)
-    start = np.hstack([np.zeros_like(place), value, _slope(net, newton)])
-    next_line = [prices + newton, prices, newton, np.ones_like(place), start, start, 0 * start]
+    rounding = _NOISE * _largest(curvature) * _largest(prices)
+    tolerance = np.clip(rounding, *(share * limit * np.sqrt(size) for share in _TOLERANCES))
+    converged = _largest(net) <= tolerance
+
+    newton, whole = _newton_step(curvature, net), np.ones_like(place)
+    start = np.hstack([0 * whole, value, _slope(net, newton)])
+    next_line = [prices + newton, prices, newton, whole, start, start, 0 * start, lines + 1]
 
     slope = _slope(net, direction)
     here = np.hstack([place, value, slope])
     before, beyond = np.where(slope < 0, here, before), np.where(slope < 0, beyond, here)
     place = _tangent_crossing(before, beyond, otherwise=4 * place)
-    same_line = [origin + place * direction, origin, direction, place, first, before, beyond]
+    trial = origin + place * direction
+    same_line = [trial, origin, direction, place, first, before, beyond, lines]
 
+    # Each line must get flatter than the last, or the search could zigzag across a sharp crease.
+    flat = np.abs(slope) <= 0.5**lines * np.abs(first[:, [2]])
     lower = (slope <= 0) | (value <= first[:, [1]] * (1 + _NOISE * np.sqrt(size)))
-    settled = lower & (np.abs(slope) <= _FLAT * np.abs(first[:, [2]]))
+    settled = (flat & lower) | (_largest(trial - prices) == 0)
     moved = np.where(settled, np.hstack(next_line), np.hstack(same_line))
     return np.where(converged, state, moved), converged.ravel()
 
 
+def _largest(values: np.ndarray) -> np.ndarray:
+    return np.abs(values).max(axis=1, keepdims=True)
+
+
 def _slope(net: np.ndarray, direction: np.ndarray) -> np.ndarray:
     return -(net * direction).sum(axis=1, keepdims=True)
 

@@ -9,6 +9,7 @@ from alphaloom.operators.panel import drop_missing
 
 
 def check_settings(gamma: float, constraints: Columns = ()) -> None:
+    """Stop on a risk aversion that is not positive or on an unknown constraint."""
     if not gamma > 0:
         raise SettingError(f"gamma must be positive, not {gamma}")
     if unknown := [name for name in constraints if name not in NEUTRAL]:

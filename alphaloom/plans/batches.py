@@ -1,4 +1,4 @@
-"""NumPy work on many bounded groups at once, for recursions and matrix products that SQL lacks."""
+"""NumPy on batches of rows or of bounded groups, for recursions and matrices, which SQL lacks."""
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -20,6 +20,19 @@ VECTOR = ArrayType(DoubleType())
 Kernel = Callable[[pa.Table, np.ndarray], pa.Table]
 
 
+def map_rows(
+    df: DataFrame, kept: Columns, compute: Callable[[pa.RecordBatch], dict], **added: DataType
+) -> DataFrame:
+    """The `kept` columns, and the `added` ones that `compute` works out for a batch of rows."""
+    kept = list(kept)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from extended(batch.select(kept), **compute(batch)).to_batches()
+
+    return df.mapInArrow(run, schema_with(df, kept, **added))
+
+
 def map_groups(
     df: DataFrame, keys: Columns, kernel: Kernel, schema: StructType, order: Columns = ()
 ) -> DataFrame:

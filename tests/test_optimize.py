@@ -158,6 +158,17 @@ def test_position_limits_match_an_exhaustive_search(spark):
     assert unconverged_dates(weights).isEmpty()
 
 
+def test_the_limit_search_copes_with_nearly_riskless_securities(spark):
+    rng = np.random.default_rng(5)
+    risks = [1e-4, 1e-3, *np.linspace(0.1, 0.8, 8)]
+    rows = [
+        (day(number), f"S{index}", rng.normal(0, 0.02), rng.choice(risks), rng.normal(1, 0.4))
+        for number in range(4000)
+        for index in range(1 + number % 9)
+    ]
+    assert unconverged_dates(limited_weights(frame(spark, PROBLEM, rows))).isEmpty()
+
+
 def test_position_limits_hold_on_odd_rows(spark, awkward_dir):
     limited = backtests.mvo_position_limits(spark, awkward_dir)
     rows = limited.join(SIGNALS.load(spark, awkward_dir), KEY).toPandas()
