@@ -41,8 +41,9 @@ PANEL_KEY = ("date", "barrid")
 BY_SIGNAL = ("signal_name",)
 
 # Stacked panels are worked on across the securities of a date or along the dates of a security.
-CROSS_SECTION = ("signal_name", "date")
-HOLDING = ("signal_name", "barrid")
+# The more selective key leads, as in the windows that use these groups.
+CROSS_SECTION = ("date", "signal_name")
+HOLDING = ("barrid", "signal_name")
 
 # The asset panel holds these in percent. Everywhere else they are decimals.
 PERCENT_COLUMNS = ("return", "specific_risk")

@@ -3,20 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from alphaloom.conventions import HISTORY_END, HISTORY_START
-from alphaloom.operators.panel import drop_missing
-from alphaloom.operators.signals import (
-    SignalStep,
-    create_signal,
-    momentum,
-    screened_panel,
-    with_alpha,
-    with_signal,
-)
+from alphaloom.operators.signals import SignalStep, create_signal, momentum
 from alphaloom.plans.groups import stack
-from alphaloom.plans.workspace import concurrently, materialize, temporary_tables
+from alphaloom.plans.workspace import concurrently, temporary_tables
 from alphaloom.sources.assets import load_assets
 from alphaloom.sources.signal_store import write_signal
 from alphaloom.sources.tables import named
@@ -49,13 +40,11 @@ def run_create_signals(
     start: date = HISTORY_START,
     end: date = HISTORY_END,
 ) -> DataFrame:
-    """Write `<name>.parquet` for each signal step; the panel is loaded and screened only once."""
-    panel = screened_panel(load_assets(spark, assets_path, start, end))
-    stepped = [named(with_signal(panel, step), name) for name, step in signals.items()]
-    raw = materialize(stack(stepped), "raw-signals")
+    """Write a named signal table, `<name>.parquet`, for each signal step; return them stacked."""
+    assets = load_assets(spark, assets_path, start, end)
 
     def write(name: str) -> DataFrame:
-        scored = with_alpha(raw.where(F.col("signal_name") == name))
-        return write_signal(drop_missing(scored, "alpha"), f"{folder}/{name}.parquet")
+        table = named(create_signal(assets, signals[name]), name)
+        return write_signal(table, f"{folder}/{name}.parquet")
 
     return stack(concurrently(spark, write, signals))

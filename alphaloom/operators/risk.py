@@ -6,23 +6,25 @@ from pyspark.sql import functions as F
 from alphaloom.conventions import PANEL_KEY, Columns
 from alphaloom.functions.aggregates import total
 from alphaloom.functions.numeric import or_zero
-from alphaloom.operators.exposures import covariance_entries, distinct_dates, with_model_date
+from alphaloom.operators.exposures import (
+    covariance_entries,
+    distinct_dates,
+    factor_names,
+    with_exposures,
+    with_model_date,
+)
 from alphaloom.operators.panel import drop_missing
-from alphaloom.plans.groups import attach, side_by_side
+from alphaloom.plans.groups import attach, never_broadcast
 
 
 def portfolio_factor_exposures(
-    weights: DataFrame, exposures: DataFrame, model: DataFrame | None = None, by: Columns = ()
+    weights: DataFrame, exposures: DataFrame, by: Columns = ()
 ) -> DataFrame:
-    """Per date and factor, the weighted `exposure` of the holdings on the latest model date.
-
-    The model dates are those of `model`, by default those of the exposures themselves.
-    """
+    """Per date and factor, the weighted `exposure` of the holdings on the latest model date."""
     known = drop_missing(exposures, "exposure").withColumnRenamed("date", "model_date")
-    model_dates = distinct_dates(exposures if model is None else model)
     return (
-        with_model_date(drop_missing(weights, "weight"), model_dates)
-        .join(known, ["model_date", "barrid"])
+        with_model_date(drop_missing(weights, "weight"), distinct_dates(exposures))
+        .join(never_broadcast(known), ["model_date", "barrid"])
         .groupBy(*by, "date", "factor", "model_date")
         .agg(
             F.sum(F.col("weight") * F.col("exposure")).alias("exposure"),
@@ -42,31 +44,28 @@ def portfolio_risk_forecast(
 
     `risks` holds each security's decimal specific_risk by date.
     """
-    keys = [*by, "date"]
+    factors, weight = factor_names(factor_cov, "factor_1", "factor_2"), F.col("weight")
+    holdings = weights.join(risks.select(*PANEL_KEY, "specific_risk"), list(PANEL_KEY), "left")
+    own_risk = F.when(F.col("specific_risk") > 0, weight * F.col("specific_risk"))
+    loadings = F.array(*(total(weight * F.col("exposures")[i]) for i in range(len(factors))))
+    daily = (
+        with_exposures(holdings, exposures, factors, distinct_dates(factor_cov))
+        .groupBy(*by, "date", "model_date")
+        .agg(
+            F.map_from_arrays(F.lit(factors), loadings).cast("map<string, double>").alias("held"),
+            total(own_risk * own_risk).alias("specific_variance"),
+        )
+    )
 
     def add_entry(variance: Column, entry: Column) -> Column:
-        first, second = (F.try_element_at("held", entry[f"factor_{side}"]) for side in (1, 2))
+        first, second = (F.col("held")[entry[side]] for side in ("factor_1", "factor_2"))
         triangles = F.when(entry["factor_1"] == entry["factor_2"], 1).otherwise(2)
-        return variance + or_zero(triangles * first * second * entry["covariance"])
+        return variance + triangles * first * second * entry["covariance"]
 
-    held = (
-        portfolio_factor_exposures(weights, exposures, factor_cov, by)
-        .groupBy(*keys, "model_date")
-        .agg(F.map_from_entries(F.collect_list(F.struct("factor", "exposure"))).alias("held"))
-    )
-    common = attach(held, covariance_entries(factor_cov), ["model_date"]).select(
-        *keys, F.aggregate("covariances", F.lit(0.0), add_entry).alias("factor_variance")
-    )
-
-    own_risk = F.when(F.col("specific_risk") > 0, F.col("weight") * F.col("specific_risk"))
-    specific = (
-        weights.join(risks.select(*PANEL_KEY, "specific_risk"), list(PANEL_KEY), "left")
-        .groupBy(*keys)
-        .agg(total(own_risk * own_risk).alias("specific_variance"))
-    )
     variance = F.col("factor_variance") + F.col("specific_variance")
     return (
-        side_by_side([common, specific], keys)
-        .withColumn("factor_variance", or_zero("factor_variance"))
+        attach(daily, covariance_entries(factor_cov), ["model_date"])
+        .withColumn("factor_variance", or_zero(F.aggregate("covariances", F.lit(0.0), add_entry)))
+        .select(*by, "date", "factor_variance", "specific_variance")
         .withColumn("total_risk", F.when(variance >= 0, F.sqrt(variance)))
     )

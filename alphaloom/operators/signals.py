@@ -99,8 +99,11 @@ def screened_panel(assets: DataFrame, min_price: float = MIN_PRICE) -> DataFrame
     return percent_to_decimal(price_screen(assets, min_price).drop("previous_price"))
 
 
-def with_signal(panel: DataFrame, signal: SignalStep) -> DataFrame:
-    """Run a signal step on the `screened_panel`, and keep the rows that get a finite signal."""
+def raw_signal(
+    assets: DataFrame, signal: SignalStep = momentum, min_price: float = MIN_PRICE
+) -> DataFrame:
+    """The half of signal creation that runs along each security's history: rows with a `signal`."""
+    panel = screened_panel(assets, min_price)
     stepped = signal(panel)
     if missing := [name for name in [*panel.columns, "signal"] if name not in stepped.columns]:
         raise SchemaError(f"the signal step's result has no column {', '.join(missing)}")
@@ -108,13 +111,6 @@ def with_signal(panel: DataFrame, signal: SignalStep) -> DataFrame:
     return drop_missing(stepped.select(*panel.columns, value.alias("signal")), "signal")
 
 
-def raw_signal(
-    assets: DataFrame, signal: SignalStep = momentum, min_price: float = MIN_PRICE
-) -> DataFrame:
-    """The half of signal creation that runs along each security's history."""
-    return with_signal(screened_panel(assets, min_price), signal)
-
-
 def with_alpha(raw: DataFrame, ic: float = ASSUMED_IC, by: Columns = ()) -> DataFrame:
     """The half of signal creation that runs across each date: adds `score` and `alpha`."""
     scored = scale_alpha(cross_sectional_zscore(raw, by=by), ic)

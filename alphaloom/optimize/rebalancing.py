@@ -42,7 +42,7 @@ from alphaloom.plans.batches import (
     to_matrix,
     to_vectors,
 )
-from alphaloom.plans.groups import attach, wide_groups, with_block
+from alphaloom.plans.groups import attach, broadcast_if_few, wide_groups, with_block
 from alphaloom.plans.workspace import materialize
 from alphaloom.sources.tables import DOUBLE, doubles
 
@@ -92,6 +92,7 @@ def rebalanced_weights(
     memory = math.ceil(math.log(_FADED) / math.log(kept_share)) + 1 if kept_share else 1
     memory = min(memory, calendar.select("date").distinct().count())
     mixes = _mixes(_contributions(rows, by, memory), by, kept_share, 1 / (gamma + trade_aversion))
+    mixes = broadcast_if_few(mixes, calendar, keys, len(BASIS) + 1)
     return _replay(attach(rows, mixes, keys), by, kept_share)
 
 

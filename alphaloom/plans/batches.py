@@ -41,14 +41,14 @@ def map_groups(
     The keys must not be null, and groups must be bounded: either they are single securities'
     histories, or `df` comes from `with_block`, and each block then counts as a group.
     """
-    keys = _with_block_key(df, keys)
+    keys = _with_block_key(df, keys)[::-1]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, keys):
             yield from kernel(table, run_starts(table, keys)).to_batches()
 
     gathered = df.repartition(*keys) if keys else df.repartition(1)
-    return gathered.sortWithinPartitions(*reversed(keys), *order).mapInArrow(run, schema)
+    return gathered.sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
 
 def _with_block_key(df: DataFrame, keys: Columns) -> list[str]:

@@ -22,15 +22,20 @@ BLOCK = "_block"
 
 
 def drop_copies(rows: DataFrame, cluster_by: Columns = ()) -> DataFrame:
-    """Keep one of each set of equal rows.
+    """Keep one of each set of copies. Rows that are not copies must differ in more than doubles.
 
     `cluster_by` names the keys of the caller's next window or join. If no group of those keys is
-    hot, a single shuffle serves both purposes. If one is, be it from copies or from sheer width,
-    copies are dropped map-side and the rest is spread over all tasks.
+    hot, one shuffle and one sort serve both purposes. If one is, be it from copies or from sheer
+    width, copies are dropped map-side and the rest is spread over all tasks.
     """
-    if cluster_by and not sizing.has_hot_group(rows, cluster_by):
-        rows = rows.repartition(*cluster_by)
-    return rows.distinct()
+    if not cluster_by or sizing.has_hot_group(rows, cluster_by):
+        return rows.distinct()
+    measures = [name for name, kind in rows.dtypes if kind == "double"]
+    labels = dict.fromkeys(name for name in [*cluster_by, *rows.columns] if name not in measures)
+    # Spark aggregates a struct by sorting rather than hashing, and the next step reuses the order.
+    grouped = rows.repartition(*cluster_by).groupBy(*labels)
+    once = grouped.agg(F.first(F.struct(*measures)).alias("_measures"))
+    return once.select(*labels, "_measures.*").select(*rows.columns)
 
 
 def attach(df: DataFrame, figures: DataFrame, keys: Columns, how: str = "left") -> DataFrame:
@@ -60,6 +65,11 @@ def broadcast_if_few(
     return F.broadcast(figures) if keys and _few(rows, keys, n_values) else figures
 
 
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting a growing table just because its files are well compressed."""
+    return df.hint("shuffle_hash" if sizing.fits_one_task(df) else "merge")
+
+
 def _few(rows: DataFrame, keys: Columns, n_values: int) -> bool:
     bounded = list(keys) == ["date"] or sizing.fits_one_task(rows)
     return bounded or sizing.has_few_groups(rows, keys, n_values)

@@ -46,10 +46,15 @@ def groups_known_to_fit(df: DataFrame, keys: Columns) -> bool:
     return clustered is not None or fits_one_task(df)
 
 
+def may_broadcast(spark: SparkSession, n_values: int) -> bool:
+    """Whether so many values may be sent to every executor."""
+    return n_values <= _setting(spark, BROADCAST_VALUES_SETTING)
+
+
 def has_few_groups(df: DataFrame, keys: Columns, values_per_group: int) -> bool:
     """Whether a table with a row per group is small enough to broadcast, by an exact count."""
-    allowed = _setting(df.sparkSession, BROADCAST_VALUES_SETTING) // (len(keys) + values_per_group)
-    return df.select(*keys).distinct().count() <= allowed
+    n_groups = df.select(*keys).distinct().count()
+    return may_broadcast(df.sparkSession, n_groups * (len(keys) + values_per_group))
 
 
 def sample_of_keys(panel: DataFrame, stride: int | None = None) -> tuple[DataFrame, Column]:

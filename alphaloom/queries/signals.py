@@ -7,6 +7,7 @@ from alphaloom.conventions import BY_SIGNAL, PANEL_KEY
 from alphaloom.jobs import maintenance, signal_creation, training
 from alphaloom.operators import scores, signals
 from alphaloom.operators.panel import percent_to_decimal
+from alphaloom.plans.groups import never_broadcast
 from alphaloom.plans.workspace import materialize, scratch_path
 from alphaloom.queries.inputs import (
     panel_values,
@@ -58,7 +59,8 @@ def refresh_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     before = maintenance.build_signal(spark, assets_path, path)
     before = materialize(before.select(*PANEL_KEY, F.col("alpha").alias("old_alpha")), "old-alphas")
     after = maintenance.refresh_signal(spark, assets_path, ASSET_UPDATES.path_in(data_dir), path)
-    return after.select(*PANEL_KEY, "signal", "alpha").join(before, list(PANEL_KEY), "left")
+    after = after.select(*PANEL_KEY, "signal", "alpha")
+    return after.join(never_broadcast(before), list(PANEL_KEY), "left")
 
 
 def signal_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from alphaloom.conventions import HISTORY_END, HISTORY_START, PANEL_KEY, Columns
 from alphaloom.operators.panel import percent_to_decimal
-from alphaloom.plans.groups import drop_copies
-from alphaloom.plans.sizing import fits_one_task
+from alphaloom.plans.groups import drop_copies, never_broadcast
 from alphaloom.sources.tables import ASSETS
 
 MARKET_COLUMNS = ("ticker", "price", "return", "specific_risk", "predicted_beta")
@@ -45,9 +44,7 @@ def load_assets(
 def asset_values(spark: SparkSession, path: str, *columns: str) -> DataFrame:
     """Numeric columns of the whole panel as decimals, for looking up by date and security.
 
-    Copies are dropped by key, so a join on the key reuses that shuffle. The hint stops Spark from
-    broadcasting a panel just because its files are well compressed.
+    Copies are dropped by key, so a join on the key reuses that shuffle.
     """
-    rows = ASSETS.scan(spark, path, columns)
-    strategy = "shuffle_hash" if fits_one_task(rows) else "merge"
-    return percent_to_decimal(rows.dropDuplicates(PANEL_KEY)).hint(strategy)
+    rows = ASSETS.scan(spark, path, columns).dropDuplicates(PANEL_KEY)
+    return never_broadcast(percent_to_decimal(rows))

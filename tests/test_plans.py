@@ -187,3 +187,10 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
 )
 def test_dropping_copies_costs_no_shuffle_of_its_own(spark, data_dir, query, shuffles):
     assert executed_plan(query(spark, data_dir)).count("Exchange hashpartitioning") == shuffles
+
+
+@pytest.mark.parametrize(
+    "query", [signals.momentum, backtests.mvo_neutral, portfolios.weight_changes]
+)
+def test_dropping_copies_costs_no_sort_of_its_own(spark, data_dir, query):
+    assert executed_plan(query(spark, data_dir)).count(" Sort [") == 1
