@@ -1,12 +1,10 @@
 """Intermediate tables in the cluster's shared folder, and jobs that run side by side."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -19,20 +17,15 @@ _made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path under `spark.checkpoint.dir`, which every executor can reach."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if spark.sparkContext.master.split("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = _single_machine_root()
+    """A new path that every executor can reach: under `spark.checkpoint.dir`, or the warehouse."""
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     return f"{root.rstrip('/')}/alphaloom/{label}-{uuid.uuid4().hex}"
 
 
-@cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="alphaloom-")
-
-
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute `df` once into the shared folder, where it survives the loss of any executor."""
     folder = Folder(df.sparkSession, scratch_path(df.sparkSession, label))

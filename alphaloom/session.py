@@ -1,7 +1,19 @@
 """A Spark session with settings that suit this library. No result depends on them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+# Keeps a stream's state on the executors' disks, with a fixed allowance of memory for all of it.
+DISK_BACKED_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -11,10 +23,6 @@ _DEFAULTS = {
     # Reports run many small queries. One class loader and a larger cache save compiling them anew.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The ids that the feed monitor has seen must not have to fit in the executors' memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
@@ -24,3 +32,19 @@ def build_session(
     """Return the active session, or start one. Without `master`, spark-submit decides."""
     builder = SparkSession.builder.appName("alphaloom").config(map=_DEFAULTS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
+    """Apply settings for the length of a block. A stream that starts in it keeps them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
