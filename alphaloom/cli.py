@@ -43,7 +43,7 @@ _COMMANDS = {
 }
 
 _BUILT_IN_SIGNALS = {
-    step.__name__: step for step in (signals.momentum, signals.reversal, signals.low_volatility)
+    step.__name__: step for step in (signals.trailing_return, signals.reversal, signals.low_volatility)
 }
 
 

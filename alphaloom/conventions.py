@@ -9,10 +9,10 @@ HISTORY_END = date(2024, 12, 31)
 SAMPLE_CUTOFF = date(2018, 1, 1)
 TRADING_DAYS = 252
 
-# Signal creation: price floor, momentum window and gap in rows, and the assumed skill.
+# Signal creation: price floor, the trailing return's window and gap in rows, and assumed skill.
 MIN_PRICE = 5.0
-MOMENTUM_WINDOW = 230
-MOMENTUM_SKIP = 22
+TRAILING_WINDOW = 230
+TRAILING_SKIP = 22
 ASSUMED_IC = 0.05
 
 # Reports: number of quantile portfolios and of histogram bins.

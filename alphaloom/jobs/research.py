@@ -21,7 +21,7 @@ from alphaloom.jobs.portfolio_report import run_portfolio_report
 from alphaloom.jobs.quantile_report import REQUIRED_COLUMNS, run_quantile_report
 from alphaloom.jobs.signal_creation import run_create_signal
 from alphaloom.operators import profile, quantiles
-from alphaloom.operators.signals import SignalStep, create_signal, momentum
+from alphaloom.operators.signals import SignalStep, create_signal, trailing_return
 from alphaloom.plans.groups import side_by_side
 from alphaloom.plans.workspace import compact, materialize, save, save_all, temporary_tables
 from alphaloom.sources.assets import load_assets
@@ -45,7 +45,7 @@ def run_decile_research(
     out_dir: str,
     start: date = HISTORY_START,
     end: date = HISTORY_END,
-    signal: SignalStep = momentum,
+    signal: SignalStep = trailing_return,
 ) -> dict[str, DataFrame]:
     """Study a new signal, from the raw panel to the returns of its deciles.
 
@@ -69,7 +69,7 @@ def run_workflow(
     assets_path: str,
     out_dir: str,
     factors_path: str | None = None,
-    signal: SignalStep = momentum,
+    signal: SignalStep = trailing_return,
     num_bins: int = NUM_BINS,
     gamma: float = GAMMA,
     constraints: Columns = NEUTRAL,

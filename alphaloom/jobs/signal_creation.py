@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from alphaloom.conventions import HISTORY_END, HISTORY_START
-from alphaloom.operators.signals import SignalStep, create_signal, momentum
+from alphaloom.operators.signals import SignalStep, create_signal, trailing_return
 from alphaloom.plans.groups import stack
 from alphaloom.plans.workspace import concurrently, temporary_tables
 from alphaloom.sources.assets import load_assets
@@ -20,7 +20,7 @@ def run_create_signal(
     signal_path: str,
     start: date = HISTORY_START,
     end: date = HISTORY_END,
-    signal: SignalStep = momentum,
+    signal: SignalStep = trailing_return,
     signal_name: str | None = None,
 ) -> DataFrame:
     """Turn the asset panel into a stored table of signals, scores and alphas.

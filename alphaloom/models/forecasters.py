@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alphaloom.conventions import MOMENTUM_SKIP, MOMENTUM_WINDOW, PANEL_KEY, SAMPLE_CUTOFF
+from alphaloom.conventions import TRAILING_SKIP, TRAILING_WINDOW, PANEL_KEY, SAMPLE_CUTOFF
 from alphaloom.functions.calendar import sample_of
 from alphaloom.functions.numeric import add_up, double_array, or_zero
 from alphaloom.functions.windows import history, so_far
@@ -34,7 +34,7 @@ def training_examples(assets: DataFrame, cutoff: date = SAMPLE_CUTOFF) -> DataFr
     The features are the mean returns of the last day, of the rest of the last month and of the
     rest of the last year. The target is the row's return less the mean of its date's examples.
     """
-    oldest = MOMENTUM_SKIP + MOMENTUM_WINDOW - 1
+    oldest = TRAILING_SKIP + TRAILING_WINDOW - 1
 
     def mean_over(nearest: int, farthest: int) -> Column:
         up_to, before = (F.lag("_total", back).over(history()) for back in (nearest, farthest + 1))
@@ -47,8 +47,8 @@ def training_examples(assets: DataFrame, cutoff: date = SAMPLE_CUTOFF) -> DataFr
             *PANEL_KEY,
             "return",
             F.lag("return").over(history()).alias("last_day"),
-            mean_over(2, MOMENTUM_SKIP - 1).alias("last_month"),
-            mean_over(MOMENTUM_SKIP, oldest).alias("last_year"),
+            mean_over(2, TRAILING_SKIP - 1).alias("last_month"),
+            mean_over(TRAILING_SKIP, oldest).alias("last_year"),
             (F.row_number().over(history()) > oldest).alias("_ready"),
         )
     )

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alphaloom.conventions import ASSUMED_IC, MIN_PRICE, MOMENTUM_SKIP, MOMENTUM_WINDOW, Columns
+from alphaloom.conventions import ASSUMED_IC, MIN_PRICE, TRAILING_SKIP, TRAILING_WINDOW, Columns
 from alphaloom.errors import SchemaError, SettingError
 from alphaloom.functions.numeric import add_up, finite, or_zero, present
 from alphaloom.functions.windows import history, so_far
@@ -58,14 +58,14 @@ def with_trailing_sums(
 
 
 def rolling_sum(
-    df: DataFrame, col: str, window: int = MOMENTUM_WINDOW, name: str = "signal", by: Columns = ()
+    df: DataFrame, col: str, window: int = TRAILING_WINDOW, name: str = "signal", by: Columns = ()
 ) -> DataFrame:
     """Add the sum of each security's last `window` values; null unless all of them are present."""
     return with_trailing_sums(df, {name: F.col(col)}, window, by=by)
 
 
 def lag_signal(
-    df: DataFrame, col: str = "signal", periods: int = MOMENTUM_SKIP, by: Columns = ()
+    df: DataFrame, col: str = "signal", periods: int = TRAILING_SKIP, by: Columns = ()
 ) -> DataFrame:
     """Replace a column by its value `periods` rows earlier in the security's history."""
     if periods < 0:
@@ -73,7 +73,7 @@ def lag_signal(
     return df.withColumn(col, F.lag(col, periods).over(history(by))) if periods else df
 
 
-def momentum(df: DataFrame, window: int = MOMENTUM_WINDOW, skip: int = MOMENTUM_SKIP) -> DataFrame:
+def trailing_return(df: DataFrame, window: int = TRAILING_WINDOW, skip: int = TRAILING_SKIP) -> DataFrame:
     """The log return of the past year less its last month (Jegadeesh and Titman 1993)."""
     summed = with_trailing_sums(log_returns(df), {"signal": F.col("log_return")}, window, skip)
     return summed.drop("log_return")
@@ -81,7 +81,7 @@ def momentum(df: DataFrame, window: int = MOMENTUM_WINDOW, skip: int = MOMENTUM_
 
 def reversal(df: DataFrame, window: int = 21) -> DataFrame:
     """Minus the log return of the past month: recent losers tend to bounce back."""
-    return momentum(df, window, skip=1).withColumn("signal", -F.col("signal"))
+    return trailing_return(df, window, skip=1).withColumn("signal", -F.col("signal"))
 
 
 def low_volatility(df: DataFrame, window: int = 63) -> DataFrame:
@@ -100,7 +100,7 @@ def screened_panel(assets: DataFrame, min_price: float = MIN_PRICE) -> DataFrame
 
 
 def raw_signal(
-    assets: DataFrame, signal: SignalStep = momentum, min_price: float = MIN_PRICE
+    assets: DataFrame, signal: SignalStep = trailing_return, min_price: float = MIN_PRICE
 ) -> DataFrame:
     """The half of signal creation that runs along each security's history: rows with a `signal`."""
     panel = screened_panel(assets, min_price)
@@ -119,7 +119,7 @@ def with_alpha(raw: DataFrame, ic: float = ASSUMED_IC, by: Columns = ()) -> Data
 
 def create_signal(
     assets: DataFrame,
-    signal: SignalStep = momentum,
+    signal: SignalStep = trailing_return,
     min_price: float = MIN_PRICE,
     ic: float = ASSUMED_IC,
 ) -> DataFrame:
@@ -129,7 +129,7 @@ def create_signal(
 
 
 def signal_funnel(
-    assets: DataFrame, signal: SignalStep = momentum, min_price: float = MIN_PRICE
+    assets: DataFrame, signal: SignalStep = trailing_return, min_price: float = MIN_PRICE
 ) -> DataFrame:
     """Per date, how many securities are left after each step from listing to optimisation."""
     listed = assets.groupBy("date").agg(

@@ -190,7 +190,7 @@ def portfolio_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def research_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all four steps on momentum, from the raw panel on, and return their headline figures."""
+    """Run all four steps on the trailing return, and return their headline figures."""
     return run_workflow(
         spark, ASSETS.path_in(data_dir), scratch_path(spark, "workflow"), FACTORS.path_in(data_dir)
     )

@@ -121,7 +121,7 @@ def quantile_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decile_research(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the exploratory study of momentum, and return its daily decile returns."""
+    """Write the exploratory study of the trailing return, and return its daily decile returns."""
     study = run_decile_research(
         spark,
         ASSETS.path_in(data_dir),

@@ -31,14 +31,14 @@ def lag_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.lag_signal(signals_by_security(spark, data_dir, "signal"), by=BY_SIGNAL)
 
 
-def momentum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw momentum on every tradable row, before any screen or scoring."""
+def trailing_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw trailing return on every tradable row, before any screen or scoring."""
     returns = percent_to_decimal(tradable_panel(spark, data_dir, "return"))
-    return signals.momentum(returns).select(*PANEL_KEY, "signal")
+    return signals.trailing_return(returns).select(*PANEL_KEY, "signal")
 
 
 def create_signal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table of momentum signals, scores and alphas."""
+    """The stored table of trailing-return signals, scores and alphas."""
     return signal_creation.run_create_signal(
         spark, ASSETS.path_in(data_dir), scratch_path(spark, "signal")
     )
@@ -54,7 +54,7 @@ def custom_signal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_signal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored momentum table after the vendor's updates, beside each row's alpha before them."""
+    """A stored trailing-return table after the vendor's updates, beside each row's alpha before them."""
     assets_path, path = ASSETS.path_in(data_dir), scratch_path(spark, "signal")
     before = maintenance.build_signal(spark, assets_path, path)
     before = materialize(before.select(*PANEL_KEY, F.col("alpha").alias("old_alpha")), "old-alphas")
@@ -64,7 +64,7 @@ def refresh_signal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signal_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per date, the securities that survive each step of creating the momentum signal."""
+    """Per date, the securities that survive each step of creating the trailing-return signal."""
     columns = ["price", "return", "specific_risk", "predicted_beta", "in_universe"]
     listed = load_assets(spark, ASSETS.path_in(data_dir), in_universe=False, columns=columns)
     return signals.signal_funnel(listed)

@@ -63,7 +63,7 @@ LAG_SIGNAL = f"""
         lag(signal, 22) OVER (PARTITION BY signal_name, barrid ORDER BY date) AS signal
     FROM {SIGNALS}"""
 
-MOMENTUM = f"SELECT date, barrid, {_PAST_YEAR} AS signal FROM ({LOG_RETURNS})"
+TRAILING_RETURN = f"SELECT date, barrid, {_PAST_YEAR} AS signal FROM ({LOG_RETURNS})"
 
 CREATE_SIGNAL = f"SELECT * FROM {_signal_table(TRADABLE)}"
 

@@ -23,7 +23,7 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_create_signal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The momentum table, kept current while panel rows arrive."""
+    """The trailing-return table, kept current while panel rows arrive."""
     live = LiveSignal(spark, scratch_path(spark, "live-signal"))
     return live.catch_up(ASSETS.path_in(data_dir)).select(*PANEL_KEY, "signal", "score", "alpha")
 

@@ -8,14 +8,14 @@ from alphaloom.conventions import (
     BY_SIGNAL,
     GAMMA,
     MIN_PRICE,
-    MOMENTUM_SKIP,
-    MOMENTUM_WINDOW,
+    TRAILING_SKIP,
+    TRAILING_WINDOW,
     NEUTRAL,
     Columns,
 )
 from alphaloom.jobs.maintenance import MaintainedSignal
 from alphaloom.operators.information import daily_signal_health
-from alphaloom.operators.signals import SignalStep, momentum
+from alphaloom.operators.signals import SignalStep, trailing_return
 from alphaloom.operators.updates import earliest_changes
 from alphaloom.optimize.mean_variance import optimal_weights
 from alphaloom.optimize.problem import check_settings, input_columns
@@ -40,12 +40,12 @@ class LiveSignal(LiveTable):
         self,
         spark: SparkSession,
         folder: str,
-        signal: SignalStep = momentum,
+        signal: SignalStep = trailing_return,
         lookback: int | None = None,
     ):
         super().__init__(spark, folder)
-        if lookback is None and signal is momentum:
-            lookback = MOMENTUM_WINDOW + MOMENTUM_SKIP - 1
+        if lookback is None and signal is trailing_return:
+            lookback = TRAILING_WINDOW + TRAILING_SKIP - 1
         # A price above the floor lets the next row through the screen, so one more is needed.
         self._lead_in = None if lookback is None else lookback + 1
         self._arrivals = self.table("arrivals", ASSETS.schema(MARKET_COLUMNS))

@@ -78,8 +78,8 @@ def test_rolling_sum_keeps_no_trace_of_values_that_have_left_the_window(spark):
     assert sums[1] == sums[5] == approx(0.3, abs=1e-16)
 
 
-def test_momentum_first_appears_on_the_252nd_row(spark):
-    values = column(signals.momentum(one_security(spark, "return", [0.01] * 253)), "signal")
+def test_trailing_return_first_appears_on_the_252nd_row(spark):
+    values = column(signals.trailing_return(one_security(spark, "return", [0.01] * 253)), "signal")
     assert values[:251] == [None] * 251
     assert values[251:] == approx([230 * math.log(1.01)] * 2)
 

@@ -175,7 +175,7 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [
-        (signals.momentum, 1),
+        (signals.trailing_return, 1),
         (signals.score_signals, 1),
         (signals.winsorized_scores, 1),
         (information.daily_ics, 1),
@@ -190,7 +190,7 @@ def test_dropping_copies_costs_no_shuffle_of_its_own(spark, data_dir, query, shu
 
 
 @pytest.mark.parametrize(
-    "query", [signals.momentum, backtests.mvo_neutral, portfolios.weight_changes]
+    "query", [signals.trailing_return, backtests.mvo_neutral, portfolios.weight_changes]
 )
 def test_dropping_copies_costs_no_sort_of_its_own(spark, data_dir, query):
     assert executed_plan(query(spark, data_dir)).count(" Sort [") == 1
