@@ -4,10 +4,15 @@ import math
 import operator
 from collections.abc import Iterable
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A value is split into multiples of these units, 40 bits apart. Thousands of such parts add up
+# in a double without any loss.
+_EXACT_UNITS = (2.0**20, 2.0**-20, 2.0**-60)
+
 
 def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -33,6 +38,15 @@ def add_up(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
+def exact_parts(value: Column) -> list[Column]:
+    """Parts that add up to the value, and whose running totals are free of rounding."""
+    parts = []
+    for unit in _EXACT_UNITS:
+        parts.append(F.rint(value * (1 / unit)) * unit)
+        value = value - parts[-1]
+    return parts
+
+
 def present(*columns: str) -> Column:
     """True where none of the columns is null."""
     return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
@@ -45,7 +59,11 @@ def dot(left: str, right: str, length: int) -> Column:
     There a long sum would make one method too large for the JVM to compile, and ten times slower.
     """
     zero = "aggregate(array(), 0d, (so_far, item) -> so_far)"
-    return F.expr(" + ".join([zero, *(f"{left}[{i}] * {right}[{i}]" for i in range(length))]))
+    terms = [zero, *(f"{left}[{i}] * {right}[{i}]" for i in range(length))]
+    # Nested in groups, so that thousands of terms do not overflow the planner's stack.
+    while len(terms) > 1:
+        terms = [f"({' + '.join(group)})" for group in batched(terms, 16)]
+    return F.expr(terms[0])
 
 
 def double_array(values: Iterable[float]) -> Column:

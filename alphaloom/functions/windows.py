@@ -1,6 +1,7 @@
-"""Windows. Those along time count rows, not calendar days, and hold at most one row per date."""
+"""Windows. Unless they say otherwise, those along time count rows, one per date, not days."""
 
 from pyspark.sql import Window, WindowSpec
+from pyspark.sql import functions as F
 
 from alphaloom.conventions import Columns
 
@@ -33,3 +34,9 @@ def before(by: Columns = ()) -> WindowSpec:
 def trailing(rows: int, by: Columns = ()) -> WindowSpec:
     """The last `rows` rows of a daily series, the current one included."""
     return along_time(by).rowsBetween(1 - rows, Window.currentRow)
+
+
+def earlier_days(gap: int = 1) -> WindowSpec:
+    """All of a security's rows that lie at least `gap` calendar days before the current one."""
+    by_day = across(["barrid"]).orderBy(F.unix_date("date"))
+    return by_day.rangeBetween(Window.unboundedPreceding, -gap)

@@ -8,6 +8,7 @@ A security's history, by contrast, has at most one row per date. Windows along t
 the calendar, and so are tables with one row per date.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -78,14 +79,27 @@ def _few(rows: DataFrame, keys: Columns, n_values: int) -> bool:
 def with_aggregates(rows: DataFrame, keys: Columns, *passes: dict[str, Column]) -> DataFrame:
     """Add aggregates of each row's group as columns. A pass may use those of the passes before.
 
-    Groups that are known to fit a task get a window. All others are aggregated and joined back,
-    which reads the rows once more per pass but never brings a group together.
+    Groups that are known to fit a task get a window. Others are aggregated and joined back, which
+    never brings a group together but reads the rows once more per pass. So where there are several
+    passes, only the wide groups go that way.
     """
     if sizing.groups_known_to_fit(rows, keys):
-        for aggregates in passes:
-            rows = rows.withColumns({n: a.over(across(keys)) for n, a in aggregates.items()})
-        return rows
+        return _by_windows(rows, keys, passes)
+    if len(passes) == 1:
+        return _by_joins(rows, keys, passes)
+    if (wide := wide_groups(rows, keys)) is None:
+        return _by_windows(rows, keys, passes)
+    narrow, broad = split_off(rows, wide, keys)
+    return _by_windows(narrow, keys, passes).unionByName(_by_joins(broad, keys, passes))
 
+
+def _by_windows(rows: DataFrame, keys: Columns, passes: Sequence[dict[str, Column]]) -> DataFrame:
+    for aggregates in passes:
+        rows = rows.withColumns({n: a.over(across(keys)) for n, a in aggregates.items()})
+    return rows
+
+
+def _by_joins(rows: DataFrame, keys: Columns, passes: Sequence[dict[str, Column]]) -> DataFrame:
     few = _few(rows, keys, sum(map(len, passes)))
     result, known = rows, {}
     for aggregates in passes:
@@ -125,6 +139,16 @@ def wide_groups(panel: DataFrame, keys: Columns) -> DataFrame | None:
     return None if wide.isEmpty() else wide
 
 
+def split_off(rows: DataFrame, groups: DataFrame, keys: Columns) -> tuple[DataFrame, DataFrame]:
+    """The rows outside some wide groups, and those within them, stored for their longer plan.
+
+    Each such group overfills a task, so there are few enough of them to broadcast.
+    """
+    listed = F.broadcast(groups.select(*keys))
+    within = materialize(attach(rows, listed, keys, "left_semi").select(*rows.columns), "wide-rows")
+    return attach(rows, listed, keys, "left_anti").select(*rows.columns), within
+
+
 def with_block(panel: DataFrame, wide: DataFrame | None) -> DataFrame:
     """If there are `wide_groups`, add the column that deals their securities over blocks."""
     if wide is None:

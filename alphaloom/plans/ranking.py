@@ -16,7 +16,7 @@ from alphaloom.conventions import PANEL_KEY, Columns
 from alphaloom.functions.numeric import or_zero
 from alphaloom.functions.windows import across
 from alphaloom.plans import sizing
-from alphaloom.plans.groups import attach
+from alphaloom.plans.groups import attach, split_off
 from alphaloom.plans.workspace import materialize
 
 # A group as large as a task should take is cut this often, because random slices are uneven.
@@ -43,10 +43,21 @@ def with_ranks(panel: DataFrame, keys: Columns, columns: Columns) -> DataFrame:
     """
     cuts = _find_cuts(panel, keys, columns)
     if cuts is None:
-        for column in columns:
-            panel = panel.withColumns(_local_ranks(keys, column))
-        return panel
+        return _ranked_whole(panel, keys, columns)
+    if not keys:
+        return _ranked_in_slices(panel, keys, columns, cuts)
+    narrow, broad = split_off(panel, cuts.table, keys)
+    in_slices = _ranked_in_slices(broad, keys, columns, cuts)
+    return _ranked_whole(narrow, keys, columns).unionByName(in_slices)
 
+
+def _ranked_whole(panel: DataFrame, keys: Columns, columns: Columns) -> DataFrame:
+    for column in columns:
+        panel = panel.withColumns(_local_ranks(keys, column))
+    return panel
+
+
+def _ranked_in_slices(panel: DataFrame, keys: Columns, columns: Columns, cuts: _Cuts) -> DataFrame:
     sliced = ranked = _with_slices(panel, keys, columns, cuts)
     for column in columns:
         slice_keys = [*keys, f"_{column}_slice"]

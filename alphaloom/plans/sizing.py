@@ -1,9 +1,12 @@
 """Measuring a table before choosing a plan for it. A measurement never affects a result."""
 
 import re
+from functools import lru_cache
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from alphaloom.conventions import PANEL_KEY, Columns
 from alphaloom.functions.numeric import or_zero
@@ -24,26 +27,44 @@ def rows_per_task(spark: SparkSession) -> int:
     return _setting(spark, ROWS_PER_TASK_SETTING)
 
 
-def estimated_rows(df: DataFrame) -> int:
-    """A rough number of rows from Spark's own estimate of the size. It costs no job."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) // _STORED_BYTES_PER_ROW
+def fits_one_task(df: DataFrame) -> bool:
+    """Whether even the whole table needs no splitting.
 
+    Spark's estimate of the size can only rule that out, since a flood of copies compresses to next
+    to nothing. Where it is small, the rows behind the table are counted.
+    """
+    limit = rows_per_task(df.sparkSession)
+    n_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if n_bytes > limit * _STORED_BYTES_PER_ROW:
+        return False
+    files = tuple(sorted(df.inputFiles()))
+    is_parquet = files and all(name.endswith(".parquet") for name in files)
+    return (_stored_rows(df.sparkSession, files) if is_parquet else df.count()) <= limit
 
-def fits_one_task(df: DataFrame) -> bool:
-    """Whether even the whole table needs no splitting."""
-    return estimated_rows(df) <= rows_per_task(df.sparkSession)
+
+@lru_cache(maxsize=64)
+def _stored_rows(spark: SparkSession, uris: tuple[str, ...]) -> int:
+    """The rows of some Parquet files. Without columns, only their footers are read."""
+    without_wildcards = (re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris)
+    return spark.read.schema(StructType()).parquet(*without_wildcards).count()
 
 
 def groups_known_to_fit(df: DataFrame, keys: Columns) -> bool:
-    """Whether it is clear without a job that no group would overload a task.
+    """Whether it is clear without sampling that no group would overload a task.
 
-    That is so if the table is small, or if its rows are already partitioned by some of the keys.
+    That is so if the rows are already partitioned by some of the keys, or if the table is small.
     """
-    layout = df._jdf.queryExecution().sparkPlan().outputPartitioning().toString()
-    any_key = "|".join(map(re.escape, keys))
-    clustered = re.fullmatch(rf"hashpartitioning\((({any_key})#\w+, )+\d+\)", layout)
-    return clustered is not None or fits_one_task(df)
+    clustered_by = _partition_columns(df)
+    return (bool(clustered_by) and clustered_by <= set(keys)) or fits_one_task(df)
+
+
+def _partition_columns(df: DataFrame) -> set[str | None]:
+    """The columns by whose hash the rows are partitioned; None stands for any other expression."""
+    layout = df._jdf.queryExecution().sparkPlan().outputPartitioning()
+    if layout.getClass().getSimpleName() != "HashPartitioning":
+        return set()
+    keys = [layout.expressions().apply(i) for i in range(layout.expressions().size())]
+    return {key.name() if key.nodeName() == "AttributeReference" else None for key in keys}
 
 
 def may_broadcast(spark: SparkSession, n_values: int) -> bool:

@@ -26,11 +26,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/alphaloom/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_path(spark: SparkSession, label: str) -> str:
+    """A `scratch_path` that is deleted with the surrounding `temporary_tables`, if any."""
+    folder = Folder(spark, scratch_path(spark, label))
+    _made_in_scope.get([]).append(folder)
+    return folder.path
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute `df` once into the shared folder, where it survives the loss of any executor."""
-    folder = Folder(df.sparkSession, scratch_path(df.sparkSession, label))
-    _made_in_scope.get([]).append(folder)
-    return save(df, folder.path)
+    return save(df, temporary_path(df.sparkSession, label))
 
 
 def compact(df: DataFrame) -> DataFrame:
