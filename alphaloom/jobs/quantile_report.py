@@ -1,6 +1,7 @@
 """Step 2 of the workflow: evaluate signals by their equal-weight quantile portfolios."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from alphaloom.conventions import (
 from alphaloom.operators import information, profile, quantiles
 from alphaloom.operators.panel import drop_missing, sample_split
 from alphaloom.plans.groups import drop_copies
-from alphaloom.plans.workspace import compact, materialize, save_all, temporary_tables
+from alphaloom.plans.workspace import compact, concurrently, materialize, save_all, temporary_tables
 from alphaloom.sources.signal_store import scan_signal
 from alphaloom.sources.tables import FACTORS, require_rows
 
@@ -51,11 +52,12 @@ def quantile_report(
     """The report's tables by name. The regression is included if `factors` are given."""
     rows = sample_split(drop_missing(signal, "alpha"), sample, cutoff)
     rows = materialize(rows.select(*by, *PANEL_KEY, *REQUIRED_COLUMNS), "signal")
-    tables = {
-        "signal_stats": profile.signal_stats(rows, by=by),
-        "histogram": profile.signal_histogram(rows, by=by),
-        **evaluation_tables(rows, num_bins, by),
-    }
+    parts = [
+        partial(profile.signal_profile, rows, by=by),
+        partial(evaluation_tables, rows, num_bins, by),
+    ]
+    distribution, evaluation = concurrently(rows.sparkSession, lambda part: part(), parts)
+    tables = distribution | evaluation
     if factors is not None:
         wide = tables["daily_returns"]
         tables["regression"] = quantiles.quantile_factor_regression(wide, factors, by=by)

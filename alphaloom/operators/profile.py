@@ -3,18 +3,20 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.conventions import HISTOGRAM_BINS, SAMPLE_CUTOFF, Columns
-from alphaloom.functions.aggregates import differ, precise_mean
+from alphaloom.functions.aggregates import precise_mean
 from alphaloom.functions.calendar import each_sample, month_label, sample_of, year_label
 from alphaloom.functions.numeric import or_zero
 from alphaloom.operators.panel import drop_missing
-from alphaloom.plans.groups import attach, side_by_side
-from alphaloom.plans.selection import summary_with_quantiles
+from alphaloom.plans.groups import attach, broadcast_if_few, side_by_side
+from alphaloom.plans.selection import Selection
+from alphaloom.plans.workspace import materialize
 
 _QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+_STATS = ("n_obs", "mean_value", "std_value", "min_value", *_QUARTILES, "max_value")
 
 # A value this many bin widths below an edge counts as lying on it.
 _EDGE_TOLERANCE = 1e-7
@@ -51,15 +53,8 @@ def sample_coverage(df: DataFrame, cutoff: date = SAMPLE_CUTOFF, by: Columns = (
 
 def signal_stats(df: DataFrame, column: str = "signal", by: Columns = ()) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of a panel column over all dates."""
-    moments = {
-        "mean_value": precise_mean(column),
-        "std_value": F.stddev_samp(column),
-        "min_value": F.min(column),
-        "max_value": F.max(column),
-    }
-    return summary_with_quantiles(drop_missing(df, column), by, column, _QUARTILES, moments).select(
-        *by, "n_obs", "mean_value", "std_value", "min_value", *_QUARTILES, "max_value"
-    )
+    selection = _quartiles(column, by)
+    return selection.summary(selection.counts(drop_missing(df, column))).select(*by, *_STATS)
 
 
 def signal_histogram(
@@ -70,18 +65,54 @@ def signal_histogram(
     The last bin includes its upper edge. A constant column is given a range of 1.
     """
     values = drop_missing(df, column)
-    margin = F.when(differ(column), 0.0).otherwise(0.5)
-    lowest, highest = F.min(column) - margin, F.max(column) + margin
-    ranges = values.groupBy(*by).agg(
-        lowest.alias("_low"), ((highest - lowest) / bins).alias("_width")
-    )
-    low, width, number = F.col("_low"), F.col("_width"), F.col("bin")
+    extremes = F.min(column).alias("min_value"), F.max(column).alias("max_value")
+    ranges = materialize(values.groupBy(*by).agg(*extremes), "ranges")
+    binned = attach(values, broadcast_if_few(ranges, ranges, by, len(extremes)), by)
+    counts = binned.groupBy(*by, "min_value", "max_value", _bin(column, bins).alias("bin")).count()
+    return _all_bins(counts, bins, by)
+
+
+def signal_profile(
+    df: DataFrame, column: str = "signal", bins: int = HISTOGRAM_BINS, by: Columns = ()
+) -> dict[str, DataFrame]:
+    """The tables `signal_stats` and `histogram`, from the passes that the first alone takes."""
+    selection = _quartiles(column, by)
+    counts = selection.counts(drop_missing(df, column), bin=_bin(column, bins))
+    counts = materialize(counts, "value-counts")
+    binned = counts.groupBy(*by, "min_value", "max_value", "bin").agg(F.sum("count").alias("count"))
+    return {
+        "signal_stats": selection.summary(counts).select(*by, *_STATS),
+        "histogram": _all_bins(binned, bins, by),
+    }
+
+
+def _quartiles(column: str, by: Columns) -> Selection:
+    moments = {
+        "mean_value": precise_mean(column),
+        "std_value": F.stddev_samp(column),
+        "min_value": F.min(column),
+        "max_value": F.max(column),
+    }
+    return Selection(by, column, _QUARTILES, moments)
+
+
+def _bin_scale(bins: int) -> tuple[Column, Column]:
+    """The lowest edge and the width of a bin."""
+    margin = F.when(F.col("max_value") > F.col("min_value"), 0.0).otherwise(0.5)
+    lowest, highest = F.col("min_value") - margin, F.col("max_value") + margin
+    return lowest, (highest - lowest) / bins
+
+
+def _bin(column: str, bins: int) -> Column:
+    low, width = _bin_scale(bins)
     place = F.floor(F.try_divide(F.col(column) - low, width) + _EDGE_TOLERANCE) + 1
+    return F.least(place, F.lit(bins)).cast("int")
+
+
+def _all_bins(counts: DataFrame, bins: int, by: Columns) -> DataFrame:
+    (low, width), number = _bin_scale(bins), F.col("bin")
     return (
-        attach(values, ranges, by)
-        .groupBy(*by, low, width, F.least(place, F.lit(bins)).cast("int").alias("bin"))
-        .count()
-        .groupBy(*by, low, width)
+        counts.groupBy(*by, "min_value", "max_value")
         .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"))
         .withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
         .select(

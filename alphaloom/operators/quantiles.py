@@ -20,8 +20,9 @@ from alphaloom.operators.information import PAIRED, ic_figures, with_pairs
 from alphaloom.operators.panel import drop_missing
 from alphaloom.operators.performance import cumulative_returns
 from alphaloom.operators.regression import factor_regression
-from alphaloom.plans.groups import attach, side_by_side, with_aggregates
+from alphaloom.plans.groups import attach, broadcast_if_few, side_by_side
 from alphaloom.plans.ranking import with_ranks
+from alphaloom.plans.workspace import materialize
 
 SPREAD = "spread"
 BENCHMARK = "bmk_return"
@@ -225,8 +226,11 @@ def approx_quantile_portfolios(
         )
         for number, upper in zip(numbers, uppers)
     )
+    rows = drop_missing(df, "alpha")
+    # Stored, because sketches merged in another order would give a repeated task other breakpoints.
+    sketched = materialize(rows.groupBy(*keys).agg(sketch.alias("breakpoints")), "breakpoints")
     return (
-        with_aggregates(drop_missing(df, "alpha"), keys, {"breakpoints": sketch})
+        attach(rows, broadcast_if_few(sketched, sketched, keys, num_bins), keys)
         .withColumn("bucket", 1 + add_up(passed))
         .groupBy(*keys)
         .agg(F.array(*buckets).alias("buckets"))

@@ -1,62 +1,119 @@
-"""Exact quantiles of groups of any size, without sorting them or holding them in memory."""
+"""Exact quantiles of groups of any size, without sorting them or holding them in memory.
 
-import math
+A sketch of fixed size finds a bracket that must contain each quantile, and further passes narrow
+the brackets for as long as they hold more values than a task may. The last pass moves every other
+value to the edge of a bracket, which changes no quantile, and counts the distinct values left.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.conventions import Columns
+from alphaloom.functions.numeric import double_array, or_zero
 from alphaloom.functions.windows import across
 from alphaloom.plans import sizing
-from alphaloom.plans.groups import attach, broadcast_if_few
-
-_LEAST_ACCURACY, _GREATEST_ACCURACY = 100, 1_000_000
-
-
-def summary_with_quantiles(
-    rows: DataFrame,
-    keys: Columns,
-    column: str,
-    probabilities: dict[str, float],
-    aggregates: dict[str, Column],
-) -> DataFrame:
-    """Per group: `n_obs`, the `aggregates`, and linearly interpolated quantiles of a column.
-
-    The first pass finds, with a sketch, a narrow bracket that must contain each quantile. The
-    second moves every other value to the edge of a bracket, which changes no quantile, and counts
-    the few distinct values that are left. Sketch and brackets both grow only with the square root
-    of the table. The column must have no nulls.
-    """
-    accuracy = math.isqrt(sizing.estimated_rows(rows))
-    accuracy = min(max(accuracy, _LEAST_ACCURACY), _GREATEST_ACCURACY)
-    ascending = sorted(probabilities.values())
-    edges = [min(max(p + side * 2 / accuracy, 0.0), 1.0) for p in ascending for side in (-1, 1)]
-    figures = {"n_obs": F.count("*"), **aggregates}
-    # In a small group a bracket could miss the neighbour that interpolation needs.
-    brackets = F.when(F.count("*") > 4 * accuracy, F.percentile_approx(column, edges, accuracy))
-    summary = rows.groupBy(*keys).agg(
-        brackets.alias("_edges"), *(figure.alias(name) for name, figure in figures.items())
-    )
-
-    value, edge = F.col(column), F.col("_edges")
-    squeezed = F.least(value, edge[len(edges) - 1])
-    for lower in reversed(range(0, len(edges), 2)):
-        squeezed = F.when(value <= edge[lower + 1], F.greatest(value, edge[lower])).otherwise(
-            squeezed
+from alphaloom.plans.groups import attach
+from alphaloom.plans.workspace import materialize
+
+ACCURACY = 1_000
+
+# A bracket reaches this many of a sketch's rank errors to either side of its quantile.
+_MARGIN = 2
+
+
+class Selection:
+    """Linearly interpolated quantiles of a column without nulls, beside other `aggregates`."""
+
+    def __init__(
+        self,
+        keys: Columns,
+        column: str,
+        probabilities: dict[str, float],
+        aggregates: dict[str, Column],
+        accuracy: int = ACCURACY,
+    ):
+        self._keys, self._column, self._accuracy = keys, column, accuracy
+        self._probabilities = probabilities
+        self._ascending = sorted(probabilities.values())
+        self._figures = {"n_obs": F.count("*"), **aggregates}
+        self._carried = [F.first(name).alias(name) for name in self._figures]
+
+    def counts(self, rows: DataFrame, **classes: Column) -> DataFrame:
+        """A short table in place of the rows: values with a `count` and their group's figures.
+
+        Rows are also told apart by any further `classes`, which may depend on those figures.
+        """
+        summary, n_groups = self._bracketed(rows)
+        value, lows, highs = map(F.col, (self._column, "_lows", "_highs"))
+        # Brackets that overlap are narrowed separately, so their edges may be out of order.
+        summary = summary.withColumns({"_lows": F.sort_array(lows), "_highs": F.sort_array(highs)})
+        squeezed = F.least(value, F.element_at(highs, -1))
+        for i in reversed(range(len(self._ascending))):
+            squeezed = F.when(value <= highs[i], F.greatest(value, lows[i])).otherwise(squeezed)
+        told_apart = {**classes, self._column: squeezed}
+        return (
+            self._with_summary(rows, summary, n_groups)
+            .groupBy(*self._keys, *(column.alias(name) for name, column in told_apart.items()))
+            .agg(F.count("*").alias("count"), *self._carried)
         )
 
-    def quantile(probability: float) -> Column:
-        place, below = probability * (F.col("n_obs") - 1), F.col("_below")
-        lower = F.max(F.when(below <= F.floor(place), value))
-        upper = F.max(F.when(below <= F.ceil(place), value))
-        return lower + F.max(place - F.floor(place)) * (upper - lower)
-
-    carried = [F.first(name).alias(name) for name in figures]
-    return (
-        attach(rows, broadcast_if_few(summary, rows, keys, len(edges) + len(figures)), keys)
-        .groupBy(*keys, squeezed.alias(column))
-        .agg(F.count("*").alias("_count"), *carried)
-        .withColumn("_below", F.sum("_count").over(across(keys).orderBy(column)) - F.col("_count"))
-        .groupBy(*keys)
-        .agg(*carried, *(quantile(p).alias(name) for name, p in probabilities.items()))
-    )
+    def summary(self, counts: DataFrame) -> DataFrame:
+        """Per group of the `counts`: `n_obs`, the aggregates and the quantiles."""
+        value, reached = F.col(self._column), F.col("_reached")
+
+        def quantile(probability: float) -> Column:
+            place = probability * (F.col("n_obs") - 1)
+            lower = F.min(F.when(reached > F.floor(place), value))
+            upper = F.min(F.when(reached > F.ceil(place), value))
+            return lower + F.max(place - F.floor(place)) * (upper - lower)
+
+        quantiles = (quantile(p).alias(name) for name, p in self._probabilities.items())
+        ascending = across(self._keys).orderBy(value)
+        ranked = counts.withColumn("_reached", F.sum("count").over(ascending))
+        return ranked.groupBy(*self._keys).agg(*self._carried, *quantiles)
+
+    def _bracketed(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Each group's figures with the `_lows` and `_highs` of its brackets, and their number."""
+        n, reach = len(self._ascending), _MARGIN / self._accuracy
+        shares = [min(max(p + step, 0.0), 1.0) for step in (-reach, reach) for p in self._ascending]
+        sketch = F.percentile_approx(self._column, shares, self._accuracy)
+        # In a small group a bracket could miss the neighbour that interpolation needs.
+        edges = F.when(F.count("*") > 4 * self._accuracy, sketch)
+        summary = rows.groupBy(*self._keys).agg(
+            F.slice(edges, 1, n).alias("_lows"),
+            F.slice(edges, n + 1, n).alias("_highs"),
+            *(figure.alias(name) for name, figure in self._figures.items()),
+        )
+        summary = materialize(summary, "brackets")
+        n_groups, inside = summary.agg(F.count("*"), or_zero(F.max("n_obs"))).first()
+        shrinkage = (2 * _MARGIN + 4) / self._accuracy
+        enough = max(sizing.rows_per_task(rows.sparkSession) / n, 4 * self._accuracy)
+        while (inside := inside * shrinkage) > enough:
+            narrowed = self._narrowed(self._with_summary(rows, summary, n_groups))
+            summary = materialize(narrowed, "brackets")
+        return summary, n_groups
+
+    def _narrowed(self, rows: DataFrame) -> DataFrame:
+        """Sketch the values strictly within each bracket, and move its edges up to the quantile."""
+        value, accuracy = F.col(self._column), self._accuracy
+        grid = double_array(step / accuracy for step in range(accuracy + 1))
+        lows, highs = [], []
+        for i, probability in enumerate(self._ascending):
+            low, high = F.col("_lows")[i], F.col("_highs")[i]
+            inside = F.when((low < value) & (value < high), value)
+            is_large = F.count(inside) > 4 * accuracy
+            sketch = F.when(is_large, F.percentile_approx(inside, grid, accuracy))
+            place = probability * (F.count("*") - 1) - F.count_if(value <= low)
+            step = F.try_divide(accuracy * place, F.count(inside))
+            # A quantile among the ties of an edge lies off the grid, and that edge stays.
+            below = F.least(F.greatest(F.floor(step) - _MARGIN, F.lit(-1)), F.lit(accuracy))
+            above = F.greatest(F.least(F.ceil(step) + _MARGIN, F.lit(accuracy + 1)), F.lit(0))
+            lows.append(F.coalesce(F.get(sketch, below.cast("int")), F.first(low)))
+            highs.append(F.coalesce(F.get(sketch, above.cast("int")), F.first(high)))
+        edges = F.array(*lows).alias("_lows"), F.array(*highs).alias("_highs")
+        return rows.groupBy(*self._keys).agg(*edges, *self._carried)
+
+    def _with_summary(self, rows: DataFrame, summary: DataFrame, n_groups: int) -> DataFrame:
+        n_values = n_groups * (len(summary.columns) + 2 * len(self._ascending))
+        is_small = self._keys and sizing.may_broadcast(rows.sparkSession, n_values)
+        return attach(rows, F.broadcast(summary) if is_small else summary, self._keys)

@@ -102,7 +102,8 @@ def quantile_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_quantile_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily quintile portfolios from approximate breakpoints, for very wide dates."""
-    return quantiles.approx_quantile_portfolios(alphas_and_returns(spark, data_dir), by=BY_SIGNAL)
+    spread_out = SIGNALS.load(spark, data_dir, "alpha", "return")
+    return quantiles.approx_quantile_portfolios(spread_out, by=BY_SIGNAL)
 
 
 def signal_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
