@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alphaloom.conventions import (
+    ASSUMED_IC,
     DEFAULT_SIGNAL_NAME,
     GAMMA,
     HISTORY_END,
     HISTORY_START,
+    MIN_PRICE,
     NEUTRAL,
     NUM_BINS,
     PANEL_KEY,
+    SAMPLE_CUTOFF,
     Columns,
 )
 from alphaloom.errors import SettingError
@@ -24,7 +27,7 @@ from alphaloom.operators import profile, quantiles
 from alphaloom.operators.signals import SignalStep, create_signal, trailing_return
 from alphaloom.plans.groups import side_by_side
 from alphaloom.plans.workspace import compact, materialize, save, save_all, temporary_tables
-from alphaloom.sources.assets import load_assets
+from alphaloom.sources.assets import load_signal_inputs
 from alphaloom.sources.folders import Folder
 from alphaloom.sources.tables import FACTORS
 
@@ -46,19 +49,23 @@ def run_decile_research(
     start: date = HISTORY_START,
     end: date = HISTORY_END,
     signal: SignalStep = trailing_return,
+    columns: Columns = (),
+    details_path: str | None = None,
+    min_price: float = MIN_PRICE,
+    ic: float = ASSUMED_IC,
 ) -> dict[str, DataFrame]:
     """Study a new signal, from the raw panel to the returns of its deciles.
 
     Writes `decile_returns`, in which dates with gaps stay, `signal_stats`, `histogram` and
     `regression`.
     """
-    table = create_signal(load_assets(spark, assets_path, start, end), signal)
+    assets = load_signal_inputs(spark, assets_path, start, end, columns, details_path)
+    table = create_signal(assets, signal, min_price, ic)
     table = materialize(table.select(*PANEL_KEY, *REQUIRED_COLUMNS), "signal")
     deciles = save(compact(quantiles.quantile_portfolios(table, 10)), f"{out_dir}/decile_returns")
     factors = FACTORS.read(spark, factors_path)
     side_tables = {
-        "signal_stats": profile.signal_stats(table),
-        "histogram": profile.signal_histogram(table),
+        **profile.signal_profile(table),
         "regression": quantiles.quantile_factor_regression(deciles, factors),
     }
     return {"decile_returns": deciles, **save_all(side_tables, out_dir)}
@@ -74,12 +81,21 @@ def run_workflow(
     gamma: float = GAMMA,
     constraints: Columns = NEUTRAL,
     steps: Columns = STEPS,
+    start: date = HISTORY_START,
+    end: date = HISTORY_END,
+    columns: Columns = (),
+    details_path: str | None = None,
+    min_price: float = MIN_PRICE,
+    ic: float = ASSUMED_IC,
+    sample: str = "full",
+    cutoff: date = SAMPLE_CUTOFF,
 ) -> DataFrame:
     """Run the steps from raw panel to portfolio report, and return their headline figures.
 
     Each step writes the subfolder of its name and reads only those of others, so after a stop the
     later `steps` can be run on their own. A step whose input is missing raises; one that produces
-    no rows ends the workflow.
+    no rows ends the workflow. Signal and weights cover all dates from `start` through `end`, and
+    the two reports only the chosen `sample`.
     """
     if unknown := [step for step in steps if step not in STEPS]:
         raise SettingError(f"unknown steps {unknown}; choose from {', '.join(STEPS)}")
@@ -87,20 +103,30 @@ def run_workflow(
 
     if "signal" in steps:
         table = run_create_signal(
-            spark, assets_path, signal_path, signal=signal, signal_name=DEFAULT_SIGNAL_NAME
+            spark,
+            assets_path,
+            signal_path,
+            start,
+            end,
+            signal,
+            signal_name=DEFAULT_SIGNAL_NAME,
+            columns=columns,
+            details_path=details_path,
+            min_price=min_price,
+            ic=ic,
         )
         if table.isEmpty():
             return workflow_summary(spark, out_dir, STEPS[:1])
     if "quantile_report" in steps:
-        run_quantile_report(spark, signal_path, quantile_dir, factors_path, num_bins)
+        paths = (signal_path, quantile_dir, factors_path)
+        run_quantile_report(spark, *paths, num_bins, sample, cutoff)
     if "backtest" in steps:
         table = run_backtest(spark, signal_path, weights_dir, gamma, constraints, keep_others=False)
         if table.isEmpty():
             return workflow_summary(spark, out_dir, STEPS[:2])
     if "portfolio_report" in steps:
-        run_portfolio_report(
-            spark, weights_dir, signal_path, portfolio_dir, assets_path, factors_path
-        )
+        paths = (weights_dir, signal_path, portfolio_dir, assets_path, factors_path)
+        run_portfolio_report(spark, *paths, sample, cutoff)
     return workflow_summary(spark, out_dir)
 
 

@@ -4,11 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from alphaloom.conventions import HISTORY_END, HISTORY_START
+from alphaloom.conventions import ASSUMED_IC, HISTORY_END, HISTORY_START, MIN_PRICE, Columns
 from alphaloom.operators.signals import SignalStep, create_signal, trailing_return
 from alphaloom.plans.groups import stack
 from alphaloom.plans.workspace import concurrently, temporary_tables
-from alphaloom.sources.assets import load_assets
+from alphaloom.sources.assets import load_signal_inputs
 from alphaloom.sources.signal_store import write_signal
 from alphaloom.sources.tables import named
 
@@ -22,12 +22,18 @@ def run_create_signal(
     end: date = HISTORY_END,
     signal: SignalStep = trailing_return,
     signal_name: str | None = None,
+    columns: Columns = (),
+    details_path: str | None = None,
+    min_price: float = MIN_PRICE,
+    ic: float = ASSUMED_IC,
 ) -> DataFrame:
     """Turn the asset panel into a stored table of signals, scores and alphas.
 
-    It replaces the old table, and has a signal_name column if a name is given.
+    The signal step also gets any further `columns` of the panel or of the table at `details_path`.
+    The result replaces the old table, and has a signal_name column if a name is given.
     """
-    table = create_signal(load_assets(spark, assets_path, start, end), signal)
+    assets = load_signal_inputs(spark, assets_path, start, end, columns, details_path)
+    table = create_signal(assets, signal, min_price, ic)
     return write_signal(table if signal_name is None else named(table, signal_name), signal_path)
 
 
@@ -39,12 +45,16 @@ def run_create_signals(
     signals: dict[str, SignalStep],
     start: date = HISTORY_START,
     end: date = HISTORY_END,
+    columns: Columns = (),
+    details_path: str | None = None,
+    min_price: float = MIN_PRICE,
+    ic: float = ASSUMED_IC,
 ) -> DataFrame:
     """Write a named signal table, `<name>.parquet`, for each signal step; return them stacked."""
-    assets = load_assets(spark, assets_path, start, end)
+    assets = load_signal_inputs(spark, assets_path, start, end, columns, details_path)
 
     def write(name: str) -> DataFrame:
-        table = named(create_signal(assets, signals[name]), name)
+        table = named(create_signal(assets, signals[name], min_price, ic), name)
         return write_signal(table, f"{folder}/{name}.parquet")
 
     return stack(concurrently(spark, write, signals))

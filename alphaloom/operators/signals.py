@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from alphaloom.conventions import ASSUMED_IC, MIN_PRICE, TRAILING_SKIP, TRAILING_WINDOW, Columns
 from alphaloom.errors import SchemaError, SettingError
-from alphaloom.functions.numeric import add_up, finite, or_zero, present
+from alphaloom.functions.numeric import add_up, exact_parts, finite, or_zero, present
 from alphaloom.functions.windows import history, so_far
 from alphaloom.operators.panel import drop_missing, log_returns, percent_to_decimal, price_screen
 from alphaloom.operators.scores import cross_sectional_zscore, scale_alpha
@@ -19,49 +19,58 @@ from alphaloom.plans.groups import ready_for_aggregates, side_by_side
 
 SignalStep = Callable[[DataFrame], DataFrame]
 
-# A value is split into multiples of these units, 40 bits apart. Thousands of such parts add up
-# in a double without any loss.
-_EXACT_UNITS = (2.0**20, 2.0**-20, 2.0**-60)
-
 # Squared deviations up to this size, or this share of the squared values, are rounding errors.
 _NOISE = 1e-15
 
 
-def with_trailing_sums(
-    df: DataFrame, values: dict[str, Column], window: int, skip: int = 0, by: Columns = ()
-) -> DataFrame:
-    """Add each value's sum over `window` rows of a security, ending `skip` rows before this one.
-
-    The sums are null unless all values are present on all those rows.
+class RunningTotals:
+    """Sums of some values over trailing rows of each security, for any number of windows.
 
     Spark would add up a sliding frame anew for every row. A difference of running totals costs
     the same for any window, and keeping those totals exact means that values outside the window
     leave no trace: equal windows give identical sums.
+
+    A window is `window` rows that end `skip` rows before the current one.
     """
-    if window < 1 or skip < 0:
-        raise SettingError("window must be positive, and skip must not look into the future")
-    running = so_far([*by, "barrid"])
-    totals = {"_count": F.count(add_up(values.values())).over(running)}
-    parts = {name: [f"_{name}_{i}" for i in range(len(_EXACT_UNITS))] for name in values}
-    for name, rest in values.items():
-        for total, unit in zip(parts[name], _EXACT_UNITS):
-            part = F.rint(rest * (1 / unit)) * unit
-            totals[total], rest = F.sum(part).over(running), rest - part
-
-    def in_window(total: str) -> Column:
-        at_end, before = (F.lag(total, rows).over(history(by)) for rows in (skip, skip + window))
-        return at_end - or_zero(before)
 
-    full = in_window("_count") == window
-    sums = {name: F.when(full, add_up(map(in_window, parts[name]))) for name in values}
-    return df.withColumns(totals).withColumns(sums).drop(*totals)
+    def __init__(self, by: Columns = (), **values: Column):
+        self._history, running = history(by), so_far([*by, "barrid"])
+        self._totals = {"_count": F.count(add_up(values.values())).over(running)}
+        self._parts = {}
+        for name, value in values.items():
+            parts = {f"_{name}_{i}": part for i, part in enumerate(exact_parts(value))}
+            self._totals |= {label: F.sum(part).over(running) for label, part in parts.items()}
+            self._parts[name] = list(parts)
+
+    def count(self, window: int, skip: int = 0) -> Column:
+        """The window's rows that have all the values."""
+        return self._growth("_count", window, skip)
+
+    def sum(self, name: str, window: int, skip: int = 0) -> Column:
+        """The sum of as many values as the window has."""
+        return add_up(self._growth(part, window, skip) for part in self._parts[name])
+
+    def full_sum(self, name: str, window: int, skip: int = 0) -> Column:
+        """The sum, or null unless all values are present on all rows of a whole window."""
+        return F.when(self.count(window, skip) == window, self.sum(name, window, skip))
+
+    def with_columns(self, df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+        """Add columns that are made of such counts and sums."""
+        return df.withColumns(self._totals).withColumns(columns).drop(*self._totals)
+
+    def _growth(self, total: str, window: int, skip: int) -> Column:
+        if window < 1 or skip < 0:
+            raise SettingError("window must be positive, and skip must not look into the future")
+        at_end, before = (F.lag(total, rows).over(self._history) for rows in (skip, skip + window))
+        return at_end - or_zero(before)
 
 
 def rolling_sum(
     df: DataFrame, col: str, window: int = TRAILING_WINDOW, name: str = "signal", by: Columns = ()
 ) -> DataFrame:
     """Add the sum of each security's last `window` values; null unless all of them are present."""
-    return with_trailing_sums(df, {name: F.col(col)}, window, by=by)
+    totals = RunningTotals(by, value=F.col(col))
+    return totals.with_columns(df, {name: totals.full_sum("value", window)})
 
 
 def lag_signal(
@@ -73,10 +82,13 @@ def lag_signal(
     return df.withColumn(col, F.lag(col, periods).over(history(by))) if periods else df
 
 
-def trailing_return(df: DataFrame, window: int = TRAILING_WINDOW, skip: int = TRAILING_SKIP) -> DataFrame:
+def trailing_return(
+    df: DataFrame, window: int = TRAILING_WINDOW, skip: int = TRAILING_SKIP
+) -> DataFrame:
     """The log return of the past year less its last month (Jegadeesh and Titman 1993)."""
-    summed = with_trailing_sums(log_returns(df), {"signal": F.col("log_return")}, window, skip)
-    return summed.drop("log_return")
+    totals = RunningTotals(log_return=F.col("log_return"))
+    signal = totals.full_sum("log_return", window, skip)
+    return totals.with_columns(log_returns(df), {"signal": signal}).drop("log_return")
 
 
 def reversal(df: DataFrame, window: int = 21) -> DataFrame:
@@ -87,7 +99,9 @@ def reversal(df: DataFrame, window: int = 21) -> DataFrame:
 def low_volatility(df: DataFrame, window: int = 63) -> DataFrame:
     """Minus the deviation of the past quarter's returns: calm securities earn more per risk."""
     sound = F.when(F.col("return") > -1, F.col("return"))
-    summed = with_trailing_sums(df, {"_sum": sound, "_squares": sound * sound}, window, skip=1)
+    totals = RunningTotals(sum=sound, squares=sound * sound)
+    sums = {f"_{name}": totals.full_sum(name, window, skip=1) for name in ("sum", "squares")}
+    summed = totals.with_columns(df, sums)
     total, squares = F.col("_sum"), F.col("_squares")
     spread = squares - total * total / window
     variance = F.when(spread <= _NOISE * (1 + squares), 0.0).otherwise(spread / (window - 1))

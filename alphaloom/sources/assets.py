@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from alphaloom.conventions import HISTORY_END, HISTORY_START, PANEL_KEY, Columns
 from alphaloom.operators.panel import percent_to_decimal
-from alphaloom.plans.groups import drop_copies, never_broadcast
-from alphaloom.sources.tables import ASSETS
+from alphaloom.plans.groups import drop_copies, never_broadcast, stack
+from alphaloom.plans.sizing import has_hot_group
+from alphaloom.sources.tables import ASSET_DETAILS, ASSETS, stored_schema
 
 MARKET_COLUMNS = ("ticker", "price", "return", "specific_risk", "predicted_beta")
 
@@ -26,19 +27,64 @@ def load_assets(
     in_universe: bool = True,
     columns: Columns | None = None,
     cluster_by: Columns = ("barrid",),
+    details_path: str | None = None,
 ) -> DataFrame:
     """One row per date and security from `start` through `end`, with the key and `columns`.
 
+    Any stored column may be requested. Those that the panel lacks come from the table at
+    `details_path`, and are null where that has no row. Stops if a column is in neither table or has
+    the wrong type.
+
     With `in_universe`, only rows flagged as tradable are kept. Units are as stored, so return and
-    specific_risk are percent. Stops if a requested column is absent or has the wrong type. By
-    default the rows come laid out for windows along each security's history.
+    specific_risk are percent. By default the rows come laid out for windows along each security's
+    history.
     """
-    wanted = ASSETS.schema(MARKET_COLUMNS if columns is None else columns).names
+    wanted = list(dict.fromkeys([*PANEL_KEY, *(MARKET_COLUMNS if columns is None else columns)]))
+    stored = stored_schema(spark, path, ASSETS.name)
+    elsewhere = [name for name in wanted if details_path and name not in stored.names]
+    own = [name for name in wanted if name not in elsewhere]
+    in_range = F.col("date").between(start, end)
     if in_universe:
-        rows = ASSETS.scan(spark, path, [*wanted, "in_universe"]).where(tradable(start, end))
+        rows = ASSETS.scan(spark, path, [*own, "in_universe"], stored).where(tradable(start, end))
     else:
-        rows = ASSETS.scan(spark, path, wanted).where(F.col("date").between(start, end))
-    return drop_copies(rows.select(*wanted), cluster_by)
+        rows = ASSETS.scan(spark, path, own, stored).where(in_range)
+    if not elsewhere:
+        return drop_copies(rows.select(*wanted), cluster_by)
+    details = ASSET_DETAILS.scan(spark, details_path, elsewhere).where(in_range)
+    return _with_details(rows.select(*own), details, cluster_by).select(*wanted)
+
+
+def _with_details(rows: DataFrame, details: DataFrame, cluster_by: Columns) -> DataFrame:
+    """A left join by key as one grouping, which also drops both sides' copies and lays rows out."""
+    both = stack([rows.withColumn("_listed", F.lit(True)), details])
+    if cluster_by and not has_hot_group(both, cluster_by):
+        both = both.repartition(*cluster_by)
+    values = [F.first(name, True).alias(name) for name in both.columns if name not in PANEL_KEY]
+    return both.groupBy("barrid", "date").agg(*values).where("_listed")
+
+
+def load_signal_inputs(
+    spark: SparkSession,
+    path: str,
+    start: date,
+    end: date,
+    columns: Columns = (),
+    details_path: str | None = None,
+) -> DataFrame:
+    """The tradable panel with the columns that every signal table has, and further `columns`."""
+    wanted = [*MARKET_COLUMNS, *columns]
+    return load_assets(spark, path, start, end, columns=wanted, details_path=details_path)
+
+
+def market_caps(spark: SparkSession, details_path: str) -> DataFrame:
+    """Each security's market_cap by date, laid out along its history."""
+    return ASSET_DETAILS.read(spark, details_path, ["market_cap"], cluster_by=["barrid"])
+
+
+def prices_and_volumes(spark: SparkSession, path: str, details_path: str) -> DataFrame:
+    """The price and volume of the whole panel, laid out along each security's history."""
+    volumes = ASSET_DETAILS.scan(spark, details_path, ["volume"])
+    return _with_details(ASSETS.scan(spark, path, ["price"]), volumes, ["barrid"])
 
 
 def asset_values(spark: SparkSession, path: str, *columns: str) -> DataFrame:

@@ -6,7 +6,7 @@ was delivered several times appears once.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +58,11 @@ class Table:
             raise SchemaError(f"{self.name} has no column {', '.join(unknown)}")
         return StructType([StructField(name, self.types[name]) for name in names])
 
+    def extended(self, more: StructType) -> Table:
+        """The same table with further columns. Those that it declares already keep their types."""
+        added = {field.name: field.dataType for field in more if field.name not in self.types}
+        return replace(self, types=self.types | added)
+
     def scan(
         self,
         spark: SparkSession,
@@ -65,9 +70,12 @@ class Table:
         columns: Columns | None = None,
         stored: StructType | None = None,
     ) -> DataFrame:
-        """The rows as delivered, copies included, after a check of the `stored_schema`."""
-        schema = self.schema(columns)
+        """The rows as delivered, copies included, after a check of the `stored_schema`.
+
+        `columns` may also name undeclared columns of the files, which keep their stored types.
+        """
         stored = stored or stored_schema(spark, path, self.name)
+        schema = self.extended(stored).schema(list(self.types) if columns is None else columns)
         require_columns(stored, schema, f"{self.name} at {path}")
         return without_non_finite(spark.read.schema(schema).parquet(path))
 
@@ -145,6 +153,13 @@ ASSETS = Table("assets", PANEL_KEY, {**_PANEL, **_MARKET_DATA, "in_universe": BO
 
 MERGED_ASSETS = Table("assets", PANEL_KEY, {**ASSETS.types, "update_id": LONG})
 
+# Further columns of the panel from another vendor. Capitalisation and book value are in millions.
+ASSET_DETAILS = Table(
+    "asset_details",
+    PANEL_KEY,
+    {**_PANEL, "market_cap": DOUBLE, "volume": LONG, "book_equity": DOUBLE},
+)
+
 ASSET_UPDATES = Table(
     "asset_updates",
     ("update_id",),
