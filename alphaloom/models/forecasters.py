@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alphaloom.conventions import TRAILING_SKIP, TRAILING_WINDOW, PANEL_KEY, SAMPLE_CUTOFF
+from alphaloom.conventions import PANEL_KEY, SAMPLE_CUTOFF, TRAILING_SKIP, TRAILING_WINDOW
 from alphaloom.functions.calendar import sample_of
 from alphaloom.functions.numeric import add_up, double_array, or_zero
 from alphaloom.functions.windows import history, so_far

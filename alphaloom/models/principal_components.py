@@ -3,10 +3,10 @@
 The panel R is dates by securities. It has few dates and any number of securities, so the search
 runs on the date side: Spark multiplies a block of date vectors by RR', summing over securities in
 parallel, and the small product is refined by subspace iteration (Halko, Martinsson and Tropp
-2011). Up to about four years of dates the block spans them all, and one pass is exact.
+2011) until the residuals are small. A block that spans all dates gets there in one pass.
 """
 
-import logging
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -29,15 +29,16 @@ from alphaloom.plans.batches import (
 from alphaloom.plans.groups import attach
 from alphaloom.plans.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 # The block of date vectors is sent to every task, so it holds about this many numbers at most.
 BLOCK_CELLS = 2**20
 
 _SECURITIES_PER_PRODUCT = 512
-_MAX_PASSES = 100
-_TOLERANCE = 1e-7
-_NOISE = 1e-13
+_NOISE = 1e-12
+
+# No component is returned until its residual is within the first of these shares of its eigenvalue.
+# From there the search goes on towards the second, for as long as a pass leaves less than the third
+# of the residual before it.
+_PROMISED, _WANTED, _PROGRESS = 5e-4, 1e-7, 0.97
 
 
 def statistical_risk_factors(
@@ -77,7 +78,8 @@ def _leading(
         return np.zeros(0), np.zeros((0, 0)), 0.0
     width = min(len(dates), max(block_cells // len(dates), 2 * n_components))
     product = np.random.default_rng(0).standard_normal((len(dates), width))
-    for _ in range(_MAX_PASSES):
+    residual = math.inf
+    while True:
         block = np.linalg.qr(product)[0]
         product, total = _multiply(histories, dates, block)
         strengths, rotation = np.linalg.eigh(block.T @ product)
@@ -85,11 +87,10 @@ def _leading(
         strengths, rotation = strengths[leading], rotation[:, leading]
         directions = block @ rotation
         errors = np.linalg.norm(product @ rotation - directions * strengths, axis=0)
-        if width == len(dates) or (errors <= _TOLERANCE * strengths).all():
-            break
-    else:
-        log.warning("components are still off by a share of %.1e", (errors / strengths).max())
-    return strengths, directions, total
+        before, residual = residual, np.max(errors / strengths, initial=0)
+        has_stalled = _PROGRESS * before < residual <= _PROMISED
+        if width == len(dates) or residual <= _WANTED or has_stalled:
+            return strengths, directions, total
 
 
 def _multiply(

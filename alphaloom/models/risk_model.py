@@ -39,6 +39,7 @@ from alphaloom.plans.workspace import materialize
 from alphaloom.sources.tables import DOUBLE
 
 MARKET_FACTOR = "market"
+RIDGE = 1.0
 
 # How far betas are expected to lie from what a security's exposures imply.
 _BETA_SPREAD = 0.3
@@ -66,7 +67,7 @@ def fit_risk_model(
     exposures: DataFrame,
     lookback: int = 12,
     min_days: int = 40,
-    ridge: float = 1.0,
+    ridge: float = RIDGE,
 ) -> FittedRiskModel:
     """Fit the model to a panel from `load_assets`.
 
@@ -78,11 +79,8 @@ def fit_risk_model(
         raise SettingError("ridge must be positive and min_days at least 2")
     factors, model_dates = factor_names(exposures, "factor"), distinct_dates(exposures)
     vectors = materialize(exposure_vectors(exposures, factors), "exposures")
-    returns = materialize(clipped_returns(assets), "returns")
-    rows = with_model_date(returns, model_dates).join(vectors, ["model_date", "barrid"])
-
-    daily = _daily_fits(with_block(rows, wide_groups(returns, ["date"])), factors, ridge)
-    daily = materialize(daily, "factor-returns")
+    rows = _exposed_returns(assets, vectors, model_dates)
+    daily = materialize(_daily_fits(rows, factors, ridge), "factor-returns")
     informed = _informed_model_dates(model_dates, lookback)
     matrices = materialize(_covariances(daily, informed, min_days), "covariances")
     residuals = _residual_risks(rows, daily, informed, len(factors), min_days)
@@ -95,6 +93,20 @@ def fit_risk_model(
     )
 
 
+def factor_returns(assets: DataFrame, exposures: DataFrame, ridge: float = RIDGE) -> DataFrame:
+    """Only the model's first step: per date and factor, its `factor_return`."""
+    factors = factor_names(exposures, "factor")
+    rows = _exposed_returns(assets, exposure_vectors(exposures, factors), distinct_dates(exposures))
+    return _by_factor(_daily_fits(rows, factors, ridge), factors)
+
+
+def _exposed_returns(assets: DataFrame, vectors: DataFrame, model_dates: list[date]) -> DataFrame:
+    """The clipped returns with their exposures, in blocks where a date is wide."""
+    returns = materialize(clipped_returns(assets), "returns")
+    rows = with_model_date(returns, model_dates).join(vectors, ["model_date", "barrid"])
+    return with_block(rows, wide_groups(returns, ["date"]))
+
+
 def _by_factor(daily: DataFrame, factors: list[str]) -> DataFrame:
     names = F.lit(factors).cast("array<string>")
     entries = F.explode(F.map_from_arrays(names, "returns"))

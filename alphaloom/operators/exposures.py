@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alphaloom.conventions import Columns
-from alphaloom.errors import InputError
 from alphaloom.functions.numeric import or_zero
 from alphaloom.operators.panel import drop_missing
 from alphaloom.plans.batches import (
@@ -20,13 +19,11 @@ from alphaloom.plans.batches import (
     schema_with,
     to_vectors,
 )
+from alphaloom.plans.groups import drop_copies
 
 INDUSTRY_PREFIX = "ind_"
 NO_INDUSTRY = "none"
 
-# Factors become the axes of small dense matrices. Commercial models have a few hundred at most.
-MAX_FACTORS = 1000
-
 _SIDES = ("factor_1", "factor_2")
 
 
@@ -35,8 +32,8 @@ def distinct_dates(table: DataFrame) -> list[date]:
     return sorted(row.date for row in table.select("date").distinct().collect())
 
 
-def with_model_date(df: DataFrame, model_dates: list[date]) -> DataFrame:
-    """Add `model_date`, the latest of the sorted dates not after the row's own; null if none is.
+def with_model_date(df: DataFrame, model_dates: list[date], gap: int = 0) -> DataFrame:
+    """Add `model_date`: the latest of the sorted dates at least `gap` days back; null if none is.
 
     The lookup table has a row per calendar day, which bounds the broadcast.
     """
@@ -46,15 +43,13 @@ def with_model_date(df: DataFrame, model_dates: list[date]) -> DataFrame:
     days = np.arange(published[0], published[-1] + 1)
     latest = published[np.searchsorted(published, days, side="right") - 1]
     calendar = df.sparkSession.createDataFrame(pa.table({"_day": days, "model_date": latest}))
-    same_day = F.least("date", F.lit(model_dates[-1])) == F.col("_day")
+    same_day = F.least(F.date_sub("date", gap), F.lit(model_dates[-1])) == F.col("_day")
     return df.join(F.broadcast(calendar), same_day, "left").drop("_day")
 
 
 def factor_names(table: DataFrame, *columns: str) -> list[str]:
-    """The sorted factors that occur in the columns."""
-    names = table.select(F.explode(F.array(*columns))).distinct().take(MAX_FACTORS + 1)
-    if len(names) > MAX_FACTORS:
-        raise InputError(f"a risk model may have at most {MAX_FACTORS} factors")
+    """The sorted factors that occur in the columns. Their number does not grow with the panel."""
+    names = table.select(F.explode(F.array(*columns))).distinct().collect()
     return sorted(name for (name,) in names)
 
 
@@ -71,8 +66,11 @@ def exposure_vectors(exposures: DataFrame, factors: Columns) -> DataFrame:
 def with_exposures(
     df: DataFrame, exposures: DataFrame, factors: Columns, model_dates: list[date]
 ) -> DataFrame:
-    """Add each row's `model_date` and its `exposures` on that date; older ones fill no gaps."""
-    dated = with_model_date(df, model_dates)
+    """Add each row's `model_date` and its `exposures` on that date; older ones fill no gaps.
+
+    Both tables may be plain scans: copies are dropped in the shuffles that the join needs.
+    """
+    dated = drop_copies(with_model_date(df, model_dates), ["model_date", "barrid"])
     none = F.array_repeat(F.lit(0.0), len(factors))
     return (
         dated.join(exposure_vectors(exposures, factors), ["model_date", "barrid"], "left")
@@ -81,10 +79,11 @@ def with_exposures(
     )
 
 
-def covariance_entries(factor_cov: DataFrame) -> DataFrame:
-    """Per model_date, `covariances`: the known (factor_1, factor_2, covariance) of one triangle."""
-    entries = F.collect_list(F.struct(*_SIDES, "covariance"))
-    return _known_triangle(factor_cov).groupBy("model_date").agg(entries.alias("covariances"))
+def with_styles(df: DataFrame, exposures: DataFrame, styles: Columns) -> DataFrame:
+    """`with_exposures` on the exposures' own dates, with a column for each style."""
+    described = with_exposures(df, exposures, styles, distinct_dates(exposures))
+    loadings = (F.col("exposures")[i].alias(style) for i, style in enumerate(styles))
+    return described.select(*df.columns, *loadings)
 
 
 def covariance_matrices(factor_cov: DataFrame, factors: Columns) -> DataFrame:
@@ -99,12 +98,13 @@ def covariance_matrices(factor_cov: DataFrame, factors: Columns) -> DataFrame:
         dates = entries.select(["model_date"]).take(starts)
         return extended(dates, covariances=to_vectors(matrices))
 
-    triangle = _known_triangle(factor_cov)
+    triangle = known_triangle(factor_cov)
     schema = schema_with(triangle, ["model_date"], covariances=VECTOR)
     return map_groups(triangle, ["model_date"], fill, schema)
 
 
-def _known_triangle(factor_cov: DataFrame) -> DataFrame:
+def known_triangle(factor_cov: DataFrame) -> DataFrame:
+    """Per model_date, each known covariance once, with factor_1 <= factor_2."""
     known = drop_missing(factor_cov, "covariance").where(F.col("factor_1") <= F.col("factor_2"))
     return known.select(F.col("date").alias("model_date"), *_SIDES, "covariance")
 

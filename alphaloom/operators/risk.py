@@ -1,29 +1,37 @@
 """A portfolio seen through a factor risk model."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.conventions import PANEL_KEY, Columns
-from alphaloom.functions.aggregates import total
+from alphaloom.functions.aggregates import total, varies
 from alphaloom.functions.numeric import or_zero
+from alphaloom.functions.windows import across
 from alphaloom.operators.exposures import (
-    covariance_entries,
     distinct_dates,
     factor_names,
-    with_exposures,
+    known_triangle,
     with_model_date,
 )
+from alphaloom.operators.holdings import align_weight_returns
 from alphaloom.operators.panel import drop_missing
-from alphaloom.plans.groups import attach, never_broadcast
+from alphaloom.plans.groups import attach, never_broadcast, side_by_side
+from alphaloom.plans.workspace import compact, materialize
+
+SPECIFIC = "specific"
 
 
 def portfolio_factor_exposures(
     weights: DataFrame, exposures: DataFrame, by: Columns = ()
 ) -> DataFrame:
     """Per date and factor, the weighted `exposure` of the holdings on the latest model date."""
+    return _held_exposures(with_model_date(weights, distinct_dates(exposures)), exposures, by)
+
+
+def _held_exposures(dated: DataFrame, exposures: DataFrame, by: Columns) -> DataFrame:
     known = drop_missing(exposures, "exposure").withColumnRenamed("date", "model_date")
     return (
-        with_model_date(drop_missing(weights, "weight"), distinct_dates(exposures))
+        drop_missing(dated, "weight")
         .join(never_broadcast(known), ["model_date", "barrid"])
         .groupBy(*by, "date", "factor", "model_date")
         .agg(
@@ -42,30 +50,77 @@ def portfolio_risk_forecast(
 ) -> DataFrame:
     """Per date: the yearly factor and specific variance, and `total_risk`, the root of their sum.
 
-    `risks` holds each security's decimal specific_risk by date.
+    `risks` holds each security's decimal specific_risk by date. Factors stay rows throughout, so a
+    model may have any number of them.
     """
-    factors, weight = factor_names(factor_cov, "factor_1", "factor_2"), F.col("weight")
+    keys = [*by, "date"]
     holdings = weights.join(risks.select(*PANEL_KEY, "specific_risk"), list(PANEL_KEY), "left")
-    own_risk = F.when(F.col("specific_risk") > 0, weight * F.col("specific_risk"))
-    loadings = F.array(*(total(weight * F.col("exposures")[i]) for i in range(len(factors))))
-    daily = (
-        with_exposures(holdings, exposures, factors, distinct_dates(factor_cov))
-        .groupBy(*by, "date", "model_date")
-        .agg(
-            F.map_from_arrays(F.lit(factors), loadings).cast("map<string, double>").alias("held"),
-            total(own_risk * own_risk).alias("specific_variance"),
-        )
-    )
-
-    def add_entry(variance: Column, entry: Column) -> Column:
-        first, second = (F.col("held")[entry[side]] for side in ("factor_1", "factor_2"))
-        triangles = F.when(entry["factor_1"] == entry["factor_2"], 1).otherwise(2)
-        return variance + triangles * first * second * entry["covariance"]
+    own_risk = F.when(F.col("specific_risk") > 0, F.col("weight") * F.col("specific_risk"))
+    specific = holdings.groupBy(*keys).agg(total(own_risk * own_risk).alias("specific_variance"))
 
+    held = _held_exposures(with_model_date(weights, distinct_dates(factor_cov)), exposures, by)
+    held = materialize(held.select(*keys, "model_date", "factor", "exposure"), "held-exposures")
+    first, second = (held.toDF(*keys, "model_date", f"factor_{i}", f"held_{i}") for i in (1, 2))
+    triangles = F.when(F.col("factor_1") == F.col("factor_2"), 1).otherwise(2)
+    common = (
+        attach(first, known_triangle(factor_cov), ["model_date", "factor_1"], "inner")
+        .groupBy(*keys, "factor_2")
+        .agg(F.sum(triangles * F.col("held_1") * F.col("covariance")).alias("pull"))
+        .join(second, [*keys, "factor_2"])
+        .groupBy(*keys)
+        .agg(F.sum(F.col("pull") * F.col("held_2")).alias("factor_variance"))
+    )
     variance = F.col("factor_variance") + F.col("specific_variance")
     return (
-        attach(daily, covariance_entries(factor_cov), ["model_date"])
-        .withColumn("factor_variance", or_zero(F.aggregate("covariances", F.lit(0.0), add_entry)))
-        .select(*by, "date", "factor_variance", "specific_variance")
+        side_by_side([common, specific], keys)
+        .withColumn("factor_variance", or_zero("factor_variance"))
         .withColumn("total_risk", F.when(variance >= 0, F.sqrt(variance)))
     )
+
+
+def return_attribution(
+    weights: DataFrame,
+    returns: DataFrame,
+    exposures: DataFrame,
+    factor_returns: DataFrame,
+    by: Columns = (),
+) -> DataFrame:
+    """Per year and `source`: its summed `contribution` to the daily returns, and its `risk_share`.
+
+    A factor's daily part is its factor_return times the exposure of the priced holdings, as last
+    published before that date. What the factors leave is 'specific'. A risk share is the part's
+    covariance with the return over the return's variance, so the shares of a year add up to 1.
+    """
+    days, years, earned = [*by, "date"], [*by, "year"], F.col("earned")
+    holdings = align_weight_returns(weights, returns, by=by)
+    daily = (
+        holdings.groupBy(*days)
+        .agg(total(F.col("weight") * F.col("return")).alias("earned"))
+        .withColumn("year", F.year("date"))
+        .withColumn("surprise", earned - F.avg(earned).over(across(years)))
+    )
+    daily = materialize(compact(daily), "daily-returns")
+
+    priced = drop_missing(holdings, "return")
+    held = _held_exposures(with_model_date(priced, distinct_dates(exposures), gap=1), exposures, by)
+    part = F.col("exposure") * F.col("factor_return")
+    # A factor's part is booked to the factor and against the specific return.
+    bookings = F.stack(F.lit(2), F.concat(F.lit("factor:"), "factor"), part, F.lit(SPECIFIC), -part)
+    parts = attach(held, factor_returns, ["date", "factor"], "inner")
+    parts = parts.select(*days, bookings.alias("source", "part"))
+    whole = daily.withColumns({"source": F.lit(SPECIFIC), "part": earned})
+    sums = attach(parts, daily, days).unionByName(whole).groupBy(*years, "source")
+    sums = sums.agg(
+        F.sum("part").alias("contribution"),
+        F.sum(F.col("part") * F.col("surprise")).alias("covariation"),
+    )
+
+    sources = [SPECIFIC, *(f"factor:{name}" for name in factor_names(exposures, "factor"))]
+    variation = F.when(varies(earned), F.sum(F.pow("surprise", 2))).alias("variation")
+    grid = daily.groupBy(*years).agg(variation).withColumn("source", F.explode(F.lit(sources)))
+    return attach(grid, sums, [*years, "source"]).select(
+        *years,
+        "source",
+        or_zero("contribution").alias("contribution"),
+        F.try_divide(or_zero("covariation"), "variation").alias("risk_share"),
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.conventions import ASSUMED_IC, BY_SIGNAL, PANEL_KEY, Columns
-from alphaloom.operators.exposures import distinct_dates, with_exposures, with_industry
+from alphaloom.operators.exposures import with_industry, with_styles
 from alphaloom.operators.panel import drop_missing
 from alphaloom.operators.regression import fitted_value, least_squares
 from alphaloom.plans.groups import attach, broadcast_if_few, ready_for_aggregates, with_aggregates
@@ -51,13 +51,13 @@ def industry_neutral_scores(df: DataFrame, exposures: DataFrame, by: Columns = (
 def factor_neutral_alpha(
     df: DataFrame, exposures: DataFrame, styles: Columns = ("size", "value"), by: Columns = ()
 ) -> DataFrame:
-    """Add `neutral_alpha`: what is left of alpha after a daily fit on beta and the styles."""
-    keys = [*by, "date"]
-    loadings = {f"_style_{i}": F.col("exposures")[i] for i in range(len(styles))}
-    features = ["predicted_beta", *loadings]
+    """Add `neutral_alpha`: what is left of alpha after a daily fit on beta and the styles.
+
+    Copies count once, so both tables may be plain scans.
+    """
+    keys, features = [*by, "date"], ["predicted_beta", *styles]
     usable = drop_missing(df, "alpha", "predicted_beta")
-    rows = with_exposures(usable, exposures, styles, distinct_dates(exposures))
-    rows = materialize(rows.withColumns(loadings).select(*df.columns, *loadings), "styled")
+    rows = materialize(with_styles(usable, exposures, styles), "styled")
     fits = least_squares(rows, "alpha", features, keys).select(*keys, "coefficients")
     fitted = attach(rows, broadcast_if_few(fits, rows, keys, len(features) + 1), keys)
     residual = F.col("alpha") - fitted_value("coefficients", features)

@@ -1,19 +1,21 @@
 """Cash-neutral, beta-neutral weights with a limit on every position.
 
 Dates that fit a task run their `price_search` there, many at a time. Wider dates take the same
-steps with the sums computed by Spark, one pass over their rows per step.
+steps with the sums computed by Spark, one pass over their rows per step. On both plans, a date that
+Newton's method has not settled goes on to `price_bisection`.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.conventions import GAMMA, NEUTRAL, PANEL_KEY, POSITION_LIMIT, Columns
 from alphaloom.errors import SettingError
-from alphaloom.functions.numeric import clip, double_array
+from alphaloom.functions.numeric import add_up, clip, double_array
 from alphaloom.optimize import price_search
-from alphaloom.optimize.problem import check_settings, optimisable
+from alphaloom.optimize.price_bisection import price_mix
+from alphaloom.optimize.problem import centred_betas, check_settings, optimisable, with_centred_beta
 from alphaloom.plans.batches import (
     VECTOR,
     extended,
@@ -24,75 +26,105 @@ from alphaloom.plans.batches import (
     to_matrix,
     to_vectors,
 )
-from alphaloom.plans.groups import attach, wide_groups
+from alphaloom.plans.groups import attach, split_off, wide_groups
 from alphaloom.plans.workspace import materialize
 from alphaloom.sources.tables import BOOLEAN, DOUBLE
 
+NEWTON_STEPS = 200
+
+# After bisection, net weight and net beta must be within this share of the limit.
+_LEFT_OVER = 1e-6
+
 
 def limited_weights(
     signal: DataFrame,
     gamma: float = GAMMA,
     limit: float = POSITION_LIMIT,
-    max_steps: int = 200,
+    newton_steps: int = NEWTON_STEPS,
     by: Columns = (),
 ) -> DataFrame:
-    """The optimal `weight` within [-limit, limit], and whether its date's search `converged`."""
+    """The optimal `weight` within [-limit, limit], and whether its date's search `converged`.
+
+    `newton_steps` decides only when the slower search takes over. A date fails to converge only if
+    its numbers overflow.
+    """
     check_settings(gamma)
     if not limit > 0:
         raise SettingError(f"limit must be positive, not {limit}")
     keys = [*by, "date"]
     rows = optimisable(signal, NEUTRAL).select(
-        *by, *PANEL_KEY, "alpha", "predicted_beta", (F.col("precision") / gamma).alias("appetite")
+        *by,
+        *PANEL_KEY,
+        "alpha",
+        F.col("predicted_beta").alias("beta"),
+        (F.col("precision") / gamma).alias("appetite"),
     )
     wide = wide_groups(rows, keys)
     if wide is None:
-        return _search_in_tasks(rows, keys, limit, max_steps)
-    narrow_dates = _search_in_tasks(attach(rows, wide, keys, "left_anti"), keys, limit, max_steps)
-    wide_dates = _search_in_passes(attach(rows, wide, keys, "left_semi"), keys, limit, max_steps)
-    return narrow_dates.unionByName(wide_dates)
+        return _search_in_tasks(rows, keys, limit, newton_steps)
+    narrow, broad = split_off(rows, wide, keys)
+    in_passes = _search_in_passes(broad, keys, limit, newton_steps)
+    return _search_in_tasks(narrow, keys, limit, newton_steps).unionByName(in_passes)
 
 
-def unconverged_dates(weights: DataFrame, by: Columns = ()) -> DataFrame:
-    """The dates on which `limited_weights` ran out of steps, with the net weight left over."""
-    failed = weights.where(~F.col("converged")).groupBy(*by, "date")
-    return failed.agg(F.count("*").alias("n_securities"), F.sum("weight").alias("net_weight"))
-
-
-def _search_in_tasks(rows: DataFrame, keys: list[str], limit: float, max_steps: int) -> DataFrame:
+def _search_in_tasks(rows: DataFrame, keys: list[str], limit: float, n_steps: int) -> DataFrame:
     kept = [*keys, "barrid"]
 
     def search(table: pa.Table, starts: np.ndarray) -> pa.Table:
         group = group_numbers(starts, len(table))
-        # With cash neutrality, shifting and scaling a date's betas changes only the conditioning.
-        betas = np.asarray(table["predicted_beta"])
-        betas = betas - betas[starts][group]
-        reach = np.maximum.reduceat(np.abs(betas), starts)[group]
-        inputs = np.stack([table["alpha"], betas / np.where(reach, reach, 1), table["appetite"]])
-        state = np.tile(price_search.START, (len(starts), 1))
-        converged, weights = np.zeros(len(starts), dtype=bool), np.zeros(len(table))
-        for _ in range(max_steps):
-            open_groups, open_rows = np.flatnonzero(~converged), np.flatnonzero(~converged[group])
-            if not len(open_groups):
-                break
-            alpha, beta, appetite = inputs[:, open_rows]
-            level, slope = state[group[open_rows], :2].T
-            edge = alpha - level - slope * beta
-            weights[open_rows] = weight = np.clip(appetite * edge, -limit, limit)
-            clipped = np.abs(weight) >= limit
-            free = np.where(clipped, 0.0, appetite)
-            bound = limit / np.where(clipped, np.abs(edge), np.inf)
-            terms = np.stack(price_search.terms(weight, edge, beta, appetite, free, bound))
-            sums = np.add.reduceat(terms, np.searchsorted(group[open_rows], open_groups), axis=1)
-            stepped = price_search.step(state[open_groups], sums.T, limit)
-            state[open_groups], converged[open_groups] = stepped
-        return extended(table.select(kept), weight=weights, converged=converged[group])
+        betas = centred_betas(np.asarray(table["beta"]), starts)
+        inputs = np.stack([table["alpha"], betas, table["appetite"]])
+        weights, converged = _newton(inputs, group, limit, n_steps)
+        if len(rest := np.flatnonzero(~converged)):
+            weights[rest], converged[rest] = _bisect(inputs[:, rest], group[rest], limit)
+        return extended(table.select(kept), weight=weights, converged=converged)
 
     return map_groups(rows, keys, search, schema_with(rows, kept, weight=DOUBLE, converged=BOOLEAN))
 
 
-def _search_in_passes(rows: DataFrame, keys: list[str], limit: float, max_steps: int) -> DataFrame:
-    rows = materialize(rows, "wide-dates")
-    beta, appetite, state = F.col("predicted_beta"), F.col("appetite"), F.col("state")
+def _newton(
+    inputs: np.ndarray, group: np.ndarray, limit: float, n_steps: int
+) -> tuple[np.ndarray, np.ndarray]:
+    state = np.tile(price_search.START, (group[-1] + 1, 1))
+    converged, weights = np.zeros(len(state), dtype=bool), np.zeros(len(group))
+    for _ in range(n_steps):
+        open_groups, open_rows = np.flatnonzero(~converged), np.flatnonzero(~converged[group])
+        if not len(open_groups):
+            break
+        alpha, beta, appetite = inputs[:, open_rows]
+        level, slope = state[group[open_rows], :2].T
+        edge = alpha - level - slope * beta
+        weights[open_rows] = weight = np.clip(appetite * edge, -limit, limit)
+        clipped = np.abs(weight) >= limit
+        free = np.where(clipped, 0.0, appetite)
+        bound = limit / np.where(clipped, np.abs(edge), np.inf)
+        terms = np.stack(price_search.terms(weight, edge, beta, appetite, free, bound))
+        sums = np.add.reduceat(terms, np.searchsorted(group[open_rows], open_groups), axis=1)
+        stepped = price_search.step(state[open_groups], sums.T, limit)
+        state[open_groups], converged[open_groups] = stepped
+    return weights, converged[group]
+
+
+def _bisect(inputs: np.ndarray, group: np.ndarray, limit: float) -> tuple[np.ndarray, np.ndarray]:
+    alpha, beta, appetite = inputs
+    _, starts, group = np.unique(group, return_index=True, return_inverse=True)
+
+    def book(level: np.ndarray, slope: np.ndarray) -> np.ndarray:
+        return np.clip(appetite * (alpha - slope[group] * beta - level[group]), -limit, limit)
+
+    def nets(weights: np.ndarray) -> np.ndarray:
+        return np.add.reduceat([weights, weights * beta], starts, axis=1)
+
+    largest_alpha = np.maximum.reduceat(np.abs(alpha), starts)
+    corners = price_mix(lambda *prices: nets(book(*prices)), largest_alpha, limit)
+    weights = sum(share[group] * book(level, slope) for level, slope, share in corners)
+    converged = np.abs(nets(weights)).max(axis=0) <= _LEFT_OVER * limit
+    return np.clip(weights, -limit, limit), converged[group]
+
+
+def _search_in_passes(rows: DataFrame, keys: list[str], limit: float, n_steps: int) -> DataFrame:
+    rows = materialize(with_centred_beta(rows, keys), "wide-dates")
+    beta, appetite, state = F.col("beta"), F.col("appetite"), F.col("state")
     edge = F.col("alpha") - state[0] - state[1] * beta
     weight = clip(appetite * edge, limit)
     clipped = F.abs(weight) >= limit
@@ -106,7 +138,7 @@ def _search_in_passes(rows: DataFrame, keys: list[str], limit: float, max_steps:
 
     start = {"state": double_array(price_search.START), "converged": F.lit(False)}
     states = rows.select(*keys).distinct().withColumns(start)
-    for _ in range(max_steps):
+    for _ in range(n_steps):
         searching = states.where(~F.col("converged"))
         if searching.isEmpty():
             break
@@ -114,4 +146,39 @@ def _search_in_passes(rows: DataFrame, keys: list[str], limit: float, max_steps:
         measured = attach(searching, measured, keys)
         stepped = map_rows(measured, keys, advance, state=VECTOR, converged=BOOLEAN)
         states = materialize(states.where("converged").unionByName(stepped), "searches")
-    return attach(rows, states, keys).select(*keys, "barrid", weight.alias("weight"), "converged")
+
+    settled = attach(rows, states.where("converged"), keys, "inner")
+    settled = settled.select(*keys, "barrid", weight.alias("weight"), "converged")
+    rest = states.where(~F.col("converged")).select(*keys).toArrow()
+    return settled.unionByName(_bisect_in_passes(rows, rest, limit)) if len(rest) else settled
+
+
+def _bisect_in_passes(rows: DataFrame, dates: pa.Table, limit: float) -> DataFrame:
+    """`_bisect` for some wide dates. Each of them overfills a task, so there are few."""
+    keys = dates.column_names
+    numbered = rows.sparkSession.createDataFrame(extended(dates, number=np.arange(len(dates))))
+    rows = materialize(attach(rows, F.broadcast(numbered), keys, "inner"), "unsettled-dates")
+
+    def own(values: np.ndarray) -> Column:
+        return double_array(np.nan_to_num(values))[F.col("number")]
+
+    def book(level: np.ndarray, slope: np.ndarray) -> Column:
+        edge = F.col("alpha") - own(slope) * F.col("beta") - own(level)
+        return clip(F.col("appetite") * edge, limit)
+
+    def nets(weight: Column) -> list[Column]:
+        return [F.sum(weight), F.sum(weight * F.col("beta"))]
+
+    def per_date(*figures: Column) -> np.ndarray:
+        table = rows.groupBy("number").agg(F.array(*figures).alias("figures")).toArrow()
+        return to_matrix(table.sort_by("number")["figures"]).T
+
+    (largest_alpha,) = per_date(F.max(F.abs("alpha")))
+    corners = price_mix(lambda *prices: per_date(*nets(book(*prices))), largest_alpha, limit)
+    weight = add_up(own(share) * book(level, slope) for level, slope, share in corners)
+    mixed = rows.withColumn("weight", weight).withColumn("weight", clip("weight", limit))
+    is_neutral = F.greatest(*map(F.abs, nets(F.col("weight")))) <= _LEFT_OVER * limit
+    is_whole = F.count("weight") == F.count("*")
+    verdicts = mixed.groupBy("number").agg((is_whole & is_neutral).alias("converged"))
+    judged = mixed.join(F.broadcast(verdicts), "number")
+    return judged.select(*keys, "barrid", "weight", "converged")

@@ -1,11 +1,17 @@
 """What all optimisers share: their settings and the rows they can use."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.conventions import NEUTRAL, ZERO_BETA, Columns
 from alphaloom.errors import SettingError
 from alphaloom.operators.panel import drop_missing
+from alphaloom.plans.batches import group_numbers
+from alphaloom.plans.groups import with_aggregates
+
+# Betas this close together, relative to their size, make beta neutrality redundant.
+EQUAL_BETAS = 1e-10
 
 
 def check_settings(gamma: float, constraints: Columns = ()) -> None:
@@ -26,3 +32,29 @@ def optimisable(signal: DataFrame, constraints: Columns = ()) -> DataFrame:
     risk = F.col("specific_risk")
     usable = drop_missing(signal, *input_columns(constraints)).where(risk > 0)
     return usable.withColumn("precision", F.try_divide(F.lit(1.0), risk * risk))
+
+
+def centred_betas(betas: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The betas of each date shifted and stretched to span [-1, 1]; all 0 if they are equal.
+
+    Under cash neutrality that states the same constraint, and keeps it sharp when betas are close.
+    """
+    group = group_numbers(starts, len(betas))
+    least, greatest = (end.reduceat(betas, starts)[group] for end in (np.minimum, np.maximum))
+    span = np.where(greatest - least > EQUAL_BETAS * np.abs(greatest), greatest - least, np.inf)
+    return ((betas - least) + (betas - greatest)) / span
+
+
+def with_centred_beta(rows: DataFrame, keys: Columns) -> DataFrame:
+    """Replace `beta` by its `centred_betas`, for dates of any width."""
+    extremes = {"_least": F.min("beta"), "_greatest": F.max("beta")}
+    beta, least, greatest = map(F.col, ["beta", *extremes])
+    centred = ((beta - least) + (beta - greatest)) / (greatest - least)
+    centred = F.when(greatest - least > EQUAL_BETAS * F.abs(greatest), centred).otherwise(0.0)
+    return with_aggregates(rows, keys, extremes).withColumn("beta", centred).drop(*extremes)
+
+
+def unconverged_dates(weights: DataFrame, by: Columns = ()) -> DataFrame:
+    """The dates on which a search has not `converged`, with the net weight that it ended on."""
+    failed = weights.where(~F.col("converged")).groupBy(*by, "date")
+    return failed.agg(F.count("*").alias("n_securities"), F.sum("weight").alias("net_weight"))

@@ -9,26 +9,25 @@ under the constraints. The last term is the market-impact cost of Garleanu and P
 optimised on a date is sold, and a book that has lost all its capital starts again from nothing.
 
 The solution keeps a fixed share of `held` and buys a mix of the date's three basis portfolios. The
-book is therefore a sum of earlier purchases, and the three numbers of each mix are all that ties
-the securities together. That allows three steps, however many dates there are:
+dates are taken in stretches, each of which opens with the stored book that the one before has left.
+Within a stretch the book is a sum of that opening and of purchases, and the few numbers of each mix
+are all that ties the securities together. That allows three steps for a whole stretch:
 
-1. Over blocks of securities, add up the cash, beta and return that each past date's basis
-   portfolios contribute to each later date.
+1. Over blocks of securities, add up the cash, beta and return that each past date's portfolios
+   contribute to each later date.
 2. Go through the dates of that small table, which has no securities in it, and fix the mixes.
 3. Replay each security's history with the mixes known.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alphaloom.conventions import GAMMA, NEUTRAL, PANEL_KEY, ZERO_BETA, Columns
+from alphaloom.conventions import GAMMA, NEUTRAL, PANEL_KEY, Columns
 from alphaloom.errors import SettingError
 from alphaloom.functions.numeric import or_zero
-from alphaloom.functions.windows import along_time
+from alphaloom.functions.windows import along_time, before
 from alphaloom.optimize.factor_risk import BASIS, RiskModel, basis_portfolios
 from alphaloom.optimize.problem import check_settings, optimisable
 from alphaloom.plans.batches import (
@@ -42,14 +41,18 @@ from alphaloom.plans.batches import (
     to_matrix,
     to_vectors,
 )
-from alphaloom.plans.groups import attach, broadcast_if_few, wide_groups, with_block
-from alphaloom.plans.workspace import materialize
+from alphaloom.plans.groups import BLOCK, attach, stack, wide_groups, with_block
+from alphaloom.plans.sizing import may_broadcast
+from alphaloom.plans.workspace import materialize, temporary_path
 from alphaloom.sources.tables import DOUBLE, doubles
 
 TRADE_AVERSION = 50.0
 
-# Steps 1 and 2 follow a purchase until what is left of it is below floating-point noise.
-_FADED = 1e-14
+# Longer stretches take fewer jobs and more arithmetic. The result is the same.
+STRETCH_DATES = 126
+
+# What a date adds to the book: its basis portfolios and, at the start of a stretch, the opening.
+_SOURCES = (*BASIS, "opening")
 
 
 def rebalanced_weights(
@@ -60,59 +63,79 @@ def rebalanced_weights(
     trade_aversion: float = TRADE_AVERSION,
     constraints: Columns = NEUTRAL,
     by: Columns = (),
+    stretch_dates: int = STRETCH_DATES,
 ) -> DataFrame:
     """Per date and security: the drifted `held` weight, the new `weight`, and the `trade`.
 
     `returns` holds decimal returns by date and security. A sale of a whole position is a row with
-    weight 0, so the trades account for every change in the book.
+    weight 0, so the trades account for every change in the book. `signal` may be a plain scan.
     """
     check_settings(gamma, constraints)
     if trade_aversion < 0:
         raise SettingError(f"trade_aversion must not be negative, not {trade_aversion}")
-    by = list(by)
-    keys = [*by, "date"]
+    spark, by = signal.sparkSession, list(by)
+    keys, holding = [*by, "date"], [*by, *PANEL_KEY]
     kept_share = trade_aversion / (gamma + trade_aversion)
 
     usable = optimisable(signal.drop("return"), constraints)
     calendar = usable.select(*keys).distinct()
     calendar = calendar.withColumn("next_date", F.lead("date").over(along_time(by)))
-    calendar = materialize(calendar, "calendar")
+    calendar = materialize(calendar.withColumn("day", F.count("*").over(before(by))), "calendar")
+    n_books, n_days = calendar.agg(F.count("*"), or_zero(F.max("day")) + 1).first()
     rows = basis_portfolios(usable, risk, constraints, by)
     rows = rows.join(returns.select(*PANEL_KEY, "return"), list(PANEL_KEY), "left")
     rows = attach(rows, calendar, keys).select(
-        *by,
-        *PANEL_KEY,
-        "next_date",
-        *BASIS,
-        (F.col("predicted_beta") if ZERO_BETA in constraints else F.lit(0.0)).alias("beta"),
+        *holding,
+        *("next_date", "day", "beta", *BASIS),
         F.greatest(or_zero("return"), F.lit(-1.0)).alias("return"),
+        F.floor(F.col("day") / stretch_dates).alias("stretch"),
     )
-    rows = materialize(rows, "basis-portfolios")
-
-    memory = math.ceil(math.log(_FADED) / math.log(kept_share)) + 1 if kept_share else 1
-    memory = min(memory, calendar.select("date").distinct().count())
-    mixes = _mixes(_contributions(rows, by, memory), by, kept_share, 1 / (gamma + trade_aversion))
-    mixes = broadcast_if_few(mixes, calendar, keys, len(BASIS) + 1)
-    return _replay(attach(rows, mixes, keys), by, kept_share)
-
-
-def _contributions(rows: DataFrame, by: list[str], memory: int) -> DataFrame:
-    """Per date, the cash, beta and return of each basis portfolio of the last `memory` dates."""
+    path = temporary_path(spark, "basis-portfolios")
+    rows.write.partitionBy("stretch").parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
+
+    books, wide = [], wide_groups(rows, [*by, "stretch"])
+    mixes_are_few = may_broadcast(spark, n_books * (len(keys) + len(_SOURCES) + 1))
+    for stretch in range(-(-n_days // stretch_dates)):
+        own = rows.where(F.col("stretch") == stretch)
+        if books:
+            own = own.join(_left_over(books[-1], by), holding, "left")
+        own = own.withColumn("opening", or_zero("held") if books else F.lit(0.0))
+        contributions = _contributions(with_block(own, wide), by, min(stretch_dates, n_days))
+        mixes = _mixes(contributions, by, kept_share, 1 / (gamma + trade_aversion))
+        mixed = attach(own, F.broadcast(mixes) if mixes_are_few else mixes, keys)
+        books.append(materialize(_replay(mixed, by, kept_share), "book"))
+
+    carried = stack(books)
+    reopened = rows.where(F.col("day") % stretch_dates == 0)
+    sales = _left_over(carried, by).join(reopened, holding, "left_anti")
+    changes = stack([carried, sales.withColumn("weight", F.lit(0.0))])
+    trade = F.col("weight") - F.col("held")
+    return changes.select(*holding, "held", "weight", trade.alias("trade"))
+
+
+def _left_over(book: DataFrame, by: list[str]) -> DataFrame:
+    """What is `held` on the date after a position's last row in a stretch."""
+    left = book.select(*by, F.col("next_date").alias("date"), "barrid", F.col("left").alias("held"))
+    return left.dropna(subset=["date", "held"])
+
+
+def _contributions(rows: DataFrame, by: list[str], n_dates: int) -> DataFrame:
+    """Per date, the cash, beta and return of the `_SOURCES` of each of a stretch's `n_dates`."""
     keys = [*by, "date"]
 
     def measure_blocks(table: pa.Table, starts: np.ndarray) -> pa.Table:
         blocks = (table[span] for span in spans(starts, len(table)))
-        return pa.concat_tables(_block_contributions(block, keys, memory) for block in blocks)
+        return pa.concat_tables(_block_contributions(block, keys, n_dates) for block in blocks)
 
-    wide = wide_groups(rows, by)
     schema = schema_with(rows, keys, contributions=VECTOR)
-    partial = map_groups(with_block(rows, wide), by, measure_blocks, schema, ["barrid", "date"])
-    return partial if wide is None else add_blocks(partial, keys, "contributions")
+    partial = map_groups(rows, by, measure_blocks, schema, ["barrid", "date"])
+    return add_blocks(partial, keys, "contributions") if BLOCK in rows.columns else partial
 
 
-def _block_contributions(block: pa.Table, keys: list[str], memory: int) -> pa.Table:
+def _block_contributions(block: pa.Table, keys: list[str], n_dates: int) -> pa.Table:
     """`_contributions` of one block, whose rows are in security and date order."""
-    basis = np.column_stack([block[name] for name in BASIS])
+    basis = np.column_stack([block[name] for name in _SOURCES])
     traits = np.column_stack([np.ones(len(block)), block["beta"], block["return"]])
     # How a position has grown since the row before; 0 if it was not held on the date before.
     continues = _continues(block, run_starts(block, ["barrid"]))
@@ -123,12 +146,12 @@ def _block_contributions(block: pa.Table, keys: list[str], memory: int) -> pa.Ta
     date_starts = np.unique(dates[by_date], return_index=True)[1]
 
     # For each of a date's securities: what its purchases of each age, newest first, have become.
-    width = len(BASIS) * memory
+    width = len(_SOURCES) * n_dates
     yesterday, purchases = np.zeros(1, dtype=int), np.zeros((1, width))
     measured = np.empty((len(date_starts), traits.shape[1], width))
     for day, today in enumerate(np.split(by_date, date_starts[1:])):
         own_row = np.minimum(np.searchsorted(yesterday, today - 1), len(yesterday) - 1)
-        aged = purchases[own_row, : -len(BASIS)] * growth[today, None]
+        aged = purchases[own_row, : -len(_SOURCES)] * growth[today, None]
         yesterday, purchases = today, np.hstack([basis[today], aged])
         measured[day] = traits[today].T @ purchases
     days = block.select(keys).take(by_date[date_starts])
@@ -136,19 +159,19 @@ def _block_contributions(block: pa.Table, keys: list[str], memory: int) -> pa.Ta
 
 
 def _mixes(contributions: DataFrame, by: list[str], kept_share: float, aim: float) -> DataFrame:
-    """Per date: the `mix` of basis portfolios that is bought, and the book's `growth` that day."""
+    """Per date: the `mix` of `_SOURCES` that is bought, and the book's `growth` that day."""
     keys = [*by, "date"]
 
     def walk(series: pa.Table) -> pa.Table:
         series = series.sort_by("date")
         measured = to_matrix(series["contributions"]).reshape(len(series), 3, -1)
-        mixes, growth = np.empty((len(series), len(BASIS))), np.empty(len(series))
+        mixes, growth = np.empty((len(series), len(_SOURCES))), np.empty(len(series))
         owned = np.zeros(measured.shape[2])
         for day, (cash, beta, earned) in enumerate(measured):
             # Buy today's aim on top of the older purchases, then hedge what is left over.
-            owned = np.concatenate([[aim, 0.0, 0.0], owned[: -len(BASIS)]])
+            owned = np.concatenate([[aim, 0.0, 0.0, kept_share], owned[: -len(_SOURCES)]])
             owned[1:3] = -cash @ owned, -beta @ owned
-            mixes[day], growth[day] = owned[: len(BASIS)], 1 + earned @ owned
+            mixes[day], growth[day] = owned[: len(_SOURCES)], 1 + earned @ owned
             owned *= kept_share / growth[day] if growth[day] > 0 else 0.0
         return extended(series.select(keys), mix=to_vectors(mixes), growth=growth)
 
@@ -157,28 +180,22 @@ def _mixes(contributions: DataFrame, by: list[str], kept_share: float, aim: floa
 
 
 def _replay(rows: DataFrame, by: list[str], kept_share: float) -> DataFrame:
-    """Run each security's position through time, and add a row for each position that is sold."""
+    """Run each security's position through a stretch, and note what is `left` where it ends."""
     kept = [*by, *PANEL_KEY, "next_date"]
-    bought = sum(F.col("mix")[i] * F.col(name) for i, name in enumerate(BASIS))
+    bought = sum(F.col("mix")[i] * F.col(name) for i, name in enumerate(_SOURCES))
     drift = F.when(F.col("growth") > 0, (1 + F.col("return")) / F.col("growth")).otherwise(0.0)
-    steps = rows.select(*kept, bought.alias("bought"), drift.alias("drift"))
+    steps = rows.select(*kept, "opening", bought.alias("bought"), drift.alias("drift"))
 
     def carry(table: pa.Table, starts: np.ndarray) -> pa.Table:
         continues, drift = _continues(table, starts), np.asarray(table["drift"])
         inherited = np.roll(continues * drift, 1)
         weight = _linear_recurrence(kept_share * inherited, np.asarray(table["bought"]))
-        sold = pa.array(weight * drift, mask=continues)
-        held = inherited * np.roll(weight, 1)
-        return extended(table.select(kept), held=held, weight=weight, sold=sold)
-
-    schema = schema_with(steps, kept, **doubles("held", "weight", "sold"))
-    carried = map_groups(steps, [*by, "barrid"], carry, schema, order=["date"])
-    and_sale = F.stack(F.lit(2), "date", "held", "weight", "next_date", "sold", F.lit(0.0))
-    return (
-        carried.select(*by, "barrid", and_sale.alias("date", "held", "weight"))
-        .dropna(subset=["date", "held"])
-        .select(*by, *PANEL_KEY, "held", "weight", (F.col("weight") - F.col("held")).alias("trade"))
-    )
+        left = pa.array(weight * drift, mask=continues)
+        held = inherited * np.roll(weight, 1) + np.asarray(table["opening"])
+        return extended(table.select(kept), held=held, weight=weight, left=left)
+
+    schema = schema_with(steps, kept, **doubles("held", "weight", "left"))
+    return map_groups(steps, [*by, "barrid"], carry, schema, order=["date"])
 
 
 def _continues(table: pa.Table, history_starts: np.ndarray) -> np.ndarray:
