@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 from alphaloom.conventions import BY_SIGNAL, CROSS_SECTION, GAMMA, NEUTRAL, POSITION_LIMIT, Columns
 from alphaloom.errors import SettingError
+from alphaloom.operators.benchmark import with_cap
 from alphaloom.operators.configs import OK, check_backtest_configs
 from alphaloom.optimize.factor_risk import RiskModel
+from alphaloom.optimize.long_only import MAX_STEPS, long_only_weights
 from alphaloom.optimize.mean_variance import configured_weights, optimal_weights
-from alphaloom.optimize.position_limits import limited_weights, unconverged_dates
-from alphaloom.optimize.problem import check_settings, input_columns, optimisable
+from alphaloom.optimize.position_limits import limited_weights
+from alphaloom.optimize.problem import check_settings, input_columns, optimisable, unconverged_dates
 from alphaloom.optimize.rebalancing import TRADE_AVERSION, rebalanced_weights
 from alphaloom.plans.groups import drop_copies
-from alphaloom.plans.workspace import concurrently, save, temporary_tables
+from alphaloom.plans.workspace import concurrently, materialize, save, temporary_tables
 from alphaloom.sources import weight_store
-from alphaloom.sources.assets import asset_values
+from alphaloom.sources.assets import asset_values, market_caps
 from alphaloom.sources.folders import Folder
 from alphaloom.sources.signal_store import read_signal, scan_signal
 from alphaloom.sources.tables import BACKTEST_CONFIGS
@@ -47,7 +49,8 @@ def run_backtest(
     check_settings(gamma, constraints)
     if (exposures_path is None) != (factor_cov_path is None):
         raise SettingError("a factor model needs both its exposures and its factor covariances")
-    signal = read_signal(spark, signal_path, input_columns(constraints), signal_name)
+    read = scan_signal if exposures_path else read_signal
+    signal = read(spark, signal_path, input_columns(constraints), signal_name)
     risk = RiskModel.read(spark, exposures_path, factor_cov_path) if exposures_path else None
     weights = optimal_weights(signal, gamma, constraints, risk, BY_SIGNAL)
     return weight_store.write_weights(weights, weights_dir, keep_others)
@@ -67,7 +70,7 @@ def run_rebalancing_backtest(
 ) -> DataFrame:
     """Store weights and trades that carry drifted holdings forward and pay for market impact."""
     weights = rebalanced_weights(
-        read_signal(spark, signal_path, input_columns(constraints)),
+        scan_signal(spark, signal_path, input_columns(constraints)),
         asset_values(spark, assets_path, "return"),
         RiskModel.read(spark, exposures_path, factor_cov_path),
         gamma,
@@ -165,14 +168,42 @@ def run_limited_backtest(
 ) -> dict[str, DataFrame]:
     """Run a neutral backtest with a limit on every position.
 
-    Writes the `weights`, and the dates on which their search was left `unconverged`.
+    Writes the `weights` by year. Dates that could not be solved have none, and are listed as
+    `unconverged`.
     """
     signal = read_signal(spark, signal_path, input_columns(NEUTRAL))
-    weights = limited_weights(signal, gamma, limit, by=BY_SIGNAL)
-    weights = save(weights, f"{out_dir}/weights.parquet")
-    failed = save(unconverged_dates(weights, BY_SIGNAL), f"{out_dir}/unconverged")
+    return _store_solved(limited_weights(signal, gamma, limit, by=BY_SIGNAL), out_dir)
+
+
+@temporary_tables()
+def run_active_backtest(
+    spark: SparkSession,
+    signal_path: str,
+    details_path: str,
+    exposures_path: str,
+    factor_cov_path: str,
+    out_dir: str,
+    gamma: float = GAMMA,
+    max_steps: int = MAX_STEPS,
+) -> dict[str, DataFrame]:
+    """Tilt a capitalisation-weighted benchmark towards each signal, without ever going short.
+
+    The benchmark holds the signal's own securities. Writes the `weights` by year. Dates that could
+    not be solved have none, and are listed as `unconverged`.
+    """
+    signal = drop_copies(scan_signal(spark, signal_path, input_columns(NEUTRAL)), ["barrid"])
+    capitalised = materialize(with_cap(signal, market_caps(spark, details_path)), "capitalised")
+    risk = RiskModel.read(spark, exposures_path, factor_cov_path)
+    return _store_solved(long_only_weights(capitalised, risk, gamma, max_steps, BY_SIGNAL), out_dir)
+
+
+def _store_solved(searched: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    searched = materialize(searched, "searched")
+    failed = save(unconverged_dates(searched, BY_SIGNAL), f"{out_dir}/unconverged")
     if not failed.isEmpty():
         log.warning("some dates did not converge; they are listed in %s/unconverged", out_dir)
+    solved = searched.where("converged").drop("converged")
+    weights = weight_store.write_weights(solved, f"{out_dir}/weights", keep_others=False)
     return {"weights": weights, "unconverged": failed}
 
 
