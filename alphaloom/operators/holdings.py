@@ -16,7 +16,6 @@ from alphaloom.functions.numeric import or_zero
 from alphaloom.functions.windows import along_time, history, trailing
 from alphaloom.operators.panel import drop_missing
 from alphaloom.operators.signals import lag_signal
-from alphaloom.plans.groups import side_by_side
 
 
 def align_weight_returns(
@@ -137,12 +136,14 @@ def turnover_by_sample(
     )
 
 
-def daily_trading(weights: DataFrame, by: Columns = ()) -> DataFrame:
+def daily_trading(weights: DataFrame, by: Columns = (), also_summed: Columns = ()) -> DataFrame:
     """Per date, `traded`: all buying and selling since the portfolio's previous date.
 
     That is the old book sold plus the new book bought, less the trades that cancel because a
-    position continues. So exits need no rows of their own, and the weights no join.
+    position continues. So exits need no rows of their own, and the weights no join. The columns in
+    `also_summed` are added up per date in the same pass.
     """
+    sums = [total(name).alias(name) for name in also_summed]
     weight, held = F.col("weight"), F.col("held")
     gross, previous = F.col("gross"), along_time(by)
     continues = F.col("held_on") == F.lag("date").over(previous)
@@ -156,14 +157,16 @@ def daily_trading(weights: DataFrame, by: Columns = ()) -> DataFrame:
         .agg(
             F.sum(F.abs(weight)).alias("gross"),
             F.sum(F.abs(weight) + F.abs(held) - F.abs(weight - held)).alias("cancelled"),
+            *sums,
         )
         .groupBy(*by, "date")
         .agg(
             F.sum(gross).alias("gross"),
             F.max("held_on").alias("held_on"),
             F.max_by("cancelled", "held_on").alias("cancelled"),
+            *sums,
         )
-        .select(*by, "date", traded.alias("traded"))
+        .select(*by, "date", *also_summed, traded.alias("traded"))
     )
 
 
@@ -171,8 +174,9 @@ def net_returns(
     weights: DataFrame, returns: DataFrame, cost: float = TRADING_COST, by: Columns = ()
 ) -> DataFrame:
     """Daily `gross_return`, `traded`, and `net_return` after `cost` per unit traded."""
-    gross = portfolio_returns(weights, returns, by=by).withColumnRenamed("return", "gross_return")
-    daily = side_by_side([gross, daily_trading(weights, by)], [*by, "date"])
+    priced = align_weight_returns(weights, returns, by=by)
+    earned = priced.withColumn("gross_return", F.col("weight") * F.col("return"))
+    daily = daily_trading(earned, by, also_summed=["gross_return"])
     return daily.withColumn("net_return", F.col("gross_return") - cost * F.col("traded"))
 
 

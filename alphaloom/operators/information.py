@@ -17,6 +17,7 @@ from alphaloom.functions.windows import before, history, so_far
 from alphaloom.operators.panel import drop_missing, sample_split
 from alphaloom.operators.signals import lag_signal
 from alphaloom.plans.batches import extended, schema_with
+from alphaloom.plans.groups import ready_for_aggregates
 from alphaloom.plans.ranking import with_ranks
 from alphaloom.plans.workspace import materialize
 from alphaloom.sources.tables import LONG, doubles
@@ -45,8 +46,11 @@ def rank_ic(
 ) -> DataFrame:
     """Per date, `n_pairs` and Spearman's `ic` with tied ranks averaged; null if a side is flat."""
     keys, sides = [*by, "date"], ("alpha", "return")
-    ranked = with_ranks(align_alpha_returns(alphas, returns, lag, by), keys, sides)
-    return ranked.groupBy(*keys).agg(*ic_figures(sides))
+    pairs = align_alpha_returns(alphas, returns, lag, by)
+    if lag:
+        # Measuring the dates would otherwise repeat the shuffle and sort by security.
+        pairs = ready_for_aggregates(pairs, keys, "lagged-pairs")
+    return with_ranks(pairs, keys, sides).groupBy(*keys).agg(*ic_figures(sides))
 
 
 def with_pairs(df: DataFrame) -> DataFrame:

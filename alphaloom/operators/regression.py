@@ -29,8 +29,9 @@ def least_squares(df: DataFrame, target: str, features: Columns, by: Columns = (
     """Fit `target` on an intercept and `features`, none of which may be null, in each group.
 
     Gives `n_obs`, `coefficients` and their classical `std_errors` (intercept first), `unique`,
-    `residual_variance` and `r_squared`. Where the terms are collinear, `unique` is false and the
-    coefficients are one of the many solutions, which all give the same fitted values.
+    `residual_variance`, `r_squared` and the `determinant` of the features' correlations. Where the
+    terms are collinear, `unique` is false and the coefficients are one of the many solutions, which
+    all give the same fitted values.
     """
     variables = [*features, target]
     pairs = combinations_with_replacement(variables, 2)
@@ -48,6 +49,7 @@ def least_squares(df: DataFrame, target: str, features: Columns, by: Columns = (
         std_errors=VECTOR,
         residual_variance=DOUBLE,
         r_squared=DOUBLE,
+        determinant=DOUBLE,
     )
     return fits.withColumns({name: finite(name) for name in ("residual_variance", "r_squared")})
 
@@ -87,6 +89,7 @@ def _solve(moments: pa.RecordBatch) -> dict:
         "std_errors": to_vectors(np.sqrt(inflation * (residual_variance / n)[:, None])),
         "residual_variance": residual_variance,
         "r_squared": 1 - unexplained / variance,
+        "determinant": strengths.prod(axis=1),
     }
 
 
