@@ -20,16 +20,17 @@ _UNPUBLISHED = "_UNPUBLISHED"
 class DatedTable:
     """A table with a `date` column that one writer keeps current.
 
-    Only the periods that a change touches are read and rewritten. Where stored rows have to be
-    carried over, the new contents are first written beside the table and then copied in. A writer
-    that dies in between loses nothing: the next one calls `recover` before it reads the table.
+    Rows that replace nothing, such as those of a new date, are written once and touch no old file.
+    Periods are rewritten only if stored rows go. Their new contents are then first written beside
+    the table and then copied in. A writer that dies in between loses nothing: the next one calls
+    `recover` before it reads the table.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.schema = schema
         self._folder = Folder(spark, path)
-        self._staging = Folder(spark, f"{self._folder.path}_staging")
+        self._staging = self.beside("staging")
         self._period = self._stored_period() or spark.conf.get(PERIOD_SETTING, "month")
         if self._period not in PERIODS:
             raise SettingError(f"{PERIOD_SETTING} must be one of {', '.join(PERIODS)}")
@@ -45,14 +46,17 @@ class DatedTable:
             wanted &= F.col("date") < before
         return self._read(self._folder, periods).where(wanted)
 
+    def beside(self, name: str) -> Folder:
+        """A folder for data that belongs to the table but must not be read as part of it."""
+        return Folder(self.spark, f"{self._folder.path}_{name}")
+
     def first_period(self) -> date | None:
         periods = self._folder.partition_values(self._period)
         return date.fromisoformat(periods[0]) if periods else None
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows that agree with a row of `keys`, whose columns include `date`."""
-        candidates = self._read(self._folder, self._periods_of(keys))
-        return candidates.join(keys, keys.columns, "left_semi").select(*self.schema.names)
+        return self._matching(keys, *self._extent(keys))
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self._folder.path)
@@ -64,11 +68,11 @@ class DatedTable:
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows `matching` the keys and add `rows`, which must match them too."""
         self.recover()
-        periods = self._periods_of(keys)
+        periods, in_range = self._extent(keys)
         if not periods:
             return
-        if not set(periods) & set(self._folder.partition_values(self._period)):
-            self._writer(rows, "dynamic").parquet(self._folder.path)
+        if self._matching(keys, periods, in_range).isEmpty():
+            self.append(rows)
             return
         kept = self._read(self._folder, periods).join(keys, keys.columns, "left_anti")
         merged = kept.unionByName(rows.select(*self.schema.names))
@@ -94,10 +98,18 @@ class DatedTable:
     def _period_start(self) -> Column:
         return F.col("date") if self._period == "day" else F.trunc("date", self._period)
 
-    def _periods_of(self, rows: DataFrame) -> list[str]:
-        """The periods that the rows fall in. The calendar bounds their number."""
-        starts = rows.select(self._period_start().alias("start")).distinct().collect()
-        return sorted(date.isoformat(row.start) for row in starts)
+    def _extent(self, rows: DataFrame) -> tuple[list[str], Column]:
+        """The periods that the rows fall in, which the calendar bounds, and their date range."""
+        extents = rows.groupBy(self._period_start()).agg(F.min("date"), F.max("date")).collect()
+        if not extents:
+            return [], F.lit(False)
+        starts, firsts, lasts = zip(*sorted(extents))
+        return list(map(date.isoformat, starts)), F.col("date").between(firsts[0], lasts[-1])
+
+    def _matching(self, keys: DataFrame, periods: list[str], in_range: Column) -> DataFrame:
+        """The range lets the reader skip a period's files for other dates by their statistics."""
+        candidates = self._read(self._folder, periods).where(in_range)
+        return candidates.join(keys, keys.columns, "left_semi").select(*self.schema.names)
 
     def _read(self, folder: Folder, periods: list[str]) -> DataFrame:
         stored = set(folder.partition_values(self._period))

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from alphaloom.conventions import PANEL_KEY
 from alphaloom.operators.updates import UPSERT, feed_health, invalid_updates, winning_updates
 from alphaloom.plans.workspace import materialize, save
+from alphaloom.session import DISK_BACKED_STATE
 from alphaloom.sources.folders import Folder, read_partitions
 from alphaloom.sources.tables import ASSET_UPDATES, ASSETS, MERGED_ASSETS
 from alphaloom.streaming.live_table import LiveTable
@@ -50,11 +51,12 @@ class LiveFeedHealth(LiveTable):
     """`feed_health` hour by hour.
 
     Spark's state store holds the hourly counts and the ids seen so far, and each batch passes on
-    the hours that changed. A long feed needs the RocksDB state store, which `build_session` sets.
+    the hours that changed. That state is on disk in any session, since the ids never expire.
     """
 
     source = ASSET_UPDATES
     columns = ("received_at", "kind", *PANEL_KEY)
+    settings = DISK_BACKED_STATE
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

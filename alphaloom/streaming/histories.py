@@ -1,16 +1,18 @@
 """Fetching just enough of each series' past to work in its new rows."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alphaloom.plans.workspace import materialize
+from alphaloom.plans.groups import stack
+from alphaloom.plans.workspace import compact, materialize
 from alphaloom.sources.dated_table import DatedTable
 
 # How far back a lead-in is looked for first: generous for daily rows with weekends and holidays.
 _DAYS_PER_ROW = 1.6
 _SPARE_DAYS = 14
+_WIDENING = 4
 
 
 def recent_histories(
@@ -19,31 +21,53 @@ def recent_histories(
     """The stored rows of the series in `earliest_changes`, from `lead_in` rows before `since` on.
 
     Only rows that satisfy `counts` add to the lead-in. Most series find it in the periods around
-    the batch. The rest, which are new, patchy or corrected long after, come whole, as all do if
-    `lead_in` is None. So the old rows of the others are never shuffled or sorted again.
+    the batch, and new ones are known to have none. Only for the rest, which are patchy or corrected
+    long after, does the search widen. If `lead_in` is None, all histories come whole.
+
+    Every change to the table must pass through here, so that the series' first dates stay known.
     """
     keys = [name for name in changes.columns if name != "since"]
 
     def rows_of(series: DataFrame, rows: DataFrame) -> DataFrame:
         return rows.join(series, keys, "left_semi").select(*table.schema.names)
 
-    first = table.first_period()
+    wanting, first = _with_first_dates(table, changes, keys), table.first_period()
     if lead_in is None or first is None:
-        return rows_of(changes, table.read())
-    usual: date | None = changes.agg(F.percentile_approx("since", 0.5)).first()[0]
-    reach = timedelta(days=int(_DAYS_PER_ROW * lead_in) + _SPARE_DAYS)
-    if usual is None or usual - first <= reach:
-        return rows_of(changes, table.read())
-
-    recent = table.read(since=usual - reach)
-    covered = (
-        recent.where(counts)
-        .join(changes, keys)
-        .where(F.col("date") < F.col("since"))
-        .groupBy(*keys)
-        .agg(F.count_distinct("date").alias("n_rows"))
-        .where(F.col("n_rows") >= lead_in)
-    )
-    # Stored first, so that Spark sees how few they are before it plans the join with the old rows.
-    rest = materialize(changes.join(covered, keys, "left_anti"), "uncovered")
-    return rows_of(changes, recent).unionByName(rows_of(rest, table.read(before=usual - reach)))
+        return rows_of(wanting, table.read())
+    usual: date = wanting.agg(F.percentile_approx("since", 0.5)).first()[0] or date.max
+    reach, before, found = int(_DAYS_PER_ROW * lead_in) + _SPARE_DAYS, None, []
+    while True:
+        since = date.fromordinal(max(usual.toordinal() - reach, first.toordinal()))
+        found.append(rows_of(wanting, table.read(since, before)))
+        if since == first:
+            return stack(found)
+        covered = (
+            stack(found)
+            .where(counts)
+            .join(wanting, keys)
+            .where(F.col("date") < F.col("since"))
+            .groupBy(*keys)
+            .agg(F.count_distinct("date").alias("n_rows"))
+            .where(F.col("n_rows") >= lead_in)
+        )
+        uncovered = wanting.where(F.col("first_date") < since).join(covered, keys, "left_anti")
+        wanting = materialize(uncovered, "uncovered")
+        if wanting.isEmpty():
+            return stack(found)
+        reach, before = _WIDENING * reach, since
+
+
+def _with_first_dates(table: DatedTable, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """Add each series' `first_date`, from a list beside the table to which new series are added."""
+    index, first_date = table.beside("first_dates"), F.col("first_date")
+    if not index.data_names():
+        stored = table.read().groupBy(*keys).agg(F.min("date").alias("first_date"))
+        stored.write.mode("append").parquet(index.path)
+    listed = table.spark.read.parquet(index.path).join(changes, keys, "left_semi")
+    merged = stack([changes, listed]).groupBy(*keys)
+    merged = merged.agg(F.min("since").alias("since"), F.min(first_date).alias("_listed"))
+    dated = materialize(merged.withColumn("first_date", F.least("since", "_listed")), "series")
+    news = dated.where(~first_date.eqNullSafe(F.col("_listed"))).select(*keys, first_date)
+    if not news.isEmpty():
+        compact(news).write.mode("append").parquet(index.path)
+    return dated.drop("_listed")

@@ -1,6 +1,7 @@
 """What all streams share: the source, the checkpoint, and starting and catching up."""
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 from alphaloom.conventions import CROSS_SECTION, Columns
 from alphaloom.plans.groups import drop_copies
 from alphaloom.plans.workspace import materialize, temporary_tables
+from alphaloom.session import configured
 from alphaloom.sources.dated_table import DatedTable
 from alphaloom.sources.folders import Folder
 from alphaloom.sources.tables import Table, require_columns, stored_schema, without_non_finite
@@ -26,6 +28,7 @@ class LiveTable(ABC):
 
     source: Table
     columns: Columns | None = None
+    settings: ClassVar[dict[str, str]] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -56,7 +59,8 @@ class LiveTable(ABC):
         rows = without_non_finite(reader.parquet(source.as_pattern()))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(rows).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.foreachBatch(temporary_tables()(self.update)).trigger(**trigger).start()
+        with configured(self.spark, self.settings):
+            return writer.foreachBatch(temporary_tables()(self.update)).trigger(**trigger).start()
 
     def catch_up(self, source_path: str, files_per_batch: int | None = None) -> DataFrame:
         """Process the files that have arrived since the last run, and return the result."""

@@ -1,8 +1,12 @@
 """Running any of the streams by name."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from alphaloom.conventions import ASSUMED_IC, HISTORY_START, MIN_PRICE
 from alphaloom.errors import SettingError
+from alphaloom.operators.signals import SignalStep, trailing_return
 from alphaloom.streaming.feed import LiveAssets, LiveFeedHealth
 from alphaloom.streaming.portfolios import LivePortfolioMonitor, LiveTurnover
 from alphaloom.streaming.signals import LiveSignal, LiveSignalHealth, LiveWeights
@@ -39,3 +43,26 @@ def run_stream(
     live = STREAMS[stream](spark, out_dir, *([assets_path] if assets_path else []))
     live.start(source_path, files_per_batch, interval).awaitTermination()
     return live.read()
+
+
+def run_live_signal(
+    spark: SparkSession,
+    source_path: str,
+    out_dir: str,
+    signal: SignalStep = trailing_return,
+    lookback: int | None = None,
+    start: date = HISTORY_START,
+    end: date = date.max,
+    further_columns: str | None = None,
+    min_price: float = MIN_PRICE,
+    ic: float = ASSUMED_IC,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Keep a signal with settings of your own current while panel files arrive.
+
+    This is the 'signal' stream, by default without a last date. Resume it with the same settings.
+    """
+    live = LiveSignal(spark, out_dir, signal, lookback, start, end, further_columns, min_price, ic)
+    live.start(source_path, files_per_batch, interval).awaitTermination()
+    return live.read()

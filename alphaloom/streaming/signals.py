@@ -1,16 +1,22 @@
 """Streams that create, watch and trade signals."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from alphaloom.conventions import (
+    ASSUMED_IC,
     BY_SIGNAL,
     GAMMA,
+    HISTORY_END,
+    HISTORY_START,
     MIN_PRICE,
+    NEUTRAL,
     TRAILING_SKIP,
     TRAILING_WINDOW,
-    NEUTRAL,
     Columns,
 )
 from alphaloom.jobs.maintenance import MaintainedSignal
@@ -32,6 +38,8 @@ class LiveSignal(LiveTable):
     A late row shifts its security's later signals and with them the scores of whole dates. Each
     batch restates the securities it mentions and the dates on which they changed. `lookback` is
     the number of earlier rows that the signal step needs; without it, whole histories are used.
+    The files may not be there yet, so `further_columns` are given with their types, as in
+    "volume long".
     """
 
     source = ASSETS
@@ -42,22 +50,31 @@ class LiveSignal(LiveTable):
         folder: str,
         signal: SignalStep = trailing_return,
         lookback: int | None = None,
+        start: date = HISTORY_START,
+        end: date = HISTORY_END,
+        further_columns: str | None = None,
+        min_price: float = MIN_PRICE,
+        ic: float = ASSUMED_IC,
     ):
         super().__init__(spark, folder)
         if lookback is None and signal is trailing_return:
             lookback = TRAILING_WINDOW + TRAILING_SKIP - 1
         # A price above the floor lets the next row through the screen, so one more is needed.
         self._lead_in = None if lookback is None else lookback + 1
-        self._arrivals = self.table("arrivals", ASSETS.schema(MARKET_COLUMNS))
-        self._signal = MaintainedSignal(spark, f"{folder}/signal", signal)
+        self._tradable, self._min_price = tradable(start, end), min_price
+        further = StructType.fromDDL(further_columns) if further_columns else StructType()
+        self.source = ASSETS.extended(further)
+        kept = self.source.schema([*MARKET_COLUMNS, *further.names])
+        self._arrivals = self.table("arrivals", kept)
+        self._signal = MaintainedSignal(spark, f"{folder}/signal", signal, min_price, ic)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.where(tradable()).writeStream
+        return rows.where(self._tradable).writeStream
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self._arrivals.append(batch)
         securities = earliest_changes(batch, ["barrid"])
-        above_floor = F.col("price") > MIN_PRICE
+        above_floor = F.col("price") > self._min_price
         histories = recent_histories(self._arrivals, securities, self._lead_in, above_floor)
         self._signal.restate(securities, drop_copies(histories, ["barrid"]))
 
