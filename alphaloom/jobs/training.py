@@ -24,6 +24,7 @@ from alphaloom.sources.tables import EXPOSURES
 FORECASTERS = {"linear": LinearForecaster, "tree": TreeForecaster}
 
 
+@temporary_tables()
 def train_forecaster(
     spark: SparkSession,
     assets_path: str,
@@ -34,7 +35,7 @@ def train_forecaster(
 ) -> DataFrame:
     """Fit a return forecaster up to the cutoff, and return every example with its forecast.
 
-    Writes the `model` and, if asked, its `quality` on both samples.
+    Writes the `model`, those `forecasts` and, if asked, their `quality` on both samples.
     """
     if kind not in FORECASTERS:
         raise SettingError(f"kind must be one of {', '.join(FORECASTERS)}, not {kind!r}")
@@ -42,6 +43,7 @@ def train_forecaster(
     model = FORECASTERS[kind].fit(sample_split(examples, "in", cutoff))
     model.save(spark, f"{out_dir}/model")
     scored = examples.select(*PANEL_KEY, "sample", "target", model.forecast().alias("forecast"))
+    scored = save(scored, f"{out_dir}/forecasts")
     if report_quality:
         save(forecast_quality(scored), f"{out_dir}/quality")
     return scored
