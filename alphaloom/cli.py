@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from alphaloom.conventions import NEUTRAL
 from alphaloom.errors import InputError
 from alphaloom.functions.calendar import SAMPLES
-from alphaloom.jobs import backtest, maintenance, research, training
+from alphaloom.jobs import backtest, maintenance, research, training, tuning
+from alphaloom.jobs.benchmark import run_benchmark
 from alphaloom.jobs.portfolio_report import run_portfolio_report
 from alphaloom.jobs.quantile_report import run_quantile_report
 from alphaloom.jobs.signal_creation import run_create_signal
-from alphaloom.operators import signals
+from alphaloom.operators import characteristics, signals
 from alphaloom.operators.quantiles import BIN_CHOICES
 from alphaloom.session import build_session
-from alphaloom.streaming.runner import STREAMS, run_stream
+from alphaloom.streaming.runner import STREAMS, run_live_signal, run_stream
 
 # Each command's job, and the table of its result that is printed.
 _COMMANDS = {
@@ -30,9 +31,12 @@ _COMMANDS = {
     "portfolio-report": (run_portfolio_report, "summary"),
     "workflow": (research.run_workflow, None),
     "decile-research": (research.run_decile_research, "signal_stats"),
+    "tune-signal": (tuning.tune_signal, None),
+    "benchmark": (run_benchmark, "daily_returns"),
     "resume-backtest": (backtest.resume_backtest, None),
     "configured-backtests": (backtest.run_configured_backtests, "configs"),
     "limited-backtest": (backtest.run_limited_backtest, "unconverged"),
+    "active-backtest": (backtest.run_active_backtest, "unconverged"),
     "rebalancing-backtest": (backtest.run_rebalancing_backtest, None),
     "merge-updates": (maintenance.merge_asset_updates, "quarantine"),
     "build-signal": (maintenance.build_signal, None),
@@ -40,10 +44,16 @@ _COMMANDS = {
     "train-forecaster": (training.train_forecaster, None),
     "fit-risk-model": (training.run_fit_risk_model, "security_risk"),
     "stream": (run_stream, None),
+    "live-signal": (run_live_signal, None),
 }
 
 _BUILT_IN_SIGNALS = {
-    step.__name__: step for step in (signals.trailing_return, signals.reversal, signals.low_volatility)
+    "trailing_return": signals.trailing_return,
+    "reversal": signals.reversal,
+    "low_volatility": signals.low_volatility,
+    "size": characteristics.size,
+    "value": characteristics.value,
+    "illiquidity": characteristics.illiquidity,
 }
 
 
@@ -62,11 +72,19 @@ _OPTIONS = {
     "cutoff": {"type": date.fromisoformat, "help": "last in-sample date"},
     "sample": {"choices": SAMPLES},
     "signal": {"type": signal_step, "help": f"{', '.join(_BUILT_IN_SIGNALS)} or module:function"},
+    "columns": {"nargs": "*", "help": "further columns that the signal needs"},
+    "further_columns": {"help": "further columns with their types, such as 'volume long'"},
+    "min_price": {"type": float, "help": "the previous price must be above this"},
+    "ic": {"type": float, "help": "assumed information coefficient"},
+    "lookback": {"type": int, "help": "earlier rows that the signal needs"},
+    "windows": {"nargs": "+", "type": int, "help": "numbers of rows to sum"},
+    "skips": {"nargs": "+", "type": int, "help": "numbers of latest rows to leave out"},
     "num_bins": {"type": int, "choices": BIN_CHOICES, "help": "number of quantile portfolios"},
     "gamma": {"type": float, "help": "risk aversion"},
     "trade_aversion": {"type": float, "help": "weight of market impact"},
     "constraints": {"nargs": "*", "choices": NEUTRAL},
     "limit": {"type": float, "help": "largest position, as a share of capital"},
+    "max_steps": {"type": int, "help": "give up on a date after this many steps"},
     "last_year": {"type": int, "help": "stop after this year"},
     "steps": {"nargs": "+", "choices": research.STEPS},
     "kind": {"choices": training.FORECASTERS},

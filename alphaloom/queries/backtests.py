@@ -22,9 +22,15 @@ from alphaloom.optimize.problem import input_columns
 from alphaloom.optimize.rebalancing import rebalanced_weights
 from alphaloom.optimize.trading_costs import banded_weights
 from alphaloom.plans.workspace import scratch_path
-from alphaloom.queries.inputs import panel_values, signals_by_date, signals_by_security
+from alphaloom.queries.inputs import (
+    panel_values,
+    signals_as_delivered,
+    signals_by_date,
+    signals_by_security,
+)
 from alphaloom.sources import weight_store
 from alphaloom.sources.tables import (
+    ASSET_DETAILS,
     BACKTEST_CONFIGS,
     EXPOSURES,
     FACTOR_COV,
@@ -58,7 +64,9 @@ def mvo_neutral(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mvo_factor_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neutral mean-variance weights under the vendor's factor risk model."""
-    return _optimise(spark, data_dir, NEUTRAL, _vendor_model(spark, data_dir))
+    signals = signals_as_delivered(spark, data_dir, *input_columns(NEUTRAL))
+    risk = _vendor_model(spark, data_dir)
+    return mean_variance.optimal_weights(signals, constraints=NEUTRAL, risk=risk, by=BY_SIGNAL)
 
 
 def mvo_position_limits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +76,13 @@ def mvo_position_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.select(*WEIGHTS.types)
 
 
+def active_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-only weights that tilt a capitalisation-weighted benchmark, as stored by year."""
+    inputs = (table.path_in(data_dir) for table in (SIGNALS, ASSET_DETAILS, EXPOSURES, FACTOR_COV))
+    tables = backtest.run_active_backtest(spark, *inputs, scratch_path(spark, "active-backtest"))
+    return tables["weights"].drop("year")
+
+
 def mvo_trading_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unconstrained weights and trades when trading costs 10 basis points."""
     return banded_weights(signals_by_security(spark, data_dir, *input_columns()), by=BY_SIGNAL)
@@ -76,7 +91,7 @@ def mvo_trading_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 def mvo_constrained_with_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drifted holdings, trades and neutral weights under factor risk and market-impact costs."""
     return rebalanced_weights(
-        signals_by_date(spark, data_dir, *input_columns(NEUTRAL)),
+        signals_as_delivered(spark, data_dir, *input_columns(NEUTRAL)),
         panel_values(spark, data_dir, "return"),
         _vendor_model(spark, data_dir),
         by=BY_SIGNAL,
@@ -153,8 +168,6 @@ def _vendor_model(spark: SparkSession, data_dir: str) -> RiskModel:
     return RiskModel.read(spark, EXPOSURES.path_in(data_dir), FACTOR_COV.path_in(data_dir))
 
 
-def _optimise(
-    spark: SparkSession, data_dir: str, constraints: Columns, risk: RiskModel | None = None
-) -> DataFrame:
+def _optimise(spark: SparkSession, data_dir: str, constraints: Columns) -> DataFrame:
     signals = signals_by_date(spark, data_dir, *input_columns(constraints))
-    return mean_variance.optimal_weights(signals, constraints=constraints, risk=risk, by=BY_SIGNAL)
+    return mean_variance.optimal_weights(signals, constraints=constraints, by=BY_SIGNAL)

@@ -13,6 +13,10 @@ _MARKET_DATA = _finite("price", "return", "specific_risk", "predicted_beta")
 
 ASSETS = f"(SELECT DISTINCT date, barrid, ticker, {_MARKET_DATA}, in_universe FROM assets)"
 
+DETAILS = f"""(
+    SELECT DISTINCT date, barrid, {_finite("market_cap", "book_equity")}, volume
+    FROM asset_details)"""
+
 UPDATES = f"""(
     SELECT DISTINCT update_id, received_at, kind, date, barrid, ticker, {_MARKET_DATA}, in_universe,
         coalesce(date IS NOT NULL AND barrid IS NOT NULL AND kind IN ('upsert', 'delete'), false)

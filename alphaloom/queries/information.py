@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from alphaloom.conventions import BY_SIGNAL
-from alphaloom.operators import information
+from alphaloom.operators import information, premiums
 from alphaloom.plans.groups import stack
-from alphaloom.queries.inputs import panel_values, signals_by_security
+from alphaloom.queries.inputs import (
+    exposures_as_delivered,
+    panel_values,
+    signals_as_delivered,
+    signals_by_security,
+)
 from alphaloom.queries.quantiles import alphas_and_returns
-from alphaloom.sources.tables import SIGNALS
 
 
 def daily_ics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +33,8 @@ def rank_ic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cumulative_ic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running IC that is left if each alpha is acted on one row late."""
-    ics = information.rank_ic(alphas_and_returns(spark, data_dir), lag=1, by=BY_SIGNAL)
+    rows = signals_by_security(spark, data_dir, "alpha", "return")
+    ics = information.rank_ic(rows, lag=1, by=BY_SIGNAL)
     return information.cumulative_ic(ics, BY_SIGNAL)
 
 
@@ -40,7 +45,7 @@ def ic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All signals, even those without an IC, by in-sample ICIR and with their later record."""
-    names = SIGNALS.scan(spark, SIGNALS.path_in(data_dir), []).select(*BY_SIGNAL).distinct()
+    names = signals_as_delivered(spark, data_dir).select(*BY_SIGNAL).distinct()
     return information.signal_leaderboard(stack([daily_ics(spark, data_dir), names]))
 
 
@@ -58,3 +63,10 @@ def ic_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 def walk_forward_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return per unit of alpha, relearnt each month from the past and tested on that month."""
     return information.walk_forward_calibration(alphas_and_returns(spark, data_dir), BY_SIGNAL)
+
+
+def cross_sectional_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each signal's alpha still earns a return once beta, size and value are held fixed."""
+    rows = signals_as_delivered(spark, data_dir, "alpha", "return", "predicted_beta")
+    exposures = exposures_as_delivered(spark, data_dir)
+    return premiums.cross_sectional_premiums(rows, exposures, by=BY_SIGNAL)

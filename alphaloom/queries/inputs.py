@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from alphaloom.conventions import CROSS_SECTION, HOLDING
 from alphaloom.sources.assets import asset_values, load_assets
-from alphaloom.sources.tables import ASSETS, SIGNALS, WEIGHTS
+from alphaloom.sources.tables import ASSETS, EXPOSURES, SIGNALS, WEIGHTS
 
 
 def tradable_panel(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -15,6 +15,15 @@ def panel_values(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     return asset_values(spark, ASSETS.path_in(data_dir), column)
 
 
+def signals_as_delivered(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """For operators that drop copies in a shuffle of their own."""
+    return SIGNALS.scan(spark, SIGNALS.path_in(data_dir), columns)
+
+
+def exposures_as_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    return EXPOSURES.scan(spark, EXPOSURES.path_in(data_dir))
+
+
 def signals_by_date(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return SIGNALS.load(spark, data_dir, *columns, cluster_by=CROSS_SECTION)
 

@@ -1,15 +1,27 @@
 """Returns, drawdown, leverage, turnover and risk of the delivered portfolios."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from alphaloom.conventions import BY_SIGNAL, FIVE_FACTORS, PANEL_KEY
 from alphaloom.functions.calendar import each_sample
+from alphaloom.jobs.benchmark import run_benchmark
 from alphaloom.jobs.portfolio_report import run_portfolio_report
 from alphaloom.jobs.research import run_workflow
-from alphaloom.operators import holdings, performance, regression, risk
+from alphaloom.models import risk_model
+from alphaloom.operators import capacity, characteristics, holdings, performance, regression, risk
 from alphaloom.plans.workspace import scratch_path
-from alphaloom.queries.inputs import panel_values, weights_by_date, weights_by_security
+from alphaloom.queries.inputs import (
+    exposures_as_delivered,
+    panel_values,
+    tradable_panel,
+    weights_by_date,
+    weights_by_security,
+)
+from alphaloom.sources.assets import prices_and_volumes
 from alphaloom.sources.tables import (
+    ASSET_DETAILS,
     ASSETS,
     EXPOSURES,
     FACTOR_COV,
@@ -86,8 +98,14 @@ def active_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def net_returns_after_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily returns after 10 basis points on all trading, entries and exits included."""
-    returns = panel_values(spark, data_dir, "return")
-    return holdings.net_returns(weights_by_security(spark, data_dir), returns, by=BY_SIGNAL)
+    return holdings.net_returns(*_weights_and(spark, data_dir, "return"), by=BY_SIGNAL)
+
+
+def portfolio_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each portfolio's trading that market volume could not absorb, by fund size."""
+    market = prices_and_volumes(spark, ASSETS.path_in(data_dir), ASSET_DETAILS.path_in(data_dir))
+    weights = WEIGHTS.load(spark, data_dir, cluster_by=["barrid"])
+    return capacity.portfolio_capacity(weights, market, by=BY_SIGNAL)
 
 
 def top_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,6 +170,25 @@ def portfolio_risk_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def return_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's return and risk by market, styles, industries and security selection.
+
+    Factor returns are those of the in-house risk model.
+    """
+    factor_returns = risk_model.factor_returns(
+        tradable_panel(spark, data_dir, "return"), exposures_as_delivered(spark, data_dir)
+    )
+    weights, returns = _weights_and(spark, data_dir, "return")
+    exposures = EXPOSURES.load(spark, data_dir, cluster_by=PANEL_KEY)
+    return risk.return_attribution(weights, returns, exposures, factor_returns, BY_SIGNAL)
+
+
+def cap_weighted_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the universe's capitalisation-weighted benchmark, and return its daily figures."""
+    paths = ASSETS.path_in(data_dir), ASSET_DETAILS.path_in(data_dir)
+    return run_benchmark(spark, *paths, scratch_path(spark, "benchmark"))["daily_returns"]
+
+
 def attach_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily portfolio returns beside the published factor returns."""
     return regression.attach_factors(daily_returns(spark, data_dir), FACTORS.load(spark, data_dir))
@@ -196,6 +233,25 @@ def research_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def custom_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four steps on a value signal with settings of its own, reported out of sample."""
+    return run_workflow(
+        spark,
+        ASSETS.path_in(data_dir),
+        scratch_path(spark, "workflow"),
+        FACTORS.path_in(data_dir),
+        characteristics.value,
+        start=date(2016, 9, 1),
+        end=date(2019, 2, 28),
+        columns=["market_cap", "book_equity"],
+        details_path=ASSET_DETAILS.path_in(data_dir),
+        min_price=10,
+        ic=0.03,
+        sample="out",
+        cutoff=date(2017, 6, 30),
+    )
+
+
 def _weights_and(spark: SparkSession, data_dir: str, column: str) -> tuple[DataFrame, DataFrame]:
     weights = WEIGHTS.load(spark, data_dir, cluster_by=PANEL_KEY)
     return weights, panel_values(spark, data_dir, column)

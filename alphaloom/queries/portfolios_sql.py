@@ -3,12 +3,14 @@
 from alphaloom.queries.backtests_sql import optimised
 from alphaloom.queries.common_sql import (
     ASSETS,
+    DETAILS,
     EXPOSURES,
     FACTOR_COV,
     FACTORS,
     FIVE_FACTORS,
     INDEX_RETURNS,
     SIGNALS,
+    TRADABLE,
     WEIGHTS,
     by_sample,
     compounded,
@@ -17,6 +19,7 @@ from alphaloom.queries.common_sql import (
 )
 from alphaloom.queries.information_sql import ics_of
 from alphaloom.queries.quantiles_sql import CREATED_SIGNAL, long_returns, metrics_of
+from alphaloom.queries.signals_sql import characteristic
 
 
 def _holdings(weights: str, keys: str = "signal_name") -> str:
@@ -260,14 +263,64 @@ PORTFOLIO_FACTOR_REGRESSION = f"""
 
 PORTFOLIO_REPORT = f"SELECT * FROM {_summary(WEIGHTS, SIGNALS)}"
 
-RESEARCH_WORKFLOW = f"""
-    WITH created AS {CREATED_SIGNAL},
-    chosen AS (SELECT signal_name, date, barrid, weight FROM {optimised("created", True, True)}),
-    spread AS (SELECT * FROM {metrics_of(long_returns("created"))} WHERE quantile = 'spread')
-    SELECT (SELECT count(*) FROM created) AS n_signal_rows,
-        (SELECT count(*) FROM chosen) AS n_weight_rows,
-        (SELECT annual_return FROM spread) AS spread_annual_return,
-        (SELECT sharpe_ratio FROM spread) AS spread_sharpe,
-        coalesce(n_days, 0) AS n_days, * EXCLUDE (signal_name, n_days)
-    FROM (SELECT 'created' AS signal_name)
-    LEFT JOIN {_summary("chosen", "created")} USING (signal_name)"""
+
+def _workflow(signal: str, reported: str = "true") -> str:
+    """The headline figures of a signal named 'created', on the dates that are `reported`."""
+    alphas, weights = (f"(FROM {name} WHERE {reported})" for name in ("created", "chosen"))
+    return f"""
+        WITH created AS {signal},
+        chosen AS (
+            SELECT signal_name, date, barrid, weight FROM {optimised("created", True, True)}),
+        spread AS (SELECT * FROM {metrics_of(long_returns(alphas))} WHERE quantile = 'spread')
+        SELECT (SELECT count(*) FROM created) AS n_signal_rows,
+            (SELECT count(*) FROM chosen) AS n_weight_rows,
+            (SELECT annual_return FROM spread) AS spread_annual_return,
+            (SELECT sharpe_ratio FROM spread) AS spread_sharpe,
+            coalesce(n_days, 0) AS n_days, * EXCLUDE (signal_name, n_days)
+        FROM (SELECT 'created' AS signal_name)
+        LEFT JOIN {_summary(weights, alphas)} USING (signal_name)"""
+
+
+RESEARCH_WORKFLOW = _workflow(CREATED_SIGNAL)
+
+_VALUE_SIGNAL = characteristic(
+    "value", f"(FROM {TRADABLE} WHERE date BETWEEN '2016-09-01' AND '2019-02-28')", 10, 0.03
+)
+
+CUSTOM_WORKFLOW = _workflow(
+    f"(SELECT * REPLACE ('created' AS signal_name) FROM {_VALUE_SIGNAL})", "date > '2017-06-30'"
+)
+
+CAP_WEIGHTED_BENCHMARK = f"""
+    WITH members AS (
+        SELECT a.date, barrid, "return", arg_max(market_cap, d.date) AS cap
+        FROM {TRADABLE} a JOIN {DETAILS} d USING (barrid)
+        WHERE market_cap > 0 AND a.date - d.date BETWEEN 1 AND 10
+        GROUP BY ALL)
+    SELECT date, count(*) AS n_members, sum(cap) AS total_cap,
+        coalesce(sum(weight * "return" / 100), 0) AS bmk_return,
+        1 / sum(weight * weight) AS effective_members, list_sum(max(weight, 10)) AS top_ten_weight
+    FROM (SELECT *, cap / sum(cap) OVER (PARTITION BY date) AS weight FROM members)
+    GROUP BY date"""
+
+PORTFOLIO_CAPACITY = f"""
+    WITH calendar AS (
+        SELECT *, lead(date) OVER (PARTITION BY signal_name ORDER BY date) AS next_date
+        FROM (SELECT DISTINCT signal_name, date FROM weights)),
+    held AS (
+        SELECT signal_name, next_date AS date, barrid, weight AS held
+        FROM {WEIGHTS} JOIN calendar USING (signal_name, date) WHERE next_date IS NOT NULL),
+    liquid AS (
+        SELECT date + age::INTEGER AS date, barrid, avg(price * volume) AS liquidity
+        FROM {ASSETS} JOIN {DETAILS} USING (date, barrid), range(1, 31) ages(age)
+        WHERE price > 0 AND volume >= 0 GROUP BY ALL),
+    trades AS (
+        SELECT signal_name, abs(coalesce(weight, 0) - coalesce(held, 0)) AS trade,
+            coalesce(liquidity, 0) AS liquidity
+        FROM {WEIGHTS} FULL JOIN held USING (signal_name, date, barrid)
+        LEFT JOIN liquid USING (date, barrid))
+    SELECT signal_name, fund_millions, sum(trade) AS traded,
+        sum(greatest(0, trade - 0.1 * liquidity / (fund_millions * 1e6))) AS unfilled,
+        unfilled / nullif(traded, 0) AS unfilled_share
+    FROM trades, (VALUES (1), (10), (100), (1000)) sizes(fund_millions)
+    GROUP BY signal_name, fund_millions"""

@@ -4,20 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alphaloom.conventions import BY_SIGNAL, PANEL_KEY
-from alphaloom.jobs import maintenance, signal_creation, training
-from alphaloom.operators import scores, signals
+from alphaloom.jobs import maintenance, signal_creation, training, tuning
+from alphaloom.operators import characteristics, scores, signals
 from alphaloom.operators.panel import percent_to_decimal
 from alphaloom.plans.groups import never_broadcast
 from alphaloom.plans.workspace import materialize, scratch_path
 from alphaloom.queries.inputs import (
+    exposures_as_delivered,
     panel_values,
+    signals_as_delivered,
     signals_by_date,
     signals_by_security,
     tradable_panel,
 )
 from alphaloom.queries.panel import log_returns
 from alphaloom.sources.assets import load_assets
-from alphaloom.sources.tables import ASSET_UPDATES, ASSETS, EXPOSURES, SIGNALS
+from alphaloom.sources.tables import ASSET_DETAILS, ASSET_UPDATES, ASSETS, SIGNALS
 
 
 def rolling_sum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +55,27 @@ def custom_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.select(*SIGNALS.key, "return", "signal", "score", "alpha")
 
 
+def characteristic_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored tables of three signals on further panel columns: size, value and illiquidity."""
+    steps = (characteristics.size, characteristics.value, characteristics.illiquidity)
+    tables = signal_creation.run_create_signals(
+        spark,
+        ASSETS.path_in(data_dir),
+        scratch_path(spark, "signals"),
+        {step.__name__: step for step in steps},
+        columns=["market_cap", "book_equity", "volume"],
+        details_path=ASSET_DETAILS.path_in(data_dir),
+    )
+    return tables.select(*SIGNALS.key, "signal", "score", "alpha")
+
+
+def tune_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine windows and skips of the trailing return, their ICs by sample, and the one chosen."""
+    return tuning.tune_signal(spark, ASSETS.path_in(data_dir), scratch_path(spark, "tuning"))
+
+
 def refresh_signal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored trailing-return table after the vendor's updates, beside each row's alpha before them."""
+    """A stored signal table after the vendor's updates, beside each row's alpha before them."""
     assets_path, path = ASSETS.path_in(data_dir), scratch_path(spark, "signal")
     before = maintenance.build_signal(spark, assets_path, path)
     before = materialize(before.select(*PANEL_KEY, F.col("alpha").alias("old_alpha")), "old-alphas")
@@ -95,14 +116,16 @@ def winsorized_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def industry_neutral_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores within each security's industry as known on the day."""
-    rows, exposures = signals_by_date(spark, data_dir, "signal"), EXPOSURES.load(spark, data_dir)
+    rows = SIGNALS.load(spark, data_dir, "signal", cluster_by=["barrid"])
+    exposures = exposures_as_delivered(spark, data_dir)
     return scores.industry_neutral_scores(rows, exposures, BY_SIGNAL).drop("signal")
 
 
 def factor_neutral_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alphas less what beta, size and value explain on each date."""
-    rows = signals_by_date(spark, data_dir, "alpha", "predicted_beta")
-    neutral = scores.factor_neutral_alpha(rows, EXPOSURES.load(spark, data_dir), by=BY_SIGNAL)
+    rows = signals_as_delivered(spark, data_dir, "alpha", "predicted_beta")
+    exposures = exposures_as_delivered(spark, data_dir)
+    neutral = scores.factor_neutral_alpha(rows, exposures, by=BY_SIGNAL)
     return neutral.select(*SIGNALS.key, "neutral_alpha")
 
 

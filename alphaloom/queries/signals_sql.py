@@ -3,6 +3,7 @@
 from alphaloom.queries.common_sql import (
     ALPHAS,
     ASSETS,
+    DETAILS,
     EXPOSURES,
     IN_HISTORY,
     IN_SAMPLE,
@@ -10,18 +11,20 @@ from alphaloom.queries.common_sql import (
     SIGNALS,
     TRADABLE,
     least_squares,
+    ratio,
     standardised,
 )
-from alphaloom.queries.information_sql import ICS_BY_DATE
+from alphaloom.queries.information_sql import ICS_BY_DATE, ics_of
 from alphaloom.queries.panel_sql import LOG_RETURNS
 
 
-def _screened(tradable: str) -> str:
+def _screened(tradable: str, floor: float = 5) -> str:
     return f"""(
         SELECT *, ln(if("return" > -1, 1 + "return", NULL)) AS log_return FROM (
             SELECT date, barrid, ticker, price, "return" / 100 AS "return",
                 specific_risk / 100 AS specific_risk, predicted_beta
-            FROM {tradable} QUALIFY lag(price) OVER (PARTITION BY barrid ORDER BY date) > 5))"""
+            FROM {tradable}
+            QUALIFY lag(price) OVER (PARTITION BY barrid ORDER BY date) > {floor}))"""
 
 
 def _over_past(aggregate: str, farthest: int, nearest: int) -> str:
@@ -42,6 +45,39 @@ def _signal_table(tradable: str, signal: str = _PAST_YEAR) -> str:
         QUALIFY alpha IS NOT NULL)"""
 
 
+def characteristic(name: str, tradable: str = TRADABLE, floor: float = 5, ic: float = 0.05) -> str:
+    """The signal table of size, value or illiquidity."""
+    signal = {
+        "size": "-ln(lag(cap) OVER own)",
+        "value": "lag(book_equity / cap) OVER own",
+        "illiquidity": "if(count(impact) OVER recent >= 40, avg(impact) OVER recent, NULL)",
+    }
+    return f"""(
+        SELECT '{name}' AS signal_name, *, {standardised("signal", "date")} AS score,
+            {ic} * score * specific_risk AS alpha
+        FROM (
+            SELECT date, barrid, "return", specific_risk, predicted_beta, {signal[name]} AS signal
+            FROM (
+                SELECT *, if(market_cap > 0, market_cap, NULL) AS cap,
+                    if(price > 0 AND volume > 0, 1e6 * abs("return") / (price * volume), NULL)
+                        AS impact
+                FROM {_screened(tradable, floor)} LEFT JOIN {DETAILS} USING (date, barrid))
+            WINDOW own AS (PARTITION BY barrid ORDER BY date),
+                recent AS (own ROWS BETWEEN 63 PRECEDING AND 1 PRECEDING))
+        QUALIFY alpha IS NOT NULL)"""
+
+
+def _candidate(window: int, skip: int) -> str:
+    table = _signal_table(TRADABLE, _over_past("sum(log_return)", window + skip - 1, skip))
+    return f"""
+        SELECT {window} AS window_rows, {skip} AS skip_rows,
+            count(early) AS in_days, avg(early) AS in_mean_ic, {ratio("early")} AS in_icir,
+            count(late) AS out_days, avg(late) AS out_mean_ic, {ratio("late")} AS out_icir
+        FROM (
+            SELECT if({IN_SAMPLE}, ic, NULL) AS early, if({IN_SAMPLE}, NULL, ic) AS late
+            FROM {ics_of(f"(SELECT '' AS signal_name, * FROM {table})")})"""
+
+
 def _winsorized(passes: int) -> str:
     rows = f"(SELECT *, score AS raw_score FROM {_SCORES} WHERE signal IS NOT NULL)"
     for _ in range(passes):
@@ -76,6 +112,20 @@ CUSTOM_SIGNAL = f"""
 
 _UPDATED = f"(SELECT * FROM {MERGED_ASSETS} WHERE {IN_HISTORY} AND in_universe)"
 
+CHARACTERISTIC_SIGNALS = " UNION ALL ".join(
+    f"SELECT signal_name, date, barrid, signal, score, alpha FROM {characteristic(name)}"
+    for name in ("size", "value", "illiquidity")
+)
+
+_CANDIDATES = [_candidate(window, skip) for window in (63, 126, 230) for skip in (1, 5, 22)]
+
+TUNE_SIGNAL = f"""
+    SELECT * EXCLUDE (is_best),
+        is_best AND row_number() OVER (ORDER BY is_best DESC, window_rows, skip_rows) = 1 AS chosen
+    FROM (
+        SELECT *, coalesce(in_icir >= max(in_icir) OVER () - 1e-9, false) AS is_best
+        FROM ({" UNION ALL ".join(_CANDIDATES)}))"""
+
 REFRESH_SIGNAL = f"""
     SELECT date, barrid, fresh.signal, fresh.alpha, stale.alpha AS old_alpha
     FROM {_signal_table(_UPDATED)} fresh
