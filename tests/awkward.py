@@ -32,6 +32,7 @@ def write_tables(folder: Path) -> None:
         (tables.FACTORS, _factors),
         (tables.INDEX_RETURNS, _index_returns),
         (tables.BACKTEST_CONFIGS, _configs),
+        (tables.ASSET_DETAILS, _details),
     ]
     for table, build in builders:
         rows = list(build(rng))
@@ -78,6 +79,16 @@ def _assets(rng):
         yield date.fromisoformat(edge), "D", "EDGE", 9.0, 1.0, 20.0, 1.0, True
 
 
+def _details(rng):
+    for index, security in enumerate([*SECURITIES[1:], "UNLISTED"]):
+        for number in HISTORY:
+            if rng.random() < 0.95 and not (index == 2 and -40 < number < -5):
+                cap = rng.choice([0.0, -1.0] + [rng.uniform(1, 2) * 3**index] * 98)
+                volume = rng.choice([0, -1, None]) if rng.random() < 0.1 else rng.randrange(10**5)
+                book = None if index == 5 else rng.gauss(0.5, 0.4) * 3**index
+                yield day(number), security, _spoilt(rng, cap), volume, _spoilt(rng, book)
+
+
 def _updates(rng):
     for update_id in rng.sample(range(10_000), 200):
         received_at = datetime(2018, 2, 10, 22) + timedelta(minutes=30 * rng.randrange(8))

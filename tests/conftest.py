@@ -45,6 +45,8 @@ def session(request) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample folder sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -3,7 +3,7 @@ import pytest
 
 from alphaloom.cli import build_parser, main
 from alphaloom.operators.signals import reversal
-from alphaloom.sources.tables import ASSETS, WEIGHTS
+from alphaloom.sources.tables import ASSET_DETAILS, ASSETS, WEIGHTS
 from tests.support import day
 
 
@@ -17,6 +17,20 @@ def test_a_signal_and_its_backtest_from_the_command_line(spark, awkward_dir, tmp
     assert nets.index.max() == day(4) and nets.abs().max() < 1e-15
 
 
+def test_a_workflow_on_a_further_column_with_its_own_settings(spark, awkward_dir, tmp_path, capsys):
+    command = ["workflow", ASSETS.path_in(awkward_dir), str(tmp_path), "--signal", "size"]
+    command += ["--details-path", ASSET_DETAILS.path_in(awkward_dir), "--start", "2017-12-01"]
+    command += ["--min-price", "10", "--ic", "0.03", "--sample", "out", "--cutoff", "2018-01-11"]
+    assert main([*command, "--columns", "no_such_column"], spark) == 1
+    assert "has no column no_such_column" in capsys.readouterr().err
+    assert main([*command, "--columns", "market_cap"], spark) == 0
+    signal = pd.read_parquet(tmp_path / "signal")
+    assert signal.date.min() == day(-29) and signal.market_cap.notna().any()
+    assert signal.alpha.to_numpy() == pytest.approx(0.03 * signal.score * signal.specific_risk)
+    for report in ("quantile_report", "portfolio_report"):
+        assert pd.read_parquet(tmp_path / report / "coverage").first_date[0] == day(11)
+
+
 def test_a_stream_from_the_command_line(spark, awkward_dir, tmp_path, capsys):
     assert main(["stream", "turnover", WEIGHTS.path_in(awkward_dir), str(tmp_path)], spark) == 0
     assert "two_sided_turnover" in capsys.readouterr().out

@@ -64,6 +64,8 @@ def test_loading_stops_on_missing_or_mistyped_columns(spark, tmp_path):
         load_assets(spark, path, columns=["price", "return"])
     with pytest.raises(SchemaError, match="volume"):
         load_assets(spark, path, columns=["volume"])
+    spark.read.parquet(path).withColumn("volume", F.lit(7)).write.parquet(f"{tmp_path}/wider")
+    assert load_assets(spark, f"{tmp_path}/wider", columns=["volume"]).first().volume == 7
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,7 @@
 """Fitted models against NumPy, against a known truth, and on data that they have not seen."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -93,6 +95,25 @@ def test_without_training_examples_there_is_no_forecast(spark, awkward_dir, tmp_
     assert [row.forecast for row in scored.select("forecast").distinct().collect()] == [None]
 
 
+def test_training_stores_its_forecasts_and_nothing_else(spark, awkward_dir, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("alphaloom/*"))
+    scored = train_forecaster(spark, ASSETS.path_in(awkward_dir), str(tmp_path))
+    assert scored.count() == len(pd.read_parquet(tmp_path / "forecasts")) > 0
+    assert set(shared.glob("alphaloom/*")) == before
+
+
+def test_components_of_a_long_history_without_structure_have_small_residuals(spark):
+    noise = np.random.default_rng(0).normal(0, 1, (1_100, 60))
+    rows = [(day(t), f"S{i:02d}", value) for (t, i), value in np.ndenumerate(noise)]
+    result = statistical_risk_factors(frame(spark, RETURNS, rows), block_cells=44_000).toPandas()
+    returns = (noise - noise.mean(axis=0)) / 100
+    assert sorted(set(result.component)) == [1, 2, 3]
+    for _, rows in result.sort_values("barrid").groupby("component"):
+        strength, loadings = rows.singular_value.iloc[0] ** 2, rows.loading.to_numpy()
+        assert np.linalg.norm(returns.T @ returns @ loadings / strength - loadings) < 1e-3
+
+
 @pytest.mark.parametrize("block_cells", [2**20, 3500])
 def test_components_match_a_dense_decomposition(spark, awkward_dir, block_cells):
     assets = load_assets(spark, ASSETS.path_in(awkward_dir))

@@ -10,14 +10,16 @@ from pytest import approx
 
 from alphaloom.conventions import BY_SIGNAL, NEUTRAL, ZERO_BETA, ZERO_INVESTMENT
 from alphaloom.errors import SettingError
+from alphaloom.operators.risk import portfolio_risk_forecast
 from alphaloom.optimize.factor_risk import RiskModel
 from alphaloom.optimize.mean_variance import optimal_weights
-from alphaloom.optimize.position_limits import limited_weights, unconverged_dates
+from alphaloom.optimize.position_limits import limited_weights
+from alphaloom.optimize.problem import unconverged_dates
 from alphaloom.optimize.rebalancing import rebalanced_weights
 from alphaloom.queries import backtests
 from alphaloom.sources.assets import asset_values
 from alphaloom.sources.tables import ASSETS, EXPOSURES, FACTOR_COV, SIGNALS
-from tests.support import assert_same_rows, clean_table, column, day, frame
+from tests.support import assert_same_rows, clean_table, column, day, frame, write_table
 
 KEY = ["signal_name", "date", "barrid"]
 PROBLEM = "date date, barrid string, alpha double, specific_risk double, predicted_beta double"
@@ -56,7 +58,10 @@ class DenseModel:
 def constrained_optimum(pull, curvature, rows, constraints=NEUTRAL):
     """Maximise pull'w - w'Cw / 2 within the null space of the constraints."""
     normals = [np.ones(len(rows)) * (ZERO_INVESTMENT in constraints)]
-    normals += [rows.predicted_beta] if ZERO_BETA in constraints else []
+    if ZERO_BETA in constraints:
+        # Taking off a multiple of the first normal is exact, and keeps close betas apart.
+        betas = rows.predicted_beta - rows.predicted_beta.iloc[0] * normals[0]
+        normals.append(betas / (betas.abs().max() or 1))
     _, sizes, axes = np.linalg.svd(np.array(normals))
     free = axes[(sizes > 1e-12).sum() :].T
     return free @ np.linalg.solve(free.T @ curvature @ free, free.T @ pull)
@@ -117,6 +122,50 @@ def test_betas_that_barely_differ_still_bind(spark):
     assert column(weights, "weight", "barrid") == approx(expected, abs=1e-10)
 
 
+def one_factor_model(spark, n_securities):
+    exposures = [(day(-1), f"S{i}", "size", np.sin(i)) for i in range(n_securities)]
+    return RiskModel(
+        frame(spark, EXPOSURES.schema(), exposures),
+        frame(spark, FACTOR_COV.schema(), [(day(-1), "size", "size", 0.04)]),
+    )
+
+
+def test_close_betas_bind_under_a_risk_model_too(session):
+    rows = [
+        (day(power), f"S{i}", 0.01 * (i % 3), 0.2 + i / 50, 1 + i * 10.0**-power)
+        for power in range(2, 8)
+        for i in range(6)
+    ]
+    signal, risk = frame(session, PROBLEM, rows), one_factor_model(session, 6)
+    loadings, expected = np.sin(np.arange(6)), []
+    for _, rows in signal.toPandas().groupby("date"):
+        covariance = 0.04 * np.outer(loadings, loadings) + np.diag(rows.specific_risk**2)
+        expected.append(rows.assign(weight=constrained_optimum(rows.alpha, 50 * covariance, rows)))
+    assert_weights(optimal_weights(signal, 50, NEUTRAL, risk), expected, key=KEY[1:])
+
+    returns = signal.select(*KEY[1:], F.col("alpha").alias("return"))
+    books = rebalanced_weights(signal, returns, risk).toPandas()
+    books = books.pivot(index="date", columns="barrid", values="weight").to_numpy()
+    assert np.abs(books @ np.column_stack([np.ones(6), np.arange(6)])).max() < 1e-10
+
+
+def test_a_model_may_have_any_number_of_factors(spark):
+    loadings = np.random.default_rng(0).normal(0, 0.1, (4, 1_001))
+    exposures = [(day(0), f"S{i}", f"f{k}", value) for (i, k), value in np.ndenumerate(loadings)]
+    factor_cov = [(day(0), f"f{k}", f"f{k}", 0.01) for k in range(1_001)]
+    risk = RiskModel(
+        frame(spark, EXPOSURES.schema(), exposures), frame(spark, FACTOR_COV.schema(), factor_cov)
+    )
+    rows = [(day(0), f"S{i}", 0.01 * i * i, 0.2, 1 + i / 10) for i in range(4)]
+    signal = frame(spark, PROBLEM, rows)
+    rows, covariance = signal.toPandas(), 0.01 * loadings @ loadings.T + 0.04 * np.eye(4)
+    rows["weight"] = constrained_optimum(rows.alpha, 50 * covariance, rows)
+    assert_weights(optimal_weights(signal, 50, NEUTRAL, risk), [rows], key=KEY[1:])
+    weights = spark.createDataFrame(rows[[*KEY[1:], "weight"]])
+    forecast = portfolio_risk_forecast(weights, signal, risk.exposures, risk.factor_cov).first()
+    assert forecast.total_risk == approx(np.sqrt(rows.weight @ covariance @ rows.weight))
+
+
 @pytest.mark.parametrize(("gamma", "constraints"), [(0, ()), (-1, ()), (50, ["LongOnly"])])
 def test_bad_settings_are_refused(spark, gamma, constraints):
     with pytest.raises(SettingError):
@@ -141,7 +190,8 @@ def test_factor_risk_with_fewer_constraints(spark, awkward_dir, dense, constrain
     assert_weights(optimal_weights(signals, 7, constraints, risk, BY_SIGNAL), expected)
 
 
-def test_position_limits_match_an_exhaustive_search(spark):
+@pytest.mark.parametrize("newton_steps", [200, 0])
+def test_position_limits_match_an_exhaustive_search(spark, newton_steps):
     rng = np.random.default_rng(3)
     rows = []
     for number in range(120):
@@ -153,20 +203,23 @@ def test_position_limits_match_an_exhaustive_search(spark):
     signal = frame(spark, PROBLEM, rows)
     dates = signal.toPandas().groupby("date")
     expected = [rows.assign(weight=limited_optimum(rows, 50, 0.003)) for _, rows in dates]
-    weights = limited_weights(signal)
+    weights = limited_weights(signal, newton_steps=newton_steps)
     assert_weights(weights, expected, key=KEY[1:], tolerance=1e-8)
     assert unconverged_dates(weights).isEmpty()
 
 
 def test_the_limit_search_copes_with_nearly_riskless_securities(spark):
     rng = np.random.default_rng(5)
-    risks = [1e-4, 1e-3, *np.linspace(0.1, 0.8, 8)]
+    risks = [1e-7, 1e-6, 1e-4, 1e-3, *np.linspace(0.1, 0.8, 8)]
     rows = [
         (day(number), f"S{index}", rng.normal(0, 0.02), rng.choice(risks), rng.normal(1, 0.4))
         for number in range(4000)
         for index in range(1 + number % 9)
     ]
-    assert unconverged_dates(limited_weights(frame(spark, PROBLEM, rows))).isEmpty()
+    signal = frame(spark, PROBLEM, rows)
+    rows = limited_weights(signal).join(signal, KEY[1:]).toPandas()
+    nets = rows.assign(beta=rows.weight * rows.predicted_beta).groupby("date")[["weight", "beta"]]
+    assert rows.converged.all() and nets.sum().abs().max(axis=None) < 1e-7
 
 
 def test_position_limits_hold_on_odd_rows(spark, awkward_dir):
@@ -189,11 +242,17 @@ def test_wide_dates_reach_the_same_limited_weights(spark, cramped):
     assert_same_rows(in_passes, limited_weights(frame(spark, PROBLEM, rows)))
 
 
-def test_dates_that_run_out_of_steps_are_reported(spark):
+def test_a_wide_date_is_solved_even_without_newton_steps(spark, cramped):
+    rows = [(day(0), f"S{i}", 0.001 * (i % 7), 0.4, 1 + i / 20) for i in range(20)]
+    in_passes = limited_weights(frame(cramped, PROBLEM, rows), newton_steps=0)
+    assert_same_rows(in_passes, limited_weights(frame(spark, PROBLEM, rows)))
+
+
+def test_only_a_date_whose_numbers_overflow_is_reported(spark):
     rows = [(day(0), f"S{i}", 0.01 * i * i, 0.2, 1 + i / 10) for i in range(5)]
-    rows += [(day(1), "S0", 0.0, 0.2, 1.0)]
-    failed = unconverged_dates(limited_weights(frame(spark, PROBLEM, rows), max_steps=2))
-    assert [(row.date, row.n_securities) for row in failed.collect()] == [(day(0), 5)]
+    rows += [(day(1), f"S{i}", 0.01 * i * i, 1e-200, 1 + i / 10) for i in range(3)]
+    failed = unconverged_dates(limited_weights(frame(spark, PROBLEM, rows), newton_steps=2))
+    assert [(row.date, row.n_securities) for row in failed.collect()] == [(day(1), 3)]
 
 
 def date_by_date(dense, returns, gamma, trade_aversion):
@@ -221,6 +280,29 @@ def test_rebalancing_matches_a_date_by_date_backtest(session, awkward_dir, dense
     assert_weights(actual, expected, ("held", "weight", "trade"))
 
 
+def test_a_holding_that_doubles_daily_is_never_forgotten(spark, tmp_path):
+    panel = [(day(number), f"S{i}", i) for number in range(150) for i in range(5)]
+    rows = [("", when, name, None, 0.2, 1 + i / 9, None, (i % 2) * 1e-4) for when, name, i in panel]
+    write_table(tmp_path, SIGNALS, rows)
+    write_table(tmp_path, EXPOSURES, [(day(0), "S1", "size", 1.0)])
+    write_table(tmp_path, FACTOR_COV, [(day(0), "size", "size", 0.04)])
+    returns = {(when, name): float(i == 0) for when, name, i in panel}
+    expected = date_by_date(DenseModel(tmp_path), returns, 50, 50)
+    returns = [(*key, value) for key, value in returns.items()]
+    returns = frame(spark, "date date, barrid string, return double", returns)
+    signal, risk = SIGNALS.load(spark, tmp_path), vendor_model(spark, tmp_path)
+    actual = rebalanced_weights(signal, returns, risk, by=BY_SIGNAL)
+    assert actual.toPandas().groupby("date").weight.sum().abs().max() < 1e-12
+    assert_weights(actual, expected, ("held", "weight", "trade"))
+
+
+def test_sales_and_holdings_carry_across_stretches(spark, awkward_dir):
+    signal, risk = SIGNALS.load(spark, awkward_dir), vendor_model(spark, awkward_dir)
+    returns = asset_values(spark, ASSETS.path_in(awkward_dir), "return")
+    in_stretches = rebalanced_weights(signal, returns, risk, by=BY_SIGNAL, stretch_dates=30)
+    assert_same_rows(in_stretches, rebalanced_weights(signal, returns, risk, by=BY_SIGNAL))
+
+
 def test_rebalancing_without_costs_is_the_daily_optimum(spark, awkward_dir):
     signal = SIGNALS.load(spark, awkward_dir).where(F.col("signal_name") == "Case")
     returns = asset_values(spark, ASSETS.path_in(awkward_dir), "return")

@@ -1,5 +1,6 @@
 """The plan shapes give exact results on hot groups, and the plans have the shapes they claim."""
 
+import re
 import time
 from functools import partial
 from pathlib import Path
@@ -12,12 +13,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pytest import approx
 
-from alphaloom.plans import batches, groups, ranking, selection, workspace
+from alphaloom.plans import batches, groups, ranking, selection, sizing, workspace
 from alphaloom.plans.components import connected_components
 from alphaloom.plans.sizing import ROWS_PER_TASK_SETTING
-from alphaloom.queries import backtests, information, panel, portfolios, signals
+from alphaloom.queries import (
+    backtests,
+    information,
+    inspection,
+    panel,
+    portfolios,
+    quantiles,
+    signals,
+)
+from alphaloom.session import configured
 from alphaloom.sources.tables import LONG
-from tests.support import assert_same_rows, day, frame, settings
+from tests.support import assert_same_rows, day, frame
 
 N_ROWS = 30_000
 MANY_TASKS = {
@@ -64,14 +74,14 @@ def test_sliced_ranks_are_exact_and_balanced(spark, hot, keys):
         expected[f"{name}_last_rank"] = values.rank(method="max").astype("Int64")
         count = values.transform("count").where(expected[name].notna())
         expected[f"{name}_count"] = count.astype("Int64")
-    with settings(spark, MANY_TASKS):
+    with configured(spark, MANY_TASKS):
         ranked = ranking.with_ranks(hot, keys, ["y", "x"])
         assert_same_rows(ranked, pa.Table.from_pandas(expected))
         assert largest_share(ranked) < 0.15
 
 
 def test_thousands_of_cuts_are_planned_quickly(spark, hot):
-    with settings(spark, {ROWS_PER_TASK_SETTING: 1, "spark.sql.shuffle.partitions": 2000}):
+    with configured(spark, {ROWS_PER_TASK_SETTING: 1, "spark.sql.shuffle.partitions": 2000}):
         ranked = ranking.with_ranks(hot, [], ["y"])
     started = time.monotonic()
     assert ranked.select("y_rank").distinct().count() == N_ROWS
@@ -80,7 +90,7 @@ def test_thousands_of_cuts_are_planned_quickly(spark, hot):
 
 def test_aggregates_reach_a_hot_group_without_gathering_it(spark, hot):
     expected = hot.withColumn("mean", F.avg("x").over(Window.partitionBy("date")))
-    with settings(spark, MANY_TASKS):
+    with configured(spark, MANY_TASKS):
         result = groups.with_aggregates(hot, ["date"], {"mean": F.avg("x")})
         assert_same_rows(result, expected)
         assert "Window" not in executed_plan(result)
@@ -93,7 +103,7 @@ def test_a_hot_group_is_split_when_its_figures_are_too_many_to_broadcast(spark,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     }
     rows = hot.withColumnRenamed("date", "group").repartition(16, "barrid")
-    with settings(spark, MANY_TASKS | tiny_partitions):
+    with configured(spark, MANY_TASKS | tiny_partitions):
         joined = groups.attach(rows, rows.groupBy("group").agg(F.avg("x")), ["group"])
         assert "skew=true" in executed_plan(joined)
         assert largest_share(joined) < 0.15
@@ -101,26 +111,58 @@ def test_a_hot_group_is_split_when_its_figures_are_too_many_to_broadcast(spark,
 
 def test_hot_copies_are_dropped_before_they_are_shuffled(spark, hot):
     copies = spark.range(N_ROWS).select(F.lit(day(0)), F.lit("hot"), F.lit(1.0), F.lit(1.0))
-    with settings(spark, MANY_TASKS):
+    with configured(spark, MANY_TASKS):
         assert "REPARTITION_BY_COL" in executed_plan(groups.drop_copies(hot, ["barrid"]))
         once = groups.drop_copies(hot.union(copies), ["barrid"])
         assert "REPARTITION_BY_COL" not in executed_plan(once)
         assert once.count() == N_ROWS + 1
 
 
-def test_quantiles_are_exact_in_large_and_small_groups(hot):
+@pytest.mark.parametrize("accuracy", [selection.ACCURACY, 30])
+def test_quantiles_are_exact_in_large_and_small_groups(spark, hot, accuracy):
     shares = {"least": 0.0, "low": 0.013, "median": 0.5, "near": 0.5001, "high": 0.9, "most": 1.0}
     for name in ("x", "y"):
         rows = hot.dropna(subset=name)
-        result = selection.summary_with_quantiles(rows, ["date"], name, shares, {})
+        wanted = selection.Selection(["date"], name, shares, {}, accuracy)
+        with configured(spark, {ROWS_PER_TASK_SETTING: 200}):
+            counts = wanted.counts(rows)
+        assert counts.where(F.col("date") == day(0)).count() < 1_000
+        result = wanted.summary(counts)
         expected = rows.toPandas().groupby("date")[name].quantile([*shares.values()]).unstack()
         actual = result.orderBy("date").select(*shares).toPandas()
         assert actual.to_numpy() == approx(expected.to_numpy(), rel=1e-9)
 
 
+def test_a_flood_of_copies_is_not_taken_for_a_small_table(spark, tmp_path):
+    spark.range(0, 10**6, 1, 1).select(F.lit("same")).write.parquet(f"{tmp_path}/a b")
+    assert not sizing.fits_one_task(spark.read.parquet(f"{tmp_path}/a b"))
+
+
+def test_only_the_hot_group_takes_the_longer_plan(spark, hot):
+    passes = [{"mean": F.avg("x")}, {"spread": F.avg(F.abs(F.col("x") - F.col("mean")))}]
+    with configured(spark, MANY_TASKS | {"spark.sql.maxMetadataStringLength": 1000}):
+        ranked = executed_plan(ranking.with_ranks(hot, ["date"], ["y", "x"]))
+        aggregated = executed_plan(groups.with_aggregates(hot, ["date"], *passes))
+    assert ranked.count("/hot-") == aggregated.count("/hot-") == 1
+
+
+@pytest.mark.parametrize("query", [inspection.signal_stats, inspection.signal_histogram])
+def test_a_signals_rows_are_never_shuffled_by_its_name_alone(spark, data_dir, query):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = executed_plan(query(spark, data_dir))
+    fed_by = re.findall(r"Exchange hashpartitioning\(signal_name#\d+, \d+\).*\n(.*)", plan)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert all("Aggregate" in line for line in fed_by)
+
+
+def test_approximate_portfolios_gather_no_date(spark, data_dir):
+    plan = executed_plan(quantiles.approx_quantile_portfolios(spark, data_dir))
+    assert "Window" not in plan and "REPARTITION_BY_COL" not in plan and " Sort [" not in plan
+
+
 def test_previous_rows_cross_the_boundaries_of_tasks(spark, hot):
     expected = hot.withColumn("before", F.lag("x").over(Window.orderBy("barrid")))
-    with settings(spark, MANY_TASKS):
+    with configured(spark, MANY_TASKS):
         assert_same_rows(ranking.with_previous(hot, "barrid", "x", "before"), expected)
 
 
@@ -133,7 +175,7 @@ def test_kernels_see_whole_groups_whatever_the_batch_size(spark):
         return table.take(starts).append_column("n", pa.array(counts))
 
     tiny = {"spark.sql.shuffle.partitions": 1, "spark.sql.execution.arrow.maxRecordsPerBatch": 4}
-    with settings(spark, tiny):
+    with configured(spark, tiny):
         schema = batches.schema_with(rows, ["key"], n=LONG)
         counted = batches.map_groups(rows, ["key"], count, schema).collect()
     assert sorted(map(tuple, counted)) == list(enumerate(sizes))
@@ -166,7 +208,7 @@ def test_temporary_tables_are_deleted_and_no_others(spark):
 
 
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         plan = executed_plan(panel.log_returns(spark, data_dir))
     assert "GreaterThanOrEqual(date,1996-01-01)" in plan and "EqualTo(in_universe,true)" in plan
     assert "ReadSchema: struct<date:date,barrid:string,return:double,in_universe:boolean>" in plan
@@ -183,6 +225,8 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
         (backtests.mvo_trading_costs, 1),
         (portfolios.weight_changes, 1),
         (portfolios.daily_returns, 3),
+        (information.cumulative_ic, 3),
+        (backtests.mvo_factor_risk, 3),
     ],
 )
 def test_dropping_copies_costs_no_shuffle_of_its_own(spark, data_dir, query, shuffles):

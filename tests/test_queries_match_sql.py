@@ -37,6 +37,10 @@ SIZE_DEPENDENT = (
     "backtest_setting_sweep",
     "configured_backtests",
     "portfolio_returns",
+    "characteristic_signals",
+    "tune_signal",
+    "cap_weighted_benchmark",
+    "portfolio_capacity",
 )
 
 # Queries that measure, store or solve something on the way, and so could trip over having no rows.

@@ -1,6 +1,7 @@
 """Streams end with the batch result, however their rows arrive and wherever they are stopped."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -11,16 +12,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from alphaloom.errors import MissingInputError, SchemaError
+from alphaloom.operators.characteristics import size
 from alphaloom.operators.signals import create_signal, reversal
 from alphaloom.queries import streams_sql
-from alphaloom.sources.assets import load_assets
+from alphaloom.session import configured
+from alphaloom.sources.assets import load_assets, load_signal_inputs
 from alphaloom.sources.dated_table import PERIOD_SETTING, DatedTable
-from alphaloom.sources.tables import ASSETS
+from alphaloom.sources.tables import ASSETS, WEIGHTS
 from alphaloom.streaming.feed import LiveAssets, LiveFeedHealth
 from alphaloom.streaming.histories import recent_histories
 from alphaloom.streaming.portfolios import LivePortfolioMonitor, LiveTurnover
 from alphaloom.streaming.signals import LiveSignal, LiveSignalHealth, LiveWeights
-from tests.support import assert_same_rows, column, day, frame, run_sql, settings
+from tests.support import assert_same_rows, column, data_files, day, frame, run_sql, write_table
 
 EXPECTED = {
     LiveAssets: streams_sql.STREAM_ASSET_UPDATES,
@@ -124,6 +127,45 @@ def test_only_series_without_a_recent_lead_in_come_whole(spark, tmp_path):
     assert dict(starts.collect()) == {"steady": day(-17), "halted": day(-400)}
 
 
+def test_a_new_date_with_a_new_security_touches_no_old_file(spark, tmp_path):
+    source, out = tmp_path / "source", tmp_path / "out"
+    live = LiveTurnover(spark, str(out))
+    history = [("p", day(n), "A", n / 1000) for n in range(-100, 25)]
+    frame(spark, WEIGHTS.schema(), history).write.parquet(str(source))
+    live.catch_up(str(source))
+    # Made unreadable, so that any look at a period before the lead-in would stop the stream.
+    for path in (out / "changes").glob("month=2017-*/*.parquet"):
+        path.write_bytes(b"not Parquet")
+    stored = {name: data_files(out / name) for name in ("changes", "daily")}
+
+    write_table(source, WEIGHTS, [("p", day(25), "A", 0.5), ("p", day(25), "NEW", 0.1)])
+    assert column(live.catch_up(str(source)), "two_sided_turnover")[-1] == pytest.approx(0.476)
+    for name, files in stored.items():
+        old = {path: time for path, time in files.items() if path.endswith(".parquet")}
+        assert len(old) == 5 and old.items() < data_files(out / name).items()
+
+
+def test_the_feeds_ids_are_kept_on_disk_whatever_the_session_says(spark, restarted):
+    live = restarted[LiveFeedHealth].result()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert "RocksDB" in Path(live.folder, "checkpoint", "offsets", "0").read_text()
+
+
+def test_a_live_signal_takes_columns_dates_and_settings_of_its_own(spark, tmp_path):
+    rows = [
+        (date(2030, 1, 1 + n), f"S{i}", "", 6.0 + i, 1.0, 20.0, 1.0, True, 10.0 * i + n + 1)
+        for n in range(4)
+        for i in range(5)
+    ]
+    source = f"{tmp_path}/source"
+    frame(spark, ASSETS.schema().add("market_cap", "double"), rows).write.parquet(source)
+    span, rules = (date(2030, 1, 2), date.max), (7, 0.02)
+    live = LiveSignal(spark, f"{tmp_path}/out", size, 1, *span, "market_cap double", *rules)
+    expected = create_signal(load_signal_inputs(spark, source, *span, ["market_cap"]), size, *rules)
+    assert expected.count() == 3
+    assert_same_rows(live.catch_up(source), expected.drop("market_cap"))
+
+
 def dated(spark, values: dict[int, int]):
     return frame(spark, "date date, value long", [(day(n), value) for n, value in values.items()])
 
@@ -131,7 +173,7 @@ def dated(spark, values: dict[int, int]):
 @pytest.mark.parametrize("period", ["day", "month"])
 def test_replacing_can_empty_a_period(spark, tmp_path, period):
     rows, path = dated(spark, {0: 1, 1: 2, 40: 3}), str(tmp_path / "table")
-    with settings(spark, {PERIOD_SETTING: period}):
+    with configured(spark, {PERIOD_SETTING: period}):
         DatedTable(spark, path, rows.schema).overwrite(rows)
     table = DatedTable(spark, path, rows.schema)
     table.replace(dated(spark, {1: 0, 40: 0, 70: 0}).select("date"), dated(spark, {1: 5, 70: 6}))
