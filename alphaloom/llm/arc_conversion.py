@@ -39,14 +39,14 @@ def convert_to_warc(
 ) -> DataFrame:
     """Write the ARC files in `content` as .warc.gz files to a new folder, and return those files.
 
-    A version block becomes a `warcinfo` record, an HTTP capture a `response` and any other capture a
-    `resource`. Bytes outside any record are kept as `metadata`, a block that ends early is marked as
-    truncated, and an impossible date becomes 1970. Ids follow from a file's bytes and the place in
-    it, so converting again gives the same records.
+    A version block becomes a `warcinfo` record, an HTTP capture a `response` and any other capture
+    a `resource`. Bytes outside any record are kept as `metadata`, a block that ends early is marked
+    as truncated, and an impossible date becomes 1970. Ids follow from a file's bytes and the place
+    in it, so converting again gives the same records.
 
     Of whole responses with equal payloads of at least `min_revisit_bytes`, one stays and the others
-    become `revisit`s of it. It is that with the largest `precedence`, an expression of `target_uri`,
-    `date` and `http_headers`; by default the earliest. Ties go to the largest record id.
+    become `revisit`s of it. It is that with the largest `precedence`, an expression of `date`,
+    `target_uri` and `http_headers`; by default the earliest. Ties go to the largest record id.
 
     Null and empty files have no records, and payloads may be empty or of any length. A file that is
     given twice is converted twice, alike. Other columns are ignored.

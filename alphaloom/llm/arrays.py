@@ -145,7 +145,7 @@ def cut_phrases(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The runs of bytes between white space, each with one space after it, and the texts' bounds."""
+    """The runs of bytes between white space, each followed by a space, and the texts' bounds."""
     data, bounds = bytes_of(pc.binary_join_element_wise(texts.cast(pa.binary()), b"", b" "))
     blank = is_blank(data)
     after_blank = np.concatenate([[True], blank[:-1]])
@@ -164,8 +164,8 @@ def lower_ascii(texts: pa.Array) -> pa.Array:
 class WordMemo:
     """A costly function of words that is computed once for each word that a worker meets.
 
-    When it is full it forgets the later half, since frequent words tend to be met early. That bounds
-    its memory and changes no result.
+    When it is full it forgets the later half, since frequent words tend to be met early. That
+    bounds its memory and changes no result.
     """
 
     def __init__(self, compute: Kernel, capacity: int = REMEMBERED_WORDS):

@@ -37,7 +37,7 @@ from alphaloom.llm.rows import text_bytes, unwrapped, wrapped
 # The words that merges stay within: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The recursion takes a round per merge, so longer words are contracted in overlapping windows.
+# The recursion takes a step per merge, so longer words are contracted in overlapping windows.
 _WINDOW_STEP = 96
 _WINDOW_OVERLAP = 32
 _ROWS_PER_QUERY = 2_000_000
@@ -47,28 +47,28 @@ _IDS_PER_QUERY = 250_000
 # the least `choice` of a word is its leftmost pair of lowest rank. The pair's right row grows into
 # the merged token, its left row goes, and the row before it gets a new successor.
 CONTRACT_WORDS = """
-WITH RECURSIVE rounds AS (
-    SELECT word, 0 AS round, start, start + 1 AS stop, token, successor FROM symbols
+WITH RECURSIVE steps AS (
+    SELECT word, 0 AS step, start, start + 1 AS stop, token, successor FROM symbols
     UNION ALL
-    SELECT word, round + 1,
+    SELECT word, step + 1,
            CASE WHEN stop = pair_stop THEN pair_start ELSE start END,
            stop,
            CASE WHEN stop = pair_stop THEN merged ELSE token END,
            CASE WHEN stop = pair_start THEN merged ELSE successor END
-    FROM rounds JOIN (
+    FROM steps JOIN (
         SELECT word, (choice >> 40)::INTEGER AS merged,
                ((choice >> 20) & 1048575)::INTEGER AS pair_start,
                (choice & 1048575)::INTEGER AS pair_stop
         FROM (
             SELECT word, min(merged * 1099511627776 + start::BIGINT * 1048577 + width) AS choice
-            FROM rounds JOIN merges USING (token, successor)
+            FROM steps JOIN merges USING (token, successor)
             GROUP BY word
         )
     ) USING (word)
     WHERE start <> pair_start
 )
 SELECT word, start, token
-FROM rounds SEMI JOIN (SELECT word, max(round) AS round FROM rounds GROUP BY word) USING (word, round)
+FROM steps SEMI JOIN (SELECT word, max(step) AS step FROM steps GROUP BY word) USING (word, step)
 ORDER BY word, start
 """
 

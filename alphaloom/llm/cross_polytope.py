@@ -1,6 +1,6 @@
 """Cross-polytope hashing of directions (Andoni et al. 2015, "Practical and optimal LSH").
 
-A vector is rotated by three rounds of random signs and Hadamard transforms. Its hash is the nearest
+A vector is rotated by random signs and a Hadamard transform, three times. Its hash is the nearest
 signed axis. A table's bucket is named by several such hashes, and a vector also probes the buckets
 in which one or two of them are replaced by the second-nearest axis.
 """
@@ -11,7 +11,7 @@ from itertools import combinations
 
 import numpy as np
 
-_ROUNDS = 3
+_TRANSFORMS = 3
 _MIN_WIDTH = 64
 _MAX_SUBSTITUTES = 2
 _BUCKETS_PER_VECTOR = 32
@@ -46,7 +46,7 @@ class CrossPolytopes:
         """Per vector, table and hash: the nearest and the second-nearest signed axis."""
         width = _width(vectors.shape[1])
         columns = np.pad(vectors.T, ((0, width - vectors.shape[1]), (0, 0))).astype(np.float32)
-        shape = (self.n_tables * self.n_hashes, _ROUNDS, width, 1)
+        shape = (self.n_tables * self.n_hashes, _TRANSFORMS, width, 1)
         every = np.arange(len(vectors))
         codes = []
         for rotation in np.random.default_rng(self.seed).choice(np.float32([-1, 1]), shape):
@@ -61,7 +61,7 @@ class CrossPolytopes:
         return np.array(codes, np.int32).T.reshape(-1, self.n_tables, self.n_hashes, 2)
 
     def probes(self) -> list[dict]:
-        """Every bucket that a vector visits, as places in its flattened codes. One per table is home."""
+        """The buckets that a vector visits, as places in its flat codes. One per table is home."""
         hashes = range(self.n_hashes)
         return [
             {

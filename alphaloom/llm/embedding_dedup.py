@@ -34,6 +34,7 @@ SLICE_ROWS = 256
 _MAX_CLIQUES = 1_024
 _VALUES_AT_ONCE = 1 << 17
 _PAIRS_AT_ONCE = 1 << 19
+_PROBES = "array<struct<table int, is_home boolean, places array<int>>>"
 
 
 def similar_vector_groups(
@@ -89,8 +90,8 @@ def _clique_matches(points: DataFrame) -> DataFrame:
     """Each member links with all the others. There are `_MAX_CLIQUES` cliques at most."""
     members = points.dropna(subset="clique")
     cliques = members.groupBy("clique").agg(F.sum("copies").alias("n"), F.min("node").alias("root"))
-    n_others = F.col("n") - F.col("copies")
-    return members.join(F.broadcast(cliques), "clique").select("node", "root", n_others.alias("n_links"))
+    n_links = (F.col("n") - F.col("copies")).alias("n_links")
+    return members.join(F.broadcast(cliques), "clique").select("node", "root", n_links)
 
 
 def _by_dimension(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -108,7 +109,8 @@ class _Search:
     slice_rows: int
 
     def with_codes(self, points: DataFrame) -> DataFrame:
-        code = batch_function(points.sparkSession, lambda: self._codes, "array<int>", _VALUES_AT_ONCE)
+        spark = points.sparkSession
+        code = batch_function(spark, lambda: self._codes, "array<int>", _VALUES_AT_ONCE)
         return points.withColumn("codes", code("vector"))
 
     def _codes(self, vectors: pa.Array) -> pa.Array:
@@ -118,7 +120,7 @@ class _Search:
         return to_vectors(codes)
 
     def with_cliques(self, points: DataFrame) -> DataFrame:
-        """Add `clique` for the points around one member of each of the first table's largest buckets.
+        """Add `clique` to the points around a member of each of the first table's largest buckets.
 
         That only saves work: pairs outside a clique are all left to the tiles.
         """
@@ -148,31 +150,30 @@ class _Search:
 
     def matches(self, points: DataFrame, scratch: Scratch) -> DataFrame:
         """Rows (node, root, n_links) for the pairs outside cliques. A node may have several."""
-        tiles = self._tiles(points, scratch)
+        tiles = self._tiles(self._visits(points, scratch), points, scratch)
         schema = schema_with(tiles, ["node"], root=LongType(), n_links=LongType())
-        return map_groups(tiles, ["dimension", "table", "low", "high", "bucket"], self._verify, schema)
+        tile = ["dimension", "table", "low", "high", "bucket"]
+        return map_groups(tiles, tile, self._verify, schema)
 
-    def _tiles(self, points: DataFrame, scratch: Scratch) -> DataFrame:
-        """The visitors of each bucket in slices, and every two slices (`low`, `high`) as a tile.
-
-        Vectors join only those visits that meet somebody. The members of a bucket's leading clique
-        have slices of their own, which need not meet each other.
-        """
-        probes = constant(self.hashing.probes(), "array<struct<table int, is_home boolean, places array<int>>>")
+    def _visits(self, points: DataFrame, scratch: Scratch) -> DataFrame:
+        """The visits that meet somebody, and whether each `is_inside` the bucket's main clique."""
         vertices = [F.col("codes")[F.col("places")[h]] for h in range(self.hashing.n_hashes)]
         bucket = F.xxhash64("table", *vertices).alias("bucket")
-        visits = points.select("node", "clique", "codes", F.inline(probes))
+        visits = points.select("*", F.inline(constant(self.hashing.probes(), _PROBES)))
         visits = visits.select("node", "clique", "table", "is_home", bucket)
-        meetings = (
-            visits.groupBy("bucket")
-            .agg(F.count("*").alias("n"), F.bool_or("is_home").alias("has_resident"), F.min("clique").alias("leading"))
-            .where((F.col("n") > 1) & F.col("has_resident"))
-        )
-        meetings = scratch.store(meetings.select("bucket", "leading"), "meetings")
-        is_inside = F.coalesce(F.col("clique") == F.col("leading"), F.lit(False))
+        has_meeting = ((F.count("*") > 1) & F.bool_or("is_home")).alias("has_meeting")
+        meetings = visits.groupBy("bucket").agg(has_meeting, F.min("clique").alias("main"))
+        meetings = scratch.store(meetings.where("has_meeting").drop("has_meeting"), "meetings")
+        is_inside = F.coalesce(F.col("clique") == F.col("main"), F.lit(False))
         visits = visits.join(meetings, "bucket").withColumn("is_inside", is_inside)
-        visits = scratch.store(visits.drop("clique", "leading"), "visits")
+        return scratch.store(visits.drop("clique", "main"), "visits")
 
+    def _tiles(self, visits: DataFrame, points: DataFrame, scratch: Scratch) -> DataFrame:
+        """The visitors of each bucket in slices, and every two slices (`low`, `high`) as a tile.
+
+        Only now do the vectors join them. The members of the main clique have slices of their own,
+        which need not meet each other.
+        """
         n_outer, n_inner, is_inside = F.col("n_outer"), F.col("n_inner"), F.col("is_inside")
         slices = visits.groupBy("bucket").agg(
             F.ceil(F.count_if(~is_inside) / self.slice_rows).alias("n_outer"),
@@ -182,10 +183,11 @@ class _Search:
         lot = F.xxhash64("node")
         own = F.when(is_inside, n_outer + F.pmod(lot, n_inner)).otherwise(F.pmod(lot, n_outer))
         n_partners = F.when(is_inside, n_outer).otherwise(n_outer + n_inner)
+        partner = F.explode(F.sequence(F.lit(0), n_partners - 1))
         return (
             visits.join(slices, "bucket")
             .join(points, "node")
-            .select("*", own.alias("slice"), F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner"))
+            .select("*", own.alias("slice"), partner.alias("partner"))
             .select(
                 *points.columns,
                 *("bucket", "table", "is_home", "slice"),
@@ -214,7 +216,7 @@ class _Search:
         return found.filter(n_links > 0)
 
     def _close_pairs(self, visits: pa.Table, tile_rows: np.ndarray) -> Iterator[np.ndarray]:
-        """Pairs of a visitor and a resident of one tile that reach the threshold, in bounded lots."""
+        """A tile's visitors and residents in pairs that reach the threshold, in bounded lots."""
         vectors = visits["vector"].combine_chunks()
         values, starts = np.asarray(vectors.flatten()), bounds_of(np.diff(offsets_of(vectors)))
         is_home = np.asarray(visits["is_home"])
@@ -233,7 +235,7 @@ class _Search:
 def _first_meetings(
     pairs: np.ndarray, codes: np.ndarray, table: np.ndarray, node: np.ndarray
 ) -> np.ndarray:
-    """The pairs that have met in no earlier table. If each visits the other, the lesser's visit counts."""
+    """The pairs that have met in no earlier table. Of two mutual visits, the lesser's counts."""
     for earlier in range(codes.shape[1]):
         ours, theirs = codes[pairs, earlier]
         have_met = reaches(ours, theirs) | reaches(theirs, ours)

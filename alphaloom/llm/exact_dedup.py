@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from alphaloom.llm.rows import text_bytes, unwrapped, wrapped
 from alphaloom.llm.scratch import Scratch, store
-from alphaloom.plans.workspace import scratch_path
+from alphaloom.plans.workspace import temporary_path
 from alphaloom.session import DISK_BACKED_STATE, configured
 from alphaloom.sources.folders import Folder, read_partitions
 
@@ -21,6 +21,9 @@ DIGEST_BYTES = 32
 
 _FILTER_WORDS = 1 << 20
 
+# Spark would skip a file that arrives with a time a week before that of the newest one.
+_ANY_FILE_AGE = "36500d"
+
 
 def mark_copies_in_files(
     spark: SparkSession,
@@ -29,7 +32,7 @@ def mark_copies_in_files(
     files_per_batch: int | None = None,
     digest_bytes: int = DIGEST_BYTES,
 ) -> DataFrame:
-    """Bring the state in `state_dir` up to date with the files at `source_path`, and judge all rows.
+    """Update the state in `state_dir` with the files at `source_path`, and judge all their rows.
 
     Adds `keep_id` (the largest `doc_id` among the rows with the same `text`), their number
     `group_size`, `kept` and `text_sha256`. A later call streams only files that are new, and a call
@@ -40,7 +43,9 @@ def mark_copies_in_files(
     Fewer `digest_bytes` make the state smaller and hits more frequent, and change no result.
     """
     schema = spark.read.parquet(source_path).schema
-    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch or 2**31 - 1)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     arrivals = reader.parquet(Folder(spark, source_path).as_pattern())
     hits = _catch_up(_located(arrivals, digest_bytes), Folder(spark, state_dir))
     rows = _located(spark.read.schema(schema).parquet(source_path), digest_bytes)
@@ -71,8 +76,8 @@ def mark_copies_in_files(
 
 
 def mark_copies(docs: DataFrame) -> DataFrame:
-    """`mark_copies_in_files` for any DataFrame, which is stored first so that its rows have places."""
-    folder = scratch_path(docs.sparkSession, "exact-dedup")
+    """`mark_copies_in_files` for any DataFrame, which is stored first to give its rows places."""
+    folder = temporary_path(docs.sparkSession, "exact-dedup")
     docs.write.parquet(f"{folder}/arrivals")
     return mark_copies_in_files(docs.sparkSession, f"{folder}/arrivals", f"{folder}/state")
 
@@ -97,13 +102,13 @@ def _entry() -> list[Column]:
 def _catch_up(arrivals: DataFrame, folder: Folder) -> DataFrame:
     """Run the stream until it has seen all files, and return the state's entries that have hits.
 
-    Each batch writes the hits that it changed to a folder of its own, so a replay does no harm.
+    Each batch logs the hits that it changed. An entry only ever grows, so a replay does no harm.
     """
     hits = arrivals.groupBy("digest").agg(*_entry()).where(F.col("n_rows") > 1)
     log = folder / "hits"
 
-    def record(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{log.path}/batch={batch_id}")
+    def record(changed: DataFrame, _: int) -> None:
+        changed.write.mode("append").parquet(log.path)
 
     with configured(folder.spark, DISK_BACKED_STATE):
         stream = (
@@ -128,7 +133,7 @@ def _false_hits(rows: DataFrame, hits: DataFrame, scratch: Scratch) -> DataFrame
 
 
 def _maybe_among(rows: DataFrame, hits: DataFrame) -> DataFrame:
-    """Spare most texts without a hit their shuffle, by a bitmap of `_FILTER_WORDS` words at most."""
+    """Spare most texts without a hit the shuffle, by a bitmap of `_FILTER_WORDS` words at most."""
     word = F.pmod(F.shiftright(F.xxhash64("digest"), 6), F.lit(_FILTER_WORDS))
     bit = F.expr("shiftleft(1L, int(xxhash64(digest) & 63))")
     bitmap = hits.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))

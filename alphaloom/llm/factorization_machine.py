@@ -67,7 +67,7 @@ class FactorizationMachine:
         return features, np.column_stack([np.bincount(places, pulls * slope) for slope in slopes])
 
     def _forward(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Margins in linear time: all pairs' products are (square of the sum - sum of squares) / 2."""
+        """Margins in linear time: all pairs' products are (squared sum - sum of squares) / 2."""
         terms = self.parameters.take(rows.features, axis=0) * rows.values[:, None]
         linear, scaled = terms[:, 0], terms[:, 1:]
         sums = stretch_sums(scaled, rows.bounds)

@@ -47,8 +47,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """
     if capacity < 1:
         raise SettingError("capacity must be positive")
-    numbered = wrapped(pieces, size=F.col("length").cast("long"), id=F.monotonically_increasing_id())
-    numbered = store(numbered, "pieces")
+    size = F.col("length").cast("long")
+    numbered = store(wrapped(pieces, size=size, id=F.monotonically_increasing_id()), "pieces")
     nowhere = F.lit(None).cast("long")
     items = numbered.where(F.col("size").between(1, capacity)).select(
         "size", "id", *named({"is_gap": F.lit(False), "sequence_id": nowhere, "offset": nowhere})
@@ -76,7 +76,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
 
 def _runs(items: DataFrame) -> list[_Run]:
-    """The runs in order, without the gaps that no piece fits: two per size and one per range at most."""
+    """The runs in order, less gaps that no piece fits: at most two per size and one per range."""
     counted = items.groupBy("size", "is_gap", "part").agg(F.min("place"), F.count("*"))
     runs = [_Run(*row) for row in counted.collect()]
     runs.sort(key=lambda run: (-run.size, not run.is_gap, run.part))
@@ -154,6 +154,7 @@ def _filled(matched: DataFrame, capacity: int) -> DataFrame:
     sequence = sequence.orderBy(is_gap.desc(), size.desc(), "id")
     room = F.sum(F.when(is_gap, size).otherwise(-size))
     room_before = room.over(sequence.rowsBetween(Window.unboundedPreceding, -1))
-    room_left = room.over(sequence.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    updated = {"size": F.when(is_gap, room_left).otherwise(size), "offset": capacity - room_before}
+    whole = sequence.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    new_size = F.when(is_gap, room.over(whole)).otherwise(size)
+    updated = {"size": new_size, "offset": capacity - room_before}
     return matched.withColumns(updated).where(size > 0)

@@ -38,7 +38,7 @@ class QualityClassifier:
         max_examples: int = MAX_EXAMPLES,
         rank: int = RANK,
     ) -> "QualityClassifier":
-        """Learn `labels.quality` from `max_examples` documents at most, chosen by a hash of `doc_id`.
+        """Learn `labels.quality` from `max_examples` documents at most, chosen by hashed `doc_id`.
 
         Only labels of 0 and 1 count, and a document with several has their mean. Null ids match
         nothing, and a repeated row counts once. With no example at all, every score is 0.5.

@@ -17,14 +17,13 @@ from alphaloom.llm.packing import SEQUENCE_TOKENS, pack
 from alphaloom.llm.quality import QualityClassifier
 from alphaloom.llm.repeated_passages import remove_repeats
 from alphaloom.llm.rows import text_bytes
-from alphaloom.llm.scratch import Scratch
 from alphaloom.llm.sharding import assign_shards
 from alphaloom.llm.simhash import near_duplicate_groups
 from alphaloom.llm.token_counts import count_tokens
 from alphaloom.llm.token_pieces import token_pieces
 from alphaloom.plans.workspace import scratch_path
 
-# The vocabularies for counting, for byte-level coding and for packing, and the id that ends a document.
+# The vocabularies for counting, byte-level coding and packing, and the id that ends a document.
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -51,7 +50,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint of 4-word shingles, and its group at 4 differing bits or fewer."""
+    """Each document's fingerprint of 4-word shingles, and its group at up to 4 differing bits."""
     groups = near_duplicate_groups(read_table(spark, data_dir))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
@@ -80,7 +79,7 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight shards of nearly equal bytes. Texts are ordered by digest, so equal ones stay together."""
+    """Eight shards of nearly equal bytes. Texts go by their digest, so equal ones stay together."""
     measured = read_table(spark, data_dir).select(
         "doc_id",
         (_n_bytes() + 1).alias("size"),
@@ -88,14 +87,12 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("bytes").alias("law"),
         F.unhex(F.sha2(text_bytes(), 256)).alias("digest"),
     )
-    with Scratch() as scratch:
-        measured = scratch.store(measured, "sizes")
-        shards = assign_shards(measured, N_SHARDS, F.col("size"), F.col("digest"), F.col("doc_id"))
+    shards = assign_shards(measured, N_SHARDS, F.col("size"), F.col("digest"), F.col("doc_id"))
     return shards.drop("digest").withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector's links at a cosine of 0.9 or more, and its group, of which the least id stays."""
+    """Each vector's links at a cosine of 0.9 or more, and its group, whose least id stays."""
     groups = similar_vector_groups(read_table(spark, data_dir, "embeddings"))
     return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 

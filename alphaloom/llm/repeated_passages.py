@@ -58,7 +58,7 @@ def remove_repeats(
     All occurrences go, so there are no ties. They may overlap or lie in one text, but none crosses
     from one text into another. Null, empty and short texts have no spans, and their `kept_text` is
     the text itself. Texts may be of any length. `doc_id` may be null or shared; a repeated row is a
-    further occurrence of its text. `pieces_per_anchor` bounds a task's memory and changes no result.
+    further occurrence of its text. `pieces_per_anchor` only bounds a task's memory.
     """
     if min_bytes < 1 or pieces_per_anchor < 1:
         raise SettingError("min_bytes and pieces_per_anchor must be positive")
@@ -72,17 +72,14 @@ def remove_repeats(
     found = wrapped(docs, key=row_key()).join(spans, "key", "left")
     found = found.withColumn("spans", F.coalesce("spans", F.array()))
     stretches = _stretches_between(text_bytes("row.text"), F.col("spans"))
-    whole_characters = F.transform(
-        stretches, lambda stretch: F.btrim(F.make_valid_utf8(stretch), F.lit("\N{REPLACEMENT CHARACTER}"))
-    )
-    is_untouched = F.size("spans") == 0
+    broken = F.lit("\N{REPLACEMENT CHARACTER}")
+    readable = F.transform(stretches, lambda stretch: F.btrim(F.make_valid_utf8(stretch), broken))
+    is_cut = F.size("spans") > 0
     return unwrapped(
         found,
         spans=F.col("spans"),
         kept_bytes=F.array_join(stretches, "").cast("binary"),
-        kept_text=F.when(is_untouched, F.col("row.text")).otherwise(
-            F.array_join(whole_characters, "")
-        ),
+        kept_text=F.when(is_cut, F.array_join(readable, "")).otherwise(F.col("row.text")),
     )
 
 

@@ -35,7 +35,7 @@ def unwrapped(df: DataFrame, **results: Column) -> DataFrame:
 
 
 def set_aside(docs: DataFrame) -> DataFrame:
-    """`doc_id` and `text`, and the other columns in the struct `aside`, where no result replaces them."""
+    """`doc_id` and `text`, with the other columns in the struct `aside`, safe from any result."""
     others = [f"`{name.replace('`', '``')}`" for name in docs.columns if name not in _DOCUMENT]
     # Parquet cannot store a struct without fields, so the id is always among them.
     return docs.select(*_DOCUMENT, F.struct("doc_id", *others).alias("aside"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from alphaloom.plans.workspace import scratch_path
+from alphaloom.plans.workspace import scratch_path, temporary_path
 from alphaloom.session import configured
 from alphaloom.sources.folders import Folder
 
@@ -11,8 +11,11 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 
 
 def store(df: DataFrame, label: str) -> DataFrame:
-    """Compute `df` into the shared folder, for a result that is still to be read from there."""
-    return _written(df, scratch_path(df.sparkSession, label))
+    """Compute `df` into the shared folder, for a result that is still to be read from there.
+
+    The table stays until the end of the caller's `temporary_tables`, or for good without any.
+    """
+    return _written(df, temporary_path(df.sparkSession, label))
 
 
 class Scratch:

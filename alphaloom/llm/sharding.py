@@ -44,8 +44,10 @@ def assign_shards(
         order=order,
         tiebreak=F.monotonically_increasing_id(),
     )
-    ordered = range_sorted(sized, "group", "order", "tiebreak").drop("order", "tiebreak")
-    ordered = store(ordered, "ordered-rows")
+    with Scratch() as scratch:
+        # Stored first, so that a task which is run again breaks ties in the same way.
+        ordered = range_sorted(scratch.store(sized, "sized-rows"), "group", "order", "tiebreak")
+        ordered = store(ordered.drop("order", "tiebreak"), "ordered-rows")
 
     totals = ordered.groupBy("part").agg(F.count("*"), F.sum("size")).collect()
     by_part = {part: (n_rows, part_size) for part, n_rows, part_size in totals}
@@ -70,7 +72,8 @@ def assign_shards(
     inner_cuts = [first_rows[low + 1 : high + 1] for low, high in pairwise(first_shards)]
     own_cuts = constant(inner_cuts, "array<array<long>>")[F.col("part")]
     n_passed = F.size(F.filter(own_cuts, lambda cut: cut <= rank))
-    placed = ordered.withColumn("shard", constant(first_shards, "array<int>")[F.col("part")] + n_passed)
+    first_shard = constant(first_shards, "array<int>")[F.col("part")]
+    placed = ordered.withColumn("shard", first_shard + n_passed)
     slot = rank - constant(first_rows, "array<long>")[F.col("shard")]
     return unwrapped(placed, shard=F.col("shard"), slot=slot)
 
@@ -129,7 +132,7 @@ def _least_capacity(line: _Line, n_shards: int) -> int:
 
 
 def _first_rows(line: _Line, n_shards: int, capacity: int) -> list[int]:
-    """The rank at which each shard starts. Filling greedily would leave all slack to the last one."""
+    """The rank at which each shard starts. Filling greedily would leave all slack to the last."""
     # With n shards to go, a cut must leave them no more than they hold, and a group for each.
     earliest, latest = [line.length], [line.length]
     for _ in range(n_shards - 1):

@@ -100,8 +100,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, bucket_rows
 def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     """For each text, the bits that are set in the hashes of more than half of its shingles.
 
-    Words lie between ASCII white space and have A to Z in lower case. Repeated shingles count again,
-    and a text with too few words is one shingle.
+    Words lie between ASCII white space and have A to Z in lower case. Repeated shingles count
+    again, and a text with too few words is one shingle.
     """
     words, text_bounds = spaced_words(lower_ascii(texts))
     data, word_bounds = bytes_of(words)

@@ -52,7 +52,7 @@ class SuffixSorter:
         return self.prefixes(starts, 8).view(">u8") >> np.uint64(64 - 8 * width)
 
     def _rank_sample(self, n_periods: int) -> np.ndarray:
-        """Rank the sampled suffixes by prefix doubling; whole periods on, they are sampled again."""
+        """Rank the sampled suffixes by prefix doubling: whole periods on, the sample recurs."""
         sample = np.add.outer(np.arange(n_periods) * PERIOD, COVER).ravel()
         order, tie_groups = self._sort_by_period(sample)
         ranks = np.empty_like(sample)

@@ -28,8 +28,8 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """Add `n_tokens`: the pieces in the best-scoring segmentation of the whole `text`.
 
     Pieces, scores and normalisation come from a SentencePiece model. For a unigram model that is
-    the length of its own encoding. A BPE model is read as a unigram vocabulary, so its own merges
-    may give another count.
+    the length of its own encoding, unless its single-precision sums miss the best path. A BPE model
+    is read as a unigram vocabulary, so its own merges give another count.
 
     Null and empty texts have 0 tokens, texts may be of any length, and repeated rows count alike.
     `UnigramCounter` has the rules for ties and unknown characters.
@@ -50,7 +50,7 @@ class UnigramCounter:
 
     Scores add up in double precision, and of equally good paths to a character the one with the
     longest last piece wins. A character that is no piece may be passed as unknown. With byte
-    fallback it then counts once for each of its bytes; without, a run of such characters counts once.
+    fallback it then counts once for each of its bytes; without, a whole run of them counts once.
     """
 
     def __init__(self, scores: dict[str, float], byte_fallback: bool):

@@ -32,8 +32,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens:
     """Per piece of a document: `doc_id`, `piece` (from 0), `start`, `length` and `ids`.
 
     A document is the ids of its whole `text` and then `end_id`, so a null or empty text is one id.
-    Only documents of more than `max_tokens` ids are cut, every `max_tokens` ids. `ids` holds them as
-    little-endian unsigned 32-bit numbers. Null ids and repeated rows are treated like any others.
+    Only documents of more than `max_tokens` ids are cut, every `max_tokens` ids. `ids` holds them
+    as little-endian unsigned 32-bit numbers. Null ids and repeated rows are cut like any others.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     tokenize = batch_function(

@@ -28,7 +28,7 @@ _ROWS_AT_ONCE = 4_096
 
 
 def serialized(headers: dict[str, str | None], block: bytes) -> bytes:
-    """A whole record, with the length and digest of its block. Headers without a value are left out."""
+    """A whole record, with its block's length and digest. Headers without a value are left out."""
     headers = headers | {"WARC-Block-Digest": labelled_digest(block), "Content-Length": len(block)}
     lines = "".join(f"{name}: {value}\r\n" for name, value in headers.items() if value is not None)
     return b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (lines.encode(), block)
@@ -48,8 +48,8 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
 def read_records(files: DataFrame) -> DataFrame:
     """One row per record of the plain or compressed WARC files in `content`; none for a null file.
 
-    `payload` is what follows the `http_headers`, or the whole block where that is not HTTP. A record
-    that is malformed, or does not match its SHA-1 block digest, stops the job.
+    `payload` is what follows the `http_headers`, or the whole block where that is not HTTP. A
+    record that is malformed, or does not match its SHA-1 block digest, stops the job.
     """
     return records_of_files(files.select("content"), _parse, _RECORDS)
 
@@ -78,7 +78,7 @@ def captures(records: DataFrame) -> DataFrame:
     return resolved.select("*", "own.*").drop("own")
 
 
-def records_of_files(files: DataFrame, parse: Callable[..., Iterable[tuple]], ddl: str) -> DataFrame:
+def records_of_files(files: DataFrame, parse: Callable[..., Iterable], ddl: str) -> DataFrame:
     """The rows that `parse` yields for the columns of each file, passed on in bounded batches."""
     schema = StructType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
