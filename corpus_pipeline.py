@@ -13,12 +13,13 @@ from alphaloom.llm.exact_dedup import mark_copies
 from alphaloom.llm.queries import packing_plan, quality_classifier, read_table
 from alphaloom.llm.repeated_passages import remove_repeats
 from alphaloom.llm.rows import set_aside, taken_back
-from alphaloom.llm.scratch import Scratch, store
+from alphaloom.llm.scratch import store
 from alphaloom.llm.simhash import drop_near_duplicates
+from alphaloom.plans.workspace import save, scratch_path, temporary_tables
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score below 0.3. Equal texts share their fate; without labels all stay."""
+    """Drop the documents that score below 0.3. Equal texts fare alike; without labels all stay."""
     scored = quality_classifier(spark, sf_dir).score(set_aside(docs))
     return taken_back(scored.where(F.col("predicted") == 1), docs.columns)
 
@@ -59,11 +60,11 @@ STAGES = [
 ]
 
 
+@temporary_tables()
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, handing over through Parquet in the shared folder."""
+    """Apply the stages to `documents`, handing over through Parquet. Only the last table stays."""
     docs = read_table(spark, sf_dir)
     *cleaning, (last_name, last_stage) = STAGES
-    with Scratch() as scratch:
-        for name, stage in cleaning:
-            docs = scratch.store(stage(spark, docs, sf_dir), name)
-        return store(last_stage(spark, docs, sf_dir), last_name)
+    for name, stage in cleaning:
+        docs = store(stage(spark, docs, sf_dir), name)
+    return save(last_stage(spark, docs, sf_dir), scratch_path(spark, last_name))
