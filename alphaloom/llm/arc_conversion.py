@@ -14,10 +14,16 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alphaloom.llm import warc
 from alphaloom.llm.arc import ArcRecord, arc_records
 from alphaloom.llm.archive_files import gzip_member, read_files, write_members
 from alphaloom.llm.scratch import Scratch
+from alphaloom.llm.warc import (
+    HTTP_RESPONSE,
+    labelled_digest,
+    records_of_files,
+    serialized,
+    split_http,
+)
 
 MIN_REVISIT_BYTES = 1_000
 
@@ -54,7 +60,7 @@ def convert_to_warc(
     if precedence is None:
         precedence = -F.unix_seconds(F.col("date").cast("timestamp"))
     files = arc_files.select(F.sha2("content", 256).alias("file_id"), "content")
-    captures = warc.records_of_files(files, _list_captures, _CAPTURES)
+    captures = records_of_files(files, _list_captures, _CAPTURES)
     capture = F.struct(precedence.alias("precedence"), "record_id", "target_uri", "date")
     captures = captures.where(F.col("payload_bytes") >= min_revisit_bytes)
 
@@ -75,7 +81,7 @@ def convert_to_warc(
             .agg(F.collect_set(revisit).alias("revisits"))
         )
         files = files.join(scratch.store(revisits, "revisits"), "file_id", "left")
-        write_members(warc.records_of_files(files, _rewrite, "member binary"), out_dir, ".warc.gz")
+        write_members(records_of_files(files, _rewrite, "member binary"), out_dir, ".warc.gz")
     return read_files(arc_files.sparkSession, out_dir)
 
 
@@ -83,7 +89,7 @@ def _list_captures(file_id: str, content: bytes) -> Iterator[tuple]:
     for record in arc_records(content):
         headers = _warc_headers(record, file_id)
         if headers["WARC-Type"] == "response" and not record.is_truncated:
-            http_headers, payload = warc.split_http(record.block)
+            http_headers, payload = split_http(record.block)
             names = (headers[name] for name in ("WARC-Record-ID", "WARC-Target-URI", "WARC-Date"))
             # Different payloads with one SHA-1 exist, so equality is judged by a stronger digest.
             yield file_id, *names, http_headers, len(payload), hashlib.sha256(payload).digest()
@@ -94,16 +100,16 @@ def _rewrite(file_id: str, content: bytes, revisits: list[list[str]] | None) ->
     for record in arc_records(content):
         headers, block = _warc_headers(record, file_id), record.block
         if headers["WARC-Type"] == "resource":
-            headers["WARC-Payload-Digest"] = warc.labelled_digest(block)
+            headers["WARC-Payload-Digest"] = labelled_digest(block)
         elif headers["WARC-Type"] == "response":
-            http_headers, payload = warc.split_http(block)
-            headers["WARC-Payload-Digest"] = warc.labelled_digest(payload)
+            http_headers, payload = split_http(block)
+            headers["WARC-Payload-Digest"] = labelled_digest(payload)
             if original := originals.get(headers["WARC-Record-ID"]):
                 names = ("WARC-Refers-To", "WARC-Refers-To-Target-URI", "WARC-Refers-To-Date")
                 headers |= {"WARC-Type": "revisit", "WARC-Profile": IDENTICAL_PAYLOAD}
                 headers |= zip(names, original)
                 block = http_headers
-        yield (gzip_member(warc.serialized(headers, block)),)
+        yield (gzip_member(serialized(headers, block)),)
 
 
 def _warc_headers(record: ArcRecord, file_id: str) -> dict[str, str | None]:
@@ -114,7 +120,7 @@ def _warc_headers(record: ArcRecord, file_id: str) -> dict[str, str | None]:
     elif record.is_version_block:
         kind, content_type = "warcinfo", "text/plain"
     elif url.lower().startswith((b"http:", b"https:")) and record.block.startswith(b"HTTP/"):
-        kind, content_type = "response", warc.HTTP_RESPONSE
+        kind, content_type = "response", HTTP_RESPONSE
     else:
         kind = "resource"
         content_type = quote(record.fields["content_type"], string.punctuation + " ")
