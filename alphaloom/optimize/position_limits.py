@@ -179,6 +179,6 @@ def _bisect_in_passes(rows: DataFrame, dates: pa.Table, limit: float) -> DataFra
     mixed = rows.withColumn("weight", weight).withColumn("weight", clip("weight", limit))
     is_neutral = F.greatest(*map(F.abs, nets(F.col("weight")))) <= _LEFT_OVER * limit
     is_whole = F.count("weight") == F.count("*")
-    verdicts = mixed.groupBy("number").agg((is_whole & is_neutral).alias("converged"))
-    judged = mixed.join(F.broadcast(verdicts), "number")
+    outcomes = mixed.groupBy("number").agg((is_whole & is_neutral).alias("converged"))
+    judged = mixed.join(F.broadcast(outcomes), "number")
     return judged.select(*keys, "barrid", "weight", "converged")

@@ -41,7 +41,7 @@ from alphaloom.plans.batches import (
     to_matrix,
     to_vectors,
 )
-from alphaloom.plans.groups import BLOCK, attach, stack, wide_groups, with_block
+from alphaloom.plans.groups import attach, stack, wide_groups, with_block
 from alphaloom.plans.sizing import may_broadcast
 from alphaloom.plans.workspace import materialize, temporary_path
 from alphaloom.sources.tables import DOUBLE, doubles
@@ -54,6 +54,8 @@ STRETCH_DATES = 126
 # What a date adds to the book: its basis portfolios and, at the start of a stretch, the opening.
 _SOURCES = (*BASIS, "opening")
 
+_SECURITIES_AT_ONCE = 8_192
+
 
 def rebalanced_weights(
     signal: DataFrame,
@@ -125,12 +127,13 @@ def _contributions(rows: DataFrame, by: list[str], n_dates: int) -> DataFrame:
     keys = [*by, "date"]
 
     def measure_blocks(table: pa.Table, starts: np.ndarray) -> pa.Table:
-        blocks = (table[span] for span in spans(starts, len(table)))
+        cuts = np.union1d(starts, run_starts(table, ["barrid"])[::_SECURITIES_AT_ONCE])
+        blocks = (table[span] for span in spans(cuts, len(table)))
         return pa.concat_tables(_block_contributions(block, keys, n_dates) for block in blocks)
 
     schema = schema_with(rows, keys, contributions=VECTOR)
     partial = map_groups(rows, by, measure_blocks, schema, ["barrid", "date"])
-    return add_blocks(partial, keys, "contributions") if BLOCK in rows.columns else partial
+    return add_blocks(partial, keys, "contributions")
 
 
 def _block_contributions(block: pa.Table, keys: list[str], n_dates: int) -> pa.Table:
