@@ -49,19 +49,7 @@ def mark_copies_in_files(
     arrivals = reader.parquet(Folder(spark, source_path).as_pattern())
     hits = _catch_up(_located(arrivals, digest_bytes), Folder(spark, state_dir))
     rows = _located(spark.read.schema(schema).parquet(source_path), digest_bytes)
-
-    with Scratch() as scratch:
-        hits = scratch.store(hits, "hits")
-        strays = scratch.store(_false_hits(rows, hits, scratch), "false-hits")
-        n_strays = strays.groupBy("digest").agg(F.count("*").alias("n_strays"))
-        n_true = F.col("n_rows") - F.coalesce("n_strays", F.lit(0))
-        groups = hits.join(n_strays, "digest", "left").select(
-            "digest", F.struct("keeper", n_true.alias("n_rows")).alias("group")
-        )
-        groups = store(groups, "copy-groups")
-        own_groups = strays.groupBy("bytes").agg(F.struct(*_entry()).alias("own_group"))
-        own_groups = strays.join(scratch.store(own_groups, "stray-groups"), "bytes")
-        own_groups = store(own_groups.select("identity", "own_group"), "stray-rows")
+    groups, own_groups = _verified(rows, hits)
 
     alone = F.struct(F.col("identity").alias("keeper"), F.lit(1).cast("long").alias("n_rows"))
     judged = rows.join(own_groups, "identity", "left").join(groups, "digest", "left")
@@ -122,6 +110,22 @@ def _catch_up(arrivals: DataFrame, folder: Folder) -> DataFrame:
     return logged.groupBy("digest").agg(*(F.max(name).alias(name) for name in ("keeper", "n_rows")))
 
 
+def _verified(rows: DataFrame, hits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each hit's `group` less the rows whose bytes differ, and the `own_group` of each such row."""
+    with Scratch() as scratch:
+        hits = scratch.store(hits, "hits")
+        strays = scratch.store(_false_hits(rows, hits, scratch), "false-hits")
+        n_strays = strays.groupBy("digest").agg(F.count("*").alias("n_strays"))
+        n_true = F.col("n_rows") - F.coalesce("n_strays", F.lit(0))
+        groups = hits.join(n_strays, "digest", "left").select(
+            "digest", F.struct("keeper", n_true.alias("n_rows")).alias("group")
+        )
+        by_text = strays.groupBy("bytes").agg(F.struct(*_entry()).alias("own_group"))
+        own_groups = strays.join(scratch.store(by_text, "stray-groups"), "bytes")
+        own_groups = own_groups.select("identity", "own_group")
+        return store(groups, "copy-groups"), store(own_groups, "stray-rows")
+
+
 def _false_hits(rows: DataFrame, hits: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows that share their digest with the text that stays, but not its bytes."""
     suspects = _maybe_among(rows.select("digest", "identity", "bytes"), hits).join(hits, "digest")

@@ -9,7 +9,7 @@ from alphaloom.llm.exact_dedup import mark_copies, mark_copies_in_files
 from tests.llm import corpus
 
 
-def assert_right_verdicts(marked: list, rows: list[tuple]) -> None:
+def assert_rightly_marked(marked: list, rows: list[tuple]) -> None:
     ids = defaultdict(list)
     for doc_id, text in rows:
         ids[text or ""].append(doc_id)
@@ -34,7 +34,7 @@ def test_each_text_stays_exactly_once_among_awkward_rows(spark):
     rows += [(None, "no id")] * 2
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
     marked = mark_copies(docs.withColumn("kept", docs.text))
-    assert_right_verdicts(marked.collect(), rows)
+    assert_rightly_marked(marked.collect(), rows)
     corpus.assert_clashing_columns_survive(marked.collect())
 
 
@@ -43,7 +43,7 @@ def test_colliding_digests_are_told_apart_by_their_bytes(scattered, tmp_path):
     source, state = tmp_path / "in box", tmp_path / "state"
     deliver(source, "all.parquet", rows)
     marked = mark_copies_in_files(scattered, str(source), str(state), digest_bytes=1)
-    assert_right_verdicts(marked.collect(), rows)
+    assert_rightly_marked(marked.collect(), rows)
 
 
 def test_state_outlives_the_stream_and_a_replayed_batch_counts_once(scattered, tmp_path):
@@ -58,7 +58,7 @@ def test_state_outlives_the_stream_and_a_replayed_batch_counts_once(scattered, t
     deliver(source, "2.parquet", deliveries[2])
     os.utime(source / "2.parquet", (10**9, 10**9))
     marked = mark_copies_in_files(scattered, str(source), str(state), files_per_batch=1)
-    assert_right_verdicts(marked.collect(), [row for rows in deliveries for row in rows])
+    assert_rightly_marked(marked.collect(), [row for rows in deliveries for row in rows])
     assert sorted(path.name for path in state.glob("checkpoint/commits/[0-9]")) == ["0", "1", "2"]
     assert "RocksDB" in (state / "checkpoint" / "offsets" / "2").read_text()
 
