@@ -4,17 +4,17 @@ A window is the first `length` bytes of a suffix. It is repeated exactly if it e
 the suffix array. No machine holds that array for a whole corpus, so it is built in blocks:
 
 1. Runs of windows are dealt out by their anchor, so equal windows share a block. A run whose anchor
-   occurs only once can tie with nothing and stays behind; that is most of the text.
+   occurs only once can tie with nothing and stays behind.
 2. The other runs travel as pieces of text, equal pieces once with their number of copies.
-3. Each block's suffixes are sorted bucket by bucket with a difference cover (`suffix_sort`).
-4. An anchor with too many different pieces for one block, such as the edge of a common passage, has
+3. An anchor with too many different pieces for one block, such as the edge of a common passage, has
    them dealt out again by longer anchors. The longest is the window itself, so this ends.
+4. Each block's suffixes are sorted bucket by bucket with a difference cover (`suffix_sort`), and
+   the repeats among them are traced back to every place where their piece occurs.
 
 Anchors only route windows. Whether two windows are equal is always decided on their bytes.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,7 @@ from alphaloom.llm.rows import row_key, text_bytes, unwrapped, wrapped
 from alphaloom.llm.scratch import Scratch, store
 from alphaloom.llm.suffix_sort import SuffixSorter
 from alphaloom.plans.batches import map_groups, schema_with
+from alphaloom.plans.groups import stack
 
 MIN_BYTES = 200
 PIECES_PER_ANCHOR = 2_048
@@ -64,10 +65,9 @@ def remove_repeats(
         raise SettingError("min_bytes and pieces_per_anchor must be positive")
     once = F.lit(1).cast("long")
     texts = docs.select(row_key().alias("key"), text_bytes().alias("bytes"), once.alias("copies"))
-    anchor_widths = sorted({-(-min_bytes // 3), min_bytes - min_bytes // 12, min_bytes})
     with Scratch() as scratch:
-        search = _Search(min_bytes, pieces_per_anchor, scratch)
-        spans = store(_merged(search.repeats(texts, anchor_widths)), "repeated-spans")
+        spans = _merged(_repeats(texts, min_bytes, pieces_per_anchor, scratch))
+        spans = store(spans, "repeated-spans")
 
     found = wrapped(docs, key=row_key()).join(spans, "key", "left")
     found = found.withColumn("spans", F.coalesce("spans", F.array()))
@@ -83,42 +83,42 @@ def remove_repeats(
     )
 
 
-@dataclass(frozen=True)
-class _Search:
-    length: int
-    pieces_per_anchor: int
-    scratch: Scratch
-
-    def repeats(self, texts: DataFrame, anchor_widths: list[int]) -> DataFrame:
-        """Spans (key, start, stop) that cover the repeated windows of texts (key, bytes, copies)."""
-        width, *longer_widths = anchor_widths
-        lone = self.scratch.store(_lone_runs(texts, self.length, width), "lone-runs")
-        pieces = _other_runs(texts.join(lone, "key", "left"), self.length, width)
-        pieces = self.scratch.store(pieces, "pieces")
+def _repeats(texts: DataFrame, length: int, pieces_per_anchor: int, scratch: Scratch) -> DataFrame:
+    """Spans (key, start, stop) that cover the repeated windows of texts (key, bytes, copies)."""
+    occurrences, to_sort = {}, []
+    for width in sorted({-(-length // 3), length - length // 12, length}):
+        lone = scratch.store(_lone_runs(texts, length, width), "lone-runs")
+        pieces = _other_runs(texts.join(lone, "key", "left"), length, width)
+        pieces = scratch.store(pieces, "pieces")
+        occurrences[width] = pieces.select("key", "offset", _piece_key(width).alias("piece"))
 
         distinct = pieces.groupBy("anchor", "bytes").agg(F.sum("copies").alias("copies"))
-        distinct = self.scratch.store(distinct.withColumn("key", _piece_key()), "distinct-pieces")
-        crowded = distinct.groupBy("anchor").count().where(F.col("count") > self.pieces_per_anchor)
-        crowded = self.scratch.store(crowded.select("anchor"), "crowded-anchors")
-        if crowded.isEmpty() or not longer_widths:
-            found = _sort_blocks(distinct, self.length)
-        else:
-            found = _sort_blocks(distinct.join(crowded, "anchor", "left_anti"), self.length)
-            in_crowds = distinct.join(crowded, "anchor", "left_semi").select(*texts.columns)
-            in_crowds = self.scratch.store(in_crowds, "crowded-pieces")
-            found = found.unionByName(self.repeats(in_crowds, longer_widths))
-        found = self.scratch.store(found.withColumnRenamed("key", "piece"), "piece-spans")
-
-        shifted = [(F.col(edge) + F.col("offset")).alias(edge) for edge in ("start", "stop")]
-        occurrences = pieces.select("key", "offset", _piece_key().alias("piece"))
-        return occurrences.join(found, "piece").select("key", *shifted)
-
-
-def _piece_key() -> Column:
-    """A name for a piece's `bytes`: 180 bits of their SHA-256, as three numbers."""
+        distinct = scratch.store(distinct.withColumn("key", _piece_key(width)), "distinct-pieces")
+        crowded = distinct.groupBy("anchor").count().where(F.col("count") > pieces_per_anchor)
+        crowded = scratch.store(crowded.select("anchor"), "crowded-anchors")
+        if width == length or crowded.isEmpty():
+            to_sort.append(distinct)
+            break
+        to_sort.append(distinct.join(crowded, "anchor", "left_anti"))
+        in_crowds = distinct.join(crowded, "anchor", "left_semi").select(*texts.columns)
+        texts = scratch.store(in_crowds, "crowded-pieces")
+
+    found = scratch.store(_sort_blocks(stack(to_sort), length), "piece-spans")
+    shifted = [(F.col(edge) + F.col("offset")).alias(edge) for edge in ("start", "stop")]
+    spans = found.limit(0)
+    for width, places in reversed(occurrences.items()):
+        in_pieces = spans.unionByName(found.where(F.col("key.width") == width))
+        spans = places.join(in_pieces.withColumnRenamed("key", "piece"), "piece")
+        spans = spans.select("key", *shifted)
+    return spans
+
+
+def _piece_key(width: int) -> Column:
+    """A name for a piece: the width of its anchor, and 180 bits of the SHA-256 of its `bytes`."""
     digest = F.sha2("bytes", 256)
     thirds = [F.conv(F.substring(digest, first, 15), 16, 10).cast("long") for first in (1, 16, 31)]
-    return F.struct(*(third.alias(f"digest_{i}") for i, third in enumerate(thirds)))
+    numbers = (third.alias(f"digest_{i}") for i, third in enumerate(thirds))
+    return F.struct(F.lit(width).alias("width"), *numbers)
 
 
 def _lone_runs(texts: DataFrame, length: int, width: int) -> DataFrame:
