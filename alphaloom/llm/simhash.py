@@ -31,7 +31,7 @@ from alphaloom.llm.arrays import (
     spaced_words,
 )
 from alphaloom.llm.components import united, with_leaders
-from alphaloom.llm.rows import row_key, text_bytes, unwrapped, wrapped
+from alphaloom.llm.rows import constant, row_key, text_bytes, unwrapped, wrapped
 from alphaloom.llm.scratch import Scratch
 from alphaloom.plans.batches import map_groups, schema_with
 
@@ -135,8 +135,10 @@ def _buckets(nodes: DataFrame, max_distance: int, bucket_rows: int, scratch: Scr
     """
     # More fingerprints than this vary in enough bits to give every part one, so splitting ends.
     bucket_rows = max(bucket_rows, 2**max_distance)
-    all_bits = _bit_parts(F.lit(-1).cast("long"), max_distance + 1)
-    waiting = nodes.select(F.lit(0).alias("bucket"), "node", all_bits.alias("parts"))
+    # Spark does not fold higher-order functions, and would work out the first parts for every row.
+    of_all_bits = _bit_parts(F.lit(-1).cast("long"), max_distance + 1)
+    parts = constant(nodes.sparkSession.range(1).select(of_all_bits).first()[0], "array<long>")
+    waiting = nodes.select(F.lit(0).alias("bucket"), "node", parts.alias("parts"))
     settled = []
     while True:
         entries = waiting.select("bucket", "node", F.explode("parts").alias("part"))
