@@ -89,11 +89,14 @@ def _sequences_lacking(runs: list[_Run], capacity: int) -> int:
     """How many more sequences any packing must open, so that none is opened in vain.
 
     For each size, the pieces of that size and up need room, and need places, in gaps that large.
+    Only pieces over a third of the longest count. Shorter ones get their turn later, and are
+    meanwhile at hand to close gaps exactly.
     """
-    sizes = np.arange(capacity + 1)
+    sizes, longest = np.arange(capacity + 1), max(run.size for run in runs if not run.is_gap)
     pieces, gaps = np.zeros((2, capacity + 1), np.int64)
     for run in runs:
-        (gaps if run.is_gap else pieces)[run.size] += run.n_rows
+        if 3 * run.size > longest:
+            (gaps if run.is_gap else pieces)[run.size] += run.n_rows
     pieces_from, gaps_from, excess_from = (
         np.cumsum(values[::-1])[::-1] for values in (pieces, gaps, (pieces - gaps) * sizes)
     )
