@@ -15,7 +15,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -32,7 +32,7 @@ from alphaloom.llm.arrays import (
 )
 from alphaloom.llm.components import united, with_leaders
 from alphaloom.llm.rows import constant, row_key, text_bytes, unwrapped, wrapped
-from alphaloom.llm.scratch import Scratch
+from alphaloom.llm.scratch import Scratch, store
 from alphaloom.plans.batches import map_groups, schema_with
 
 SHINGLE_WORDS = 4
@@ -73,12 +73,19 @@ def drop_near_duplicates(
     """Exactly one row of each of the `near_duplicate_groups`: that with the least `doc_id`.
 
     Null ids come last, equal ids are ranked by a hash of the text, and a repeated row stays once.
+    Texts meet only the keys of surplus rows, and are not shuffled at all if those are few.
     """
     grouped = _grouped(docs, shingle_words, max_distance, BUCKET_ROWS)
-    leaders = grouped.select("leader.key").distinct()
-    copy_number = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    rows = wrapped(docs, key=row_key()).withColumn("copy", copy_number).where(F.col("copy") == 1)
-    return unwrapped(rows.join(leaders, "key", "left_semi"))
+    leads = (F.col("rank") == F.col("leader")).alias("leads")
+    keys = grouped.groupBy(F.col("rank.key").alias("key"), leads).count()
+    surplus = store(keys.where(~F.col("leads") | (F.col("count") > 1)), "surplus-rows")
+    rows = wrapped(docs, key=row_key())
+    kept = rows.join(surplus, "key", "left_anti")
+    repeated = surplus.where("leads")
+    if not repeated.isEmpty():
+        copies = rows.join(store(repeated, "repeated-leaders"), "key", "left_semi")
+        kept = kept.unionByName(copies.dropDuplicates(["key"]))
+    return unwrapped(kept)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, bucket_rows: int) -> DataFrame:

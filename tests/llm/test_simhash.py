@@ -74,7 +74,9 @@ def test_pivots_keep_every_close_pair_and_almost_no_other():
     assert len(survivors) < 610
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("session_name", ["spark", "scattered"])
+def test_exactly_one_row_of_each_group_stays(request, session_name):
+    spark = request.getfixturevalue(session_name)
     text, other, third = (corpus.prose(seed, 300) for seed in range(3))
     rows = [(5, text), (3, f" {text}"), (3, f" {text}"), (None, text), (3, other)]
     rows += [(None, third), (None, third), (9, None), (8, "")]
@@ -85,6 +87,16 @@ def test_exactly_one_row_of_each_group_stays(spark):
     corpus.assert_clashing_columns_survive(kept)
 
 
+@pytest.mark.parametrize(("session_name", "n_shuffles"), [("spark", 0), ("scattered", 2)])
+def test_dropping_shuffles_no_more_than_the_two_sides_of_a_join(request, session_name, n_shuffles):
+    text = corpus.prose(0, 300)
+    rows = [(1, text), (2, f" {text}"), (3, corpus.prose(1, 300))]
+    kept = drop_near_duplicates(corpus.documents(request.getfixturevalue(session_name), rows))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == n_shuffles
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+
+
 def test_components_follow_long_chains_and_wide_stars_across_tasks(scattered):
     order = random.Random(0).sample(range(600), 600)
     links = [*zip(order[:299], order[1:300]), *((999, node) for node in order[300:590])]
