@@ -54,8 +54,8 @@ def arc_records(content: bytes) -> Iterator[ArcRecord]:
     """The records of a plain or compressed file. Each version block sets the layout from there on.
 
     Blocks are read by their declared length, whatever they hold. After a line that is no header,
-    reading goes on at the next one that is. Damaged compression ends the file, and the last record
-    is then marked as truncated.
+    reading goes on at the next one that is. Damaged compression ends the file: a block keeps what
+    was read of it, and the last record is marked as truncated.
     """
     stream, position = opened(content), 0
     layouts = every_layout = [HEADER_LINES[2], HEADER_LINES[1]]
@@ -75,6 +75,8 @@ def arc_records(content: bytes) -> Iterator[ArcRecord]:
                     declared = {b"1 ": [HEADER_LINES[1]], b"2 ": [HEADER_LINES[2]]}
                     layouts = declared.get(block[:2], every_layout)
                 yield record
+                if record.is_truncated:
+                    return
                 position += len(block)
             elif stray or line.strip():
                 stray += line

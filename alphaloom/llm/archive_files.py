@@ -3,7 +3,7 @@
 import gzip
 import io
 import zlib
-from typing import BinaryIO
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,18 +25,22 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("path", "content")
 
 
-def opened(content: bytes) -> BinaryIO:
+def opened(content: bytes) -> io.BufferedIOBase:
     """A file's bytes as a stream, decompressed on the way if they are gzip."""
     stream = io.BytesIO(content)
     return gzip.GzipFile(fileobj=stream) if content.startswith(_GZIP_MAGIC) else stream
 
 
-def read_block(stream: BinaryIO, declared_length: int) -> bytes:
-    """As much as there is of a block, without reserving memory for a length that may be absurd."""
+def read_block(stream: io.BufferedIOBase, declared_length: int) -> bytes:
+    """As much of a block as precedes the file's end or any damage to its compression.
+
+    No memory is reserved for a length that may be absurd.
+    """
     parts = []
-    while declared_length and (part := stream.read(min(declared_length, _READ_BYTES))):
-        parts.append(part)
-        declared_length -= len(part)
+    with suppress(*DAMAGE):
+        while declared_length and (part := stream.read1(min(declared_length, _READ_BYTES))):
+            parts.append(part)
+            declared_length -= len(part)
     return b"".join(parts)
 
 

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import random
 import zlib
 from collections import Counter
 from datetime import datetime
@@ -141,3 +142,11 @@ def test_reading_stops_at_a_block_that_does_not_match_its_digest(spark):
 def test_no_files_give_no_records(spark, tmp_path):
     converted = convert_to_warc(files(spark, []), f"{tmp_path}/out")
     assert warc.captures(warc.read_records(converted)).collect() == []
+
+
+def test_a_capture_whose_compression_breaks_off_keeps_its_header_and_what_was_read():
+    block = random.Random(0).randbytes(100_000)
+    header = b"http://example.org/ 192.0.2.1 20080430204825 image/png %d\n" % len(block)
+    (capture,) = arc_records(gzip.compress(header + block)[:60_000])
+    assert capture.fields.get("url") == b"http://example.org/" and capture.is_truncated
+    assert len(capture.block) > 59_000 and block.startswith(capture.block)
