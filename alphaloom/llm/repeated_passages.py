@@ -47,6 +47,10 @@ PIECES_PER_ANCHOR = 2_048
 _BLOCK_BYTES = 1 << 20
 _LONG = LongType()
 
+# UTF-8 in hexadecimal: a character without its first byte, and one without its last.
+_HEADLESS_CHARACTER = "^([89AB].)*"
+_UNFINISHED_CHARACTER = "([CD].|E.([89AB].)?|F.([89AB].){0,2})$"
+
 
 def remove_repeats(
     docs: DataFrame, min_bytes: int = MIN_BYTES, pieces_per_anchor: int = PIECES_PER_ANCHOR
@@ -72,8 +76,7 @@ def remove_repeats(
     found = wrapped(docs, key=row_key()).join(spans, "key", "left")
     found = found.withColumn("spans", F.coalesce("spans", F.array()))
     stretches = _stretches_between(text_bytes("row.text"), F.col("spans"))
-    broken = F.lit("\N{REPLACEMENT CHARACTER}")
-    readable = F.transform(stretches, lambda stretch: F.btrim(F.make_valid_utf8(stretch), broken))
+    readable = F.transform(stretches, _whole_characters)
     is_cut = F.size("spans") > 0
     return unwrapped(
         found,
@@ -248,3 +251,15 @@ def _stretches_between(data: Column, spans: Column) -> Column:
 
     # As a lambda's argument the text is copied out of its row once, not once for every stretch.
     return F.transform(F.array(data), cut)[0]
+
+
+def _whole_characters(stretch: Column) -> Column:
+    """A stretch of UTF-8 without the parts of characters at its two ends."""
+    data = stretch.cast("binary")
+
+    def n_matching(first: int, pattern: str) -> Column:
+        digits = F.regexp_extract(F.hex(F.substring(data, first, 3)), pattern, 0)
+        return F.shiftright(F.length(digits), 1)
+
+    n_before, n_after = n_matching(1, _HEADLESS_CHARACTER), n_matching(-3, _UNFINISHED_CHARACTER)
+    return F.substring(data, n_before + 1, F.length(data) - n_before - n_after).cast("string")

@@ -88,6 +88,11 @@ def test_awkward_rows_match_brute_force(spark):
         # The first two bytes of these characters agree, and so do the last two of those.
         f"あ{ascii_prose[1000:1200]}あ",
         f"䁂{ascii_prose[1000:1200]}い",
+        # Characters of two and four bytes are cut too, beside replacement marks that must stay.
+        f"\ufffdé{ascii_prose[1300:1500]}🙂\ufffd",
+        f"\ufffd©{ascii_prose[1300:1500]}🙃\ufffd",
+        f"🙂{ascii_prose[1550:1750]}\ufffd",
+        f"😂{ascii_prose[1550:1750]}x",
         prose(0, 30_000)[70_000:70_400],
     ]
     rows = corpus.awkward_rows() + list(enumerate(texts, 100))
