@@ -5,7 +5,8 @@ row) of the one that stays. No text enters the state. A digest with several rows
 of its rows is compared byte for byte with the text at that place.
 
 A very common text is counted map-side, and its rows only meet in joins of plain tables, which
-adaptive execution splits. Nothing here runs Python on the executors.
+adaptive execution splits. Rows that a bitmap of the hits clears are never shuffled. Nothing here
+runs Python on the executors.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,13 +50,16 @@ def mark_copies_in_files(
     arrivals = reader.parquet(Folder(spark, source_path).as_pattern())
     hits = _catch_up(_located(arrivals, digest_bytes), Folder(spark, state_dir))
     rows = _located(spark.read.schema(schema).parquet(source_path), digest_bytes)
-    groups, own_groups = _verified(rows, hits)
+    with Scratch() as scratch:
+        hits = scratch.store(hits, "hits")
+        cleared, suspects = _split_by_bitmap(rows, hits)
+        suspects = store(suspects.join(hits, "digest", "left"), "suspects")
 
+    judged = _verified(suspects).select(*rows.columns, "group")
     alone = F.struct(F.col("identity").alias("keeper"), F.lit(1).cast("long").alias("n_rows"))
-    judged = rows.join(own_groups, "identity", "left").join(groups, "digest", "left")
-    group = F.coalesce("own_group", "group", alone)
+    group = F.coalesce("group", alone)
     return unwrapped(
-        judged,
+        judged.union(cleared.withColumn("group", F.lit(None))),
         keep_id=group["keeper"]["id"],
         group_size=group["n_rows"],
         kept=group["keeper"] == F.col("identity"),
@@ -79,7 +83,7 @@ def _located(docs: DataFrame, digest_bytes: int) -> DataFrame:
         F.col("doc_id").alias("id"), file.alias("file"), origin["row_index"].alias("row")
     )
     sha256 = F.unhex(F.sha2(text_bytes(), 256))
-    rows = wrapped(docs, identity=identity, bytes=text_bytes(), sha256=sha256)
+    rows = wrapped(docs, identity=identity, sha256=sha256)
     return rows.withColumn("digest", F.substring("sha256", 1, digest_bytes))
 
 
@@ -110,36 +114,35 @@ def _catch_up(arrivals: DataFrame, folder: Folder) -> DataFrame:
     return logged.groupBy("digest").agg(*(F.max(name).alias(name) for name in ("keeper", "n_rows")))
 
 
-def _verified(rows: DataFrame, hits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each hit's `group` less the rows whose bytes differ, and the `own_group` of each such row."""
+def _split_by_bitmap(rows: DataFrame, hits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that surely have no hit, and the others. The bitmap has `_FILTER_WORDS` at most."""
+    word = F.pmod(F.shiftright(F.xxhash64("digest"), 6), F.lit(_FILTER_WORDS))
+    bit = F.expr("shiftleft(1L, int(xxhash64(digest) & 63))")
+    bitmap = store(hits.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")), "hit-bitmap")
+    marked = rows.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
+    is_clear = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) == 0
+    return marked.where(is_clear).select(rows.columns), marked.where(~is_clear).select(rows.columns)
+
+
+def _verified(suspects: DataFrame) -> DataFrame:
+    """Add `group`: the `keeper` and `n_rows` of the rows with the same bytes; null without a hit."""
     with Scratch() as scratch:
-        hits = scratch.store(hits, "hits")
-        strays = scratch.store(_false_hits(rows, hits, scratch), "false-hits")
+        strays = scratch.store(_false_hits(suspects), "false-hits")
         n_strays = strays.groupBy("digest").agg(F.count("*").alias("n_strays"))
-        n_true = F.col("n_rows") - F.coalesce("n_strays", F.lit(0))
-        groups = hits.join(n_strays, "digest", "left").select(
-            "digest", F.struct("keeper", n_true.alias("n_rows")).alias("group")
-        )
+        n_strays = store(n_strays, "stray-counts")
         by_text = strays.groupBy("bytes").agg(F.struct(*_entry()).alias("own_group"))
         own_groups = strays.join(scratch.store(by_text, "stray-groups"), "bytes")
-        own_groups = own_groups.select("identity", "own_group")
-        return store(groups, "copy-groups"), store(own_groups, "stray-rows")
+        own_groups = store(own_groups.select("identity", "own_group"), "stray-rows")
+    n_true = F.col("n_rows") - F.coalesce("n_strays", F.lit(0))
+    true_hit = F.when(F.col("n_rows").isNotNull(), F.struct("keeper", n_true.alias("n_rows")))
+    judged = suspects.join(own_groups, "identity", "left").join(n_strays, "digest", "left")
+    return judged.withColumn("group", F.coalesce("own_group", true_hit))
 
 
-def _false_hits(rows: DataFrame, hits: DataFrame, scratch: Scratch) -> DataFrame:
+def _false_hits(suspects: DataFrame) -> DataFrame:
     """The rows that share their digest with the text that stays, but not its bytes."""
-    suspects = _maybe_among(rows.select("digest", "identity", "bytes"), hits).join(hits, "digest")
-    suspects = scratch.store(suspects, "suspects")
+    texts = suspects.select("digest", "identity", "keeper", text_bytes("row.text").alias("bytes"))
     is_keeper = F.col("identity") == F.col("keeper")
-    originals = suspects.where(is_keeper).select("keeper", F.col("bytes").alias("original"))
-    compared = suspects.where(~is_keeper).join(originals, "keeper")
+    originals = texts.where(is_keeper).select("keeper", F.col("bytes").alias("original"))
+    compared = texts.where(~is_keeper).join(originals, "keeper")
     return compared.where(F.col("bytes") != F.col("original")).select("digest", "identity", "bytes")
-
-
-def _maybe_among(rows: DataFrame, hits: DataFrame) -> DataFrame:
-    """Spare most texts without a hit the shuffle, by a bitmap of `_FILTER_WORDS` words at most."""
-    word = F.pmod(F.shiftright(F.xxhash64("digest"), 6), F.lit(_FILTER_WORDS))
-    bit = F.expr("shiftleft(1L, int(xxhash64(digest) & 63))")
-    bitmap = hits.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    marked = rows.withColumn("word", word).join(F.broadcast(bitmap), "word")
-    return marked.where(F.col("bits").bitwiseAND(bit) != 0).select(*rows.columns)
