@@ -25,6 +25,9 @@ _FILTER_WORDS = 1 << 20
 # Spark would skip a file that arrives with a time a week before that of the newest one.
 _ANY_FILE_AGE = "36500d"
 
+# A stream of a single batch has no use for open stores afterwards, and later jobs need the memory.
+_CLOSE_STORES = "spark.sql.streaming.stateStore.unloadOnCommit"
+
 
 def mark_copies_in_files(
     spark: SparkSession,
@@ -48,7 +51,8 @@ def mark_copies_in_files(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     arrivals = reader.parquet(Folder(spark, source_path).as_pattern())
-    hits = _catch_up(_located(arrivals, digest_bytes), Folder(spark, state_dir))
+    with configured(spark, {_CLOSE_STORES: not files_per_batch}):
+        hits = _catch_up(_located(arrivals, digest_bytes), Folder(spark, state_dir))
     rows = _located(spark.read.schema(schema).parquet(source_path), digest_bytes)
     with Scratch() as scratch:
         hits = scratch.store(hits, "hits")
