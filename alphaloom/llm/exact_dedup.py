@@ -129,7 +129,7 @@ def _split_by_bitmap(rows: DataFrame, hits: DataFrame) -> tuple[DataFrame, DataF
 
 
 def _verified(suspects: DataFrame) -> DataFrame:
-    """Add `group`: the `keeper` and `n_rows` of the rows with the same bytes; null without a hit."""
+    """Add `group`: the `keeper` and `n_rows` of the rows with equal bytes; null without a hit."""
     with Scratch() as scratch:
         strays = scratch.store(_false_hits(suspects), "false-hits")
         n_strays = strays.groupBy("digest").agg(F.count("*").alias("n_strays"))

@@ -65,3 +65,9 @@ def test_state_outlives_the_stream_and_a_replayed_batch_counts_once(scattered, t
 
 def test_an_empty_table_has_no_copies(no_documents):
     assert mark_copies(no_documents).collect() == []
+
+
+def test_texts_without_a_hit_are_not_shuffled(scattered, capsys):
+    mark_copies(corpus.documents(scattered, [(1, "a"), (2, "a"), (3, "b")])).explain()
+    plan = capsys.readouterr().out
+    assert "Union" in plan and "hashpartitioning" not in plan[plan.index("BroadcastHashJoin") :]
