@@ -161,3 +161,17 @@ def _filled(matched: DataFrame, capacity: int) -> DataFrame:
     new_size = F.when(is_gap, room.over(whole)).otherwise(size)
     updated = {"size": new_size, "offset": capacity - room_before}
     return matched.withColumns(updated).where(size > 0)
+
+
+def assemble_sequences(packed: DataFrame) -> DataFrame:
+    """One row per sequence of packed token pieces: `sequence_id`, its unpadded `ids` and `pieces`.
+
+    `pieces` lists each one's `offset`, `length`, `doc_id` and `piece`, so that a trainer can keep
+    attention within documents. Null ids and repeated pieces are listed like any others, and pieces
+    without a place are in no sequence. The capacity bounds what is gathered into a row.
+    """
+    part = F.struct(F.struct("offset", "length", "doc_id", "piece").alias("place"), "ids")
+    placed = packed.where(F.col("sequence_id").isNotNull())
+    gathered = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
+    return gathered.select("sequence_id", ids.alias("ids"), F.col("parts.place").alias("pieces"))

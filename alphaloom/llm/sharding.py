@@ -78,6 +78,15 @@ def assign_shards(
     return unwrapped(placed, shard=F.col("shard"), slot=slot)
 
 
+def write_shards(sharded: DataFrame, out_dir: str) -> None:
+    """Write the result of `assign_shards` to a new folder, with a subfolder for each filled shard.
+
+    Many tasks share a large shard. Its files, read in the order of their names, follow `slot`.
+    """
+    ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(out_dir)
+
+
 class _Group(NamedTuple):
     start: int
     stop: int

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from alphaloom.llm.packing import pack
+from alphaloom.llm.packing import assemble_sequences, pack
 from alphaloom.llm.queries import PACKING_TOKENIZER, tokenizer_file
 from alphaloom.llm.token_pieces import token_pieces
 from tests.llm import corpus
@@ -86,3 +86,15 @@ def test_pieces_hold_the_librarys_ids_and_only_long_documents_are_cut(spark, nam
 
 def test_an_empty_table_needs_no_sequence(spark):
     assert packed(spark, [], 10) == []
+
+
+def test_a_sequence_holds_its_pieces_ids_in_the_order_of_their_offsets(spark):
+    schema = "doc_id long, piece int, length long, ids binary, sequence_id long, offset long"
+    one, two = np.array([1], "<u4").tobytes(), np.array([49_407, 1], "<u4").tobytes()
+    rows = [(None, 0, 1, one, 0, 2), (7, 0, 2, two, 0, 0), (7, 0, 2, two, 1, 0)]
+    pieces = corpus.with_clashing_columns(frame(spark, schema, [*rows, (8, 0, 0, b"", None, None)]))
+    assert sorted(assemble_sequences(pieces).collect()) == [
+        (0, two + one, [(0, 2, 7, 0), (2, 1, None, 0)]),
+        (1, two, [(0, 2, 7, 0)]),
+    ]
+    assert assemble_sequences(pieces.limit(0)).collect() == []

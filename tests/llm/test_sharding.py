@@ -2,10 +2,11 @@ import random
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from alphaloom.llm.sharding import assign_shards
+from alphaloom.llm.sharding import assign_shards, write_shards
 from tests.llm import corpus
 from tests.support import frame
 
@@ -70,3 +71,12 @@ def test_nulls_and_repeated_rows_get_slots_of_their_own(spark, n_shards):
 
 def test_an_empty_table_has_no_shards(spark):
     assert sharded(spark, [], 8) == []
+
+
+def test_a_shard_is_written_as_several_files_in_the_order_of_its_slots(scattered, tmp_path):
+    rows = [(shard, slot) for slot in reversed(range(200)) for shard in (0, 1)]
+    write_shards(frame(scattered, "shard int, slot long", rows), str(tmp_path / "out"))
+    for shard in (0, 1):
+        files = sorted(tmp_path.glob(f"out/shard={shard}/*.parquet"))
+        slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert len(files) > 1 and slots == list(range(200))
