@@ -14,22 +14,32 @@ REMEMBERED_WORDS = 1_000_000
 Kernel = Callable[[pa.Array], pa.Array]
 
 
-def batch_function(
-    spark: SparkSession, prepare: Callable[[], Kernel], result_type: str, limit: int = BATCH_BYTES
-) -> Callable[[Column], Column]:
-    """A column function on binaries or arrays without nulls, applied to batches of bounded size.
+def worker_kernel(spark: SparkSession, prepare: Callable[[], Kernel]) -> Kernel:
+    """A kernel that is prepared once in each Python worker.
 
-    `prepare` runs once in each Python worker, so that vocabularies and remembered words serve all
-    its tasks. They hang on a broadcast, which a worker drops when it turns to other work.
+    So vocabularies and remembered words serve all its tasks. They hang on a broadcast, which a
+    worker drops when it turns to other work.
     """
     per_worker = spark.sparkContext.broadcast({})
 
+    def kernel(values: pa.Array) -> pa.Array:
+        if not per_worker.value:
+            per_worker.value["kernel"] = prepare()
+        return per_worker.value["kernel"](values)
+
+    return kernel
+
+
+def batch_function(
+    spark: SparkSession, prepare: Callable[[], Kernel], result_type: str, limit: int = BATCH_BYTES
+) -> Callable[[Column], Column]:
+    """A `worker_kernel` as a function of binaries or arrays without nulls, in bounded batches."""
+    kernel = worker_kernel(spark, prepare)
+
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            if not per_worker.value:
-                per_worker.value["kernel"] = prepare()
             for rows in bounded_slices(np.diff(offsets_of(batch)), limit):
-                yield per_worker.value["kernel"](batch[rows])
+                yield kernel(batch[rows])
 
     # The mark keeps the optimiser from copying the call into every expression that uses its result.
     return F.arrow_udf(over_batches, result_type).asNondeterministic()
@@ -101,6 +111,16 @@ def stretch_sums(values: np.ndarray, bounds: np.ndarray, dtype=None) -> np.ndarr
     return sums
 
 
+def shared_lengths(items: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each stretch between two bounds, how many leading items it shares with the one before."""
+    sizes = np.diff(bounds)
+    shared = np.minimum(sizes, np.append(0, sizes)[:-1])
+    stretch, places = owners(bounds_of(shared)), ranges(bounds[:-1], shared)
+    differs = items[places] != items[places - sizes[stretch - 1]]
+    np.minimum.at(shared, stretch[differs], places[differs] - bounds[stretch[differs]])
+    return shared
+
+
 def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
