@@ -1,4 +1,4 @@
-"""Ready-made queries over a folder with the tables `documents`, `labels` and `embeddings`.
+"""Ready-made queries over a folder with `documents`, `labels`, `embeddings` and `benchmark`.
 
 Each applies one operator to a whole table and reports its result in a form that is easy to audit:
 counts, ids and digests in place of texts.
@@ -13,6 +13,8 @@ from alphaloom.errors import SettingError
 from alphaloom.llm import byte_bpe
 from alphaloom.llm.embedding_dedup import similar_vector_groups
 from alphaloom.llm.exact_dedup import mark_copies_in_files
+from alphaloom.llm.lexical_search import search
+from alphaloom.llm.online_packing import pack_documents
 from alphaloom.llm.packing import SEQUENCE_TOKENS, pack
 from alphaloom.llm.quality import QualityClassifier
 from alphaloom.llm.repeated_passages import remove_repeats
@@ -23,11 +25,14 @@ from alphaloom.llm.token_counts import count_tokens
 from alphaloom.llm.token_pieces import token_pieces
 from alphaloom.plans.workspace import scratch_path
 
-# The vocabularies for counting, byte-level coding and packing, and the id that ends a document.
+# The vocabularies for counting, byte-level coding and packing.
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
+
+# The id that ends a document in best-fit packing, and in online packing.
 END_OF_DOCUMENT = 1
+ONLINE_END_OF_DOCUMENT = 2
 
 N_SHARDS = 8
 
@@ -102,6 +107,18 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(read_table(spark, data_dir))
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match its words best under BM25."""
+    return search(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def unpadded_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences that are filled in a single pass."""
+    tokenizer = tokenizer_file(PACKING_TOKENIZER)
+    pieces = pack_documents(read_table(spark, data_dir), tokenizer, ONLINE_END_OF_DOCUMENT)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The pieces of `docs` with their places, and a checksum in place of their ids."""
     pieces = token_pieces(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT, SEQUENCE_TOKENS)

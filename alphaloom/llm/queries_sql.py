@@ -5,3 +5,28 @@ EXACT_COPIES = """
         doc_id = keep_id AS kept, sha256(coalesce(text, '')) AS text_sha256
     FROM documents
     WINDOW same_text AS (PARTITION BY coalesce(text, ''))"""
+
+BENCHMARK_MATCHES = r"""
+    WITH words AS (
+        SELECT is_item, id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+              UNION ALL SELECT true, item_id, text FROM benchmark)),
+    postings AS (
+        SELECT id AS doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY id) AS n,
+            count(*) OVER (PARTITION BY term) AS df
+        FROM words WHERE NOT is_item GROUP BY id, term),
+    corpus AS (SELECT count(DISTINCT doc_id) AS n_docs, sum(tf) AS n_terms FROM postings),
+    scores AS (
+        SELECT item_id, doc_id, sum(
+            floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+            * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * n * n_docs // n_terms)))
+        )::BIGINT AS score
+        FROM (SELECT DISTINCT id AS item_id, term FROM words WHERE is_item)
+        JOIN postings USING (term), corpus
+        GROUP BY item_id, doc_id)
+    SELECT item_id, row_number() OVER best_first::INT AS rank, doc_id, score
+    FROM scores WHERE score > 0
+    WINDOW best_first AS (PARTITION BY item_id ORDER BY score DESC, doc_id)
+    QUALIFY rank <= 10"""

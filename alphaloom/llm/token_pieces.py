@@ -22,7 +22,7 @@ from alphaloom.llm.arrays import (
 )
 from alphaloom.llm.rows import text_bytes
 
-_ID_BYTES = 4
+ID_BYTES = 4
 
 # Shows whether a tokenizer ignores case and white space, and keeps letters apart from other signs.
 _PROBE = "The  cat's HAT,\n\n\tisn't it? x9 2024 a-b (c_d) naïve ÉTÉ é 漢字 word.Word \r\nend "
@@ -37,19 +37,19 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens:
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     tokenize = batch_function(
-        docs.sparkSession, lambda: _PieceCutter(definition, end_id, max_tokens), "array<binary>"
+        docs.sparkSession, lambda: PieceCutter(definition, end_id, max_tokens), "array<binary>"
     )
     cut = docs.select("doc_id", tokenize(text_bytes()).alias("pieces"))
     return cut.select("doc_id", F.posexplode("pieces").alias("piece", "ids")).select(
         "doc_id",
         "piece",
         (F.col("piece").cast("long") * max_tokens).alias("start"),
-        (F.length("ids") / _ID_BYTES).cast("long").alias("length"),
+        (F.length("ids") / ID_BYTES).cast("long").alias("length"),
         "ids",
     )
 
 
-class _PieceCutter:
+class PieceCutter:
     """Tokenises each distinct word only once, if the tokenizer's ids go word by word."""
 
     def __init__(self, definition: str, end_id: int, max_tokens: int):
@@ -71,7 +71,7 @@ class _PieceCutter:
         lengths = np.full(piece_bounds[-1], self._max_tokens)
         lengths[piece_bounds[1:] - 1] = n_ids % self._max_tokens + 1
         packed = ended.astype("<u4", copy=False).view(np.uint8)
-        return lists(cut_bytes(packed, bounds_of(lengths) * _ID_BYTES), piece_bounds)
+        return lists(cut_bytes(packed, bounds_of(lengths) * ID_BYTES), piece_bounds)
 
     def _encode(self, texts: pa.Array) -> pa.Array:
         if not self._goes_by_word:

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from alphaloom.llm import byte_bpe, queries, queries_sql
 from tests.llm import test_embedding_dedup, test_simhash
 from tests.llm.test_byte_bpe import library_encoder
+from tests.llm.test_online_packing import sequence_lengths
 from tests.llm.test_packing import sequences_of, sequential_best_fit
 from tests.llm.test_repeated_passages import brute_force_spans
 from tests.support import assert_same_rows, run_sql
@@ -114,3 +115,20 @@ def test_packed_sequences(spark, data_dir, texts):
     assert sorted(row[:5] for row in rows) == sorted(expected)
     lengths = [row.length for row in rows]
     assert len(sequences_of(rows, 4_096)) <= sequential_best_fit(lengths, 4_096)
+
+
+def test_benchmark_matches(spark, data_dir):
+    expected = run_sql(queries_sql.BENCHMARK_MATCHES, data_dir)
+    assert_same_rows(queries.benchmark_matches(spark, data_dir), expected)
+
+
+def test_unpadded_sequences(spark, data_dir, texts):
+    encode = Tokenizer.from_file(queries.tokenizer_file(queries.PACKING_TOKENIZER)).encode
+    ids = {i: [*encode(text, add_special_tokens=False).ids, 2] for i, text in texts.items()}
+    rows, reached = sorted(queries.unpadded_sequences(spark, data_dir).collect()), Counter()
+    for doc_id, start, length, checksum, doc_tokens, _, _ in rows:
+        assert (start, doc_tokens) == (reached[doc_id], len(ids[doc_id]))
+        assert checksum == zlib.crc32(np.array(ids[doc_id][start : start + length], "<u4"))
+        reached[doc_id] += length
+    assert reached == {doc_id: len(own) for doc_id, own in ids.items()}
+    assert all(n <= 4_096 and n.bit_count() == 1 for n in sequence_lengths(rows))
