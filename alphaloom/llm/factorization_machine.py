@@ -1,5 +1,6 @@
 """A second-order factorisation machine for sparse rows (Rendle 2010)."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -8,7 +9,8 @@ import numpy as np
 from alphaloom.llm.arrays import bounds_of, owners, ranges, stretch_sums
 
 _BATCH_ROWS = 64
-_STEPS = 800
+_MIN_EPOCHS = 5
+_MIN_STEPS = 800
 _LEARNING_RATE = 0.1
 _WEIGHT_DECAY = 0.02
 _INITIAL_SCALE = 0.02
@@ -46,8 +48,7 @@ class FactorizationMachine:
         seen = np.flatnonzero(np.bincount(rows.features))
         model.parameters[seen, 1:] = random.normal(0, _INITIAL_SCALE, (len(seen), rank))
         squares = np.ones_like(model.parameters)
-        for _ in range(_STEPS if len(labels) else 0):
-            batch = random.integers(len(labels), size=_BATCH_ROWS)
+        for batch in _shuffled_batches(len(labels), random):
             features, gradient = model.gradient(rows.take(batch), labels[batch])
             gradient += _WEIGHT_DECAY * model.parameters[features]
             squares[features] += gradient**2
@@ -76,5 +77,12 @@ class FactorizationMachine:
         return margins, scaled, sums
 
 
+def _shuffled_batches(n_rows: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """Every row once in each epoch. Few rows get more epochs, so that the fit can settle."""
+    n_batches = -(-n_rows // _BATCH_ROWS)
+    for _ in range(max(_MIN_EPOCHS, -(-_MIN_STEPS // n_batches)) if n_rows else 0):
+        yield from np.array_split(random.permutation(n_rows), n_batches)
+
+
 def _logistic(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2

@@ -1,10 +1,17 @@
-from itertools import combinations
+import math
+import re
+import string
+import zlib
+from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from pytest import approx
 
+from alphaloom.llm import queries
 from alphaloom.llm.factorization_machine import FactorizationMachine, SparseRows
 from alphaloom.llm.quality import QualityClassifier
 from tests.llm import corpus
@@ -18,6 +25,41 @@ def junk(seed: int) -> str:
     return "!! ".join(corpus.prose(seed, 60).upper().split())
 
 
+def plain_features(text: str | None, metadata: list[bytes]) -> list[tuple[int, float]]:
+    """A text's features, and those of its metadata, given as the bytes that Spark hashes."""
+    data, marks = (text or "").encode(), set(b".,;:?'\"-()")
+    hashes = [zlib.crc32(word + b" ") for word in data.lower().split()]
+    n_words, n_bytes = max(len(hashes), 1), max(len(data), 1)
+    shares = {word: n / n_words for word, n in Counter(h % 2**16 for h in hashes).items()}
+    lines = [line for line in re.split(b"(?=\n)", data) if line]
+    pairs = [(31 * first + second) % 2**32 for first, second in pairwise(hashes)]
+    kinds = [range(65, 91), range(97, 123), range(48, 58), marks]
+    kinds += [set(string.punctuation.encode()) - marks, b"\n", range(128, 256)]
+    statistics = [
+        1,
+        math.log1p(len(hashes)) / 8,
+        math.log1p(n_bytes / n_words) / 4,
+        (len(lines) - len(set(lines))) / max(len(lines), 1),
+        *(math.sqrt(sum(map(data.count, kind)) / n_bytes) for kind in kinds),
+        len(shares) / n_words,
+        math.hypot(*shares.values()),
+        (len(pairs) - len(set(pairs))) / n_words,
+    ]
+    seeds = (xxhash.xxh64_intdigest(n.to_bytes(4, "little"), 42) for n in range(len(metadata)))
+    tags = [(2**16 + tag % 2**12, 1) for tag in map(xxhash.xxh64_intdigest, metadata, seeds)]
+    words = [(word, math.sqrt(share)) for word, share in shares.items()]
+    return [*words, *tags, *enumerate(statistics, 2**16 + 2**12)]
+
+
+def plain_score(machine: FactorizationMachine, text: str | None) -> float:
+    """The ready-made query's score, with every pair of features multiplied out."""
+    size_class = (len((text or "").encode()) + 1).bit_length() - 1
+    metadata = [size_class.to_bytes(8, "little"), (text or "").isascii().to_bytes(4, "little")]
+    terms = np.array([machine.parameters[i] * x for i, x in plain_features(text, metadata)], float)
+    margin = terms[:, 0].sum() + np.triu(terms[:, 1:] @ terms[:, 1:].T, 1).sum()
+    return 1 / (1 + math.exp(-margin))
+
+
 @pytest.fixture
 def random_case() -> tuple[FactorizationMachine, SparseRows]:
     rng = np.random.default_rng(0)
@@ -49,6 +91,36 @@ def test_the_gradient_matches_finite_differences(random_case):
     assert change == approx(2 * (gradient * step[features]).sum(), rel=1e-5)
 
 
+def test_every_example_is_trained_on_equally_often(monkeypatch):
+    n_rows, n_uses = 100_000, Counter()
+    rows = SparseRows(np.zeros(n_rows, int), np.ones(n_rows), np.arange(n_rows + 1))
+
+    def counting(machine, batch, labels):
+        n_uses.update(labels.tolist())
+        return np.array([0]), np.zeros((1, 2))
+
+    monkeypatch.setattr(FactorizationMachine, "gradient", counting)
+    FactorizationMachine.fit(rows, np.arange(n_rows), 1, 1)
+    assert len(n_uses) == n_rows and len(set(n_uses.values())) == 1
+
+
+def test_held_out_labels_language_and_source_change_no_score(spark, tmp_path):
+    texts = {i: junk(i) if i % 4 == 0 else corpus.prose(i, 60) for i in range(80)}
+    texts |= enumerate(corpus.AWKWARD_TEXTS, 100)
+    held_out, scores = {i for i in texts if zlib.crc32(b"%d" % i) % 5 == 0}, []
+    for flip in (0, 1):
+        folder = f"{tmp_path}/{flip}"
+        rows = [(i, text, f"{i % 4 * flip}", f"{i % 4 + flip}") for i, text in texts.items()]
+        docs = frame(spark, "doc_id long, text string, lang string, source string", rows)
+        docs.write.parquet(f"{folder}/documents.parquet")
+        labels = [(i, (i % 4 > 0) ^ flip * (i in held_out)) for i in range(80)]
+        frame(spark, LABELS, labels).write.parquet(f"{folder}/labels.parquet")
+        scores.append({r.doc_id: r.score for r in queries.quality_scores(spark, folder).collect()})
+    machine = queries.quality_classifier(spark, folder).machine
+    expected = {doc_id: plain_score(machine, text) for doc_id, text in texts.items()}
+    assert scores[0] == scores[1] == approx(expected, abs=1e-5)
+
+
 def test_an_interaction_of_words_and_metadata_is_learnt(spark):
     # A word is good in one section and bad in the other, which no linear model can express.
     rows = [(i, f"{'ab'[i % 2]} " * 5 + corpus.prose(i, 5), "xy"[i // 2 % 2]) for i in range(400)]
