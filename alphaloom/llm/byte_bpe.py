@@ -6,6 +6,8 @@ Decoding joins the ids to the vocabulary and concatenates them in order. Nothing
 """
 
 import base64
+import re
+from functools import cache
 from itertools import accumulate, chain
 from pathlib import Path
 
@@ -13,7 +15,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,8 +89,8 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     Null and empty texts have no ids. Of equally ranked pairs the leftmost merges first. Texts and
     words may be of any length, and repeated rows are encoded alike.
     """
-    ranks = read_ranks(ranks_path)
-    to_ids = batch_function(docs.sparkSession, lambda: Encoder(ranks), "array<int>")
+    ranks, pattern = read_ranks(ranks_path), split_pattern()
+    to_ids = batch_function(docs.sparkSession, lambda: Encoder(ranks, pattern), "array<int>")
     return docs.withColumn("ids", to_ids(text_bytes()))
 
 
@@ -104,10 +106,10 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
 def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
     """`encode` and then `decode`, in one pass through Python instead of two."""
-    ranks = read_ranks(ranks_path)
+    ranks, pattern = read_ranks(ranks_path), split_pattern()
 
     def prepare() -> Kernel:
-        encoder, decoder = Encoder(ranks), Decoder(ranks)
+        encoder, decoder = Encoder(ranks, pattern), Decoder(ranks)
 
         def both_ways(texts: pa.Array) -> pa.Array:
             ids = encoder(texts)
@@ -120,6 +122,30 @@ def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
     return unwrapped(rows, ids=F.col("coded.ids"), decoded=F.col("coded.decoded"))
 
 
+@cache
+def split_pattern() -> str:
+    """`SPLIT_PATTERN` with its letters, digits and white space spelled out.
+
+    Each regex library has these classes from a Unicode version of its own. A rank file is meant for
+    tiktoken, so they are read off from that library, by letting it match every character.
+    """
+    characters = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
+    as_bytes = {"mergeable_ranks": {bytes([byte]): byte for byte in range(256)}, "special_tokens": {}}
+
+    def members(name: str) -> str:
+        matched = tiktoken.Encoding("class", pat_str=name, **as_bytes).encode_ordinary(characters)
+        points = np.frombuffer(bytes(matched).decode().encode("utf-32-le"), "<u4")
+        runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+        return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
+
+    # Each class is first put in brackets, unless it stands in some already.
+    pattern = SPLIT_PATTERN.replace(r"\S", r"[^\s]")
+    pattern = re.sub(r"\[(.*?)]|(\\p\{[LN]}|\\s)", r"[\1\2]", pattern)
+    for name in (r"\p{L}", r"\p{N}", r"\s"):
+        pattern = pattern.replace(name, members(name))
+    return pattern
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """The tokens of a rank file, in which each line holds a token in base 64 and its rank."""
     lines = map(bytes.split, Path(path).read_bytes().splitlines())
@@ -152,13 +178,13 @@ def _database(name: str, table: pa.Table):
 class Encoder:
     """Turns a batch of texts into their lists of ids."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], pattern: str):
         self._database = _database("merges", merge_table(ranks))
         self._tokens = pa.array(ranks, pa.binary())
         self._single_ids = lists(pa.array(ranks.values(), pa.int32()), np.arange(len(ranks) + 1))
         self._widths = {rank: len(token) for token, rank in ranks.items()}
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split = re.compile(pattern).findall
         self._phrase_ids = WordMemo(self._encode_phrases)
 
     def __call__(self, texts: pa.Array) -> pa.Array:

@@ -1,4 +1,5 @@
 import random
+import re
 import string
 
 import pyarrow as pa
@@ -21,7 +22,7 @@ def ranks_path() -> str:
 
 @pytest.fixture(scope="module")
 def encoder(ranks_path) -> byte_bpe.Encoder:
-    return byte_bpe.Encoder(byte_bpe.read_ranks(ranks_path))
+    return byte_bpe.Encoder(byte_bpe.read_ranks(ranks_path), byte_bpe.split_pattern())
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +77,7 @@ def test_the_leftmost_pair_of_lowest_rank_merges_first():
     merged = [b"bc", b"aa", b"ab", b"aaa", b"xyz"]
     ranks = {token: rank for rank, token in enumerate([*(bytes([b]) for b in range(256)), *merged])}
     texts = ["abc", "aaaaa", "aab", "xyz", "xyzz"]
-    ids = encoded(byte_bpe.Encoder(ranks), texts)
+    ids = encoded(byte_bpe.Encoder(ranks, byte_bpe.split_pattern()), texts)
     assert ids == [[97, 256], [257, 259], [257, 98], [260], [120, 121, 122, 122]]
     assert ids == [library_encoder(ranks)(text) for text in texts]
 
@@ -97,3 +98,20 @@ def test_a_vocabulary_must_hold_every_byte(tmp_path):
     (tmp_path / "ranks").write_text("YQ== 0\n")
     with pytest.raises(InputError):
         byte_bpe.read_ranks(str(tmp_path / "ranks"))
+
+
+def test_every_character_is_split_as_the_library_splits_it():
+    # With these ranks the library's ids show where it cuts: only whole matches become tokens.
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    split = re.compile(byte_bpe.split_pattern()).findall
+    for plane in range(17):
+        points = (n for n in range(plane << 16, (plane + 1) << 16) if not 0xD800 <= n < 0xE000)
+        text = "".join(f"a{chr(n)}'s 1{chr(n)}." for n in points)
+        words = [word.encode() for word in split(text)]
+        known = {word: rank for rank, word in enumerate(dict.fromkeys([*ranks, *words]))}
+        assert library_encoder(known)(text) == [known[word] for word in words]
+
+
+def test_letters_of_recent_unicode_versions_get_the_librarys_ids(encoder, library):
+    texts = [f"a{chr(n)}'s" for n in [*range(0xA7C0, 0xA7F2), *range(0x10000, 0x34000, 61)]]
+    assert encoded(encoder, texts) == [library(text) for text in texts]
