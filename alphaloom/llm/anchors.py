@@ -2,15 +2,23 @@
 
 Equal windows have equal anchors wherever they stand, and neighbouring windows mostly share theirs.
 So runs of windows can be dealt out by anchor, and every window still meets all its equals.
+
+In a periodic stretch, such as a long row of spaces, the anchor would move with every period. Such
+windows need none: they are known to repeat, and the first two periods stand in for them.
 """
 
+from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+NO_ANCHOR = -1
+
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
 _WINDOWS_AT_ONCE = 1 << 15
+_MIN_PROBE_SPACING = 64
 
 
 class Runs(NamedTuple):
@@ -30,9 +38,9 @@ class Anchors:
         self._words = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
         self._surplus_bits = np.uint64(8 * max(0, 8 - width))
 
-    def runs(self) -> Runs:
-        """All windows that lie within one text, in maximal runs."""
-        changes, anchor_starts = self._choices()
+    def runs(self, echoes: Sequence[int] = ()) -> Runs:
+        """All windows that lie within one text, in maximal runs. `echoes` get `NO_ANCHOR`."""
+        changes, anchor_starts = self._choices(np.array(echoes, np.int64))
         text_starts = self._bounds[:-1]
         window_stops = np.maximum(text_starts, self._bounds[1:] - self._length + 1)
         cuts = np.sort(np.concatenate([changes, self._bounds, window_stops]))
@@ -51,17 +59,20 @@ class Anchors:
             state ^= state >> np.uint64(32)
         return state.view(np.int64)
 
-    def _choices(self) -> tuple[np.ndarray, np.ndarray]:
+    def _choices(self, echoes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The windows at which the anchor moves, and where to: the leftmost place of least hash."""
         n_places = self._length - self._width + 1
         n_windows = self._bounds[-1] - self._length + 1
         changes, anchor_starts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        previous = -1
+        previous = NO_ANCHOR - 1
         for first in range(0, n_windows, _WINDOWS_AT_ONCE):
             stop = min(first + _WINDOWS_AT_ONCE, n_windows) + n_places - 1
             keys = (self._words[first:stop] << self._surplus_bits) * _MIXER & _HIGH_HALF
             keys |= np.arange(first, stop, dtype=np.uint64)
             chosen = (_sliding_minimum(keys, n_places) & ~_HIGH_HALF).view(np.int64)
+            if len(echoes):
+                windows = np.arange(first, first + len(chosen))
+                chosen[np.searchsorted(echoes, windows, side="right") % 2 == 1] = NO_ANCHOR
             moves = np.flatnonzero(np.diff(chosen, prepend=previous) != 0)
             changes.append(first + moves)
             anchor_starts.append(chosen[moves])
@@ -69,6 +80,40 @@ class Anchors:
         return np.concatenate(changes), np.concatenate(anchor_starts)
 
 
+def echoes(data: np.ndarray, bounds: np.ndarray, length: int) -> list[int]:
+    """Where windows start and stop, by turns, that repeat two whole periods just before them.
+
+    The texts are probed at intervals for periods of up to `length` bytes. A stretch that falls
+    between two probes is too short to matter.
+    """
+    text, edges = data.tobytes(), []
+    for earliest, end in pairwise(bounds.tolist()):
+        probe = earliest
+        while probe + length < end:
+            window = text[probe : probe + length]
+            period = text.find(window, probe + 1, min(probe + 2 * length, end)) - probe
+            if period > 0:
+                behind = data[earliest : probe + period][::-1]
+                first = probe - _n_periodic(behind, period)
+                stop = probe + period + _n_periodic(data[probe:end], period) - length + 1
+                if first + 2 * period < stop:
+                    edges += [first + 2 * period, stop]
+                    probe = earliest = stop
+            probe += max(length, _MIN_PROBE_SPACING)
+    return edges
+
+
+def _n_periodic(data: np.ndarray, period: int) -> int:
+    """How many leading bytes recur a period later. The work is in proportion to the answer."""
+    n_pairs, reach = len(data) - period, 0
+    while reach < n_pairs:
+        reach = min(4 * reach + 1_024, n_pairs)
+        differs = data[:reach] != data[period : period + reach]
+        if differs.any():
+            return int(differs.argmax())
+    return n_pairs
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:

@@ -4,7 +4,8 @@ A window is the first `length` bytes of a suffix. It is repeated exactly if it e
 the suffix array. No machine holds that array for a whole corpus, so it is built in blocks:
 
 1. Runs of windows are dealt out by their anchor, so equal windows share a block. A run whose anchor
-   occurs only once can tie with nothing and stays behind.
+   occurs only once can tie with nothing and stays behind. So does a periodic stretch from its
+   third period on, which is noted as a single span.
 2. The other runs travel as pieces of text, equal pieces once with their number of copies.
 3. An anchor with too many different pieces for one block, such as the edge of a common passage, has
    them dealt out again by longer anchors. The longest is the window itself, so this ends.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType
 
 from alphaloom.errors import SettingError
-from alphaloom.llm.anchors import Anchors
+from alphaloom.llm.anchors import NO_ANCHOR, Anchors, echoes
 from alphaloom.llm.arrays import (
     bounded_batches,
     bounded_slices,
@@ -93,7 +94,10 @@ def _repeats(texts: DataFrame, length: int, pieces_per_anchor: int, scratch: Scr
         lone = scratch.store(_lone_runs(texts, length, width), "lone-runs")
         pieces = _other_runs(texts.join(lone, "key", "left"), length, width)
         pieces = scratch.store(pieces, "pieces")
-        occurrences[width] = pieces.select("key", "offset", _piece_key(width).alias("piece"))
+        periodic = pieces.dropna(subset="stop").select("key", F.col("offset").alias("start"), "stop")
+        pieces = pieces.where(F.col("stop").isNull())
+        places = pieces.select("key", "offset", _piece_key(width).alias("piece"))
+        occurrences[width] = places, periodic
 
         distinct = pieces.groupBy("anchor", "bytes").agg(F.sum("copies").alias("copies"))
         distinct = scratch.store(distinct.withColumn("key", _piece_key(width)), "distinct-pieces")
@@ -109,10 +113,10 @@ def _repeats(texts: DataFrame, length: int, pieces_per_anchor: int, scratch: Scr
     found = scratch.store(_sort_blocks(stack(to_sort), length), "piece-spans")
     shifted = [(F.col(edge) + F.col("offset")).alias(edge) for edge in ("start", "stop")]
     spans = found.limit(0)
-    for width, places in reversed(occurrences.items()):
+    for width, (places, periodic) in reversed(occurrences.items()):
         in_pieces = spans.unionByName(found.where(F.col("key.width") == width))
         spans = places.join(in_pieces.withColumnRenamed("key", "piece"), "piece")
-        spans = spans.select("key", *shifted)
+        spans = spans.select("key", *shifted).unionByName(periodic)
     return spans
 
 
@@ -134,10 +138,11 @@ def _lone_runs(texts: DataFrame, length: int, width: int) -> DataFrame:
         for batch in bounded_batches(batches, "bytes"):
             data, bounds = bytes_of(batch["bytes"])
             anchors = Anchors(data, bounds, length, width)
-            runs = anchors.runs()
+            runs = anchors.runs(echoes(data, bounds, length))
             listed = batch.select(["key", "copies"]).take(runs.text)
             listed = listed.append_column("offset", pa.array(runs.first_window - bounds[runs.text]))
-            yield listed.append_column("anchor", pa.array(anchors.hashes(runs.anchor_start)))
+            listed = listed.append_column("anchor", pa.array(anchors.hashes(runs.anchor_start)))
+            yield listed.filter(runs.anchor_start != NO_ANCHOR)
 
     runs = texts.mapInArrow(
         list_runs, schema_with(texts, ["key", "copies"], offset=_LONG, anchor=_LONG)
@@ -157,31 +162,37 @@ def _lone_runs(texts: DataFrame, length: int, width: int) -> DataFrame:
 
 
 def _other_runs(texts: DataFrame, length: int, width: int) -> DataFrame:
-    """The runs that are not `lone`, each with its `offset`, its `anchor` and its `bytes`."""
+    """The runs that are not `lone`, each with its `offset`, its `anchor` and its `bytes`.
+
+    A run of echoes has no bytes, and instead the `stop` of its span.
+    """
 
     def cut_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "bytes"):
             data, bounds = bytes_of(batch["bytes"])
             anchors = Anchors(data, bounds, length, width)
-            runs = anchors.runs()
+            runs = anchors.runs(echoes(data, bounds, length))
             lone = bounds[owners(offsets_of(batch["lone"]))] + np.asarray(batch["lone"].flatten())
             shared = np.delete(np.arange(len(runs.text)), np.searchsorted(runs.first_window, lone))
-            sizes = runs.n_windows + length - 1
+            is_echo, extents = runs.anchor_start == NO_ANCHOR, runs.n_windows + length - 1
+            sizes = np.where(is_echo, 0, extents)
             for some in bounded_slices(sizes[shared], _BLOCK_BYTES):
                 chosen = shared[some]
                 text, first = runs.text[chosen], runs.first_window[chosen]
-                piece_bytes = data[ranges(first, sizes[chosen])]
+                piece_bytes, offset = data[ranges(first, sizes[chosen])], first - bounds[text]
                 yield pa.record_batch(
                     {
                         "key": batch["key"].take(text),
                         "copies": batch["copies"].take(text),
-                        "offset": first - bounds[text],
+                        "offset": offset,
+                        "stop": pa.array(offset + extents[chosen], mask=~is_echo[chosen]),
                         "anchor": anchors.hashes(runs.anchor_start[chosen]),
                         "bytes": cut_bytes(piece_bytes, bounds_of(sizes[chosen])),
                     }
                 )
 
-    schema = schema_with(texts, ["key", "copies"], offset=_LONG, anchor=_LONG, bytes=BinaryType())
+    added = {"offset": _LONG, "stop": _LONG, "anchor": _LONG, "bytes": BinaryType()}
+    schema = schema_with(texts, ["key", "copies"], **added)
     return texts.withColumn("lone", F.coalesce("lone", F.array())).mapInArrow(cut_pieces, schema)
 
 

@@ -7,9 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from alphaloom.llm.anchors import Anchors
+from alphaloom.llm.anchors import Anchors, echoes
 from alphaloom.llm.arrays import bounds_of
 from alphaloom.llm.repeated_passages import remove_repeats
+from alphaloom.llm.scratch import Scratch
 from alphaloom.llm.suffix_sort import COVER, PERIOD, SuffixSorter
 from tests.llm import corpus
 from tests.llm.corpus import prose
@@ -73,6 +74,41 @@ def test_runs_cover_all_windows_and_equal_windows_share_their_anchor(texts, leng
     assert starts == [s for a, b in zip(bounds, bounds[1:]) for s in range(a, b - length + 1)]
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(
+    st.lists(st.lists(st.tuples(st.text("ab", max_size=9), st.integers(1, 60)))), st.integers(1, 20)
+)
+def test_every_echo_occurs_twice_among_its_texts_other_windows(stretches, length):
+    texts = ["".join(unit * n for unit, n in own).encode() for own in stretches]
+    data, bounds = b"".join(texts), bounds_of(np.array([len(text) for text in texts]))
+    edges = echoes(np.frombuffer(data, np.uint8), bounds, length)
+    assert edges == sorted(set(edges))
+    skipped = {start for first, stop in zip(edges[::2], edges[1::2]) for start in range(first, stop)}
+    for first, end in zip(bounds, bounds[1:]):
+        own = set(range(first, end - length + 1))
+        others = Counter(data[start : start + length] for start in own - skipped)
+        assert all(others[data[start : start + length]] > 1 for start in own & skipped)
+        skipped -= own
+    assert not skipped
+
+
+def test_very_long_periodic_texts_take_few_pieces(spark, monkeypatch):
+    n_rows, store = Counter(), Scratch.store
+
+    def counting(scratch, df, label):
+        stored = store(scratch, df, label)
+        n_rows[label] += stored.count()
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", counting)
+    periodic = [" " * 2_000_000, "-=é" * 250_000, ("\0" * 60 + "x") * 8_000]
+    texts = [f"{prose(n, 60)}{text}{prose(-n, 60)}" for n, text in enumerate(periodic, 1)]
+    texts += [f"<{text[7:207]}>" for text in periodic]
+    docs = corpus.documents(spark, enumerate(texts))
+    assert_matches_brute_force(remove_repeats(docs).collect(), 200)
+    assert 0 < n_rows["pieces"] < 2_000
+
+
 def test_awkward_rows_match_brute_force(spark):
     ascii_prose = prose(20, 400).encode("ascii", "ignore").decode()
     exact, short, split = ascii_prose[:200], ascii_prose[300:499], ascii_prose[600:900]
