@@ -6,16 +6,19 @@ discarded on that ground, and the few survivors are verified bit by bit.
 
 One table for a whole corpus would still be quadratic. So tables are built for buckets of bounded
 size, which are chosen so that every close pair shares one. No link is lost.
+
+A crowd of close fingerprints cannot be split like that. But most of it is linked to the few that
+lie nearest to its centre, and those that are connected so need not meet each other.
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -33,7 +36,9 @@ from alphaloom.llm.arrays import (
 from alphaloom.llm.components import united, with_leaders
 from alphaloom.llm.rows import constant, row_key, text_bytes, unwrapped, wrapped
 from alphaloom.llm.scratch import Scratch, store
-from alphaloom.plans.batches import map_groups, schema_with
+from alphaloom.llm.tiles import bucket_slices, in_tiles
+from alphaloom.plans.batches import extended, map_groups, schema_with, spans
+from alphaloom.plans.groups import stack
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -43,6 +48,7 @@ BUCKET_ROWS = 2_048
 
 _SHINGLES_AT_ONCE = 1 << 15
 _TABLE_ROWS = 512
+_MAX_OUTER_SLICES = 8
 _EVERY_SIXTEENTH_BIT = np.uint64(0x0001000100010001)
 
 
@@ -98,9 +104,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, bucket_rows
     rows = docs.select(rank.alias("rank"), fingerprint(text_bytes()).alias("node"))
     with Scratch() as scratch:
         rows = scratch.store(rows, "fingerprints")
-        buckets = _buckets(rows.select("node").distinct(), max_distance, bucket_rows, scratch)
-        schema = schema_with(buckets, ["node"], root=LongType())
-        links = map_groups(buckets, ["bucket"], partial(_links, max_distance=max_distance), schema)
+        links = close_links(rows.select("node").distinct(), max_distance, bucket_rows, scratch)
         return with_leaders(rows, links)
 
 
@@ -134,11 +138,14 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     return pa.array(np.packbits(is_set, axis=1, bitorder="little").view("<i8").ravel())
 
 
-def _buckets(nodes: DataFrame, max_distance: int, bucket_rows: int, scratch: Scratch) -> DataFrame:
-    """Entries (bucket, node), such that close fingerprints share a bucket and no bucket is large.
+def close_links(
+    nodes: DataFrame, max_distance: int, bucket_rows: int, scratch: Scratch
+) -> DataFrame:
+    """Links (node, root) that connect just what the close pairs of distinct fingerprints connect.
 
     If the bits are split into `max_distance` + 1 parts, close fingerprints agree in a whole part.
-    A bucket that is too large is split in that way again, on the bits that still vary within it.
+    A bucket that is too large is cut into tiles if few of it lie outside its largest known group.
+    Otherwise it is split in the same way again, on the bits that still vary within it.
     """
     # More fingerprints than this vary in enough bits to give every part one, so splitting ends.
     bucket_rows = max(bucket_rows, 2**max_distance)
@@ -146,23 +153,68 @@ def _buckets(nodes: DataFrame, max_distance: int, bucket_rows: int, scratch: Scr
     of_all_bits = _bit_parts(F.lit(-1).cast("long"), max_distance + 1)
     parts = constant(nodes.sparkSession.range(1).select(of_all_bits).first()[0], "array<long>")
     waiting = nodes.select(F.lit(0).alias("bucket"), "node", parts.alias("parts"))
-    settled = []
+    tables, links = [], []
     while True:
         entries = waiting.select("bucket", "node", F.explode("parts").alias("part"))
         bucket = F.xxhash64("bucket", "part", F.col("node").bitwiseAND(F.col("part")))
         entries = scratch.store(entries.select(bucket.alias("bucket"), "node"), "buckets")
-        varying = F.bit_or("node").bitwiseXOR(F.bit_and("node"))
-        crowded = (
-            entries.groupBy("bucket")
-            .agg(F.count("*").alias("n_rows"), varying.alias("varying"))
-            .where(F.col("n_rows") > bucket_rows)
-            .select("bucket", _bit_parts(F.col("varying"), max_distance + 1).alias("parts"))
-        )
-        crowded = scratch.store(crowded, "crowded-buckets")
+        sizes = entries.groupBy("bucket").count()
+        crowded = scratch.store(sizes.where(F.col("count") > bucket_rows), "crowded-buckets")
         if crowded.isEmpty():
-            return reduce(DataFrame.unionByName, settled, entries)
-        settled.append(entries.join(crowded, "bucket", "left_anti"))
-        waiting = entries.join(crowded, "bucket")
+            tables.append(entries)
+            break
+        tables.append(entries.join(crowded, "bucket", "left_anti"))
+        members = scratch.store(entries.join(crowded, "bucket"), "crowds")
+        members = _with_hub_roots(members, max_distance, bucket_rows, scratch)
+        links.append(members.select("node", "root"))
+
+        slices = scratch.store(bucket_slices(members, "root", bucket_rows), "slices")
+        is_loose = F.col("n_outer") > _MAX_OUTER_SLICES
+        tiles = in_tiles(members.join(slices.where(~is_loose), "bucket"), F.col("root"))
+        tile, asks = F.xxhash64("bucket", "low", "high"), F.col("slice") == F.col("low")
+        tables.append(tiles.select(tile.alias("bucket"), "node", asks.alias("asks")))
+        if slices.where(is_loose).isEmpty():
+            break
+        varying = F.bit_or("node").bitwiseXOR(F.bit_and("node")).alias("varying")
+        loose = members.groupBy("bucket").agg(varying).join(slices.where(is_loose), "bucket")
+        loose = loose.select("bucket", _bit_parts(F.col("varying"), max_distance + 1).alias("parts"))
+        waiting = members.join(scratch.store(loose, "loose-buckets"), "bucket")
+
+    everyone_asks = {"asks": F.coalesce("asks", F.lit(True)) if links else F.lit(True)}
+    entries = stack(tables).withColumns(everyone_asks)
+    schema = schema_with(entries, ["node"], root=LongType())
+    links.append(map_groups(entries, ["bucket"], partial(_links, max_distance), schema))
+    ends = [F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")]
+    return stack(links).where(F.col("node") != F.col("root")).select(ends)
+
+
+def _with_hub_roots(
+    members: DataFrame, max_distance: int, bucket_rows: int, scratch: Scratch
+) -> DataFrame:
+    """Per `bucket` and `node` of crowds, a `root`: the first of the hub that it is connected with.
+
+    A crowd's hub is the members nearest to its bitwise majority. It visits every slice of the crowd.
+    A node without a link to it is its own root.
+    """
+    votes = (f"shiftleft(bigint(2 * sum(getbit(node, {n})) > count(*)), {n})" for n in range(64))
+    centres = members.groupBy("bucket").agg(F.expr(" | ".join(votes)).alias("centre"))
+    radius = F.bit_count(F.col("node").bitwiseXOR(F.col("centre")))
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(radius, F.xxhash64("node")))
+    hubs = members.join(scratch.store(centres, "centres"), "bucket").withColumn("place", place)
+    hubs = hubs.where(F.col("place") <= min(_TABLE_ROWS, bucket_rows // 4 + 1))
+
+    def find_roots(rows: pa.Table, slice_rows: np.ndarray) -> pa.Table:
+        nodes, asks = np.asarray(rows["node"]), np.asarray(rows["asks"])
+        slices = spans(slice_rows, len(rows))
+        roots = np.concatenate([_roots(nodes[some], asks[some], max_distance) for some in slices])
+        return extended(rows.select(["bucket", "node"]), root=roots).filter(~asks)
+
+    n_slices = F.ceil(F.col("count") / bucket_rows)
+    visiting = {"slice": F.explode(F.sequence(F.lit(0), n_slices - 1)), "asks": F.lit(True)}
+    staying = {"slice": F.pmod(F.xxhash64("node"), n_slices), "asks": F.lit(False)}
+    sliced = stack([hubs.withColumns(visiting), members.withColumns(staying)]).drop("count", "place")
+    schema = schema_with(members, ["bucket", "node"], root=LongType())
+    return scratch.store(map_groups(sliced, ["bucket", "slice"], find_roots, schema), "hub-roots")
 
 
 def _bit_parts(bits: Column, n_parts: int) -> Column:
@@ -177,29 +229,40 @@ def _bit_parts(bits: Column, n_parts: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(n_parts - 1)), mask)
 
 
-def _links(entries: pa.Table, bucket_rows: np.ndarray, max_distance: int) -> pa.Table:
+def _links(max_distance: int, entries: pa.Table, bucket_rows: np.ndarray) -> pa.Table:
     """Links that connect just what the close pairs connect, and are fewer than the entries.
 
     Small buckets share a table. A close pair from two of them is as true a link as any.
     """
-    nodes = np.asarray(entries["node"])
+    nodes, asks = np.asarray(entries["node"]), np.asarray(entries["asks"])
     bounds = np.append(bucket_rows, len(nodes))
-    links = []
+    roots = np.empty_like(nodes)
     for buckets in bounded_slices(np.diff(bounds), _TABLE_ROWS):
-        prints = np.unique(nodes[bounds[buckets.start] : bounds[buckets.stop]])
-        roots = np.arange(len(prints))
-        for left, right in pivot_survivors(prints, max_distance):
-            is_close = hamming(prints[left], prints[right]) <= max_distance
-            roots = united(roots, left[is_close], right[is_close])
-        links.append(np.stack([prints, prints[roots]])[:, prints != prints[roots]])
-    return pa.table(list(np.concatenate(links, axis=1)), names=["node", "root"])
+        some = slice(bounds[buckets.start], bounds[buckets.stop])
+        roots[some] = _roots(nodes[some], asks[some], max_distance)
+    return pa.table({"node": nodes, "root": roots}).filter(nodes != roots)
+
+
+def _roots(nodes: np.ndarray, asks: np.ndarray, max_distance: int) -> np.ndarray:
+    """For each node, the least asking one that it is connected with; itself if there is none.
+
+    Only pairs with an asking node are looked at.
+    """
+    order = np.lexsort((nodes, ~asks))
+    prints, roots = nodes[order], np.arange(len(nodes))
+    for left, right in pivot_survivors(prints, max_distance, np.count_nonzero(asks)):
+        is_close = hamming(prints[left], prints[right]) <= max_distance
+        roots = united(roots, left[is_close], right[is_close])
+    return prints[roots[np.argsort(order)]]
 
 
 def pivot_survivors(
-    prints: np.ndarray, max_distance: int
+    prints: np.ndarray, max_distance: int, n_asking: int | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of places whose distances to each pivot differ by `max_distance` at most.
 
+    With `n_asking`, only those whose lesser place is below it.
+
     For each pivot and distance, a bitmap marks the fingerprints that are near enough in that
     coordinate. A fingerprint's survivors are what its bitmaps have in common.
     """
@@ -207,8 +270,9 @@ def pivot_survivors(
     table = hamming(pivots[:, None], prints).astype(np.int8)
     differences = table[:, None, :] - np.arange(65, dtype=np.int8)[:, None]
     bitmaps = np.packbits(np.abs(differences) <= max_distance, axis=2)
-    for first in range(0, len(prints), _TABLE_ROWS):
-        own = bitmaps[np.arange(N_PIVOTS)[:, None], table[:, first : first + _TABLE_ROWS]]
+    asking = table[:, :n_asking]
+    for first in range(0, asking.shape[1], _TABLE_ROWS):
+        own = bitmaps[np.arange(N_PIVOTS)[:, None], asking[:, first : first + _TABLE_ROWS]]
         survives = np.unpackbits(np.bitwise_and.reduce(own), axis=1).view(bool)
         left, right = np.divmod(np.flatnonzero(survives), survives.shape[1])
         is_ordered = first + left < right

@@ -58,6 +58,18 @@ def assert_clashing_columns_survive(rows: list) -> None:
     assert rows and all(row[name] == name for row in rows for name in CLASHING_NAMES)
 
 
+def count_grouped_rows(monkeypatch, module) -> list[int]:
+    """A list that gets the number of rows of each table that a module shuffles to its kernels."""
+    counts, map_groups = [], module.map_groups
+
+    def counting(df: DataFrame, *arguments, **options) -> DataFrame:
+        counts.append(df.count())
+        return map_groups(df, *arguments, **options)
+
+    monkeypatch.setattr(module, "map_groups", counting)
+    return counts
+
+
 def components(n_nodes: int, links) -> list[int]:
     """For each node, the least node that the links connect it with."""
     leaders = list(range(n_nodes))

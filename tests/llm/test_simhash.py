@@ -4,10 +4,13 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
+from alphaloom.llm import simhash
 from alphaloom.llm.components import with_leaders
+from alphaloom.llm.scratch import Scratch
 from alphaloom.llm.simhash import drop_near_duplicates, near_duplicate_groups, pivot_survivors
 from tests.llm import corpus
 from tests.support import frame
@@ -64,6 +67,42 @@ def test_crowded_buckets_are_split_without_losing_a_link(scattered, shingle_word
     assert 2 < len({leader for _, _, leader in expected}) < 200
 
 
+def crowd(n_prints: int, mean_flips: float) -> np.ndarray:
+    rng = np.random.default_rng(5)
+    flips = np.packbits(rng.random((2 * n_prints, 64)) < mean_flips / 64, axis=1).view(np.int64)
+    return np.sort(rng.permutation(np.unique(flips))[:n_prints] ^ -0x1234_5678_9ABC_DEF0)
+
+
+def flooded_leaders(prints: np.ndarray) -> list[int]:
+    """Components by flood fill, comparing each reached fingerprint with all unreached ones."""
+    bits, leaders = prints.view(np.uint64), np.arange(len(prints))
+    unreached, their_bits = leaders.copy(), bits
+    while len(unreached):
+        reached = [unreached[0]]
+        for place in reached:
+            if (is_close := np.bitwise_count(their_bits ^ bits[place]) <= 4).any():
+                reached += unreached[is_close].tolist()
+                unreached, their_bits = unreached[~is_close], their_bits[~is_close]
+        leaders[reached] = reached[0]
+    return leaders.tolist()
+
+
+@pytest.mark.parametrize(
+    ("n_prints", "mean_flips", "bucket_rows", "entries_each"),
+    [(100_000, 4, 2_048, 20), (6_000, 9, 32, 30)],
+)
+def test_a_crowd_takes_few_entries_and_loses_no_link(
+    spark, monkeypatch, n_prints, mean_flips, bucket_rows, entries_each
+):
+    prints, n_entries = crowd(n_prints, mean_flips), corpus.count_grouped_rows(monkeypatch, simhash)
+    with Scratch() as scratch:
+        nodes = spark.createDataFrame(pa.table({"node": prints}))
+        links = simhash.close_links(nodes, 4, bucket_rows, scratch).toArrow()
+    ends = np.searchsorted(prints, [links["node"], links["root"]]).T.tolist()
+    assert corpus.components(n_prints, ends) == flooded_leaders(prints)
+    assert sum(n_entries) <= entries_each * n_prints
+
+
 def test_pivots_keep_every_close_pair_and_almost_no_other():
     rng = np.random.default_rng(1)
     originals = rng.integers(-(2**63), 2**63, 600)
