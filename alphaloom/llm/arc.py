@@ -22,7 +22,7 @@ HEADER_LINES = {
 
 VERSION_BLOCK_SCHEME = b"filedesc://"
 
-_MAX_LINE_BYTES = 1 << 20
+_STRAY_BYTES_PER_RECORD = 1 << 20
 
 
 class ArcRecord(NamedTuple):
@@ -53,18 +53,18 @@ class ArcRecord(NamedTuple):
 def arc_records(content: bytes) -> Iterator[ArcRecord]:
     """The records of a plain or compressed file. Each version block sets the layout from there on.
 
-    Blocks are read by their declared length, whatever they hold. After a line that is no header,
-    reading goes on at the next one that is. Damaged compression ends the file: a block keeps what
-    was read of it, and the last record is marked as truncated.
+    Header lines may be of any length, and blocks are read by their declared length, whatever they
+    hold. After a line that is no header, reading goes on at the next one that is. Damaged
+    compression ends the file: a block keeps what was read of it, and is marked as truncated.
     """
     stream, position = opened(content), 0
     layouts = every_layout = [HEADER_LINES[2], HEADER_LINES[1]]
     stray = bytearray()
     try:
-        while line := stream.readline(_MAX_LINE_BYTES):
+        while line := stream.readline():
             candidates = every_layout if line.startswith(VERSION_BLOCK_SCHEME) else layouts
             header = next(filter(None, (layout.fullmatch(line) for layout in candidates)), None)
-            if stray and (header or len(stray) > _MAX_LINE_BYTES):
+            if stray and (header or len(stray) > _STRAY_BYTES_PER_RECORD):
                 yield ArcRecord(position - len(stray), {}, bytes(stray))
                 stray.clear()
             if header:

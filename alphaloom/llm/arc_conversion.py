@@ -2,6 +2,7 @@
 
 The files are read twice. The first pass lists each capture's payload digest, from which Spark picks
 the captures that only revisit another. The second pass rewrites every file with its list of those.
+The lists are brought to the files in lots of bounded size, so no archive is ever shuffled.
 """
 
 import hashlib
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from alphaloom.llm.arc import ArcRecord, arc_records
 from alphaloom.llm.archive_files import gzip_member, read_files, write_members
+from alphaloom.llm.lots import lots
 from alphaloom.llm.scratch import Scratch
 from alphaloom.llm.warc import (
     HTTP_RESPONSE,
@@ -26,14 +28,15 @@ from alphaloom.llm.warc import (
 )
 
 MIN_REVISIT_BYTES = 1_000
+LOT_BYTES = 64 << 20
 
 # The standard's name for a revisit whose payload has the same digest as an earlier one.
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _UNKNOWN_TIME = datetime(1970, 1, 1)
 _CAPTURES = (
-    "file_id string, record_id string, target_uri string, date string, http_headers binary, "
-    "payload_bytes long, payload_sha256 binary"
+    "file string, file_id string, record_id string, target_uri string, date string, "
+    "http_headers binary, payload_bytes long, payload_sha256 binary"
 )
 
 
@@ -42,6 +45,7 @@ def convert_to_warc(
     out_dir: str,
     precedence: Column | None = None,
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
+    lot_bytes: int = LOT_BYTES,
 ) -> DataFrame:
     """Write the ARC files in `content` as .warc.gz files to a new folder, and return those files.
 
@@ -55,17 +59,20 @@ def convert_to_warc(
     `target_uri` and `http_headers`; by default the earliest. Ties go to the largest record id.
 
     Null and empty files have no records, and payloads may be empty or of any length. A file that is
-    given twice is converted twice, alike. Other columns are ignored.
+    given twice is converted twice, alike. With the `path` of `read_files`, each lot opens only its
+    own files. Other columns are ignored.
     """
     if precedence is None:
         precedence = -F.unix_seconds(F.col("date").cast("timestamp"))
-    files = arc_files.select(F.sha2("content", 256).alias("file_id"), "content")
+    file_id = F.sha2("content", 256)
+    name = F.concat_ws("", "path") if ("path", "string") in arc_files.dtypes else file_id
+    files = arc_files.select(name.alias("file"), file_id.alias("file_id"), "content")
     captures = records_of_files(files, _list_captures, _CAPTURES)
     capture = F.struct(precedence.alias("precedence"), "record_id", "target_uri", "date")
     captures = captures.where(F.col("payload_bytes") >= min_revisit_bytes)
 
     with Scratch() as scratch:
-        captures = captures.select("file_id", "payload_sha256", capture.alias("capture"))
+        captures = captures.select("file", "file_id", "payload_sha256", capture.alias("capture"))
         captures = scratch.store(captures, "captures")
         originals = (
             captures.groupBy("payload_sha256")
@@ -77,22 +84,29 @@ def convert_to_warc(
         revisits = (
             captures.join(scratch.store(originals, "originals"), "payload_sha256")
             .where(own_id != F.col("original.record_id"))
-            .groupBy("file_id")
+            .groupBy("file", "file_id")
             .agg(F.collect_set(revisit).alias("revisits"))
         )
-        files = files.join(scratch.store(revisits, "revisits"), "file_id", "left")
-        write_members(records_of_files(files, _rewrite, "member binary"), out_dir, ".warc.gz")
+        revisits = scratch.store(revisits, "revisits")
+        sizes = revisits.groupBy("file").agg(F.sum(F.length(F.to_json("revisits"))).alias("size"))
+        listed = [
+            files.where(lot).join(F.broadcast(revisits.where(lot)), ["file", "file_id"], "left")
+            for lot, _ in lots(sizes, lot_bytes)
+        ]
+        members = [records_of_files(lot.drop("file"), _rewrite, "member binary") for lot in listed]
+        write_members(members, out_dir, ".warc.gz")
     return read_files(arc_files.sparkSession, out_dir)
 
 
-def _list_captures(file_id: str, content: bytes) -> Iterator[tuple]:
+def _list_captures(file: str, file_id: str, content: bytes) -> Iterator[tuple]:
     for record in arc_records(content):
         headers = _warc_headers(record, file_id)
         if headers["WARC-Type"] == "response" and not record.is_truncated:
             http_headers, payload = split_http(record.block)
             names = (headers[name] for name in ("WARC-Record-ID", "WARC-Target-URI", "WARC-Date"))
             # Different payloads with one SHA-1 exist, so equality is judged by a stronger digest.
-            yield file_id, *names, http_headers, len(payload), hashlib.sha256(payload).digest()
+            digest = hashlib.sha256(payload).digest()
+            yield file, file_id, *names, http_headers, len(payload), digest
 
 
 def _rewrite(file_id: str, content: bytes, revisits: list[list[str]] | None) -> Iterator[tuple]:
@@ -119,7 +133,8 @@ def _warc_headers(record: ArcRecord, file_id: str) -> dict[str, str | None]:
         kind, content_type = "metadata", ""
     elif record.is_version_block:
         kind, content_type = "warcinfo", "text/plain"
-    elif url.lower().startswith((b"http:", b"https:")) and record.block.startswith(b"HTTP/"):
+    elif record.block.startswith(b"HTTP/"):
+        # Whatever the scheme: crawlers also fetched other protocols through HTTP proxies.
         kind, content_type = "response", HTTP_RESPONSE
     else:
         kind = "resource"

@@ -21,8 +21,12 @@ _READ_BYTES = 1 << 24
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row of `path` and `content` for each file. A task holds whole files, still compressed."""
-    return spark.read.format("binaryFile").load(path).select("path", "content")
+    """One row of `path` and `content` for each file. A task holds whole files, still compressed.
+
+    A filter on this `path` spares Spark from opening the other files.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    return files.select(F.col("_metadata.file_path").alias("path"), "content")
 
 
 def opened(content: bytes) -> io.BufferedIOBase:
@@ -54,14 +58,17 @@ def gzip_member(record: bytes) -> bytes:
     return member + gzip_member(b"") if member[-1] else member
 
 
-def write_members(members: DataFrame, out_dir: str, suffix: str) -> None:
+def write_members(lots: list[DataFrame], out_dir: str, suffix: str) -> None:
     """Write each partition's `gzip_member`s, from the column `member`, as one file in a new folder.
 
-    Spark's text writer does the work, so a lost or repeated task leaves nothing behind. It must end
-    each row with a separator, and is given the member's last byte as that.
+    The lots are written one after another. Spark's text writer does the work, so a lost or repeated
+    task leaves nothing behind. It must end each row with a separator, and is given the member's
+    last byte as that.
     """
-    lines = members.select(F.substring("member", 1, F.length("member") - 1).cast("string"))
-    lines.write.text(out_dir, compression="none", lineSep="\0")
-    folder = Folder(members.sparkSession, out_dir)
+    line = F.substring("member", 1, F.length("member") - 1).cast("string")
+    for number, members in enumerate(lots):
+        writer = members.select(line).write.mode("append" if number else "error")
+        writer.text(out_dir, compression="none", lineSep="\0")
+    folder = Folder(lots[0].sparkSession, out_dir)
     for name in folder.data_names():
         folder.rename(name, name.removesuffix(".txt") + suffix)

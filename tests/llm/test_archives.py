@@ -12,9 +12,10 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from alphaloom.llm import warc
+from alphaloom.llm import arc_conversion, warc
 from alphaloom.llm.arc import arc_records
 from alphaloom.llm.arc_conversion import convert_to_warc
+from alphaloom.llm.archive_files import read_files
 from tests.llm import corpus
 from tests.support import frame
 
@@ -133,6 +134,34 @@ def test_large_equal_payloads_revisit_one_response(scattered, tmp_path, by_name,
         assert (row.record_type, row.refers_to) == expected
 
 
+def test_a_header_line_of_any_length_keeps_its_capture(spark, tmp_path):
+    name = "x y" * 700_000
+    converted = convert_to_warc(files(spark, [opening() + page(name, b"one")]), f"{tmp_path}/out")
+    (row,) = warc.captures(warc.read_records(converted)).collect()
+    assert row.target_uri == f"http://example.org/{name.replace(' ', '%20')}"
+
+
+def test_archives_go_in_lots_without_a_shuffle_and_ties_go_by_id(scattered, tmp_path, monkeypatch):
+    (tmp_path / "old").mkdir()
+    for n in range(6):
+        content = opening() + page(f"{n}", b"L" * 1_000 if n != 2 else b"") + page(f"{n}s", b"s")
+        (tmp_path / "old" / f"crawl {n}.arc").write_bytes(content)
+    plans, write_members = [], arc_conversion.write_members
+
+    def inspecting(lots: list, *arguments) -> None:
+        plans.extend(lot._jdf.queryExecution().executedPlan().toString() for lot in lots)
+        write_members(lots, *arguments)
+
+    monkeypatch.setattr(arc_conversion, "write_members", inspecting)
+    old = read_files(scattered, f"{tmp_path}/old")
+    converted = convert_to_warc(old, f"{tmp_path}/new", lot_bytes=350)
+    rows = warc.captures(warc.read_records(converted)).collect()
+    assert len(plans) == 2 and not any("partitioning" in plan for plan in plans)
+    assert len(rows) == 12
+    *revisits, original = sorted(row for row in rows if row.payload_bytes == 1_000)
+    assert [row.refers_to for row in (*revisits, original)] == [original.record_id] * 4 + [None]
+
+
 def test_reading_stops_at_a_block_that_does_not_match_its_digest(spark):
     damaged = warc.serialized({"WARC-Type": "resource"}, b"right").replace(b"right", b"wrong")
     with pytest.raises(PythonException, match="is damaged"):
