@@ -1,12 +1,17 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from alphaloom.llm.queries import quality_classifier
 from alphaloom.llm.scratch import store
-from tests.llm import corpus
+from tests.llm import corpus, test_simhash
 from tests.llm.corpus import prose
 from tests.llm.test_packing import sequences_of
-from tests.llm.test_quality import LABELS, junk
+from tests.llm.test_quality import LABELS, junk, plain_score
+from tests.llm.test_queries import plain_pieces
+from tests.llm.test_repeated_passages import brute_force_spans
 from tests.support import frame
 
 PASSAGE = prose(50, 70)
@@ -59,6 +64,23 @@ def test_every_stage_catches_its_own_cases_and_leaves_the_rest(spark, folder):
     assert len(sequences_of(pieces, 4_096)) <= sum(row.length for row in pieces) // 4_096 + 2
 
 
+def test_the_whole_run_equals_a_chain_of_plain_versions(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").orderBy("doc_id")
+    machine = quality_classifier(spark, folder).machine
+    good = [row for row in docs.collect() if plain_score(machine, row.text) >= 0.3]
+    texts = {doc_id: text for text, doc_id in {row.text or "": row.doc_id for row in good}.items()}
+    leaders = {leader for _, _, leader in test_simhash.brute_force(list(texts.items()))}
+    encoded, cut = [texts[doc_id].encode() for doc_id in leaders], []
+    for text, spans in zip(encoded, brute_force_spans(encoded, 200)):
+        edges = [0, *(edge for span in spans for edge in span), len(text)]
+        kept = (text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
+        cut.append("".join(stretch.decode(errors="ignore") for stretch in kept))
+
+    rows = corpus_pipeline.run(spark, folder).collect()
+    assert Counter(row[:5] for row in rows) == plain_pieces(zip(leaders, cut))
+    assert len(sequences_of(rows, 4_096)) <= sum(row.length for row in rows) // 4_096 + 2
+
+
 def test_an_empty_corpus_runs_through(spark, no_documents, tmp_path):
     no_documents.write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, LABELS, []).write.parquet(f"{tmp_path}/labels.parquet")

@@ -15,6 +15,7 @@ from tests.llm.test_byte_bpe import library_encoder
 from tests.llm.test_online_packing import sequence_lengths
 from tests.llm.test_packing import sequences_of, sequential_best_fit
 from tests.llm.test_repeated_passages import brute_force_spans
+from tests.llm.test_token_counts import library_counter
 from tests.support import assert_same_rows, run_sql
 
 
@@ -35,10 +36,9 @@ def by_id(df) -> dict:
 
 
 def test_token_counts(spark, data_dir, texts):
-    counted = by_id(queries.token_counts(spark, data_dir))
-    for doc_id, text in texts.items():
-        n_bytes, n_tokens = counted[doc_id]
-        assert len(text.split()) <= n_tokens <= n_bytes + 1 == len(text.encode()) + 1
+    count = library_counter(queries.tokenizer_file(queries.PIECE_MODEL))
+    expected = {doc_id: (len(text.encode()), count(text)) for doc_id, text in texts.items()}
+    assert by_id(queries.token_counts(spark, data_dir)) == expected
 
 
 def test_repeated_passages(spark, data_dir, texts):
@@ -103,16 +103,21 @@ def test_similar_embeddings(spark, data_dir):
     assert by_id(queries.similar_embeddings(spark, data_dir)) == expected
 
 
-def test_packed_sequences(spark, data_dir, texts):
+def plain_pieces(texts) -> Counter:
+    """The pieces of (doc_id, text) pairs, as best-fit packing reports them."""
     tokenizer = Tokenizer.from_file(queries.tokenizer_file(queries.PACKING_TOKENIZER))
-    expected = set()
-    for doc_id, text in texts.items():
+    pieces = Counter()
+    for doc_id, text in texts:
         ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4")
         for piece, start in enumerate(range(0, len(ids), 4_096)):
             part = ids[start : start + 4_096]
-            expected.add((doc_id, piece, start, len(part), zlib.crc32(part)))
+            pieces[doc_id, piece, start, len(part), zlib.crc32(part)] += 1
+    return pieces
+
+
+def test_packed_sequences(spark, data_dir, texts):
     rows = queries.packed_sequences(spark, data_dir).collect()
-    assert sorted(row[:5] for row in rows) == sorted(expected)
+    assert Counter(row[:5] for row in rows) == plain_pieces(texts.items())
     lengths = [row.length for row in rows]
     assert len(sequences_of(rows, 4_096)) <= sequential_best_fit(lengths, 4_096)
 

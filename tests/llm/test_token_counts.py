@@ -1,4 +1,5 @@
 import struct
+from collections.abc import Callable
 from pathlib import Path
 
 import pyarrow as pa
@@ -25,21 +26,27 @@ def library_model(scores: dict[str, float], byte_fallback: bool) -> Unigram:
     return Unigram([("<unk>", 0.0), *BYTE_PIECES, *scores.items()], 0, byte_fallback)
 
 
+def library_counter(model_path: str) -> Callable[[str], int]:
+    """Counts by the unigram model of `tokenizers`, on the ordinary pieces of a SentencePiece file."""
+    model = SentencePieceProcessor(model_file=model_path)
+    scores = {model.id_to_piece(i): model.get_score(i) for i in range(259, len(model))}
+    library = library_model(scores, byte_fallback=True)
+    return lambda text: len(library.tokenize(model.normalize(text)))
+
+
 def counts(counter: UnigramCounter, texts: list[str]) -> list[int]:
     return counter(pa.array(texts, pa.binary())).to_pylist()
 
 
 def test_counts_equal_those_of_the_librarys_unigram_model(spark, model_path):
-    model = SentencePieceProcessor(model_file=model_path)
-    scores = {model.id_to_piece(i): model.get_score(i) for i in range(259, len(model))}
-    library = library_model(scores, byte_fallback=True)
+    count = library_counter(model_path)
     # The library would take the name of a byte piece for that piece.
     rows = [row for row in corpus.awkward_rows() if "<0x41>" not in (row[1] or "")]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
     counted = count_tokens(docs.withColumn("n_tokens", docs.text), model_path).collect()
     assert len(counted) == len(rows)
     for row in counted:
-        assert row.n_tokens == len(library.tokenize(model.normalize(row.text or "")))
+        assert row.n_tokens == count(row.text or "")
     corpus.assert_clashing_columns_survive(counted)
 
 
