@@ -38,6 +38,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut all occurrences of repeated 200-byte strings from the texts, and correct `n_chars`.
 
     Every row stays, even if nothing is left of its text, and rows without a repeat are unchanged.
+    No occurrence is spared, so there are no ties; a repeated row is a further occurrence.
     """
     cut = remove_repeats(set_aside(docs)).withColumn("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
@@ -47,7 +48,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence. An empty text is one token."""
+    """One row per piece of a document, with its place in a sequence. An empty text is one token.
+
+    Equally long pieces rank in the order of the input, and repeated rows each get their pieces.
+    """
     return packing_plan(docs)
 
 
