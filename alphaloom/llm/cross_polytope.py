@@ -1,58 +1,91 @@
 """Cross-polytope hashing of directions (Andoni et al. 2015, "Practical and optimal LSH").
 
 A vector is rotated by random signs and a Hadamard transform, three times. Its hash is the nearest
-signed axis. A table's bucket is named by several such hashes, and a vector also probes the buckets
-in which one or two of them are replaced by the second-nearest axis.
+signed axis. A table's bucket is named by several such hashes, the last of which may have fewer
+axes. A vector also probes the buckets in which one hash is replaced by the second-nearest axis.
+
+One more rotation gives each vector a sketch of four bits per coordinate, which shows its cosine
+with another to about a hundredth.
 """
 
 import math
 from dataclasses import dataclass, replace
-from itertools import combinations
+from statistics import NormalDist
 
 import numpy as np
 
+from alphaloom.errors import SettingError
+
+MAX_TABLES = 2_000
+
 _TRANSFORMS = 3
 _MIN_WIDTH = 64
-_MAX_SUBSTITUTES = 2
-_BUCKETS_PER_VECTOR = 32
-_TRIAL_PAIRS = 4_000
+_MIN_AXES = 4
+_TRIAL_PAIRS = 2_000
+_TRIAL_HASHES = 32
+
+_SKETCH_COORDINATES = 256
+_SKETCH_SEED = 1
+# The step of the best 16-level uniform quantiser of a standard normal value (Max 1960).
+_SKETCH_STEP = 0.3352
 
 
 @dataclass(frozen=True)
 class CrossPolytopes:
     n_tables: int
     n_hashes: int
-    seed: int = 0
+    last_axes: int | None = None
 
     @classmethod
-    def for_recall(
-        cls, n_vectors: int, dimension: int, cosine: float, recall: float
+    def for_fill(
+        cls, sample: np.ndarray, n_vectors: int, cosine: float, fill: float
     ) -> "CrossPolytopes":
-        """Enough hashes to keep strangers apart, and enough tables for `recall` at just `cosine`.
+        """One table in whose buckets a vector finds `fill` strangers or fewer, on average.
 
-        One table's chance has no closed form, so it is measured on random pairs at that angle.
+        That is measured on the sample's pairs below `cosine`, so vectors that share a direction get
+        more hashes. A pair's collisions in many single hashes show its chance in several at once.
         """
-        n_hashes = math.log(_BUCKETS_PER_VECTOR * max(n_vectors, 1), 2 * _width(dimension))
-        one_table = cls(1, math.ceil(n_hashes))
-        left, other = np.random.default_rng(0).normal(size=(2, _TRIAL_PAIRS, _width(dimension)))
-        left = unit(left)
-        aside = unit(other - left * (other * left).sum(axis=1, keepdims=True))
-        right = cosine * left + math.sqrt(1 - cosine**2) * aside
-        ours, theirs = one_table.codes(left)[:, 0], one_table.codes(right)[:, 0]
-        chance = np.clip((reaches(ours, theirs) | reaches(theirs, ours)).mean(), 1e-3, 0.9)
-        return replace(one_table, n_tables=math.ceil(math.log(1 - recall, 1 - chance)))
+        directions = unit(sample)
+        hashes = cls(_TRIAL_HASHES, 1).codes(directions)[:, :, 0, 0].T.copy()
+        collisions = sum((own[:, None] == own).view(np.uint8) for own in hashes)
+        tally = np.bincount(collisions[np.triu(directions @ directions.T < cosine, 1)]).tolist()
+
+        def strangers(n_hashes: int) -> float:
+            n_pairs = sum(n * math.comb(hits, n_hashes) for hits, n in enumerate(tally))
+            return n_vectors * 2 * n_pairs / len(sample) ** 2 / math.comb(_TRIAL_HASHES, n_hashes)
+
+        n_hashes = next((n for n in range(1, _TRIAL_HASHES) if strangers(n) <= fill), _TRIAL_HASHES)
+        without_last, with_last = strangers(n_hashes - 1), strangers(n_hashes)
+        if n_hashes == 1 or not 0 < with_last <= fill:
+            return cls(1, n_hashes)
+        needed = math.log(without_last / fill, without_last / with_last)
+        n_vertices = (2 * _width(sample.shape[1])) ** needed
+        return cls(1, n_hashes, max(_MIN_AXES, math.ceil(n_vertices / 2)))
+
+    def for_recall(self, dimension: int, cosine: float, recall: float) -> "CrossPolytopes":
+        """Enough such tables for `recall` at just `cosine`. Stops if that takes too many.
+
+        A hash's chances have no closed form, so they are measured on random pairs at that angle.
+        """
+        one_table = replace(self, n_tables=1)
+        ours, theirs = (one_table.codes(side)[:, 0] for side in _trial_pairs(dimension, cosine))
+        agree = (ours[..., 0] == theirs[..., 0]).mean(axis=0)
+        probed = (ours == theirs[..., ::-1]).any(axis=-1).mean(axis=0)
+        one_probed = np.where(np.eye(self.n_hashes), probed, agree).prod(axis=1).sum()
+        chance = min(agree.prod() + one_probed, 0.9)
+        if MAX_TABLES * math.log1p(-chance) > math.log1p(-recall):
+            raise SettingError(
+                f"a recall of {recall:g} at a cosine of {cosine:g} needs over {MAX_TABLES} tables "
+                "for these vectors; raise the threshold or slice_rows, or lower the recall"
+            )
+        return replace(self, n_tables=math.ceil(math.log1p(-recall) / math.log1p(-chance)))
 
     def codes(self, vectors: np.ndarray) -> np.ndarray:
         """Per vector, table and hash: the nearest and the second-nearest signed axis."""
-        width = _width(vectors.shape[1])
-        columns = np.pad(vectors.T, ((0, width - vectors.shape[1]), (0, 0))).astype(np.float32)
-        shape = (self.n_tables * self.n_hashes, _TRANSFORMS, width, 1)
-        every = np.arange(len(vectors))
+        random, every = np.random.default_rng(0), np.arange(len(vectors))
         codes = []
-        for rotation in np.random.default_rng(self.seed).choice(np.float32([-1, 1]), shape):
-            rotated = columns
-            for signs in rotation:
-                rotated = hadamard(rotated * signs)
+        for n_axes in ([None] * (self.n_hashes - 1) + [self.last_axes]) * self.n_tables:
+            rotated = _rotated(vectors, random)[:n_axes]
             sizes = np.abs(rotated)
             for _ in range(2):
                 axis = sizes.argmax(axis=0)
@@ -66,12 +99,11 @@ class CrossPolytopes:
         return [
             {
                 "table": table,
-                "is_home": not swapped,
-                "places": [2 * (table * self.n_hashes + h) + (h in swapped) for h in hashes],
+                "is_home": swapped is None,
+                "places": [2 * (table * self.n_hashes + h) + (h == swapped) for h in hashes],
             }
             for table in range(self.n_tables)
-            for n_swapped in range(_MAX_SUBSTITUTES + 1)
-            for swapped in combinations(hashes, n_swapped)
+            for swapped in [None, *hashes]
         ]
 
 
@@ -79,7 +111,30 @@ def reaches(prober: np.ndarray, resident: np.ndarray) -> np.ndarray:
     """Given pairs of codes in one table, whether the one vector visits the other's home bucket."""
     differs = prober[..., 0] != resident[..., 0]
     is_missed = differs & (prober[..., 1] != resident[..., 0])
-    return ~is_missed.any(axis=-1) & (differs.sum(axis=-1) <= _MAX_SUBSTITUTES)
+    return ~is_missed.any(axis=-1) & (differs.sum(axis=-1) <= 1)
+
+
+def sketches(directions: np.ndarray) -> np.ndarray:
+    """Per vector, a row of bytes with two rotated coordinates in each."""
+    rotated = _rotated(directions, np.random.default_rng(_SKETCH_SEED))
+    deviation = len(rotated) ** ((_TRANSFORMS - 1) / 2)
+    levels = rotated[:_SKETCH_COORDINATES] / (deviation * _SKETCH_STEP) + 8
+    high, low = np.split(levels.clip(0, 15).astype(np.uint8), 2)
+    return (high << 4 | low).T
+
+
+def sketched_directions(rows: np.ndarray) -> np.ndarray:
+    """The unit vectors that `sketches` stand for, in single precision."""
+    levels = np.hstack([rows >> 4, rows & 15]) - np.float32(7.5)
+    return levels / np.linalg.norm(levels, axis=1, keepdims=True)
+
+
+def sketch_cutoff(dimension: int, cosine: float, loss: float) -> float:
+    """The cosine between sketches that all but a share `loss` of the pairs at `cosine` reach."""
+    left, right = (sketched_directions(sketches(side)) for side in _trial_pairs(dimension, cosine))
+    # Fisher's transformation makes the errors nearly normal.
+    seen = np.arctanh((left * right).sum(axis=1).clip(max=0.99), dtype=np.float64)
+    return math.tanh(seen.mean() + NormalDist().inv_cdf(loss) * seen.std())
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -99,5 +154,22 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.sqrt(np.einsum("ij,ij->i", scaled, scaled))[:, None]
 
 
+def _rotated(vectors: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """The vectors as columns, after the next rotation that `random` gives."""
+    width = _width(vectors.shape[1])
+    columns = np.zeros((width, len(vectors)), np.float32)
+    columns[: vectors.shape[1]] = vectors.T
+    for signs in random.choice(np.float32([-1, 1]), (_TRANSFORMS, width, 1)):
+        columns = hadamard(columns * signs)
+    return columns
+
+
+def _trial_pairs(dimension: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    left, other = np.random.default_rng(0).normal(size=(2, _TRIAL_PAIRS, _width(dimension)))
+    left = unit(left)
+    aside = unit(other - left * (other * left).sum(axis=1, keepdims=True))
+    return left, cosine * left + math.sqrt(1 - cosine**2) * aside
+
+
 def _width(dimension: int) -> int:
     return max(_MIN_WIDTH, 1 << (dimension - 1).bit_length())

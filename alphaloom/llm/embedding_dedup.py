@@ -1,5 +1,8 @@
 """Near-duplicate embeddings: cross-polytope buckets propose pairs, and exact cosines confirm them.
 
+A vector visits its buckets as an id and a short sketch. Only a visit whose sketch is close to
+another's there fetches its vector, and those are then compared exactly.
+
 No pair leaves a task. Each is counted in the first bucket in which it meets, and a task passes on
 only each vector's count and one link towards its component.
 
@@ -8,10 +11,12 @@ angle of a crowd's centre form a clique, whose pairs are links by the triangle i
 is left of a large bucket is cut into tiles of bounded size.
 """
 
+import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,21 +25,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from alphaloom.errors import SettingError
-from alphaloom.llm.arrays import batch_function, bounded_slices, bounds_of, offsets_of
+from alphaloom.llm.arrays import batch_function, bounds_of, bytes_of, offsets_of
 from alphaloom.llm.components import united, with_leaders
-from alphaloom.llm.cross_polytope import CrossPolytopes, reaches, unit
+from alphaloom.llm.cross_polytope import (
+    CrossPolytopes,
+    reaches,
+    sketch_cutoff,
+    sketched_directions,
+    sketches,
+    unit,
+)
 from alphaloom.llm.rows import constant
 from alphaloom.llm.scratch import Scratch
+from alphaloom.llm.tiles import bucket_slices, in_tiles
 from alphaloom.plans.batches import map_groups, schema_with, to_matrix, to_vectors
 
 THRESHOLD = 0.9
 RECALL = 0.999
-SLICE_ROWS = 256
+SLICE_ROWS = 8_192
 
 _MAX_CLIQUES = 1_024
+_MIN_CLIQUE_ROWS = 64
+_SAMPLE_ROWS = 1_024
 _VALUES_AT_ONCE = 1 << 17
 _PAIRS_AT_ONCE = 1 << 19
+
+# The share of the pairs that may be missed which is allowed to the sketches; the tables get the rest.
+_SKETCH_LOSS = 0.1
+
 _PROBES = "array<struct<table int, is_home boolean, places array<int>>>"
+_TILE = ["dimension", "table", "low", "high", "bucket"]
 
 
 def similar_vector_groups(
@@ -47,33 +67,37 @@ def similar_vector_groups(
 
     A link joins two rows whose `embedding`s have a cosine of at least `threshold`. A pair just at
     the threshold is found with probability `recall`, closer ones more surely, and equal vectors
-    always. Repeated rows link like any equal vectors, and null ids rank last.
+    always. A recall that is out of reach stops the job. Repeated rows link like any equal vectors,
+    and null ids rank last.
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing.
     Nor do vectors of different lengths. `slice_rows` bounds a task's memory.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise SettingError("threshold must lie in (0, 1], and recall in (0, 1)")
-    rows = embeddings.select(
-        F.col("vec_id").alias("rank"), _if_usable(F.col("embedding")).alias("vector")
-    )
+    digest = batch_function(embeddings.sparkSession, lambda: _digests, "binary", _VALUES_AT_ONCE)
+    vector = _usable_or_empty(F.col("embedding")).alias("vector")
+    rows = embeddings.select(F.col("vec_id").alias("rank"), vector)
     with Scratch() as scratch:
-        points = rows.dropna(subset="vector").groupBy("vector").agg(F.count("*").alias("copies"))
+        rows = scratch.store(rows.withColumn("digest", digest("vector")), "vectors")
+        points = (
+            rows.dropna(subset="digest")
+            .groupBy("digest")
+            .agg(F.first("vector").alias("vector"), F.count("*").alias("copies"))
+        )
         points = scratch.store(points.withColumn("node", F.monotonically_increasing_id()), "points")
-        n_points, dimension = points.agg(F.count("*"), F.mode(F.size("vector"), True)).first()
-        hashing = CrossPolytopes.for_recall(n_points, dimension or 1, threshold, recall)
-        search = _Search(hashing, threshold, slice_rows)
+        search = _Search.fitted_to(points, threshold, recall, slice_rows)
         points = scratch.store(search.with_codes(points), "coded-points")
-        points = scratch.store(search.with_cliques(points), "clique-points")
+        points = search.with_cliques(points, scratch)
         found = search.matches(points, scratch).unionByName(_clique_matches(points))
         found = scratch.store(found, "matches")
 
         counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
         counted = points.join(counts, "node", "left").withColumn("n_links", n_links)
-        counted = scratch.store(counted.select("vector", "node", "n_links"), "link-counts")
+        counted = scratch.store(counted.select("digest", "node", "n_links"), "link-counts")
         links = found.where(F.col("root") < F.col("node")).select("node", "root")
-        grouped = with_leaders(rows.join(counted, "vector", "left").drop("vector"), links)
+        grouped = with_leaders(rows.join(counted, "digest", "left").drop("digest", "vector"), links)
     return grouped.select(
         F.col("rank").alias("vec_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -81,9 +105,23 @@ def similar_vector_groups(
     )
 
 
-def _if_usable(vector: Column) -> Column:
+def _usable_or_empty(vector: Column) -> Column:
     is_finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
-    return F.when(is_finite & F.exists(vector, lambda x: x != 0), vector)
+    return F.when(is_finite & F.exists(vector, lambda x: x != 0), vector).otherwise(F.array())
+
+
+def _digests(vectors: pa.Array) -> pa.Array:
+    """A name for each vector that is not empty."""
+    values, bounds = _values(vectors)
+    names = (
+        hashlib.blake2b(values[first:stop], digest_size=16).digest() if first < stop else None
+        for first, stop in pairwise(bounds.tolist())
+    )
+    return pa.array(names, pa.binary())
+
+
+def _values(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return np.asarray(vectors.flatten()), bounds_of(np.diff(offsets_of(vectors)))
 
 
 def _clique_matches(points: DataFrame) -> DataFrame:
@@ -106,37 +144,60 @@ def _by_dimension(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 class _Search:
     hashing: CrossPolytopes
     threshold: float
+    sketch_threshold: float
     slice_rows: int
 
+    @classmethod
+    def fitted_to(
+        cls, points: DataFrame, threshold: float, recall: float, slice_rows: int
+    ) -> "_Search":
+        """Buckets that mostly fit a slice, by a bounded sample. The recall does not rest on it."""
+        size = F.size("vector")
+        n_points, usual, longest = points.agg(F.count("*"), F.mode(size, True), F.max(size)).first()
+        table = CrossPolytopes(1, 1)
+        stride = F.lit(max(1, n_points // _SAMPLE_ROWS))
+        drawn = points.where((size == usual) & (F.pmod(F.xxhash64("digest"), stride) == 0))
+        if sample := drawn.select("vector").limit(4 * _SAMPLE_ROWS).toArrow()["vector"]:
+            table = CrossPolytopes.for_fill(to_matrix(sample), n_points, threshold, slice_rows / 4)
+        dimension, loss = longest or 1, _SKETCH_LOSS * (1 - recall)
+        hashing = table.for_recall(dimension, threshold, recall + loss)
+        return cls(hashing, threshold, sketch_cutoff(dimension, threshold, loss), slice_rows)
+
     def with_codes(self, points: DataFrame) -> DataFrame:
-        spark = points.sparkSession
-        code = batch_function(spark, lambda: self._codes, "array<int>", _VALUES_AT_ONCE)
-        return points.withColumn("codes", code("vector"))
+        columns = "codes array<int>, sketch binary"
+        code = batch_function(points.sparkSession, lambda: self._codes, columns, _VALUES_AT_ONCE)
+        return points.withColumn("coded", code("vector")).select(*points.columns, "coded.*")
 
     def _codes(self, vectors: pa.Array) -> pa.Array:
         codes = np.empty((len(vectors), self.hashing.n_tables, self.hashing.n_hashes, 2), np.int32)
+        sketched = np.empty(len(vectors), object)
         for rows, directions in _by_dimension(vectors):
             codes[rows] = self.hashing.codes(directions)
-        return to_vectors(codes)
+            sketched[rows] = [sketch.tobytes() for sketch in sketches(directions)]
+        fields = [to_vectors(codes), pa.array(sketched, pa.binary())]
+        return pa.StructArray.from_arrays(fields, ["codes", "sketch"])
 
-    def with_cliques(self, points: DataFrame) -> DataFrame:
-        """Add `clique` to the points around a member of each of the first table's largest buckets.
+    def with_cliques(self, points: DataFrame, scratch: Scratch) -> DataFrame:
+        """Add `clique` to the points around one of many that share their homes in two tables.
 
         That only saves work: pairs outside a clique are all left to the tiles.
         """
-        home = F.array(*(F.col("codes")[place] for place in self.hashing.probes()[0]["places"]))
+        homes = [probe["places"] for probe in self.hashing.probes() if probe["is_home"]]
+        home = F.array(*(F.col("codes")[place] for places in homes[:2] for place in places))
         crowds = (
             points.groupBy(home.alias("home"))
             .agg(F.count("*").alias("n"), F.min("node").alias("node"))
-            .where(F.col("n") > self.slice_rows // 4)
+            .where(F.col("n") > min(_MIN_CLIQUE_ROWS, self.slice_rows // 4))
             .orderBy(F.desc("n"), "home")
             .limit(_MAX_CLIQUES)
         )
         centres = points.join(F.broadcast(crowds), "node").select("n", "vector").toArrow()
+        if not centres:
+            return points.withColumn("clique", F.lit(None).cast("int"))
         centres = centres.sort_by([("n", "descending")])["vector"].combine_chunks()
         nearby = partial(self._cliques, centres=centres)
         clique = batch_function(points.sparkSession, lambda: nearby, "int", _VALUES_AT_ONCE)
-        return points.withColumn("clique", clique("vector"))
+        return scratch.store(points.withColumn("clique", clique("vector")), "clique-points")
 
     def _cliques(self, vectors: pa.Array, centres: pa.Array) -> pa.Array:
         half_angle_cosine = math.sqrt((1 + self.threshold) / 2) + 1e-12
@@ -150,86 +211,83 @@ class _Search:
 
     def matches(self, points: DataFrame, scratch: Scratch) -> DataFrame:
         """Rows (node, root, n_links) for the pairs outside cliques. A node may have several."""
-        tiles = self._tiles(self._visits(points, scratch), points, scratch)
-        schema = schema_with(tiles, ["node"], root=LongType(), n_links=LongType())
-        tile = ["dimension", "table", "low", "high", "bucket"]
-        return map_groups(tiles, tile, self._verify, schema)
+        visits = self._visits(points, scratch)
+        screened = map_groups(visits, _TILE, self._screen, visits.drop("sketch").schema)
+        vectors = points.select("node", "vector", "codes", "copies")
+        fetched = scratch.store(screened, "close-visits").join(vectors, "node")
+        schema = schema_with(points, ["node"], root=LongType(), n_links=LongType())
+        return map_groups(fetched, _TILE, self._verify, schema)
 
     def _visits(self, points: DataFrame, scratch: Scratch) -> DataFrame:
-        """The visits that meet somebody, and whether each `is_inside` the bucket's main clique."""
+        """Each point's sketch in each bucket that it probes, once for each of its tiles there."""
         vertices = [F.col("codes")[F.col("places")[h]] for h in range(self.hashing.n_hashes)]
-        bucket = F.xxhash64("table", *vertices).alias("bucket")
-        visits = points.select("*", F.inline(constant(self.hashing.probes(), _PROBES)))
-        visits = visits.select("node", "clique", "table", "is_home", bucket)
-        has_meeting = ((F.count("*") > 1) & F.bool_or("is_home")).alias("has_meeting")
-        meetings = visits.groupBy("bucket").agg(has_meeting, F.min("clique").alias("main"))
-        meetings = scratch.store(meetings.where("has_meeting").drop("has_meeting"), "meetings")
-        is_inside = F.coalesce(F.col("clique") == F.col("main"), F.lit(False))
-        visits = visits.join(meetings, "bucket").withColumn("is_inside", is_inside)
-        return scratch.store(visits.drop("clique", "main"), "visits")
-
-    def _tiles(self, visits: DataFrame, points: DataFrame, scratch: Scratch) -> DataFrame:
-        """The visitors of each bucket in slices, and every two slices (`low`, `high`) as a tile.
-
-        Only now do the vectors join them. The members of the main clique have slices of their own,
-        which need not meet each other.
-        """
-        n_outer, n_inner, is_inside = F.col("n_outer"), F.col("n_inner"), F.col("is_inside")
-        slices = visits.groupBy("bucket").agg(
-            F.ceil(F.count_if(~is_inside) / self.slice_rows).alias("n_outer"),
-            F.ceil(F.count_if(is_inside) / self.slice_rows).alias("n_inner"),
-        )
-        slices = scratch.store(slices.where(n_outer > 0), "slices")
-        lot = F.xxhash64("node")
-        own = F.when(is_inside, n_outer + F.pmod(lot, n_inner)).otherwise(F.pmod(lot, n_outer))
-        n_partners = F.when(is_inside, n_outer).otherwise(n_outer + n_inner)
-        partner = F.explode(F.sequence(F.lit(0), n_partners - 1))
-        return (
-            visits.join(slices, "bucket")
-            .join(points, "node")
-            .select("*", own.alias("slice"), partner.alias("partner"))
-            .select(
-                *points.columns,
-                *("bucket", "table", "is_home", "slice"),
-                F.size("vector").alias("dimension"),
-                F.least("slice", "partner").alias("low"),
-                F.greatest("slice", "partner").alias("high"),
-            )
+        visits = points.select("*", F.inline(constant(self.hashing.probes(), _PROBES))).select(
+            *("node", "clique", "sketch", "table", "is_home"),
+            F.size("vector").alias("dimension"),
+            F.xxhash64("table", *vertices).alias("bucket"),
         )
+        crowded = bucket_slices(visits, "clique", self.slice_rows)
+        crowded = scratch.store(crowded.where(F.col("n_rows") > self.slice_rows), "slices")
+        if crowded.isEmpty():
+            return visits.withColumns(dict.fromkeys(["slice", "low", "high"], F.lit(0)))
+        sliced = visits.join(crowded, "bucket", "left").fillna({"n_inner": 0, "n_outer": 1})
+        return in_tiles(sliced, F.col("clique"))
+
+    def _screen(self, visits: pa.Table, tile_rows: np.ndarray) -> pa.Table:
+        """The visits that belong to any pair of close sketches."""
+        rows = bytes_of(visits["sketch"].combine_chunks())
+        is_close = np.zeros(len(visits), bool)
+        for pairs in _pairs(visits, tile_rows, rows, sketched_directions, self.sketch_threshold):
+            is_close[pairs] = True
+        return visits.drop_columns("sketch").filter(is_close)
 
     def _verify(self, visits: pa.Table, tile_rows: np.ndarray) -> pa.Table:
         nodes, node = np.unique(visits["node"], return_inverse=True)
-        copies, slices, table = (np.asarray(visits[name]) for name in ("copies", "slice", "table"))
-        is_one_slice = np.asarray(visits["low"]) == np.asarray(visits["high"])
-        clique = np.where(visits["clique"].is_valid(), visits["clique"].fill_null(0), -1 - node)
+        copies, table = np.asarray(visits["copies"]), np.asarray(visits["table"])
         codes = to_matrix(visits["codes"]).reshape(len(visits), self.hashing.n_tables, -1, 2)
+        rows = _values(visits["vector"].combine_chunks())
 
         roots, n_links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-        for pairs in self._close_pairs(visits, tile_rows):
-            prober, resident = pairs
-            is_due = is_one_slice[prober] | (slices[prober] != slices[resident])
-            pairs = pairs[:, is_due & (clique[prober] != clique[resident])]
+        for pairs in _pairs(visits, tile_rows, rows, unit, self.threshold):
             pairs = _first_meetings(pairs, codes, table, node)
             np.add.at(n_links, node[pairs], copies[pairs[::-1]])
             roots = united(roots, *node[pairs])
         found = pa.table({"node": nodes, "root": nodes[roots], "n_links": n_links})
         return found.filter(n_links > 0)
 
-    def _close_pairs(self, visits: pa.Table, tile_rows: np.ndarray) -> Iterator[np.ndarray]:
-        """A tile's visitors and residents in pairs that reach the threshold, in bounded lots."""
-        vectors = visits["vector"].combine_chunks()
-        values, starts = np.asarray(vectors.flatten()), bounds_of(np.diff(offsets_of(vectors)))
-        is_home = np.asarray(visits["is_home"])
-        bounds = np.append(tile_rows, len(visits))
-        for tiles in bounded_slices(np.diff(bounds) ** 2, _PAIRS_AT_ONCE):
-            probers, residents = [], []
-            for first, stop in zip(bounds[:-1][tiles], bounds[1:][tiles]):
-                directions = unit(values[starts[first] : starts[stop]].reshape(stop - first, -1))
-                homes = np.flatnonzero(is_home[first:stop])
-                prober, home = np.nonzero(directions @ directions[homes].T >= self.threshold)
-                probers.append(first + prober)
-                residents.append(first + homes[home])
-            yield np.stack([np.concatenate(probers), np.concatenate(residents)])
+
+def _pairs(
+    visits: pa.Table,
+    tile_rows: np.ndarray,
+    rows: tuple[np.ndarray, np.ndarray],
+    to_directions: Callable[[np.ndarray], np.ndarray],
+    cosine: float,
+) -> Iterator[np.ndarray]:
+    """Each tile's visitors and residents in the pairs that reach a cosine, in bounded lots.
+
+    `rows` has the visits' numbers end to end, and their bounds. Pairs within a clique are left out,
+    and so are those within a slice, unless the tile is that slice alone.
+    """
+    values, starts = rows
+    is_home, alone = np.asarray(visits["is_home"]), -1 - np.arange(len(visits))
+    clique = np.where(visits["clique"].is_valid(), visits["clique"].fill_null(0), alone)
+    side = np.where(np.asarray(visits["low"]) < np.asarray(visits["high"]), visits["slice"], alone)
+    lot, n_pairs = [], 0
+    for first, stop in pairwise([*tile_rows.tolist(), len(visits)]):
+        directions = to_directions(values[starts[first] : starts[stop]].reshape(stop - first, -1))
+        homes = np.flatnonzero(is_home[first:stop])
+        residents, step = directions[homes].T, _PAIRS_AT_ONCE // max(len(homes), 1) + 1
+        for skipped in range(0, stop - first, step):
+            close = np.flatnonzero(directions[skipped : skipped + step] @ residents >= cosine)
+            prober, home = np.divmod(close, len(homes))
+            pairs = first + np.stack([skipped + prober, homes[home]])
+            lot.append(pairs[:, np.not_equal(*clique[pairs]) & np.not_equal(*side[pairs])])
+            n_pairs += lot[-1].shape[1]
+            if n_pairs >= _PAIRS_AT_ONCE:
+                yield np.hstack(lot)
+                lot, n_pairs = [], 0
+    if lot:
+        yield np.hstack(lot)
 
 
 def _first_meetings(

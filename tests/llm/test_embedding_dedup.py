@@ -1,10 +1,13 @@
 import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pytest import approx
 
+from alphaloom.errors import SettingError
+from alphaloom.llm import cross_polytope, embedding_dedup, queries
 from alphaloom.llm.cross_polytope import CrossPolytopes, hadamard, reaches, unit
 from alphaloom.llm.embedding_dedup import similar_vector_groups
 from tests.llm import corpus
@@ -39,12 +42,54 @@ def test_the_fast_transform_is_the_hadamard_matrix():
 def test_recall_at_the_threshold_holds_at_any_size(n_vectors, dimension):
     rng = np.random.default_rng(7)
     left = unit(rng.normal(size=(500, dimension)))
-    hashing = CrossPolytopes.for_recall(n_vectors, dimension, 0.9, 0.99)
+    hashing = CrossPolytopes.for_fill(left, n_vectors, 0.9, 1 / 32).for_recall(dimension, 0.9, 0.99)
     ours, theirs = hashing.codes(left), hashing.codes(at_cosine(rng, left, 0.9))
     assert (reaches(ours, theirs) | reaches(theirs, ours)).any(axis=1).mean() >= 0.97
     assert reaches(ours, theirs[::-1]).any(axis=1).mean() <= 0.02
 
 
+@pytest.mark.parametrize("common", [0, 8, 12])
+def test_buckets_hold_the_chosen_number_of_strangers(common):
+    vectors = unit(np.random.default_rng(2).normal(size=(40_000, 64)) + common * np.eye(64)[0])
+    table = CrossPolytopes.for_fill(vectors[:1_000], len(vectors), 0.9, 50)
+    homes = replace(table, n_tables=12).codes(vectors)[..., 0] @ 128 ** np.arange(table.n_hashes)
+    fills = [(np.unique_counts(home).counts ** 2).sum() / len(home) - 1 for home in homes.T]
+    assert 10 < np.mean(fills) < 100
+
+
+def test_a_recall_that_is_out_of_reach_is_refused():
+    with pytest.raises(SettingError, match="recall"):
+        CrossPolytopes(1, 4).for_recall(64, 0.3, 0.9)
+
+
+@pytest.mark.parametrize("dimension", [3, 64, 700])
+def test_sketches_let_close_pairs_pass_and_stop_distant_ones(dimension):
+    rng = np.random.default_rng(3)
+    left = rng.normal(size=(2_000, dimension))
+    sides = unit(left), at_cosine(rng, left, 0.9), at_cosine(rng, left, 0.75)
+    sketches = map(cross_polytope.sketches, sides)
+    own, close, distant = map(cross_polytope.sketched_directions, sketches)
+    cutoff = cross_polytope.sketch_cutoff(dimension, 0.9, 1e-4)
+    assert ((own * close).sum(axis=1) >= cutoff).mean() >= 0.998
+    assert ((own * distant).sum(axis=1) >= cutoff).mean() <= 0.002
+
+
+@pytest.mark.parametrize("common", [0, 12])
+def test_the_query_finds_planted_pairs_and_fetches_few_vectors(spark, tmp_path, monkeypatch, common):
+    rng = np.random.default_rng(4)
+    vectors = unit(rng.normal(size=(4_000, 64)) + common * np.eye(64)[0])
+    vectors = np.vstack([vectors, at_cosine(rng, vectors[:200], 0.9001)])
+    table = frame(spark, VECTORS, list(enumerate(vectors.tolist())))
+    table.write.parquet(f"{tmp_path}/embeddings.parquet")
+    shuffled = corpus.count_grouped_rows(monkeypatch, embedding_dedup)
+    rows = sorted(queries.similar_embeddings(spark, str(tmp_path)).collect())
+
+    n_links, expected = ([row[1] for row in some] for some in (rows, brute_force(vectors)))
+    assert np.less_equal(n_links, expected).all() and sum(n_links) >= 0.99 * sum(expected) > 395
+    n_sketches, n_vectors = shuffled
+    assert n_sketches <= 16 * len(vectors) and n_vectors < n_sketches / 5
+
+
 def test_no_pair_below_the_threshold_links_and_nearly_all_above_do(spark):
     rng = np.random.default_rng(0)
     above, below = rng.normal(size=(2, 500, 64))
