@@ -31,13 +31,13 @@ class Scratch:
         for folder in self._folders:
             folder.file_system.delete(folder.hadoop_path, True)
 
-    def store(self, df: DataFrame, label: str) -> DataFrame:
+    def store(self, df: DataFrame, label: str, options: dict | None = None) -> DataFrame:
         folder = Folder(df.sparkSession, scratch_path(df.sparkSession, label))
         self._folders.append(folder)
-        return _written(df, folder.path)
+        return _written(df, folder.path, options)
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
+def _written(df: DataFrame, path: str, options: dict | None = None) -> DataFrame:
     with configured(df.sparkSession, _RELEASE_SHUFFLES):
-        df.write.parquet(path)
+        df.write.options(**options or {}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -21,7 +21,10 @@ from alphaloom.llm.sorting import range_sorted
 
 # One look-up fetches about so many groups around each of so many expected cuts.
 _GROUPS_AROUND_CUT = 128
-_CUTS_AHEAD = 256
+_CUTS_AHEAD = 64
+
+# Parquet skips the pages of a sorted table that lie outside the ranges asked for.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 4 * _GROUPS_AROUND_CUT}
 
 
 def assign_shards(
@@ -64,7 +67,8 @@ def assign_shards(
         .select((F.col("stop") - F.col("size")).alias("start"), "stop", "rank")
     )
     with Scratch() as scratch:
-        line = _Line(scratch.store(groups, "groups"), size_bounds[-1], row_bounds[-1])
+        groups = scratch.store(groups.orderBy("start"), "groups", _SMALL_PAGES)
+        line = _Line(groups, size_bounds[-1], row_bounds[-1])
         first_rows = _first_rows(line, n_shards, _least_capacity(line, n_shards))
 
     # Each range of the sort is told its first shard and the few cuts that fall within it.
@@ -82,6 +86,7 @@ def write_shards(sharded: DataFrame, out_dir: str) -> None:
     """Write the result of `assign_shards` to a new folder, with a subfolder for each filled shard.
 
     Many tasks share a large shard. Its files, read in the order of their names, follow `slot`.
+    Rows are written as they are, nulls and repeats included. An empty table gives no subfolder.
     """
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(out_dir)
@@ -116,9 +121,12 @@ class _Line:
             self._fetch(position, max(stride, 2 * self._reach))
 
     def _fetch(self, position: int, stride: int) -> None:
-        first = F.ceil((F.col("start") - position - self._reach) / stride)
-        last = F.floor((F.col("stop") - position + self._reach) / stride)
-        is_near = (first <= last) & (first <= _CUTS_AHEAD) & (last >= -_CUTS_AHEAD)
+        expected = range(position - _CUTS_AHEAD * stride, position + _CUTS_AHEAD * stride, stride)
+        is_near = " OR ".join(
+            f"start <= {cut + self._reach} AND stop > {cut - self._reach}"
+            for cut in expected
+            if -self._reach < cut < self.length + self._reach
+        )
         distance = F.greatest(F.col("start") - position, position + 1 - F.col("stop"))
         nearest = self._groups.where(is_near).orderBy(distance)
         rows = nearest.limit(4 * _CUTS_AHEAD * _GROUPS_AROUND_CUT).collect()

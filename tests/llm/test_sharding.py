@@ -69,6 +69,28 @@ def test_nulls_and_repeated_rows_get_slots_of_their_own(spark, n_shards):
     assert_minimax(sharded(spark, rows, n_shards), rows, n_shards)
 
 
+def test_the_search_for_cuts_reads_little_of_the_table(spark):
+    # One large group among small ones makes the binary search long.
+    rows = spark.range(100_000).withColumn("size", F.expr("if(id = 30000, 90000, 1 + id % 19)"))
+    spark.sparkContext.setJobGroup("sharding", "rows read")
+    assign_shards(rows, 8, F.col("size"), F.col("id"), F.col("id"))
+    spark.sparkContext.setJobGroup("other", "")
+    tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("sharding"))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    n_read = sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    assert 100_000 < n_read < 800_000
+
+
+def test_awkward_and_empty_shards_are_written_as_they_are(spark, tmp_path):
+    schema, rows = "text string, slot long, shard int", [(None, 0, 0), ("a", 1, 0), ("a", 1, 0)]
+    write_shards(frame(spark, schema, rows), f"{tmp_path}/some")
+    assert Counter(map(tuple, spark.read.parquet(f"{tmp_path}/some").collect())) == Counter(rows)
+    write_shards(frame(spark, schema, []), f"{tmp_path}/none")
+    assert not list(tmp_path.glob("none/shard=*"))
+
+
 def test_an_empty_table_has_no_shards(spark):
     assert sharded(spark, [], 8) == []
 
