@@ -1,18 +1,26 @@
 """Exact deduplication as a stream over arriving Parquet files, with state that never expires.
 
-RocksDB keeps one entry for each digest: the number of its rows, and the id and the place (file and
-row) of the one that stays. No text enters the state. A digest with several rows is a hit, and each
-of its rows is compared byte for byte with the text at that place.
+Each file is read and hashed once, into a ledger of its rows' digests, ids and places (file and
+row). The ledger streams on into RocksDB, which keeps one entry for each digest: the number of its
+rows, the row that stays, and its witness, the row that came first. No text enters the state.
+
+A digest with several rows is a hit, and each of its rows is compared byte for byte with the text at
+the witness's place, once. The places are sent to their files, so no other text is shuffled and no
+other file is opened again.
 
 A very common text is counted map-side, and its rows only meet in joins of plain tables, which
-adaptive execution splits. Rows that a bitmap of the hits clears are never shuffled. Nothing here
-runs Python on the executors.
+adaptive execution splits. Nothing here runs Python on the executors.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from alphaloom.llm.rows import text_bytes, unwrapped, wrapped
+from alphaloom.llm.lots import LOT_ROWS, rows_at, rows_elsewhere
+from alphaloom.llm.rows import named, text_bytes, unwrapped
 from alphaloom.llm.scratch import Scratch, store
 from alphaloom.plans.workspace import temporary_path
 from alphaloom.session import DISK_BACKED_STATE, configured
@@ -20,7 +28,7 @@ from alphaloom.sources.folders import Folder, read_partitions
 
 DIGEST_BYTES = 32
 
-_FILTER_WORDS = 1 << 20
+_PLACE = ["file", "row"]
 
 # Spark would skip a file that arrives with a time a week before that of the newest one.
 _ANY_FILE_AGE = "36500d"
@@ -29,45 +37,83 @@ _ANY_FILE_AGE = "36500d"
 _CLOSE_STORES = "spark.sql.streaming.stateStore.unloadOnCommit"
 
 
-def mark_copies_in_files(
+def find_copies(
     spark: SparkSession,
     source_path: str,
     state_dir: str,
     files_per_batch: int | None = None,
     digest_bytes: int = DIGEST_BYTES,
+    lot_rows: int = LOT_ROWS,
 ) -> DataFrame:
     """Update the state in `state_dir` with the files at `source_path`, and judge all their rows.
 
-    Adds `keep_id` (the largest `doc_id` among the rows with the same `text`), their number
-    `group_size`, `kept` and `text_sha256`. A later call streams only files that are new, and a call
-    after a failure resumes. Files must not change once they have arrived.
+    Per row: `doc_id`, its `file` and `row`, `keep_id` (the largest `doc_id` among the rows with the
+    same `text`), their number `group_size`, `kept` and `text_sha256`.
+
+    A later call reads only the new files and the old rows that they hit, and a call after a failure
+    resumes. Files must not change once they have arrived.
 
     A null text equals an empty one, and texts may be of any length. Null ids rank lowest. Of rows
     with the same id and text, the last in file order is `kept`, so each text stays exactly once.
-    Fewer `digest_bytes` make the state smaller and hits more frequent, and change no result.
+    Fewer `digest_bytes` make the state smaller and hits more frequent, and `lot_rows` bounds the
+    places that are broadcast at once. Neither changes a result.
     """
-    schema = spark.read.parquet(source_path).schema
-    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    arrivals = reader.parquet(Folder(spark, source_path).as_pattern())
-    with configured(spark, {_CLOSE_STORES: not files_per_batch}):
-        hits = _catch_up(_located(arrivals, digest_bytes), Folder(spark, state_dir))
-    rows = _located(spark.read.schema(schema).parquet(source_path), digest_bytes)
+    folder, docs = Folder(spark, state_dir), spark.read.parquet(source_path)
+    strays = folder / "strays"
+    call = len(strays.data_names())
+
+    arrivals = _arrivals(Folder(spark, source_path), docs.schema, files_per_batch)
+    sha256 = F.unhex(F.sha2(text_bytes(), 256))
+    entries = _located(arrivals, id=F.col("doc_id"), sha256=sha256, call=F.lit(call))
+    ledger = folder / "ledger"
+    _run(entries.writeStream.option("path", ledger.path), folder / "ledger-checkpoint")
+
+    digest = {"digest": F.substring("sha256", 1, digest_bytes)}
+    with configured(spark, DISK_BACKED_STATE | {_CLOSE_STORES: not files_per_batch}):
+        hits = _hits(_arrivals(ledger, entries.schema, files_per_batch).withColumns(digest), folder)
+    entries = spark.read.schema(entries.schema).parquet(ledger.path).withColumns(digest)
     with Scratch() as scratch:
-        hits = scratch.store(hits, "hits")
-        cleared, suspects = _split_by_bitmap(rows, hits)
-        suspects = store(suspects.join(hits, "digest", "left"), "suspects")
+        entries = store(entries.join(scratch.store(hits, "hits"), "digest", "left"), "entries")
+        unchecked = entries.where((F.col("call") == call) & F.col("witness").isNotNull())
+        found = _false_hits(_located(docs, bytes=text_bytes()), unchecked, lot_rows, scratch)
+        # The renaming completes the call. Until then, another one takes over its number and rows.
+        attempt = f"_{uuid.uuid4().hex}"
+        found.write.parquet((strays / attempt).path)
+        strays.rename(attempt, f"call-{call}")
+
+    paths = [(strays / name).path for name in strays.data_names()]
+    judged = _regrouped(entries, spark.read.schema(found.schema).parquet(*paths))
+    keeper = F.coalesce("group.keeper", _identity())
+    return judged.select(
+        F.col("id").alias("doc_id"),
+        *_PLACE,
+        keeper["id"].alias("keep_id"),
+        F.coalesce("group.n_rows", F.lit(1)).alias("group_size"),
+        (keeper == _identity()).alias("kept"),
+        F.lower(F.hex("sha256")).alias("text_sha256"),
+    )
+
 
-    judged = _verified(suspects).select(*rows.columns, "group")
-    alone = F.struct(F.col("identity").alias("keeper"), F.lit(1).cast("long").alias("n_rows"))
-    group = F.coalesce("group", alone)
+def mark_copies_in_files(
+    spark: SparkSession,
+    source_path: str,
+    state_dir: str,
+    files_per_batch: int | None = None,
+    digest_bytes: int = DIGEST_BYTES,
+    lot_rows: int = LOT_ROWS,
+) -> DataFrame:
+    """The files' rows, with `keep_id`, `group_size`, `kept` and `text_sha256` from `find_copies`."""
+    rows = _located(spark.read.parquet(source_path), columns=F.struct("*"))
+    verdicts = find_copies(spark, source_path, state_dir, files_per_batch, digest_bytes, lot_rows)
+    copies = verdicts.where(F.col("group_size") > 1).drop("doc_id", "text_sha256")
+    marked = store(rows_at(rows, copies, lot_rows).join(copies, _PLACE, "left"), "copies")
+    marked = marked.unionByName(rows_elsewhere(rows, copies, lot_rows), allowMissingColumns=True)
     return unwrapped(
-        judged.union(cleared.withColumn("group", F.lit(None))),
-        keep_id=group["keeper"]["id"],
-        group_size=group["n_rows"],
-        kept=group["keeper"] == F.col("identity"),
-        text_sha256=F.lower(F.hex("sha256")),
+        marked.drop(*_PLACE).withColumnRenamed("columns", "row"),
+        keep_id=F.coalesce("keep_id", "row.doc_id"),
+        group_size=F.coalesce("group_size", F.lit(1)),
+        kept=F.coalesce("kept", F.lit(True)),
+        text_sha256=F.sha2(text_bytes("row.text"), 256),
     )
 
 
@@ -78,75 +124,75 @@ def mark_copies(docs: DataFrame) -> DataFrame:
     return mark_copies_in_files(docs.sparkSession, f"{folder}/arrivals", f"{folder}/state")
 
 
-def _located(docs: DataFrame, digest_bytes: int) -> DataFrame:
-    """Rows with their `digest`, and an `identity` of id, file and row that also ranks them."""
+def _arrivals(source: Folder, schema: StructType, files_per_batch: int | None) -> DataFrame:
+    reader = source.spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source.as_pattern())
+
+
+def _run(writer: DataStreamWriter, checkpoint: Folder) -> None:
+    """Run a stream until it has seen all files."""
+    writer.trigger(availableNow=True).start(checkpointLocation=checkpoint.path).awaitTermination()
+
+
+def _located(docs: DataFrame, **columns: Column) -> DataFrame:
+    """Some columns of a plain scan, and each row's place."""
     origin = docs.metadataColumn("_metadata")
     # Streams and batch reads spell the scheme of the same path differently.
     file = F.regexp_replace(origin["file_path"], "^[^/]*/+", "")
-    identity = F.struct(
-        F.col("doc_id").alias("id"), file.alias("file"), origin["row_index"].alias("row")
-    )
-    sha256 = F.unhex(F.sha2(text_bytes(), 256))
-    rows = wrapped(docs, identity=identity, sha256=sha256)
-    return rows.withColumn("digest", F.substring("sha256", 1, digest_bytes))
+    return docs.select(file.alias("file"), origin["row_index"].alias("row"), *named(columns))
+
 
+def _identity() -> Column:
+    """A row's id and place, which also rank it."""
+    return F.struct("id", *_PLACE)
 
-def _entry() -> list[Column]:
-    return [F.max("identity").alias("keeper"), F.count("*").alias("n_rows")]
 
+def _group() -> Column:
+    return F.struct(F.count("*").alias("n_rows"), F.max(_identity()).alias("keeper"))
 
-def _catch_up(arrivals: DataFrame, folder: Folder) -> DataFrame:
-    """Run the stream until it has seen all files, and return the state's entries that have hits.
 
-    Each batch logs the hits that it changed. An entry only ever grows, so a replay does no harm.
+def _hits(entries: DataFrame, folder: Folder) -> DataFrame:
+    """Take new entries into the state, and return its hits: `digest`, `group` and `witness`.
+
+    Each batch logs the hits that it changed. A group only ever grows, so a replay does no harm.
     """
-    hits = arrivals.groupBy("digest").agg(*_entry()).where(F.col("n_rows") > 1)
+    witness = F.min(F.struct("call", *_PLACE)).alias("witness")
+    hits = entries.groupBy("digest").agg(_group().alias("group"), witness)
     log = folder / "hits"
 
     def record(changed: DataFrame, _: int) -> None:
-        changed.write.mode("append").parquet(log.path)
-
-    with configured(folder.spark, DISK_BACKED_STATE):
-        stream = (
-            hits.writeStream.outputMode("update")
-            .foreachBatch(record)
-            .trigger(availableNow=True)
-            .start(checkpointLocation=(folder / "checkpoint").path)
-        )
-        stream.awaitTermination()
+        changed.where(F.col("group.n_rows") > 1).write.mode("append").parquet(log.path)
+
+    _run(hits.writeStream.outputMode("update").foreachBatch(record), folder / "checkpoint")
     logged = read_partitions(log, [log.path] if log.exists() else [], hits.schema)
-    return logged.groupBy("digest").agg(*(F.max(name).alias(name) for name in ("keeper", "n_rows")))
+    return logged.groupBy("digest").agg(
+        F.max("group").alias("group"), F.min("witness").alias("witness")
+    )
 
 
-def _split_by_bitmap(rows: DataFrame, hits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that surely have no hit, and the others. The bitmap has `_FILTER_WORDS` at most."""
-    word = F.pmod(F.shiftright(F.xxhash64("digest"), 6), F.lit(_FILTER_WORDS))
-    bit = F.expr("shiftleft(1L, int(xxhash64(digest) & 63))")
-    bitmap = store(hits.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")), "hit-bitmap")
-    marked = rows.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
-    is_clear = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) == 0
-    return marked.where(is_clear).select(rows.columns), marked.where(~is_clear).select(rows.columns)
+def _false_hits(texts: DataFrame, hits: DataFrame, lot_rows: int, scratch: Scratch) -> DataFrame:
+    """Those of some hit rows that share their witness's digest, but not its `bytes`."""
+    witness_place = [F.col("witness")[name].alias(name) for name in _PLACE]
+    others = hits.where(F.struct(*witness_place) != F.struct(*_PLACE))
+    places = others.select(_PLACE).union(others.select(witness_place).distinct())
+    texts = scratch.store(rows_at(texts, scratch.store(places, "places"), lot_rows), "hit-texts")
+    own = others.select("digest", *_PLACE, F.struct(*witness_place).alias("original"))
+    originals = texts.select(F.struct(*_PLACE), "bytes").toDF("original", "original_bytes")
+    compared = own.join(texts, _PLACE).join(originals, "original")
+    return compared.where("bytes != original_bytes").select("digest", *_PLACE, "bytes")
 
 
-def _verified(suspects: DataFrame) -> DataFrame:
-    """Add `group`: the `keeper` and `n_rows` of the rows with equal bytes; null without a hit."""
+def _regrouped(entries: DataFrame, strays: DataFrame) -> DataFrame:
+    """The entries, with the `group` of each digest that has strays divided by their bytes."""
+    if strays.isEmpty():
+        return entries
     with Scratch() as scratch:
-        strays = scratch.store(_false_hits(suspects), "false-hits")
-        n_strays = strays.groupBy("digest").agg(F.count("*").alias("n_strays"))
-        n_strays = store(n_strays, "stray-counts")
-        by_text = strays.groupBy("bytes").agg(F.struct(*_entry()).alias("own_group"))
-        own_groups = strays.join(scratch.store(by_text, "stray-groups"), "bytes")
-        own_groups = store(own_groups.select("identity", "own_group"), "stray-rows")
-    n_true = F.col("n_rows") - F.coalesce("n_strays", F.lit(0))
-    true_hit = F.when(F.col("n_rows").isNotNull(), F.struct("keeper", n_true.alias("n_rows")))
-    judged = suspects.join(own_groups, "identity", "left").join(n_strays, "digest", "left")
-    return judged.withColumn("group", F.coalesce("own_group", true_hit))
-
-
-def _false_hits(suspects: DataFrame) -> DataFrame:
-    """The rows that share their digest with the text that stays, but not its bytes."""
-    texts = suspects.select("digest", "identity", "keeper", text_bytes("row.text").alias("bytes"))
-    is_keeper = F.col("identity") == F.col("keeper")
-    originals = texts.where(is_keeper).select("keeper", F.col("bytes").alias("original"))
-    compared = texts.where(~is_keeper).join(originals, "keeper")
-    return compared.where(F.col("bytes") != F.col("original")).select("digest", "identity", "bytes")
+        # Rows like the witness have no bytes here, and within a struct those nulls are equal.
+        mixed = entries.join(strays, "digest", "left_semi").drop("group")
+        mixed = mixed.join(strays.drop("digest"), _PLACE, "left")
+        mixed = scratch.store(mixed.withColumn("text", F.struct("digest", "bytes")), "mixed-hits")
+        groups = scratch.store(mixed.groupBy("text").agg(_group().alias("own")), "stray-groups")
+        divided = store(mixed.join(groups, "text").select(*_PLACE, "own"), "divided-hits")
+    return entries.join(divided, _PLACE, "left").withColumn("group", F.coalesce("own", "group"))

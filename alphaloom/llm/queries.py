@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from alphaloom.errors import SettingError
 from alphaloom.llm import byte_bpe
 from alphaloom.llm.embedding_dedup import similar_vector_groups
-from alphaloom.llm.exact_dedup import mark_copies_in_files
+from alphaloom.llm.exact_dedup import find_copies
 from alphaloom.llm.lexical_search import search
 from alphaloom.llm.online_packing import pack_documents
 from alphaloom.llm.packing import SEQUENCE_TOKENS, pack
@@ -69,7 +69,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, of which the largest `doc_id` stays."""
     state_dir = scratch_path(spark, "exact-dedup")
-    marked = mark_copies_in_files(spark, f"{data_dir}/documents.parquet", state_dir)
+    marked = find_copies(spark, f"{data_dir}/documents.parquet", state_dir)
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 

@@ -4,8 +4,10 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from alphaloom.llm.exact_dedup import mark_copies, mark_copies_in_files
+from alphaloom.llm import exact_dedup
+from alphaloom.llm.exact_dedup import find_copies, mark_copies, mark_copies_in_files
 from tests.llm import corpus
 
 
@@ -28,6 +30,19 @@ def deliver(folder, name: str, rows: list[tuple]) -> None:
     pq.write_table(pa.table(list(zip(*rows)), names=["doc_id", "text"]), folder / name)
 
 
+@pytest.fixture
+def n_fetched(monkeypatch) -> list[int]:
+    """How many rows each look-up takes from the files. No other text reaches a shuffle."""
+    counts, rows_at = [], exact_dedup.rows_at
+
+    def counting(*arguments):
+        counts.append((rows := rows_at(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(exact_dedup, "rows_at", counting)
+    return counts
+
+
 def test_each_text_stays_exactly_once_among_awkward_rows(spark):
     rows = corpus.awkward_rows()
     rows += [(200, corpus.prose(0, 30_000)), (-5, "a"), (None, "a"), (201, "A"), (202, "a ")]
@@ -63,6 +78,42 @@ def test_state_outlives_the_stream_and_a_replayed_batch_counts_once(scattered, t
     assert "RocksDB" in (state / "checkpoint" / "offsets" / "2").read_text()
 
 
+def test_only_hits_are_fetched_however_many_lots_they_fill(scattered, tmp_path, n_fetched):
+    rows = [(doc_id, f"text {doc_id % 150}") for doc_id in range(200)]
+    for name, some in (("a b", rows[:120]), ("é", rows[120:140]), ("z", rows[140:])):
+        deliver(tmp_path / "source", f"{name}.parquet", some)
+    marked = mark_copies_in_files(scattered, f"{tmp_path}/source", f"{tmp_path}/state", lot_rows=35)
+    assert_rightly_marked(marked.collect(), rows)
+    assert n_fetched == [100, 100]
+
+
+def test_a_later_call_reads_only_new_files_and_the_old_rows_they_hit(spark, tmp_path, n_fetched):
+    source, state = tmp_path / "source", str(tmp_path / "state")
+    deliver(source, "1.parquet", [(1, "a"), (2, "b"), (3, "b")])
+    deliver(source, "2.parquet", [(4, "c"), (5, "c"), (6, "b")])
+    find_copies(spark, str(source), state)
+    # Deliberately damaged: opening this file again would fail.
+    (source / "2.parquet").write_bytes(b"no longer Parquet")
+    deliver(source, "0.parquet", [(0, "b"), (8, "d")])
+    verdicts = find_copies(spark, str(source), state).select("doc_id", "keep_id", "group_size")
+    expected = [(i, max(ids), len(ids)) for ids in ([0, 2, 3, 6], [1], [4, 5], [8]) for i in ids]
+    assert sorted(map(tuple, verdicts.collect())) == sorted(expected)
+    assert n_fetched == [5, 2]
+
+
+def test_collisions_are_resolved_across_calls_even_if_one_fails(spark, tmp_path, monkeypatch):
+    rows = [(doc_id, f"text {doc_id * 7 % 400}") for doc_id in range(900)]
+    arguments = spark, f"{tmp_path}/source", f"{tmp_path}/state", None, 1
+    deliver(tmp_path / "source", "c.parquet", rows[:300])
+    find_copies(*arguments)
+    deliver(tmp_path / "source", "b.parquet", rows[300:600])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(exact_dedup, "_false_hits", lambda *_: 1 / 0)
+        find_copies(*arguments)
+    deliver(tmp_path / "source", "a.parquet", rows[600:])
+    assert_rightly_marked(mark_copies_in_files(*arguments).collect(), rows)
+
+
 def test_an_empty_table_has_no_copies(no_documents):
     assert mark_copies(no_documents).collect() == []
 
