@@ -7,7 +7,8 @@ lies on a splitter's path. The trie of those paths is the skeleton, and is broad
 A shard finishes all its other nodes alone. For skeleton nodes it gives partial figures, which are
 then reduced. Splitters also fall among copies of one conversation, so no opening is too common.
 
-No path holds a text: a step is 160 bits of a turn's SHA-256, and the length of its text.
+No path holds a text: a step is 160 bits of a turn's SHA-256, and the length of its text. Like a
+document, a conversation must fit a task, in which it takes some hundred bytes for each turn.
 """
 
 import hashlib
@@ -18,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -53,6 +54,15 @@ class PrefixTrie(NamedTuple):
     nodes: DataFrame
     endings: DataFrame
 
+    def with_turns(self, turns: DataFrame) -> DataFrame:
+        """The nodes with the `role` and `text` of their last turn, which are null at the root.
+
+        Together with `endings`, that is all the conversations with each shared opening kept once.
+        """
+        filled = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
+        depth = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
+        return self.nodes.join(filled.withColumn("depth", depth).drop("turn"), _NODE, "left")
+
     def with_ending_digests(self) -> DataFrame:
         """The nodes with `ends_sha256`, of the ids that end there, ascending and comma-joined."""
         listed = F.array_join(F.col("ended").cast("array<string>"), ",").cast("binary")

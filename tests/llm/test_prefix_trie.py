@@ -110,5 +110,21 @@ def test_awkward_turns_have_defined_results(scattered):
     assert found(prefix_trie(turns, shard_steps=7)) == brute_force(paths_of(rows))
 
 
+def test_the_conversations_can_be_rebuilt_from_the_trie(spark):
+    rows = branching_rows(60) + [(9_001, None, None, "b"), (9_001, None, "", "a")]
+    rows += [(9_002 + n, turn, "user", "hi") for n in (0, 1) for turn in range(20_000 + n)]
+    turns = frame(spark, TURNS, rows)
+    trie = prefix_trie(turns, shard_steps=500)
+    nodes = {(row.conv_id, row.depth): row for row in trie.with_turns(turns).collect()}
+    rebuilt = {}
+    for name, last_depth, ended in trie.endings.collect():
+        path = []
+        for depth in range(last_depth, 0, -1):
+            path.append((nodes[name, depth].role, nodes[name, depth].text))
+            name = nodes[name, depth].parent_conv_id
+        rebuilt |= dict.fromkeys(ended, tuple(reversed(path)))
+    assert rebuilt == paths_of(rows) and len(nodes) < 20_200
+
+
 def test_an_empty_table_has_no_nodes(spark):
     assert not found(prefix_trie(frame(spark, TURNS, [])))
