@@ -130,7 +130,7 @@ def split_pattern() -> str:
     tiktoken, so they are read off from that library, by letting it match every character.
     """
     characters = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
-    as_bytes = {"mergeable_ranks": {bytes([byte]): byte for byte in range(256)}, "special_tokens": {}}
+    as_bytes = {"mergeable_ranks": {bytes([n]): n for n in range(256)}, "special_tokens": {}}
 
     def members(name: str) -> str:
         matched = tiktoken.Encoding("class", pat_str=name, **as_bytes).encode_ordinary(characters)

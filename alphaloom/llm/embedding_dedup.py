@@ -50,7 +50,7 @@ _SAMPLE_ROWS = 1_024
 _VALUES_AT_ONCE = 1 << 17
 _PAIRS_AT_ONCE = 1 << 19
 
-# The share of the pairs that may be missed which is allowed to the sketches; the tables get the rest.
+# Of the pairs that may be missed, the sketches may lose this share, and the tables the rest.
 _SKETCH_LOSS = 0.1
 
 _PROBES = "array<struct<table int, is_home boolean, places array<int>>>"

@@ -102,7 +102,7 @@ def mark_copies_in_files(
     digest_bytes: int = DIGEST_BYTES,
     lot_rows: int = LOT_ROWS,
 ) -> DataFrame:
-    """The files' rows, with `keep_id`, `group_size`, `kept` and `text_sha256` from `find_copies`."""
+    """The files' rows with `keep_id`, `group_size`, `kept` and `text_sha256` from `find_copies`."""
     rows = _located(spark.read.parquet(source_path), columns=F.struct("*"))
     verdicts = find_copies(spark, source_path, state_dir, files_per_batch, digest_bytes, lot_rows)
     copies = verdicts.where(F.col("group_size") > 1).drop("doc_id", "text_sha256")

@@ -94,7 +94,7 @@ def _repeats(texts: DataFrame, length: int, pieces_per_anchor: int, scratch: Scr
         lone = scratch.store(_lone_runs(texts, length, width), "lone-runs")
         pieces = _other_runs(texts.join(lone, "key", "left"), length, width)
         pieces = scratch.store(pieces, "pieces")
-        periodic = pieces.dropna(subset="stop").select("key", F.col("offset").alias("start"), "stop")
+        periodic = pieces.select("key", F.col("offset").alias("start"), "stop").dropna()
         pieces = pieces.where(F.col("stop").isNull())
         places = pieces.select("key", "offset", _piece_key(width).alias("piece"))
         occurrences[width] = places, periodic

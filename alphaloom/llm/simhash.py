@@ -177,7 +177,7 @@ def close_links(
             break
         varying = F.bit_or("node").bitwiseXOR(F.bit_and("node")).alias("varying")
         loose = members.groupBy("bucket").agg(varying).join(slices.where(is_loose), "bucket")
-        loose = loose.select("bucket", _bit_parts(F.col("varying"), max_distance + 1).alias("parts"))
+        loose = loose.withColumn("parts", _bit_parts(F.col("varying"), max_distance + 1))
         waiting = members.join(scratch.store(loose, "loose-buckets"), "bucket")
 
     everyone_asks = {"asks": F.coalesce("asks", F.lit(True)) if links else F.lit(True)}
@@ -193,7 +193,7 @@ def _with_hub_roots(
 ) -> DataFrame:
     """Per `bucket` and `node` of crowds, a `root`: the first of the hub that it is connected with.
 
-    A crowd's hub is the members nearest to its bitwise majority. It visits every slice of the crowd.
+    A crowd's hub is the members nearest to its bitwise majority, and visits each of its slices.
     A node without a link to it is its own root.
     """
     votes = (f"shiftleft(bigint(2 * sum(getbit(node, {n})) > count(*)), {n})" for n in range(64))
@@ -212,7 +212,7 @@ def _with_hub_roots(
     n_slices = F.ceil(F.col("count") / bucket_rows)
     visiting = {"slice": F.explode(F.sequence(F.lit(0), n_slices - 1)), "asks": F.lit(True)}
     staying = {"slice": F.pmod(F.xxhash64("node"), n_slices), "asks": F.lit(False)}
-    sliced = stack([hubs.withColumns(visiting), members.withColumns(staying)]).drop("count", "place")
+    sliced = hubs.drop("place").withColumns(visiting).unionByName(members.withColumns(staying))
     schema = schema_with(members, ["bucket", "node"], root=LongType())
     return scratch.store(map_groups(sliced, ["bucket", "slice"], find_roots, schema), "hub-roots")
 

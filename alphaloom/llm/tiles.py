@@ -10,8 +10,8 @@ def bucket_slices(members: DataFrame, group: str, slice_rows: int) -> DataFrame:
     The members of a group, which may be null, are known to belong together. The largest is main.
     """
     groups = members.groupBy("bucket", group).agg(F.count("*").alias("n"))
-    candidate = F.when(F.col(group).isNotNull(), F.struct("n", group))
-    buckets = groups.groupBy("bucket").agg(F.sum("n").alias("n_rows"), F.max(candidate).alias("top"))
+    largest = F.max(F.when(F.col(group).isNotNull(), F.struct("n", group)))
+    buckets = groups.groupBy("bucket").agg(F.sum("n").alias("n_rows"), largest.alias("top"))
     n_inside = F.coalesce("top.n", F.lit(0))
     return buckets.select(
         "bucket",

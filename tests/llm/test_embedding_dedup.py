@@ -75,7 +75,7 @@ def test_sketches_let_close_pairs_pass_and_stop_distant_ones(dimension):
 
 
 @pytest.mark.parametrize("common", [0, 12])
-def test_the_query_finds_planted_pairs_and_fetches_few_vectors(spark, tmp_path, monkeypatch, common):
+def test_the_query_finds_planted_pairs_with_few_vectors(spark, tmp_path, monkeypatch, common):
     rng = np.random.default_rng(4)
     vectors = unit(rng.normal(size=(4_000, 64)) + common * np.eye(64)[0])
     vectors = np.vstack([vectors, at_cosine(rng, vectors[:200], 0.9001)])

@@ -83,7 +83,7 @@ def test_every_echo_occurs_twice_among_its_texts_other_windows(stretches, length
     data, bounds = b"".join(texts), bounds_of(np.array([len(text) for text in texts]))
     edges = echoes(np.frombuffer(data, np.uint8), bounds, length)
     assert edges == sorted(set(edges))
-    skipped = {start for first, stop in zip(edges[::2], edges[1::2]) for start in range(first, stop)}
+    skipped = {start for ends in zip(edges[::2], edges[1::2]) for start in range(*ends)}
     for first, end in zip(bounds, bounds[1:]):
         own = set(range(first, end - length + 1))
         others = Counter(data[start : start + length] for start in own - skipped)

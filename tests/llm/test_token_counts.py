@@ -27,7 +27,7 @@ def library_model(scores: dict[str, float], byte_fallback: bool) -> Unigram:
 
 
 def library_counter(model_path: str) -> Callable[[str], int]:
-    """Counts by the unigram model of `tokenizers`, on the ordinary pieces of a SentencePiece file."""
+    """Counts by the unigram model of `tokenizers`, on the ordinary pieces of a model file."""
     model = SentencePieceProcessor(model_file=model_path)
     scores = {model.id_to_piece(i): model.get_score(i) for i in range(259, len(model))}
     library = library_model(scores, byte_fallback=True)
