@@ -16,9 +16,11 @@ from alphaloom.conventions import (
 from alphaloom.errors import SettingError
 from alphaloom.functions.calendar import SAMPLES
 from alphaloom.functions.numeric import clip, present
-from alphaloom.functions.windows import history
+from alphaloom.functions.windows import along_time, before, history
+from alphaloom.plans.groups import attach, broadcast_if_few
 from alphaloom.plans.ranking import with_previous
 from alphaloom.plans.sizing import has_hot_group
+from alphaloom.plans.workspace import compact, materialize
 
 
 def select_columns(
@@ -51,6 +53,19 @@ def drop_missing(df: DataFrame, *cols: str) -> DataFrame:
     return df.where(present(*cols))
 
 
+def calendar_of(panel: DataFrame, by: Columns = ()) -> DataFrame:
+    """Each series' own dates, stored with their `day`, counted from 0, and their `next_date`."""
+    dates = panel.select(*by, "date").distinct().withColumn("day", F.count("*").over(before(by)))
+    dates = dates.withColumn("next_date", F.lead("date").over(along_time(by)))
+    return materialize(compact(dates), "calendar")
+
+
+def with_calendar(panel: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add to each row its `day` and `next_date` from a `calendar_of`."""
+    keys = calendar.drop("day", "next_date").columns
+    return attach(panel, broadcast_if_few(calendar, calendar, keys, 2), keys)
+
+
 def price_screen(df: DataFrame, min_price: float = MIN_PRICE, scope: str = "asset") -> DataFrame:
     """Keep rows whose `previous_price` is above the floor, which is known before the day trades.
 

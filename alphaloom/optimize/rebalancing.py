@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from alphaloom.conventions import GAMMA, NEUTRAL, PANEL_KEY, Columns
 from alphaloom.errors import SettingError
 from alphaloom.functions.numeric import or_zero
-from alphaloom.functions.windows import along_time, before
+from alphaloom.operators.panel import calendar_of
 from alphaloom.optimize.factor_risk import BASIS, RiskModel, basis_portfolios
 from alphaloom.optimize.problem import check_settings, optimisable
 from alphaloom.plans.batches import (
@@ -80,9 +80,7 @@ def rebalanced_weights(
     kept_share = trade_aversion / (gamma + trade_aversion)
 
     usable = optimisable(signal.drop("return"), constraints)
-    calendar = usable.select(*keys).distinct()
-    calendar = calendar.withColumn("next_date", F.lead("date").over(along_time(by)))
-    calendar = materialize(calendar.withColumn("day", F.count("*").over(before(by))), "calendar")
+    calendar = calendar_of(usable, by)
     n_books, n_days = calendar.agg(F.count("*"), or_zero(F.max("day")) + 1).first()
     rows = basis_portfolios(usable, risk, constraints, by)
     rows = rows.join(returns.select(*PANEL_KEY, "return"), list(PANEL_KEY), "left")

@@ -1,16 +1,21 @@
 """Intermediate tables in the cluster's shared folder, and jobs that run side by side."""
 
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from alphaloom.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 _CONCURRENT_JOBS = 8
 
 _made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
@@ -21,11 +26,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     root = (
         spark.conf.get("spark.checkpoint.dir", None)
         or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
+        or _checked_warehouse(spark.sparkContext.master, spark.conf.get("spark.sql.warehouse.dir"))
     )
     return f"{root.rstrip('/')}/alphaloom/{label}-{uuid.uuid4().hex}"
 
 
+@cache
+def _checked_warehouse(master: str, path: str) -> str:
+    if path.startswith("file:") and not master.startswith("local"):
+        log.warning("executors may not share %s; set spark.checkpoint.dir to a shared folder", path)
+    return path
+
+
 def temporary_path(spark: SparkSession, label: str) -> str:
     """A `scratch_path` that is deleted with the surrounding `temporary_tables`, if any."""
     folder = Folder(spark, scratch_path(spark, label))
@@ -65,6 +77,22 @@ def save(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def save_observed(df: DataFrame, path: str, figures: list[Column]) -> tuple[DataFrame, DataFrame]:
+    """`save`, and one row of aggregates that the writing tasks work out on the way.
+
+    So they describe exactly the rows that were stored, and take no second scan.
+    """
+    observation = Observation()
+    saved = save(df.observe(observation, *figures), path)
+    of_no_rows = saved.limit(0).agg(*figures)
+    # Spark drops the observation with the rest of a plan that it finds to be empty.
+    if not observation._jo.getRow().size():
+        return saved, of_no_rows
+    seen = observation.get
+    values = (F.lit(seen[f.name]).cast(f.dataType).alias(f.name) for f in of_no_rows.schema)
+    return saved, of_no_rows.select(*values)
+
+
 def save_all(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """`save` independent tables side by side, each under its name."""
     spark = next(iter(tables.values())).sparkSession

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from alphaloom.conventions import Columns
+from alphaloom.errors import SettingError
 
 
 class Folder:
@@ -69,6 +70,14 @@ class Folder:
             stream.close()
 
 
+def new_folder(spark: SparkSession, path: str) -> Folder:
+    """A place for a job's results. Stops if anything is there, so that nothing is overwritten."""
+    folder = Folder(spark, path)
+    if folder.names():
+        raise SettingError(f"{path} is not empty; choose a new folder")
+    return folder
+
+
 def folder_name(text: Column | str) -> Column:
     """A short, readable folder name that stands for exactly one text on every file system.
 
