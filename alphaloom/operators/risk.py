@@ -1,5 +1,7 @@
 """A portfolio seen through a factor risk model."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from alphaloom.operators.exposures import (
 )
 from alphaloom.operators.holdings import align_weight_returns
 from alphaloom.operators.panel import drop_missing
-from alphaloom.plans.groups import attach, never_broadcast, side_by_side
+from alphaloom.plans.groups import attach, never_broadcast, side_by_side, stack
 from alphaloom.plans.workspace import compact, materialize
 
 SPECIFIC = "specific"
@@ -53,13 +55,53 @@ def portfolio_risk_forecast(
     `risks` holds each security's decimal specific_risk by date. Factors stay rows throughout, so a
     model may have any number of them.
     """
-    keys = [*by, "date"]
+    held = _stored_exposures(weights, exposures, distinct_dates(factor_cov), by)
+    return _forecast(held, _specific_variance(weights, risks, by), factor_cov, by)
+
+
+def scenario_risk_forecasts(
+    weights: DataFrame,
+    risks: DataFrame,
+    exposures: DataFrame,
+    models: dict[str, DataFrame],
+    by: Columns = (),
+) -> DataFrame:
+    """Per date and `scenario`: `factor_variance`, `total_risk` and the model's `repair_distance`.
+
+    `models` are `repaired_covariances` of one table, by name. The holdings are read once for all.
+    """
+    dates = distinct_dates(next(iter(models.values())))
+    held = _stored_exposures(weights, exposures, dates, by)
+    specific = materialize(compact(_specific_variance(weights, risks, by)), "specific-variances")
+
+    def under(name: str, model: DataFrame) -> DataFrame:
+        distances = model.select(F.col("date").alias("model_date"), "repair_distance").distinct()
+        forecast = with_model_date(_forecast(held, specific, model, by), dates)
+        return attach(forecast, distances, ["model_date"]).select(
+            *(*by, "date", F.lit(name).alias("scenario"), "factor_variance", "total_risk"),
+            or_zero("repair_distance").alias("repair_distance"),
+        )
+
+    return stack([under(name, model) for name, model in models.items()])
+
+
+def _specific_variance(weights: DataFrame, risks: DataFrame, by: Columns) -> DataFrame:
     holdings = weights.join(risks.select(*PANEL_KEY, "specific_risk"), list(PANEL_KEY), "left")
     own_risk = F.when(F.col("specific_risk") > 0, F.col("weight") * F.col("specific_risk"))
-    specific = holdings.groupBy(*keys).agg(total(own_risk * own_risk).alias("specific_variance"))
+    return holdings.groupBy(*by, "date").agg(total(own_risk * own_risk).alias("specific_variance"))
+
 
-    held = _held_exposures(with_model_date(weights, distinct_dates(factor_cov)), exposures, by)
-    held = materialize(held.select(*keys, "model_date", "factor", "exposure"), "held-exposures")
+def _stored_exposures(
+    weights: DataFrame, exposures: DataFrame, model_dates: list[date], by: Columns
+) -> DataFrame:
+    held = _held_exposures(with_model_date(weights, model_dates), exposures, by)
+    return materialize(held.select(*by, "date", "model_date", "factor", "exposure"), "exposures")
+
+
+def _forecast(
+    held: DataFrame, specific: DataFrame, factor_cov: DataFrame, by: Columns
+) -> DataFrame:
+    keys = [*by, "date"]
     first, second = (held.toDF(*keys, "model_date", f"factor_{i}", f"held_{i}") for i in (1, 2))
     triangles = F.when(F.col("factor_1") == F.col("factor_2"), 1).otherwise(2)
     common = (
