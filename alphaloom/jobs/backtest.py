@@ -7,7 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alphaloom.conventions import BY_SIGNAL, CROSS_SECTION, GAMMA, NEUTRAL, POSITION_LIMIT, Columns
+from alphaloom.conventions import (
+    BY_SIGNAL,
+    CROSS_SECTION,
+    GAMMA,
+    NEUTRAL,
+    POSITION_LIMIT,
+    TRADING_COST,
+    Columns,
+)
 from alphaloom.errors import SettingError
 from alphaloom.operators.benchmark import with_cap
 from alphaloom.operators.configs import OK, check_backtest_configs
@@ -16,12 +24,13 @@ from alphaloom.optimize.long_only import MAX_STEPS, long_only_weights
 from alphaloom.optimize.mean_variance import configured_weights, optimal_weights
 from alphaloom.optimize.position_limits import limited_weights
 from alphaloom.optimize.problem import check_settings, input_columns, optimisable, unconverged_dates
+from alphaloom.optimize.proportional_costs import cost_aware_weights
 from alphaloom.optimize.rebalancing import TRADE_AVERSION, rebalanced_weights
 from alphaloom.plans.groups import drop_copies
 from alphaloom.plans.workspace import concurrently, materialize, save, temporary_tables
 from alphaloom.sources import weight_store
 from alphaloom.sources.assets import asset_values, market_caps
-from alphaloom.sources.folders import Folder
+from alphaloom.sources.folders import Folder, new_folder
 from alphaloom.sources.signal_store import read_signal, scan_signal
 from alphaloom.sources.tables import BACKTEST_CONFIGS
 
@@ -197,6 +206,31 @@ def run_active_backtest(
     return _store_solved(long_only_weights(capitalised, risk, gamma, max_steps, BY_SIGNAL), out_dir)
 
 
+@temporary_tables()
+def run_costed_backtest(
+    spark: SparkSession,
+    signal_path: str,
+    exposures_path: str,
+    factor_cov_path: str,
+    out_dir: str,
+    gamma: float = GAMMA,
+    cost: float = TRADING_COST,
+    limit: float = POSITION_LIMIT,
+    constraints: Columns = NEUTRAL,
+    max_steps: int = MAX_STEPS,
+) -> dict[str, DataFrame]:
+    """Pay a proportional cost for trading, within position limits and under factor risk.
+
+    Writes to a new folder the `weights` by year, with their trades. Dates that could not be solved
+    have none, and are listed as `unconverged`.
+    """
+    out = new_folder(spark, out_dir)
+    signal = scan_signal(spark, signal_path, input_columns(constraints))
+    risk = RiskModel.read(spark, exposures_path, factor_cov_path)
+    book = cost_aware_weights(signal, risk, gamma, cost, limit, constraints, max_steps, BY_SIGNAL)
+    return _store_solved(book, out.path)
+
+
 def _store_solved(searched: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     searched = materialize(searched, "searched")
     failed = save(unconverged_dates(searched, BY_SIGNAL), f"{out_dir}/unconverged")

@@ -88,6 +88,13 @@ def mvo_trading_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return banded_weights(signals_by_security(spark, data_dir, *input_columns()), by=BY_SIGNAL)
 
 
+def mvo_proportional_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neutral, limited weights and their trades under factor risk, at 10 basis points a trade."""
+    inputs = (table.path_in(data_dir) for table in (SIGNALS, EXPOSURES, FACTOR_COV))
+    tables = backtest.run_costed_backtest(spark, *inputs, scratch_path(spark, "costed-backtest"))
+    return tables["weights"].drop("year")
+
+
 def mvo_constrained_with_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drifted holdings, trades and neutral weights under factor risk and market-impact costs."""
     return rebalanced_weights(
