@@ -122,6 +122,23 @@ def least_squares(rows: str, keys: str, features: list[str]) -> str:
         QUALIFY i = j AND i < {target})"""
 
 
+def eliminated(cells: str, keys: str) -> str:
+    """Each group's matrix (i, j, v) after each number k of Gauss-Jordan steps down its diagonal."""
+    return f"""(
+        WITH RECURSIVE steps AS (
+            SELECT {keys}, 0 AS k, i, j, v::DOUBLE AS v FROM {cells}
+            UNION ALL
+            SELECT {keys}, k + 1, i, j, CASE WHEN p = 0 THEN v WHEN i = k + 1 THEN v / p
+                ELSE v - in_row * in_column / p END
+            FROM (
+                SELECT *, max(if(i = k + 1 AND j = i, v, NULL)) OVER (PARTITION BY {keys}) AS p,
+                    max(if(j = k + 1, v, NULL)) OVER (PARTITION BY {keys}, i) AS in_row,
+                    max(if(i = k + 1, v, NULL)) OVER (PARTITION BY {keys}, j) AS in_column
+                FROM steps)
+            WHERE p IS NOT NULL)
+        FROM steps)"""
+
+
 def regression_table(rows: str, keys: str, features: list[str]) -> str:
     """`least_squares` as reported: null where it is not unique or has no degree of freedom."""
     defined = f"is_unique AND n_obs > {len(features) + 1}"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from alphaloom.conventions import BY_SIGNAL
-from alphaloom.operators import information, premiums
+from alphaloom.operators import breaks, information, premiums, significance
 from alphaloom.plans.groups import stack
 from alphaloom.queries.inputs import (
     exposures_as_delivered,
@@ -60,6 +60,16 @@ def ic_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return information.ic_bootstrap_interval(daily_ics(spark, data_dir), by=BY_SIGNAL)
 
 
+def signal_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which signals' mean IC stays significantly positive, given how many were tried."""
+    return significance.signal_significance(daily_ics(spark, data_dir))
+
+
+def ic_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each signal's periods of steady mean IC, at a strict and at a sensitive level."""
+    return breaks.ic_breaks(daily_ics(spark, data_dir), by=BY_SIGNAL)
+
+
 def walk_forward_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return per unit of alpha, relearnt each month from the past and tested on that month."""
     return information.walk_forward_calibration(alphas_and_returns(spark, data_dir), BY_SIGNAL)

@@ -74,6 +74,38 @@ IC_DECAY = f"""
     SELECT signal_name, lag_rows, count(ic) AS n_dates, avg(ic) AS mean_ic, {ratio("ic")} AS icir
     FROM {ics_of(f"({_ALL_LAGS})", "signal_name, lag_rows")} WHERE ic IS NOT NULL GROUP BY ALL"""
 
+# For every number of leading ICs, `best` lists the least cost and the cuts that give it.
+IC_BREAKS = f"""
+    WITH RECURSIVE numbered AS (
+        SELECT *, sum(ic) OVER (PARTITION BY signal_name ORDER BY date) AS total
+        FROM ({RANK_IC}) WHERE ic IS NOT NULL),
+    series AS MATERIALIZED (
+        SELECT signal_name, level, count(*) AS n, list(date ORDER BY date) AS dates,
+            [0] || list(total ORDER BY date) AS totals,
+            if(max(ic) > min(ic), price * var_samp(ic) * ln(n), 1) AS penalty
+        FROM numbered, (VALUES ('strict', 2), ('sensitive', 0.5)) levels(level, price)
+        GROUP BY signal_name, level, price),
+    search AS (
+        SELECT signal_name, level, least(n, 21) - 1 AS stop,
+            [{{'cost': 0::DOUBLE, 'total': 0::DOUBLE, 'cuts': [0::BIGINT]}}] AS best
+        FROM series
+        UNION ALL
+        SELECT signal_name, level, stop + 1, list_append(best, list_min([
+            {{'cost': b.cost + penalty - (reached - b.total) ** 2 / (stop + 1 - b.cuts[-1]),
+                'total': reached, 'cuts': list_append(b.cuts, stop + 1)}}
+            FOR b IN best IF stop + 1 - b.cuts[-1] >= least(n, 21)]))
+        FROM (
+            SELECT search.*, n, penalty, totals[stop + 2] AS reached
+            FROM search JOIN series USING (signal_name, level))
+        WHERE stop < n),
+    segments AS (
+        SELECT *, best[-1].cuts AS cuts, unnest(range(1, len(best[-1].cuts)))::INT AS segment
+        FROM search JOIN series USING (signal_name, level) WHERE stop = n)
+    SELECT signal_name, level, segment, dates[cuts[segment] + 1] AS start_date,
+        dates[cuts[segment + 1]] AS end_date, cuts[segment + 1] - cuts[segment] AS n_dates,
+        (totals[cuts[segment + 1] + 1] - totals[cuts[segment] + 1]) / n_dates AS mean_ic
+    FROM segments"""
+
 WALK_FORWARD_CALIBRATION = f"""
     WITH centred AS (
         SELECT signal_name, date_trunc('month', date)::DATE AS month_start,

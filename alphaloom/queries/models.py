@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from alphaloom.jobs import training
 from alphaloom.models import principal_components
 from alphaloom.models.risk_model import FittedRiskModel
-from alphaloom.operators import regression
+from alphaloom.operators import regression, robust
 from alphaloom.operators.panel import percent_to_decimal, sample_split
 from alphaloom.plans.workspace import scratch_path
 from alphaloom.queries.inputs import tradable_panel
@@ -33,6 +33,12 @@ def asset_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.asset_factor_loadings(returns, FACTORS.load(spark, data_dir))
 
 
+def robust_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every security's five-factor fit by Huber's loss, which absurd returns cannot distort."""
+    returns = percent_to_decimal(ASSETS.load(spark, data_dir, "return"))
+    return robust.robust_regression(returns, FACTORS.load(spark, data_dir))
+
+
 def statistical_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three strongest common movements of returns and each security's loading on them."""
     return principal_components.statistical_risk_factors(tradable_panel(spark, data_dir, "return"))

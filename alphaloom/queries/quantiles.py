@@ -6,7 +6,7 @@ from alphaloom.conventions import BY_SIGNAL
 from alphaloom.functions.calendar import sample_of
 from alphaloom.jobs.quantile_report import evaluation_tables, run_quantile_report
 from alphaloom.jobs.research import run_decile_research
-from alphaloom.operators import panel, quantiles
+from alphaloom.operators import panel, quantiles, significance
 from alphaloom.operators.quantiles import BENCHMARK, SPREAD
 from alphaloom.plans.workspace import scratch_path
 from alphaloom.queries.inputs import signals_by_date
@@ -90,6 +90,12 @@ def quantile_factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return quantiles.quantile_factor_regression(wide, factors, by=BY_SIGNAL)
 
 
+def quantile_joint_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the five published factors explain all of a signal's quintiles at once."""
+    wide, factors = quantile_portfolios(spark, data_dir), FACTORS.load(spark, data_dir)
+    return significance.quantile_joint_test(wide, factors, by=BY_SIGNAL)
+
+
 def quantile_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each signal's spread changes with the number of buckets, from 2 to 10."""
     return quantiles.quantile_count_sweep(alphas_and_returns(spark, data_dir), by=BY_SIGNAL)

@@ -7,6 +7,7 @@ from alphaloom.queries.common_sql import (
     IN_SAMPLE,
     INDEX_RETURNS,
     compounded,
+    eliminated,
     ratio,
     regression_table,
 )
@@ -103,6 +104,31 @@ _EXCESS_RETURNS = f"""(
 QUANTILE_FACTOR_REGRESSION = f"""
     SELECT * FROM {regression_table(_EXCESS_RETURNS, "signal_name, quantile", FIVE_FACTORS)}"""
 
+# What the first k series leave of a constant is 1 / (1 + their squared Sharpe ratio). The tail of
+# the F distribution is an integral over an angle, taken by Simpson's rule.
+QUANTILE_JOINT_TEST = f"""
+    WITH series AS (
+        SELECT signal_name, date, unnest(range(1, 12)) AS i, unnest([
+            mkt_rf, smb, hml, rmw, cma, p_1 - rf, p_2 - rf, p_3 - rf, p_4 - rf, p_5 - rf, 1]) AS x
+        FROM (FROM {_complete(ALPHAS)} JOIN {FACTORS} USING (date) WHERE COLUMNS(*) IS NOT NULL)),
+    products AS (
+        SELECT signal_name, a.i, b.i AS j, sum(a.x * b.x) AS v
+        FROM series a JOIN series b USING (signal_name, date) GROUP BY ALL),
+    tests AS (
+        SELECT signal_name, (max(v) FILTER (k = 0))::BIGINT AS n_obs,
+            if(n_obs > 10, n_obs - 10, NULL) AS degrees,
+            degrees / 5 * (max(v) FILTER (k = 5) / max(v) FILTER (k = 10) - 1) AS f_stat
+        FROM {eliminated("products", "signal_name")} WHERE i = 11 AND j = 11 GROUP BY signal_name),
+    angles AS (
+        SELECT *, pi() / 2 - atan(sqrt(5 * f_stat / degrees)) AS tail, step / 20000 AS along,
+            if(step % 20000 = 0, 1, 2 + 2 * (step % 2)) AS share
+        FROM tests, range(20001) steps(step))
+    SELECT signal_name, n_obs, f_stat,
+        sum(share * tail * cos(tail * along) ** 4 * sin(tail * along) ** (degrees - 1))
+        / sum(share * pi() / 2 * cos(pi() / 2 * along) ** 4
+            * sin(pi() / 2 * along) ** (degrees - 1)) AS p_value
+    FROM angles GROUP BY ALL"""
+
 QUANTILE_COUNT_SWEEP = " UNION ALL ".join(
     f"""
     SELECT signal_name, {num_bins} AS num_bins, count(*) AS n_obs,
