@@ -3,11 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from alphaloom.conventions import ASSUMED_IC, HISTORY_END, HISTORY_START, MIN_PRICE, Columns
+from alphaloom.operators.quality import signal_figures
 from alphaloom.operators.signals import SignalStep, create_signal, trailing_return
 from alphaloom.plans.groups import stack
-from alphaloom.plans.workspace import concurrently, temporary_tables
+from alphaloom.plans.workspace import concurrently, save_observed, temporary_tables
 from alphaloom.sources.assets import load_signal_inputs
 from alphaloom.sources.signal_store import write_signal
 from alphaloom.sources.tables import named
@@ -26,15 +28,25 @@ def run_create_signal(
     details_path: str | None = None,
     min_price: float = MIN_PRICE,
     ic: float = ASSUMED_IC,
+    quality_log: str | None = None,
 ) -> DataFrame:
     """Turn the asset panel into a stored table of signals, scores and alphas.
 
     The signal step also gets any further `columns` of the panel or of the table at `details_path`.
     The result replaces the old table, and has a signal_name column if a name is given.
+
+    With a `quality_log`, the write also takes figures of its rows, which are appended to that table
+    with the time. So one run can be compared with those before it at no further cost.
     """
     assets = load_signal_inputs(spark, assets_path, start, end, columns, details_path)
     table = create_signal(assets, signal, min_price, ic)
-    return write_signal(table if signal_name is None else named(table, signal_name), signal_path)
+    table = table if signal_name is None else named(table, signal_name)
+    if quality_log is None:
+        return write_signal(table, signal_path)
+    table, figures = save_observed(table, signal_path, signal_figures())
+    entry = named(figures, signal_name).withColumn("written_at", F.current_timestamp())
+    entry.write.mode("append").parquet(quality_log)
+    return table
 
 
 @temporary_tables()

@@ -11,6 +11,9 @@ from alphaloom.functions.aggregates import total
 from alphaloom.functions.numeric import or_zero, present
 from alphaloom.sources.tables import require_rows
 
+# A score this many deviations from its date's mean suggests a data error.
+EXTREME_SCORE = 4.0
+
 
 def validate_panel(df: DataFrame, required: Columns, keys: Columns = PANEL_KEY) -> DataFrame:
     """Stop on a missing column or an empty table; otherwise count rows and faulty keys."""
@@ -28,15 +31,7 @@ def validate_assets(
     assets: DataFrame, start: date = HISTORY_START, end: date = HISTORY_END
 ) -> DataFrame:
     """One row per security-day and `problem` it has, with the number of times it was delivered."""
-    checks = {
-        "date_out_of_range": ~F.col("date").between(start, end),
-        "bad_price": or_zero("price") <= 0,
-        "missing_return": F.col("return").isNull(),
-        "total_loss": F.col("return") <= -100,
-        "bad_risk": or_zero("specific_risk") <= 0,
-        "missing_beta": F.col("predicted_beta").isNull(),
-        "unknown_universe": F.col("in_universe").isNull(),
-    }
+    checks = _asset_problems(start, end)
     days = _per_key(require_rows(assets, "the asset panel"), PANEL_KEY, checks)
     days = days.withColumn("repeated", F.col("n_copies") > 1)
     problems = F.array(*(F.when(F.col(name), name) for name in ["repeated", *checks]))
@@ -68,6 +63,43 @@ def validate_signals(signals: DataFrame, by: Columns = BY_SIGNAL) -> DataFrame:
     )
 
 
+def panel_figures(start: date = HISTORY_START, end: date = HISTORY_END) -> list[Column]:
+    """Aggregates of a merged panel: its extent, its updated rows, and those with each problem."""
+    problems = _asset_problems(start, end)
+    counts = (F.count_if(check).alias(f"n_{name}") for name, check in problems.items())
+    return [*_extent(), F.count("update_id").alias("n_updated"), *counts]
+
+
+def signal_figures(extreme_score: float = EXTREME_SCORE) -> list[Column]:
+    """Aggregates of a signal table: its extent, and what would trouble its reports and backtest."""
+    is_optimisable = (F.col("specific_risk") > 0) & present("alpha", "predicted_beta")
+    return [
+        *_extent(),
+        F.count_if(F.col("return").isNull()).alias("n_null_return"),
+        F.count_if(is_optimisable).alias("n_optimisable"),
+        F.count_if(F.abs("score") > extreme_score).alias("n_extreme_scores"),
+        F.avg("alpha").alias("mean_alpha"),
+        F.stddev_samp("alpha").alias("std_alpha"),
+    ]
+
+
+def _extent() -> list[Column]:
+    dates = [F.min("date").alias("first_date"), F.max("date").alias("last_date")]
+    return [F.count("*").alias("n_rows"), *dates]
+
+
+def _asset_problems(start: date, end: date) -> dict[str, Column]:
+    return {
+        "date_out_of_range": ~F.col("date").between(start, end),
+        "bad_price": or_zero("price") <= 0,
+        "missing_return": F.col("return").isNull(),
+        "total_loss": F.col("return") <= -100,
+        "bad_risk": or_zero("specific_risk") <= 0,
+        "missing_beta": F.col("predicted_beta").isNull(),
+        "unknown_universe": F.col("in_universe").isNull(),
+    }
+
+
 def _per_key(df: DataFrame, keys: Columns, checks: dict[str, Column]) -> DataFrame:
     failed = (F.bool_or(check).alias(name) for name, check in checks.items())
     return df.groupBy(*keys).agg(F.count("*").alias("n_copies"), *failed)

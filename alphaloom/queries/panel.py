@@ -44,9 +44,14 @@ def price_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_asset_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored panel after the vendor's new days, late rows, corrections and deletes."""
-    return maintenance.merge_asset_updates(
-        spark,
-        ASSETS.path_in(data_dir),
-        ASSET_UPDATES.path_in(data_dir),
-        scratch_path(spark, "merged-assets"),
-    )["assets"]
+    return _merged(spark, data_dir)["assets"]
+
+
+def merge_write_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the updated panel, and return the counts of rows and problems that the write took."""
+    return _merged(spark, data_dir)["quality"]
+
+
+def _merged(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    paths = ASSETS.path_in(data_dir), ASSET_UPDATES.path_in(data_dir)
+    return maintenance.merge_asset_updates(spark, *paths, scratch_path(spark, "merged-assets"))

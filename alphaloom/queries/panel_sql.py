@@ -40,3 +40,15 @@ PRICE_SCREEN = f"""
     FROM {TRADABLE} WINDOW listed AS (ORDER BY barrid, date) QUALIFY previous_price > 5"""
 
 MERGE_ASSET_UPDATES = f"SELECT * FROM {MERGED_ASSETS}"
+
+MERGE_WRITE_QUALITY = f"""
+    SELECT count(*) AS n_rows, min(date) AS first_date, max(date) AS last_date,
+        count(update_id) AS n_updated,
+        count(*) FILTER (NOT {IN_HISTORY}) AS n_date_out_of_range,
+        count(*) FILTER (price IS NULL OR price <= 0) AS n_bad_price,
+        count(*) - count("return") AS n_missing_return,
+        count(*) FILTER ("return" <= -100) AS n_total_loss,
+        count(*) FILTER (specific_risk IS NULL OR specific_risk <= 0) AS n_bad_risk,
+        count(*) - count(predicted_beta) AS n_missing_beta,
+        count(*) - count(in_universe) AS n_unknown_universe
+    FROM {MERGED_ASSETS}"""

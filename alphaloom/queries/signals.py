@@ -1,14 +1,16 @@
 """Creating, refreshing, standardising and blending signals."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alphaloom.conventions import BY_SIGNAL, PANEL_KEY
-from alphaloom.jobs import maintenance, signal_creation, training, tuning
+from alphaloom.jobs import maintenance, refresh, signal_creation, training, tuning
 from alphaloom.operators import characteristics, scores, signals
 from alphaloom.operators.panel import percent_to_decimal
-from alphaloom.plans.groups import never_broadcast
-from alphaloom.plans.workspace import materialize, scratch_path
+from alphaloom.plans.groups import never_broadcast, side_by_side, stack
+from alphaloom.plans.workspace import concurrently, materialize, scratch_path
 from alphaloom.queries.inputs import (
     exposures_as_delivered,
     panel_values,
@@ -21,6 +23,14 @@ from alphaloom.queries.panel import log_returns
 from alphaloom.sources.assets import load_assets
 from alphaloom.sources.tables import ASSET_DETAILS, ASSET_UPDATES, ASSETS, SIGNALS
 
+_CHARACTERISTICS = {
+    "size": characteristics.size,
+    "value": characteristics.value,
+    "illiquidity": characteristics.illiquidity,
+}
+_DETAIL_COLUMNS = ("market_cap", "book_equity", "volume")
+_FIRST_RUN = date(2019, 2, 28)
+
 
 def rolling_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each security's log return over its last 230 tradable rows."""
@@ -46,6 +56,14 @@ def create_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def signal_write_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the trailing-return signal, and return the quality figures that the write logged."""
+    folder = scratch_path(spark, "signal")
+    paths, log = (ASSETS.path_in(data_dir), f"{folder}/table"), f"{folder}/quality_log"
+    signal_creation.run_create_signal(spark, *paths, quality_log=log)
+    return spark.read.parquet(log).drop("signal_name", "written_at")
+
+
 def custom_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tables of two other signal steps: short-term reversal and low volatility."""
     steps = {"reversal": signals.reversal, "low_volatility": signals.low_volatility}
@@ -57,13 +75,12 @@ def custom_signal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def characteristic_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tables of three signals on further panel columns: size, value and illiquidity."""
-    steps = (characteristics.size, characteristics.value, characteristics.illiquidity)
     tables = signal_creation.run_create_signals(
         spark,
         ASSETS.path_in(data_dir),
         scratch_path(spark, "signals"),
-        {step.__name__: step for step in steps},
-        columns=["market_cap", "book_equity", "volume"],
+        _CHARACTERISTICS,
+        columns=_DETAIL_COLUMNS,
         details_path=ASSET_DETAILS.path_in(data_dir),
     )
     return tables.select(*SIGNALS.key, "signal", "score", "alpha")
@@ -84,6 +101,28 @@ def refresh_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     return after.join(never_broadcast(before), list(PANEL_KEY), "left")
 
 
+def refresh_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three stored signals and their weights before and after updates and late details.
+
+    The first run has the details through February 2019.
+    """
+    assets_path, updates_path = ASSETS.path_in(data_dir), ASSET_UPDATES.path_in(data_dir)
+
+    def alphas_and_weights(tables: dict[str, DataFrame]) -> DataFrame:
+        return stack(list(tables.values())).select(*SIGNALS.key, "alpha", "weight")
+
+    def run(name: str) -> DataFrame:
+        folder = scratch_path(spark, "workflow")
+        signal = _CHARACTERISTICS[name], _DETAIL_COLUMNS, ASSET_DETAILS.path_in(data_dir)
+        before = refresh.build_workflow(spark, assets_path, folder, *signal, _FIRST_RUN, name)
+        before = alphas_and_weights(before).toDF(*SIGNALS.key, "old_alpha", "old_weight")
+        before, since = materialize(before, "first-run"), _FIRST_RUN + timedelta(days=1)
+        after = refresh.refresh_workflow(spark, assets_path, updates_path, folder, *signal, since)
+        return stack([alphas_and_weights(after), before])
+
+    return side_by_side(concurrently(spark, run, _CHARACTERISTICS), SIGNALS.key)
+
+
 def signal_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, the securities that survive each step of creating the trailing-return signal."""
     columns = ["price", "return", "specific_risk", "predicted_beta", "in_universe"]

@@ -1,5 +1,6 @@
 """The results of the signal queries in DuckDB SQL."""
 
+from alphaloom.queries.backtests_sql import optimised
 from alphaloom.queries.common_sql import (
     ALPHAS,
     ASSETS,
@@ -36,6 +37,8 @@ def _over_past(aggregate: str, farthest: int, nearest: int) -> str:
 
 _PAST_YEAR = _over_past("sum(log_return)", 251, 22)
 
+_CHARACTERISTICS = ("size", "value", "illiquidity")
+
 
 def _signal_table(tradable: str, signal: str = _PAST_YEAR) -> str:
     return f"""(
@@ -45,7 +48,9 @@ def _signal_table(tradable: str, signal: str = _PAST_YEAR) -> str:
         QUALIFY alpha IS NOT NULL)"""
 
 
-def characteristic(name: str, tradable: str = TRADABLE, floor: float = 5, ic: float = 0.05) -> str:
+def characteristic(
+    name: str, tradable: str = TRADABLE, floor: float = 5, ic: float = 0.05, details: str = DETAILS
+) -> str:
     """The signal table of size, value or illiquidity."""
     signal = {
         "size": "-ln(lag(cap) OVER own)",
@@ -61,12 +66,21 @@ def characteristic(name: str, tradable: str = TRADABLE, floor: float = 5, ic: fl
                 SELECT *, if(market_cap > 0, market_cap, NULL) AS cap,
                     if(price > 0 AND volume > 0, 1e6 * abs("return") / (price * volume), NULL)
                         AS impact
-                FROM {_screened(tradable, floor)} LEFT JOIN {DETAILS} USING (date, barrid))
+                FROM {_screened(tradable, floor)} LEFT JOIN {details} USING (date, barrid))
             WINDOW own AS (PARTITION BY barrid ORDER BY date),
                 recent AS (own ROWS BETWEEN 63 PRECEDING AND 1 PRECEDING))
         QUALIFY alpha IS NOT NULL)"""
 
 
+def _alphas_and_weights(tradable: str, details: str) -> str:
+    tables = (characteristic(name, tradable, details=details) for name in _CHARACTERISTICS)
+    return f"""(
+        WITH alphas AS MATERIALIZED ({" UNION ALL ".join(tables)})
+        SELECT signal_name, date, barrid, alphas.alpha, weight
+        FROM alphas LEFT JOIN {optimised("alphas", True, True)}
+            USING (signal_name, date, barrid))"""
+
+
 def _candidate(window: int, skip: int) -> str:
     table = _signal_table(TRADABLE, _over_past("sum(log_return)", window + skip - 1, skip))
     return f"""
@@ -103,6 +117,14 @@ TRAILING_RETURN = f"SELECT date, barrid, {_PAST_YEAR} AS signal FROM ({LOG_RETUR
 
 CREATE_SIGNAL = f"SELECT * FROM {_signal_table(TRADABLE)}"
 
+SIGNAL_WRITE_QUALITY = f"""
+    SELECT count(*) AS n_rows, min(date) AS first_date, max(date) AS last_date,
+        count(*) - count("return") AS n_null_return,
+        count(predicted_beta) FILTER (specific_risk > 0) AS n_optimisable,
+        count(*) FILTER (abs(score) > 4) AS n_extreme_scores,
+        avg(alpha) AS mean_alpha, stddev_samp(alpha) AS std_alpha
+    FROM ({CREATE_SIGNAL})"""
+
 CUSTOM_SIGNAL = f"""
     SELECT 'reversal' AS signal_name, date, barrid, "return", signal, score, alpha
     FROM {_signal_table(TRADABLE, _over_past("-sum(log_return)", 21, 1))}
@@ -114,7 +136,7 @@ _UPDATED = f"(SELECT * FROM {MERGED_ASSETS} WHERE {IN_HISTORY} AND in_universe)"
 
 CHARACTERISTIC_SIGNALS = " UNION ALL ".join(
     f"SELECT signal_name, date, barrid, signal, score, alpha FROM {characteristic(name)}"
-    for name in ("size", "value", "illiquidity")
+    for name in _CHARACTERISTICS
 )
 
 _CANDIDATES = [_candidate(window, skip) for window in (63, 126, 230) for skip in (1, 5, 22)]
@@ -126,6 +148,15 @@ TUNE_SIGNAL = f"""
         SELECT *, coalesce(in_icir >= max(in_icir) OVER () - 1e-9, false) AS is_best
         FROM ({" UNION ALL ".join(_CANDIDATES)}))"""
 
+_EARLY_DETAILS = f"(SELECT * FROM {DETAILS} WHERE date <= DATE '2019-02-28')"
+
+REFRESH_WORKFLOW = f"""
+    WITH fresh AS {_alphas_and_weights(_UPDATED, DETAILS)},
+    stale AS {_alphas_and_weights(TRADABLE, _EARLY_DETAILS)}
+    SELECT signal_name, date, barrid, fresh.alpha, fresh.weight,
+        stale.alpha AS old_alpha, stale.weight AS old_weight
+    FROM fresh FULL JOIN stale USING (signal_name, date, barrid)"""
+
 REFRESH_SIGNAL = f"""
     SELECT date, barrid, fresh.signal, fresh.alpha, stale.alpha AS old_alpha
     FROM {_signal_table(_UPDATED)} fresh

@@ -28,12 +28,13 @@ def load_assets(
     columns: Columns | None = None,
     cluster_by: Columns = ("barrid",),
     details_path: str | None = None,
+    details_through: date | None = None,
 ) -> DataFrame:
     """One row per date and security from `start` through `end`, with the key and `columns`.
 
     Any stored column may be requested. Those that the panel lacks come from the table at
-    `details_path`, and are null where that has no row. Stops if a column is in neither table or has
-    the wrong type.
+    `details_path`, and are null where that has no row, or after `details_through`. Stops if a
+    column is in neither table or has the wrong type.
 
     With `in_universe`, only rows flagged as tradable are kept. Units are as stored, so return and
     specific_risk are percent. By default the rows come laid out for windows along each security's
@@ -51,10 +52,12 @@ def load_assets(
     if not elsewhere:
         return drop_copies(rows.select(*wanted), cluster_by)
     details = ASSET_DETAILS.scan(spark, details_path, elsewhere).where(in_range)
-    return _with_details(rows.select(*own), details, cluster_by).select(*wanted)
+    if details_through:
+        details = details.where(F.col("date") <= details_through)
+    return with_details(rows.select(*own), details, cluster_by).select(*wanted)
 
 
-def _with_details(rows: DataFrame, details: DataFrame, cluster_by: Columns) -> DataFrame:
+def with_details(rows: DataFrame, details: DataFrame, cluster_by: Columns) -> DataFrame:
     """A left join by key as one grouping, which also drops both sides' copies and lays rows out."""
     both = stack([rows.withColumn("_listed", F.lit(True)), details])
     if cluster_by and not has_hot_group(both, cluster_by):
@@ -70,10 +73,11 @@ def load_signal_inputs(
     end: date,
     columns: Columns = (),
     details_path: str | None = None,
+    details_through: date | None = None,
 ) -> DataFrame:
     """The tradable panel with the columns that every signal table has, and further `columns`."""
-    wanted = [*MARKET_COLUMNS, *columns]
-    return load_assets(spark, path, start, end, columns=wanted, details_path=details_path)
+    details = {"details_path": details_path, "details_through": details_through}
+    return load_assets(spark, path, start, end, columns=[*MARKET_COLUMNS, *columns], **details)
 
 
 def market_caps(spark: SparkSession, details_path: str) -> DataFrame:
@@ -84,7 +88,7 @@ def market_caps(spark: SparkSession, details_path: str) -> DataFrame:
 def prices_and_volumes(spark: SparkSession, path: str, details_path: str) -> DataFrame:
     """The price and volume of the whole panel, laid out along each security's history."""
     volumes = ASSET_DETAILS.scan(spark, details_path, ["volume"])
-    return _with_details(ASSETS.scan(spark, path, ["price"]), volumes, ["barrid"])
+    return with_details(ASSETS.scan(spark, path, ["price"]), volumes, ["barrid"])
 
 
 def asset_values(spark: SparkSession, path: str, *columns: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import json
 from bisect import bisect_left, bisect_right
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +54,12 @@ class DatedTable:
         periods = self._folder.partition_values(self._period)
         return date.fromisoformat(periods[0]) if periods else None
 
+    def years(self) -> list[int]:
+        """The calendar years that the stored periods touch."""
+        starts = [date.fromisoformat(day) for day in self._folder.partition_values(self._period)]
+        overhang = timedelta(days=6 if self._period == "week" else 0)
+        return sorted({day.year for start in starts for day in (start, start + overhang)})
+
     def matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows that agree with a row of `keys`, whose columns include `date`."""
         return self._matching(keys, *self._extent(keys))
