@@ -13,12 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alphaloom.conventions import TRADING_DAYS
+from alphaloom.conventions import RETURN_LIMIT, TRADING_DAYS
 from alphaloom.errors import SettingError
 from alphaloom.functions.calendar import date_array
-from alphaloom.functions.numeric import dot, or_zero
+from alphaloom.functions.numeric import clip, dot, or_zero
 from alphaloom.operators.exposures import (
     INDUSTRY_PREFIX,
+    MARKET_FACTOR,
     distinct_dates,
     exposure_vectors,
     factor_names,
@@ -38,7 +39,6 @@ from alphaloom.plans.groups import attach, stack, wide_groups, with_block
 from alphaloom.plans.workspace import materialize
 from alphaloom.sources.tables import DOUBLE
 
-MARKET_FACTOR = "market"
 RIDGE = 1.0
 
 # How far betas are expected to lie from what a security's exposures imply.
@@ -93,11 +93,32 @@ def fit_risk_model(
     )
 
 
-def factor_returns(assets: DataFrame, exposures: DataFrame, ridge: float = RIDGE) -> DataFrame:
-    """Only the model's first step: per date and factor, its `factor_return`."""
-    factors = factor_names(exposures, "factor")
-    rows = _exposed_returns(assets, exposure_vectors(exposures, factors), distinct_dates(exposures))
-    return _by_factor(_daily_fits(rows, factors, ridge), factors)
+def cap_weighted_factor_returns(
+    members: DataFrame, exposures: DataFrame, ridge: float = RIDGE
+) -> DataFrame:
+    """Per date and factor, its `factor_return` among rows with a `cap` and a decimal `return`.
+
+    Returns are clipped and weigh the root of their cap. Exposures are those last published before
+    the date. The industries together add 0 to the return of all members, known or not, by cap.
+    """
+    factors, dates = factor_names(exposures, "factor"), distinct_dates(exposures)
+    k, is_industry = len(factors), [name.startswith(INDUSTRY_PREFIX) for name in factors]
+    rows = with_model_date(members, dates, gap=1)
+    rows = rows.join(exposure_vectors(exposures, factors), ["model_date", "barrid"])
+    rows = materialize(rows, "exposed-members")
+
+    def solve(batch: pa.RecordBatch) -> dict:
+        gram = to_matrix(batch["gram"]).reshape(len(batch), k + 1, k + 1)
+        inverse = _ridge_inverse(gram[:, :k, :k], to_matrix(batch["caps"]) * is_industry, ridge)
+        return {"returns": to_vectors(np.einsum("dij,dj->di", inverse, gram[:, :k, k]))}
+
+    traits = F.array_append("exposures", clip("return", RETURN_LIMIT))
+    priced = drop_missing(rows, "return").withColumns({"traits": traits, "weight": F.sqrt("cap")})
+    blocks = with_block(priced, wide_groups(rows, ["date"]))
+    caps = F.array(*(F.sum(F.col("cap") * F.col("exposures")[i]) for i in range(k)))
+    caps = rows.groupBy("date").agg(caps.cast(VECTOR).alias("caps"))
+    sums = gram_matrices(blocks, ["date"], "traits", "weight").join(caps, "date")
+    return _by_factor(map_rows(sums, ["date"], solve, returns=VECTOR), factors)
 
 
 def _exposed_returns(assets: DataFrame, vectors: DataFrame, model_dates: list[date]) -> DataFrame:
@@ -152,16 +173,18 @@ def _constrained_ridge(
     """Solve a batch of dates from their sums of products of (exposures, 1, return)."""
     k = len(constrained)
     design, with_return, n = gram[:, :k, :k], gram[:, :k, k + 1], gram[:, k, k]
-    inverse = np.linalg.inv(design + ridge * np.eye(k))
+    inverse = _ridge_inverse(design, gram[:, :k, k] * constrained, ridge)
+    degrees_used = np.einsum("dij,dji->d", inverse, design)
+    return np.einsum("dij,dj->di", inverse, with_return), n / (n - degrees_used)
+
 
-    # Take out of the inverse the one direction that would break the constraint, if there is one.
-    sizes = gram[:, :k, k] * constrained
+def _ridge_inverse(design: np.ndarray, sizes: np.ndarray, ridge: float) -> np.ndarray:
+    """Each date's inverse, less the one direction that would move the factors' sum by `sizes`."""
+    inverse = np.linalg.inv(design + ridge * np.eye(design.shape[1]))
     pull = np.einsum("dij,dj->di", inverse, sizes)
     stiffness = (pull * sizes).sum(axis=1, keepdims=True)
     inverse -= np.einsum("di,dj->dij", pull / np.where(stiffness > 0, stiffness, np.inf), pull)
-
-    degrees_used = np.einsum("dij,dji->d", inverse, design)
-    return np.einsum("dij,dj->di", inverse, with_return), n / (n - degrees_used)
+    return inverse
 
 
 def _informed_model_dates(model_dates: list[date], lookback: int) -> Column:

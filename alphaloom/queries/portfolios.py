@@ -7,10 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from alphaloom.conventions import BY_SIGNAL, FIVE_FACTORS, PANEL_KEY
 from alphaloom.functions.calendar import each_sample
 from alphaloom.jobs.benchmark import run_benchmark
+from alphaloom.jobs.fund import run_combined_fund
 from alphaloom.jobs.portfolio_report import run_portfolio_report
+from alphaloom.jobs.positions import run_position_histories, store_by_security
 from alphaloom.jobs.research import run_workflow
-from alphaloom.models import risk_model
+from alphaloom.jobs.risk import run_stress_test, run_value_at_risk
+from alphaloom.models.risk_model import cap_weighted_factor_returns
 from alphaloom.operators import capacity, characteristics, holdings, performance, regression, risk
+from alphaloom.operators.benchmark import with_cap
+from alphaloom.operators.panel import percent_to_decimal
 from alphaloom.plans.workspace import scratch_path
 from alphaloom.queries.inputs import (
     exposures_as_delivered,
@@ -19,7 +24,7 @@ from alphaloom.queries.inputs import (
     weights_by_date,
     weights_by_security,
 )
-from alphaloom.sources.assets import prices_and_volumes
+from alphaloom.sources.assets import market_caps, prices_and_volumes
 from alphaloom.sources.tables import (
     ASSET_DETAILS,
     ASSETS,
@@ -170,14 +175,39 @@ def portfolio_risk_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def risk_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each portfolio's forecast risk under the repaired vendor's model and under a crisis."""
+    inputs = (table.path_in(data_dir) for table in (WEIGHTS, ASSETS, EXPOSURES, FACTOR_COV))
+    return run_stress_test(spark, *inputs, scratch_path(spark, "stress-test"))
+
+
+def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily 99% value at risk and shortfall over the past 250 dates, with its breaches."""
+    paths = WEIGHTS.path_in(data_dir), ASSETS.path_in(data_dir)
+    return run_value_at_risk(spark, *paths, scratch_path(spark, "value-at-risk"))
+
+
+def combined_fund(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all portfolios as one fund, and return its daily figures without and with netting."""
+    paths = WEIGHTS.path_in(data_dir), ASSETS.path_in(data_dir)
+    return run_combined_fund(spark, *paths, scratch_path(spark, "fund"))["daily"]
+
+
+def position_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the panel and the holdings by security, and list every position from those stores."""
+    store = scratch_path(spark, "by-security")
+    store_by_security(spark, ASSETS.path_in(data_dir), WEIGHTS.path_in(data_dir), store)
+    return run_position_histories(spark, store, scratch_path(spark, "positions"))
+
+
 def return_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's return and risk by market, styles, industries and security selection.
 
-    Factor returns are those of the in-house risk model.
+    Factor returns are fitted to the members of the capitalisation-weighted benchmark.
     """
-    factor_returns = risk_model.factor_returns(
-        tradable_panel(spark, data_dir, "return"), exposures_as_delivered(spark, data_dir)
-    )
+    panel = percent_to_decimal(tradable_panel(spark, data_dir, "return"))
+    members = with_cap(panel, market_caps(spark, ASSET_DETAILS.path_in(data_dir)))
+    factor_returns = cap_weighted_factor_returns(members, exposures_as_delivered(spark, data_dir))
     weights, returns = _weights_and(spark, data_dir, "return")
     exposures = EXPOSURES.load(spark, data_dir, cluster_by=PANEL_KEY)
     return risk.return_attribution(weights, returns, exposures, factor_returns, BY_SIGNAL)

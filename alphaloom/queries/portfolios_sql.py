@@ -8,12 +8,14 @@ from alphaloom.queries.common_sql import (
     FACTOR_COV,
     FACTORS,
     FIVE_FACTORS,
+    IN_HISTORY,
     INDEX_RETURNS,
     SIGNALS,
     TRADABLE,
     WEIGHTS,
     by_sample,
     compounded,
+    eliminated,
     ratio,
     regression_table,
 )
@@ -236,6 +238,76 @@ PORTFOLIO_RISK_FORECAST = f"""
             AS total_risk
     FROM own LEFT JOIN common USING (signal_name, date)"""
 
+VALUE_AT_RISK = f"""
+    WITH scenarios AS (
+        SELECT signal_name, date, past
+        FROM (SELECT DISTINCT signal_name, date FROM weights)
+        JOIN (SELECT DISTINCT date AS past FROM assets WHERE {IN_HISTORY}) ON past < date
+        QUALIFY row_number() OVER (PARTITION BY signal_name, date ORDER BY past DESC) <= 250),
+    losses AS (
+        SELECT signal_name, w.date, past, -coalesce(sum(weight * a."return" / 100), 0) AS loss
+        FROM scenarios JOIN {WEIGHTS} w USING (signal_name, date)
+        LEFT JOIN {ASSETS} a ON a.date = past AND a.barrid = w.barrid
+        GROUP BY ALL)
+    SELECT signal_name, date, worst[3] AS value_at_risk, list_avg(worst) AS expected_shortfall,
+        -r AS realised_loss, -r - worst[3] > 1e-9 AS breach
+    FROM (
+        SELECT signal_name, date, max(loss, 3) AS worst
+        FROM losses GROUP BY ALL HAVING count(*) = 250)
+    JOIN {DAILY_BOOK} USING (signal_name, date)"""
+
+COMBINED_FUND = f"""
+    WITH shares AS MATERIALIZED (
+        SELECT *, 1 / vol / sum(1 / vol) OVER (PARTITION BY date) AS share,
+            dense_rank() OVER (ORDER BY date) AS day
+        FROM (
+            SELECT signal_name, date, r, stddev_samp(r) OVER past AS vol
+            FROM {DAILY_BOOK}
+            WINDOW past AS (
+                PARTITION BY signal_name ORDER BY date ROWS BETWEEN 63 PRECEDING AND 1 PRECEDING)
+            QUALIFY t > 63 AND vol > 1e-9)),
+    positions AS (
+        SELECT day, signal_name, barrid, coalesce(share * weight, 0) AS held
+        FROM {WEIGHTS} JOIN shares USING (signal_name, date)),
+    changes AS (
+        SELECT day, signal_name, barrid, sum(held) AS held, sum(change) AS change
+        FROM (
+            SELECT *, held AS change FROM positions
+            UNION ALL SELECT day + 1, signal_name, barrid, 0, -held FROM positions)
+        GROUP BY ALL),
+    books AS (
+        SELECT day, sum(apart) AS unnetted_leverage, sum(abs(held)) AS leverage,
+            sum(traded_apart) AS unnetted_traded, sum(abs(change)) AS traded
+        FROM (
+            SELECT day, barrid, sum(abs(held)) AS apart, sum(abs(change)) AS traded_apart,
+                sum(held) AS held, sum(change) AS change
+            FROM changes GROUP BY ALL)
+        GROUP BY day)
+    SELECT * EXCLUDE (day)
+    FROM (
+        SELECT day, date, count(*) AS n_portfolios, sum(share * r) AS "return"
+        FROM shares GROUP BY ALL)
+    JOIN books USING (day)"""
+
+POSITION_HISTORIES = f"""
+    WITH days AS (
+        SELECT signal_name, barrid, date, next_date, if(weight > 0, 'long', 'short') AS side,
+            coalesce(weight * "return", 0) AS gain,
+            t - row_number() OVER (PARTITION BY signal_name, barrid, side ORDER BY date) AS run
+        FROM {_HOLDINGS} JOIN {DAILY_BOOK} USING (signal_name, date) WHERE weight <> 0),
+    totals AS (
+        SELECT *,
+            sum(gain) OVER (PARTITION BY signal_name, barrid, side, run ORDER BY date) AS total
+        FROM days)
+    SELECT signal_name, barrid, min(date) AS start_date, max(date) AS end_date, count(*) AS n_days,
+        side, bool_or(next_date IS NULL) AS still_open, sum(gain) AS contribution,
+        max(greatest(peak, 0) - total) AS worst_fall
+    FROM (
+        SELECT *,
+            max(total) OVER (PARTITION BY signal_name, barrid, side, run ORDER BY date) AS peak
+        FROM totals)
+    GROUP BY signal_name, barrid, side, run"""
+
 ATTACH_FACTORS = f"""
     SELECT date, signal_name, r AS "return", mkt_rf, smb, hml, rmw, cma, rf
     FROM {DAILY_BOOK} JOIN {FACTORS} USING (date)"""
@@ -291,12 +363,59 @@ CUSTOM_WORKFLOW = _workflow(
     f"(SELECT * REPLACE ('created' AS signal_name) FROM {_VALUE_SIGNAL})", "date > '2017-06-30'"
 )
 
+_MEMBERS = f"""(
+    SELECT a.date, barrid, "return", arg_max(market_cap, d.date) AS cap
+    FROM {TRADABLE} a JOIN {DETAILS} d USING (barrid)
+    WHERE market_cap > 0 AND a.date - d.date BETWEEN 1 AND 10
+    GROUP BY ALL)"""
+
+# After the factors, a date's system has a row and a column for the constraint, then its right side.
+RETURN_ATTRIBUTION = f"""
+    WITH names AS (
+        SELECT factor, row_number() OVER (ORDER BY factor) AS i, count(*) OVER () AS n_factors
+        FROM (SELECT DISTINCT factor FROM exposures)),
+    known AS MATERIALIZED (
+        SELECT d.date, barrid, factor, i, n_factors, exposure
+        FROM (SELECT DISTINCT date FROM weights) d
+        ASOF JOIN (SELECT DISTINCT date FROM exposures) m ON m.date < d.date
+        JOIN {EXPOSURES} e ON e.date = m.date JOIN names USING (factor)),
+    exposed AS MATERIALIZED (
+        SELECT *, if(starts_with(factor, 'ind_'), cap * exposure, 0) AS industry_cap
+        FROM {_MEMBERS} JOIN known USING (date, barrid)),
+    terms AS (
+        SELECT date, a.i, b.i AS j, sqrt(a.cap) * a.exposure * b.exposure AS v
+        FROM exposed a JOIN exposed b USING (date, barrid) WHERE a."return" IS NOT NULL
+        UNION ALL
+        SELECT date, i, n_factors + 2,
+            sqrt(cap) * exposure * least(greatest("return", -20), 20) / 100
+        FROM exposed WHERE "return" IS NOT NULL
+        UNION ALL SELECT date, i, n_factors + 1, industry_cap FROM exposed
+        UNION ALL SELECT date, n_factors + 1, i, industry_cap FROM exposed
+        UNION ALL
+        SELECT date, i, j, (i = j AND i <= n_factors)::DOUBLE
+        FROM (SELECT DISTINCT date, n_factors FROM exposed),
+            range(1, n_factors + 2) a(i), range(1, n_factors + 3) b(j)),
+    cells AS (SELECT date, i, j, sum(v) AS v FROM terms GROUP BY ALL),
+    moves AS (
+        SELECT date, i, v AS move FROM {eliminated("cells", "date")} JOIN names USING (i)
+        WHERE k = n_factors + 1 AND j = n_factors + 2),
+    parts AS (
+        SELECT signal_name, date, coalesce('factor:' || factor, 'specific') AS source,
+            sum(weight * exposure * move) AS explained
+        FROM {_HOLDINGS} JOIN known USING (date, barrid) JOIN moves USING (date, i)
+        WHERE "return" IS NOT NULL GROUP BY signal_name, date, ROLLUP (factor)),
+    days AS (
+        SELECT *,
+            if(source = 'specific', r - coalesce(explained, 0), coalesce(explained, 0)) AS part
+        FROM {DAILY_BOOK}
+        CROSS JOIN (SELECT 'factor:' || factor AS source FROM names UNION ALL SELECT 'specific')
+        LEFT JOIN parts USING (signal_name, date, source))
+    SELECT signal_name, year(date)::INT AS year, source, sum(part) AS contribution,
+        if(max(r) - min(r) > 1e-15, covar_pop(part, r) / var_pop(r), NULL) AS risk_share
+    FROM days GROUP BY ALL"""
+
 CAP_WEIGHTED_BENCHMARK = f"""
-    WITH members AS (
-        SELECT a.date, barrid, "return", arg_max(market_cap, d.date) AS cap
-        FROM {TRADABLE} a JOIN {DETAILS} d USING (barrid)
-        WHERE market_cap > 0 AND a.date - d.date BETWEEN 1 AND 10
-        GROUP BY ALL)
+    WITH members AS {_MEMBERS}
     SELECT date, count(*) AS n_members, sum(cap) AS total_cap,
         coalesce(sum(weight * "return" / 100), 0) AS bmk_return,
         1 / sum(weight * weight) AS effective_members, list_sum(max(weight, 10)) AS top_ten_weight

@@ -41,6 +41,9 @@ SIZE_DEPENDENT = (
     "tune_signal",
     "cap_weighted_benchmark",
     "portfolio_capacity",
+    "value_at_risk",
+    "combined_fund",
+    "position_histories",
 )
 
 # Queries that measure, store or solve something on the way, and so could trip over having no rows.
@@ -48,6 +51,9 @@ MULTI_STEP = (
     *SIZE_DEPENDENT,
     "price_screen",
     "refresh_signal",
+    "refresh_workflow",
+    "signal_write_quality",
+    "merge_write_quality",
     "signal_families",
     "decile_research",
     "run_backtest",
