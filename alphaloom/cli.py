@@ -13,8 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from alphaloom.conventions import NEUTRAL
 from alphaloom.errors import InputError
 from alphaloom.functions.calendar import SAMPLES
-from alphaloom.jobs import backtest, maintenance, research, training, tuning
+from alphaloom.jobs import (
+    backtest,
+    maintenance,
+    positions,
+    refresh,
+    research,
+    risk,
+    training,
+    tuning,
+)
 from alphaloom.jobs.benchmark import run_benchmark
+from alphaloom.jobs.evidence import run_robust_loadings, run_signal_tests
+from alphaloom.jobs.fund import run_combined_fund
 from alphaloom.jobs.portfolio_report import run_portfolio_report
 from alphaloom.jobs.quantile_report import run_quantile_report
 from alphaloom.jobs.signal_creation import run_create_signal
@@ -32,15 +43,25 @@ _COMMANDS = {
     "workflow": (research.run_workflow, None),
     "decile-research": (research.run_decile_research, "signal_stats"),
     "tune-signal": (tuning.tune_signal, None),
+    "test-signals": (run_signal_tests, "significance"),
+    "robust-loadings": (run_robust_loadings, None),
     "benchmark": (run_benchmark, "daily_returns"),
     "resume-backtest": (backtest.resume_backtest, None),
     "configured-backtests": (backtest.run_configured_backtests, "configs"),
     "limited-backtest": (backtest.run_limited_backtest, "unconverged"),
     "active-backtest": (backtest.run_active_backtest, "unconverged"),
     "rebalancing-backtest": (backtest.run_rebalancing_backtest, None),
+    "costed-backtest": (backtest.run_costed_backtest, "unconverged"),
+    "combine-portfolios": (run_combined_fund, "daily"),
+    "stress-test": (risk.run_stress_test, None),
+    "value-at-risk": (risk.run_value_at_risk, None),
+    "store-by-security": (positions.store_by_security, "weights"),
+    "position-histories": (positions.run_position_histories, None),
     "merge-updates": (maintenance.merge_asset_updates, "quarantine"),
     "build-signal": (maintenance.build_signal, None),
     "refresh-signal": (maintenance.refresh_signal, None),
+    "build-workflow": (refresh.build_workflow, "weights"),
+    "refresh-workflow": (refresh.refresh_workflow, "weights"),
     "train-forecaster": (training.train_forecaster, None),
     "fit-risk-model": (training.run_fit_risk_model, "security_risk"),
     "stream": (run_stream, None),
@@ -70,6 +91,8 @@ _OPTIONS = {
     "start": {"type": date.fromisoformat, "help": "first date to load"},
     "end": {"type": date.fromisoformat, "help": "last date to load"},
     "cutoff": {"type": date.fromisoformat, "help": "last in-sample date"},
+    "details_through": {"type": date.fromisoformat, "help": "last date of details to use"},
+    "details_since": {"type": date.fromisoformat, "help": "first date of new or corrected details"},
     "sample": {"choices": SAMPLES},
     "signal": {"type": signal_step, "help": f"{', '.join(_BUILT_IN_SIGNALS)} or module:function"},
     "columns": {"nargs": "*", "help": "further columns that the signal needs"},
@@ -80,8 +103,16 @@ _OPTIONS = {
     "windows": {"nargs": "+", "type": int, "help": "numbers of rows to sum"},
     "skips": {"nargs": "+", "type": int, "help": "numbers of latest rows to leave out"},
     "num_bins": {"type": int, "choices": BIN_CHOICES, "help": "number of quantile portfolios"},
+    "level": {"type": float, "help": "accepted chance of passing any worthless signal"},
     "gamma": {"type": float, "help": "risk aversion"},
     "trade_aversion": {"type": float, "help": "weight of market impact"},
+    "cost": {"type": float, "help": "cost per unit traded"},
+    "window": {"type": int, "help": "past dates that show a portfolio's risk"},
+    "crisis_correlation": {"type": float, "help": "between the market and each industry"},
+    "min_eigenvalue": {"type": float, "help": "of the repaired correlations"},
+    "scenarios": {"type": int, "help": "past dates to replay"},
+    "tail": {"type": int, "help": "worst scenarios that make up the tail"},
+    "n_buckets": {"type": int, "help": "files per table"},
     "constraints": {"nargs": "*", "choices": NEUTRAL},
     "limit": {"type": float, "help": "largest position, as a share of capital"},
     "max_steps": {"type": int, "help": "give up on a date after this many steps"},

@@ -3,8 +3,10 @@ import pytest
 
 from alphaloom.cli import build_parser, main
 from alphaloom.operators.signals import reversal
-from alphaloom.sources.tables import ASSET_DETAILS, ASSETS, WEIGHTS
-from tests.support import day
+from alphaloom.queries.information_sql import IC_BREAKS
+from alphaloom.queries.quantiles_sql import QUANTILE_JOINT_TEST
+from alphaloom.sources.tables import ASSET_DETAILS, ASSETS, FACTORS, SIGNALS, WEIGHTS
+from tests.support import assert_same_rows, day, run_sql
 
 
 def test_a_signal_and_its_backtest_from_the_command_line(spark, awkward_dir, tmp_path, capsys):
@@ -31,6 +33,17 @@ def test_a_workflow_on_a_further_column_with_its_own_settings(spark, awkward_dir
         assert pd.read_parquet(tmp_path / report / "coverage").first_date[0] == day(11)
 
 
+def test_signals_are_tested_from_the_command_line(spark, awkward_dir, tmp_path, capsys):
+    command = ["test-signals", SIGNALS.path_in(awkward_dir), str(tmp_path), "--level", "0.1"]
+    assert main([*command, "--factors-path", FACTORS.path_in(awkward_dir)], spark) == 0
+    assert "adjusted_p" in capsys.readouterr().out
+    for name, statement in {"breaks": IC_BREAKS, "joint_test": QUANTILE_JOINT_TEST}.items():
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}"), run_sql(statement, awkward_dir))
+    paths = ASSETS.path_in(awkward_dir), FACTORS.path_in(awkward_dir)
+    assert main(["robust-loadings", *paths, str(tmp_path)], spark) == 1
+    assert main(["robust-loadings", *paths, f"{tmp_path}/loadings"], spark) == 0
+
+
 def test_a_stream_from_the_command_line(spark, awkward_dir, tmp_path, capsys):
     assert main(["stream", "turnover", WEIGHTS.path_in(awkward_dir), str(tmp_path)], spark) == 0
     assert "two_sided_turnover" in capsys.readouterr().out

@@ -3,11 +3,15 @@
 import math
 from datetime import date
 
+from pyspark.sql import functions as F
 from pytest import approx
 
+from alphaloom.jobs.research import run_workflow
+from alphaloom.jobs.tuning import tune_signal
 from alphaloom.operators import (
     benchmark,
     capacity,
+    characteristics,
     holdings,
     information,
     panel,
@@ -16,8 +20,8 @@ from alphaloom.operators import (
     scores,
 )
 from alphaloom.optimize.trading_costs import banded_weights
-from alphaloom.sources.tables import EXPOSURES, FACTOR_COV
-from tests.support import column, day, frame
+from alphaloom.sources.tables import ASSET_DETAILS, ASSETS, EXPOSURES, FACTOR_COV
+from tests.support import column, day, frame, write_table
 
 
 def table(spark, names: str, *rows: tuple):
@@ -137,3 +141,74 @@ def test_attribution_uses_exposures_from_before_the_date(spark):
     assert column(result, "source", "year", "source") == ["factor:a", "factor:b", "specific"] * 2
     assert column(result, "contribution", "year", "source") == approx([0, 0, 0.2, 0.03, 0, 0.03])
     assert column(result, "risk_share", "year", "source") == approx([None] * 3 + [0.75, 0, 0.25])
+
+
+def test_the_benchmark_weighs_returns_and_concentration_by_cap(spark):
+    # Beside ten members of 1, one of 10 holds half. Its squared weight is 0.25, theirs add 0.025.
+    members = [(0, f"S{n}", 1.0, 0.02 if n else None) for n in range(10)] + [(0, "L", 10.0, -0.01)]
+    figures = benchmark.benchmark_figures(table(spark, "cap return", *members)).first()
+    assert figures[1:] == approx((11, 20, 0.45 * 0.02 - 0.5 * 0.01, 1 / 0.275, 0.95))
+
+
+def test_size_and_value_come_from_the_previous_row(spark):
+    rows = [(0, "A", math.e, -math.e), (3, "A", 0.0, 1.0), (4, "A", 4.0, 1.0), (9, "A", 8.0, 8.0)]
+    details = table(spark, "market_cap book_equity", *rows)
+    assert column(characteristics.size(details), "signal") == approx([None, -1, None, -math.log(4)])
+    assert column(characteristics.value(details), "signal") == approx([None, -1, None, 0.25])
+
+
+def test_illiquidity_needs_forty_of_the_sixty_three_rows_before(spark):
+    # Forty rows move 2% on 10,000 traded, which is 2 per million. The later ones have no volume.
+    rows = [(n, "A", (-1) ** n * 0.02, 10.0, 1_000.0 * (n < 40)) for n in range(66)]
+    signal = characteristics.illiquidity(table(spark, "return price volume", *rows))
+    assert column(signal, "signal") == approx([None] * 40 + [2] * 24 + [None] * 2)
+
+
+def steady_panel(folder) -> str:
+    """Five securities that earn 1% to 5% a day, but for the first two swapping on days -1 and 2."""
+    swapped = {(n, name): change for n in (-1, 2) for name, change in (("A", 1.6), ("B", 1.4))}
+    rows = [
+        (day(n), name, name, 20.0, swapped.get((n, name), float(change)), 20.0, 1.0, True)
+        for n in range(-9, 4)
+        for change, name in enumerate("ABCDE", 1)
+    ]
+    cheap = [(day(n), "F", "F", 7.0, 90.0, 20.0, 1.0, True) for n in range(-9, 4)]
+    return write_table(folder, ASSETS, rows + cheap)
+
+
+def test_of_equally_good_candidates_the_shortest_window_is_chosen(spark, tmp_path):
+    # Every window ranks the securities alike, so each IC is 1, or 0.9 after a swap. A missing risk
+    # holds all candidates back until day -3, which leaves them the same four ICs in sample.
+    assets = spark.read.parquet(steady_panel(tmp_path))
+    late_risk = F.when(F.col("date") >= day(-3), F.col("specific_risk"))
+    assets.withColumn("specific_risk", late_risk).write.parquet(f"{tmp_path}/late")
+    board = tune_signal(spark, f"{tmp_path}/late", f"{tmp_path}/out", [3, 2], [2, 1], min_price=10)
+    rows = board.collect()
+    assert [(row.window_rows, row.skip_rows) for row in rows if row.chosen] == [(2, 1)]
+    figures = [(row.in_days, row.in_icir, row.out_days, row.out_mean_ic) for row in rows]
+    assert figures == [approx((4, 0.975 / 0.05, 3, 2.9 / 3))] * 4
+
+
+def test_a_workflow_follows_its_own_columns_floor_ic_and_sample(spark, tmp_path):
+    # Values of 1 to 5 score -2 to 2 over root 2.5, so the weights are 0.03 / (50 * 0.2) of that.
+    # They earn 0.1 such units a day, and 0.094 on the day of the swap.
+    values = list(enumerate("ABCDEF", 1))
+    details = [(day(n), name, 1.0, 1, float(book)) for n in range(-9, 4) for book, name in values]
+    summary = run_workflow(
+        spark,
+        steady_panel(tmp_path),
+        f"{tmp_path}/out",
+        signal=characteristics.value,
+        columns=["market_cap", "book_equity"],
+        details_path=write_table(tmp_path, ASSET_DETAILS, details),
+        end=day(2),
+        min_price=10,
+        ic=0.03,
+        sample="out",
+        cutoff=day(-1),
+    ).first()
+    unit = 0.003 / math.sqrt(2.5)
+    earned = [0.1, 0.1, (-2 * 1.6 - 1.4 + 4 + 2 * 5) / 100]
+    assert (summary.n_days, summary.mean_ic) == approx((3, 2.9 / 3))
+    assert (summary.mean_leverage, summary.mean_turnover) == approx((6 * unit, 0))
+    assert summary.annual_return == approx(252 * unit * sum(earned) / 3)
