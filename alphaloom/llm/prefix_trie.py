@@ -7,8 +7,8 @@ lies on a splitter's path. The trie of those paths is the skeleton, and is broad
 A shard finishes all its other nodes alone. For skeleton nodes it gives partial figures, which are
 then reduced. Splitters also fall among copies of one conversation, so no opening is too common.
 
-No path holds a text: a step is 160 bits of a turn's SHA-256, and the length of its text. Like a
-document, a conversation must fit a task, in which it takes some hundred bytes for each turn.
+Nor is any conversation too long. Paths come in segments (`turn_paths`), and later segments form
+tries of their own. If there are any, a second sweep credits their figures to the segments before.
 """
 
 import hashlib
@@ -26,19 +26,20 @@ from pyspark.sql.types import ArrayType, LongType
 from alphaloom.errors import SettingError
 from alphaloom.llm.arrays import bounds_of, bytes_of, lists, owners, shared_lengths
 from alphaloom.llm.scratch import Scratch, store
+from alphaloom.llm.turn_paths import SEGMENT, STEP, numbered_turns, turn_paths
 from alphaloom.plans.batches import map_groups, map_rows, schema_with, spans
 
 SHARD_STEPS = 1 << 19
+SEGMENT_TURNS = 4_096
 MAX_SKELETON_STEPS = 1 << 21
 
-_DIGEST_BYTES = 20
-_STEP = np.dtype([("digest", f"S{_DIGEST_BYTES}"), ("n_chars", ">u4")])
 _SHARDS_PER_TASK = 4
 _SAMPLES_PER_SHARD = 8
 _ROWS_AT_ONCE = 10_000
 
 _NODE = ["conv_id", "depth"]
 _SUMS = ["n_convs", "n_children", "n_leaves", "saved_chars"]
+_BEYOND = ["more_children", "more_leaves", "more_chars"]
 
 
 class PrefixTrie(NamedTuple):
@@ -59,9 +60,7 @@ class PrefixTrie(NamedTuple):
 
         Together with `endings`, that is all the conversations with each shared opening kept once.
         """
-        filled = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
-        depth = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
-        return self.nodes.join(filled.withColumn("depth", depth).drop("turn"), _NODE, "left")
+        return self.nodes.join(numbered_turns(turns), _NODE, "left")
 
     def with_ending_digests(self) -> DataFrame:
         """The nodes with `ends_sha256`, of the ids that end there, ascending and comma-joined."""
@@ -74,7 +73,10 @@ class PrefixTrie(NamedTuple):
 
 
 def prefix_trie(
-    turns: DataFrame, conversations: DataFrame | None = None, shard_steps: int = SHARD_STEPS
+    turns: DataFrame,
+    conversations: DataFrame | None = None,
+    shard_steps: int = SHARD_STEPS,
+    segment_turns: int = SEGMENT_TURNS,
 ) -> PrefixTrie:
     """One node for each distinct sequence of opening turns, from a root of depth 0.
 
@@ -83,14 +85,38 @@ def prefix_trie(
 
     Turns go by `turn`, null first, and ties by role and text. A null role or text is an empty one,
     and texts may be of any length. A repeated row is a further turn, and a row with a null id
-    belongs to no conversation. `shard_steps` sizes a task's work and changes no result.
+    belongs to no conversation. `shard_steps` and `segment_turns` only size the tasks' work.
     """
-    if shard_steps < 1:
-        raise SettingError("shard_steps must be positive")
+    if shard_steps < 1 or segment_turns < 1:
+        raise SettingError("shard_steps and segment_turns must be positive")
+    is_later_root = F.col("parent_conv_id").isNull() & (F.col("depth") > 0)
     with Scratch() as scratch:
-        paths = scratch.store(_paths(turns, conversations, scratch), "paths")
-        found = store(_sweep_shards(paths, _Skeleton(_splitters(paths, shard_steps))), "trie")
+        paths = turn_paths(turns, conversations, segment_turns, scratch)
+        skeleton = _Skeleton(_splitters(paths, shard_steps))
+        trie = _swept(paths.withColumns(dict.fromkeys(_BEYOND, F.lit(0))), skeleton, segment_turns)
+        if not paths.where(F.col("first_depth") > 0).isEmpty():
+            paths = _with_figures_beyond(paths, trie.nodes.where(is_later_root))
+            trie = _swept(paths, skeleton, segment_turns)
+    return PrefixTrie(trie.nodes.where(~is_later_root), trie.endings)
+
+
+def _with_figures_beyond(paths: DataFrame, roots: DataFrame) -> DataFrame:
+    """Credit the trie of each later segment to the earlier segments of its least member."""
+    last_first = Window.partitionBy("conv_id").orderBy(F.desc("first_depth"))
+    later = last_first.rowsBetween(Window.unboundedPreceding, -1)
+    own = paths.select(SEGMENT).join(roots.withColumn("first_depth", roots.depth), SEGMENT, "left")
+    figures = own.select(
+        *SEGMENT,
+        F.lag("n_children").over(last_first),
+        F.sum(F.col("n_leaves") - 1).over(later),
+        F.sum("saved_chars").over(later),
+    )
+    return paths.join(figures.toDF(*SEGMENT, *_BEYOND).fillna(0, _BEYOND), SEGMENT)
+
 
+def _swept(paths: DataFrame, skeleton: "_Skeleton", segment_turns: int) -> PrefixTrie:
+    """The tries of all segments. A full segment's last node is also the root of the next one's."""
+    found = store(_sweep_shards(paths, skeleton), "trie")
     on_skeleton = F.col("joint").isNotNull()
     joints = (
         found.where(on_skeleton)
@@ -105,39 +131,18 @@ def prefix_trie(
         .join(F.broadcast(parents), "parent_joint", "left")
         .select(*_NODE, F.coalesce("least", "parent_conv_id").alias("parent_conv_id"), *_SUMS)
     )
+    goes_on = F.col("parent_conv_id").isNotNull() & (F.col("depth") % segment_turns == 0)
     endings = (
-        found.where(F.size("ended") > 0)
+        found.where((F.size("ended") > 0) & ~goes_on)
         .join(F.broadcast(parents.toDF("joint", "least")), "joint", "left")
         .select(F.coalesce("least", "conv_id").alias("conv_id"), "depth", "ended")
     )
     return PrefixTrie(nodes, endings)
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None, scratch: Scratch) -> DataFrame:
-    """Per `conv_id`, its `path`: a step of zeros for the root, and then one for each turn."""
-    conv_id = F.col("conv_id").cast("long").alias("conv_id")
-    turns = turns.select(conv_id, "turn", "role", "text").dropna(subset="conv_id")
-    places = turns.groupBy("conv_id", "turn").agg((F.count("*") > 1).alias("has_ties"))
-    tied = scratch.store(places.where("has_ties").drop("turn").distinct(), "tied-turns")
-
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    digest = F.sha2(F.concat_ws(":", F.octet_length(role).cast("string"), role, text), 256)
-    step = F.concat(F.left(digest, F.lit(2 * _DIGEST_BYTES)), F.lpad(F.hex(F.length(text)), 8, "0"))
-    tiebreak = F.when(F.col("has_ties"), F.array(role, text))
-    entry = F.struct("turn", tiebreak.alias("tiebreak"), F.unhex(step).alias("step"))
-    entries = turns.join(tied, "conv_id", "left").select("conv_id", entry.alias("entry"))
-    if conversations is not None:
-        listed = conversations.select(conv_id).dropna()
-        entries = entries.unionByName(listed, allowMissingColumns=True)
-
-    steps = F.sort_array(F.collect_list("entry"))["step"].cast("array<string>")
-    path = F.concat(F.lit(bytes(_STEP.itemsize)), F.array_join(steps, "").cast("binary"))
-    return entries.groupBy("conv_id").agg(path.alias("path"))
-
-
 def _splitters(paths: DataFrame, shard_steps: int) -> list[tuple[bytes, int]]:
     """The last path and id of every shard but the last, from a sample of measured size."""
-    n_steps = (F.length("path") / _STEP.itemsize).cast("long")
+    n_steps = (F.length("path") / STEP.itemsize).cast("long")
     n_paths, all_steps = paths.agg(F.count("*"), F.sum(n_steps)).first()
     if not n_paths:
         return []
@@ -146,7 +151,7 @@ def _splitters(paths: DataFrame, shard_steps: int) -> list[tuple[bytes, int]]:
     n_shards = max(for_balance, -(-all_steps // shard_steps))
     stride = -(-all_steps // (n_shards * _SAMPLES_PER_SHARD))
     while True:
-        sample = paths.where(F.pmod(F.xxhash64("conv_id"), F.lit(stride)) < n_steps)
+        sample = paths.where(F.pmod(F.xxhash64(*SEGMENT), F.lit(stride)) < n_steps)
         if (sample.agg(F.sum(n_steps)).first()[0] or 0) <= MAX_SKELETON_STEPS:
             break
         stride *= 2
@@ -211,6 +216,9 @@ def _shard_nodes(rows: pa.Table, skeleton: _Skeleton) -> pa.Table:
     node = _node_numbers(depth, is_new | (path == 0))
     _, first_step = np.unique(node, return_index=True)
     parent, is_root = node[first_step - 1], depth[first_step] == 0
+    first_depth, children, leaves, chars = (
+        np.asarray(rows[name])[path] for name in ("first_depth", *_BEYOND)
+    )
 
     def total(per_step: np.ndarray) -> np.ndarray:
         sums = np.zeros(len(first_step), np.int64)
@@ -228,12 +236,12 @@ def _shard_nodes(rows: pa.Table, skeleton: _Skeleton) -> pa.Table:
     return pa.table(
         {
             "conv_id": least,
-            "depth": depth[first_step],
+            "depth": (first_depth + depth)[first_step],
             "parent_conv_id": pa.array(least[parent], mask=is_root),
             "n_convs": np.bincount(node),
-            "n_children": total(np.roll(is_new & (depth > 0), -1)),
-            "n_leaves": total(is_new | branches_off[path]),
-            "saved_chars": total(saved_before[bounds[path + 1]] - saved_before[:-1]),
+            "n_children": total(np.where(np.roll(depth, -1) > 0, np.roll(is_new, -1), children)),
+            "n_leaves": total((is_new | branches_off[path]) + leaves),
+            "saved_chars": total(saved_before[bounds[path + 1]] - saved_before[:-1] + chars),
             "joint": pa.array(joint, mask=joint < 0),
             "parent_joint": pa.array(joint[parent], mask=is_root | (joint[parent] < 0)),
             "ended": lists(ids[np.argsort(end, kind="stable")], end_bounds),
@@ -243,7 +251,7 @@ def _shard_nodes(rows: pa.Table, skeleton: _Skeleton) -> pa.Table:
 
 def _steps(paths: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = bytes_of(paths)
-    return data.view(_STEP), bounds // _STEP.itemsize
+    return data.view(STEP), bounds // STEP.itemsize
 
 
 def _places(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

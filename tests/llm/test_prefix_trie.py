@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from alphaloom.llm import prefix_trie as module
 from alphaloom.llm.prefix_trie import prefix_trie
+from alphaloom.llm.scratch import Scratch
+from alphaloom.llm.turn_paths import STEP, turn_paths
 from tests.llm import corpus
 from tests.support import frame
 
@@ -75,13 +77,21 @@ def test_a_case_worked_by_hand(spark):
     assert sorted(map(tuple, ended)) == [(1, 1, 0), (3, 3, 2), (5, 3, 1), (7, 7, 2), (9, 7, 2)]
 
 
-@pytest.mark.parametrize("shard_steps", [1, 30, 10**6])
-def test_any_splitters_give_the_same_trie(scattered, shard_steps):
+@pytest.mark.parametrize("sizes", [(1, 100), (30, 100), (10**6, 100), (30, 1), (7, 3)])
+def test_any_splitters_and_segments_give_the_same_trie(scattered, sizes):
     rows = branching_rows(400)
-    trie = prefix_trie(frame(scattered, TURNS, rows).repartition(3), shard_steps=shard_steps)
+    trie = prefix_trie(frame(scattered, TURNS, rows).repartition(3), None, *sizes)
     assert found(trie) == brute_force(paths_of(rows))
 
 
+def test_no_row_holds_more_than_a_segment_of_a_long_conversation(scattered):
+    rows = [(1, turn // 2, "user", "ab"[turn % 3 == 0]) for turn in range(1_000)]
+    with Scratch() as scratch:
+        paths = turn_paths(frame(scattered, TURNS, rows), None, 64, scratch).collect()
+    sizes = {row.first_depth: len(row.path) // STEP.itemsize - 1 for row in paths}
+    assert sizes == {first: min(64, 1_000 - first) for first in range(0, 1_000, 64)}
+
+
 def test_copies_of_one_conversation_are_spread_over_shards(spark):
     rows = [(conv_id, 0, "user", "hello") for conv_id in range(3_000)]
     trie = prefix_trie(frame(spark, TURNS, rows), shard_steps=100)
