@@ -25,6 +25,10 @@ class Folder:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
+    def uri(self) -> str:
+        """The full path with its scheme. A catalog takes a relative one to lie within itself."""
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
     def as_pattern(self) -> str:
         """The path in a form that a stream can watch, which a single file's plain path is not."""
         if not self.file_system.isFile(self.hadoop_path):

@@ -46,7 +46,7 @@ class SecurityStore:
     def write(self, name: str, panel: DataFrame) -> None:
         """Add a table. This is the one shuffle by security that its rows go through."""
         place = new_folder(self._folder.spark, (self._folder / name).path)
-        writer = panel.repartition(self._n_buckets, "barrid").write.option("path", place.path)
+        writer = panel.repartition(self._n_buckets, "barrid").write.option("path", place.uri())
         writer = writer.bucketBy(self._n_buckets, "barrid").sortBy("barrid", "date")
         writer.saveAsTable(self._catalog_name(place), "parquet")
 
@@ -56,11 +56,10 @@ class SecurityStore:
         table = self._catalog_name(place)
         if not spark.catalog.tableExists(table):
             columns = stored_schema(spark, place.path, name).toDDL()
-            location = place.file_system.makeQualified(place.hadoop_path).toString()
             spark.sql(
                 f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY (barrid) "
                 f"SORTED BY (barrid, date) INTO {self._n_buckets} BUCKETS LOCATION :location",
-                {"location": location},
+                {"location": place.uri()},
             )
         return spark.table(table)
 
@@ -71,5 +70,5 @@ class SecurityStore:
     def _catalog_name(self, place: Folder) -> str:
         """A name of its own for each table, also for one in the place of a deleted store."""
         layout = place.file_system.getFileStatus((self._folder / _LAYOUT).hadoop_path)
-        identity = f"{place.path} {layout.getModificationTime()}"
+        identity = f"{place.uri()} {layout.getModificationTime()}"
         return f"alphaloom_{hashlib.sha256(identity.encode()).hexdigest()[:32]}"
