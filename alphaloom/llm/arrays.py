@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,32 +15,36 @@ REMEMBERED_WORDS = 1_000_000
 Kernel = Callable[[pa.Array], pa.Array]
 
 
-def worker_kernel(spark: SparkSession, prepare: Callable[[], Kernel]) -> Kernel:
-    """A kernel that is prepared once in each Python worker.
+def once_per_worker[T](spark: SparkSession, prepare: Callable[[], T]) -> Callable[[], T]:
+    """`prepare`, broadcast with all that it refers to, and run once in each Python worker.
 
-    So vocabularies and remembered words serve all its tasks. They hang on a broadcast, which a
+    So vocabularies and remembered words serve all its tasks. They hang on the broadcast, which a
     worker drops when it turns to other work.
     """
-    per_worker = spark.sparkContext.broadcast({})
+    # Spark's own pickling of a broadcast would need this package on the executors.
+    sent = spark.sparkContext.broadcast({"prepare": cloudpickle.dumps(prepare)})
 
-    def kernel(values: pa.Array) -> pa.Array:
-        if not per_worker.value:
-            per_worker.value["kernel"] = prepare()
-        return per_worker.value["kernel"](values)
+    def prepared():
+        if "result" not in sent.value:
+            sent.value["result"] = cloudpickle.loads(sent.value["prepare"])()
+        return sent.value["result"]
 
-    return kernel
+    return prepared
 
 
 def batch_function(
     spark: SparkSession, prepare: Callable[[], Kernel], result_type: str, limit: int = BATCH_BYTES
 ) -> Callable[[Column], Column]:
-    """A `worker_kernel` as a function of binaries or arrays without nulls, in bounded batches."""
-    kernel = worker_kernel(spark, prepare)
+    """A column function on binaries or arrays without nulls, applied to batches of bounded size.
+
+    Its kernel is prepared `once_per_worker`.
+    """
+    kernel = once_per_worker(spark, prepare)
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for rows in bounded_slices(np.diff(offsets_of(batch)), limit):
-                yield kernel(batch[rows])
+                yield kernel()(batch[rows])
 
     # The mark keeps the optimiser from copying the call into every expression that uses its result.
     return F.arrow_udf(over_batches, result_type).asNondeterministic()

@@ -33,6 +33,7 @@ from alphaloom.llm.arrays import (
     lists,
     lower_ascii,
     offsets_of,
+    once_per_worker,
     owners,
 )
 from alphaloom.llm.document_tree import DocumentTree, Items, Leaders, TermVectors
@@ -124,15 +125,15 @@ def _search_lot(
 
     item_ids = lot["item_id"].combine_chunks().take(owners(term_bounds))
     blocks = _item_blocks(item_ids, np.asarray(terms.indices), frequencies, n_docs)
-    blocks = texts.sparkSession.sparkContext.broadcast(blocks)
+    sent = once_per_worker(texts.sparkSession, lambda: blocks)
 
     def search_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaders = [Leaders(len(block.item_ids), n_best) for block in blocks.value]
+        leaders = [Leaders(len(block.item_ids), n_best) for block in sent()]
         for batch in batches:
-            for block, best in zip(blocks.value, leaders):
+            for block, best in zip(sent(), leaders):
                 for tree in block.trees(batch):
                     tree.search(block.items, best)
-        for block, best in zip(blocks.value, leaders):
+        for block, best in zip(sent(), leaders):
             item, doc_id, score = np.array(list(best), np.int64).reshape(-1, 3).T
             yield pa.record_batch([block.item_ids.take(item), doc_id, score], _HITS)
 
@@ -151,12 +152,12 @@ def _relative_length(n_docs: int, n_terms: int, b_percent: int) -> Column:
 
 def _restricted_vectors(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
     """Per document with any term: `n_terms`, and its `counts` of the `terms` of the vocabulary."""
-    sent = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    sent = once_per_worker(texts.sparkSession, lambda: vocabulary)
 
     def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text", _TEXT_BYTES_AT_ONCE):
             terms, term_bounds = terms_of(batch["text"])
-            places = np.asarray(pc.index_in(terms, sent.value).fill_null(-1))
+            places = np.asarray(pc.index_in(terms, sent()).fill_null(-1))
             pairs = (owners(term_bounds) << 32 | places)[places >= 0]
             pairs, counts = np.unique(pairs, return_counts=True)
             bounds = np.searchsorted(pairs, np.arange(len(batch) + 1) << 32)

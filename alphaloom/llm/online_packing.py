@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from alphaloom.errors import SettingError
-from alphaloom.llm.arrays import bounded_batches, worker_kernel
+from alphaloom.llm.arrays import bounded_batches, once_per_worker
 from alphaloom.llm.packing import SEQUENCE_TOKENS
 from alphaloom.llm.rows import text_bytes
 from alphaloom.llm.token_pieces import ID_BYTES, PieceCutter
@@ -74,11 +74,11 @@ def pack_documents(
     if capacity < 1 or max_open_windows < 1:
         raise SettingError("capacity and max_open_windows must be positive")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    tokenize = worker_kernel(docs.sparkSession, lambda: PieceCutter(definition, end_id, capacity))
+    cutter = once_per_worker(docs.sparkSession, lambda: PieceCutter(definition, end_id, capacity))
     schema = to_arrow_schema(StructType.fromDDL(_PLACED))
 
     def pieces(batch: pa.RecordBatch) -> Iterator[Piece]:
-        for doc_id, parts in zip(batch["doc_id"].to_pylist(), tokenize(batch["text"]).to_pylist()):
+        for doc_id, parts in zip(batch["doc_id"].to_pylist(), cutter()(batch["text"]).to_pylist()):
             doc_tokens = sum(map(len, parts)) // ID_BYTES
             yield from (Piece(doc_id, doc_tokens, n * capacity, ids) for n, ids in enumerate(parts))
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from alphaloom.errors import SettingError
-from alphaloom.llm.arrays import bounds_of, bytes_of, lists, owners, shared_lengths
+from alphaloom.llm.arrays import bounds_of, bytes_of, lists, once_per_worker, owners, shared_lengths
 from alphaloom.llm.scratch import Scratch, store
 from alphaloom.llm.turn_paths import SEGMENT, STEP, numbered_turns, turn_paths
 from alphaloom.plans.batches import map_groups, map_rows, schema_with, spans
@@ -182,14 +182,14 @@ class _Skeleton:
 
 
 def _sweep_shards(paths: DataFrame, skeleton: _Skeleton) -> DataFrame:
-    sent = paths.sparkSession.sparkContext.broadcast(skeleton)
+    sent = once_per_worker(paths.sparkSession, lambda: skeleton)
 
     def sweep(rows: pa.Table, starts: np.ndarray) -> pa.Table:
         shards = spans(starts, len(rows))
-        return pa.concat_tables(_shard_nodes(rows[shard], sent.value) for shard in shards)
+        return pa.concat_tables(_shard_nodes(rows[shard], sent()) for shard in shards)
 
     sharded = map_rows(
-        paths, paths.columns, lambda rows: {"shard": sent.value.shards(rows)}, shard=LongType()
+        paths, paths.columns, lambda rows: {"shard": sent().shards(rows)}, shard=LongType()
     )
     numbers = dict.fromkeys([*_NODE, "parent_conv_id", *_SUMS, "joint", "parent_joint"], LongType())
     schema = schema_with(paths, [], **numbers, ended=ArrayType(LongType()))
