@@ -1,12 +1,11 @@
 """Intermediate tables in the cluster's shared folder, and jobs that run side by side."""
 
-import logging
 import uuid
+import warnings
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,8 +13,6 @@ from pyspark.sql import functions as F
 
 from alphaloom.sources.folders import Folder
 
-log = logging.getLogger(__name__)
-
 _CONCURRENT_JOBS = 8
 
 _made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
@@ -26,15 +23,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     root = (
         spark.conf.get("spark.checkpoint.dir", None)
         or spark.sparkContext.getCheckpointDir()
-        or _checked_warehouse(spark.sparkContext.master, spark.conf.get("spark.sql.warehouse.dir"))
+        or _warehouse(spark)
     )
     return f"{root.rstrip('/')}/alphaloom/{label}-{uuid.uuid4().hex}"
 
 
-@cache
-def _checked_warehouse(master: str, path: str) -> str:
-    if path.startswith("file:") and not master.startswith("local"):
-        log.warning("executors may not share %s; set spark.checkpoint.dir to a shared folder", path)
+def _warehouse(spark: SparkSession) -> str:
+    path = spark.conf.get("spark.sql.warehouse.dir")
+    if path.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        warnings.warn(f"executors may not share {path}; set spark.checkpoint.dir", stacklevel=2)
     return path
 
 

@@ -18,6 +18,8 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.driver.memory": "6g",
             # Tests run thousands of tiny stages, on which the JVM's top compiler never pays off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # As on a cluster, the Python workers cannot import this package.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.log.level": "ERROR",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },

@@ -1,5 +1,6 @@
 """The plan shapes give exact results on hot groups, and the plans have the shapes they claim."""
 
+import importlib.util
 import re
 import time
 from functools import partial
@@ -238,3 +239,10 @@ def test_dropping_copies_costs_no_shuffle_of_its_own(spark, data_dir, query, shu
 )
 def test_dropping_copies_costs_no_sort_of_its_own(spark, data_dir, query):
     assert executed_plan(query(spark, data_dir)).count(" Sort [") == 1
+
+
+def test_the_workers_of_these_tests_cannot_import_the_package(spark):
+    def look(batches):
+        yield pa.record_batch({"found": [importlib.util.find_spec("alphaloom") is not None]})
+
+    assert not spark.range(1, numPartitions=1).mapInArrow(look, "found boolean").first().found
