@@ -58,11 +58,11 @@ def find_copies(
     Fewer `digest_bytes` make the state smaller and hits more frequent, and `lot_rows` bounds the
     places that are broadcast at once. Neither changes a result.
     """
-    folder, docs = Folder(spark, state_dir), spark.read.parquet(source_path)
+    folder, schema = Folder(spark, state_dir), spark.read.parquet(source_path).schema
     strays = folder / "strays"
     call = len(strays.data_names())
 
-    arrivals = _arrivals(Folder(spark, source_path), docs.schema, files_per_batch)
+    arrivals = _arrivals(Folder(spark, source_path), schema, files_per_batch)
     sha256 = F.unhex(F.sha2(text_bytes(), 256))
     entries = _located(arrivals, id=F.col("doc_id"), sha256=sha256, call=F.lit(call))
     ledger = folder / "ledger"
@@ -72,10 +72,12 @@ def find_copies(
     with configured(spark, DISK_BACKED_STATE | {_CLOSE_STORES: not files_per_batch}):
         hits = _hits(_arrivals(ledger, entries.schema, files_per_batch).withColumns(digest), folder)
     entries = spark.read.schema(entries.schema).parquet(ledger.path).withColumns(digest)
+    # Listed only now, the files include all that the stream has seen.
+    texts = _located(spark.read.schema(schema).parquet(source_path), bytes=text_bytes())
     with Scratch() as scratch:
         entries = store(entries.join(scratch.store(hits, "hits"), "digest", "left"), "entries")
         unchecked = entries.where((F.col("call") == call) & F.col("witness").isNotNull())
-        found = _false_hits(_located(docs, bytes=text_bytes()), unchecked, lot_rows, scratch)
+        found = _false_hits(texts, unchecked, lot_rows, scratch)
         # The renaming completes the call. Until then, another one takes over its number and rows.
         attempt = f"_{uuid.uuid4().hex}"
         found.write.parquet((strays / attempt).path)
@@ -104,8 +106,8 @@ def mark_copies_in_files(
 ) -> DataFrame:
     """The files' rows with `keep_id`, `group_size`, `kept` and `text_sha256` from `find_copies`."""
     rows = _located(spark.read.parquet(source_path), columns=F.struct("*"))
-    verdicts = find_copies(spark, source_path, state_dir, files_per_batch, digest_bytes, lot_rows)
-    copies = verdicts.where(F.col("group_size") > 1).drop("doc_id", "text_sha256")
+    judged = find_copies(spark, source_path, state_dir, files_per_batch, digest_bytes, lot_rows)
+    copies = judged.where(F.col("group_size") > 1).drop("doc_id", "text_sha256")
     marked = store(rows_at(rows, copies, lot_rows).join(copies, _PLACE, "left"), "copies")
     marked = marked.unionByName(rows_elsewhere(rows, copies, lot_rows), allowMissingColumns=True)
     return unwrapped(

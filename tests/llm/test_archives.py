@@ -16,6 +16,7 @@ from alphaloom.llm import arc_conversion, warc
 from alphaloom.llm.arc import arc_records
 from alphaloom.llm.arc_conversion import convert_to_warc
 from alphaloom.llm.archive_files import read_files
+from alphaloom.llm.lots import lots
 from tests.llm import corpus
 from tests.support import frame
 
@@ -148,9 +149,9 @@ def test_archives_go_in_lots_without_a_shuffle_and_ties_go_by_id(scattered, tmp_
         (tmp_path / "old" / f"crawl {n}.arc").write_bytes(content)
     plans, write_members = [], arc_conversion.write_members
 
-    def inspecting(lots: list, *arguments) -> None:
-        plans.extend(lot._jdf.queryExecution().executedPlan().toString() for lot in lots)
-        write_members(lots, *arguments)
+    def inspecting(members: list, *arguments) -> None:
+        plans.extend(lot._jdf.queryExecution().executedPlan().toString() for lot in members)
+        write_members(members, *arguments)
 
     monkeypatch.setattr(arc_conversion, "write_members", inspecting)
     old = read_files(scattered, f"{tmp_path}/old")
@@ -162,6 +163,16 @@ def test_archives_go_in_lots_without_a_shuffle_and_ties_go_by_id(scattered, tmp_
     assert [row.refers_to for row in (*revisits, original)] == [original.record_id] * 4 + [None]
 
 
+def test_a_lot_opens_only_its_own_files(spark, tmp_path):
+    for name in "abc":
+        (tmp_path / name).write_bytes(name.encode())
+    given = read_files(spark, str(tmp_path)).withColumn("file", F.concat_ws("", "path"))
+    conditions = [lot for lot, _ in lots(given.select("file", F.lit(5).alias("size")), 10)]
+    (tmp_path / "a").unlink()
+    assert len(conditions) == 2
+    assert [row.content for row in given.where(conditions[1]).collect()] == [b"c"]
+
+
 def test_reading_stops_at_a_block_that_does_not_match_its_digest(spark):
     damaged = warc.serialized({"WARC-Type": "resource"}, b"right").replace(b"right", b"wrong")
     with pytest.raises(PythonException, match="is damaged"):

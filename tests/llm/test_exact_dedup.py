@@ -95,9 +95,9 @@ def test_a_later_call_reads_only_new_files_and_the_old_rows_they_hit(spark, tmp_
     # Deliberately damaged: opening this file again would fail.
     (source / "2.parquet").write_bytes(b"no longer Parquet")
     deliver(source, "0.parquet", [(0, "b"), (8, "d")])
-    verdicts = find_copies(spark, str(source), state).select("doc_id", "keep_id", "group_size")
+    judged = find_copies(spark, str(source), state).select("doc_id", "keep_id", "group_size")
     expected = [(i, max(ids), len(ids)) for ids in ([0, 2, 3, 6], [1], [4, 5], [8]) for i in ids]
-    assert sorted(map(tuple, verdicts.collect())) == sorted(expected)
+    assert sorted(map(tuple, judged.collect())) == sorted(expected)
     assert n_fetched == [5, 2]
 
 
