@@ -8,11 +8,13 @@ with every |w| within the limit, under the constraints. `held` is the weight cho
 previous date. A security that cannot be optimised on a date is sold.
 
 The securities are tied together only by a few prices per date (`price_paths`). A signal whose rows
-fit a task is solved there, date after date. A larger one is never gathered: it is taken in
-stretches of dates, whose prices are found together by a few passes over blocks of securities.
+fit a task is solved there, date after date. A larger one is taken in stretches of dates, each of
+which opens with the stored book of the one before. Where even a stretch overfills a task, all its
+prices are found together, in a few passes over blocks of securities.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -95,9 +97,9 @@ def cost_aware_weights(
         books = [_in_tasks(rows, solver)]
     elif by:
         narrow, broad = split_off(rows, wide, by)
-        books = [_in_tasks(narrow, solver), *_in_blocks(broad, solver, stretch_dates)]
+        books = [_in_tasks(narrow, solver), *_by_stretches(broad, solver, stretch_dates)]
     else:
-        books = _in_blocks(rows, solver, stretch_dates)
+        books = _by_stretches(rows, solver, stretch_dates)
 
     holding, chosen = [*by, *PANEL_KEY], stack(books)
     sales = _carried(chosen, by).join(rows, holding, "left_anti")
@@ -114,6 +116,7 @@ def _described(rows: DataFrame, gamma: float, constraints: Columns, by: list[str
     centred = with_centred_beta(rows, [*by, "date"]) if cash else rows
     described = with_calendar(centred, calendar).select(
         *(*by, *PANEL_KEY, "day", "next_date", "alpha"),
+        F.lit(0.0).alias("held"),
         (F.col("precision") / gamma).alias("reach"),
         F.concat("exposures", F.array(F.lit(cash), "beta")).alias("traits"),
     )
@@ -164,8 +167,8 @@ class _Solver:
 
     def _walk(self, rows: pa.Table) -> pa.Table:
         """Solve one signal's dates in turn, each as a stretch of its own."""
-        security, names = codes(rows["barrid"])
-        positions, solved = np.zeros(len(names)), []
+        security, _ = codes(rows["barrid"])
+        positions, solved = np.bincount(security, rows["held"]), []
         for own in spans(run_starts(rows, ["day"]), len(rows)):
             book = self._book(rows[own], rows["day"][own.start])
             book = replace(book, opening=positions[security[own]])
@@ -197,36 +200,44 @@ class _Solver:
 
 
 def _in_tasks(rows: DataFrame, solver: _Solver) -> DataFrame:
-    schema, rows = schema_with(rows, solver.kept, **_SOLVED), rows.withColumn("held", F.lit(0.0))
+    schema = schema_with(rows, solver.kept, **_SOLVED)
     solved = map_groups(rows, solver.by, solver.whole_signals, schema, ["day", "barrid"])
     return materialize(solved, "book")
 
 
-def _in_blocks(rows: DataFrame, solver: _Solver, stretch_dates: int) -> list[DataFrame]:
-    """The stored book of each stretch, which opens with that of the one before."""
-    spark, by, block, books = rows.sparkSession, solver.by, [*solver.stretch, BLOCK], []
+def _by_stretches(rows: DataFrame, solver: _Solver, stretch_dates: int) -> list[DataFrame]:
+    """The stored book of each stretch."""
+    spark, by, books = rows.sparkSession, solver.by, []
     rows = rows.withColumn("first_day", F.col("day") - F.col("day") % stretch_dates)
     path = temporary_path(spark, "stretches")
     rows.write.partitionBy("first_day").parquet(path)
     rows = spark.read.schema(rows.schema).parquet(path)
-    wide = wide_groups(rows, solver.stretch)
-    rows = rows.withColumn(BLOCK, F.lit(0)) if wide is None else with_block(rows, wide)
-    n_days = rows.agg(F.max("day")).first()[0] + 1
+    wide, n_days = wide_groups(rows, solver.stretch), rows.agg(F.max("day")).first()[0] + 1
     for first_day in range(0, n_days, stretch_dates):
-        own = rows.where(F.col("first_day") == first_day)
+        own, parts = rows.where(F.col("first_day") == first_day), []
         if books:
-            own = own.join(_carried(books[-1], by), [*by, *PANEL_KEY], "left")
-        own = own.withColumn("held", or_zero("held") if books else F.lit(0.0))
-        # Kept in this layout, the rows are shuffled once for all passes.
-        own = own.repartition(*block).sortWithinPartitions(*block).persist()
-        try:
-            books.append(_settle(own, solver, min(stretch_dates, n_days - first_day)))
-        finally:
-            own.unpersist()
+            own = own.drop("held").join(_carried(books[-1], by), [*by, *PANEL_KEY], "left")
+            own = own.withColumn("held", or_zero("held"))
+        if wide is not None:
+            own, broad = split_off(own, wide, solver.stretch)
+            length = min(stretch_dates, n_days - first_day)
+            with _kept_in_blocks(with_block(broad, wide), solver.stretch) as blocks:
+                parts.append(_in_blocks(blocks, solver, length))
+        books.append(stack([_in_tasks(own, solver), *parts]))
     return books
 
 
-def _settle(rows: DataFrame, solver: _Solver, n_days: int) -> DataFrame:
+@contextmanager
+def _kept_in_blocks(rows: DataFrame, keys: list[str]) -> Iterator[DataFrame]:
+    """The rows cached block by block, so that they are shuffled once for all passes."""
+    kept = rows.repartition(*keys, BLOCK).sortWithinPartitions(*keys, BLOCK).persist()
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
+def _in_blocks(rows: DataFrame, solver: _Solver, n_days: int) -> DataFrame:
     """Search the prices of one stretch, for all signals at once, and store the book they give."""
     keys = solver.stretch
     blocks = materialize(rows.select(*keys, BLOCK).distinct(), "blocks")

@@ -13,6 +13,7 @@ from alphaloom.optimize.factor_risk import RiskModel
 from alphaloom.optimize.mean_variance import optimal_weights
 from alphaloom.optimize.price_paths import Book, advance
 from alphaloom.optimize.proportional_costs import cost_aware_weights
+from alphaloom.plans.sizing import ROWS_PER_TASK_SETTING
 from alphaloom.queries import backtests
 from alphaloom.sources.tables import EXPOSURES, FACTOR_COV, SIGNALS
 from tests import awkward
@@ -110,6 +111,16 @@ def test_blocks_and_stretches_give_the_same_optimum(cramped, awkward_dir, by, co
     assert_optimal(named, awkward_dir, **options)
 
 
+def test_a_long_but_narrow_signal_goes_through_tasks_stretch_by_stretch(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, "400")
+    signals, risk = inputs(session, awkward_dir)
+    signal = signals.where(F.col("signal_name").isin("Case", "2017"))
+    weights = cost_aware_weights(signal, risk, by=BY_SIGNAL, stretch_dates=25)
+    assert weights.select("date").distinct().count() > 60
+    assert_optimal(weights, awkward_dir, stride=5)
+
+
 def test_a_wide_stretch_settles_in_a_few_passes():
     rng, n_days, n_securities = np.random.default_rng(0), 30, 2_000
     alphas = 0.015 * rng.normal(size=n_securities) + rng.normal(0, 0.002, (n_days, n_securities))
