@@ -34,14 +34,17 @@ def fits_one_task(df: DataFrame) -> bool:
     to nothing. Where it is small, the rows behind the table are counted.
     """
     limit = rows_per_task(df.sparkSession)
-    n_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if n_bytes > limit * _STORED_BYTES_PER_ROW:
+    if _estimated_bytes(df) > limit * _STORED_BYTES_PER_ROW:
         return False
     files = tuple(sorted(df.inputFiles()))
     is_parquet = files and all(name.endswith(".parquet") for name in files)
     return (_stored_rows(df.sparkSession, files) if is_parquet else df.count()) <= limit
 
 
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @lru_cache(maxsize=64)
 def _stored_rows(spark: SparkSession, uris: tuple[str, ...]) -> int:
     """The rows of some Parquet files. Without columns, only their footers are read."""
@@ -89,12 +92,25 @@ def sample_of_keys(panel: DataFrame, stride: int | None = None) -> tuple[DataFra
 
 
 def has_hot_group(rows: DataFrame, keys: Columns) -> bool:
-    """Whether a group would unbalance a shuffle of a plain scan, in which every copy counts."""
+    """Whether a group would unbalance a shuffle of a plain scan, in which every copy counts.
+
+    A session samples the same keys of a table only once, unless the table's size has changed.
+    """
     if fits_one_task(rows):
         return False
-    stride = _stride(rows.sparkSession)
-    widest, limit = widest_group(rows.sample(1 / stride, seed=0), F.count("*") * stride, keys)
-    return widest > limit
+    spark, keyed = rows.sparkSession, rows.select(*keys)
+    limits = rows_per_task(spark), spark.conf.get("spark.sql.shuffle.partitions")
+    known = _findings(spark, keyed.semanticHash(), _estimated_bytes(keyed), limits)
+    if not known:
+        stride = _stride(spark)
+        widest, limit = widest_group(keyed.sample(1 / stride, seed=0), F.count("*") * stride, keys)
+        known["is_hot"] = widest > limit
+    return known["is_hot"]
+
+
+@lru_cache(maxsize=64)
+def _findings(*subject) -> dict[str, bool]:
+    return {}
 
 
 def widest_group(sample: DataFrame, n_rows: Column, keys: Columns) -> tuple[int, int]:
