@@ -5,6 +5,8 @@ harder than a return just beyond the threshold. A task holds whole histories, wh
 bounds, so the iteration needs one shuffle in all.
 """
 
+from bisect import bisect_left
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,11 +23,10 @@ from alphaloom.sources.tables import LONG, doubles, without_non_finite
 THRESHOLD_DEVIATIONS = 1.345 * 1.4826
 MIN_THRESHOLD = 0.001
 
-# How much of their usual weight the outliers get in a step: from nearly none, which is Newton's
-# method, to all of it, which is plain reweighting and always descends.
-_OUTLIER_SHARES = np.geomspace(1e-10, 1, 11)
+# Outliers do not bend the loss. This weight keeps a step defined where few other rows are left.
+_OUTLIER_WEIGHT = 1e-12
 
-_TOLERANCE = 1e-11
+_TOLERANCE = 1e-14
 _COLLINEAR = 1e-6
 
 
@@ -69,23 +70,32 @@ def _figures(design: np.ndarray, target: np.ndarray) -> list[float]:
 
 
 def huber_fit(basis: np.ndarray, target: np.ndarray, threshold: float) -> np.ndarray:
-    """The coefficients of an orthonormal basis, by iteratively reweighted least squares."""
+    """The coefficients of an orthonormal basis, by iteratively reweighted least squares.
+
+    Each step goes exactly as far as the loss falls, so a few of them reach the optimum itself
+    (Madsen and Nielsen 1990).
+    """
     coefficients = np.zeros(basis.shape[1])
     while True:
         residuals = target - basis @ coefficients
-        pulls = residuals.clip(-threshold, threshold)
-        gradient = pulls @ basis
-        if np.abs(gradient).max() <= _TOLERANCE * threshold:
-            return coefficients
-        inner, outer = basis[pulls == residuals], basis[pulls != residuals]
-        weights = np.maximum(threshold / np.abs(residuals[pulls != residuals]), _TOLERANCE)
-        systems = inner.T @ inner + np.multiply.outer(_OUTLIER_SHARES, weights * outer.T @ outer)
-        steps = np.linalg.solve(systems + _TOLERANCE * np.eye(len(gradient)), gradient)
-
-        # Each row's change in loss, in a form in which a huge residual does not swamp the others.
-        shifts = steps @ basis.T
-        after = (residuals - shifts).clip(-threshold, threshold)
-        changes = ((after - pulls) * (residuals - (after + pulls) / 2) - after * shifts).sum(axis=1)
-        if not changes.min() < -((_TOLERANCE * threshold) ** 2):
+        gradient = residuals.clip(-threshold, threshold) @ basis
+        noise = _TOLERANCE * (len(target) * threshold + np.abs(coefficients).max())
+        if not np.abs(gradient).max() > noise:
             return coefficients
-        coefficients = coefficients + steps[changes.argmin()]
+        weights = np.where(np.abs(residuals) <= threshold + noise, 1, _OUTLIER_WEIGHT)
+        step = np.linalg.solve(weights * basis.T @ basis, gradient)
+        coefficients = coefficients + _best_length(residuals, basis @ step, threshold) * step
+
+
+def _best_length(residuals: np.ndarray, shifts: np.ndarray, threshold: float) -> float:
+    """The multiple of a step with the least loss, whose slope is linear between the rows' kinks."""
+
+    def slope(length: float) -> float:
+        return -shifts @ (residuals - length * shifts).clip(-threshold, threshold)
+
+    with np.errstate(all="ignore"):
+        kinks = (residuals + [[-threshold], [threshold]]) / shifts
+        kinks = np.append(0, np.sort(kinks[(kinks > 0) & np.isfinite(kinks)]))
+        place = bisect_left(kinks, 0, 1, len(kinks) - 1, key=slope)
+        near, far = kinks[place - 1 : place + 1]
+        return near + (far - near) * slope(near) / (slope(near) - slope(far))

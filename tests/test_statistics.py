@@ -206,6 +206,16 @@ def test_absurd_returns_do_not_move_a_robust_fit(spark):
     assert found["collinear"][3:] == (None,) * 7 and "short" not in found
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_the_robust_fit_ends_where_absurd_returns_decide_a_coefficient(seed):
+    rng = np.random.default_rng(seed)
+    design, target = rng.normal(0, 0.01, (60, 4)), rng.normal(0, 0.02, 60)
+    design[2:, 3], target[:2], target[40:] = 0, [5, 9e3], 1e4 * (seed % 2)
+    basis, _ = np.linalg.qr(design)
+    residuals = target - basis @ robust.huber_fit(basis, target, 0.03)
+    assert residuals.clip(-0.03, 0.03) @ basis == approx(0, abs=1e-9)
+
+
 def test_tables_without_values_give_no_rows(spark, tmp_path):
     awkward.write_null_tables(tmp_path)
     queries = [information.signal_significance, information.ic_breaks]
