@@ -18,8 +18,11 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-# A date is settled when each imbalance is below this share of the positions behind it.
+# A date is settled when each imbalance is below this share of the positions behind it. These count
+# at their ideal size, which sets their rounding errors, up to so many times the limit.
 _TOLERANCE = 1e-12
+_MAX_LIMITS = 1e4
+
 _ROUNDING = 1e-14
 _RUNGS = 15
 
@@ -80,7 +83,8 @@ class Book:
             traits, reach, security = self.traits[rows], self.reach[rows], self.security[rows]
             gains = (pull - weight / (2 * reach)) * weight - self.cost * np.abs(weight - held)
             sums.values[:, day], sums.holdings[:, day] = gains.sum(axis=1), weight @ traits
-            size = (np.abs(self.alpha[rows]) + self.cost) * reach + np.abs(held[0])
+            ideal = (np.abs(self.alpha[rows]) + self.cost) * reach
+            size = np.minimum(ideal, _MAX_LIMITS * self.limit) + np.abs(held[0])
             sums.sizes[day], sums.steepest[day] = size @ np.abs(traits), reach * traits.T @ traits
 
             # The row whose prices have set each position; none for one at its limit.

@@ -135,6 +135,19 @@ def test_a_wide_stretch_settles_in_a_few_passes():
     assert np.bincount(days, book.replay(trials[0])[1]) == approx(0, abs=1e-10)
 
 
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+@pytest.mark.parametrize("absurd_reach", [1e6, 1e12, np.inf])
+def test_an_absurd_risk_never_passes_an_unbalanced_book(absurd_reach):
+    rng, n = np.random.default_rng(1), 9
+    reach, traits = np.append(rng.uniform(0.1, 0.5, n - 1), absurd_reach), np.ones((n, 1))
+    known = rng.normal(0, 0.02, n), reach, traits, np.zeros(n)
+    book, trials = Book(np.zeros(n, int), np.arange(n), *known, 0.001, 0.003), np.zeros((1, 1, 1))
+    for _ in range(100):
+        trials, n_settled = advance(trials, book.sums(trials), 0)
+    assert n_settled or absurd_reach > 1e6
+    assert not n_settled or book.replay(trials[0])[1].sum() == approx(0, abs=1e-10)
+
+
 def test_without_cost_and_limit_it_is_the_plain_optimiser(spark, awkward_dir):
     signals, risk = inputs(spark, awkward_dir)
     plain = optimal_weights(signals, constraints=NEUTRAL, risk=risk, by=BY_SIGNAL)
