@@ -39,6 +39,7 @@ from alphaloom.llm.rows import constant
 from alphaloom.llm.scratch import Scratch
 from alphaloom.llm.tiles import bucket_slices, in_tiles
 from alphaloom.plans.batches import map_groups, schema_with, to_matrix, to_vectors
+from alphaloom.plans.sizing import may_broadcast
 
 THRESHOLD = 0.9
 RECALL = 0.999
@@ -228,8 +229,10 @@ class _Search:
         )
         crowded = bucket_slices(visits, "clique", self.slice_rows)
         crowded = scratch.store(crowded.where(F.col("n_rows") > self.slice_rows), "slices")
-        if crowded.isEmpty():
+        if not (n_crowded := crowded.count()):
             return visits.withColumns(dict.fromkeys(["slice", "low", "high"], F.lit(0)))
+        if may_broadcast(points.sparkSession, n_crowded * len(crowded.columns)):
+            crowded = F.broadcast(crowded)
         sliced = visits.join(crowded, "bucket", "left").fillna({"n_inner": 0, "n_outer": 1})
         return in_tiles(sliced, F.col("clique"))
 
