@@ -42,7 +42,7 @@ def batch_function(
     kernel = once_per_worker(spark, prepare)
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in _releasing_memory(batches):
             for rows in bounded_slices(np.diff(offsets_of(batch)), limit):
                 yield kernel()(batch[rows])
 
@@ -65,11 +65,18 @@ def bounded_batches(
     batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows, recut by the size of a binary or array column."""
-    for batch in batches:
+    for batch in _releasing_memory(batches):
         for rows in bounded_slices(np.diff(offsets_of(batch[column])), limit):
             yield batch[rows]
 
 
+def _releasing_memory(batches: Iterable) -> Iterator:
+    """Arrow's allocator keeps freed pages, so a reused worker would stay at its highest mark."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def offsets_of(values: pa.Array) -> np.ndarray:
     """Where each binary or list starts in the array's data, and where the last one ends."""
     kind = values.type
