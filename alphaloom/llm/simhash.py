@@ -202,6 +202,7 @@ def _with_hub_roots(
     place = F.row_number().over(Window.partitionBy("bucket").orderBy(radius, F.xxhash64("node")))
     hubs = members.join(scratch.store(centres, "centres"), "bucket").withColumn("place", place)
     hubs = hubs.where(F.col("place") <= min(_TABLE_ROWS, bucket_rows // 4 + 1))
+    hubs = hubs.select(members.columns)
 
     def find_roots(rows: pa.Table, slice_rows: np.ndarray) -> pa.Table:
         nodes, asks = np.asarray(rows["node"]), np.asarray(rows["asks"])
@@ -212,7 +213,7 @@ def _with_hub_roots(
     n_slices = F.ceil(F.col("count") / bucket_rows)
     visiting = {"slice": F.explode(F.sequence(F.lit(0), n_slices - 1)), "asks": F.lit(True)}
     staying = {"slice": F.pmod(F.xxhash64("node"), n_slices), "asks": F.lit(False)}
-    sliced = hubs.drop("place").withColumns(visiting).unionByName(members.withColumns(staying))
+    sliced = hubs.withColumns(visiting).unionByName(members.withColumns(staying))
     schema = schema_with(members, ["bucket", "node"], root=LongType())
     return scratch.store(map_groups(sliced, ["bucket", "slice"], find_roots, schema), "hub-roots")
 
