@@ -78,9 +78,10 @@ def test_the_search_for_cuts_reads_little_of_the_table(spark):
     tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("sharding"))
-    stages = {stage for job in jobs for stage in job.stageIds}
+    # A long session forgets skipped stages first, and those have read nothing.
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
     n_read = sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
-    assert 100_000 < n_read < 800_000
+    assert 400_000 < n_read < 800_000
 
 
 def test_awkward_and_empty_shards_are_written_as_they_are(spark, tmp_path):
