@@ -1,6 +1,5 @@
 """Measuring a table before choosing a plan for it. A measurement never affects a result."""
 
-import re
 from functools import lru_cache
 from urllib.parse import unquote
 
@@ -10,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from alphaloom.conventions import PANEL_KEY, Columns
 from alphaloom.functions.numeric import or_zero
+from alphaloom.sources.folders import without_wildcards
 
 ROWS_PER_TASK_SETTING = "spark.alphaloom.rowsPerTask"
 BROADCAST_VALUES_SETTING = "spark.alphaloom.maxBroadcastValues"
@@ -45,8 +45,8 @@ def fits_one_task(df: DataFrame) -> bool:
 @lru_cache(maxsize=64)
 def _stored_rows(spark: SparkSession, uris: tuple[str, ...]) -> int:
     """The rows of some Parquet files. Without columns, only their footers are read."""
-    without_wildcards = (re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris)
-    return spark.read.schema(StructType()).parquet(*without_wildcards).count()
+    paths = (without_wildcards(unquote(uri)) for uri in uris)
+    return spark.read.schema(StructType()).parquet(*paths).count()
 
 
 def groups_known_to_fit(df: DataFrame, keys: Columns) -> bool:

@@ -11,7 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from alphaloom.sources.folders import Folder
+from alphaloom.sources.folders import Folder, require_replaceable, table_writer
 
 _CONCURRENT_JOBS = 8
 
@@ -44,7 +44,9 @@ def temporary_path(spark: SparkSession, label: str) -> str:
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute `df` once into the shared folder, where it survives the loss of any executor."""
-    return save(df, temporary_path(df.sparkSession, label))
+    path = temporary_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def compact(df: DataFrame) -> DataFrame:
@@ -69,8 +71,9 @@ def temporary_tables() -> Iterator[None]:
 
 
 def save(df: DataFrame, path: str) -> DataFrame:
-    """Write `df` as Parquet in place of the table at `path`, and return it as read back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write `df` as Parquet and return it as read back. Only an earlier `save` is replaced."""
+    require_replaceable(Folder(df.sparkSession, path))
+    table_writer(df).mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

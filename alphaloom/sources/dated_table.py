@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from alphaloom.errors import SettingError
-from alphaloom.sources.folders import Folder, partitioned_writer, read_partitions
+from alphaloom.sources.folders import (
+    Folder,
+    partitioned_writer,
+    read_partitions,
+    require_replaceable,
+    table_writer,
+)
 
 PERIOD_SETTING = "spark.alphaloom.storePeriod"
 PERIODS = ("day", "week", "month", "quarter", "year")
@@ -68,6 +74,7 @@ class DatedTable:
         self._writer(rows).mode("append").parquet(self._folder.path)
 
     def overwrite(self, rows: DataFrame) -> None:
+        require_replaceable(self._folder, [self._period])
         self.recover()
         self._writer(rows, "static").parquet(self._folder.path)
 
@@ -82,6 +89,7 @@ class DatedTable:
             return
         kept = self._read(self._folder, periods).join(keys, keys.columns, "left_anti")
         merged = kept.unionByName(rows.select(*self.schema.names))
+        require_replaceable(self._staging, [self._period])
         self._writer(merged, "static").parquet(self._staging.path)
         self._staging.write_text(_UNPUBLISHED, json.dumps(periods))
         self.recover()
@@ -93,8 +101,8 @@ class DatedTable:
             return
         self._writer(self._read(self._staging, periods), "dynamic").parquet(self._folder.path)
         for emptied in set(periods) - set(self._staging.partition_values(self._period)):
-            no_rows = self._read(self._staging, [])
-            no_rows.write.mode("overwrite").parquet(f"{self._folder.path}/{self._period}={emptied}")
+            no_rows = table_writer(self._read(self._staging, []))
+            no_rows.mode("overwrite").parquet(f"{self._folder.path}/{self._period}={emptied}")
         self._staging.write_text(_UNPUBLISHED, "")
 
     def _stored_period(self) -> str | None:

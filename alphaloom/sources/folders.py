@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,6 +11,12 @@ from pyspark.sql.types import StructType
 from alphaloom.conventions import Columns
 from alphaloom.errors import SettingError
 
+# The library's data files start with this name. Unlike a marker file, a crash cannot leave it out.
+OWN_FILE_PREFIX = "part-alphaloom"
+
+# What a write leaves beside its data: markers such as _SUCCESS, work in progress and checksums.
+_BY_PRODUCTS = "_[A-Z]*,_temporary,.spark-staging-*,.*.crc"
+
 
 class Folder:
     """A path with the handful of metadata operations that DataFrames do not offer."""
@@ -46,6 +54,11 @@ class Folder:
         """The names less those that Spark takes for markers and work in progress."""
         return [name for name in self.names() if not name.startswith(("_", "."))]
 
+    def count(self, pattern: str) -> int:
+        """How many entries match a relative glob pattern."""
+        below = Folder(self.spark, f"{without_wildcards(self.path)}/{pattern}")
+        return len(self.file_system.globStatus(below.hadoop_path))
+
     def partition_values(self, column: str) -> list[str]:
         """The values of the `column=value` subfolders."""
         prefix = f"{column}="
@@ -74,6 +87,11 @@ class Folder:
             stream.close()
 
 
+def without_wildcards(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def new_folder(spark: SparkSession, path: str) -> Folder:
     """A place for a job's results. Stops if anything is there, so that nothing is overwritten."""
     folder = Folder(spark, path)
@@ -82,6 +100,26 @@ def new_folder(spark: SparkSession, path: str) -> Folder:
     return folder
 
 
+def require_replaceable(folder: Folder, partition_columns: Columns = ()) -> None:
+    """Stop if a folder holds anything but the files of `table_writer`, in those partitions.
+
+    Overwriting clears a path whatever is there, so a mistyped one would cost a user's own data.
+    """
+    if folder.exists() and not _is_own_table(folder, partition_columns):
+        raise SettingError(f"{folder.path} holds other files than this output; choose a new path")
+
+
+def _is_own_table(folder: Folder, partition_columns: Columns) -> bool:
+    if folder.file_system.isFile(folder.hadoop_path):
+        return False
+    level = ""
+    for expected in [*(f"{name}=*" for name in partition_columns), f"{OWN_FILE_PREFIX}-*"]:
+        if folder.count(f"{level}*") > folder.count(f"{level}{{{expected},{_BY_PRODUCTS}}}"):
+            return False
+        level += f"{expected}/"
+    return True
+
+
 def folder_name(text: Column | str) -> Column:
     """A short, readable folder name that stands for exactly one text on every file system.
 
@@ -91,6 +129,11 @@ def folder_name(text: Column | str) -> Column:
     return F.concat(readable, F.lit("-x"), F.lower(F.hex(F.xxhash64(text))))
 
 
+def table_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer whose files can be told from anyone else's by their names."""
+    return df.write.option("mapreduce.output.basename", OWN_FILE_PREFIX)
+
+
 def partitioned_writer(
     df: DataFrame, columns: Columns, overwrite: str | None = None
 ) -> DataFrameWriter:
@@ -98,7 +141,7 @@ def partitioned_writer(
 
     Overwriting is 'static' (the whole folder) or 'dynamic' (the partitions that get rows).
     """
-    writer = df.hint("rebalance", *columns).write.partitionBy(*columns)
+    writer = table_writer(df.hint("rebalance", *columns)).partitionBy(*columns)
     if overwrite is None:
         return writer
     return writer.mode("overwrite").option("partitionOverwriteMode", overwrite)

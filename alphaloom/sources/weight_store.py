@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from alphaloom.conventions import PANEL_KEY, Columns
 from alphaloom.errors import MissingInputError, SettingError
 from alphaloom.functions.calendar import year_label
-from alphaloom.sources.folders import Folder, folder_name, partitioned_writer, read_partitions
+from alphaloom.sources.folders import (
+    Folder,
+    folder_name,
+    partitioned_writer,
+    read_partitions,
+    require_replaceable,
+)
 from alphaloom.sources.tables import WEIGHTS, Table, named, stored_schema, without_non_finite
 
 # A resumable backtest logs its runs in this subfolder and marks each year that it has finished.
@@ -28,6 +34,7 @@ _UNNAMED_WEIGHTS = Table("weights", PANEL_KEY, WEIGHTS.types)
 
 def write_partitions(df: DataFrame, folder: str, columns: Columns, overwrite: str) -> DataFrame:
     """Write with `partitioned_writer`, and return the folder as read back."""
+    require_replaceable(Folder(df.sparkSession, folder), columns)
     partitioned_writer(df, columns, overwrite).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
