@@ -91,7 +91,10 @@ def approx_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of each signal's values."""
-    return profile.signal_stats(_stored_values(spark, data_dir), by=BY_SIGNAL)
+    values = panel.drop_missing(alpha_rows(spark, data_dir, "signal"), "signal")
+    # Stored, so that copies are dropped once for all passes.
+    values = materialize(values.select(*BY_SIGNAL, "signal"), "values")
+    return profile.signal_stats(values, by=BY_SIGNAL)
 
 
 def approx_signal_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +104,7 @@ def approx_signal_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each signal's distribution in 50 bins of equal width."""
-    return profile.signal_histogram(_stored_values(spark, data_dir), by=BY_SIGNAL)
+    return profile.signal_histogram(alpha_rows(spark, data_dir, "signal"), by=BY_SIGNAL)
 
 
 def signal_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,9 +116,3 @@ def signal_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def signal_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signals grouped with their near copies, direct or through a chain."""
     return similarity.signal_families(SIGNALS.load(spark, data_dir, "alpha", cluster_by=["date"]))
-
-
-def _stored_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values of the `alpha_rows`, stored so that copies are dropped once for all passes."""
-    values = alpha_rows(spark, data_dir, "signal").select(*BY_SIGNAL, "signal")
-    return materialize(panel.drop_missing(values, "signal"), "values")
