@@ -11,14 +11,7 @@ from pyspark.sql import functions as F
 from alphaloom.conventions import Columns
 from alphaloom.functions.numeric import or_zero
 from alphaloom.operators.panel import drop_missing
-from alphaloom.plans.batches import (
-    VECTOR,
-    extended,
-    group_numbers,
-    map_groups,
-    schema_with,
-    to_vectors,
-)
+from alphaloom.plans.batches import VECTOR, codes, map_groups, schema_with, to_vectors
 from alphaloom.plans.groups import drop_copies
 
 MARKET_FACTOR = "market"
@@ -89,21 +82,32 @@ def with_styles(df: DataFrame, exposures: DataFrame, styles: Columns) -> DataFra
 
 def covariance_matrices(factor_cov: DataFrame, factors: Columns) -> DataFrame:
     """Per model_date, `covariances`: the flattened symmetric matrix over `factors`; gaps are 0."""
-    names = pa.array(factors, pa.string())
 
-    def fill(entries: pa.Table, starts: np.ndarray) -> pa.Table:
-        row, column = (np.asarray(pc.index_in(entries[side], names)) for side in _SIDES)
-        model = group_numbers(starts, len(entries))
-        matrices = np.zeros((len(starts), len(names), len(names)))
-        matrices[model, row, column] = matrices[model, column, row] = entries["covariance"]
-        dates = entries.select(["model_date"]).take(starts)
-        return extended(dates, covariances=to_vectors(matrices))
+    def fill(entries: pa.Table, _: np.ndarray) -> pa.Table:
+        dates, matrices = _symmetric_matrices(entries, factors)
+        return pa.table({"model_date": dates, "covariances": to_vectors(matrices)})
 
     triangle = known_triangle(factor_cov)
     schema = schema_with(triangle, ["model_date"], covariances=VECTOR)
     return map_groups(triangle, ["model_date"], fill, schema)
 
 
+def collect_covariances(factor_cov: DataFrame, factors: Columns) -> dict[date, np.ndarray]:
+    """The `covariance_matrices` in memory, from one scan. The caller checks that they fit."""
+    dates, matrices = _symmetric_matrices(known_triangle(factor_cov).toArrow(), factors)
+    return dict(zip(dates.to_pylist(), matrices))
+
+
+def _symmetric_matrices(triangle: pa.Table, factors: Columns) -> tuple[pa.Array, np.ndarray]:
+    """The model dates of some rows of the `known_triangle`, and a matrix for each."""
+    names = pa.array(factors, pa.string())
+    model, dates = codes(triangle["model_date"])
+    row, column = (np.asarray(pc.index_in(triangle[side], names)) for side in _SIDES)
+    matrices = np.zeros((len(dates), len(names), len(names)))
+    matrices[model, row, column] = matrices[model, column, row] = triangle["covariance"]
+    return dates, matrices
+
+
 def known_triangle(factor_cov: DataFrame) -> DataFrame:
     """Per model_date, each known covariance once, with factor_1 <= factor_2."""
     known = drop_missing(factor_cov, "covariance").where(F.col("factor_1") <= F.col("factor_2"))
