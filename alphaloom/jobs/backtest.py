@@ -163,7 +163,7 @@ def run_configured_backtests(
     valid = checked.where(F.col("status") == OK)
     weights = configured_weights(drop_copies(signals, CROSS_SECTION), valid)
     weights, layout = weights.withColumn("year", F.year("date")), ["config_id", "year"]
-    stored = weight_store.write_partitions(weights, f"{out_dir}/weights", layout, "static")
+    stored = weight_store.write_partitions(weights, f"{out_dir}/weights", layout)
     return {"configs": checked, "weights": stored}
 
 

@@ -11,7 +11,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from alphaloom.sources.folders import Folder, require_replaceable, table_writer
+from alphaloom.sources.folders import Folder
+from alphaloom.sources.replacing import replace_table, require_replaceable
 
 _CONCURRENT_JOBS = 8
 
@@ -72,8 +73,9 @@ def temporary_tables() -> Iterator[None]:
 
 def save(df: DataFrame, path: str) -> DataFrame:
     """Write `df` as Parquet and return it as read back. Only an earlier `save` is replaced."""
-    require_replaceable(Folder(df.sparkSession, path))
-    table_writer(df).mode("overwrite").parquet(path)
+    folder = Folder(df.sparkSession, path)
+    require_replaceable(folder)
+    replace_table(df, folder)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

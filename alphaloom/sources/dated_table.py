@@ -1,6 +1,7 @@
 """A Parquet table, split by calendar period, whose rows are restated as corrections arrive."""
 
 import json
+import uuid
 from bisect import bisect_left, bisect_right
 from datetime import date, timedelta
 
@@ -9,13 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from alphaloom.errors import SettingError
-from alphaloom.sources.folders import (
-    Folder,
-    partitioned_writer,
-    read_partitions,
-    require_replaceable,
-    table_writer,
-)
+from alphaloom.sources.folders import Folder, read_partitions, table_writer
+from alphaloom.sources.replacing import replace_table, require_replaceable, run_prefix
 
 PERIOD_SETTING = "spark.alphaloom.storePeriod"
 PERIODS = ("day", "week", "month", "quarter", "year")
@@ -29,7 +25,8 @@ class DatedTable:
     Rows that replace nothing, such as those of a new date, are written once and touch no old file.
     Periods are rewritten only if stored rows go. Their new contents are then first written beside
     the table and then copied in. A writer that dies in between loses nothing: the next one calls
-    `recover` before it reads the table.
+    `recover` before it reads the table. A writer deletes only versions of a period that it wrote
+    itself; those of earlier runs are set aside (see `replacing`).
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
@@ -37,6 +34,7 @@ class DatedTable:
         self.schema = schema
         self._folder = Folder(spark, path)
         self._staging = self.beside("staging")
+        self._run = run_prefix()
         self._period = self._stored_period() or spark.conf.get(PERIOD_SETTING, "month")
         if self._period not in PERIODS:
             raise SettingError(f"{PERIOD_SETTING} must be one of {', '.join(PERIODS)}")
@@ -76,7 +74,7 @@ class DatedTable:
     def overwrite(self, rows: DataFrame) -> None:
         require_replaceable(self._folder, [self._period])
         self.recover()
-        self._writer(rows, "static").parquet(self._folder.path)
+        replace_table(self._placed(rows), self._folder, [self._period])
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows `matching` the keys and add `rows`, which must match them too."""
@@ -89,20 +87,24 @@ class DatedTable:
             return
         kept = self._read(self._folder, periods).join(keys, keys.columns, "left_anti")
         merged = kept.unionByName(rows.select(*self.schema.names))
-        require_replaceable(self._staging, [self._period])
-        self._writer(merged, "static").parquet(self._staging.path)
-        self._staging.write_text(_UNPUBLISHED, json.dumps(periods))
+        staged = self._staging / uuid.uuid4().hex
+        self._writer(merged).parquet(staged.path)
+        self._staging.write_text(_UNPUBLISHED, json.dumps([staged.name(), periods]))
         self.recover()
+        if not self._staging.read_text(_UNPUBLISHED):
+            staged.file_system.delete(staged.hadoop_path, True)
 
     def recover(self) -> None:
         """Copy staged periods into the table, unless that has been done already."""
-        periods = json.loads(self._staging.read_text(_UNPUBLISHED) or "[]")
-        if not periods:
+        if not (unpublished := self._staging.read_text(_UNPUBLISHED)):
             return
-        self._writer(self._read(self._staging, periods), "dynamic").parquet(self._folder.path)
-        for emptied in set(periods) - set(self._staging.partition_values(self._period)):
-            no_rows = table_writer(self._read(self._staging, []))
-            no_rows.mode("overwrite").parquet(f"{self._folder.path}/{self._period}={emptied}")
+        name, periods = json.loads(unpublished)
+        staged = self._staging / name
+        rows = self._placed(self._read(staged, periods))
+        replace_table(rows, self._folder, [self._period], keep_others=True, run=self._run)
+        for emptied in set(periods) - set(staged.partition_values(self._period)):
+            period = self._folder / f"{self._period}={emptied}"
+            replace_table(self._read(staged, []), period, run=self._run)
         self._staging.write_text(_UNPUBLISHED, "")
 
     def _stored_period(self) -> str | None:
@@ -130,6 +132,8 @@ class DatedTable:
         paths = [f"{folder.path}/{self._period}={start}" for start in periods if start in stored]
         return read_partitions(folder, paths, self.schema)
 
-    def _writer(self, rows: DataFrame, overwrite: str | None = None) -> DataFrameWriter:
-        placed = rows.select(*self.schema.names, self._period_start().alias(self._period))
-        return partitioned_writer(placed, [self._period], overwrite)
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names, self._period_start().alias(self._period))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return table_writer(self._placed(rows), [self._period], self._run)

@@ -14,9 +14,6 @@ from alphaloom.errors import SettingError
 # The library's data files start with this name. Unlike a marker file, a crash cannot leave it out.
 OWN_FILE_PREFIX = "part-alphaloom"
 
-# What a write leaves beside its data: markers such as _SUCCESS, work in progress and checksums.
-_BY_PRODUCTS = "_[A-Z]*,_temporary,.spark-staging-*,.*.crc"
-
 
 class Folder:
     """A path with the handful of metadata operations that DataFrames do not offer."""
@@ -33,6 +30,13 @@ class Folder:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
+    def name(self) -> str:
+        return self.file_system.makeQualified(self.hadoop_path).getName()
+
+    def parent(self) -> Folder:
+        above = self.file_system.makeQualified(self.hadoop_path).getParent()
+        return Folder(self.spark, f"{above.toString().rstrip('/')}/.")
+
     def uri(self) -> str:
         """The full path with its scheme. A catalog takes a relative one to lie within itself."""
         return self.file_system.makeQualified(self.hadoop_path).toString()
@@ -68,6 +72,12 @@ class Folder:
         if not self.file_system.rename((self / old).hadoop_path, (self / new).hadoop_path):
             raise OSError(f"could not rename {old} to {new} in {self.path}")
 
+    def move_to(self, target: Folder) -> None:
+        """Rename this folder to a path at which there is nothing yet."""
+        self.file_system.mkdirs(target.parent().hadoop_path)
+        if target.exists() or not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def write_text(self, name: str, text: str = "") -> None:
         stream = self.file_system.create((self / name).hadoop_path, True)
         try:
@@ -100,26 +110,6 @@ def new_folder(spark: SparkSession, path: str) -> Folder:
     return folder
 
 
-def require_replaceable(folder: Folder, partition_columns: Columns = ()) -> None:
-    """Stop if a folder holds anything but the files of `table_writer`, in those partitions.
-
-    Overwriting clears a path whatever is there, so a mistyped one would cost a user's own data.
-    """
-    if folder.exists() and not _is_own_table(folder, partition_columns):
-        raise SettingError(f"{folder.path} holds other files than this output; choose a new path")
-
-
-def _is_own_table(folder: Folder, partition_columns: Columns) -> bool:
-    if folder.file_system.isFile(folder.hadoop_path):
-        return False
-    level = ""
-    for expected in [*(f"{name}=*" for name in partition_columns), f"{OWN_FILE_PREFIX}-*"]:
-        if folder.count(f"{level}*") > folder.count(f"{level}{{{expected},{_BY_PRODUCTS}}}"):
-            return False
-        level += f"{expected}/"
-    return True
-
-
 def folder_name(text: Column | str) -> Column:
     """A short, readable folder name that stands for exactly one text on every file system.
 
@@ -129,22 +119,17 @@ def folder_name(text: Column | str) -> Column:
     return F.concat(readable, F.lit("-x"), F.lower(F.hex(F.xxhash64(text))))
 
 
-def table_writer(df: DataFrame) -> DataFrameWriter:
-    """A writer whose files can be told from anyone else's by their names."""
-    return df.write.option("mapreduce.output.basename", OWN_FILE_PREFIX)
-
-
-def partitioned_writer(
-    df: DataFrame, columns: Columns, overwrite: str | None = None
+def table_writer(
+    df: DataFrame, partition_columns: Columns = (), prefix: str = OWN_FILE_PREFIX
 ) -> DataFrameWriter:
-    """A writer that merges small partitions into few files and splits large ones over many tasks.
+    """A writer whose files can be told from anyone else's by the `prefix` of their names.
 
-    Overwriting is 'static' (the whole folder) or 'dynamic' (the partitions that get rows).
+    It merges small partitions into few files and splits large ones over many tasks.
     """
-    writer = table_writer(df.hint("rebalance", *columns)).partitionBy(*columns)
-    if overwrite is None:
-        return writer
-    return writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
+    writer = df.write
+    if partition_columns:
+        writer = df.hint("rebalance", *partition_columns).write.partitionBy(*partition_columns)
+    return writer.option("mapreduce.output.basename", prefix)
 
 
 def read_partitions(folder: Folder, paths: list[str], schema: StructType) -> DataFrame:

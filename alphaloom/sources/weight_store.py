@@ -14,13 +14,8 @@ from pyspark.sql import functions as F
 from alphaloom.conventions import PANEL_KEY, Columns
 from alphaloom.errors import MissingInputError, SettingError
 from alphaloom.functions.calendar import year_label
-from alphaloom.sources.folders import (
-    Folder,
-    folder_name,
-    partitioned_writer,
-    read_partitions,
-    require_replaceable,
-)
+from alphaloom.sources.folders import Folder, folder_name, read_partitions, table_writer
+from alphaloom.sources.replacing import replace_table, require_replaceable
 from alphaloom.sources.tables import WEIGHTS, Table, named, stored_schema, without_non_finite
 
 # A resumable backtest logs its runs in this subfolder and marks each year that it has finished.
@@ -32,10 +27,13 @@ _PORTABLE_FILE_NAME = r"^[A-Za-z0-9][A-Za-z0-9 ._()-]{0,99}\z"
 _UNNAMED_WEIGHTS = Table("weights", PANEL_KEY, WEIGHTS.types)
 
 
-def write_partitions(df: DataFrame, folder: str, columns: Columns, overwrite: str) -> DataFrame:
-    """Write with `partitioned_writer`, and return the folder as read back."""
-    require_replaceable(Folder(df.sparkSession, folder), columns)
-    partitioned_writer(df, columns, overwrite).parquet(folder)
+def write_partitions(
+    df: DataFrame, folder: str, columns: Columns, keep_others: bool = False
+) -> DataFrame:
+    """Write with `replace_table`, and return the folder as read back."""
+    target = Folder(df.sparkSession, folder)
+    require_replaceable(target, columns)
+    replace_table(df, target, columns, keep_others)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
@@ -48,15 +46,15 @@ def write_weights(weights: DataFrame, folder: str, keep_others: bool = True) ->
     if (Folder(weights.sparkSession, folder) / RUN_LOG).exists():
         raise SettingError(f"{folder} belongs to a resumable backtest; choose another folder")
     layout = {"year": F.year("date"), "portfolio": folder_name("signal_name")}
-    placed, overwrite = named(weights).withColumns(layout), "dynamic" if keep_others else "static"
-    return write_partitions(placed, folder, list(layout), overwrite).drop("portfolio")
+    placed = named(weights).withColumns(layout)
+    return write_partitions(placed, folder, list(layout), keep_others).drop("portfolio")
 
 
 def finish_year(weights: DataFrame, folder: Folder, year: int) -> None:
-    """Write one year of all portfolios over whatever was there, and only then mark it finished."""
+    """Replace one year of all portfolios, and only then mark it finished."""
     target = folder / f"year={year}"
     placed = weights.withColumn("portfolio", folder_name("signal_name"))
-    partitioned_writer(placed, ["portfolio"], "static").parquet(target.path)
+    replace_table(placed, target, ["portfolio"])
     target.write_text(FINISHED_MARKER)
 
 
@@ -125,7 +123,7 @@ def write_weight_files(weights: DataFrame, root: str) -> None:
             "file_name": F.when(name.rlike(_PORTABLE_FILE_NAME), name).otherwise(folder_name(name)),
         }
     )
-    partitioned_writer(placed, ["portfolio", "file_name"]).parquet(root)
+    table_writer(placed, ["portfolio", "file_name"]).parquet(root)
 
     written = Folder(weights.sparkSession, root)
     for portfolio in written.partition_values("portfolio"):

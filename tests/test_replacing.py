@@ -1,16 +1,18 @@
-"""A job replaces its own earlier output, and never anything else that is at the path."""
+"""A job replaces only its own earlier output, and sets that aside instead of deleting it."""
 
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from alphaloom.cli import main
 from alphaloom.errors import SettingError
 from alphaloom.plans.workspace import save
 from alphaloom.sources.dated_table import DatedTable
-from alphaloom.sources.folders import Folder, require_replaceable
+from alphaloom.sources.folders import Folder
+from alphaloom.sources.replacing import REPLACED, require_replaceable
 from alphaloom.sources.tables import ASSETS, WEIGHTS
-from alphaloom.sources.weight_store import write_weights
+from alphaloom.sources.weight_store import finish_year, read_weights, write_weights
 from tests.support import column, data_files, day, frame, write_table
 
 WRITES = {
@@ -26,12 +28,20 @@ def write(request, spark):
     """Stores one holding of the given weight, in each of the ways that replace output."""
 
     def store(path: Path, weight: float) -> None:
-        rows = frame(spark, WEIGHTS.schema(), [("book", day(0), "A", weight)])
-        WRITES[request.param](rows, str(path))
+        WRITES[request.param](holdings(spark, {0: weight}), str(path))
 
     return store
 
 
+def holdings(spark, weights: dict[int, float]):
+    return frame(spark, WEIGHTS.schema(), [("book", day(n), "A", w) for n, w in weights.items()])
+
+
+def contents(folder: Path) -> dict[str, bytes]:
+    """The data files anywhere under a folder, by name."""
+    return {path.name: path.read_bytes() for path in folder.rglob("part-*")}
+
+
 def assert_refused(write, path: Path) -> None:
     before = data_files(path.parent)
     with pytest.raises(SettingError, match="choose a new path"):
@@ -48,6 +58,57 @@ def test_earlier_output_is_replaced_even_if_its_writer_died(spark, write, tmp_pa
     assert column(spark.read.parquet(str(out)), "weight") == [2.0]
 
 
+def test_replaced_output_is_kept_beside_the_table(write, tmp_path):
+    write(tmp_path / "out", 1.0)
+    first = contents(tmp_path)
+    write(tmp_path / "out", 2.0)
+    assert first and contents(tmp_path / REPLACED) == first
+    assert sorted(path.name for path in tmp_path.iterdir()) == [REPLACED, "out"]
+
+
+@pytest.mark.parametrize("way", WRITES)
+def test_a_failed_rerun_leaves_the_table_as_it_was(spark, way, tmp_path):
+    rows = holdings(spark, {0: 1.0})
+    WRITES[way](rows, f"{tmp_path}/out")
+    before = data_files(tmp_path)
+    failing = F.when(F.rand() < 2, F.raise_error("no weight")).otherwise(0.0)
+    with pytest.raises(Exception, match="no weight"):
+        WRITES[way](rows.repartition(1).withColumn("weight", failing), f"{tmp_path}/out")
+    assert data_files(tmp_path) == before
+    assert [path.name for path in tmp_path.iterdir()] == ["out"]
+
+
+def test_a_table_can_be_made_from_its_earlier_version(spark, tmp_path):
+    stored = save(holdings(spark, {0: 1.0}), f"{tmp_path}/out")
+    doubled = save(stored.withColumn("weight", 2 * F.col("weight")), f"{tmp_path}/out")
+    assert column(doubled, "weight") == [2.0]
+
+
+def test_whatever_lies_in_a_redone_year_is_kept(spark, tmp_path):
+    (tmp_path / "year=2018").mkdir()
+    (tmp_path / "year=2018" / "notes.txt").write_text("keep")
+    finish_year(holdings(spark, {0: 1.0}), Folder(spark, str(tmp_path)), 2018)
+    assert [path.read_text() for path in tmp_path.glob(f"{REPLACED}/*/year=2018/*")] == ["keep"]
+    finish_year(holdings(spark, {0: 2.0}), Folder(spark, str(tmp_path)), 2018)
+    assert column(read_weights(spark, str(tmp_path)), "weight") == [2.0]
+    assert column(spark.read.parquet(str(tmp_path)), "weight") == [2.0]
+
+
+def test_restating_keeps_an_earlier_runs_version_and_none_of_its_own(spark, tmp_path):
+    path = f"{tmp_path}/out"
+    DatedTable(spark, path, WEIGHTS.schema()).append(holdings(spark, {0: 1.0, 1: 1.0}))
+    first = contents(tmp_path)
+    table = DatedTable(spark, path, WEIGHTS.schema())
+    for weight in (2.0, 3.0, 4.0):
+        rows = holdings(spark, {1: weight})
+        table.replace(rows.select("date"), rows)
+    assert column(table.read(), "weight") == [1.0, 4.0]
+    assert contents(tmp_path) == first | contents(tmp_path / "out")
+    table.replace(holdings(spark, {0: 0.0, 1: 0.0}).select("date"), holdings(spark, {}))
+    assert table.read().isEmpty()
+    assert contents(tmp_path) == first | contents(tmp_path / "out" / f"month={day(0)}")
+
+
 def test_a_users_file_among_the_output_stops_the_write(write, tmp_path):
     write(tmp_path / "out", 1.0)
     next(tmp_path.rglob("part-*")).with_name("notes.txt").write_text("keep")
