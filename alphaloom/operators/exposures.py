@@ -8,11 +8,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from alphaloom.conventions import Columns
+from alphaloom.conventions import PANEL_KEY, Columns
 from alphaloom.functions.numeric import or_zero
 from alphaloom.operators.panel import drop_missing
 from alphaloom.plans.batches import VECTOR, codes, map_groups, schema_with, to_vectors
 from alphaloom.plans.groups import drop_copies
+from alphaloom.plans.sizing import fits_one_task, has_few_groups
 
 MARKET_FACTOR = "market"
 INDUSTRY_PREFIX = "ind_"
@@ -65,9 +66,26 @@ def with_exposures(
     Both tables may be plain scans: copies are dropped in the shuffles that the join needs.
     """
     dated = drop_copies(with_model_date(df, model_dates), ["model_date", "barrid"])
-    none = F.array_repeat(F.lit(0.0), len(factors))
+    return _with_vectors(dated, exposure_vectors(exposures, factors), len(factors))
+
+
+def may_broadcast_exposures(exposures: DataFrame, factors: Columns) -> bool:
+    """Whether all `exposure_vectors` may go to every executor. A large table is not even read."""
+    return fits_one_task(exposures) and has_few_groups(exposures, PANEL_KEY, len(factors))
+
+
+def with_broadcast_exposures(
+    df: DataFrame, exposures: DataFrame, factors: Columns, model_dates: list[date]
+) -> DataFrame:
+    """`with_exposures` that neither moves nor drops a row, once `may_broadcast_exposures`."""
+    vectors = F.broadcast(exposure_vectors(exposures, factors))
+    return _with_vectors(with_model_date(df, model_dates), vectors, len(factors))
+
+
+def _with_vectors(dated: DataFrame, vectors: DataFrame, n_factors: int) -> DataFrame:
+    none = F.array_repeat(F.lit(0.0), n_factors)
     return (
-        dated.join(exposure_vectors(exposures, factors), ["model_date", "barrid"], "left")
+        dated.join(vectors, ["model_date", "barrid"], "left")
         .withColumn("exposures", F.coalesce("exposures", none))
         .select(*dated.columns, "exposures")
     )

@@ -41,7 +41,7 @@ def map_groups(
     The keys must not be null, and groups must be bounded: either they are single securities'
     histories, or `df` comes from `with_block`, and each block then counts as a group.
     """
-    keys = _with_block_key(df, keys)[::-1]
+    keys = gathering_keys(df, keys)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, keys):
@@ -51,6 +51,11 @@ def map_groups(
     return gathered.sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
 
+def gathering_keys(df: DataFrame, keys: Columns) -> list[str]:
+    """What `map_groups` partitions and sorts by. Rows that come so laid out are not moved again."""
+    return _with_block_key(df, keys)[::-1]
+
+
 def _with_block_key(df: DataFrame, keys: Columns) -> list[str]:
     return [*keys, BLOCK] if BLOCK in df.columns else list(keys)
 

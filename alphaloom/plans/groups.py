@@ -31,6 +31,11 @@ def drop_copies(rows: DataFrame, cluster_by: Columns = ()) -> DataFrame:
     """
     if not cluster_by or sizing.has_hot_group(rows, cluster_by):
         return rows.distinct()
+    return sort_out_copies(rows, cluster_by)
+
+
+def sort_out_copies(rows: DataFrame, cluster_by: Columns) -> DataFrame:
+    """`drop_copies` where no group is hot. The rows come partitioned and sorted by `cluster_by`."""
     measures = [name for name, kind in rows.dtypes if kind == "double"]
     labels = dict.fromkeys(name for name in [*cluster_by, *rows.columns] if name not in measures)
     # Spark aggregates a struct by sorting rather than hashing, and the next step reuses the order.

@@ -92,11 +92,21 @@ def has_hot_group(rows: DataFrame, keys: Columns) -> bool:
     """Whether a group would unbalance a shuffle of a plain scan, in which every copy counts."""
     if fits_one_task(rows):
         return False
-    stride = _stride(rows.sparkSession)
-    widest, limit = widest_group(rows.sample(1 / stride, seed=0), F.count("*") * stride, keys)
+    widest, limit = _widest_with_copies(rows, keys)
     return widest > limit
 
 
+def groups_fit_tasks(rows: DataFrame, keys: Columns) -> bool:
+    """Whether a task may hold any group of a plain scan in memory, with all its copies."""
+    limit = rows_per_task(rows.sparkSession)
+    return fits_one_task(rows) or _widest_with_copies(rows, keys)[0] <= limit
+
+
+def _widest_with_copies(rows: DataFrame, keys: Columns) -> tuple[int, int]:
+    stride = _stride(rows.sparkSession)
+    return widest_group(rows.sample(1 / stride, seed=0), F.count("*") * stride, keys)
+
+
 def widest_group(sample: DataFrame, n_rows: Column, keys: Columns) -> tuple[int, int]:
     """The rows of the widest group, and the most that would not unbalance a shuffle."""
     spark = sample.sparkSession

@@ -16,7 +16,7 @@ from pytest import approx
 
 from alphaloom.plans import batches, groups, ranking, selection, sizing, workspace
 from alphaloom.plans.components import connected_components
-from alphaloom.plans.sizing import ROWS_PER_TASK_SETTING
+from alphaloom.plans.sizing import BROADCAST_VALUES_SETTING, ROWS_PER_TASK_SETTING
 from alphaloom.queries import (
     backtests,
     information,
@@ -227,15 +227,29 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
         (portfolios.weight_changes, 1),
         (portfolios.daily_returns, 3),
         (information.cumulative_ic, 3),
-        (backtests.mvo_factor_risk, 3),
+        (backtests.mvo_factor_risk, 2),
     ],
 )
 def test_dropping_copies_costs_no_shuffle_of_its_own(spark, data_dir, query, shuffles):
     assert executed_plan(query(spark, data_dir)).count("Exchange hashpartitioning") == shuffles
 
 
+def test_exposures_too_many_to_broadcast_give_the_same_weights(spark, data_dir):
+    model_only = {BROADCAST_VALUES_SETTING: 20_000, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with configured(spark, model_only):
+        shuffled = backtests.mvo_factor_risk(spark, data_dir)
+        assert executed_plan(shuffled).count("Exchange hashpartitioning") == 3
+    assert_same_rows(shuffled, backtests.mvo_factor_risk(spark, data_dir))
+
+
 @pytest.mark.parametrize(
-    "query", [signals.trailing_return, backtests.mvo_neutral, portfolios.weight_changes]
+    "query",
+    [
+        signals.trailing_return,
+        backtests.mvo_neutral,
+        backtests.mvo_factor_risk,
+        portfolios.weight_changes,
+    ],
 )
 def test_dropping_copies_costs_no_sort_of_its_own(spark, data_dir, query):
     assert executed_plan(query(spark, data_dir)).count(" Sort [") == 1
