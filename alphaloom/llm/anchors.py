@@ -4,7 +4,8 @@ Equal windows have equal anchors wherever they stand, and neighbouring windows m
 So runs of windows can be dealt out by anchor, and every window still meets all its equals.
 
 In a periodic stretch, such as a long row of spaces, the anchor would move with every period. Such
-windows need none: they are known to repeat, and the first two periods stand in for them.
+windows need none: they are known to repeat, and the first two periods stand in for them. Shorter
+runs of filler, such as the padding of a table, are passed over in favour of the text around them.
 """
 
 from collections.abc import Sequence
@@ -60,14 +61,14 @@ class Anchors:
         return state.view(np.int64)
 
     def _choices(self, echoes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The windows at which the anchor moves, and where to: the leftmost place of least hash."""
+        """The windows at which the anchor moves, and where to: the leftmost place of least rank."""
         n_places = self._length - self._width + 1
         n_windows = self._bounds[-1] - self._length + 1
         changes, anchor_starts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         previous = NO_ANCHOR - 1
         for first in range(0, n_windows, _WINDOWS_AT_ONCE):
             stop = min(first + _WINDOWS_AT_ONCE, n_windows) + n_places - 1
-            keys = (self._words[first:stop] << self._surplus_bits) * _MIXER & _HIGH_HALF
+            keys = self._ranks(first, stop) & _HIGH_HALF
             keys |= np.arange(first, stop, dtype=np.uint64)
             chosen = (_sliding_minimum(keys, n_places) & ~_HIGH_HALF).view(np.int64)
             if len(echoes):
@@ -79,19 +80,33 @@ class Anchors:
             previous = chosen[-1]
         return np.concatenate(changes), np.concatenate(anchor_starts)
 
+    def _ranks(self, first: int, stop: int) -> np.ndarray:
+        """For each place, a hash of the first word of its anchor.
+
+        All places in a run of filler would tie. They go by the anchor's last word instead, and if
+        that is filler too, they rank last.
+        """
+        heads = self._words[first:stop] << self._surplus_bits
+        ranks = heads * _MIXER
+        if self._width >= 8:
+            padded = np.flatnonzero(_is_filler(heads))
+            tails = self._words[first + padded + self._width - 8]
+            ranks[padded] = np.where(_is_filler(tails), _HIGH_HALF, tails * _MIXER)
+        return ranks
+
 
 def echoes(data: np.ndarray, bounds: np.ndarray, length: int) -> list[int]:
     """Where windows start and stop, by turns, that repeat two whole periods just before them.
 
-    The texts are probed at intervals for periods of up to `length` bytes. A stretch that falls
+    The texts are probed every half window for periods of up to `length` bytes. A stretch that falls
     between two probes is too short to matter.
     """
-    text, edges = data.tobytes(), []
+    text, edges, half = data.tobytes(), [], -(-length // 2)
     for earliest, end in pairwise(bounds.tolist()):
         probe = earliest
-        while probe + length < end:
-            window = text[probe : probe + length]
-            period = text.find(window, probe + 1, min(probe + 2 * length, end)) - probe
+        while probe + half < end:
+            sought = text[probe : probe + half]
+            period = text.find(sought, probe + 1, min(probe + half + length, end)) - probe
             if period > 0:
                 behind = data[earliest : probe + period][::-1]
                 first = probe - _n_periodic(behind, period)
@@ -99,10 +114,17 @@ def echoes(data: np.ndarray, bounds: np.ndarray, length: int) -> list[int]:
                 if first + 2 * period < stop:
                     edges += [first + 2 * period, stop]
                     probe = earliest = stop
-            probe += max(length, _MIN_PROBE_SPACING)
+            probe += max(half, _MIN_PROBE_SPACING)
     return edges
 
 
+def _is_filler(words: np.ndarray) -> np.ndarray:
+    """Whether the eight bytes of a word repeat with a period of at most four."""
+    three_bytes, four_bytes = np.uint64(24), np.uint64(32)
+    by_threes = (words ^ words >> three_bytes) << three_bytes == 0
+    return by_threes | ((words ^ words >> four_bytes) << four_bytes == 0)
+
+
 def _n_periodic(data: np.ndarray, period: int) -> int:
     """How many leading bytes recur a period later. The work is in proportion to the answer."""
     n_pairs, reach = len(data) - period, 0

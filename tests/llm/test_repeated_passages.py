@@ -15,6 +15,15 @@ from alphaloom.llm.suffix_sort import COVER, PERIOD, SuffixSorter
 from tests.llm import corpus
 from tests.llm.corpus import prose
 
+FILLERS = [" ", "-", "\0", "─", ". ", "🙂"]
+
+
+def padded_table(seed: int, filler: str, widths: range, n_cells: int) -> str:
+    """Random cells, each followed by about one of `widths` bytes of filler."""
+    rng, size = random.Random(seed), len(filler.encode())
+    cells = (rng.randbytes(5).hex() + filler * (rng.choice(widths) // size) for _ in range(n_cells))
+    return "".join(cells)
+
 
 def brute_force_spans(texts: list[bytes], length: int) -> list[list[tuple[int, int]]]:
     def windows(text: bytes) -> list[bytes]:
@@ -109,6 +118,22 @@ def test_very_long_periodic_texts_take_few_pieces(spark, monkeypatch):
     assert 0 < n_rows["pieces"] < 2_000
 
 
+@pytest.mark.parametrize("filler", FILLERS)
+@pytest.mark.parametrize("widths", [range(20, 60), range(60, 200), range(200, 400)])
+def test_padded_text_takes_few_runs(filler, widths):
+    data = np.frombuffer(padded_table(0, filler, widths, 1_000).encode(), np.uint8)
+    bounds = np.array([0, len(data)])
+    runs = Anchors(data, bounds, 200, 67).runs(echoes(data, bounds, 200))
+    assert len(runs.text) < len(data) / 18
+
+
+def test_padded_tables_match_brute_force(spark):
+    texts = [padded_table(n, filler, range(5, 400), 150) for n, filler in enumerate(FILLERS * 2)]
+    texts += [text[1_003:2_500] for text in texts[::2]]
+    docs = corpus.documents(spark, enumerate(texts))
+    assert_matches_brute_force(remove_repeats(docs, pieces_per_anchor=20).collect(), 200)
+
+
 def test_awkward_rows_match_brute_force(spark):
     ascii_prose = prose(20, 400).encode("ascii", "ignore").decode()
     exact, short, split = ascii_prose[:200], ascii_prose[300:499], ascii_prose[600:900]
