@@ -137,3 +137,25 @@ def test_naming_the_data_folder_as_output_loses_no_input(spark, tmp_path, capsys
     assert main(["create-signal", assets, str(tmp_path)]) != 0
     assert "choose a new path" in capsys.readouterr().err
     assert Path(assets).exists()
+
+
+@pytest.mark.parametrize("n_moves", range(5))
+def test_restated_files_are_moved_in_wherever_a_writer_dies(spark, tmp_path, monkeypatch, n_moves):
+    path, move, moves_left = f"{tmp_path}/out", Folder.move_to, iter(range(n_moves))
+    DatedTable(spark, path, WEIGHTS.schema()).append(holdings(spark, {0: 1.0, 40: 1.0, 70: 1.0}))
+
+    def move_or_die(source: Folder, target: Folder) -> None:
+        if next(moves_left, None) is None:
+            raise OSError("the writer died")
+        move(source, target)
+
+    dates = holdings(spark, {0: 0.0, 40: 0.0, 70: 0.0}).select("date")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="died"):
+        patch.setattr(Folder, "move_to", move_or_die)
+        DatedTable(spark, path, WEIGHTS.schema()).replace(dates, holdings(spark, {0: 2.0, 70: 3.0}))
+    written = contents(tmp_path)
+    table = DatedTable(spark, path, WEIGHTS.schema())
+    table.recover()
+    assert column(table.read(), "weight") == [2.0, 3.0]
+    for month in ("2018-01-01", "2018-03-01"):
+        assert contents(tmp_path / "out" / f"month={month}").keys() <= written.keys()
