@@ -228,16 +228,19 @@ def run_costed_backtest(
     signal = scan_signal(spark, signal_path, input_columns(constraints))
     risk = RiskModel.read(spark, exposures_path, factor_cov_path)
     book = cost_aware_weights(signal, risk, gamma, cost, limit, constraints, max_steps, BY_SIGNAL)
-    return _store_solved(book, out.path)
+    return _store_solved(book, out.path, gathered=True)
 
 
-def _store_solved(searched: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    searched = materialize(searched, "searched")
-    failed = save(unconverged_dates(searched, BY_SIGNAL), f"{out_dir}/unconverged")
+def _store_solved(
+    searched: DataFrame, out_dir: str, gathered: bool = False
+) -> dict[str, DataFrame]:
+    def report(rows: DataFrame) -> DataFrame:
+        return save(unconverged_dates(rows, BY_SIGNAL), f"{out_dir}/unconverged")
+
+    folder = f"{out_dir}/weights"
+    weights, failed = weight_store.write_converged_weights(searched, folder, report, gathered)
     if not failed.isEmpty():
         log.warning("some dates did not converge; they are listed in %s/unconverged", out_dir)
-    solved = searched.where("converged").drop("converged")
-    weights = weight_store.write_weights(solved, f"{out_dir}/weights", keep_others=False)
     return {"weights": weights, "unconverged": failed}
 
 

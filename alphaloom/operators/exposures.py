@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from alphaloom.conventions import PANEL_KEY, Columns
 from alphaloom.functions.numeric import or_zero
 from alphaloom.operators.panel import drop_missing
-from alphaloom.plans.batches import VECTOR, codes, map_groups, schema_with, to_vectors
+from alphaloom.plans.batches import VECTOR, codes, map_groups, schema_with, to_matrix, to_vectors
 from alphaloom.plans.groups import drop_copies
-from alphaloom.plans.sizing import fits_one_task, has_few_groups
+from alphaloom.plans.sizing import fits_one_task, has_few_groups, partitions_needed
 
 MARKET_FACTOR = "market"
 INDUSTRY_PREFIX = "ind_"
@@ -59,14 +59,43 @@ def exposure_vectors(exposures: DataFrame, factors: Columns) -> DataFrame:
 
 
 def with_exposures(
-    df: DataFrame, exposures: DataFrame, factors: Columns, model_dates: list[date]
+    df: DataFrame,
+    exposures: DataFrame,
+    factors: Columns,
+    model_dates: list[date],
+    once_per: Columns | None = None,
 ) -> DataFrame:
     """Add each row's `model_date` and its `exposures` on that date; older ones fill no gaps.
 
     Both tables may be plain scans: copies are dropped in the shuffles that the join needs.
+
+    A vector is several times the size of its row, and is the same until the next model date. Within
+    each group of `once_per`, only the first row that it applies to has it; see `exposure_matrix`.
     """
-    dated = drop_copies(with_model_date(df, model_dates), ["model_date", "barrid"])
-    return _with_vectors(dated, exposure_vectors(exposures, factors), len(factors))
+    dated, keys = with_model_date(df, model_dates), ["model_date", "barrid"]
+    vectors = exposure_vectors(exposures, factors)
+    if once_per is None:
+        return _with_vectors(drop_copies(dated, keys), vectors, len(factors))
+    leads = F.row_number().over(Window.partitionBy(*keys, *once_per).orderBy("date")) == 1
+    marked = drop_copies(dated, keys, partitions_needed(df)).withColumn("_leads", leads)
+    carried = F.when(F.col("_leads"), F.col("exposures"))
+    described = _with_vectors(marked, vectors, len(factors))
+    return described.withColumn("exposures", carried).drop("_leads")
+
+
+def exposure_matrix(rows: pa.Table, carriers: pa.Table, n_factors: int) -> np.ndarray:
+    """Each row's exposures, from a carrier of the same model_date and security; 0 without one."""
+    carriers = carriers.filter(carriers["exposures"].is_valid())
+    securities = pc.unique(carriers["barrid"])
+
+    def numbered(table: pa.Table) -> pa.Array:
+        model = table["model_date"].cast(pa.int32()).cast(pa.int64())
+        security = pc.index_in(table["barrid"], securities)
+        return pc.add(pc.multiply(model, len(securities)), security).combine_chunks()
+
+    place = pc.index_in(numbered(rows), numbered(carriers)).fill_null(len(carriers))
+    known = np.asarray(pc.list_flatten(carriers["exposures"])).reshape(len(carriers), n_factors)
+    return np.vstack([known, np.zeros(n_factors)])[np.asarray(place)]
 
 
 def may_broadcast_exposures(exposures: DataFrame, factors: Columns) -> bool:

@@ -7,10 +7,10 @@ On each date the weights w maximise
 with every |w| within the limit, under the constraints. `held` is the weight chosen on the signal's
 previous date. A security that cannot be optimised on a date is sold.
 
-The securities are tied together only by a few prices per date (`price_paths`). A signal whose rows
-fit a task is solved there, date after date. A larger one is taken in stretches of dates, each of
-which opens with the stored book of the one before. Where even a stretch overfills a task, all its
-prices are found together, in a few passes over blocks of securities.
+The securities are tied together only by a few prices per date (`price_paths`). If each signal's
+rows fit a task, it is solved there, date after date. Otherwise the dates are taken in stretches,
+each of which opens with the stored book of the one before. Where even a stretch overfills a task,
+all its prices are found together, in a few passes over blocks of securities.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,7 +19,8 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,11 +37,11 @@ from alphaloom.conventions import (
 from alphaloom.errors import SettingError
 from alphaloom.functions.numeric import or_zero
 from alphaloom.operators.covariances import uncorrelated_exposures
-from alphaloom.operators.exposures import with_exposures
+from alphaloom.operators.exposures import exposure_matrix, with_exposures
 from alphaloom.operators.panel import calendar_of, with_calendar
 from alphaloom.optimize.factor_risk import RiskModel
 from alphaloom.optimize.price_paths import Book, Sums, advance
-from alphaloom.optimize.problem import check_settings, optimisable, with_centred_beta
+from alphaloom.optimize.problem import centred_betas, check_settings, optimisable, with_centred_beta
 from alphaloom.plans.batches import (
     VECTOR,
     add_blocks,
@@ -82,7 +83,7 @@ def cost_aware_weights(
     A sale of a whole position is a row with weight 0, so the trades account for every change in the
     book. Each date is allowed `max_steps`. One that is left unsettled has not `converged` and sells
     everything, and so does the rest of its stretch. Factor covariances count without their negative
-    eigenvalues. `signal` may be a plain scan.
+    eigenvalues. `signal` may be a plain scan. The rows come gathered by signal and stretch.
     """
     check_settings(gamma, constraints)
     if not (cost >= 0 and limit > 0):
@@ -90,41 +91,47 @@ def cost_aware_weights(
     by, (factors, model_dates) = list(by), risk.factors_and_dates()
     uncorrelated = uncorrelated_exposures(risk.exposures, risk.factor_cov)
     priced = uncorrelated.withColumn("exposure", F.col("exposure") * gamma**0.5)
-    rows = with_exposures(optimisable(signal, constraints), priced, factors, model_dates)
-    rows = _described(rows, gamma, constraints, by)
-    solver = _Solver(by, len(factors), cost, limit, max_steps)
-    if (wide := wide_groups(rows, by)) is None:
-        books = [_in_tasks(rows, solver)]
-    elif by:
-        narrow, broad = split_off(rows, wide, by)
-        books = [_in_tasks(narrow, solver), *_by_stretches(broad, solver, stretch_dates)]
+    usable = optimisable(signal, constraints)
+    solver = _Solver(by, len(factors), ZERO_INVESTMENT in constraints, cost, limit, max_steps)
+    rows = _described(usable, gamma, constraints, by, stretch_dates)
+    rows = with_exposures(rows, priced, factors, model_dates, once_per=solver.stretch)
+    holding = [*by, *PANEL_KEY]
+    if wide_groups(usable, by) is None:
+        chosen = _in_tasks(rows.withColumn("held", F.lit(0.0)), solver)
+        sales = _carried(chosen, by)
     else:
-        books = _by_stretches(rows, solver, stretch_dates)
+        path = temporary_path(signal.sparkSession, "stretches")
+        rows.write.partitionBy("first_day").parquet(path)
+        rows = signal.sparkSession.read.schema(rows.schema).parquet(path)
+        chosen = stack(_by_stretches(rows, solver, stretch_dates))
+        sales = _carried(chosen, by).join(rows.where(_opens_stretch()), holding, "left_anti")
 
-    holding, chosen = [*by, *PANEL_KEY], stack(books)
-    sales = _carried(chosen, by).join(rows, holding, "left_anti")
+    sales = sales.hint("rebalance", *by)
     sales = sales.withColumns({"weight": F.lit(0.0), "converged": F.lit(True)})
     trade = (F.col("weight") - F.col("held")).alias("trade")
     return stack([chosen, sales]).select(*holding, "held", "weight", trade, "converged")
 
 
-def _described(rows: DataFrame, gamma: float, constraints: Columns, by: list[str]) -> DataFrame:
-    """The stored rows with what a `Book` needs, and their signal's `day` and `next_date`."""
+def _described(
+    rows: DataFrame, gamma: float, constraints: Columns, by: list[str], stretch_dates: int
+) -> DataFrame:
+    """What a `Book` needs of each row itself, and its signal's `day`, `next_date` and stretch."""
     beta = F.col("predicted_beta") if ZERO_BETA in constraints else F.lit(0.0)
-    rows = materialize(rows.withColumn("beta", beta), "exposed-rows")
-    calendar, cash = calendar_of(rows, by), float(ZERO_INVESTMENT in constraints)
-    centred = with_centred_beta(rows, [*by, "date"]) if cash else rows
-    described = with_calendar(centred, calendar).select(
-        *(*by, *PANEL_KEY, "day", "next_date", "alpha"),
-        F.lit(0.0).alias("held"),
+    return with_calendar(rows, calendar_of(rows, by)).select(
+        *by,
+        (F.col("day") - F.col("day") % stretch_dates).alias("first_day"),
+        *(*PANEL_KEY, "day", "next_date", "alpha"),
         (F.col("precision") / gamma).alias("reach"),
-        F.concat("exposures", F.array(F.lit(cash), "beta")).alias("traits"),
+        beta.alias("beta"),
     )
-    return materialize(described, "described-rows")
+
+
+def _opens_stretch() -> Column:
+    return F.col("day") == F.col("first_day")
 
 
 def _carried(book: DataFrame, by: list[str]) -> DataFrame:
-    """What is `held` on the date after each open position."""
+    """What is `held` on the date after an open position's rows break off or its stretch ends."""
     held = book.select(*by, "next_date", "barrid", "weight").toDF(*by, *PANEL_KEY, "held")
     return held.where(F.col("date").isNotNull() & (F.col("held") != 0))
 
@@ -135,6 +142,7 @@ class _Solver:
 
     by: list[str]
     n_factors: int
+    cash_neutral: bool
     cost: float
     limit: float
     max_steps: int
@@ -151,7 +159,8 @@ class _Solver:
         return pa.concat_tables(self._walk(table[own]) for own in spans(starts, len(table)))
 
     def measure(self, block: pa.Table, search: pa.Table) -> pa.Table:
-        sums = self._book(block, search["first_day"][0]).sums(self._trials(search))
+        book = self._book(self._with_traits(block), search["first_day"][0])
+        sums = book.sums(self._trials(search))
         return extended(search.select(self.stretch), sums=to_vectors(sums.flat()[None]))
 
     def step(self, search: pa.Table) -> pa.Table:
@@ -162,14 +171,19 @@ class _Solver:
         return extended(search.select(self.stretch), **dict(zip(_SEARCH, state)))
 
     def replay(self, block: pa.Table, search: pa.Table) -> pa.Table:
+        block = _with_ends(self._with_traits(block))
         book, n_settled = self._book(block, search["first_day"][0]), search["n_settled"][0].as_py()
         return self._replayed(block, book, self._trials(search)[0], n_settled)
 
     def _walk(self, rows: pa.Table) -> pa.Table:
         """Solve one signal's dates in turn, each as a stretch of its own."""
+        starts = run_starts(rows, ["day"])
+        if self.cash_neutral:
+            rows = extended(rows, beta=centred_betas(np.asarray(rows["beta"]), starts))
+        rows = _with_ends(self._with_traits(rows))
         security, _ = codes(rows["barrid"])
         positions, solved = np.bincount(security, rows["held"]), []
-        for own in spans(run_starts(rows, ["day"]), len(rows)):
+        for own in spans(starts, len(rows)):
             book = self._book(rows[own], rows["day"][own.start])
             book = replace(book, opening=positions[security[own]])
             trials, n_settled = np.zeros((1, 1, self.n_factors + 2)), 0
@@ -181,6 +195,11 @@ class _Solver:
             positions[:], positions[security[own]] = 0, solved[-1]["weight"]
         return pa.concat_tables(solved).combine_chunks()
 
+    def _with_traits(self, rows: pa.Table) -> pa.Table:
+        exposures = exposure_matrix(rows, rows, self.n_factors)
+        traits = np.column_stack([exposures, np.full(len(rows), self.cash_neutral), rows["beta"]])
+        return extended(rows, traits=to_vectors(traits))
+
     def _trials(self, search: pa.Table) -> np.ndarray:
         n_days = search["n_days"][0].as_py()
         return to_matrix(search["trials"]).reshape(-1, n_days, self.n_factors + 2)
@@ -199,6 +218,13 @@ class _Solver:
         return extended(rows.select(self.kept), held=held, weight=weight, converged=converged)
 
 
+def _with_ends(rows: pa.Table) -> pa.Table:
+    """One signal's rows, with `next_date` only where they lack the security on that date."""
+    day = np.asarray(rows["day"])
+    place = codes(rows["barrid"])[0].astype(np.int64) * (day.max() + 2) + day
+    return extended(rows, next_date=pc.if_else(np.isin(place + 1, place), None, rows["next_date"]))
+
+
 def _in_tasks(rows: DataFrame, solver: _Solver) -> DataFrame:
     schema = schema_with(rows, solver.kept, **_SOLVED)
     solved = map_groups(rows, solver.by, solver.whole_signals, schema, ["day", "barrid"])
@@ -207,19 +233,19 @@ def _in_tasks(rows: DataFrame, solver: _Solver) -> DataFrame:
 
 def _by_stretches(rows: DataFrame, solver: _Solver, stretch_dates: int) -> list[DataFrame]:
     """The stored book of each stretch."""
-    spark, by, books = rows.sparkSession, solver.by, []
-    rows = rows.withColumn("first_day", F.col("day") - F.col("day") % stretch_dates)
-    path = temporary_path(spark, "stretches")
-    rows.write.partitionBy("first_day").parquet(path)
-    rows = spark.read.schema(rows.schema).parquet(path)
+    by, books = solver.by, []
     wide, n_days = wide_groups(rows, solver.stretch), rows.agg(F.max("day")).first()[0] + 1
     for first_day in range(0, n_days, stretch_dates):
         own, parts = rows.where(F.col("first_day") == first_day), []
         if books:
-            own = own.drop("held").join(_carried(books[-1], by), [*by, *PANEL_KEY], "left")
-            own = own.withColumn("held", or_zero("held"))
+            opening = own.where(_opens_stretch())
+            opening = opening.join(_carried(books[-1], by), [*by, *PANEL_KEY], "left")
+            own = stack([opening, own.where(~_opens_stretch())])
+        own = own.withColumn("held", or_zero("held") if books else F.lit(0.0))
         if wide is not None:
             own, broad = split_off(own, wide, solver.stretch)
+            if solver.cash_neutral:
+                broad = with_centred_beta(broad, [*by, "date"])
             length = min(stretch_dates, n_days - first_day)
             with _kept_in_blocks(with_block(broad, wide), solver.stretch) as blocks:
                 parts.append(_in_blocks(blocks, solver, length))

@@ -22,7 +22,9 @@ from alphaloom.plans.workspace import materialize
 BLOCK = "_block"
 
 
-def drop_copies(rows: DataFrame, cluster_by: Columns = ()) -> DataFrame:
+def drop_copies(
+    rows: DataFrame, cluster_by: Columns = (), partitions: int | None = None
+) -> DataFrame:
     """Keep one of each set of copies. Rows that are not copies must differ in more than doubles.
 
     `cluster_by` names the keys of the caller's next window or join. If no group of those keys is
@@ -31,15 +33,18 @@ def drop_copies(rows: DataFrame, cluster_by: Columns = ()) -> DataFrame:
     """
     if not cluster_by or sizing.has_hot_group(rows, cluster_by):
         return rows.distinct()
-    return sort_out_copies(rows, cluster_by)
+    return sort_out_copies(rows, cluster_by, partitions)
 
 
-def sort_out_copies(rows: DataFrame, cluster_by: Columns) -> DataFrame:
+def sort_out_copies(
+    rows: DataFrame, cluster_by: Columns, partitions: int | None = None
+) -> DataFrame:
     """`drop_copies` where no group is hot. The rows come partitioned and sorted by `cluster_by`."""
     measures = [name for name, kind in rows.dtypes if kind == "double"]
     labels = dict.fromkeys(name for name in [*cluster_by, *rows.columns] if name not in measures)
+    layout = [partitions, *cluster_by] if partitions else cluster_by
     # Spark aggregates a struct by sorting rather than hashing, and the next step reuses the order.
-    grouped = rows.repartition(*cluster_by).groupBy(*labels)
+    grouped = rows.repartition(*layout).groupBy(*labels)
     once = grouped.agg(F.first(F.struct(*measures)).alias("_measures"))
     return once.select(*labels, "_measures.*").select(*rows.columns)
 

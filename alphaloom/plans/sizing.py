@@ -12,12 +12,17 @@ from alphaloom.functions.numeric import or_zero
 from alphaloom.sources.folders import without_wildcards
 
 ROWS_PER_TASK_SETTING = "spark.alphaloom.rowsPerTask"
+ROWS_PER_PARTITION_SETTING = "spark.alphaloom.rowsPerPartition"
 BROADCAST_VALUES_SETTING = "spark.alphaloom.maxBroadcastValues"
 
 # A group is never too wide for a sort if it holds less than one of this many shares of all rows.
 MAX_SHARES = 50_000
 
-_DEFAULTS = {ROWS_PER_TASK_SETTING: 500_000, BROADCAST_VALUES_SETTING: 4_000_000}
+_DEFAULTS = {
+    ROWS_PER_TASK_SETTING: 500_000,
+    ROWS_PER_PARTITION_SETTING: 1_000_000,
+    BROADCAST_VALUES_SETTING: 4_000_000,
+}
 _STORED_BYTES_PER_ROW = 16
 _SAMPLED_ROWS_PER_TASK = 256
 
@@ -37,9 +42,26 @@ def fits_one_task(df: DataFrame) -> bool:
     n_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     if n_bytes > limit * _STORED_BYTES_PER_ROW:
         return False
+    files = _parquet_files(df)
+    return (_stored_rows(df.sparkSession, files) if files else df.count()) <= limit
+
+
+def partitions_needed(df: DataFrame) -> int | None:
+    """The partitions for a shuffle of the stored rows behind `df`; None if one a core will do.
+
+    Spark sizes partitions by their compressed bytes, which for narrow rows are a small fraction of
+    the memory that sorting or hashing them takes.
+    """
+    spark, files = df.sparkSession, _parquet_files(df)
+    n_rows = _stored_rows(spark, files) if files else 0
+    needed = -(-n_rows // _setting(spark, ROWS_PER_PARTITION_SETTING))
+    return needed if needed > spark.sparkContext.defaultParallelism else None
+
+
+def _parquet_files(df: DataFrame) -> tuple[str, ...]:
+    """The files behind a table; none unless all of them are Parquet."""
     files = tuple(sorted(df.inputFiles()))
-    is_parquet = files and all(name.endswith(".parquet") for name in files)
-    return (_stored_rows(df.sparkSession, files) if is_parquet else df.count()) <= limit
+    return files if all(name.endswith(".parquet") for name in files) else ()
 
 
 @lru_cache(maxsize=64)

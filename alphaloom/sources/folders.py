@@ -120,15 +120,20 @@ def folder_name(text: Column | str) -> Column:
 
 
 def table_writer(
-    df: DataFrame, partition_columns: Columns = (), prefix: str = OWN_FILE_PREFIX
+    df: DataFrame,
+    partition_columns: Columns = (),
+    prefix: str = OWN_FILE_PREFIX,
+    gathered: bool = False,
 ) -> DataFrameWriter:
     """A writer whose files can be told from anyone else's by the `prefix` of their names.
 
-    It merges small partitions into few files and splits large ones over many tasks.
+    It merges small partitions into few files and splits large ones over many tasks. That takes a
+    shuffle, which rows that come `gathered` in long runs of each partition can do without.
     """
     writer = df.write
     if partition_columns:
-        writer = df.hint("rebalance", *partition_columns).write.partitionBy(*partition_columns)
+        placed = df if gathered else df.hint("rebalance", *partition_columns)
+        writer = placed.write.partitionBy(*partition_columns)
     return writer.option("mapreduce.output.basename", prefix)
 
 

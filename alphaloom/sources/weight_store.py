@@ -6,6 +6,7 @@ folder, often among leftovers; that layout is read too.
 """
 
 import re
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,13 +16,20 @@ from alphaloom.conventions import PANEL_KEY, Columns
 from alphaloom.errors import MissingInputError, SettingError
 from alphaloom.functions.calendar import year_label
 from alphaloom.sources.folders import Folder, folder_name, read_partitions, table_writer
-from alphaloom.sources.replacing import replace_table, require_replaceable
+from alphaloom.sources.replacing import (
+    incoming_folder,
+    place_for_replaced,
+    replace_table,
+    require_replaceable,
+    set_aside,
+)
 from alphaloom.sources.tables import WEIGHTS, Table, named, stored_schema, without_non_finite
 
 # A resumable backtest logs its runs in this subfolder and marks each year that it has finished.
 RUN_LOG = "_runs"
 FINISHED_MARKER = "_FINISHED"
 
+_LAYOUT = ("year", "portfolio")
 _YEAR_FILE = re.compile(r"[0-9]{4}\.parquet")
 _PORTABLE_FILE_NAME = r"^[A-Za-z0-9][A-Za-z0-9 ._()-]{0,99}\z"
 _UNNAMED_WEIGHTS = Table("weights", PANEL_KEY, WEIGHTS.types)
@@ -43,11 +51,41 @@ def write_weights(weights: DataFrame, folder: str, keep_others: bool = True) ->
     Each year of each portfolio in `weights` replaces the stored one whole. With `keep_others`,
     the files of all other years and portfolios stay untouched.
     """
+    placed = _placed(weights, folder)
+    return write_partitions(placed, folder, _LAYOUT, keep_others).drop("portfolio")
+
+
+def write_converged_weights(
+    searched: DataFrame,
+    folder: str,
+    report: Callable[[DataFrame], DataFrame],
+    gathered: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """`write_weights` of the `converged` rows in place of all years, and a `report` on the others.
+
+    One write tells the two apart, so a search neither runs twice nor is stored twice. The other
+    rows are gone afterwards: `report` must store what it needs of them. See `table_writer`
+    for `gathered`.
+    """
+    spark, placed = searched.sparkSession, _placed(searched, folder)
+    target, schema = Folder(spark, folder), placed.drop("converged").schema
+    require_replaceable(target, _LAYOUT)
+    with incoming_folder(target) as incoming:
+        table_writer(placed, ["converged", *_LAYOUT], gathered=gathered).parquet(incoming.path)
+        solved, failed = incoming / "converged=true", incoming / "converged=false"
+        others = read_partitions(failed, [failed.path] if failed.exists() else [], schema)
+        reported = report(others.withColumn("converged", F.lit(False)))
+        solved.write_text("_SUCCESS")
+        set_aside(target, place_for_replaced(target))
+        solved.move_to(target)
+    return spark.read.schema(schema).parquet(folder).drop("portfolio"), reported
+
+
+def _placed(weights: DataFrame, folder: str) -> DataFrame:
     if (Folder(weights.sparkSession, folder) / RUN_LOG).exists():
         raise SettingError(f"{folder} belongs to a resumable backtest; choose another folder")
-    layout = {"year": F.year("date"), "portfolio": folder_name("signal_name")}
-    placed = named(weights).withColumns(layout)
-    return write_partitions(placed, folder, list(layout), keep_others).drop("portfolio")
+    places = F.year("date"), folder_name("signal_name")
+    return named(weights).withColumns(dict(zip(_LAYOUT, places)))
 
 
 def finish_year(weights: DataFrame, folder: Folder, year: int) -> None:

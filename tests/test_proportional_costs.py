@@ -1,7 +1,11 @@
 """The backtest with proportional costs, against dense optimality conditions and a plain solver."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
@@ -121,6 +125,20 @@ def test_a_long_but_narrow_signal_goes_through_tasks_stretch_by_stretch(spark, a
     assert_optimal(weights, awkward_dir, stride=5)
 
 
+def test_exposures_are_not_stored_with_every_row(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, "400")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.rglob("part-*.parquet"))
+    signals, risk = inputs(session, awkward_dir)
+    signal = signals.where(F.col("signal_name").isin("Case", "2017"))
+    n_rows = cost_aware_weights(signal, risk, by=BY_SIGNAL, stretch_dates=25).count()
+    files = set(shared.rglob("part-*.parquet")) - earlier
+    stored = [values for path in files for values in pq.ParquetFile(path).read().columns]
+    n_vectors = sum(len(values.drop_null()) for values in stored if pa.types.is_list(values.type))
+    assert 0 < n_vectors < n_rows / 4
+
+
 def test_a_wide_stretch_settles_in_a_few_passes():
     rng, n_days, n_securities = np.random.default_rng(0), 30, 2_000
     alphas = 0.015 * rng.normal(size=n_securities) + rng.normal(0, 0.002, (n_days, n_securities))
