@@ -17,19 +17,33 @@ are all that ties the securities together. That allows three steps for a whole s
    contribute to each later date.
 2. Go through the dates of that small table, which has no securities in it, and fix the mixes.
 3. Replay each security's history with the mixes known.
+
+Those steps move every row several times. Where there are signals enough to keep the cores busy, a
+task instead streams through one signal's stretch, holding only a few dates and the last book.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.conventions import GAMMA, NEUTRAL, PANEL_KEY, Columns
 from alphaloom.errors import SettingError
 from alphaloom.functions.numeric import or_zero
-from alphaloom.operators.panel import calendar_of
-from alphaloom.optimize.factor_risk import BASIS, RiskModel, basis_portfolios
-from alphaloom.optimize.problem import check_settings, optimisable
+from alphaloom.operators.panel import calendar_of, with_calendar
+from alphaloom.optimize.factor_risk import (
+    BASIS,
+    FactorProblem,
+    RiskModel,
+    WholeDates,
+    basis_portfolios,
+)
+from alphaloom.optimize.problem import check_settings, input_columns, optimisable
+from alphaloom.optimize.shared_exposures import PERIOD
+from alphaloom.plans import sizing
 from alphaloom.plans.batches import (
     VECTOR,
     add_blocks,
@@ -42,7 +56,6 @@ from alphaloom.plans.batches import (
     to_vectors,
 )
 from alphaloom.plans.groups import attach, stack, wide_groups, with_block
-from alphaloom.plans.sizing import may_broadcast
 from alphaloom.plans.workspace import materialize, temporary_path
 from alphaloom.sources.tables import DOUBLE, doubles
 
@@ -56,6 +69,9 @@ _SOURCES = (*BASIS, "opening")
 
 _SECURITIES_AT_ONCE = 8_192
 
+# A large signal with more than one of this many shares of all rows is always split into blocks.
+_MIN_SHARES = 4
+
 
 def rebalanced_weights(
     signal: DataFrame,
@@ -82,6 +98,18 @@ def rebalanced_weights(
     usable = optimisable(signal.drop("return"), constraints)
     calendar = calendar_of(usable, by)
     n_books, n_days = calendar.agg(F.count("*"), or_zero(F.max("day")) + 1).first()
+    if _signals_fill_the_cores(usable, by):
+        problem = FactorProblem(risk, constraints, by)
+        if problem.dates_fit_tasks(usable):
+            rows = with_calendar(usable, calendar).select(
+                *(*holding, *input_columns(constraints), "precision"),
+                F.floor(F.col("day") / stretch_dates).alias("stretch"),
+                ((F.col("day") + 1) % stretch_dates == 0).alias("closes"),
+            )
+            n_stretches, aim = -(-n_days // stretch_dates), 1 / (gamma + trade_aversion)
+            rows = rows.drop("specific_risk")
+            return _with_trades(_streamed(problem, rows, returns, n_stretches, kept_share, aim), by)
+
     rows = basis_portfolios(usable, risk, constraints, by)
     rows = rows.join(returns.select(*PANEL_KEY, "return"), list(PANEL_KEY), "left")
     rows = attach(rows, calendar, keys).select(
@@ -90,12 +118,10 @@ def rebalanced_weights(
         F.greatest(or_zero("return"), F.lit(-1.0)).alias("return"),
         F.floor(F.col("day") / stretch_dates).alias("stretch"),
     )
-    path = temporary_path(spark, "basis-portfolios")
-    rows.write.partitionBy("stretch").parquet(path)
-    rows = spark.read.schema(rows.schema).parquet(path)
+    rows = _stored_by_stretch(rows, "basis-portfolios")
 
     books, wide = [], wide_groups(rows, [*by, "stretch"])
-    mixes_are_few = may_broadcast(spark, n_books * (len(keys) + len(_SOURCES) + 1))
+    mixes_are_few = sizing.may_broadcast(spark, n_books * (len(keys) + len(_SOURCES) + 1))
     for stretch in range(-(-n_days // stretch_dates)):
         own = rows.where(F.col("stretch") == stretch)
         if books:
@@ -109,9 +135,98 @@ def rebalanced_weights(
     carried = stack(books)
     reopened = rows.where(F.col("day") % stretch_dates == 0)
     sales = _left_over(carried, by).join(reopened, holding, "left_anti")
-    changes = stack([carried, sales.withColumn("weight", F.lit(0.0))])
+    return _with_trades(stack([carried, sales.withColumn("weight", F.lit(0.0))]), by)
+
+
+def _with_trades(changes: DataFrame, by: list[str]) -> DataFrame:
     trade = F.col("weight") - F.col("held")
-    return changes.select(*holding, "held", "weight", trade.alias("trade"))
+    return changes.select(*by, *PANEL_KEY, "held", "weight", trade.alias("trade"))
+
+
+def _stored_by_stretch(rows: DataFrame, label: str) -> DataFrame:
+    path = temporary_path(rows.sparkSession, label)
+    rows.write.partitionBy("stretch").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _signals_fill_the_cores(rows: DataFrame, by: list[str]) -> bool:
+    """Whether the table is large, and no signal is more than a task's or two cores' share of it."""
+    if not by or sizing.fits_one_task(rows):
+        return False
+    spark, (sample, n_rows) = rows.sparkSession, sizing.sample_of_keys(rows)
+    sizes = sample.groupBy(*by).agg(n_rows.alias("n_rows"))
+    largest, all_rows = sizes.agg(or_zero(F.max("n_rows")), or_zero(F.sum("n_rows"))).first()
+    shares = max(_MIN_SHARES, spark.sparkContext.defaultParallelism / 2)
+    return largest <= max(sizing.rows_per_task(spark), all_rows / shares)
+
+
+def _streamed(
+    problem: FactorProblem,
+    rows: DataFrame,
+    returns: DataFrame,
+    n_stretches: int,
+    kept_share: float,
+    aim: float,
+) -> DataFrame:
+    """The stored books, sales included, from a pass through each signal's dates in each stretch."""
+    by, whole_dates, books = problem.keys[:-1], problem.date_reader(), []
+    rows = problem.beside_exposures(rows, [*by, "stretch"])
+    if partitions := sizing.partitions_needed(rows):
+        rows = rows.repartition(partitions, *PANEL_KEY)
+    rows = rows.join(returns.select(*PANEL_KEY, "return"), list(PANEL_KEY), "left")
+    rows = rows.withColumn("return", F.greatest(or_zero("return"), F.lit(-1.0)))
+    rows = _stored_by_stretch(rows, "stretches").withColumn("left", F.lit(None).cast(DOUBLE))
+
+    def walk(tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
+        signal, book = None, None
+        for table in tables:
+            for own in (table[span] for span in spans(run_starts(table, by), len(table))):
+                if (name := own.select(by)[:1].to_pylist()) != signal:
+                    signal, book = name, own[:0]
+                if n_opening := len(own) - own["left"].null_count:
+                    book, own = own[:n_opening], own[n_opening:]
+                if len(own):
+                    changes, book = _rebalance(whole_dates(own), book, by, kept_share, aim)
+                    yield changes
+
+    schema = schema_with(rows, [*by, *PANEL_KEY], **doubles("held", "weight", "left"))
+    for stretch in range(n_stretches):
+        own = rows.where(F.col("stretch") == stretch).drop("stretch")
+        if books:
+            # The last book keeps its own date, so it comes ahead of the dates of this stretch.
+            left = books[-1].where(F.col("left").isNotNull()).drop("held", "weight")
+            own = stack([own, left.withColumn(PERIOD, F.trunc("date", "month"))])
+        books.append(materialize(problem.walk_dates(own, walk, schema), "book"))
+    return stack(books)
+
+
+def _rebalance(
+    dates: WholeDates, book: pa.Table, by: list[str], kept_share: float, aim: float
+) -> tuple[pa.Table, pa.Table]:
+    """Trade what is `left` in a book through some of its dates: their rows, and the next book."""
+    rows, changes = dates.table.select([*by, *PANEL_KEY]), []
+    precision, alpha, returns, closes = (
+        np.asarray(dates.table[name]) for name in ("precision", "alpha", "return", "closes")
+    )
+    ideal, cash_hedge, beta_hedge = dates.basis(precision, alpha)
+    for own in spans(dates.starts, len(rows)):
+        today, positions = rows[own], np.asarray(book["left"])
+        place = np.asarray(pc.index_in(book["barrid"], today["barrid"]).fill_null(-1))
+        held, is_sold = np.zeros(len(today)), (place < 0) & ~np.isnan(positions)
+        held[place[place >= 0]] = positions[place >= 0]
+        if n_sold := int(is_sold.sum()):
+            sales = today.take(np.zeros(n_sold, int))
+            sales = extended(sales, barrid=book["barrid"].filter(is_sold), held=positions[is_sold])
+            changes.append(extended(sales, weight=np.zeros(n_sold), left=pa.nulls(n_sold, "f8")))
+
+        # Buy today's aim on top of what is kept, then hedge what is left over.
+        weight = aim * ideal[own] + kept_share * held
+        weight -= weight.sum() * cash_hedge[own] + dates.beta[own] @ weight * beta_hedge[own]
+        growth = 1 + returns[own] @ weight
+        left = weight * ((1 + returns[own]) / growth if growth > 0 else 0.0)
+        book, passed_on = extended(today, left=left), pa.array(left, mask=~closes[own])
+        changes.append(extended(today, held=held, weight=weight, left=passed_on))
+    return pa.concat_tables(changes).combine_chunks(), book
 
 
 def _left_over(book: DataFrame, by: list[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """The optimisers against dense, date-by-date solutions of the same problems."""
 
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,8 @@ from alphaloom.optimize.mean_variance import optimal_weights
 from alphaloom.optimize.position_limits import limited_weights
 from alphaloom.optimize.problem import unconverged_dates
 from alphaloom.optimize.rebalancing import rebalanced_weights
+from alphaloom.plans.sizing import ROWS_PER_TASK_SETTING
+from alphaloom.plans.workspace import materialize
 from alphaloom.queries import backtests
 from alphaloom.sources.assets import asset_values
 from alphaloom.sources.tables import ASSETS, EXPOSURES, FACTOR_COV, SIGNALS
@@ -310,3 +313,23 @@ def test_rebalancing_without_costs_is_the_daily_optimum(spark, awkward_dir):
     daily = optimal_weights(signal, constraints=NEUTRAL, risk=risk)
     carried = rebalanced_weights(signal, returns, risk, trade_aversion=0)
     assert_same_rows(carried.join(daily, KEY[1:], "left_semi").select(*daily.columns), daily)
+
+
+def test_many_signals_are_streamed_without_storing_their_basis(spark, awkward_dir, dense):
+    session, names = spark.newSession(), F.array(*map(F.lit, ["", "+1", "+2"]))
+    signal = SIGNALS.scan(session, SIGNALS.path_in(awkward_dir))
+    session.conf.set(ROWS_PER_TASK_SETTING, signal.count())
+    signal = signal.withColumn("suffix", F.explode(names))
+    signal = signal.withColumn("signal_name", F.concat("signal_name", "suffix")).drop("suffix")
+    returns = asset_values(session, ASSETS.path_in(awkward_dir), "return")
+    inputs = materialize(signal, "signals"), returns, vendor_model(session, awkward_dir)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.glob("*/basis-portfolios-*"))
+    actual = rebalanced_weights(*inputs, by=BY_SIGNAL, stretch_dates=30)
+    assert set(shared.glob("*/basis-portfolios-*")) == earlier
+
+    assets = clean_table(awkward_dir, ASSETS).set_index(["date", "barrid"])
+    expected = date_by_date(dense, (assets["return"].dropna() / 100).to_dict(), 50, 50)
+    originals = actual.where(~F.col("signal_name").rlike(r"\+[12]$"))
+    assert actual.count() == 3 * originals.count()
+    assert_weights(originals, expected, ("held", "weight", "trade"))
