@@ -5,8 +5,12 @@ import pandas as pd
 from pytest import approx
 
 from alphaloom.jobs.backtest import run_active_backtest
+from alphaloom.optimize.factor_risk import RiskModel
 from alphaloom.optimize.long_only import long_only_weights
+from alphaloom.optimize.shared_exposures import PERIOD
+from alphaloom.plans.sizing import BROADCAST_VALUES_SETTING, ROWS_PER_TASK_SETTING
 from alphaloom.queries.backtests import active_backtest
+from alphaloom.session import configured
 from alphaloom.sources.tables import ASSET_DETAILS, EXPOSURES, FACTOR_COV, SIGNALS
 from tests.support import assert_same_rows, clean_table, day, frame
 from tests.test_optimize import KEY, PROBLEM, DenseModel, one_factor_model
@@ -54,6 +58,32 @@ def test_wide_dates_reach_the_same_weights(spark, cramped):
     assert_same_rows(in_passes, in_tasks.where("converged"))
 
 
+def test_exposures_sent_once_a_period_give_the_same_weights(spark):
+    rng, model_dates = np.random.default_rng(0), [day(3), day(20)]
+    rows = [
+        (day(number), f"S{i}", rng.normal(0, 0.03), 0.3, rng.normal(1, 0.3), rng.lognormal())
+        for number in range(40)
+        for i in range(8)
+        if rng.random() < 0.9
+    ]
+    signal = frame(spark, f"{PROBLEM}, cap double", rows + rows[::5])
+    sizes = [(when, f"S{i}", "size", rng.normal()) for when in model_dates for i in range(7)]
+    risk = RiskModel(
+        frame(spark, EXPOSURES.schema(), sizes[:-1]),
+        frame(spark, FACTOR_COV.schema(), [(when, "size", "size", 0.04) for when in model_dates]),
+    )
+    settings = {
+        ROWS_PER_TASK_SETTING: 100,
+        BROADCAST_VALUES_SETTING: 10,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 5,
+    }
+    with configured(spark, settings):
+        shared = long_only_weights(signal, risk)
+        assert f"hashpartitioning({PERIOD}" in shared._jdf.queryExecution().toString()
+        found = shared.toArrow()
+    assert_same_rows(found, long_only_weights(signal, risk).where("converged"))
+
+
 def test_dates_that_do_not_converge_are_reported_and_not_stored(spark, awkward_dir, tmp_path):
     inputs = (SIGNALS, ASSET_DETAILS, EXPOSURES, FACTOR_COV)
     paths = [table.path_in(awkward_dir) for table in inputs]
