@@ -52,6 +52,10 @@ def with_ranks(panel: DataFrame, keys: Columns, columns: Columns) -> DataFrame:
 
 
 def _ranked_whole(panel: DataFrame, keys: Columns, columns: Columns) -> DataFrame:
+    """A task keeps a sorted copy of its rows for every column, so their number is bounded."""
+    if keys and not sizing.groups_known_to_fit(panel, keys):
+        partitions = sizing.partitions_needed(panel)
+        panel = panel.repartition(partitions, *keys) if partitions else panel
     for column in columns:
         panel = panel.withColumns(_local_ranks(keys, column))
     return panel

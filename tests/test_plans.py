@@ -81,6 +81,16 @@ def test_sliced_ranks_are_exact_and_balanced(spark, hot, keys):
         assert largest_share(ranked) < 0.15
 
 
+def test_ranking_tasks_are_sized_by_rows_and_not_by_compressed_bytes(spark, hot):
+    even = workspace.materialize(hot.withColumn("group", F.hash("barrid") % 500), "even")
+    n_tasks = 4 * spark.sparkContext.defaultParallelism
+    settings = {ROWS_PER_TASK_SETTING: 1_000, sizing.ROWS_PER_PARTITION_SETTING: N_ROWS // n_tasks}
+    with configured(spark, settings):
+        ranked = ranking.with_ranks(even, ["group"], ["y", "x"])
+    assert largest_share(ranked) < 2.5 / n_tasks
+    assert_same_rows(ranked, ranking.with_ranks(even, ["group"], ["y", "x"]))
+
+
 def test_thousands_of_cuts_are_planned_quickly(spark, hot):
     with configured(spark, {ROWS_PER_TASK_SETTING: 1, "spark.sql.shuffle.partitions": 2000}):
         ranked = ranking.with_ranks(hot, [], ["y"])
