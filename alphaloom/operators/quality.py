@@ -9,6 +9,7 @@ from alphaloom.conventions import BY_SIGNAL, HISTORY_END, HISTORY_START, PANEL_K
 from alphaloom.errors import SchemaError
 from alphaloom.functions.aggregates import total
 from alphaloom.functions.numeric import or_zero, present
+from alphaloom.plans.sizing import has_hot_group, partitions_needed
 from alphaloom.sources.tables import require_rows
 
 # A score this many deviations from its date's mean suggests a data error.
@@ -101,5 +102,13 @@ def _asset_problems(start: date, end: date) -> dict[str, Column]:
 
 
 def _per_key(df: DataFrame, keys: Columns, checks: dict[str, Column]) -> DataFrame:
-    failed = (F.bool_or(check).alias(name) for name, check in checks.items())
-    return df.groupBy(*keys).agg(F.count("*").alias("n_copies"), *failed)
+    """Count each key's copies, in tasks that hold a bounded number of keys.
+
+    Keys hardly repeat, so counting before the shuffle would fill a task with all those of its files
+    and save nothing. That is only done for a small table, or one with a flood of copies.
+    """
+    rows = df.select(*keys, *(check.alias(name) for name, check in checks.items()))
+    if (partitions := partitions_needed(df)) and not has_hot_group(df, keys):
+        rows = rows.repartition(partitions, *keys)
+    failed = (F.bool_or(name).alias(name) for name in checks)
+    return rows.groupBy(*keys).agg(F.count("*").alias("n_copies"), *failed)
