@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from alphaloom.conventions import ASSUMED_IC, HISTORY_END, HISTORY_START, MIN_PRICE, Columns
 from alphaloom.operators.quality import signal_figures
-from alphaloom.operators.signals import SignalStep, create_signal, trailing_return
+from alphaloom.operators.signals import SignalStep, create_signal, create_signals, trailing_return
 from alphaloom.plans.groups import stack
 from alphaloom.plans.workspace import concurrently, save_observed, temporary_tables
 from alphaloom.sources.assets import load_signal_inputs
@@ -64,9 +64,9 @@ def run_create_signals(
 ) -> DataFrame:
     """Write a named signal table, `<name>.parquet`, for each signal step; return them stacked."""
     assets = load_signal_inputs(spark, assets_path, start, end, columns, details_path)
+    tables = dict(zip(signals, create_signals(assets, list(signals.values()), min_price, ic)))
 
     def write(name: str) -> DataFrame:
-        table = named(create_signal(assets, signals[name], min_price, ic), name)
-        return write_signal(table, f"{folder}/{name}.parquet")
+        return write_signal(named(tables[name], name), f"{folder}/{name}.parquet")
 
     return stack(concurrently(spark, write, signals))

@@ -4,7 +4,7 @@ A signal step is a function that takes the screened panel, with decimal returns,
 `signal` column. It is the only part that a researcher writes; `create_signal` does the rest.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +15,16 @@ from alphaloom.functions.numeric import add_up, exact_parts, finite, or_zero, pr
 from alphaloom.functions.windows import history, so_far
 from alphaloom.operators.panel import drop_missing, log_returns, percent_to_decimal, price_screen
 from alphaloom.operators.scores import cross_sectional_zscore, scale_alpha
-from alphaloom.plans.groups import ready_for_aggregates, side_by_side
+from alphaloom.plans.groups import ready_for_aggregates, side_by_side, stack
 
 SignalStep = Callable[[DataFrame], DataFrame]
 
 # Squared deviations up to this size, or this share of the squared values, are rounding errors.
 _NOISE = 1e-15
 
+# More partitions than a table has, so coalescing to this number merges none.
+_ANY_NUMBER = 1_000_000
+
 
 class RunningTotals:
     """Sums of some values over trailing rows of each security, for any number of windows.
@@ -138,8 +141,26 @@ def create_signal(
     ic: float = ASSUMED_IC,
 ) -> DataFrame:
     """The signal table of a panel from `load_assets`: its columns plus signal, score and alpha."""
-    raw = ready_for_aggregates(raw_signal(assets, signal, min_price), ["date"], "raw-signal")
-    return drop_missing(with_alpha(raw, ic), "alpha")
+    return create_signals(assets, [signal], min_price, ic)[0]
+
+
+def create_signals(
+    assets: DataFrame,
+    signals: Sequence[SignalStep],
+    min_price: float = MIN_PRICE,
+    ic: float = ASSUMED_IC,
+) -> list[DataFrame]:
+    """`create_signal` for each step. The steps run in one job, and share the panel's shuffle."""
+    raws = [
+        raw_signal(assets, signal, min_price).withColumn("_step", F.lit(number))
+        for number, signal in enumerate(signals)
+    ]
+    if len(raws) > 1:
+        # Hides that the steps are partitioned alike, or each task would have to run all of them.
+        raws = [raw.coalesce(_ANY_NUMBER) for raw in raws]
+    stacked = ready_for_aggregates(stack(raws), ["date"], "raw-signal")
+    own = (stacked.where(F.col("_step") == number).drop("_step") for number in range(len(raws)))
+    return [drop_missing(with_alpha(raw, ic), "alpha") for raw in own]
 
 
 def signal_funnel(
