@@ -11,6 +11,10 @@ from tests import awkward
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
+    # Python workers inherit the caller's search path, which must not lead them to the package.
+    paths = os.environ.get("PYTHONPATH", "").split(os.pathsep)
+    others = (path for path in paths if not Path(path, "alphaloom").exists())
+    os.environ["PYTHONPATH"] = os.pathsep.join(others)
     return build_session(
         "local[*]",
         {
